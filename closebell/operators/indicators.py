@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from closebell.operators.series import in_date_order
@@ -42,6 +43,8 @@ def with_smoothed(
     stock's days pass through Arrow once for all requested columns.
     """
     wanted = set(columns)
+    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in columns)])
+    arrow_schema = to_arrow_schema(schema)
 
     def add_columns(stock: pa.Table) -> pa.Table:
         stock = stock.sort_by("bar_date")
@@ -55,9 +58,8 @@ def with_smoothed(
             values["rsi"] = relative_strength(closes, Smoother.wilder(rsi_period), Smoother.wilder(rsi_period))
         for name in columns:
             stock = stock.append_column(name, pa.array(values[name], from_pandas=True))
-        return stock
+        return stock if stock.schema == arrow_schema else stock.cast(arrow_schema)
 
-    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in columns)])
     return bars.groupBy("symbol").applyInArrow(add_columns, schema)
 
 

@@ -30,7 +30,8 @@ def read_feature_files(spark: SparkSession, path: str, columns: dict[str, str])
     """Read back what :func:`write_feature_files` wrote from rows with these column names and types."""
     schema = ddl({HEADERS.get(name, name): data_type for name, data_type in columns.items()})
     rows = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
-    english = rows.withColumnsRenamed({header: name for name, header in HEADERS.items()})
+    # Spark reads an empty name in a folder back as null.
+    english = rows.fillna({"symbol": ""}).withColumnsRenamed({header: name for name, header in HEADERS.items()})
     return english.withColumns({label: from_german(label, label) for label in LABEL_WORDS}).select(*columns)
 
 
@@ -62,7 +63,7 @@ def write_prediction_maps(forecasts: DataFrame, path: str) -> None:
 
 def read_prediction_maps(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_prediction_maps` wrote, as one row per team and symbol."""
-    files = spark.read.schema("value string, team string").text(path, wholetext=True)
+    files = spark.read.schema("value string, team string").text(path, wholetext=True).fillna({"team": ""})
     pairs = files.select("team", F.explode(F.from_json("value", "map<string, variant>")).alias("symbol", "forecast"))
     return pairs.withColumn("pair", F.to_variant_object(F.struct("forecast"))).select(
         "team",

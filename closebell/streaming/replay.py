@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closebell.sources.landed import read_landed, stream_landed
+from closebell.sources.folders import matching_paths
+from closebell.sources.landed import read_batches, read_landed, stream_landed
 
 BACKFILL_BATCHES = 3
 
@@ -42,10 +43,14 @@ def backfill(
 ) -> None:
     """Land a table in an inbox slice by slice, and resume the consumers from their checkpoints after each slice.
 
-    A slice is as many files as Spark writes in parallel, and is complete before a consumer looks.
+    A slice is as many files as Spark writes in parallel, and is complete before a consumer looks. Rows that are in the
+    inbox already are not landed again, so a backfill can be resumed or repeated.
     """
     arrivals = stream_landed(spark, inbox, table)
-    for rows in arrival_slices(read_landed(spark, data_dir, table), order, batches):
+    pending = read_landed(spark, data_dir, table)
+    if matching_paths(spark, f"{inbox}/*.parquet"):
+        pending = pending.exceptAll(read_batches(spark, table, [inbox]))
+    for rows in arrival_slices(pending, order, batches):
         rows.write.parquet(inbox, mode="append")
         _finish([consume(arrivals) for consume in consumers])
 
