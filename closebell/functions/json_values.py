@@ -11,25 +11,20 @@ def parse_object(text: str) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null."""
     # The parser stops after the first value. A marker behind the text shows whether anything else came before it.
     framed = f"""try_parse_json(concat('[', {text}, ',"end of text"]'))"""
-    return F.expr(
-        rf"""
-        transform(array({framed}), framed -> if(
-            {text} rlike r'\A\s*\{{' and try_variant_get(framed, '$[1]', 'string') = 'end of text',
-            variant_get(framed, '$[0]'),
-            null))[0]
-        """
-    )
+    is_whole = f"try_variant_get({framed}, '$[1]', 'string') = 'end of text'"
+    is_object = rf"startswith(trim(leading ' \t\r\n' from {text}), '{{')"
+    return F.expr(f"if({is_whole} and {is_object}, variant_get({framed}, '$[0]'), null)")
 
 
 def string_at(document: str, path: str) -> Column:
     """The JSON string at a path of a variant; null if there is none or it has another type."""
-    value = f"variant_get({document}, '$.{path}')"
+    value = f"variant_get({document}, '{path}')"
     return F.expr(f"if(schema_of_variant({value}) = 'STRING', cast({value} as string), null)")
 
 
 def number_at(document: str, path: str) -> Column:
     """The finite JSON number at a path of a variant; null if there is none or it has another type."""
-    value = f"variant_get({document}, '$.{path}')"
+    value = f"variant_get({document}, '{path}')"
     is_number = f"substring_index(schema_of_variant({value}), '(', 1) in ('BIGINT', 'DECIMAL', 'DOUBLE')"
     number = f"try_cast({value} as double)"
     return F.expr(f"if({is_number} and abs({number}) < double('inf'), {number}, null)")

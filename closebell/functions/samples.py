@@ -41,16 +41,17 @@ def ks_distance(first: str, second: str) -> str:
     The samples are merged value by value. The gap between their cumulative shares is kept as a whole number, scaled
     by both sizes, and is read only before a new value begins, so equal values move a share together.
     """
-    a, b = f"bigint(size({first}))", f"bigint(size({second}))"
+    a, b = f"size({first})", f"size({second})"
+    step_type = "array<struct<value: double, step: bigint>>"
     return f"""
         try_divide(
             aggregate(
-                sort_array(concat({first}, {second})),
-                named_struct('previous', double(null), 'taken', 0, 'gap', 0L, 'widest', 0L),
-                (state, x) -> named_struct(
-                    'previous', x,
-                    'taken', state.taken + int(get({first}, state.taken) <=> x),
-                    'gap', state.gap + if(get({first}, state.taken) <=> x, {b}, -{a}),
-                    'widest', if(x = state.previous, state.widest, greatest(state.widest, abs(state.gap)))),
-                state -> state.widest),
-            {a} * {b})"""
+                sort_array(concat(cast(arrays_zip({first}, array_repeat({b}, {a})) as {step_type}),
+                                  cast(arrays_zip({second}, array_repeat(-{a}, {b})) as {step_type}))),
+                named_struct('value', double(null), 'gap', 0L, 'widest', 0L),
+                (last, next) -> named_struct(
+                    'value', next.value,
+                    'gap', last.gap + next.step,
+                    'widest', if(abs(last.gap) > last.widest and next.value != last.value, abs(last.gap), last.widest)),
+                last -> last.widest),
+            bigint({a}) * {b})"""

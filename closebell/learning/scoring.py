@@ -79,20 +79,25 @@ def score_histories(models: DataFrame, features: DataFrame, carried: Sequence[st
     whole history by matrix products. The models of a much-followed stock are split into lanes, each with its own copy
     of the bars, so that no group outgrows a few dozen models times one calendar.
     """
-    kept = ["symbol", *carried]
+    missing = (f"{feature_value(name)} as {name}" for name in ALL_FEATURES if name not in carried)
+    bars = features.selectExpr("symbol", *carried, *missing)
+    score_type = ", ".join(f"{name}: {dict(bars.dtypes)[name]}" for name in carried)
 
-    def score_lane(lane_models: pa.Table, bars: pa.Table) -> pa.Table:
-        values = matrix(bars, ALL_FEATURES)
-        predictions = np.empty((len(lane_models), len(bars)))
+    def score_lane(lane_models: pa.Table, history: pa.Table) -> pa.Table:
+        values = matrix(history, ALL_FEATURES)
+        predictions = np.empty((len(lane_models), len(history)))
         for row, (inputs, layers) in enumerate(zip(lane_models["inputs"], lane_models["layers"])):
             model = DenseModel.from_arrow(inputs, layers)
             predictions[row] = model.predict(values[:, [ALL_FEATURES.index(name) for name in model.features]])
-        model_rows, bar_rows = np.indices(predictions.shape).reshape(2, predictions.size)
-        scored = bars.select(kept).take(bar_rows).append_column("model_name", lane_models["model_name"].take(model_rows))
-        return scored.append_column("prediction", pa.array(predictions.ravel()))
+        repeated = history.select(carried).take(np.tile(np.arange(len(history)), len(lane_models)))
+        scores = repeated.append_column("prediction", pa.array(predictions.ravel()))
+        fields = pa.StructArray.from_arrays([column.combine_chunks() for column in scores.columns], scores.column_names)
+        per_model = pa.ListArray.from_arrays(np.arange(len(lane_models) + 1) * len(history), fields)
+        return lane_models.select(["symbol", "model_name"]).append_column("scores", per_model)
 
-    inputs = features.selectExpr(*kept, *(f"{feature_value(name)} as {name}" for name in ALL_FEATURES if name not in kept))
     weights = models.select("symbol", "model_name", "inputs", "layers")
-    model_lanes, bar_lanes = split_into_lanes(weights, inputs, "symbol", "model_name", MODELS_PER_LANE)
-    schema = StructType([inputs.schema[name] for name in kept]).add("model_name", "string").add("prediction", "double")
-    return model_lanes.groupBy("symbol", "lane").cogroup(bar_lanes.groupBy("symbol", "lane")).applyInArrow(score_lane, schema)
+    model_lanes, bar_lanes = (
+        side.groupBy("symbol", "lane") for side in split_into_lanes(weights, bars, "symbol", "model_name", MODELS_PER_LANE)
+    )
+    schema = f"symbol string, model_name string, scores array<struct<{score_type}, prediction: double>>"
+    return model_lanes.cogroup(bar_lanes).applyInArrow(score_lane, schema).selectExpr("symbol", "model_name", "inline(scores)")

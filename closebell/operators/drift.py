@@ -10,6 +10,7 @@ from closebell.functions.samples import ks_distance, mean, sorted_sample
 from closebell.operators.accuracy import action_class
 from closebell.operators.features import direction
 from closebell.operators.logs import with_halves
+from closebell.operators.series import computed_once
 from closebell.sources.schemas import BAR_VALUES, INDICATORS, LOG_KEY
 
 INPUT_COLUMNS = ("open_px", "high_px", "low_px", "volume", *INDICATORS)
@@ -57,17 +58,14 @@ def log_health(aligned: DataFrame, columns: Sequence[str] = INPUT_COLUMNS) -> Da
         F.expr("avg(abs(error)) filter (where not is_baseline) as current_mae"),
     )
     drifted = _is_significant(ks_distance("h.baseline", "h.current"), "size(h.baseline)", "size(h.current)")
-    # Inlining the one-element array keeps a later filter from running the tests a second time.
-    counts = f"""
-        inline(array(struct(size(filter(halves, h -> size(h.baseline) > 0 and size(h.current) > 0)) as tested,
-                            size(filter(halves, h -> {drifted})) as drifted)))
-    """
-    return logs.selectExpr(
+    counted = computed_once(logs, "drifted", F.expr(f"size(filter(halves, h -> {drifted}))"))
+    return counted.selectExpr(
         *LOG_KEY,
         "baseline_mae",
         "current_mae",
         f"coalesce(current_mae > baseline_mae + {ERROR_TOLERANCE}, false) as error_grew",
-        counts,
+        "size(filter(halves, h -> size(h.baseline) > 0 and size(h.current) > 0)) as tested",
+        "drifted",
     ).withColumn("drift_share", F.try_divide("drifted", "tested"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import parse_day
 from closebell.functions.numbers import finite
-from closebell.operators.feeds import dated_rows
+from closebell.operators.feeds import VENDOR_DAY, dated_rows
 from closebell.operators.indicators import with_sma, with_smoothed
 from closebell.operators.series import series_extent
 from closebell.sources.schemas import BAR_KEY, BAR_VALUES, INDICATORS
@@ -39,8 +39,8 @@ def sufficiency(needed: DataFrame, bars: DataFrame, min_bars: int = 2) -> DataFr
 def indicator_coverage(bars: DataFrame, readings: DataFrame) -> DataFrame:
     """Per stock and indicator feed: bars with a reading, without one before and after the first, and stray readings."""
     stock = Window.partitionBy("symbol")
-    days = bars.select(*BAR_KEY, F.lit(True).alias("has_bar")).join(readings, list(BAR_KEY), "full")
-    days = days.withColumns(
+    days = bars.selectExpr(*VENDOR_DAY, "true as has_bar").join(readings, VENDOR_DAY, "full")
+    days = dated_rows(days).withColumns(
         {
             f"first_{name}": F.expr(f"min(if(has_bar and {name} is not null, bar_date, null))").over(stock)
             for name in INDICATORS

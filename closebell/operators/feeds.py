@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import offset_date, parse_day, utc_date
-from closebell.operators.series import latest_rows, null_non_finite
+from closebell.operators.series import computed_once, latest_rows, null_non_finite
 from closebell.sources.schemas import BAR_KEY, BAR_VALUES, BROKER_VALUES, INDICATORS, PRICES
 
 REQUEST_DAYS = 1000
 
+# A valid day has exactly one spelling. Vendor rows are therefore grouped and joined by the text as it came, and only
+# what is left of them is parsed.
+VENDOR_DAY = ["symbol", "day_text"]
+
 
 def dated_rows(vendor_rows: DataFrame) -> DataFrame:
-    """The rows of a vendor feed whose day can be read, with ``bar_date`` in place of ``day_text``."""
-    return vendor_rows.withColumn("bar_date", parse_day("day_text")).where("bar_date is not null").drop("day_text")
+    """The rows of a vendor feed whose ``day_text`` can be read, with that day as ``bar_date``."""
+    return computed_once(vendor_rows, "bar_date", parse_day("day_text")).where("bar_date is not null")
 
 
 def undated_rows(**vendor_feeds: DataFrame) -> DataFrame:
@@ -31,8 +35,8 @@ def undated_rows(**vendor_feeds: DataFrame) -> DataFrame:
 
 def vendor_days(vendor_bars: DataFrame) -> DataFrame:
     """One vendor bar per stock and day, from the newest fetch that holds the day, with its count of ``deliveries``."""
-    bars = latest_rows(dated_rows(vendor_bars), BAR_KEY, ["fetched_at"], F.count("*").alias("deliveries"))
-    return null_non_finite(bars, BAR_VALUES)
+    bars = latest_rows(vendor_bars, VENDOR_DAY, ["fetched_at"], F.count("*").alias("deliveries"))
+    return null_non_finite(dated_rows(bars), BAR_VALUES)
 
 
 def broker_days(broker_bars: DataFrame, values: Sequence[str] = BROKER_VALUES) -> DataFrame:
@@ -55,28 +59,23 @@ def newest_vendor_bars(vendor_bars: DataFrame) -> DataFrame:
 
 
 def indicator_days(vendor_indicators: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
-    """The indicator feeds side by side: per stock and day, the newest reading of each.
+    """The indicator feeds side by side: per stock and ``day_text``, the newest reading of each.
 
     ``has_<indicator>`` tells a delivered reading that is null from one that never came.
     """
-    readings = dated_rows(vendor_indicators).where(F.col("series_name").isin([name.upper() for name in indicators]))
-    days = readings.groupBy(*BAR_KEY).agg(
-        *(F.expr(f"max_by(reading, if(series_name = '{name.upper()}', fetched_at, null)) {name}") for name in indicators),
-        *(F.expr(f"bool_or(series_name = '{name.upper()}') has_{name}") for name in indicators),
+    is_series = {name: f"series_name = '{name.upper()}'" for name in indicators}
+    readings = vendor_indicators.where(" or ".join(is_series.values()))
+    days = readings.groupBy(*VENDOR_DAY).agg(
+        *(F.expr(f"max_by(reading, fetched_at) filter (where {is_series[name]}) as {name}") for name in indicators),
+        *(F.expr(f"bool_or({is_series[name]}) as has_{name}") for name in indicators),
     )
     return null_non_finite(days, indicators)
 
 
-def readings_for(bars: DataFrame, vendor_indicators: DataFrame) -> DataFrame:
-    """The raw readings of just these bars' days. A valid day has one spelling, so no other row needs to be parsed."""
-    days = bars.selectExpr("symbol", "string(bar_date) as day_text")
-    return vendor_indicators.join(days, ["symbol", "day_text"], "left_semi")
-
-
 def join_indicators(bars: DataFrame, vendor_indicators: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
-    """Give each bar its day's readings; readings without a bar are left out."""
-    readings = indicator_days(vendor_indicators, indicators).select(*BAR_KEY, *indicators)
-    return bars.join(readings, list(BAR_KEY), "left")
+    """Give each vendor bar its day's readings; readings without a bar are left out."""
+    readings = indicator_days(vendor_indicators, indicators).select(*VENDOR_DAY, *indicators)
+    return bars.join(readings, VENDOR_DAY, "left")
 
 
 def unified_bars(vendor_bars: DataFrame, broker_bars: DataFrame) -> DataFrame:
@@ -95,29 +94,25 @@ def bar_revisions(vendor_bars: DataFrame, stored: DataFrame | None = None) -> Da
     ``stored`` holds earlier results. A version no newer than the stored one has been absorbed already and is ignored,
     so fetches may be repeated but must arrive oldest first.
     """
-    versions = null_non_finite(dated_rows(vendor_bars), BAR_VALUES).distinct()
-    versions = versions.select(*BAR_KEY, "fetched_at", F.struct(*BAR_VALUES).alias("bar"))
-    previous = F.lag("bar").over(Window.partitionBy(*BAR_KEY).orderBy("fetched_at"))
-    first_fetched_at, earlier_versions, earlier_corrections = F.min("fetched_at"), F.lit(0), F.lit(0)
-    if stored is not None:
-        known = stored.withColumn("stored_bar", F.struct(*BAR_VALUES)).drop(*BAR_VALUES)
+    versions = null_non_finite(dated_rows(vendor_bars.distinct()), BAR_VALUES).withColumn("bar", F.struct(*BAR_VALUES))
+    if stored is None:
+        versions = versions.selectExpr("*", "null as known", "null as first_fetched_at", "0 as versions", "0 as corrections")
+    else:
+        known = stored.withColumn("known", F.struct(*BAR_VALUES)).drop(*BAR_VALUES)
         versions = versions.join(known, list(BAR_KEY), "left")
         versions = versions.where("last_fetched_at is null or fetched_at > last_fetched_at")
-        previous = F.coalesce(previous, "stored_bar")
-        first_fetched_at = F.coalesce(F.min("first_fetched_at"), first_fetched_at)
-        earlier_versions, earlier_corrections = F.zeroifnull(F.max("versions")), F.zeroifnull(F.max("corrections"))
-    days = (
-        versions.withColumn("previous", previous)
+    previous = F.coalesce(F.lag("bar").over(Window.partitionBy(*BAR_KEY).orderBy("fetched_at")), "known")
+    return (
+        versions.withColumn("corrected", F.col("bar") != previous)
         .groupBy(*BAR_KEY)
         .agg(
-            F.max_by("bar", "fetched_at").alias("bar"),
-            first_fetched_at.alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            (earlier_versions + F.count("*")).alias("versions"),
-            (earlier_corrections + F.expr("count_if(bar != previous)")).alias("corrections"),
+            *(F.expr(f"max_by({name}, fetched_at) as {name}") for name in BAR_VALUES),
+            F.expr("min(coalesce(first_fetched_at, fetched_at)) as first_fetched_at"),
+            F.expr("max(fetched_at) as last_fetched_at"),
+            F.expr("zeroifnull(max(versions)) + count(*) as versions"),
+            F.expr("zeroifnull(max(corrections)) + count_if(corrected) as corrections"),
         )
     )
-    return days.select(*BAR_KEY, "bar.*", "first_fetched_at", "last_fetched_at", "versions", "corrections")
 
 
 def request_windows(broker_bars: DataFrame, days: int = REQUEST_DAYS) -> DataFrame:

@@ -1,7 +1,6 @@
 """Data-quality profiles of prediction logs, and the report that puts them next to the accuracy metrics."""
 
-from collections.abc import Sequence
-from itertools import combinations
+from itertools import batched, chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from closebell.sources.schemas import INDICATORS, LOG_KEY
 NUMERIC_COLUMNS = ("open_px", "high_px", "low_px", "target", "volume", *INDICATORS, "prediction")
 CATEGORY_COLUMNS = ("bar_date", "direction", "predicted_action")
 NO_CORRELATION = 1e-9
+PAIRS_PER_ROW = 5
 
 
 def stored_log_summary(log: DataFrame) -> DataFrame:
@@ -77,25 +77,29 @@ def log_reports(log: DataFrame) -> DataFrame:
     return profiled.selectExpr(*LOG_KEY, "aligned_rows", *ERROR_METRICS, summary, "numeric_columns", "category_columns")
 
 
-def correlations(aligned: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Pearson's correlation of every two columns within each log, over the rows that have both."""
-    pairs = list(combinations(columns, 2))
-    cells = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    moments = (
-        aligned.selectExpr(*LOG_KEY, f"stack({len(pairs)}, {cells}) as (pair, a, b)")
-        .groupBy(*LOG_KEY, "pair")
-        .agg(
-            F.expr("regr_count(a, b) as n_rows"),
-            F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b)) * sqrt(regr_syy(a, b))) as pearson"),
-        )
-    )
-    first, second = zip(*pairs)
-    return moments.select(
+def correlations(aligned: DataFrame) -> DataFrame:
+    """Pearson's correlation of every two numeric columns within each log, over the rows that have both."""
+    # All pairs in one aggregation outgrow Spark's code generation, and one row per pair multiplies the hashing by 45.
+    # A few pairs per row are several times faster than either.
+    blocks = list(batched(combinations(NUMERIC_COLUMNS, 2), PAIRS_PER_ROW))
+    slots = range(PAIRS_PER_ROW)
+    cells = ", ".join(f"{number}, {', '.join(chain(*block))}" for number, block in enumerate(blocks))
+    cell_names = ", ".join(f"a{slot}, b{slot}" for slot in slots)
+    stacked = aligned.selectExpr(*LOG_KEY, f"stack({len(blocks)}, {cells}) as (block, {cell_names})")
+
+    def moments(pair: str) -> str:
+        pearson = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair})))"
+        return f"struct(regr_count({pair}) as n_rows, {pearson} as pearson)"
+
+    per_slot = ", ".join(moments(f"a{slot}, b{slot}") for slot in slots)
+    pairs = stacked.groupBy(*LOG_KEY, "block").agg(F.expr(f"posexplode(array({per_slot})) as (slot, pair)"))
+    first, second = (", ".join(map(repr, names)) for names in zip(*chain(*blocks)))
+    return pairs.selectExpr(
         *LOG_KEY,
-        F.expr(f"elt(pair + 1, {', '.join(map(repr, first))}) as column_a"),
-        F.expr(f"elt(pair + 1, {', '.join(map(repr, second))}) as column_b"),
-        "n_rows",
-        F.expr(f"if(abs(pearson) <= {NO_CORRELATION}, 0, nanvl(pearson, null)) as pearson"),
+        f"array({first})[block * {PAIRS_PER_ROW} + slot] as column_a",
+        f"array({second})[block * {PAIRS_PER_ROW} + slot] as column_b",
+        "pair.n_rows",
+        f"if(abs(pair.pearson) <= {NO_CORRELATION}, 0, nanvl(pair.pearson, null)) as pearson",
     )
 
 

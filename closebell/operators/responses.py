@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebell.functions.json_values import number_at, parse_object, string_at
 from closebell.functions.vocabulary import FORECAST_FIELD, HEADERS, LABEL_WORDS, to_german
 from closebell.operators.logs import DAY_KEY
-from closebell.operators.series import latest_rows
+from closebell.operators.series import computed_once, latest_rows
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, BAR_VALUES
 
 IS_USABLE = "status in ('number', 'class')"
@@ -35,12 +35,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("predicted_action").isNotNull(), "class")
         .otherwise("no_prediction")
     )
-    # Behind a generator the body is parsed once; a plain column would be inlined into every filter on its fields.
-    answers = responses.withColumn("answer", F.explode(F.array(parse_object("body")))).withColumns(
+    answers = computed_once(responses, "answer", parse_object("body")).withColumns(
         {
-            "prediction": number_at("answer", FORECAST_FIELD),
-            "predicted_action": string_at("answer", FORECAST_FIELD),
-            "seen_close": number_at("answer", HEADERS["close_px"]),
+            "prediction": number_at("answer", f"$.{FORECAST_FIELD}"),
+            "predicted_action": string_at("answer", f"$.{FORECAST_FIELD}"),
+            "seen_close": number_at("answer", f"$.{HEADERS['close_px']}"),
         }
     )
     return answers.withColumn("status", status).drop("answer")

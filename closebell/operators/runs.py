@@ -35,7 +35,7 @@ def changed_runs(uploads: DataFrame, seen_uploads: DataFrame, stored: DataFrame
 def with_model_type(runs: DataFrame) -> DataFrame:
     """Add the ``model_type`` that each run's spec declares; null if the spec is broken or names none."""
     specs = runs.withColumn("spec", parse_object("config_json"))
-    return specs.withColumn("model_type", string_at("spec", "model.type")).drop("spec")
+    return specs.withColumn("model_type", string_at("spec", "$.model.type")).drop("spec")
 
 
 def with_run_names(runs: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numbers import finite, zero_filled
 
+_FIXED_WIDTH = {"boolean", "integer", "long", "double", "date", "timestamp"}
+
 
 def in_date_order(keys: Sequence[str] = ("symbol",)) -> WindowSpec:
     """The window over one series, oldest day first."""
@@ -28,9 +30,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ext
     return rows.groupBy(*keys).agg(F.expr(winner), *extra).select("*", "winner.*").drop("winner")
 
 
-_FIXED_WIDTH = {"boolean", "integer", "long", "double", "date", "timestamp"}
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
     """The earliest days of each series, numbered from 1 in ``row_no``."""
     return rows.withColumn("row_no", F.row_number().over(in_date_order(keys))).where(F.col("row_no") <= count)
@@ -43,6 +42,15 @@ def series_extent(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFra
     )
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that will be filtered on.
+
+    The optimizer copies a plain column's expression into every filter that uses it. The output of a generator is
+    left alone, and a one-element array generates exactly one row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def null_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN and infinite values into null."""
     return rows.withColumns({name: finite(name) for name in columns})

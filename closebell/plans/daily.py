@@ -119,7 +119,7 @@ def _score_and_log(features: Table, models: DataFrame, log: Table, out: str) ->
     """Score the newest bars into ``scores``, and append those whose day their log lacks."""
     newest = _newest(features)
     recent = log.read().where(F.col("bar_date") >= newest.agg(F.min("bar_date")).scalar())
-    logged = recent.selectExpr(*DAY_KEY, "true as logged").distinct()
+    logged = recent.select(*DAY_KEY).distinct().withColumn("logged", F.lit(True))
     scored = score_bars(deployed(models), newest).join(logged, list(DAY_KEY), "left")
     scores = Table(log.spark, f"{out}/scores").overwrite(scored.selectExpr("* except (logged)", "logged is null as appended"))
     log.append(as_log_entries(scores.read().where("appended")))

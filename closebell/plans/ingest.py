@@ -34,7 +34,7 @@ def publish_features(spark: SparkSession, data_dir: str, out: str, enforce_bound
     """The ingest stage that several jobs share; returns the feature table after writing to it."""
     bars, indicators = read_vendor_feeds(spark, data_dir)
     accepted = gate.with_stock_verdict(vendor_features(bars, indicators), enforce_bounds).where("accepted")
-    named = with_company(accepted, read_landed(spark, data_dir, "symbol_directory"))
+    named = with_company(accepted, read_landed(spark, data_dir, "symbol_directory", optional=True))
     rejected = gate.with_verdict(feeds.newest_vendor_bars(bars), enforce_bounds).where("not accepted")
     features = Table(spark, f"{out}/features", ["symbol"])
     run_together(

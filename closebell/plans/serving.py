@@ -17,8 +17,8 @@ from closebell.operators.feeds import vendor_days
 from closebell.operators.gate import in_bounds
 from closebell.operators.logs import DAY_KEY, as_log_entries, merge_summary
 from closebell.session import cached, output_folder, run_together
-from closebell.sources.landed import landed_paths, read_landed, read_vendor_feeds
-from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, SCHEMAS, ddl
+from closebell.sources.landed import no_rows, read_landed, read_vendor_feeds
+from closebell.sources.schemas import BAR_FEATURES, BAR_KEY
 from closebell.sources.tables import Table
 
 
@@ -117,15 +117,13 @@ def append_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
             lambda: open_log(spark, out, data_dir),
             lambda: quarantine.append_new(responses.unusable_responses(parsed)),
         )
-        log.append_new(as_log_entries(responses.attach_bars(responses.first_answers(parsed), bars)))
+        answers = responses.attach_bars(responses.first_answers(parsed), bars)
+        log.append_new(as_log_entries(answers), rising="bar_date")
     return merge_summary(log.read())
 
 
 def open_log(spark: SparkSession, out: str, data_dir: str | None = None) -> Table:
     """The stored ``prediction_log``, created if it is absent, with any landed entries that it lacked."""
-    log = Table(spark, f"{out}/prediction_log", DAY_KEY)
-    if data_dir and landed_paths(spark, data_dir, "prediction_log"):
-        log.append_new(read_landed(spark, data_dir, "prediction_log"), [*DAY_KEY, "entry_id"])
-    elif not log.exists():
-        log.overwrite(spark.createDataFrame([], ddl(SCHEMAS["prediction_log"])).where("false"))
-    return log
+    table = "prediction_log"
+    landed = read_landed(spark, data_dir, table, optional=True) if data_dir else no_rows(spark, table)
+    return Table(spark, f"{out}/{table}", DAY_KEY).append_new(landed, ["entry_id"], rising="entry_id")

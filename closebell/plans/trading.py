@@ -155,7 +155,7 @@ def trade(market: Market, out: str, run_date: date | None, prediction_types: tup
 def export_prediction_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce all logs to one current forecast per team and stock, and export each team's forecasts as a JSON object.
 
-    Writes the table ``current_predictions`` and one file per team below ``prediction_maps``.
+    Writes the table ``current_predictions`` and one line per team to ``prediction_maps``.
     """
     out = output_folder(spark, output_dir)
     forecasts = current_forecasts(read_landed(spark, data_dir, "prediction_log"), count_models=True).select(

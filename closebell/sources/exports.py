@@ -5,7 +5,7 @@ Rows are sorted and streamed into their file, so no file's content is ever held
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.json_values import number_at, string_at
@@ -46,37 +46,36 @@ def write_prediction_lists(forecasts: DataFrame, path: str) -> None:
 def write_prediction_maps(forecasts: DataFrame, path: str) -> None:
     """Replace the export of one JSON object per team, from symbol to its number, else its class, else null.
 
-    ``forecasts`` has one row per team and symbol. Each becomes one line of its team's file.
+    ``forecasts`` has one row per team and symbol. The export is JSON Lines, ``{"team": ..., "predictions": {...}}``,
+    so many teams share a file. Each row writes its own piece of its team's line.
     """
     by_symbol = Window.partitionBy("team").orderBy("symbol")
-    pair = F.expr("if(prediction is null, to_json(map(symbol, predicted_action)), to_json(map(symbol, prediction)))")
-    line = F.concat(
-        F.when(F.lag("symbol").over(by_symbol).isNull(), "{").otherwise(" "),
-        F.expr("substring(pair, 2, length(pair) - 2)"),
-        F.when(F.lead("symbol").over(by_symbol).isNull(), "}").otherwise(","),
+    pair = "if(prediction is null, to_json(map(symbol, predicted_action)), to_json(map(symbol, prediction)))"
+    opening = F.format_string('{%s, "predictions": {', _members("to_json(struct(team))"))
+    piece = F.concat(
+        F.when(F.lag("symbol").over(by_symbol).isNull(), opening).otherwise(""),
+        _members(pair),
+        F.when(F.lead("symbol").over(by_symbol).isNull(), "}}\n").otherwise(","),
     )
-    pairs = forecasts.select("team", "symbol", pair.alias("pair"))
-    lines = pairs.repartition(task_count(pairs.sparkSession), "team").withColumn("line", line)
-    ordered = lines.sortWithinPartitions("team", "symbol").select("team", "line")
-    _replacing(ordered, ["team"], "static").text(path)
+    pieces = forecasts.withColumn("piece", piece).sortWithinPartitions("team", "symbol").select("piece")
+    pieces.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
 
 
 def read_prediction_maps(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_prediction_maps` wrote, as one row per team and symbol."""
-    files = spark.read.schema("value string, team string").text(path, wholetext=True).fillna({"team": ""})
-    pairs = files.select("team", F.explode(F.from_json("value", "map<string, variant>")).alias("symbol", "forecast"))
-    return pairs.withColumn("pair", F.to_variant_object(F.struct("forecast"))).select(
-        "team",
-        "symbol",
-        number_at("pair", "forecast").alias("prediction"),
-        string_at("pair", "forecast").alias("predicted_action"),
+    teams = spark.read.json(path, schema="team string, predictions map<string, variant>", mode="FAILFAST")
+    pairs = teams.selectExpr("team", "explode(predictions) as (symbol, forecast)")
+    return pairs.select(
+        "team", "symbol", number_at("forecast", "$").alias("prediction"), string_at("forecast", "$").alias("predicted_action")
     )
 
 
-def _file_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], mode: str) -> DataFrameWriter:
-    together = rows.repartition(task_count(rows.sparkSession), keys[0]).sortWithinPartitions(*keys, *order)
-    return _replacing(together, keys, mode)
+def _members(json_object: str) -> Column:
+    """A JSON object's text without its outer braces."""
+    return F.expr(f"substring({json_object}, 2, length({json_object}) - 2)")
 
 
-def _replacing(rows: DataFrame, keys: Sequence[str], mode: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(partitionOverwriteMode=mode, maxRecordsPerFile=0).partitionBy(*keys)
+def _file_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], mode: str) -> DataFrameWriter:
+    together = rows.repartition(task_count(rows.sparkSession), keys[0]).sortWithinPartitions(*keys, *order)
+    writer = together.write.mode("overwrite").partitionBy(*keys)
+    return writer.options(partitionOverwriteMode=mode, maxRecordsPerFile=0)

@@ -1,6 +1,7 @@
 """Folders on any file system that Hadoop can reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,6 +22,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def parquet_columns(rows: DataFrame) -> list[str] | None:
+    """The columns in the footer of a scan's first Parquet file, read without a Spark job; None if it has no file."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    first = parquet.util.HadoopInputFile.fromPath(
+        spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0])), spark._jsc.hadoopConfiguration()
+    )
+    with closing(parquet.ParquetFileReader.open(first)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as ``file_path`` (relative to it) and ``file_bytes``.
 

@@ -1,12 +1,11 @@
 """Readers for the tables that feeds, brokers and model services land in a data folder."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.sources.folders import make_folder, matching_paths, read_folder
+from closebell.sources.folders import make_folder, matching_paths, parquet_columns, read_folder
 from closebell.sources.schemas import SCHEMAS, ddl
 
 # A text batch that does not fit its schema fails the read instead of turning into nulls.
@@ -17,21 +16,23 @@ FORMAT_OPTIONS = {
 }
 
 
-def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema.
+def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
+    """Read a table with its declared schema. An ``optional`` table that has not landed is empty.
 
     It may lie in ``<table>.parquet``, ``<table>.csv`` and ``<table>.json``, each a file or a folder of batches; all
     that exist are read together.
     """
-    paths = landed_paths(spark, data_dir, table)
-    if not paths:
-        raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or {table}.json")
-    return reduce(DataFrame.union, (read_batches(spark, table, [path], path.rpartition(".")[2]) for path in paths))
+    paths = matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
+    if paths:
+        return reduce(DataFrame.union, (read_batches(spark, table, [path], path.rpartition(".")[2]) for path in paths))
+    if optional:
+        return no_rows(spark, table)
+    raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or {table}.json")
 
 
-def landed_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    """The places in a data folder where a table has landed."""
-    return matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
+def no_rows(spark: SparkSession, table: str) -> DataFrame:
+    """An empty table with its declared schema."""
+    return spark.createDataFrame([], ddl(SCHEMAS[table])).where("false")
 
 
 def read_vendor_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,10 +43,12 @@ def read_vendor_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def read_batches(spark: SparkSession, table: str, paths: list[str], file_format: str = "parquet") -> DataFrame:
     """Read files or folders of one format as the given table."""
     columns = SCHEMAS[table]
-    if file_format == "parquet":
-        # A declared schema would silently fill an absent column with nulls.
-        require_columns(spark.read.parquet(*paths), columns, table)
-    return spark.read.load(paths, format=file_format, schema=ddl(columns), **FORMAT_OPTIONS[file_format])
+    rows = spark.read.load(paths, format=file_format, schema=ddl(columns), **FORMAT_OPTIONS[file_format])
+    # A declared schema would silently fill a column that Parquet files lack with nulls.
+    present = parquet_columns(rows) if file_format == "parquet" else None
+    if present and (missing := [name for name in columns if name not in present]):
+        raise ValueError(f"{table} lacks the required column(s): {', '.join(missing)}")
+    return rows
 
 
 def stream_landed(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
@@ -60,10 +63,3 @@ def read_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = N
         return read_landed(spark, data_dir, "csv_files")
     body = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     return read_folder(spark, files_dir).select(F.col("file_path").alias("object_key"), body.alias("body"))
-
-
-def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:
-    """Fail with the names of all required columns that are absent."""
-    missing = [name for name in columns if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{table} lacks the required column(s): {', '.join(missing)}")

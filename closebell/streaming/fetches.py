@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closebell.learning.scoring import score_bars
 from closebell.learning.store import deployed, read_models
 from closebell.operators.features import filled_features
-from closebell.operators.feeds import readings_for, vendor_days
+from closebell.operators.feeds import VENDOR_DAY, vendor_days
 from closebell.operators.gate import fetch_verdicts
 from closebell.operators.series import latest_rows
 from closebell.session import cached, output_folder
@@ -69,8 +69,13 @@ def start_scoring(
     def score(batch: DataFrame, batch_id: int) -> None:
         accepted = fetch_verdicts(batch).where("accepted")
         bars = accepted.selectExpr(*BAR_KEY, *BAR_VALUES, "fetched_at", "-unix_micros(fetched_at) as earliness")
-        with cached(latest_rows(bars, BAR_KEY, ["earliness"])) as firsts:
-            scored = score_bars(deployed(models), filled_features(firsts, readings_for(firsts, vendor_indicators)))
+        firsts = latest_rows(bars, BAR_KEY, ["earliness"]).selectExpr("*", "string(bar_date) as day_text")
+        with cached(firsts):
+            # Counting also tells Spark the batch's true size, so a small one meets the large tables without a shuffle.
+            if not firsts.count() and log.exists():
+                return
+            features = filled_features(firsts, vendor_indicators.join(firsts, VENDOR_DAY, "left_semi"))
+            scored = score_bars(deployed(models), features)
             log.append_new(scored.select("model_name", "team", *BAR_KEY, "fetched_at", *BAR_FEATURES, "prediction"))
 
     return start(vendor_bars.writeStream.foreachBatch(score), f"{out}/checkpoints/streamed_log", every)

@@ -1,5 +1,6 @@
 """Builders for small made-up tables. Columns that a row does not name are null."""
 
+import json
 from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
@@ -85,3 +86,9 @@ def values(rows: DataFrame, *columns: str) -> list:
 def stored(spark: SparkSession, out: str, table: str, *keys: str) -> DataFrame:
     """A table in a job's output folder."""
     return Table(spark, f"{out}/{table}", keys).read()
+
+
+def json_lines(out: str, export: str) -> list[dict]:
+    """The records of a JSON Lines export, read without Spark."""
+    lines = (line for file in Path(out, export).glob("part-*") for line in file.read_text().splitlines())
+    return [json.loads(line) for line in lines if line.strip()]

@@ -1,6 +1,5 @@
 """The trading policies on cases worked by hand, and what the trading runs write."""
 
-import json
 import math
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from closebell.operators import portfolios
 from closebell.plans import trading
 from closebell.sources.exports import read_prediction_maps
 from tests.comparison import assert_same_rows
-from tests.rows import broker_bar, day, instant, land, log_entry, stored, values
+from tests.rows import broker_bar, day, instant, json_lines, land, log_entry, stored, values
 
 # Symbol -> close, forecast and action. A is the best gain, C exactly a gain, D exactly no loss and H the worst loss.
 STOCKS = {
@@ -139,5 +138,4 @@ def test_prediction_maps_read_back_and_are_replaced_by_a_rerun(spark, awkward_di
 
     stocks = {"A": (1.0, 1.5, "buy"), 'B"\n': (1.0, math.nan, "sell"), "C": (1.0, None, None)}
     trading.export_prediction_maps(spark, market(tmp_path / "data", None, [], stocks), out)
-    (file,) = Path(out, "prediction_maps").rglob("part-*")
-    assert (file.parent.name, json.loads(file.read_text())) == ("team=red", {"A": 1.5, 'B"\n': "sell", "C": None})
+    assert json_lines(out, "prediction_maps") == [{"team": "red", "predictions": {"A": 1.5, 'B"\n': "sell", "C": None}}]
