@@ -167,7 +167,11 @@ def _fit_linear(values, labels, phases, spec: ModelSpec, rng) -> tuple[DenseMode
 
 
 def _fit_network(values, labels, phases, spec: ModelSpec, rng) -> tuple[DenseModel, list[np.ndarray]]:
-    """Train on z-scored labels until validation stops gaining, keep the best epoch, and make its output a price."""
+    """Train on z-scored labels until validation stops gaining, keep the best epoch, and make its output a price.
+
+    The first epochs cannot be kept. One absurd price among the validation rows would otherwise favor a network that
+    has not yet learned to look at its inputs.
+    """
     values, labels, phases = (array[phases != "holdout"] for array in (values, labels, phases))
     training, validation = phases == "training", phases == "validation"
     model = DenseModel.scaled_to(spec.features, values[training])
@@ -175,14 +179,13 @@ def _fit_network(values, labels, phases, spec: ModelSpec, rng) -> tuple[DenseMod
     scaled = model.scale(values).astype(np.float32)
     targets = ((labels[training] - center) / (spread or 1)).astype(np.float32)
     watched = validation if validation.any() else training
-    epoch_errors, best_loss, best_epoch = [], np.inf, 0
+    epoch_errors, losses = [], []
     for epoch, layers in enumerate(train_epochs(scaled[training], targets, spec, rng)):
         epoch_errors.append(forward(layers, scaled) * spread + center - labels)
-        loss = np.square(epoch_errors[-1][watched]).mean()
-        if loss < best_loss:
-            best_loss, best_epoch = loss, epoch
+        losses.append(np.square(epoch_errors[-1][watched]).mean())
+        if losses[-1] < min(losses[spec.patience : -1], default=np.inf):
             model.layers = [(weights.astype(float), biases.astype(float)) for weights, biases in layers]
-        elif epoch - best_epoch >= spec.patience:
+        if epoch - np.argmin(losses) >= spec.patience:
             break
     weights, biases = model.layers.pop()
     model.layers.append((weights * spread, biases * spread + center))

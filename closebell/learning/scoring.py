@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from closebell.learning.examples import feature_value
 from closebell.learning.numerics import DenseModel, matrix
 from closebell.learning.spec import DATE_PARTS
-from closebell.operators.skew import split_into_lanes
+from closebell.operators.skew import lookup, split_into_lanes
 from closebell.sources.schemas import BAR_FEATURES
 
 ALL_FEATURES = (*BAR_FEATURES, *DATE_PARTS)
@@ -68,7 +67,7 @@ def model_output() -> Column:
 
 def score_bars(models: DataFrame, features: DataFrame) -> DataFrame:
     """Give each well-formed model's ``prediction`` for the few given rows of its stock, keeping all inputs."""
-    paired = models.select("model_name", "team", "symbol", "inputs", "layers").join(features, "symbol")
+    paired = lookup(models.select("model_name", "team", "symbol", "inputs", "layers"), features, "symbol")
     return paired.withColumn("prediction", model_output()).drop("inputs", "layers")
 
 

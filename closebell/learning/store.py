@@ -4,11 +4,12 @@ import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.learning.per_stock import PREDICTIONS_TYPE
 from closebell.learning.scoring import is_well_formed, parameter_count
+from closebell.operators.skew import with_places
 from closebell.sources.landed import read_landed
 from closebell.sources.schemas import HISTORY_TYPE, SCHEMAS
 from closebell.sources.tables import Table
@@ -81,17 +82,21 @@ def deployed(models: DataFrame) -> DataFrame:
 
 def catalog(models: DataFrame) -> DataFrame:
     """Each model's shape and soundness, and its version among the models of its team and stock."""
-    lineage = Window.partitionBy(F.lower("team"), "symbol").orderBy("trained_at", "model_name")
     shapes = models.select(
         "model_name",
         "team",
         "symbol",
         "trained_at",
+        F.lower("team").alias("owner"),
         "serving",
         "well_formed",
         F.expr("coalesce(array_size(inputs), 0) as n_inputs"),
         F.expr("coalesce(array_size(layers), 0) as n_layers"),
         F.when(F.col("well_formed"), parameter_count()).alias("n_parameters"),
     )
-    versions = {"model_version": F.row_number().over(lineage), "is_latest": F.lead("model_name").over(lineage).isNull()}
-    return shapes.withColumns(versions).drop("trained_at")
+    hour = F.floor(F.unix_seconds("trained_at") / 3600)
+    return with_places(shapes, ["owner", "symbol"], hour, ["trained_at", "model_name"]).selectExpr(
+        *(name for name in shapes.columns if name not in ("trained_at", "owner")),
+        "place as model_version",
+        "place = places as is_latest",
+    )

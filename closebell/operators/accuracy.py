@@ -9,9 +9,11 @@ from closebell.functions.names import UNKNOWN_SYMBOL
 from closebell.functions.samples import mean, quantile, sorted_sample
 from closebell.operators.features import recommendation
 from closebell.operators.series import in_date_order
+from closebell.operators.skew import with_places
 from closebell.sources.schemas import LOG_KEY
 
 QUANTILE_ACCURACY = 1000
+BANDS_PER_E_FOLD = 10_000
 
 _PAIRED_TARGET = "if(error is null, null, target)"
 ERROR_METRICS = {
@@ -103,8 +105,9 @@ def rank_teams(aligned: DataFrame) -> DataFrame:
         F.expr("sum(absolute) / sum(n) as mae"),
         F.expr("sum(percent) / sum(n) as mape"),
     )
-    standing = Window.partitionBy("symbol").orderBy(F.round("mape", 6), F.desc("pairs"), "team")
-    return teams.withColumn("place", F.row_number().over(standing))
+    score = F.round("mape", 6)
+    band = F.floor(F.log1p(score) * BANDS_PER_E_FOLD)
+    return with_places(teams, ["symbol"], band, [score, F.desc("pairs"), "team"]).drop("places")
 
 
 def confusion_counts(days: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from closebell.functions.numbers import parse_number
 from closebell.functions.vocabulary import FORECAST_FIELD, HEADERS, LABEL_WORDS, NEXT_CLOSE_HEADERS, from_german
 from closebell.operators.directory import with_symbol
 from closebell.operators.series import latest_rows
+from closebell.operators.skew import lookup
 from closebell.sources.schemas import LOG_KEY
 
 FEATURE_HEADERS = {**{name: (header,) for name, header in HEADERS.items()}, "next_close": NEXT_CLOSE_HEADERS}
@@ -48,8 +49,8 @@ def prediction_files(csv_files: DataFrame, directory: DataFrame, broker_accounts
             "last_token": F.lower(F.substring_index(stem, "_", -1)),
         }
     )
-    teams = broker_accounts.selectExpr("lower(team) as team").distinct()
-    known = with_symbol(files, directory).join(teams, F.col("last_token") == F.col("team"), "left")
+    teams = broker_accounts.selectExpr("lower(team) as team").distinct().withColumn("last_token", F.col("team"))
+    known = lookup(with_symbol(files, directory), teams, "last_token", "left")
     return known.select("object_key", "is_log", "tokens", "team", "symbol", "body")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closebell.functions.names import UNKNOWN_COMPANY, UNKNOWN_SYMBOL
+from closebell.operators.skew import lookup
 
 
 def with_company(rows: DataFrame, directory: DataFrame) -> DataFrame:
@@ -13,5 +14,5 @@ def with_company(rows: DataFrame, directory: DataFrame) -> DataFrame:
 def with_symbol(rows: DataFrame, directory: DataFrame, default: str | None = UNKNOWN_SYMBOL) -> DataFrame:
     """Add the ``symbol`` of each row's company. Should a company be listed twice, its smallest symbol counts."""
     symbols = directory.groupBy("company").agg({"symbol": "min"}).toDF("company", "symbol")
-    found = rows.join(symbols, "company", "left")
+    found = lookup(rows, symbols, "company", "left")
     return found if default is None else found.fillna({"symbol": default})

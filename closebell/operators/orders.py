@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.money import AMOUNT, affordable_shares, exact_price, proceeds, purchase_cost
-from closebell.operators.portfolios import POSITION_KEY
+from closebell.operators.portfolios import POSITION_KEY, forecast_holdings
 from closebell.operators.signals import THRESHOLD, sign_signal, team_extremes, threshold_signal
-from closebell.operators.skew import fan_out
+from closebell.operators.skew import fan_out, lookup
 
 ORDER_COLUMNS = ("account_id", "seq", "symbol", "side", "qty")
 
@@ -26,8 +26,9 @@ def rotation_orders(accounts: DataFrame, held: DataFrame, returns: DataFrame, th
     best is not held yet, all weaker holdings are sold too and the cash goes into the best.
     """
     best = team_extremes(returns, threshold_signal(threshold)).select("team", "best")
+    judged = forecast_holdings(accounts, held, returns).drop("team", "cash")
     # Every account keeps at least one row, so that one without holdings can still buy.
-    book = accounts.join(best, "team").join(held, "account_id", "left").join(returns, ["team", "symbol"], "left")
+    book = lookup(accounts, best, "team").join(judged, "account_id", "left")
     account = Window.partitionBy("account_id")
     book = book.withColumns(
         {
@@ -60,7 +61,7 @@ def swap_orders(accounts: DataFrame, held: DataFrame, returns: DataFrame, reinve
         "team", "best", "best.symbol as best_symbol", "worst.symbol", "worst.price"
     )
     best_held = held.selectExpr("account_id", "symbol as best_symbol", "true as holds_best")
-    book = accounts.join(extremes, "team").join(held, POSITION_KEY, "left")
+    book = lookup(accounts, extremes, "team").join(held, POSITION_KEY, "left")
     book = book.join(best_held, ["account_id", "best_symbol"], "left").withColumn("sells", F.isnotnull("qty"))
     book = book.withColumns(
         {
@@ -123,10 +124,10 @@ def _sale_then_buy(book: DataFrame) -> DataFrame:
 
 def _class_steps(accounts: DataFrame, held: DataFrame, forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """The actions that an account can follow: a buy of a priced stock it lacks, or a sale of one it holds."""
-    actions = forecasts.selectExpr("team", "symbol", "predicted_action as side").join(prices, "symbol", "left")
+    actions = lookup(forecasts.selectExpr("team", "symbol", "predicted_action as side"), prices, "symbol", "left")
     to_buy = actions.where("side = 'buy'").where(exact_price("price").isNotNull())
     buys = fan_out(accounts, to_buy, "team", "account_id").join(held, POSITION_KEY, "left_anti")
-    sales = accounts.join(held, "account_id").join(actions.where("side = 'sell'"), ["team", "symbol"])
+    sales = forecast_holdings(accounts, held, actions.where("side = 'sell'"))
     return sales.unionByName(buys, allowMissingColumns=True)
 
 

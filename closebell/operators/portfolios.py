@@ -7,7 +7,7 @@ from closebell.functions.money import affordable_shares, exact_cash
 from closebell.functions.numbers import finite, zero_filled
 from closebell.operators.series import null_non_finite
 from closebell.operators.signals import THRESHOLD, team_extremes, threshold_signal
-from closebell.operators.skew import fan_out
+from closebell.operators.skew import fan_out, lookup
 
 BALANCES = ("cash", "buying_power", "equity", "last_equity")
 POSITION_KEY = ["account_id", "symbol"]
@@ -25,11 +25,16 @@ def holdings(broker_positions: DataFrame) -> DataFrame:
     return broker_positions.where(finite("qty") > 0)
 
 
+def forecast_holdings(accounts: DataFrame, held: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The holdings for which their account's team has a row in ``forecasts``, with the account and that row."""
+    return lookup(accounts.join(held, "account_id"), forecasts, ["team", "symbol"])
+
+
 def losing_holdings(
     accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD, limit: int | None = None
 ) -> DataFrame:
     """Holdings that are forecast to lose, numbered by symbol in ``seq``; all of them, or each account's first few."""
-    losers = accounts.join(held, "account_id").join(returns.where(threshold_signal(threshold) == "loss"), ["team", "symbol"])
+    losers = forecast_holdings(accounts, held, returns.where(threshold_signal(threshold) == "loss"))
     numbered = losers.withColumn("seq", F.row_number().over(Window.partitionBy("account_id").orderBy("symbol")))
     return numbered if limit is None else numbered.where(F.col("seq") <= limit)
 
@@ -37,8 +42,8 @@ def losing_holdings(
 def weaker_holdings(accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Holdings whose expected return is strictly below that of their team's ``best`` gain."""
     best = team_extremes(returns, threshold_signal(threshold)).select("team", "best")
-    weaker = returns.join(best, "team").where("expected_return < best.expected_return")
-    return accounts.join(held, "account_id").join(weaker, ["team", "symbol"])
+    weaker = lookup(returns, best, "team").where("expected_return < best.expected_return")
+    return forecast_holdings(accounts, held, weaker)
 
 
 def buy_candidates(accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -59,7 +64,7 @@ def quantities(accounts: DataFrame, broker_positions: DataFrame, team_symbols: D
 def valuations(broker_accounts: DataFrame, held: DataFrame, prices: DataFrame) -> DataFrame:
     """Each account's balances and the value of its holdings at the latest prices."""
     totals = (
-        held.join(prices, "symbol", "left")
+        lookup(held, prices, "symbol", "left")
         .groupBy("account_id")
         .agg(
             F.expr("count(*) as holdings"),

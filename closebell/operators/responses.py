@@ -7,6 +7,7 @@ from closebell.functions.json_values import number_at, parse_object, string_at
 from closebell.functions.vocabulary import FORECAST_FIELD, HEADERS, LABEL_WORDS, to_german
 from closebell.operators.logs import DAY_KEY
 from closebell.operators.series import computed_once, latest_rows
+from closebell.operators.skew import lookup
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, BAR_VALUES
 
 IS_USABLE = "status in ('number', 'class')"
@@ -61,6 +62,6 @@ def first_answers(parsed: DataFrame) -> DataFrame:
 
 def attach_bars(parsed: DataFrame, bars: DataFrame) -> DataFrame:
     """Merge each response with the bar it answers, if there is one. The response's own close wins."""
-    merged = parsed.join(bars.selectExpr(*BAR_KEY, *BAR_VALUES, "true as has_bar"), list(BAR_KEY), "left")
+    merged = lookup(parsed, bars.selectExpr(*BAR_KEY, *BAR_VALUES, "true as has_bar"), BAR_KEY, "left")
     merged = merged.withColumns({"has_bar": F.isnotnull("has_bar"), "close_px": F.coalesce("seen_close", "close_px")})
     return merged.drop("seen_close")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numbers import finite
 from closebell.operators.series import in_date_order, latest_rows
+from closebell.operators.skew import lookup
 from closebell.sources.schemas import BAR_KEY
 
 # The expected return from which a forecast counts as a gain, and how many bars back a close may be taken from.
@@ -40,7 +41,7 @@ def closes_as_of(requests: DataFrame, bars: DataFrame, lookback: int = LOOKBACK_
 
 def expected_returns(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """The relative change that each team expects per stock, where it has both a price forecast and a price."""
-    priced = forecasts.where("prediction is not null").join(prices, "symbol")
+    priced = lookup(forecasts.where("prediction is not null"), prices, "symbol")
     return priced.selectExpr("team", "symbol", "prediction", "price", "(prediction - price) / price as expected_return")
 
 

@@ -1,25 +1,37 @@
-"""Salting for joins that multiply rows.
+"""Joins and rankings that hold up when one stock or team has a large share of all rows."""
 
-Adaptive execution splits a join partition by the size of its input. That misses a team with very many accounts or a
-stock with very many models: their rows are small, but each is paired with a long list.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.series import computed_once
 from closebell.session import task_count
 
 
+def lookup(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have very many, with an aggregate that has one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An aggregate is already
+    partitioned by its keys and gets none, which would leave the hot key to a single task. Passing a key through a
+    generator makes Spark forget that partitioning. A summary that is small enough is still broadcast.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(computed_once(summary, keys[0], F.col(keys[0])), keys, how)
+
+
 def split_into_lanes(
     members: DataFrame, shared: DataFrame, key: str, member_id: str, lane_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``lane`` so that a (key, lane) has about ``lane_size`` members and all of the shared rows.
 
-    The number of lanes follows each key's own member count, so only the shared rows of hot keys are repeated.
+    This salts a pairing that multiplies rows. Adaptive execution goes by input size and misses a team's many accounts
+    or a stock's many models: their rows are small, but each meets a long list. The number of lanes follows each key's
+    own member count, so only the shared rows of hot keys are repeated.
     """
     lanes = members.groupBy(key).agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    salted = members.join(lanes, key).withColumn("lane", F.pmod(F.xxhash64(member_id), "lanes"))
-    repeated = shared.join(lanes, key).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+    salted = lookup(members, lanes, key).withColumn("lane", F.pmod(F.xxhash64(member_id), "lanes"))
+    repeated = lookup(shared, lanes, key).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     tasks = task_count(members.sparkSession)
     return salted.drop("lanes").repartition(tasks, key, "lane"), repeated.drop("lanes").repartition(tasks, key, "lane")
 
@@ -28,3 +40,22 @@ def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str, lan
     """An inner join on ``key`` whose output is spread evenly over tasks, however many members a key has."""
     salted, repeated = split_into_lanes(members, shared, key, member_id, lane_size)
     return salted.join(repeated, [key, "lane"]).drop("lane")
+
+
+def with_places(rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str]) -> DataFrame:
+    """Number each key's rows from 1 in ``place``, out of ``places``, without sorting a whole key in one task.
+
+    ``band`` is a coarse, non-null value that never falls along ``order``. Rows are ranked within their band, and the
+    sizes of the bands before it are added.
+    """
+    banded = rows.withColumn("band", band)
+    bands = Window.partitionBy(*keys).orderBy("band")
+    earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
+    whole = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = banded.groupBy(*keys, "band").count()
+    offsets = sizes.select(
+        *keys, "band", F.sum("count").over(earlier).alias("ahead"), F.sum("count").over(whole).alias("places")
+    )
+    within = banded.withColumn("place", F.row_number().over(Window.partitionBy(*keys, "band").orderBy(*order)))
+    placed = within.join(offsets, [*keys, "band"]).withColumn("place", F.expr("int(zeroifnull(ahead) + place)"))
+    return placed.drop("band", "ahead")

@@ -41,8 +41,9 @@ def chronological_split(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def seeded_random_split(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, seed: int = SEED) -> DataFrame:
     """Split the bars up to the cutoff at random but repeatably into 70% training, 10% validation and 20% test."""
-    bars = vendor_days(read_landed(spark, data_dir, "vendor_bars")).withColumn("label", F.col("close_px"))
-    drawn = examples.with_random_phase(bars.where(F.col("bar_date") <= cutoff), cutoff, seed=seed)
+    # Valid days sort like their text, so the cutoff can go into the scan.
+    bars = vendor_days(read_landed(spark, data_dir, "vendor_bars").where(F.col("day_text") <= cutoff.isoformat()))
+    drawn = examples.with_random_phase(bars.withColumn("label", F.col("close_px")), cutoff, seed=seed)
     return drawn.where("label is not null").select(*BAR_KEY, "close_px", "phase")
 
 

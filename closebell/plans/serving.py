@@ -16,6 +16,7 @@ from closebell.operators.features import filled_features, newest_vendor_features
 from closebell.operators.feeds import vendor_days
 from closebell.operators.gate import in_bounds
 from closebell.operators.logs import DAY_KEY, as_log_entries, merge_summary
+from closebell.operators.skew import lookup
 from closebell.session import cached, output_folder, run_together
 from closebell.sources.landed import no_rows, read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY
@@ -35,7 +36,7 @@ def serve_latest_predictions(
     to ``served_predictions``.
     """
     models = read_models(spark, data_dir, store_dir, model_names).where("serving")
-    paired = models.join(newest_vendor_features(*read_vendor_feeds(spark, data_dir)), "symbol", "left")
+    paired = lookup(models, newest_vendor_features(*read_vendor_feeds(spark, data_dir)), "symbol", "left")
     status = (
         F.when(~F.col("well_formed"), "bad_model")
         .when(F.isnull("bar_date"), "no_data")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import as_utc
 from closebell.operators import snapshots
+from closebell.operators.skew import lookup
 from closebell.session import output_folder
 from closebell.sources.folders import read_folder
 from closebell.sources.landed import read_landed
@@ -29,8 +30,7 @@ def version_snapshot_manifest(
 
     The table ``manifest`` keeps earlier snapshots and takes each snapshot once.
     """
-    entries = snapshots.manifest(_hashed_files(spark, data_dir, folder, snapshot_at))
-    return _manifest_table(spark, output_folder(spark, output_dir)).append_new(entries).read()
+    return _record(_hashed_files(spark, data_dir, folder, snapshot_at), output_folder(spark, output_dir)).read()
 
 
 def content_store_push(
@@ -53,7 +53,7 @@ def content_store_push(
 def restore_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
     """The files of all snapshots in an output folder's manifest and content store; filter it for the one you need."""
     contents = Table(spark, f"{output_dir}/contents").read()
-    return snapshots.restored_files(_manifest_table(spark, output_dir).read(), contents)
+    return snapshots.restored_files(Table(spark, f"{output_dir}/manifest").read(), contents)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +70,17 @@ def record_written_files(spark: SparkSession, out: str, tables: Sequence[Table],
         F.substring_index("path", "/", -3).alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
-    _manifest_table(spark, out).append_new(snapshots.manifest(snapshots.with_hashes(written)))
+    _record(snapshots.with_hashes(written), out)
 
 
-def _manifest_table(spark: SparkSession, out: str) -> Table:
-    return Table(spark, f"{out}/manifest", snapshots.SNAPSHOT_KEY)
+def _record(hashed: DataFrame, out: str) -> Table:
+    """Add the snapshots that the manifest lacks."""
+    manifest = Table(hashed.sparkSession, f"{out}/manifest")
+    entries = snapshots.manifest(hashed)
+    if manifest.exists():
+        recorded = manifest.read().select(*snapshots.SNAPSHOT_KEY).distinct()
+        entries = lookup(entries, recorded, snapshots.SNAPSHOT_KEY, "left_anti")
+    return manifest.append(entries)
 
 
 def _hashed_files(spark: SparkSession, data_dir: str, folder: str | None = None, snapshot_at: datetime | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from closebell.operators.features import recommendation
 from closebell.operators.indicators import AVERAGE_PERIOD, RSI_PERIOD, Smoother, double_exponential, relative_strength
 from closebell.operators.series import latest_rows
 from closebell.session import cached, output_folder
+from closebell.sources.schemas import INDICATORS
 from closebell.sources.tables import Table
 from closebell.streaming.replay import BACKFILL_BATCHES, backfill, start
 
 DELIVERY_KEY = ("symbol", "bar_ts", "received_at")
 
 _STATE = "last_day int, recent_closes array<double>, last_close double, seen array<bigint>, levels array<double>"
-_UPDATES = """symbol string, bar_micros bigint, received_micros bigint, day int, open_px double, close_px double,
-              on_time boolean, sma double, ema double, dema double, rsi double"""
+_SCREENED = """symbol string, bar_micros bigint, received_micros bigint, day int, open_px double, close_px double,
+               on_time boolean"""
+_UPDATES = f"{_SCREENED}, sma double, ema double, dema double, rsi double"
+_STATEFUL_LANE = -1
 
 
 def stream_indicators(
@@ -51,7 +55,12 @@ def start_indicators(broker_bars: DataFrame, out: str, every: str | None = None)
         finite("open_px").alias("open_px"),
         finite("close_px").alias("close_px"),
     )
-    updates = arrivals.groupBy("symbol").applyInPandasWithState(_advance_stock, _UPDATES, _STATE, "append", "NoTimeout")
+    # A delivery that its neighbours in the same file already show to be late does not need its stock's state. It goes
+    # to a lane of its own, so a stock that is resent over and over does not pass through one task.
+    screened = arrivals.mapInArrow(_screen, _SCREENED).selectExpr(
+        "*", "if(on_time, symbol, '') as stock", f"if(on_time, {_STATEFUL_LANE}, spark_partition_id()) as lane"
+    )
+    updates = screened.groupBy("stock", "lane").applyInPandasWithState(_update, _UPDATES, _STATE, "append", "NoTimeout")
     table = _table(broker_bars.sparkSession, out)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -78,14 +87,39 @@ def _table(spark: SparkSession, out: str) -> Table:
     return Table(spark, f"{out}/live_indicators", DELIVERY_KEY)
 
 
-def _advance_stock(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in one batch of a stock's deliveries.
+def _on_time_rows(deliveries: pa.RecordBatch | pd.DataFrame, stocks: np.ndarray) -> np.ndarray:
+    """The positions, in order of arrival per stock, of the deliveries that bring their stock a later day."""
+    bar_times, arrivals, days = (deliveries[name].to_numpy() for name in ("bar_micros", "received_micros", "day"))
+    order = np.lexsort((bar_times, arrivals, stocks))
+    # With the stock's number in the high bits, one running maximum serves all stocks.
+    _, firsts = np.unique(np.maximum.accumulate((stocks.astype(np.int64) * 2**32 + days)[order]), return_index=True)
+    return order[firsts]
 
-    The chunks come in no order. More rows can only make a delivery late, never on time, so late ones leave at once and
-    at most one row per day is held back.
-    """
-    smoothers = [Smoother.exponential(AVERAGE_PERIOD) for _ in range(2)] + [Smoother.wilder(RSI_PERIOD) for _ in range(2)]
-    last_day, recent, last_close = np.iinfo(np.int32).min, [np.nan] * (AVERAGE_PERIOD - 1), np.nan
+
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``on_time`` as far as each Arrow batch alone can tell. More rows can make a delivery late, never on time."""
+    for deliveries in batches:
+        on_time = np.zeros(len(deliveries), bool)
+        on_time[_on_time_rows(deliveries, deliveries["symbol"].dictionary_encode().indices.to_numpy())] = True
+        yield deliveries.append_column("on_time", pa.array(on_time))
+
+
+def _updates(deliveries: pd.DataFrame, **computed) -> pd.DataFrame:
+    """Output rows: late ones, unless their indicators are given."""
+    given = {name: deliveries[name].to_numpy() for name in deliveries.columns.drop(["stock", "lane"])}
+    return pd.DataFrame(given | dict.fromkeys(INDICATORS, np.nan) | computed | {"on_time": bool(computed)})
+
+
+def _update(key: tuple[str, int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in one batch of a stock's deliveries. Late ones leave at once, so at most one row per day is held back."""
+    if key[1] != _STATEFUL_LANE:
+        yield from map(_updates, chunks)
+        return
+
+    averages = [Smoother.exponential(AVERAGE_PERIOD), Smoother.exponential(AVERAGE_PERIOD)]
+    strengths = [Smoother.wilder(RSI_PERIOD), Smoother.wilder(RSI_PERIOD)]
+    smoothers = averages + strengths
+    last_day, recent, last_close = -np.inf, [np.nan] * (AVERAGE_PERIOD - 1), np.nan
     if state.exists:
         last_day, recent, last_close, seen, levels = state.get
         for smoother, count, level in zip(smoothers, seen, levels):
@@ -94,27 +128,26 @@ def _advance_stock(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     bars = None
     for chunk in chunks:
         rows = chunk if bars is None else pd.concat([bars, chunk])
-        order = np.lexsort((rows["bar_micros"], rows["received_micros"]))
-        newest_day = np.maximum.accumulate(np.append(last_day, rows["day"].to_numpy()[order]))
-        advances = newest_day[1:] > newest_day[:-1]
-        if not advances.all():
-            yield rows.take(order[~advances]).assign(on_time=False, sma=np.nan, ema=np.nan, dema=np.nan, rsi=np.nan)
-        bars = rows.take(order[advances])
+        on_time = _on_time_rows(rows, np.zeros(len(rows)))
+        on_time = on_time[rows["day"].to_numpy()[on_time] > last_day]
+        if len(on_time) < len(rows):
+            yield _updates(rows.take(np.delete(np.arange(len(rows)), on_time)))
+        bars = rows.take(on_time)
     if bars.empty:
         return
 
     closes = bars["close_px"].to_numpy(float)
     window = np.append(recent, closes)
     sma = sliding_window_view(window, AVERAGE_PERIOD).mean(axis=1)
-    ema, dema = double_exponential(closes, *smoothers[:2])
-    rsi = relative_strength(closes, *smoothers[2:], last_close)
+    ema, dema = double_exponential(closes, *averages)
+    rsi = relative_strength(closes, *strengths, last_close)
     state.update(
         (
-            int(newest_day[-1]),
+            int(bars["day"].iloc[-1]),
             window[1 - AVERAGE_PERIOD :].tolist(),
             float(np.append(last_close, closes[~np.isnan(closes)])[-1]),
             [smoother.seen for smoother in smoothers],
             [smoother.level for smoother in smoothers],
         )
     )
-    yield bars.assign(on_time=True, sma=sma, ema=ema, dema=dema, rsi=rsi)
+    yield _updates(bars, sma=sma, ema=ema, dema=dema, rsi=rsi)
