@@ -5,6 +5,9 @@ sketch. All statistics of a sample then come from one sort, with no further shuf
 so that they also apply to a lambda variable.
 """
 
+# Samples without a bound are sketched instead. A sketched quantile's rank is off by at most one part in this many.
+SKETCH_ACCURACY = 1000
+
 
 def sorted_sample(value: str) -> str:
     """Aggregate: the non-null values in ascending order."""

@@ -20,7 +20,9 @@ CUTOFF = date(2023, 12, 31)
 SEED = 42
 
 
-def with_chronological_phase(bars: DataFrame, cutoff: date = CUTOFF, percentages: Sequence[int] = (70, 15, 15)) -> DataFrame:
+def with_chronological_phase(
+    bars: DataFrame, cutoff: date = CUTOFF, percentages: Sequence[int] = (70, 15, 15)
+) -> DataFrame:
     """Split each stock's labelled bars up to the cutoff in date order; those after it are the holdout."""
     history = in_date_order()
     in_period = F.count_if(F.isnotnull("label") & (F.col("bar_date") <= cutoff))
@@ -86,16 +88,25 @@ def input_scaling(features: Sequence[str]) -> Column:
 
 def scaling_statistics(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per stock and feature with its ``center`` and ``spread``, from training rows only."""
-    stocks = examples.where("phase = 'training'").groupBy("symbol").agg(F.count("*").alias("n_rows"), input_scaling(features))
-    return stocks.select("symbol", "n_rows", F.inline("inputs")).select("symbol", "feature", "n_rows", "center", "spread")
-
+    training = examples.where("phase = 'training'")
+    stocks = training.groupBy("symbol").agg(F.count("*").alias("n_rows"), input_scaling(features))
+    return stocks.select("*", F.inline("inputs")).select("symbol", "feature", "n_rows", "center", "spread")
 
-def with_input_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``features``: date parts as they are, and numbers z-scored by their stock's training rows, 0 if constant."""
 
-    def scaled(name: str) -> str:
-        on_training = f"(if(phase = 'training', {name}, null)) over (partition by symbol)"
-        return f"coalesce(try_divide({name} - avg{on_training}, stddev_samp{on_training}), 0)"
+def with_input_vector(bars: DataFrame, features: Sequence[str], statistics: DataFrame | None = None) -> DataFrame:
+    """Add ``features``: date parts as they are, and numbers z-scored per stock, or 0 where they do not vary.
 
-    values = (feature_value(name) if name in DATE_PARTS else scaled(name) for name in features)
-    return examples.withColumn("features", F.expr(f"array({', '.join(values)})"))
+    The scaling comes from stored ``statistics``, or else from the training rows among ``bars``.
+    """
+    numbers = [name for name in features if name not in DATE_PARTS]
+    if statistics is None:
+        over_training = "(if(phase = 'training', {0}, null)) over (partition by symbol)"
+        center, spread = f"avg{over_training}", f"stddev_samp{over_training}"
+    else:
+        scaling = F.expr("map_from_entries(collect_list(struct(feature, struct(center, spread)))) as scaling")
+        stocks = statistics.where(F.col("feature").isin(numbers)).groupBy("symbol").agg(scaling)
+        bars = bars.join(stocks, "symbol", "left")
+        center, spread = "scaling['{0}'].center", "scaling['{0}'].spread"
+    scaled = f"coalesce(try_divide({{0}} - {center}, {spread}), 0)"
+    values = (scaled.format(name) if name in numbers else feature_value(name) for name in features)
+    return bars.withColumn("features", F.expr(f"array({', '.join(values)})")).drop("scaling")

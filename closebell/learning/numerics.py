@@ -86,7 +86,9 @@ def fit_ridge(features: Sequence[str], values: np.ndarray, labels: np.ndarray, *
     return [DenseModel(features, base.centers, base.spreads, [(weights[None], intercept)]) for weights in solutions]
 
 
-def train_epochs(scaled: np.ndarray, targets: np.ndarray, spec: ModelSpec, rng: np.random.Generator) -> Iterator[Layers]:
+def train_epochs(
+    scaled: np.ndarray, targets: np.ndarray, spec: ModelSpec, rng: np.random.Generator
+) -> Iterator[Layers]:
     """Train the spec's network by Adam on shuffled mini-batches, and yield its (live) layers after each epoch."""
     shapes = [(after, before) for before, after in pairwise([scaled.shape[1], *spec.hidden_sizes, 1])]
     # All parameters lie in one vector, so an update is a few in-place vector operations.
@@ -116,7 +118,12 @@ def train_epochs(scaled: np.ndarray, targets: np.ndarray, spec: ModelSpec, rng:
 
 
 def backpropagate(
-    layers: Layers, gradients: Layers, scaled: np.ndarray, targets: np.ndarray, spec: ModelSpec, rng: np.random.Generator
+    layers: Layers,
+    gradients: Layers,
+    scaled: np.ndarray,
+    targets: np.ndarray,
+    spec: ModelSpec,
+    rng: np.random.Generator,
 ) -> None:
     """Fill ``gradients`` with those of the batch's penalized mean squared error, under a fresh dropout mask."""
     activations, gates = [scaled], []

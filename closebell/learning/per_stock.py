@@ -1,28 +1,26 @@
 """One model per stock. Spark spreads the stocks over the executors, and each fit sees one stock's daily rows."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from closebell.learning.examples import feature_value
 from closebell.learning.numerics import DenseModel, fit_ridge, forward, matrix, train_epochs
 from closebell.learning.spec import ModelSpec
+from closebell.operators.accuracy import ERROR_TOLERANCE
 from closebell.operators.runs import COMBINED
 from closebell.operators.series import in_date_order
 from closebell.session import task_count
-from closebell.sources.schemas import HISTORY_TYPE, MODEL_INPUTS_TYPE, MODEL_LAYERS_TYPE, PRICES
+from closebell.sources.schemas import HISTORY_TYPE, MODEL_INPUTS_TYPE, MODEL_LAYERS_TYPE, PRICES, arrow_schema
 
 MIN_EXAMPLES = 30
 FITTED_PHASES = ("training", "validation", "test")
 PREDICTIONS_TYPE = "array<struct<bar_date: date, phase: string, label: double, prediction: double>>"
-ERROR_TOLERANCE = 1e-6
 
 
 def too_short(bars: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
@@ -37,6 +35,7 @@ def fit_stocks(bars: DataFrame, spec: ModelSpec, seed: int, min_examples: int =
     One row per stock holds the model, its ``history`` per epoch and its ``predictions`` for all examples, or else the
     ``error`` that ended this fit and no other.
     """
+    fit_model = _fit_network if spec.hidden_sizes else _fit_linear
 
     def fit(stock: pa.Table) -> list[dict]:
         row = stock.select(["symbol", "company"]).slice(0, 1).to_pylist()[0]
@@ -44,7 +43,7 @@ def fit_stocks(bars: DataFrame, spec: ModelSpec, seed: int, min_examples: int =
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):
                 rng = np.random.default_rng([seed, zlib.crc32(row["symbol"].encode())])
-                model, epoch_errors = (_fit_network if spec.hidden_sizes else _fit_linear)(values, labels, phases, spec, rng)
+                model, epoch_errors = fit_model(values, labels, phases, spec, rng)
                 predictions = model.predict(values)
                 history = _history(np.array(epoch_errors), phases, spec.target)
             if not np.isfinite(predictions).all():
@@ -68,7 +67,10 @@ def fit_stocks(bars: DataFrame, spec: ModelSpec, seed: int, min_examples: int =
 def sweep_penalties(
     bars: DataFrame, features: Sequence[str], exponents: Sequence[int], min_examples: int = MIN_EXAMPLES
 ) -> DataFrame:
-    """Per stock and penalty ``10 ** exponent``, a ridge model's errors. Of equally good ones the strongest is ``chosen``."""
+    """Per stock and penalty ``10 ** exponent``, a ridge model's errors.
+
+    The one with the lowest validation error is ``chosen``, and among equals the most strongly penalized.
+    """
 
     def sweep(stock: pa.Table) -> list[dict]:
         values, labels, phases = _arrays(stock, features)
@@ -142,31 +144,36 @@ def _examples(bars: DataFrame, features: Sequence[str], min_examples: int, *carr
     """The examples of the stocks that have enough of them, with just the columns that a fit reads."""
     counted = bars.where("phase is not null").withColumn("n", _example_count().over(Window.partitionBy("symbol")))
     inputs = (f"{feature_value(name)} as {name}" for name in features)
-    return counted.where(F.col("n") >= min_examples).selectExpr("symbol", *carried, "bar_date", "phase", "label", *inputs)
+    enough = counted.where(F.col("n") >= min_examples)
+    return enough.selectExpr("symbol", *carried, "bar_date", "phase", "label", *inputs)
 
 
-def _for_each_stock(days: DataFrame, function, schema: str) -> DataFrame:
+def _for_each_stock(days: DataFrame, function: Callable[[pa.Table], list[dict]], schema: str) -> DataFrame:
     """Apply a function from one stock's days, in date order, to a list of result rows."""
-    result = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result)
+    result = arrow_schema(schema)
 
     def apply(stock: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(function(stock.sort_by("bar_date")), arrow_schema)
+        return pa.Table.from_pylist(function(stock.sort_by("bar_date")), result)
 
-    return days.groupBy("symbol").applyInArrow(apply, result)
+    return days.groupBy("symbol").applyInArrow(apply, schema)
 
 
 def _arrays(stock: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return matrix(stock, features), stock["label"].to_numpy(), stock["phase"].to_numpy()
 
 
-def _fit_linear(values, labels, phases, spec: ModelSpec, rng) -> tuple[DenseModel, list[np.ndarray]]:
+def _fit_linear(
+    values: np.ndarray, labels: np.ndarray, phases: np.ndarray, spec: ModelSpec, rng: np.random.Generator
+) -> tuple[DenseModel, list[np.ndarray]]:
+    """Solve exactly. Like a network, it comes with its errors up to the cutoff, here for a single epoch."""
     training = phases == "training"
     (model,) = fit_ridge(spec.features, values[training], labels[training], spec.penalty)
     return model, [(model.predict(values) - labels)[phases != "holdout"]]
 
 
-def _fit_network(values, labels, phases, spec: ModelSpec, rng) -> tuple[DenseModel, list[np.ndarray]]:
+def _fit_network(
+    values: np.ndarray, labels: np.ndarray, phases: np.ndarray, spec: ModelSpec, rng: np.random.Generator
+) -> tuple[DenseModel, list[np.ndarray]]:
     """Train on z-scored labels until validation stops gaining, keep the best epoch, and make its output a price.
 
     The first epochs cannot be kept. One absurd price among the validation rows would otherwise favor a network that

@@ -35,13 +35,13 @@ def fit_pooled_linear(training: DataFrame, features: tuple[str, ...]) -> dict |
 
     Each partition contributes only sums of products, whose size depends on the number of features.
     """
-    summary = training.agg(F.count("*").alias("n"), input_scaling(features), F.stddev_pop("label").alias("spread")).first()
-    if not summary.n:
+    summary = training.agg(input_scaling(features), F.stddev_pop("label").alias("label_spread")).first()
+    if summary.label_spread is None:
         return None
     inputs = [scaling.asDict() for scaling in summary.inputs]
-    vectors = training.select("label", array_to_vector(F.expr(f"array({', '.join(map(_scaled, inputs))})")).alias("features"))
     # MLlib divides its penalty by the labels' spread.
-    fitted = LinearRegression(solver="normal", regParam=STABILIZING_PENALTY * summary.spread).fit(vectors)
+    regression = LinearRegression(solver="normal", regParam=STABILIZING_PENALTY * summary.label_spread)
+    fitted = regression.fit(training.select("label", _vector(inputs)))
     return _linear_model(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
@@ -63,11 +63,7 @@ def fit_action_classifier(training: DataFrame) -> dict:
     """
     inputs = [{"feature": name, "center": 0.0, "spread": 1.0} for name in ACTION_SIGNALS]
     counts = training.groupBy("label", *ACTION_SIGNALS).count()
-    cells = counts.repartition(1).select(
-        F.expr("double(label = 'buy') as label"),
-        "count",
-        array_to_vector(F.expr(f"array({', '.join(map(_scaled, inputs))})")).alias("features"),
-    )
+    cells = counts.repartition(1).select(F.expr("double(label = 'buy') as label"), "count", _vector(inputs))
     with cached(cells):
         buy_share = cells.agg(F.expr("sum(label * count) / sum(count)")).first()[0]
         if buy_share in (None, 0, 1):
@@ -107,5 +103,9 @@ def _scaled(scaling: dict) -> str:
     return f"(({feature_value(scaling['feature'])} - {scaling['center']!r}D) / {scaling['spread']!r}D)"
 
 
+def _vector(inputs: list[dict]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(map(_scaled, inputs))})")).alias("features")
+
+
 def _linear_model(inputs: list[dict], weights: list[float], intercept: float) -> dict:
     return {"inputs": inputs, "layers": [{"weights": [weights], "biases": [intercept]}]}

@@ -95,8 +95,7 @@ def score_histories(models: DataFrame, features: DataFrame, carried: Sequence[st
         return lane_models.select(["symbol", "model_name"]).append_column("scores", per_model)
 
     weights = models.select("symbol", "model_name", "inputs", "layers")
-    model_lanes, bar_lanes = (
-        side.groupBy("symbol", "lane") for side in split_into_lanes(weights, bars, "symbol", "model_name", MODELS_PER_LANE)
-    )
+    model_lanes, bar_lanes = split_into_lanes(weights, bars, "symbol", "model_name", MODELS_PER_LANE)
+    lanes = model_lanes.groupBy("symbol", "lane").cogroup(bar_lanes.groupBy("symbol", "lane"))
     schema = f"symbol string, model_name string, scores array<struct<{score_type}, prediction: double>>"
-    return model_lanes.cogroup(bar_lanes).applyInArrow(score_lane, schema).selectExpr("symbol", "model_name", "inline(scores)")
+    return lanes.applyInArrow(score_lane, schema).select("symbol", "model_name", F.inline("scores"))

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
@@ -42,28 +43,34 @@ class ModelSpec:
     gradient_limit: float
 
     def __post_init__(self):
+        if faults := list(self._faults()):
+            raise ValueError(f"Invalid model spec {self.file_name}: {'; '.join(faults)}")
+
+    def _faults(self) -> Iterator[str]:
+        features = set(self.features)
+        if not (isinstance(self.model_type, str) and self.model_type):
+            yield "the model needs a type"
+        if not features <= {*BAR_FEATURES, *DATE_PARTS}:
+            yield f"inputs must be among bar_date, {', '.join(BAR_FEATURES)}"
+        if not 0 < len(self.features) == len(features):
+            yield "there must be inputs, none of them twice"
+        if self.target not in ("next_close", "close_px"):
+            yield "the target must be next_close or close_px"
+        if self.target == "close_px" and features & {"close_px", "diff"}:
+            yield "close_px and diff give away a close_px target"
+        if self.split not in ("datetime", "random"):
+            yield "the split must be datetime or random"
+        if len(self.percentages) != 3 or min(self.percentages) <= 0 or sum(self.percentages) != 100:
+            yield "the split needs three positive shares that add up to 1"
         counts = (self.epochs, self.batch_size, self.patience, *self.hidden_sizes)
-        rules = {
-            "the model needs a type": isinstance(self.model_type, str) and self.model_type,
-            f"inputs must be among bar_date, {', '.join(BAR_FEATURES)}": set(self.features) <= {*BAR_FEATURES, *DATE_PARTS},
-            "there must be inputs, none of them twice": 0 < len(self.features) == len(set(self.features)),
-            "the target must be next_close or close_px": self.target in ("next_close", "close_px"),
-            "close_px and diff give away a close_px target": self.target != "close_px"
-            or not {"close_px", "diff"} & set(self.features),
-            "the split must be datetime or random": self.split in ("datetime", "random"),
-            "the split needs three positive shares that add up to 1": len(self.percentages) == 3
-            and min(self.percentages) > 0
-            and sum(self.percentages) == 100,
-            "epochs, batch size, early stop and layer sizes must be positive whole numbers": all(
-                isinstance(count, int) and count > 0 for count in counts
-            ),
-            "dropout must lie in [0, 1)": all(0 <= rate < 1 for rate in self.dropouts),
-            "learning rate and gradient limit must be positive": 0 < self.learning_rate < math.inf and self.gradient_limit > 0,
-            "the penalty must not be negative": 0 <= self.penalty < math.inf,
-        }
-        broken = [rule for rule, holds in rules.items() if not holds]
-        if broken:
-            raise ValueError(f"Invalid model spec {self.file_name}: {'; '.join(broken)}")
+        if not all(isinstance(count, int) and count > 0 for count in counts):
+            yield "epochs, batch size, early stop and layer sizes must be positive whole numbers"
+        if not all(0 <= rate < 1 for rate in self.dropouts):
+            yield "dropout must lie in [0, 1)"
+        if not (0 < self.learning_rate < math.inf and 0 < self.gradient_limit < math.inf):
+            yield "learning rate and gradient limit must be positive"
+        if not 0 <= self.penalty < math.inf:
+            yield "the penalty must not be negative"
 
 
 def load_spec(name_or_path: str) -> ModelSpec:

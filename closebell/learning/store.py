@@ -1,9 +1,9 @@
 """The model store: one row per model name, with weights, input scaling and the run that produced them."""
 
-import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from closebell.learning.per_stock import PREDICTIONS_TYPE
 from closebell.learning.scoring import is_well_formed, parameter_count
 from closebell.operators.skew import with_places
 from closebell.sources.landed import read_landed
-from closebell.sources.schemas import HISTORY_TYPE, SCHEMAS
+from closebell.sources.schemas import HISTORY_TYPE, SCHEMAS, arrow_schema, ddl
 from closebell.sources.tables import Table
 
 MODEL_COLUMNS = SCHEMAS["saved_models"] | {"well_formed": "boolean"}
@@ -23,12 +23,15 @@ RUN_COLUMNS = {
     "predictions": PREDICTIONS_TYPE,
 }
 
+# A network is close to a megabyte, and readers decode whole row groups of them at a time. Weights do not repeat.
+_WRITE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.enable.dictionary": False}
+
 
 class ModelStore(Table):
     """A table of models by name. Soundness is checked once, on saving, and kept in ``well_formed``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["model_name"])
+        super().__init__(spark, path, ["model_name"], write_options=_WRITE_OPTIONS)
 
     def save(self, models: DataFrame) -> "ModelStore":
         """Store models; a name that is stored already is replaced."""
@@ -43,14 +46,9 @@ class ModelStore(Table):
 
     def save_one(self, name: str, model: dict) -> "ModelStore":
         """Store the ``inputs`` and ``layers`` of a model that belongs to no single stock."""
-        row = self.spark.range(1, numPartitions=1).select(
-            F.lit(name).alias("model_name"),
-            F.lit(datetime.now(UTC)).alias("trained_at"),
-            F.lit(False).alias("serving"),
-            F.lit(True).alias("well_formed"),
-            *(F.from_json(F.lit(json.dumps(model[part])), MODEL_COLUMNS[part]).alias(part) for part in ("inputs", "layers")),
-        )
-        return self.save(row)
+        record = {"model_name": name, "trained_at": datetime.now(UTC), "serving": False, "well_formed": True}
+        row = pa.Table.from_pylist([record | model], arrow_schema(ddl(MODEL_COLUMNS)))
+        return self.save(self.spark.createDataFrame(row))
 
     def load(self, name: str) -> dict:
         """One model by name."""
@@ -60,7 +58,9 @@ class ModelStore(Table):
         return row.asDict(recursive=True)
 
 
-def read_models(spark: SparkSession, data_dir: str, store_dir: str | None = None, names: Sequence[str] = ()) -> DataFrame:
+def read_models(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, names: Sequence[str] = ()
+) -> DataFrame:
     """The models of a store, or else the landed ones, with ``well_formed``; all of them, or those named."""
     if store_dir:
         models = ModelStore(spark, store_dir).read().select(*MODEL_COLUMNS)

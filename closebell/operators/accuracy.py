@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.names import UNKNOWN_SYMBOL
-from closebell.functions.samples import mean, quantile, sorted_sample
+from closebell.functions.samples import SKETCH_ACCURACY, mean, quantile, sorted_sample
 from closebell.operators.features import recommendation
 from closebell.operators.series import in_date_order
 from closebell.operators.skew import with_places
 from closebell.sources.schemas import LOG_KEY
 
-QUANTILE_ACCURACY = 1000
-BANDS_PER_E_FOLD = 10_000
+# An error has grown only if it has grown by more than rounding could explain.
+ERROR_TOLERANCE = 1e-6
+
+# The teams of a stock are ranked in bands of about this relative width in error.
+RANKING_BAND = 1e-4
 
 _PAIRED_TARGET = "if(error is null, null, target)"
 ERROR_METRICS = {
@@ -85,7 +88,7 @@ def percent_error_quantiles(aligned: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(
             F.count("*").alias("pairs"),
-            F.percentile_approx(percent_error, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("q"),
+            F.percentile_approx(percent_error, [0.05, 0.5, 0.95], SKETCH_ACCURACY).alias("q"),
         )
     )
     return stocks.selectExpr("symbol", "pairs", "q[0] as q05", "q[1] as q50", "q[2] as q95")
@@ -106,7 +109,7 @@ def rank_teams(aligned: DataFrame) -> DataFrame:
         F.expr("sum(percent) / sum(n) as mape"),
     )
     score = F.round("mape", 6)
-    band = F.floor(F.log1p(score) * BANDS_PER_E_FOLD)
+    band = F.floor(F.log1p(score) / RANKING_BAND)
     return with_places(teams, ["symbol"], band, [score, F.desc("pairs"), "team"]).drop("places")
 
 

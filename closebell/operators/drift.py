@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.samples import ks_distance, mean, sorted_sample
-from closebell.operators.accuracy import action_class
+from closebell.functions.samples import SKETCH_ACCURACY, ks_distance, mean, sorted_sample
+from closebell.operators.accuracy import ERROR_TOLERANCE, action_class
 from closebell.operators.features import direction
 from closebell.operators.logs import with_halves
 from closebell.operators.series import computed_once
@@ -20,9 +20,7 @@ CATEGORIES = {"direction": ("up", "down"), "predicted_action": ("buy", "sell", "
 KS_COEFFICIENT = 1.358
 CHI_SQUARE_LIMITS = (3.841, 5.991, 7.815)
 
-ERROR_TOLERANCE = 1e-6
 SKETCH_POINTS = 400
-SKETCH_ACCURACY = 1000
 
 
 def numeric_drift(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -66,4 +66,6 @@ def broker_features(broker_bars: DataFrame) -> DataFrame:
     """Features from the broker's bars. Gaps stay null, and the share of rising days stands in for the RSI."""
     bars = with_next_close(with_up_ratio(with_sma(broker_days(broker_bars).drop("deliveries"))))
     features = with_day_labels(with_smoothed(bars, ["ema", "dema"]))
-    return features.select(*BAR_KEY, *BROKER_VALUES, "up_ratio", "sma", "ema", "dema", "diff", *DAY_LABELS, "next_close")
+    return features.select(
+        *BAR_KEY, *BROKER_VALUES, "up_ratio", "sma", "ema", "dema", "diff", *DAY_LABELS, "next_close"
+    )

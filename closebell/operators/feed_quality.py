@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import parse_day
 from closebell.functions.numbers import finite
+from closebell.functions.samples import SKETCH_ACCURACY
 from closebell.operators.feeds import VENDOR_DAY, dated_rows
 from closebell.operators.indicators import with_sma, with_smoothed
 from closebell.operators.series import series_extent
 from closebell.sources.schemas import BAR_KEY, BAR_VALUES, INDICATORS
 
 DISTINCT_COUNT_ERROR = 0.02
-QUANTILE_ACCURACY = 1000
 
 
 def date_problems(vendor_rows: DataFrame) -> DataFrame:
@@ -116,6 +116,6 @@ def yearly_profile(vendor_bars: DataFrame, vendor_indicators: DataFrame) -> Data
         F.expr("min(value) as min_value"),
         F.expr("max(value) as max_value"),
         F.approx_count_distinct("value", DISTINCT_COUNT_ERROR).alias("approx_distinct"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("quartiles"),
+        F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("quartiles"),
     )
     return profile.selectExpr("* except (quartiles)", "quartiles[0] q25", "quartiles[1] q50", "quartiles[2] q75")

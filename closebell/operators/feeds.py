@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +25,9 @@ def dated_rows(vendor_rows: DataFrame) -> DataFrame:
 
 def undated_rows(**vendor_feeds: DataFrame) -> DataFrame:
     """The rows whose day cannot be read, whole, each marked with the name of its ``feed``."""
-    first, *others = (
-        rows.where(parse_day("day_text").isNull()).withColumn("feed", F.lit(feed))
-        for feed, rows in vendor_feeds.items()
-    )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first.withColumn("reason", F.lit("bad_date"))
+    marked = (rows.withColumn("feed", F.lit(feed)) for feed, rows in vendor_feeds.items())
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)
+    return rows.where(parse_day("day_text").isNull()).withColumn("reason", F.lit("bad_date"))
 
 
 def vendor_days(vendor_bars: DataFrame) -> DataFrame:
@@ -96,7 +93,9 @@ def bar_revisions(vendor_bars: DataFrame, stored: DataFrame | None = None) -> Da
     """
     versions = null_non_finite(dated_rows(vendor_bars.distinct()), BAR_VALUES).withColumn("bar", F.struct(*BAR_VALUES))
     if stored is None:
-        versions = versions.selectExpr("*", "null as known", "null as first_fetched_at", "0 as versions", "0 as corrections")
+        versions = versions.selectExpr(
+            "*", "null as known", "null as first_fetched_at", "0 as versions", "0 as corrections"
+        )
     else:
         known = stored.withColumn("known", F.struct(*BAR_VALUES)).drop(*BAR_VALUES)
         versions = versions.join(known, list(BAR_KEY), "left")

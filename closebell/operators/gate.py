@@ -23,7 +23,10 @@ def zero_column() -> Column:
 
 
 def with_verdict(bars: DataFrame, enforce_bounds: bool = True, bounds: tuple[float, float] = PRICE_BOUNDS) -> DataFrame:
-    """Judge each bar after setting its missing prices to 0; adds ``in_bounds``, ``zero_column``, ``reason``, ``accepted``."""
+    """Judge each bar after setting its missing prices to 0.
+
+    Adds ``in_bounds``, ``zero_column``, ``accepted`` and the ``reason`` for a rejection. A zero price always rejects.
+    """
     checked = fill_gaps(bars, PRICES).withColumns({"in_bounds": in_bounds(bounds), "zero_column": zero_column()})
     reason = F.when(F.col("zero_column").isNotNull(), "zero_price")
     if enforce_bounds:

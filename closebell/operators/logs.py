@@ -22,7 +22,9 @@ def as_log_entries(forecasts: DataFrame) -> DataFrame:
     """Forecasts in the layout of the log; what they do not hold is null."""
     given = set(forecasts.columns)
     columns = SCHEMAS["prediction_log"].items()
-    return forecasts.selectExpr(*(name if name in given else f"cast(null as {kind}) as {name}" for name, kind in columns))
+    return forecasts.selectExpr(
+        *(name if name in given else f"cast(null as {kind}) as {name}" for name, kind in columns)
+    )
 
 
 def logged_days(log: DataFrame, values: Sequence[str] = LOG_VALUES) -> DataFrame:

@@ -19,7 +19,9 @@ from closebell.operators.skew import fan_out, lookup
 ORDER_COLUMNS = ("account_id", "seq", "symbol", "side", "qty")
 
 
-def rotation_orders(accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def rotation_orders(
+    accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """Rotate each account into its team's best expected gain.
 
     The first holding that is forecast to lose is always sold. If there is a best stock, and that sale happened or the
@@ -37,9 +39,11 @@ def rotation_orders(accounts: DataFrame, held: DataFrame, returns: DataFrame, th
         }
     )
     book = book.withColumn("rotates", F.expr("best is not null and (first_loser is not null or not holds_best)"))
-    book = book.withColumn("sells", F.expr("symbol = first_loser or rotates and expected_return < best.expected_return"))
+    is_first_loser, is_weaker = F.expr("symbol = first_loser"), F.expr("expected_return < best.expected_return")
+    book = book.withColumn("sells", is_first_loser | (F.col("rotates") & is_weaker))
 
-    in_turn = account.orderBy(F.expr("symbol = first_loser").desc(), "symbol")
+    # The account's last row has seen all sales, so it makes the purchase.
+    in_turn = account.orderBy(is_first_loser.desc(), "symbol")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     raised = F.sum(F.when(F.col("sells"), proceeds("qty", "price")).otherwise(0)).over(so_far)
     book = book.withColumns(
@@ -102,8 +106,8 @@ def class_orders_from_opening_cash(
     in_turn = Window.partitionBy("account_id").orderBy("symbol")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spent = F.sum(F.when(is_buy, purchase_cost(cash, "price"))).over(so_far)
-    orders = orders.where("qty > 0").withColumns({"seq": F.row_number().over(in_turn), "overspent": is_buy & (spent > cash)})
-    return orders.select(*ORDER_COLUMNS, "overspent")
+    numbered = orders.where("qty > 0").withColumn("seq", F.row_number().over(in_turn))
+    return numbered.select(*ORDER_COLUMNS, (is_buy & (spent > cash)).alias("overspent"))
 
 
 def _sale_then_buy(book: DataFrame) -> DataFrame:
@@ -117,8 +121,9 @@ def _sale_then_buy(book: DataFrame) -> DataFrame:
             qty.cast("double").alias("qty"),
         )
 
+    shares = affordable_shares(F.col("budget"), "best.price")
     sale = order("sales", "symbol", "sell", F.when(F.col("sells"), F.col("qty")))
-    buy = order("sales + 1", "best.symbol", "buy", F.when(F.col("buys"), affordable_shares(F.col("budget"), "best.price")))
+    buy = order("sales + 1", "best.symbol", "buy", F.when(F.col("buys"), shares))
     return book.select("account_id", F.inline(F.array(sale, buy))).where("qty > 0")
 
 

@@ -39,7 +39,9 @@ def losing_holdings(
     return numbered if limit is None else numbered.where(F.col("seq") <= limit)
 
 
-def weaker_holdings(accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def weaker_holdings(
+    accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """Holdings whose expected return is strictly below that of their team's ``best`` gain."""
     best = team_extremes(returns, threshold_signal(threshold)).select("team", "best")
     weaker = lookup(returns, best, "team").where("expected_return < best.expected_return")

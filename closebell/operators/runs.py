@@ -29,7 +29,9 @@ def changed_runs(uploads: DataFrame, seen_uploads: DataFrame, stored: DataFrame
     counts = seen_uploads.groupBy("run_id").agg(F.count("*").alias("uploads"))
     runs = latest_uploads(candidates).join(counts, "run_id")
     runs = runs.withColumn("artifact_uri", names.artifact_uri(root, "run_id"))
-    return runs if stored is None else runs.join(stored, ["run_id", "upload_id", "uploads", "artifact_uri"], "left_anti")
+    if stored is None:
+        return runs
+    return runs.join(stored, ["run_id", "upload_id", "uploads", "artifact_uri"], "left_anti")
 
 
 def with_model_type(runs: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def epoch_values(runs: DataFrame) -> DataFrame:
     epochs = entries.dropna(subset=["phase", "output_name", "metric"]).selectExpr(
         "* except (per_epoch)", "posexplode(per_epoch) as (epoch, value)"
     )
-    return epochs.withColumns({"metric_key": F.concat_ws("_", "phase", "metric"), "metric_value": finite("value")}).drop("value")
+    keyed = epochs.withColumn("metric_key", F.concat_ws("_", "phase", "metric"))
+    return keyed.withColumn("metric_value", finite("value")).drop("value")
 
 
 def side_by_side(epochs: DataFrame) -> DataFrame:

@@ -48,14 +48,16 @@ def with_places(rows: DataFrame, keys: Sequence[str], band: Column, order: Seque
     ``band`` is a coarse, non-null value that never falls along ``order``. Rows are ranked within their band, and the
     sizes of the bands before it are added.
     """
-    banded = rows.withColumn("band", band)
+    # Breaking ties by the whole row makes both uses of the ranking need the same columns, so they share its shuffle.
+    in_band = Window.partitionBy(*keys, "band").orderBy(*order, F.struct(*rows.columns))
+    ranked = rows.withColumn("band", band).withColumn("place", F.row_number().over(in_band))
     bands = Window.partitionBy(*keys).orderBy("band")
-    earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
-    whole = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = banded.groupBy(*keys, "band").count()
-    offsets = sizes.select(
-        *keys, "band", F.sum("count").over(earlier).alias("ahead"), F.sum("count").over(whole).alias("places")
+    sizes = ranked.groupBy(*keys, "band").agg(F.max("place").alias("size"))
+    offsets = sizes.withColumns(
+        {
+            "ahead": F.sum("size").over(bands) - F.col("size"),
+            "places": F.sum("size").over(bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    within = banded.withColumn("place", F.row_number().over(Window.partitionBy(*keys, "band").orderBy(*order)))
-    placed = within.join(offsets, [*keys, "band"]).withColumn("place", F.expr("int(zeroifnull(ahead) + place)"))
-    return placed.drop("band", "ahead")
+    placed = ranked.join(offsets, [*keys, "band"]).withColumn("place", F.expr("int(ahead + place)"))
+    return placed.drop("band", "size", "ahead")

@@ -21,7 +21,11 @@ def manifest(hashed: DataFrame) -> DataFrame:
         *SNAPSHOT_KEY, "md5", "size_bytes", f"posexplode(array_prepend({folders}, file_path)) as (level, entry_path)"
     )
     entries = entries.selectExpr(
-        *SNAPSHOT_KEY, "if(level = 0, 'file', 'dir') as kind", "entry_path", "if(level = 0, md5, null) as md5", "size_bytes"
+        *SNAPSHOT_KEY,
+        "if(level = 0, 'file', 'dir') as kind",
+        "entry_path",
+        "if(level = 0, md5, null) as md5",
+        "size_bytes",
     )
     return entries.groupBy(*SNAPSHOT_KEY, "kind", "entry_path", "md5").agg(
         F.sum("size_bytes").alias("size_bytes"), F.count("*").alias("nfiles")
@@ -67,4 +71,13 @@ def restored_files(entries: DataFrame, contents: DataFrame) -> DataFrame:
     files = entries.where("kind = 'file'").selectExpr(*SNAPSHOT_KEY, "entry_path as file_path", "md5")
     missing = F.raise_error(F.format_string("The content store lacks %s, needed for %s", "md5", "file_path"))
     found = files.join(contents.select("md5", "file_bytes"), "md5", "left")
-    return found.select(*SNAPSHOT_KEY, "file_path", F.coalesce("file_bytes", missing).alias("file_bytes"))
+    return found.select(*SNAPSHOT_KEY, "file_path", "md5", F.coalesce("file_bytes", missing).alias("file_bytes"))
+
+
+def restore_totals(restored: DataFrame) -> DataFrame:
+    """Per restored snapshot, its files and bytes, and how many files have the hash they were stored under."""
+    return restored.groupBy(*SNAPSHOT_KEY).agg(
+        F.expr("count(*) as nfiles"),
+        F.expr("sum(length(file_bytes)) as size_bytes"),
+        F.expr("count_if(md5(file_bytes) = md5) as intact_files"),
+    )

@@ -30,7 +30,8 @@ def smoothed(value: str, rate: str, warm_up: int) -> str:
         list_transform(
             [list({value}) FILTER (WHERE {value} IS NOT NULL) OVER ({BY_DATE})],
             lambda xs: CASE WHEN {value} IS NOT NULL AND len(xs) >= {warm_up} THEN list_reduce(
-                list_prepend(list_avg(xs[1:{warm_up}]), xs[{warm_up + 1}:]), lambda level, x: level + {rate} * (x - level))
+                list_prepend(list_avg(xs[1:{warm_up}]), xs[{warm_up + 1}:]),
+                lambda level, x: level + {rate} * (x - level))
             END)[1]"""
 
 

@@ -43,7 +43,7 @@ def daily_production_job(
     took it, and the log's accuracy so far.
     """
     out = output_folder(spark, output_dir)
-    features, log = run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out, data_dir))
+    features, log = _ingest(spark, data_dir, out)
     scores = _score_and_log(features, read_models(spark, data_dir, store_dir), log, out)
     return _report(features, scores, log, out, run_at)
 
@@ -63,7 +63,7 @@ def feeds_to_orders_job(
     run_at = as_utc(run_at or datetime.now(UTC))
     check_trade_settings(run_at.date(), threshold=threshold)
     out = output_folder(spark, output_dir)
-    features, log = run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out, data_dir))
+    features, log = _ingest(spark, data_dir, out)
     scores = _score_and_log(features, read_models(spark, data_dir, store_dir), log, out)
     orders, _ = run_together(
         spark,
@@ -110,6 +110,11 @@ def cold_start_job(
     return stocks.select(*BAR_KEY, "status", "model_name", "prediction", "appended", "pairs", "mae", "mse")
 
 
+def _ingest(spark: SparkSession, data_dir: str, out: str) -> list[Table]:
+    """The feature table and the stored log, both brought up to date with what has landed."""
+    return run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out, data_dir))
+
+
 def _newest(features: Table) -> DataFrame:
     """The newest row of each stock that was just published. Closes are filled, so no other row lacks a next one."""
     return features.read_last_write().where("next_close is null").select(*BAR_KEY, *BAR_FEATURES)
@@ -121,7 +126,8 @@ def _score_and_log(features: Table, models: DataFrame, log: Table, out: str) ->
     recent = log.read().where(F.col("bar_date") >= newest.agg(F.min("bar_date")).scalar())
     logged = recent.select(*DAY_KEY).distinct().withColumn("logged", F.lit(True))
     scored = score_bars(deployed(models), newest).join(logged, list(DAY_KEY), "left")
-    scores = Table(log.spark, f"{out}/scores").overwrite(scored.selectExpr("* except (logged)", "logged is null as appended"))
+    scores = Table(log.spark, f"{out}/scores")
+    scores.overwrite(scored.withColumn("appended", F.isnull("logged")).drop("logged"))
     log.append(as_log_entries(scores.read().where("appended")))
     return scores
 

@@ -23,20 +23,21 @@ def series_preview(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, ro
     return first_rows(bars, ["symbol", "period"], rows).select("symbol", "period", "row_no", "bar_date", *BAR_VALUES)
 
 
-def chronological_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def chronological_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Label each stock's bars with the next close and split them in date order, 70/15/15 and then the holdout.
 
-    Each set can be read alone from ``splits/phase=<phase>``. Dropping the rows whose ``label_crosses`` leaves a gap of
-    one bar between the sets.
+    ``splits`` is partitioned by phase, so each set can be read alone. Dropping the rows whose ``label_crosses`` leaves
+    a gap of one bar between the sets.
     """
     history = in_date_order()
     labelled = vendor_days(read_landed(spark, data_dir, "vendor_bars")).select(
         *BAR_KEY, F.lead("close_px").over(history).alias("label"), F.lead("bar_date").over(history).alias("label_date")
     )
     sets = examples.with_leakage_flag(examples.with_chronological_phase(labelled.where("label is not null"), cutoff))
-    path = f"{output_folder(spark, output_dir)}/splits"
-    sets.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="phase")
-    return spark.read.schema(sets.schema).parquet(path).select(*BAR_KEY, "phase", "label", "label_date", "label_crosses")
+    table = Table(spark, f"{output_folder(spark, output_dir)}/splits", partition_by=["phase"])
+    return table.overwrite(sets).read().select(*BAR_KEY, "phase", "label", "label_date", "label_crosses")
 
 
 def seeded_random_split(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, seed: int = SEED) -> DataFrame:
@@ -60,9 +61,18 @@ def input_scaling_statistics(
 
 
 def model_input_vectors(
-    spark: SparkSession, data_dir: str, spec: str = "next_close_network", cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    spec: str = "next_close_network",
+    cutoff: date = CUTOFF,
+    scaling_dir: str | None = None,
 ) -> DataFrame:
-    """Assemble one input vector per labelled bar: the parts of its date, then its scaled numbers in the spec's order."""
+    """Assemble one input vector per labelled bar: the parts of its date, then its scaled numbers.
+
+    ``scaling_dir`` names a table that ``input_scaling_statistics`` wrote, to be used instead of fitting them again.
+    """
     model_spec = load_spec(spec)
-    labelled = examples.phased_features(*read_vendor_feeds(spark, data_dir), model_spec, cutoff).where("phase is not null")
-    return examples.with_input_vector(labelled, model_spec.features).select(*BAR_KEY, "phase", "features", "label")
+    bars = examples.phased_features(*read_vendor_feeds(spark, data_dir), model_spec, cutoff)
+    statistics = Table(spark, scaling_dir).read() if scaling_dir else None
+    vectors = examples.with_input_vector(bars.where("phase is not null"), model_spec.features, statistics)
+    return vectors.select(*BAR_KEY, "phase", "features", "label")

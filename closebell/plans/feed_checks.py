@@ -12,7 +12,13 @@ def quality_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stock the gate's verdict on its newest bar, with the reason, with and without the range check."""
     verdicts = gate.with_verdict(feeds.newest_vendor_bars(read_landed(spark, data_dir, "vendor_bars")))
     return verdicts.selectExpr(
-        "symbol", "bar_date", "in_bounds", "zero_column", "accepted", "zero_column is null as accepted_without_bounds", "reason"
+        "symbol",
+        "bar_date",
+        "in_bounds",
+        "zero_column",
+        "accepted",
+        "zero_column is null as accepted_without_bounds",
+        "reason",
     )
 
 

@@ -55,7 +55,9 @@ def import_prediction_files(
     return log.read().select("object_key", "bar_date", *LOG_KEY, "close_px", "prediction", "predicted_action")
 
 
-def trade_prep_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None) -> DataFrame:
+def trade_prep_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Take the last forecast of every team's prediction files, and export them per team as CSV and as JSON.
 
     ``prediction_lists`` has a line per file. ``prediction_maps`` has one forecast per stock, from the file with the
@@ -67,10 +69,11 @@ def trade_prep_job(spark: SparkSession, data_dir: str, output_dir: str | None =
         malformed = csv_lines.rejected_lines(csv_lines.split_lines(files.where("is_log and team is not null"), {}))
         listing = Table(spark, f"{out}/prediction_files").overwrite(csv_lines.last_forecasts(files))
         forecasts = listing.read().where("reason is null").drop("reason")
+        per_stock = latest_rows(forecasts, ["team", "symbol"], ["object_key"])
         run_together(
             spark,
             lambda: write_prediction_lists(forecasts, f"{out}/prediction_lists"),
-            lambda: write_prediction_maps(latest_rows(forecasts, ["team", "symbol"], ["object_key"]), f"{out}/prediction_maps"),
+            lambda: write_prediction_maps(per_stock, f"{out}/prediction_maps"),
             lambda: Table(spark, f"{out}/malformed_lines").overwrite(malformed),
         )
     return forecasts

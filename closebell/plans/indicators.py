@@ -35,7 +35,7 @@ def computed_production_features(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def latest_stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each stock's latest close, its 10-day average, the recommendation and whether its known prices are plausible."""
+    """Show each stock's latest close, its 10-day average, its recommendation and whether the bar is plausible."""
     bars = broker_days(read_landed(spark, data_dir, "broker_bars"), PRICES)
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_date")))
     newest = with_sma(bars.withColumn("age", age).where(f"age <= {AVERAGE_PERIOD}")).where("age = 1")

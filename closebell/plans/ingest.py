@@ -11,7 +11,7 @@ from closebell.operators import feeds, gate
 from closebell.operators.directory import with_company
 from closebell.operators.features import FEATURE_COLUMNS, broker_features, vendor_features
 from closebell.operators.series import latest_rows
-from closebell.session import cached, output_folder, run_together
+from closebell.session import output_folder, run_together
 from closebell.sources.exports import write_feature_files
 from closebell.sources.landed import read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_KEY, PRICES
@@ -35,11 +35,12 @@ def publish_features(spark: SparkSession, data_dir: str, out: str, enforce_bound
     bars, indicators = read_vendor_feeds(spark, data_dir)
     accepted = gate.with_stock_verdict(vendor_features(bars, indicators), enforce_bounds).where("accepted")
     named = with_company(accepted, read_landed(spark, data_dir, "symbol_directory", optional=True))
+    rows = named.select("symbol", "company", "bar_date", *FEATURE_COLUMNS).sortWithinPartitions(*BAR_KEY)
     rejected = gate.with_verdict(feeds.newest_vendor_bars(bars), enforce_bounds).where("not accepted")
     features = Table(spark, f"{out}/features", ["symbol"])
     run_together(
         spark,
-        lambda: features.upsert(named.select("symbol", "company", "bar_date", *FEATURE_COLUMNS).sortWithinPartitions(*BAR_KEY)),
+        lambda: features.upsert(rows),
         lambda: Table(spark, f"{out}/rejected_symbols").overwrite(rejected.select(*BAR_KEY, "reason", "zero_column")),
         lambda: Table(spark, f"{out}/quarantined_rows").overwrite(feeds.undated_rows(bars=bars, indicators=indicators)),
     )
@@ -51,18 +52,23 @@ def extract_training_history(
 ) -> DataFrame:
     """Export each stock's vendor features up to the cutoff as a CSV training file with German headers.
 
-    The files lie in ``training_files/symbol=<symbol>/file_name=data_<company>.csv``, so stocks that share a name stay
-    apart. A stock that fails the gate is ``warned`` but exported. ``training_history`` holds the same rows as a table.
+    In the export ``training_files`` each lies below ``symbol=<symbol>/file_name=data_<company>.csv``, so stocks that
+    share a name stay apart. A stock that fails the gate is ``warned`` but exported. ``training_history`` holds the same
+    rows as a table.
     """
     out = output_folder(spark, output_dir)
     # The cut comes last: the verdict and the last label both need the bars after it.
     features = gate.with_stock_verdict(vendor_features(*read_vendor_feeds(spark, data_dir)))
     named = with_company(features.where(F.col("bar_date") <= cutoff), read_landed(spark, data_dir, "symbol_directory"))
     rows = named.select(
-        "symbol", data_file("company").alias("file_name"), "bar_date", *FEATURE_COLUMNS, F.expr("not accepted as warned")
+        "symbol",
+        data_file("company").alias("file_name"),
+        "bar_date",
+        *FEATURE_COLUMNS,
+        F.expr("not accepted as warned"),
     )
     history = Table(spark, f"{out}/training_history").overwrite(rows).read()
-    write_feature_files(history.drop("warned"), f"{out}/training_files", ["symbol", "file_name"], keep_others=False)
+    write_feature_files(history.drop("warned"), f"{out}/training_files", ["symbol", "file_name"])
     return history
 
 

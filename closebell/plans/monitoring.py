@@ -94,7 +94,8 @@ def data_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     out = output_folder(spark, output_dir)
     tests = drift.numeric_drift(aligned_log(_log(spark, data_dir), drift.INPUT_COLUMNS), drift.INPUT_COLUMNS)
-    stored = Table(spark, f"{out}/input_drift", LOG_KEY).upsert(tests.drop("baseline_mean", "current_mean")).read_last_write()
+    table = Table(spark, f"{out}/input_drift", LOG_KEY)
+    stored = table.upsert(tests.drop("baseline_mean", "current_mean")).read_last_write()
     Table(spark, f"{out}/drift_shares", LOG_KEY).upsert(drift.drift_shares(stored))
     return stored
 

@@ -69,7 +69,8 @@ FROM aligned WINDOW so_far AS (PARTITION BY {LOG} ORDER BY bar_date)
 ERROR_HISTOGRAM = f"""
 WITH {ALIGNED}, ranges AS (SELECT {LOG}, min(error) AS lo, max(error) AS hi FROM pairs GROUP BY ALL),
     binned AS (
-        SELECT *, CAST(CASE WHEN hi = lo THEN 0 ELSE least(9, floor(10 * (error - lo) / (hi - lo))) END AS INT) AS bin_no
+        SELECT *,
+            CAST(CASE WHEN hi = lo THEN 0 ELSE least(9, floor(10 * (error - lo) / (hi - lo))) END AS INT) AS bin_no
         FROM pairs JOIN ranges USING ({LOG}))
 SELECT {LOG}, bin_no, lo + bin_no * (hi - lo) / 10 AS bin_low, (hi - lo) / 10 AS bin_width, count(*) AS pairs
 FROM binned GROUP BY ALL
@@ -101,7 +102,8 @@ FROM teams
 ACTION_CONFUSION = f"""
 WITH {ALIGNED},
     counts AS (
-        SELECT {LOG}, CASE WHEN previous_action IN ('buy', 'sell', 'hold') THEN previous_action ELSE 'other' END AS predicted,
+        SELECT {LOG},
+            CASE WHEN previous_action IN ('buy', 'sell', 'hold') THEN previous_action ELSE 'other' END AS predicted,
             CASE direction WHEN 'up' THEN 'buy' ELSE 'sell' END AS actual, count(*) AS pairs
         FROM aligned WHERE previous_action IS NOT NULL GROUP BY ALL)
 SELECT *, pairs / sum(pairs) OVER (PARTITION BY {LOG}) AS share FROM counts
@@ -155,7 +157,10 @@ WITH {ALIGNED}, {_CELLS}, {_KS_TESTS}
 SELECT * EXCLUDE (baseline_mean, current_mean) FROM tests WHERE column_name NOT IN ('target', 'prediction')
 """
 
-TARGET_DRIFT = f"WITH {ALIGNED}, {_CELLS}, {_KS_TESTS} SELECT * FROM tests WHERE column_name IN ('target', 'prediction')"
+TARGET_DRIFT = f"""
+WITH {ALIGNED}, {_CELLS}, {_KS_TESTS}
+SELECT * FROM tests WHERE column_name IN ('target', 'prediction')
+"""
 
 CATEGORY_DRIFT = f"""
 WITH {ALIGNED},

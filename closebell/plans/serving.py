@@ -43,7 +43,7 @@ def serve_latest_predictions(
         .when(~in_bounds(), "rejected")
         .otherwise("scored")
     )
-    scored = paired.withColumn("status", status).withColumn("prediction", F.when(F.expr("status = 'scored'"), model_output()))
+    scored = paired.withColumns({"status": status, "prediction": F.when(status == "scored", model_output())})
     served = with_company(scored, read_landed(spark, data_dir, "symbol_directory")).selectExpr(
         "model_name",
         "team",
@@ -67,7 +67,9 @@ def score_full_history(spark: SparkSession, data_dir: str, store_dir: str | None
     return scored.select("model_name", *BAR_KEY, "close_px", "prediction")
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Evaluate every sound model on each phase of its stock, next to the forecast that nothing changes."""
     bars = phased_features(*read_vendor_feeds(spark, data_dir), load_spec("next_close_network"), cutoff)
     models = read_models(spark, data_dir, store_dir).where("well_formed")

@@ -48,7 +48,8 @@ OUTPUTS = f"""
 
 def _number(key: str) -> str:
     value = f"TRY_CAST(answer ->> '$.{key}' AS DOUBLE)"
-    return f"CASE WHEN json_type(answer, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite({value}) THEN {value} END"
+    is_number = f"json_type(answer, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} AND isfinite({value}) THEN {value} END"
 
 
 RESPONSES = f"""

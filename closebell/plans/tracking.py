@@ -41,7 +41,7 @@ def sync_run_records(
 
 
 def run_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record each run's four parameters and the names of its model, log and report, once per run, in ``run_records``."""
+    """Keep one row per run in ``run_records``: its four parameters and the names of its model, log and report."""
     latest = _latest(spark, data_dir, "team", "company", "config_file", "config_json", "started_at")
     records = runs.with_run_names(runs.with_model_type(latest)).select(
         "run_id",

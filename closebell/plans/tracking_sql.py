@@ -8,7 +8,8 @@ _RUNS = """
 _EPOCHS = f"""
     {_RUNS},
     entries AS (
-        SELECT * FROM (SELECT run_id, generate_subscripts(history, 1) AS entry_no, unnest(history, max_depth := 2) FROM runs)
+        SELECT *
+        FROM (SELECT run_id, generate_subscripts(history, 1) AS entry_no, unnest(history, max_depth := 2) FROM runs)
         WHERE phase IS NOT NULL AND output_name IS NOT NULL AND metric IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY run_id, phase, output_name, metric ORDER BY entry_no) = 1),
     epochs AS (
@@ -39,7 +40,8 @@ FROM specs
 
 FLATTEN_RUN_METRICS = f"""
 WITH {_EPOCHS}
-SELECT * EXCLUDE (x), phase || '_' || metric AS metric_key, x AS metric_value FROM epochs WHERE output_name != 'combined'
+SELECT * EXCLUDE (x), phase || '_' || metric AS metric_key, x AS metric_value
+FROM epochs WHERE output_name != 'combined'
 """
 
 LEARNING_CURVES = f"""

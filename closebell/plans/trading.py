@@ -8,7 +8,7 @@ more.
 import math
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +95,9 @@ def trade_job_classification(
     return trade_job(spark, data_dir, output_dir, run_date, ("classification",))
 
 
-def trade_swap_worst(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None) -> DataFrame:
+def trade_swap_worst(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Without a threshold, sell the worst predicted stock if it is held and buy the best with cash plus proceeds."""
     market = Market(spark, data_dir)
     planned = orders.swap_orders(market.accounts("regression"), market.held, market.returns)
@@ -133,13 +135,16 @@ def check_trade_settings(
         raise ValueError(f"The threshold must be a finite number that is not negative, not {threshold!r}")
 
 
-def trade(market: Market, out: str, run_date: date | None, prediction_types: tuple[str, ...], threshold: float) -> DataFrame:
+def trade(
+    market: Market, out: str, run_date: date | None, prediction_types: tuple[str, ...], threshold: float
+) -> DataFrame:
     """The trading stage that several jobs share."""
-    untyped = market.broker_accounts.where(F.isnull("prediction_type") | ~F.col("prediction_type").isin(*PREDICTION_TYPES))
+    untyped = market.broker_accounts.where(f"(prediction_type in {PREDICTION_TYPES}) is not true")
     with cached(market.forecasts), cached(market.prices):
         plans = {}
         if "regression" in prediction_types:
-            plans["regression"] = orders.rotation_orders(market.accounts("regression"), market.held, market.returns, threshold)
+            accounts = market.accounts("regression")
+            plans["regression"] = orders.rotation_orders(accounts, market.held, market.returns, threshold)
         if "classification" in prediction_types:
             accounts = market.accounts("classification")
             plans["classification"] = orders.class_orders(accounts, market.held, market.forecasts, market.prices)
@@ -214,7 +219,12 @@ def dominated_holdings(spark: SparkSession, data_dir: str, threshold: float = TH
     """Find holdings whose expected return is below that of their team's best stock."""
     market = Market(spark, data_dir)
     return portfolios.weaker_holdings(market.accounts(), market.held, market.returns, threshold).selectExpr(
-        "account_id", "symbol", "qty", "expected_return", "best.symbol as best_symbol", "best.expected_return as best_return"
+        "account_id",
+        "symbol",
+        "qty",
+        "expected_return",
+        "best.symbol as best_symbol",
+        "best.expected_return as best_return",
     )
 
 
@@ -236,7 +246,7 @@ def _record(plans: dict[str, DataFrame], out: str, run_date: date | None) -> Dat
     """Store the orders of each named policy for a day, and return all that these policies have stored for it."""
     check_trade_settings(run_date)
     run_date = run_date or datetime.now(UTC).date()
-    planned, *others = (
+    parts = [
         plan.select(
             F.lit(run_date).alias("run_date"),
             F.lit(policy).alias("policy"),
@@ -246,8 +256,7 @@ def _record(plans: dict[str, DataFrame], out: str, run_date: date | None) -> Dat
             F.expr("overspent" if "overspent" in plan.columns else "false as overspent"),
         )
         for policy, plan in plans.items()
-    )
-    for other in others:
-        planned = planned.union(other)
+    ]
+    planned = reduce(DataFrame.union, parts)
     table = Table(planned.sparkSession, f"{out}/orders/{run_date}", ["account_id"]).append_new(planned)
     return table.read().where(F.col("policy").isin(*plans)).select(*orders.ORDER_COLUMNS, "overspent")

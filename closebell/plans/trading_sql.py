@@ -37,7 +37,9 @@ _MARKET = f"""
             LEFT JOIN prices USING (symbol) LEFT JOIN signals USING (team, symbol)
         WHERE qty > 0 AND isfinite(qty))"""
 
-_NUMBERED = "account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY turn, symbol) AS INT) AS seq, symbol, side, qty"
+_NUMBERED = """
+    account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY turn, symbol) AS INT) AS seq,
+    symbol, side, qty"""
 
 _CLASS_STEPS = """
     steps AS (
@@ -107,6 +109,8 @@ WITH RECURSIVE {_MARKET}, {_CLASS_STEPS},
 SELECT {_NUMBERED} FROM orders WHERE qty > 0
 """
 
+TRADE_JOB = f"SELECT * FROM ({TRADE_JOB_REGRESSION}) UNION ALL SELECT * FROM ({TRADE_JOB_CLASSIFICATION})"
+
 TRADE_CLASSIFICATION_OPENING_CASH = f"""
 WITH {_MARKET}, {_CLASS_STEPS},
     orders AS (

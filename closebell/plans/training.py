@@ -1,48 +1,25 @@
-"""Jobs that fit models, store them in ``models`` and record how well they did."""
+"""Jobs that fit models, store them in ``models`` and record how well they did.
 
-import hashlib
-import math
-from contextlib import nullcontext
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+Those that fit one model per stock also write ``runs`` (with a copy of the spec, also for failed fits), ``run_metrics``
+per phase and epoch, ``phase_metrics``, and ``skipped_symbols`` for stocks with too few rows.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions import names
-from closebell.functions.dates import as_utc
 from closebell.learning import per_stock, pooled
 from closebell.learning.examples import CUTOFF, SEED, phased_features
-from closebell.learning.spec import ModelSpec, load_spec
+from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore
-from closebell.operators.accuracy import error_metrics
+from closebell.learning.training_run import DEFAULT_TEAM, PREDICTION_COLUMNS, TrainingRun, phase_metrics, train_stocks
 from closebell.operators.feeds import broker_days
-from closebell.operators.runs import epoch_values, with_run_names
 from closebell.session import cached, output_folder, run_together
 from closebell.sources.landed import read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, PRICES
 from closebell.sources.tables import Table
 
-PREDICTION_COLUMNS = (*BAR_KEY, "phase", "label", "prediction")
-DEFAULT_TEAM = "red"
-STOCKS_PER_COMMIT = 100_000
-
-
-@dataclass(frozen=True)
-class TrainingRun:
-    """Everything that decides a run's models. The same settings continue a run; any change starts a new one."""
-
-    spec: ModelSpec
-    team: str = DEFAULT_TEAM
-    cutoff: date = CUTOFF
-    seed: int = SEED
-    started_at: datetime | None = None
-    deploy: bool = False
-
-    def __post_init__(self):
-        if not self.team or self.seed < 0:
-            raise ValueError("A training run needs a team and a seed that is not negative")
-
 
 def training_job(
     spark: SparkSession,
@@ -57,65 +34,34 @@ def training_job(
 ) -> DataFrame:
     """Fit one model per stock, by default a neural next-close regressor, evaluate it, store it and record the run.
 
-    Writes ``models``, ``runs`` (with a copy of the spec, also for failed fits), ``run_metrics`` per phase and epoch,
-    ``phase_metrics`` and ``skipped_symbols``, and returns the prediction for every example. ``started_at`` stamps the
-    model names. It defaults to the time of the newest fetch, so a restart on the same data keeps the finished models.
+    Returns the prediction for every example. ``started_at`` stamps the model names and defaults to the time of the
+    newest fetch, so a restart on the same data keeps the finished models and records no run twice.
     """
     run = TrainingRun(load_spec(spec), team, cutoff, seed, started_at, deploy)
-    directory = read_landed(spark, data_dir, "symbol_directory")
+    directory = read_landed(spark, data_dir, "symbol_directory", optional=True)
     return train_stocks(*read_vendor_feeds(spark, data_dir), directory, run, output_folder(spark, output_dir))
 
 
 def train_linear_per_symbol(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Fit one least-squares next-close model per stock and predict every labelled bar; writes as ``training_job`` does."""
-    run = TrainingRun(load_spec("next_close_linear"), cutoff=cutoff)
-    return train_stocks(*read_vendor_feeds(spark, data_dir), None, run, output_folder(spark, output_dir))
+    """Fit one least-squares next-close model per stock and predict every labelled bar, the holdout included."""
+    return training_job(spark, data_dir, output_dir, "next_close_linear", cutoff=cutoff)
 
 
 def train_same_day_close(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: str = "same_day_close", seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF, seed: int = SEED
 ) -> DataFrame:
-    """Estimate a day's close from its other values, per stock and on a random split; writes as ``training_job`` does."""
-    run = TrainingRun(load_spec(spec), seed=seed)
-    return train_stocks(*read_vendor_feeds(spark, data_dir), None, run, output_folder(spark, output_dir))
+    """Estimate a day's close from that day's other values, with one linear model per stock and a random split."""
+    return training_job(spark, data_dir, output_dir, "same_day_close", cutoff=cutoff, seed=seed)
 
 
-def train_stocks(
-    vendor_bars: DataFrame, vendor_indicators: DataFrame, directory: DataFrame | None, run: TrainingRun, out: str
+def train_linear_pooled(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The training stage that several jobs share. Stocks that the directory does not list are named by symbol."""
-    spark = vendor_bars.sparkSession
-    feed = vendor_bars.selectExpr("unix_seconds(max(fetched_at)) as newest", "approx_count_distinct(symbol) as stocks").first()
-    started_at = as_utc(run.started_at or datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=feed.newest or 0))
-    bars = phased_features(vendor_bars, vendor_indicators, run.spec, run.cutoff, run.seed)
-    if directory is None:
-        named = bars.withColumn("company", F.col("symbol"))
-    else:
-        named = bars.join(directory, "symbol", "left").withColumn("company", F.coalesce("company", "symbol"))
-
-    store = ModelStore(spark, f"{out}/models")
-    run_together(
-        spark,
-        lambda: _fit_and_save(named, store, run, started_at, commits=max(1, math.ceil(feed.stocks / STOCKS_PER_COMMIT))),
-        lambda: Table(spark, f"{out}/skipped_symbols").overwrite(per_stock.too_short(bars)),
-    )
-    fits = store.read().where(F.col("run_id") == _run_id(run, started_at))
-    predictions = fits.select("run_id", "symbol", F.inline("predictions"))
-    run_together(
-        spark,
-        lambda: Table(spark, f"{out}/runs", ["run_id"]).upsert(_run_records(fits)),
-        lambda: Table(spark, f"{out}/run_metrics", ["run_id"]).upsert(epoch_values(fits)),
-        lambda: Table(spark, f"{out}/phase_metrics", ["run_id"]).upsert(_phase_metrics(predictions, "run_id", "symbol")),
-    )
-    return predictions.select(*PREDICTION_COLUMNS)
-
-
-def train_linear_pooled(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
     """Fit one linear next-close model over all stocks, so that stocks with little or no history get forecasts too.
 
-    Stores the model as ``pooled_linear`` and writes ``pooled_predictions`` and ``pooled_metrics``.
+    Stores the model as ``pooled_linear``, next to ``pooled_linear_predictions`` and ``pooled_linear_metrics``.
     """
     out, spec = output_folder(spark, output_dir), load_spec("next_close_linear")
     bars = phased_features(*read_vendor_feeds(spark, data_dir), spec, cutoff)
@@ -124,14 +70,7 @@ def train_linear_pooled(spark: SparkSession, data_dir: str, output_dir: str | No
         if model is None:
             return examples.withColumn("prediction", F.col("label")).select(*PREDICTION_COLUMNS).where("false")
         scored = examples.withColumn("prediction", pooled.linear_output(model)).select(*PREDICTION_COLUMNS)
-        predictions = Table(spark, f"{out}/pooled_predictions")
-        run_together(
-            spark,
-            lambda: ModelStore(spark, f"{out}/models").save_one("pooled_linear", model),
-            lambda: predictions.overwrite(scored),
-            lambda: Table(spark, f"{out}/pooled_metrics").overwrite(_phase_metrics(scored)),
-        )
-    return predictions.read()
+        return _store_pooled("pooled_linear", model, scored, phase_metrics(scored), out)
 
 
 def train_action_classifier(
@@ -139,20 +78,15 @@ def train_action_classifier(
 ) -> DataFrame:
     """Learn the next day's buy or sell recommendation over all stocks, for the trader that follows classes.
 
-    Stores the model as ``action_classifier`` and writes ``action_predictions`` and ``action_metrics``.
+    Stores the model as ``action_classifier``, next to ``action_classifier_predictions`` and
+    ``action_classifier_metrics``.
     """
     out = output_folder(spark, output_dir)
     with cached(pooled.action_examples(*read_vendor_feeds(spark, data_dir), cutoff)) as examples:
         model = pooled.fit_action_classifier(examples.where("phase = 'training'"))
         scored = pooled.with_predicted_action(examples, model)
-        predictions = Table(spark, f"{out}/action_predictions")
-        run_together(
-            spark,
-            lambda: ModelStore(spark, f"{out}/models").save_one("action_classifier", model),
-            lambda: predictions.overwrite(scored.select(*BAR_KEY, "phase", "label", "buy_probability", "predicted_action")),
-            lambda: Table(spark, f"{out}/action_metrics").overwrite(pooled.classifier_metrics(scored)),
-        )
-    return predictions.read()
+        scored = scored.select(*BAR_KEY, "phase", "label", "buy_probability", "predicted_action")
+        return _store_pooled("action_classifier", model, scored, pooled.classifier_metrics(scored), out)
 
 
 def ridge_penalty_sweep(
@@ -160,7 +94,8 @@ def ridge_penalty_sweep(
 ) -> DataFrame:
     """Choose each stock's L2 penalty, a power of ten, by comparing linear fits on its validation rows."""
     spec = load_spec("next_close_ridge")
-    return per_stock.sweep_penalties(phased_features(*read_vendor_feeds(spark, data_dir), spec, cutoff), spec.features, exponents)
+    bars = phased_features(*read_vendor_feeds(spark, data_dir), spec, cutoff)
+    return per_stock.sweep_penalties(bars, spec.features, exponents)
 
 
 def retrain_on_error_threshold(
@@ -183,52 +118,12 @@ def retrain_on_error_threshold(
     )
 
 
-def _run_id(run: TrainingRun, started_at: datetime) -> Column:
-    settings = repr((run.spec.as_json, run.team, run.cutoff.isoformat(), run.seed, started_at.isoformat()))
-    return F.md5(F.concat(F.lit(hashlib.sha256(settings.encode()).hexdigest()), "symbol"))
-
-
-def _fit_and_save(bars: DataFrame, store: ModelStore, run: TrainingRun, started_at: datetime, commits: int) -> None:
-    """Fit the stocks that this run has not finished yet. A large run commits in parts, so a stop loses only one."""
-    run_id = _run_id(run, started_at)
-    if store.exists():
-        bars = bars.join(store.read().where((F.col("run_id") == run_id) & F.col("well_formed")), "symbol", "left_anti")
-    record = {
-        "run_id": run_id,
-        "team": F.lit(run.team),
-        "trained_at": F.lit(started_at),
-        "model_type": F.lit(run.spec.model_type),
-        "config_file": F.lit(run.spec.file_name),
-        "config_json": F.lit(run.spec.as_json),
-        "well_formed": F.isnull("error"),
-        "serving": F.isnull("error") & F.lit(run.deploy),
-    }
-    with cached(bars) if commits > 1 else nullcontext():
-        for part in range(commits):
-            stocks = bars.where(F.pmod(F.xxhash64("symbol"), commits) == part) if commits > 1 else bars
-            fits = per_stock.fit_stocks(stocks, run.spec, run.seed).withColumns(record)
-            fits = fits.withColumn("run_name", names.run_name("company", "model_type", "team", "trained_at"))
-            store.save(fits.withColumn("model_name", names.model_name("run_name")))
-
-
-def _run_records(fits: DataFrame) -> DataFrame:
-    return with_run_names(fits.withColumnRenamed("trained_at", "started_at")).selectExpr(
-        "run_id",
-        "run_name",
-        "model_name",
-        "team",
-        "symbol",
-        "stock",
-        "config_file",
-        "data_file",
-        "model_type",
-        "config_json",
-        "started_at",
-        "if(error is null, 'FINISHED', 'FAILED') as run_status",
-        "error",
+def _store_pooled(name: str, model: dict, predictions: DataFrame, metrics: DataFrame, out: str) -> DataFrame:
+    spark = predictions.sparkSession
+    stored, *_ = run_together(
+        spark,
+        lambda: Table(spark, f"{out}/{name}_predictions").overwrite(predictions),
+        lambda: Table(spark, f"{out}/{name}_metrics").overwrite(metrics),
+        lambda: ModelStore(spark, f"{out}/models").save_one(name, model),
     )
-
-
-def _phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
-    errors = predictions.selectExpr(*keys, "phase", "label as target", "prediction - label as error")
-    return errors.groupBy(*keys, "phase").agg(*error_metrics())
+    return stored.read()

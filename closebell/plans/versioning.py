@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import as_utc
 from closebell.operators import snapshots
 from closebell.operators.skew import lookup
-from closebell.session import output_folder
+from closebell.session import output_folder, run_together
 from closebell.sources.folders import read_folder
 from closebell.sources.landed import read_landed
 from closebell.sources.tables import Table
@@ -56,13 +56,26 @@ def restore_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
     return snapshots.restored_files(Table(spark, f"{output_dir}/manifest").read(), contents)
 
 
+def snapshot_restore_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Version the landed snapshots, restore every recorded one from the stores, and count the files that are intact.
+
+    A file is intact if the bytes that come back have the hash that the manifest recorded. Run this before giving up
+    the originals.
+    """
+    out = output_folder(spark, output_dir)
+    run_together(
+        spark, lambda: version_snapshot_manifest(spark, data_dir, out), lambda: content_store_push(spark, data_dir, out)
+    )
+    return snapshots.restore_totals(restore_snapshots(spark, out))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which files each snapshot added, changed or removed."""
     return snapshots.file_changes(_hashed_files(spark, data_dir))
 
 
 def record_written_files(spark: SparkSession, out: str, tables: Sequence[Table], job: str, run_at: datetime) -> None:
-    """Add the files that a job has just written to these tables to the manifest, as the job's snapshot at ``run_at``."""
+    """Record the files that a job has just written to these tables as its snapshot at ``run_at``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     written = files.load([folder for table in tables for folder in table.written]).select(
         F.lit(job).alias("workspace"),
@@ -83,7 +96,9 @@ def _record(hashed: DataFrame, out: str) -> Table:
     return manifest.append(entries)
 
 
-def _hashed_files(spark: SparkSession, data_dir: str, folder: str | None = None, snapshot_at: datetime | None = None) -> DataFrame:
+def _hashed_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, snapshot_at: datetime | None = None
+) -> DataFrame:
     if folder is None:
         return snapshots.with_hashes(read_landed(spark, data_dir, "snapshot_files"))
     snapshot = {

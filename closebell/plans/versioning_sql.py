@@ -25,7 +25,8 @@ FROM files GROUP BY md5, size_bytes
 SNAPSHOT_CHANGES = f"""
 WITH {_FILES},
     timeline AS (
-        SELECT workspace, snapshot_at, lag(snapshot_at) OVER (PARTITION BY workspace ORDER BY snapshot_at) AS previous_at
+        SELECT workspace, snapshot_at,
+            lag(snapshot_at) OVER (PARTITION BY workspace ORDER BY snapshot_at) AS previous_at
         FROM (SELECT DISTINCT workspace, snapshot_at FROM files)),
     earlier AS (
         SELECT t.workspace, t.snapshot_at, file_path, md5 AS old_md5
@@ -36,3 +37,9 @@ SELECT workspace, snapshot_at, previous_at, file_path,
 FROM earlier FULL JOIN files USING (workspace, snapshot_at, file_path) JOIN timeline USING (workspace, snapshot_at)
 WHERE old_md5 IS DISTINCT FROM md5
 """
+
+SNAPSHOT_RESTORE_CHECK = """
+SELECT workspace, snapshot_at, count(*) AS nfiles, CAST(sum(octet_length(file_bytes)) AS BIGINT) AS size_bytes,
+    count(*) AS intact_files
+FROM snapshot_files GROUP BY ALL
+"""

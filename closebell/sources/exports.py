@@ -1,50 +1,52 @@
 """Files for outside tools: one CSV per stock or team, and one JSON object per team.
 
-Rows are sorted and streamed into their file, so no file's content is ever held in memory.
+Each export is a new commit that replaces the one before as a whole. Rows are sorted and streamed into their file, so
+no file's content is ever held in memory.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.json_values import number_at, string_at
 from closebell.functions.vocabulary import FORECAST_FIELD, HEADERS, LABEL_WORDS, SYMBOL_HEADER, from_german, to_german
 from closebell.session import task_count
+from closebell.sources.commits import current_export, write_commit
 from closebell.sources.schemas import ddl
 
+_CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 0,
+}
 
-def write_feature_files(
-    features: DataFrame, path: str, folders: Sequence[str] = ("symbol",), keep_others: bool = True
-) -> None:
-    """Write one date-sorted CSV per stock, with German headers and label words, below ``symbol=<symbol>``.
 
-    A stock's earlier file is replaced. With ``keep_others`` the files of stocks without rows stay as they are.
-    """
+def write_feature_files(features: DataFrame, path: str, folders: Sequence[str] = ("symbol",)) -> None:
+    """Export one date-sorted CSV per stock, with German headers and label words, below ``symbol=<symbol>``."""
     german = features.withColumns({label: to_german(label) for label in LABEL_WORDS}).withColumnsRenamed(HEADERS)
-    writer = _file_per_key(german, folders, [HEADERS["bar_date"]], "dynamic" if keep_others else "static")
-    writer.csv(path, header=True)
+    _csv_per_key(german, path, folders, [HEADERS["bar_date"]])
 
 
 def read_feature_files(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """Read back what :func:`write_feature_files` wrote from rows with these column names and types."""
     schema = ddl({HEADERS.get(name, name): data_type for name, data_type in columns.items()})
-    rows = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
+    rows = spark.read.csv(current_export(spark, path), schema, header=True, enforceSchema=False, mode="FAILFAST")
     # Spark reads an empty name in a folder back as null.
     english = rows.fillna({"symbol": ""}).withColumnsRenamed({header: name for name, header in HEADERS.items()})
     return english.withColumns({label: from_german(label, label) for label in LABEL_WORDS}).select(*columns)
 
 
 def write_prediction_lists(forecasts: DataFrame, path: str) -> None:
-    """Replace the export of one CSV per team that lists forecast and symbol; a symbol may repeat."""
+    """Export one CSV per team that lists forecast and symbol; a symbol may repeat."""
     forecast = F.coalesce(F.col("prediction").cast("string"), "predicted_action")
     rows = forecasts.select("team", forecast.alias(FORECAST_FIELD), F.col("symbol").alias(SYMBOL_HEADER))
-    writer = _file_per_key(rows, ["team"], [SYMBOL_HEADER, FORECAST_FIELD], "static")
-    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    _csv_per_key(rows, path, ["team"], [SYMBOL_HEADER, FORECAST_FIELD])
 
 
 def write_prediction_maps(forecasts: DataFrame, path: str) -> None:
-    """Replace the export of one JSON object per team, from symbol to its number, else its class, else null.
+    """Export one JSON object per team, from symbol to its number, else its class, else null.
 
     ``forecasts`` has one row per team and symbol. The export is JSON Lines, ``{"team": ..., "predictions": {...}}``,
     so many teams share a file. Each row writes its own piece of its team's line.
@@ -58,15 +60,18 @@ def write_prediction_maps(forecasts: DataFrame, path: str) -> None:
         F.when(F.lead("symbol").over(by_symbol).isNull(), "}}\n").otherwise(","),
     )
     pieces = forecasts.withColumn("piece", piece).sortWithinPartitions("team", "symbol").select("piece")
-    pieces.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
+    write_commit(pieces.sparkSession, pieces.write.format("text").options(lineSep=" ", maxRecordsPerFile=0), path)
 
 
 def read_prediction_maps(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_prediction_maps` wrote, as one row per team and symbol."""
-    teams = spark.read.json(path, schema="team string, predictions map<string, variant>", mode="FAILFAST")
+    teams = spark.read.json(current_export(spark, path), "team string, predictions map<string, variant>")
     pairs = teams.selectExpr("team", "explode(predictions) as (symbol, forecast)")
     return pairs.select(
-        "team", "symbol", number_at("forecast", "$").alias("prediction"), string_at("forecast", "$").alias("predicted_action")
+        "team",
+        "symbol",
+        number_at("forecast", "$").alias("prediction"),
+        string_at("forecast", "$").alias("predicted_action"),
     )
 
 
@@ -75,7 +80,7 @@ def _members(json_object: str) -> Column:
     return F.expr(f"substring({json_object}, 2, length({json_object}) - 2)")
 
 
-def _file_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], mode: str) -> DataFrameWriter:
-    together = rows.repartition(task_count(rows.sparkSession), keys[0]).sortWithinPartitions(*keys, *order)
-    writer = together.write.mode("overwrite").partitionBy(*keys)
-    return writer.options(partitionOverwriteMode=mode, maxRecordsPerFile=0)
+def _csv_per_key(rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str]) -> None:
+    spark = rows.sparkSession
+    together = rows.repartition(task_count(spark), folders[0]).sortWithinPartitions(*folders, *order)
+    write_commit(spark, together.write.format("csv").options(**_CSV_OPTIONS).partitionBy(*folders), path)

@@ -1,5 +1,9 @@
 """The declared schema of every landed table, and the column groups that operators share."""
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 PRICES = ("open_px", "high_px", "low_px", "close_px")
 BAR_VALUES = (*PRICES, "volume")
 BROKER_VALUES = (*BAR_VALUES, "trade_count", "vwap")
@@ -78,10 +82,20 @@ SCHEMAS = {
         "history": HISTORY_TYPE,
     },
     "csv_files": {"object_key": "string", "body": "string"},
-    "snapshot_files": {"workspace": "string", "snapshot_at": "timestamp", "file_path": "string", "file_bytes": "binary"},
+    "snapshot_files": {
+        "workspace": "string",
+        "snapshot_at": "timestamp",
+        "file_path": "string",
+        "file_bytes": "binary",
+    },
 }
 
 
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as the schema text that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow schema that Spark expects for a schema text."""
+    return to_arrow_schema(StructType.fromDDL(schema))

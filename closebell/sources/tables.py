@@ -1,38 +1,54 @@
-"""Output tables that stay readable when a job stops halfway."""
+"""The Parquet tables that jobs keep from run to run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from closebell.sources.folders import matching_paths
+from closebell.sources.commits import APPEND, FULL, UPSERT, live_commits, write_commit
 
 UPSERTS_BEFORE_REWRITE = 16
 
 
 class Table:
-    """A Parquet table in which every write goes to a new folder, ``commit=<number>-<kind>``.
+    """A folder of commits that is read as one table.
 
-    A commit counts once Spark has put its ``_SUCCESS`` marker there, so a write that stops halfway is never seen and
-    nothing is ever deleted or changed in place. An upsert writes only the rows of the keys it replaces and hides
-    their older rows from readers; a folder per key would mean millions of tiny files. A table has one writer at a
-    time.
+    An upsert writes only the rows of the ``keys`` it replaces, and readers leave out their older rows. Replacing by
+    partition instead would take a folder per stock or log, which means millions of tiny files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        write_options: Mapping[str, object] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.written: list[str] = []
+        self._partition_by = list(partition_by)
+        self._write_options = write_options or {}
         self._schema = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_commits())
+        return bool(live_commits(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned frame."""
-        return self._read(self._live_commits())
+        commits = live_commits(self.spark, self.path)
+        if not commits:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        rows = self._scan(commits)
+        if upserts := [commit for commit in commits if commit.endswith(UPSERT)]:
+            replaced = self._scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("commit"))
+            is_replaced = [F.expr(f"old.{key} = new.{key}") for key in self.keys] + [F.expr("old.commit < new.commit")]
+            rows = rows.alias("old").join(replaced.alias("new"), is_replaced, "left_anti")
+        return rows.drop("commit")
 
     def read_last_write(self) -> DataFrame:
         """The rows of the last commit made through this object."""
@@ -40,11 +56,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace all rows."""
-        return self._commit(rows, "full")
+        return self._commit(rows, FULL)
 
     def append(self, rows: DataFrame) -> "Table":
         """Add rows that are known to be new."""
-        return self._commit(rows, "append")
+        return self._commit(rows, APPEND)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str] = (), rising: str | None = None) -> "Table":
         """Append the rows whose keys the table lacks, so that repeating the call adds nothing.
@@ -52,9 +68,8 @@ class Table:
         ``rising`` names a key column that grows over time. Stored files that end before its smallest incoming value
         are then skipped by their statistics, and a small append to a large table stays cheap.
         """
-        commits = self._live_commits()
-        if commits:
-            stored = self._read(commits)
+        if self.exists():
+            stored = self.read()
             if rising:
                 stored = stored.where(F.col(rising) >= rows.agg(F.min(rising)).scalar())
             same_key = [F.expr(f"incoming.{key} <=> stored.{key}") for key in keys or self.keys]
@@ -64,45 +79,22 @@ class Table:
     def upsert(self, rows: DataFrame) -> "Table":
         """Replace all rows of the keys that occur in ``rows`` and keep the others.
 
-        Every so often the table is first rewritten without its hidden rows, so that reads do not keep slowing down.
+        Every so often the table is first rewritten without its replaced rows, so that reads do not keep slowing down.
         """
-        commits = self._live_commits()
-        if not commits:
-            return self.overwrite(rows)
-        if len(_upserts(commits)) >= UPSERTS_BEFORE_REWRITE:
-            self.overwrite(self._read(commits))
-        return self._commit(rows, "upsert")
+        commits = live_commits(self.spark, self.path)
+        if sum(commit.endswith(UPSERT) for commit in commits) >= UPSERTS_BEFORE_REWRITE:
+            self.overwrite(self.read())
+        return self._commit(rows, UPSERT if commits else FULL)
 
     def _commit(self, rows: DataFrame, kind: str) -> "Table":
-        begun = matching_paths(self.spark, f"{self.path}/commit=*")
-        number = int(begun[-1].rpartition("=")[2].partition("-")[0]) + 1 if begun else 1
-        folder = f"{self.path}/commit={number:09d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        self.written.append(folder)
-        self._schema = rows.schema
+        writer = rows.write.format("parquet").partitionBy(self._partition_by).options(**self._write_options)
+        self.written.append(write_commit(self.spark, writer, self.path, kind))
+        self._schema = StructType(list(rows.schema)).add("commit", "string")
         return self
 
-    def _live_commits(self) -> list[str]:
-        """The complete commits, from the last full one on."""
-        markers = matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        commits = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        last_full = max((i for i, commit in enumerate(commits) if commit.endswith("-full")), default=0)
-        return commits[last_full:]
-
-    def _read(self, commits: list[str]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._scan(commits)
-        if _upserts(commits):
-            replaced = self._scan(_upserts(commits)).groupBy(*self.keys).agg(F.max("commit").alias("commit"))
-            hidden = " and ".join([*(f"old.{key} = new.{key}" for key in self.keys), "old.commit < new.commit"])
-            rows = rows.alias("old").join(replaced.alias("new"), F.expr(hidden), "left_anti")
-        return rows.drop("commit")
-
     def _scan(self, commits: list[str]) -> DataFrame:
+        """The rows of these commits, each with its commit's number."""
         reader = self.spark.read.option("basePath", self.path)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*commits)
-
-
-def _upserts(commits: list[str]) -> list[str]:
-    return [commit for commit in commits if commit.endswith("-upsert")]
+        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*commits)
+        self._schema = self._schema or rows.schema
+        return rows.withColumn("commit", F.expr("int(substring_index(commit, '-', 1))"))

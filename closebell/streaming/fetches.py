@@ -1,5 +1,7 @@
 """Gating, publishing and scoring of the vendor's fetches as they land. A fetch must land whole within one batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +58,8 @@ def stream_score_append(
     out = output_folder(spark, output_dir)
     indicators, models = read_landed(spark, data_dir, "vendor_indicators"), read_models(spark, data_dir, store_dir)
     inbox = f"{out}/inbox/streamed_log"
-    backfill(spark, data_dir, "vendor_bars", "fetched_at", inbox, batches, lambda bars: start_scoring(bars, indicators, models, out))
+    scoring = partial(start_scoring, vendor_indicators=indicators, models=models, out=out)
+    backfill(spark, data_dir, "vendor_bars", "fetched_at", inbox, batches, scoring)
     return _log_table(spark, out).read().select("model_name", "team", *BAR_KEY, "fetched_at", "close_px", "prediction")
 
 

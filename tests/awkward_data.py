@@ -1,4 +1,4 @@
-"""All twelve tables, small and full of edge cases. Everything here, the corrupted text too, is made up for the tests."""
+"""All twelve tables, small and full of edge cases. All of it, the corrupted text too, is made up for the tests."""
 
 import math
 import random
@@ -65,7 +65,9 @@ def _vendor_bars(rng: random.Random) -> list[dict]:
     for symbol in LONG_STOCKS:
         for fetched, last in [(40, 38), (41, 38), (70, 68)][: rng.randint(1, 3)]:
             days = [number for number in range(-70, last) if rng.random() < 0.8]
-            rows += [vendor_bar(symbol, n, fetched=fetched, volume=_spoiled(rng, n + 99.9), **_prices(rng, n)) for n in days]
+            rows += [
+                vendor_bar(symbol, n, fetched=fetched, volume=_spoiled(rng, n + 99.9), **_prices(rng, n)) for n in days
+            ]
             rows.append(vendor_bar(symbol, last, fetched=fetched, **_prices(rng, last, 0)))
     rows += [vendor_bar(symbol, 0, fetched=40, day_text=text) for text in BAD_DAYS for symbol in ("A", "UNDATED")]
     rows += [vendor_bar("AGES", 0, day_text=text) for text in ("0001-01-01", "1582-10-10", "2024-02-29", "9999-12-31")]
@@ -121,7 +123,10 @@ def _prediction_log(rng: random.Random) -> list[dict]:
         for symbol in (*LONG_STOCKS[:3], "UNKNOWN", "FLAT"):
             for model in (f"{team} {symbol} 1", "classes"):
                 for number in rng.choices(range(30, 72), k=rng.choice([1, 2, 3, 5, 25, 70])):
-                    inputs = {name: _spoiled(rng, float(rng.randint(1, 4 + number // 5)), 0.1) for name in (*BAR_VALUES, *INDICATORS)}
+                    inputs = {
+                        name: _spoiled(rng, float(rng.randint(1, 4 + number // 5)), 0.1)
+                        for name in (*BAR_VALUES, *INDICATORS)
+                    }
                     if symbol == "FLAT":
                         inputs = dict.fromkeys(PRICES, 0.1)
                     forecast = {"prediction": _spoiled(rng, rng.randint(1, 90) / 10, 0.1)}
@@ -131,13 +136,36 @@ def _prediction_log(rng: random.Random) -> list[dict]:
     for team in (*TEAMS, "gold", "pink", "teal"):
         for symbol, close in (_TRADED | {"DRIED_UP": 7.0, "FALLBACK": 7.0}).items():
             prediction = _spoiled(rng, close * rng.choice([199, 200, 201, 201, 190, 240]) / 200, 0.1)
-            rows.append(log_entry(0, rng.randint(-1, 6), None, prediction, team=team, symbol=symbol, predicted_action=rng.choice(actions)))
+            rows.append(
+                log_entry(
+                    0,
+                    rng.randint(-1, 6),
+                    None,
+                    prediction,
+                    team=team,
+                    symbol=symbol,
+                    predicted_action=rng.choice(actions),
+                )
+            )
     rng.shuffle(rows)
     return [row | {"entry_id": entry_id} for entry_id, row in enumerate(rows, -5)]
 
 
 def _model_responses(rng: random.Random) -> list[dict]:
-    forecasts = ["1.5", "-2", "1e3", "1e999", "12345678901234567890123", '"buy"', '"12"', '""', "null", "true", "[1]", "{}"]
+    forecasts = [
+        "1.5",
+        "-2",
+        "1e3",
+        "1e999",
+        "12345678901234567890123",
+        '"buy"',
+        '"12"',
+        '""',
+        "null",
+        "true",
+        "[1]",
+        "{}",
+    ]
     bodies = [
         *(f'{{"Schluss_predictions": {forecast}}}' for forecast in forecasts),
         '\n {"Schluss_predictions": 2.5, "Schluss": 7}\n',
@@ -158,7 +186,9 @@ def _model_responses(rng: random.Random) -> list[dict]:
         None,
     ]
     return [
-        response(number, rng.choice([31, 60, 80, 81]), body, team=rng.choice(TEAMS), received_at=instant(rng.randint(0, 9)))
+        response(
+            number, rng.choice([31, 60, 80, 81]), body, team=rng.choice(TEAMS), received_at=instant(rng.randint(0, 9))
+        )
         | {"symbol": rng.choice(["A", "UNKNOWN", "NEW"]), "model_name": rng.choice(["classes", "fresh"])}
         for number, body in enumerate(bodies * 8, -3)
     ]
@@ -166,9 +196,14 @@ def _model_responses(rng: random.Random) -> list[dict]:
 
 def _saved_models(rng: random.Random) -> list[dict]:
     def network(*sizes: int) -> dict:
-        scalings = [(name, rng.uniform(0, 50), rng.choice([0.0, -2.0, 7.5])) for name in rng.choices(BAR_FEATURES, k=sizes[0])]
+        scalings = [
+            (name, rng.uniform(0, 50), rng.choice([0.0, -2.0, 7.5])) for name in rng.choices(BAR_FEATURES, k=sizes[0])
+        ]
         layers = [
-            ([[rng.uniform(-1, 1) for _ in range(before)] for _ in range(after)], [rng.uniform(-1, 1) for _ in range(after)])
+            (
+                [[rng.uniform(-1, 1) for _ in range(before)] for _ in range(after)],
+                [rng.uniform(-1, 1) for _ in range(after)],
+            )
             for before, after in pairwise(sizes)
         ]
         return {"inputs": scalings, "layers": layers}
@@ -181,7 +216,15 @@ def _saved_models(rng: random.Random) -> list[dict]:
         for depth, sizes in [(1, (6, 1)), (3, (4, 5, 3, 1))]
     ]
     rows += [close_plus(f"crowd {number}", "A", float(number)) for number in range(70)]
-    broken_inputs = [None, [], [None], [("year", 0.0, 1.0)], [(None, 0.0, 1.0)], [("rsi", None, 1.0)], [("rsi", 0.0, math.inf)]]
+    broken_inputs = [
+        None,
+        [],
+        [None],
+        [("year", 0.0, 1.0)],
+        [(None, 0.0, 1.0)],
+        [("rsi", None, 1.0)],
+        [("rsi", 0.0, math.inf)],
+    ]
     broken_layers = [
         None,
         [],
@@ -221,16 +264,27 @@ def _positions(rng: random.Random) -> list[dict]:
     return [
         {"account_id": account_id, "symbol": symbol, "qty": rng.choice(quantities)}
         for account_id in range(210)
-        for symbol in rng.sample([*_TRADED, *LONG_STOCKS[:3], "DRIED_UP", "FALLBACK", "FLAT"], rng.choice([0, 1, 4, 12]))
+        for symbol in rng.sample(
+            [*_TRADED, *LONG_STOCKS[:3], "DRIED_UP", "FALLBACK", "FLAT"], rng.choice([0, 1, 4, 12])
+        )
     ]
 
 
 def _training_runs(rng: random.Random) -> list[dict]:
-    specs = [None, "", '{"model": {"type": "né t"}}', '{"model": {"type": 3}}', '{"model": "x"}', '{"model": {"type": "a"}']
+    specs = [
+        None,
+        "",
+        '{"model": {"type": "né t"}}',
+        '{"model": {"type": 3}}',
+        '{"model": "x"}',
+        '{"model": {"type": "a"}',
+    ]
 
     def entry() -> tuple | None:
         phase = rng.choice(["training", "validation", "validation", "test", "other", None])
-        losses = rng.choice([None, *([_spoiled(rng, rng.randint(1, 3) / 2, 0.2) for _ in range(n)] for n in (0, 2, 4, 4))])
+        losses = rng.choice(
+            [None, *([_spoiled(rng, rng.randint(1, 3) / 2, 0.2) for _ in range(n)] for n in (0, 2, 4, 4))]
+        )
         names = rng.choice(["combined"] * 3 + ["Schluss", None]), rng.choice(["loss"] * 3 + ["mae", None])
         return (phase, *names, losses) if rng.random() < 0.95 else None
 
@@ -256,12 +310,22 @@ def _training_runs(rng: random.Random) -> list[dict]:
 def _csv_files() -> list[dict]:
     numbers = ["1.5", "+2.", "-.5e+2", "1E3", "1e999", "NaN", "Infinity", " 1", "1d", "0x10", "١", ".", "n/a", ""]
     header = "Datum,Schluss,Schluss_predictions"
-    log = "\n".join([header, *(f"{day(n % 9)},{text},{text}" for n, text in enumerate(numbers)), "bad,1,verkaufen", "1,2", header, ""])
+    log = "\n".join(
+        [
+            header,
+            *(f"{day(n % 9)},{text},{text}" for n, text in enumerate(numbers)),
+            "bad,1,verkaufen",
+            "1,2",
+            header,
+            "",
+        ]
+    )
     features = "\r\n".join(
         ["Status,Schluss,Datum,Schluss,Schlusskurs nächster Tag,Empfehlung,Schlusskurs naechster Tag"]
         + [f"gestiegen,{text},{day(n)},9,1,verkaufen,{text}" for n, text in enumerate(numbers)]
         + ["", "gefallen,1,2024-1-2,,,kaufen,", "Gefallen,1,,,,buy,", "Gefallen,1,,,,buy,", "short", ",,,,,,,long"]
     )
+    quoted = 'Schluss_predictions,Datum\nkaufen,2024-01-01\n" x\\,2024-01-01'
     bodies = {
         **{f"data/data_{name}.csv": features for name in ("Alpha", "A", "a", "alpha", "B_Holding", "")},
         "data/data_FLAT.csv": "Datum\n2024-01-01\n\nDatum\n2024-01-02",
@@ -270,7 +334,7 @@ def _csv_files() -> list[dict]:
         "old/data/data_Alpha.csv": features,
         "predictions/Predictions_Alpha_m_1_Red.csv": log,
         "predictions/archive/deep/Predictions_Alpha_m_red.csv": f"{header}\r\n2024-01-01,1,2.5\r\n",
-        "predictions/Predictions_Söhne & Co_m_GRÜN.csv": "Schluss_predictions,Datum\nkaufen,2024-01-01\n\" x\\,2024-01-01",
+        "predictions/Predictions_Söhne & Co_m_GRÜN.csv": quoted,
         "predictions/Predictions_B_Holding_m_blue.csv": "Schluss_predictions\n1\n\n",
         "predictions/Predictions_Alpha_blank_blue.csv": f"{header}\n2024-01-01,1,",
         "predictions/Predictions_Alpha_no_column_blue.csv": "Datum,Schluss\n2024-01-01,1",

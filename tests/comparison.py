@@ -1,5 +1,7 @@
 """Comparing results without regard to row order."""
 
+import importlib
+import importlib.util
 import math
 from pathlib import Path
 
@@ -12,6 +14,12 @@ from closebell.sources.schemas import SCHEMAS
 TOLERANCE = 1e-9
 
 
+def sql_of(job) -> str | None:
+    """The SQL beside a job's module that states its result, if there is any."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the Parquet tables of a data folder."""
     with duckdb.connect() as connection:

@@ -7,10 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from closebell.sources.schemas import PRICES, SCHEMAS, ddl
+from closebell.sources.schemas import PRICES, SCHEMAS, arrow_schema, ddl
 from closebell.sources.tables import Table
 
 
@@ -37,7 +35,9 @@ def broker_bar(symbol: str, number: int, close: float | None = 10.0, **values) -
     return bar | dict.fromkeys(PRICES, close) | values
 
 
-def log_entry(entry_id: int, number: int, close: float | None = None, prediction: float | None = None, **values) -> dict:
+def log_entry(
+    entry_id: int, number: int, close: float | None = None, prediction: float | None = None, **values
+) -> dict:
     key = {"entry_id": entry_id, "team": "red", "model_name": "m", "symbol": "A", "bar_date": day(number)}
     return key | {"close_px": close, "prediction": prediction} | values
 
@@ -61,7 +61,7 @@ def close_plus(name: str, symbol: str, bias: float = 1.0, **values) -> dict:
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[table]))))
+    return pa.Table.from_pylist(rows, arrow_schema(ddl(SCHEMAS[table])))
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
@@ -88,7 +88,12 @@ def stored(spark: SparkSession, out: str, table: str, *keys: str) -> DataFrame:
     return Table(spark, f"{out}/{table}", keys).read()
 
 
+def exported_files(out: str, export: str) -> list[Path]:
+    """The data files in the newest commit of an export."""
+    return list(max(Path(out, export).iterdir()).rglob("part-*"))
+
+
 def json_lines(out: str, export: str) -> list[dict]:
     """The records of a JSON Lines export, read without Spark."""
-    lines = (line for file in Path(out, export).glob("part-*") for line in file.read_text().splitlines())
+    lines = (line for file in exported_files(out, export) for line in file.read_text().splitlines())
     return [json.loads(line) for line in lines if line.strip()]

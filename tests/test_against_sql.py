@@ -1,22 +1,40 @@
-"""Every job whose result can be stated exactly gives the same rows as its DuckDB SQL."""
+"""Every job whose result can be stated exactly gives the same rows as its DuckDB SQL; all cope with empty tables."""
 
-import importlib
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from closebell.cli import jobs
-from tests.comparison import assert_same_rows, duckdb_rows
+from tests.comparison import assert_same_rows, duckdb_rows, sql_of
 
+JOBS = jobs()
 
-def sql_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the jobs of all selected tests, several at a time, since one small job leaves most cores idle."""
 
-@pytest.mark.parametrize("name", [name for name, job in jobs().items() if sql_of(job)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = jobs()[name]
-    expected = duckdb_rows(data_dir, sql_of(job))
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_job_matches_its_sql(request, results, folder, name):
+    expected = duckdb_rows(request.getfixturevalue(folder), sql_of(JOBS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_job_gives_no_rows_for_empty_tables(results, folder, name):
+    assert results[name, folder].result().num_rows == 0

@@ -8,7 +8,9 @@ from tests.rows import day, fetch, land, values
 
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = cli.build_parser().parse_args
-    options = parse(["trade_job", "in", "--run-date", "2024-01-02", "--threshold", "0.01", "--prediction-types", "regression"])
+    options = parse(
+        ["trade_job", "in", "--run-date", "2024-01-02", "--threshold", "0.01", "--prediction-types", "regression"]
+    )
     assert (options.run_date, options.threshold, options.prediction_types) == (day(1), 0.01, ["regression"])
     assert parse(["publish_vendor_features", "in", "--no-enforce-bounds"]).enforce_bounds is False
     with pytest.raises(SystemExit):

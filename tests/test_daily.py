@@ -30,14 +30,18 @@ def evening(spark, tmp_path) -> str:
 
 def assert_evening_is_recorded(spark, out: str) -> None:
     appended = stored(spark, out, "prediction_log").where("entry_id is null")
-    assert values(appended, "model_name", "bar_date", "volume", "prediction") == [("m", day(1), 1000, 110), ("n", day(1), 1000, 45)]
+    logged = values(appended, "model_name", "bar_date", "volume", "prediction")
+    assert logged == [("m", day(1), 1000, 110), ("n", day(1), 1000, 45)]
     assert values(stored(spark, out, "reports", *LOG_KEY), "model_name", "pairs", "mae") == [("m", 1, 3.0)]
 
 
 def test_the_weekday_run_appends_once_and_versions_what_it_wrote(spark, evening, out):
     for run_at, appended in [(instant(1), True), (instant(2), False)]:
         result = daily.daily_production_job(spark, evening, out, run_at=run_at)
-        assert values(result, "model_name", "appended", "pairs", "mse") == [("m", appended, 1, 9.0), ("n", appended, 0, None)]
+        assert values(result, "model_name", "appended", "pairs", "mse") == [
+            ("m", appended, 1, 9.0),
+            ("n", appended, 0, None),
+        ]
         assert_evening_is_recorded(spark, out)
 
     files = stored(spark, out, "manifest").where("kind = 'file'").toArrow().to_pylist()
@@ -62,14 +66,20 @@ def test_the_whole_evening_survives_a_stop_at_every_stage(spark, evening, out, m
             daily.feeds_to_orders_job(spark, evening, out, run_at=instant(1))
 
     orders = daily.feeds_to_orders_job(spark, evening, out, run_at=instant(1))
-    assert values(orders, *orders.columns) == [(1, 1, "B", "sell", 3.0), (1, 2, "A", "buy", 3.0), (2, 1, "A", "buy", 1.0)]
+    assert values(orders, *orders.columns) == [
+        (1, 1, "B", "sell", 3.0),
+        (1, 2, "A", "buy", 3.0),
+        (2, 1, "A", "buy", 1.0),
+    ]
     assert_evening_is_recorded(spark, out)
 
 
 def test_a_cold_start_predicts_at_once_and_reports_from_its_second_run(spark, tmp_path, out):
     closes = [100.0 + number for number in range(61)]
     others = fetch("YOUNG", [5.0, 6.0]) + fetch("ZERO", [5.0, 0.0])
-    first = daily.cold_start_job(spark, land(tmp_path / "1", vendor_bars=fetch("A", closes[:60], first=-58) + others), out)
+    first = daily.cold_start_job(
+        spark, land(tmp_path / "1", vendor_bars=fetch("A", closes[:60], first=-58) + others), out
+    )
     assert values(first, "symbol", "status") == [("A", "predicted"), ("YOUNG", "no_model"), ("ZERO", "rejected")]
     assert stored(spark, out, "reports", *LOG_KEY).isEmpty()
 
@@ -89,7 +99,10 @@ def test_responses_fill_only_free_days_and_only_once(spark, tmp_path, out):
         response(5, 9, '{"Schluss_predictions": "hold"}', model_name="new"),
     ]
     data_dir = land(
-        tmp_path / "data", vendor_bars=fetch("A", [10.0, 20.0]), prediction_log=[log_entry(1, 0, 10.0, 11.0)], model_responses=answers
+        tmp_path / "data",
+        vendor_bars=fetch("A", [10.0, 20.0]),
+        prediction_log=[log_entry(1, 0, 10.0, 11.0)],
+        model_responses=answers,
     )
     for _ in range(2):
         logs = serving.append_prediction_log(spark, data_dir, out)
@@ -103,10 +116,19 @@ def test_responses_fill_only_free_days_and_only_once(spark, tmp_path, out):
 
 
 def test_monitoring_replaces_only_the_reports_of_the_logs_it_reads(spark, tmp_path, out):
-    worked = [log_entry(n, n, close, forecast) for n, (close, forecast) in enumerate([(100, 101), (102, 103), (101, 103), (105, 106)])]
-    others = [log_entry(7, 0, model_name="kept"), log_entry(8, 1, model_name="kept"), log_entry(9, 0, model_name="one day")]
+    worked = [
+        log_entry(n, n, close, forecast)
+        for n, (close, forecast) in enumerate([(100, 101), (102, 103), (101, 103), (105, 106)])
+    ]
+    others = [
+        log_entry(7, 0, model_name="kept"),
+        log_entry(8, 1, model_name="kept"),
+        log_entry(9, 0, model_name="one day"),
+    ]
     monitoring.monitoring_report_job(spark, land(tmp_path / "1", prediction_log=worked[:2] + others), out)
-    monitoring.monitoring_report_job(spark, land(tmp_path / "2", prediction_log=[*worked, worked[3] | {"entry_id": 5}]), out)
+    monitoring.monitoring_report_job(
+        spark, land(tmp_path / "2", prediction_log=[*worked, worked[3] | {"entry_id": 5}]), out
+    )
 
     kept, report = stored(spark, out, "reports", *LOG_KEY).orderBy("model_name").collect()
     assert (kept.model_name, kept.aligned_rows, kept.pairs) == ("kept", 1, 0)
@@ -114,7 +136,8 @@ def test_monitoring_replaces_only_the_reports_of_the_logs_it_reads(spark, tmp_pa
     assert metrics == pytest.approx((-0.333333, 1.666667, 3, 1.732051, 1.621784, -0.038462), abs=1e-6)
     assert tuple(report.summary) == (3, 27, 1, 9, 1, day(1), day(3))
     profiles = {column.column_name: column for column in report.numeric_columns + report.category_columns}
-    assert (profiles["target"].q50, profiles["prediction"].most_common, profiles["direction"].most_common) == (102, 103, "down")
+    assert (profiles["target"].q50, profiles["prediction"].most_common) == (102, 103)
+    assert profiles["direction"].most_common == "down"
 
 
 def test_drift_shares_count_only_columns_that_could_be_tested(spark, tmp_path, out):

@@ -20,12 +20,16 @@ def test_the_feed_profile_is_close_to_the_exact_one(spark, data_dir):
     sql = f"""
         WITH {VENDOR_BARS}, {READINGS},
             cells AS (
-                SELECT bar_date, unnest({list(BAR_VALUES)}) AS name, unnest([{", ".join(BAR_VALUES)}]) AS x FROM dated_bars
+                SELECT bar_date, unnest({list(BAR_VALUES)}) AS name, unnest([{", ".join(BAR_VALUES)}]) AS x
+                FROM dated_bars
                 UNION ALL
-                SELECT bar_date, series_name, reading FROM dated_readings WHERE series_name IN ('RSI', 'SMA', 'EMA', 'DEMA'))
+                SELECT bar_date, series_name, reading FROM dated_readings
+                WHERE series_name IN ('RSI', 'SMA', 'EMA', 'DEMA'))
         SELECT year(bar_date) AS year, name, list(x) AS cells FROM cells GROUP BY ALL
     """
-    exact = {(row["year"], row["name"]): np.array(row["cells"], float) for row in duckdb_rows(data_dir, sql).to_pylist()}
+    exact = {
+        (row["year"], row["name"]): np.array(row["cells"], float) for row in duckdb_rows(data_dir, sql).to_pylist()
+    }
     for row in feed_checks.approx_feed_profile(spark, data_dir).collect():
         cells = exact.pop((row.bar_year, row.column_name))
         sample = cells[~np.isnan(cells)]
@@ -38,11 +42,15 @@ def test_the_feed_profile_is_close_to_the_exact_one(spark, data_dir):
 
 def test_a_column_without_values_has_an_empty_profile(spark, tmp_path):
     profile = feed_checks.approx_feed_profile(spark, land(tmp_path, vendor_bars=fetch("A", [None, np.nan])))
-    assert tuple(profile.where("column_name = 'low_px'").first()) == (2024, "low_px", 0, 2, None, None, 0, None, None, None)
+    lows = profile.where("column_name = 'low_px'").first()
+    assert tuple(lows) == (2024, "low_px", 0, 2, None, None, 0, None, None, None)
 
 
 def test_error_quantiles_are_close_to_the_exact_ones(spark, data_dir):
-    sql = f"WITH {ALIGNED} SELECT symbol, list(100 * error / abs(target)) AS errors FROM pairs WHERE target != 0 GROUP BY 1"
+    sql = f"""
+        WITH {ALIGNED}
+        SELECT symbol, list(100 * error / abs(target)) AS errors FROM pairs WHERE target != 0 GROUP BY symbol
+    """
     exact = {row["symbol"]: np.array(row["errors"]) for row in duckdb_rows(data_dir, sql).to_pylist()}
     for row in monitoring.approx_error_quantiles(spark, data_dir).collect():
         sample = exact.pop(row.symbol)
@@ -71,7 +79,10 @@ def test_market_drift_is_close_to_the_exact_distance(spark, data_dir):
 
 def test_the_random_split_has_the_right_rows_and_shares(spark, data_dir):
     split = datasets.seeded_random_split(spark, data_dir)
-    sql = f"WITH {VENDOR_BARS} SELECT symbol, bar_date, close_px FROM bars WHERE bar_date <= {CUTOFF} AND close_px IS NOT NULL"
+    sql = f"""
+        WITH {VENDOR_BARS}
+        SELECT symbol, bar_date, close_px FROM bars WHERE bar_date <= {CUTOFF} AND close_px IS NOT NULL
+    """
     assert_same_rows(split.drop("phase"), duckdb_rows(data_dir, sql))
     rows = split.selectExpr("*", "year(bar_date) as year", "0 as everything").toArrow().to_pandas()
     for grouping in ("everything", "symbol", "year"):
@@ -83,9 +94,13 @@ def test_the_random_split_has_the_right_rows_and_shares(spark, data_dir):
 
 def test_a_bars_draw_depends_only_on_seed_stock_and_day(spark, tmp_path):
     alone = land(tmp_path / "alone", vendor_bars=fetch("A", [1.0] * 50, first=-50))
-    crowd = land(tmp_path / "crowd", vendor_bars=fetch("B", [1.0] * 9, first=-9) + fetch("A", [2.0] * 50, first=-50)[::-1] * 2)
+    crowd = land(
+        tmp_path / "crowd", vendor_bars=fetch("B", [1.0] * 9, first=-9) + fetch("A", [2.0] * 50, first=-50)[::-1] * 2
+    )
 
     def draws(data_dir: str, seed: int) -> list:
-        return values(datasets.seeded_random_split(spark, data_dir, seed=seed).where("symbol = 'A'"), "bar_date", "phase")
+        return values(
+            datasets.seeded_random_split(spark, data_dir, seed=seed).where("symbol = 'A'"), "bar_date", "phase"
+        )
 
     assert draws(alone, 42) == draws(crowd, 42) != draws(alone, 43)

@@ -2,15 +2,15 @@
 
 import csv
 import json
-from pathlib import Path
 
 import pytest
 
 from closebell.plans import datasets, ingest, serving
 from closebell.plans.common_sql import FEATURES
+from closebell.sources.commits import current_export
 from closebell.sources.exports import read_feature_files
 from tests.comparison import assert_same_rows, duckdb_rows
-from tests.rows import broker_bar, day, fetch, land, stored, values, vendor_bar
+from tests.rows import broker_bar, day, exported_files, fetch, land, stored, values, vendor_bar
 
 
 def test_a_rejected_stock_keeps_its_earlier_copy(spark, tmp_path, out):
@@ -29,22 +29,24 @@ def test_a_rejected_stock_keeps_its_earlier_copy(spark, tmp_path, out):
 def test_training_files_are_one_sorted_german_csv_per_stock(spark, awkward_dir, out):
     result = ingest.extract_training_history(spark, awkward_dir, out).drop("warned")
     assert_same_rows(read_feature_files(spark, f"{out}/training_files", dict(result.dtypes)), result)
-    files = list(Path(out, "training_files").rglob("part-*"))
+    files = exported_files(out, "training_files")
     assert len(files) == result.select("symbol").distinct().count()
     for file in files:
         rows = list(csv.DictReader(file.read_text().splitlines()))
         assert [row["Datum"] for row in rows] == sorted(row["Datum"] for row in rows)
-        assert {(row["Status"], row["Empfehlung"]) for row in rows} <= {("gestiegen", "kaufen"), ("gefallen", "verkaufen")}
+        words = {(row["Status"], row["Empfehlung"]) for row in rows}
+        assert words <= {("gestiegen", "kaufen"), ("gefallen", "verkaufen")}
 
 
-def test_broker_files_are_replaced_per_stock_and_problems_are_reported(spark, tmp_path, out):
+def test_broker_files_are_replaced_and_problems_are_reported(spark, tmp_path, out):
     bars = [broker_bar("A", 0), broker_bar("A", 1), broker_bar("A", 2, 0.5), broker_bar("B", 0, None)]
     data_dir = land(tmp_path / "data", broker_bars=bars)
-    earlier = ingest.extract_broker_features(spark, data_dir, out, day(0), day(1))
+    ingest.extract_broker_features(spark, data_dir, out, day(0), day(1))
     later = ingest.extract_broker_features(spark, data_dir, out, day(1), day(2))
     files = read_feature_files(spark, f"{out}/broker_files", dict(later.dtypes))
-    assert_same_rows(files, later.union(earlier.where("symbol = 'B'")))
-    assert values(stored(spark, out, "warnings"), "symbol", "warning") == [("A", "out_of_bounds"), ("B", "no_bars_in_range")]
+    assert_same_rows(files, later)
+    warnings = values(stored(spark, out, "warnings"), "symbol", "warning")
+    assert warnings == [("A", "out_of_bounds"), ("B", "no_bars_in_range")]
     with pytest.raises(ValueError, match="after its end"):
         ingest.extract_broker_features(spark, data_dir, out, day(2), day(1))
 
@@ -57,8 +59,15 @@ def test_fetches_merge_alike_in_any_number_of_steps_and_only_once(spark, awkward
 
 def test_each_chronological_set_can_be_read_alone(spark, tmp_path, out):
     datasets.chronological_split(spark, land(tmp_path / "data", vendor_bars=fetch("A", [1.0] * 23, first=-20)), out)
-    sizes = [spark.read.parquet(f"{out}/splits/phase={phase}").count() for phase in ("training", "validation", "test", "holdout")]
-    assert sizes == [14, 3, 3, 2]
+    folder = current_export(spark, f"{out}/splits")
+    for phase, size in {"training": 14, "validation": 3, "test": 3, "holdout": 2}.items():
+        assert spark.read.parquet(f"{folder}/phase={phase}").count() == size
+
+
+def test_stored_scaling_statistics_give_the_same_vectors(spark, awkward_dir, out):
+    datasets.input_scaling_statistics(spark, awkward_dir, out)
+    reused = datasets.model_input_vectors(spark, awkward_dir, scaling_dir=f"{out}/input_scaling")
+    assert_same_rows(reused, datasets.model_input_vectors(spark, awkward_dir))
 
 
 def test_payloads_parse_back_to_the_newest_features(spark, data_dir):
@@ -80,4 +89,5 @@ def test_payloads_parse_back_to_the_newest_features(spark, data_dir):
     rows = serving.scoring_payloads(spark, data_dir).collect()
     assert {row.symbol: json.loads(row.payload) for row in rows} == expected
     for row in rows:
-        assert ([row.bar_date.isoformat()], [row.close_px]) == (expected[row.symbol]["Datum"], expected[row.symbol]["Schluss"])
+        assert [row.bar_date.isoformat()] == expected[row.symbol]["Datum"]
+        assert [row.close_px] == expected[row.symbol]["Schluss"]

@@ -61,7 +61,8 @@ def test_gradients_match_finite_differences():
     backpropagate(layers, gradients, inputs, targets, spec, rng)
 
     def loss() -> float:
-        return np.mean((forward(layers, inputs) - targets) ** 2) + 0.1 * sum(np.sum(weights**2) for weights, _ in layers)
+        squared_weights = sum(np.sum(weights**2) for weights, _ in layers)
+        return np.mean((forward(layers, inputs) - targets) ** 2) + spec.penalty * squared_weights
 
     for parameters, gradient in zip(sum(layers, ()), sum(gradients, ())):
         for index in np.ndindex(parameters.shape):
@@ -81,7 +82,9 @@ def test_both_ways_of_scoring_agree(spark, awkward_dir):
 
 
 def test_saving_a_name_again_replaces_it_and_an_unknown_name_fails(spark, out):
-    store = ModelStore(spark, out).save(frame(spark, "saved_models", [close_plus("m", "A", 1.0), close_plus("n", "A", 2.0)]))
+    store = ModelStore(spark, out).save(
+        frame(spark, "saved_models", [close_plus("m", "A", 1.0), close_plus("n", "A", 2.0)])
+    )
     store.save(frame(spark, "saved_models", [close_plus("m", "A", 3.0)]))
     reopened = ModelStore(spark, out)
     assert [reopened.load(name)["layers"][0]["biases"] for name in "mn"] == [[3.0], [2.0]]
@@ -95,7 +98,10 @@ def test_serving_loads_named_models_from_a_store_and_writes_their_inputs(spark,
     ModelStore(spark, store_dir).save(frame(spark, "saved_models", models))
 
     served = serving.serve_latest_predictions(spark, data_dir, out, store_dir, ("good", "broken"))
-    assert values(served, "model_name", "status", "prediction") == [("broken", "bad_model", None), ("good", "scored", 21.0)]
+    assert values(served, "model_name", "status", "prediction") == [
+        ("broken", "bad_model", None),
+        ("good", "scored", 21.0),
+    ]
     assert values(stored(spark, out, "served_predictions"), "volume", "rsi") == [(1000.0, 0.0)] * 2
     with pytest.raises(LookupError, match="no model named 'absent'"):
         serving.serve_latest_predictions(spark, data_dir, out, store_dir, ("good", "absent"))

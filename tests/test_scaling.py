@@ -50,7 +50,15 @@ def test_no_plan_pairs_all_rows_forces_a_broadcast_or_runs_python_per_row(spark,
 
 def test_scans_read_only_the_columns_and_days_they_need(spark, sample_dir):
     columns = re.search(r"ReadSchema: struct<(.*)>", plan_of(monitoring.error_tails(spark, sample_dir))).group(1)
-    assert re.findall(r"(\w+):", columns) == ["entry_id", "team", "model_name", "symbol", "bar_date", "close_px", "prediction"]
+    assert re.findall(r"(\w+):", columns) == [
+        "entry_id",
+        "team",
+        "model_name",
+        "symbol",
+        "bar_date",
+        "close_px",
+        "prediction",
+    ]
     assert "vwap" not in plan_of(trading.close_as_of_log_dates(spark, sample_dir))
     in_range = feeds.broker_bars_between(read_landed(spark, sample_dir, "broker_bars"), day(0), day(9))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bar_ts.*LessThanOrEqual\(bar_ts", plan_of(in_range))

@@ -20,7 +20,9 @@ def pairs(spark, *rows):
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.col("value") < 0, F.col("value")).otherwise(F.raise_error(F.lit("stopped"))))
+    return rows.withColumn(
+        "value", F.when(F.col("value") < 0, F.col("value")).otherwise(F.raise_error(F.lit("stopped")))
+    )
 
 
 @pytest.mark.parametrize(
@@ -40,7 +42,8 @@ def test_batches_of_all_formats_are_read_together(spark, tmp_path, table, rows):
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no vendor_bars.parquet"):
         read_landed(spark, str(tmp_path), "vendor_bars")
-    frame(spark, "vendor_bars", fetch("A", [1.0])).drop("close_px", "volume").write.parquet(f"{tmp_path}/vendor_bars.parquet")
+    bars = frame(spark, "vendor_bars", fetch("A", [1.0]))
+    bars.drop("close_px", "volume").write.parquet(f"{tmp_path}/vendor_bars.parquet")
     with pytest.raises(ValueError, match=r"vendor_bars lacks the required column\(s\): close_px, volume"):
         read_landed(spark, str(tmp_path), "vendor_bars")
 

@@ -8,9 +8,8 @@ from pyspark.errors import StreamingQueryException
 from closebell.sources.landed import stream_landed
 from closebell.sources.tables import Table
 from closebell.streaming import fetches, forecasts, indicators, indicators_sql, replay
-from tests.comparison import assert_same_rows, duckdb_rows
+from tests.comparison import assert_same_rows, duckdb_rows, sql_of
 from tests.rows import broker_bar, fetch, frame, instant, land, response, stored, values, vendor_bar
-from tests.test_against_sql import sql_of
 
 STREAMS = {
     indicators.stream_indicators: (indicators, "start_indicators", "live_indicators"),
@@ -32,11 +31,11 @@ def test_a_stop_between_writing_and_checkpointing_loses_and_repeats_nothing(spar
             raise InterruptedError
         return table
 
-    def start_twice(*arguments):
+    def start_twice(*arguments, **options):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Table, "_commit", commit_then_stop)
-            start(*arguments).awaitTermination()
-        return start(*arguments)
+            start(*arguments, **options).awaitTermination()
+        return start(*arguments, **options)
 
     monkeypatch.setattr(module, starter, start_twice)
     assert_same_rows(job(spark, awkward_dir, out, batches=2), duckdb_rows(awkward_dir, sql_of(job)))
@@ -59,18 +58,31 @@ def test_published_bars_are_current_after_every_fetch(spark, tmp_path, out):
     arrivals = stream_landed(spark, inbox, "vendor_bars", "json")
     rejected = [*fetch("A", [4.0, 0.0], 3), vendor_bar("A", 0, fetched=4, day_text="soon")]
     held_up = fetch("A", [8.0], 1)
-    for rows, closes in [(fetch("A", [1.0, 2.0], 2), [1.0, 2.0]), (rejected + held_up, [1.0, 2.0]), (fetch("A", [3.0], 5), [3.0])]:
+    for rows, closes in [
+        (fetch("A", [1.0, 2.0], 2), [1.0, 2.0]),
+        (rejected + held_up, [1.0, 2.0]),
+        (fetch("A", [3.0], 5), [3.0]),
+    ]:
         frame(spark, "vendor_bars", rows).write.json(inbox, mode="append")
         fetches.start_gated_publish(arrivals, out).awaitTermination()
         assert values(stored(spark, out, "published_bars", "symbol"), "close_px") == closes
-    assert values(stored(spark, out, "fetch_verdicts").where("not accepted"), "reason") == ["no_valid_day", "zero_price"]
+    assert values(
+        stored(spark, out, "fetch_verdicts").where("not accepted"), "reason"
+    ) == ["no_valid_day", "zero_price"]
 
 
 def test_a_running_stream_keeps_the_forecast_against_retries_and_late_answers(spark, tmp_path, out):
     inbox = str(tmp_path / "inbox")
     arrivals = stream_landed(spark, inbox, "model_responses")
-    queries = [start(arrivals, out, "100 milliseconds") for start in (forecasts.start_latest_predictions, forecasts.start_response_quarantine)]
-    later = [response(2, 5, '{"Schluss_predictions": 2}'), response(3, 4, '{"Schluss_predictions": 3}'), response(4, 6, "{}")]
+    queries = [
+        start(arrivals, out, "100 milliseconds")
+        for start in (forecasts.start_latest_predictions, forecasts.start_response_quarantine)
+    ]
+    later = [
+        response(2, 5, '{"Schluss_predictions": 2}'),
+        response(3, 4, '{"Schluss_predictions": 3}'),
+        response(4, 6, "{}"),
+    ]
     try:
         for rows in ([response(1, 5, '{"Schluss_predictions": 1}')], later):
             frame(spark, "model_responses", rows).write.parquet(inbox, mode="append")

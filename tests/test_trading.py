@@ -45,7 +45,9 @@ def market(folder: Path, prediction_type: str | None, accounts: list[tuple], sto
             for n, (cash, _) in enumerate(accounts)
         ],
         broker_positions=[
-            {"account_id": n, "symbol": symbol, "qty": qty} for n, (_, held) in enumerate(accounts) for symbol, qty in held.items()
+            {"account_id": n, "symbol": symbol, "qty": qty}
+            for n, (_, held) in enumerate(accounts)
+            for symbol, qty in held.items()
         ],
     )
 
@@ -61,7 +63,10 @@ def plans(orders) -> dict[int, str]:
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (trading.trade_job_regression, {0: "buy 10 A", 1: "sell 4 B, sell 1 C, sell 5 H, buy 16 A", 3: "sell 4 B, buy 12 A"}),
+        (
+            trading.trade_job_regression,
+            {0: "buy 10 A", 1: "sell 4 B, sell 1 C, sell 5 H, buy 16 A", 3: "sell 4 B, buy 12 A"},
+        ),
         (trading.trade_swap_worst, {0: "buy 10 A", 1: "sell 5 H, buy 12 A"}),
         (trading.trade_swap_worst_opening_cash, {0: "buy 10 A", 1: "sell 5 H, buy 10 A"}),
     ],

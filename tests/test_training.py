@@ -6,9 +6,8 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from closebell.learning import pooled
+from closebell.learning import pooled, training_run
 from closebell.learning.examples import CUTOFF, phased_features
 from closebell.learning.scoring import ALL_FEATURES, is_well_formed, score_histories
 from closebell.learning.spec import DATE_PARTS, load_spec
@@ -26,7 +25,8 @@ DATE_SQL = """year(bar_date) AS year, month(bar_date) AS month, day(bar_date) AS
 
 
 def next_close_examples(data_dir: str, min_examples: int = 0) -> pd.DataFrame:
-    return duckdb_rows(data_dir, f"WITH {EXAMPLES} SELECT *, {DATE_SQL} FROM examples WHERE n >= {min_examples}").to_pandas()
+    sql = f"WITH {EXAMPLES} SELECT *, {DATE_SQL} FROM examples WHERE n >= {min_examples}"
+    return duckdb_rows(data_dir, sql).to_pandas()
 
 
 def joined(result, examples: pd.DataFrame, same: list[str]) -> pd.DataFrame:
@@ -49,7 +49,9 @@ def least_squares_rmse(rows: pd.DataFrame, features) -> float:
 
 def ridge_predictions(fitted: pd.DataFrame, rows: pd.DataFrame, features, penalty: float) -> np.ndarray:
     varying = [name for name in features if fitted[name].nunique() > 1]
-    known, asked = (((part[varying] - fitted[varying].mean()) / fitted[varying].std()).to_numpy() for part in (fitted, rows))
+    known, asked = (
+        ((part[varying] - fitted[varying].mean()) / fitted[varying].std()).to_numpy() for part in (fitted, rows)
+    )
     gram = known.T @ known / len(fitted) + penalty * np.eye(len(varying))
     weights = np.linalg.solve(gram, known.T @ (fitted["label"] - fitted["label"].mean()).to_numpy() / len(fitted))
     return asked @ weights + fitted["label"].mean()
@@ -108,7 +110,7 @@ def test_failed_and_skipped_stocks_are_recorded_and_a_restart_keeps_the_rest(spa
     bars += fetch("OVERFLOW", [close * 1e306 for close in rising], first=-40)
     bars += fetch("SHORT", rising[:30], first=-40) + fetch("ONE", [1.0])
     data_dir = land(tmp_path / "data", vendor_bars=bars)
-    monkeypatch.setattr(training, "STOCKS_PER_COMMIT", 4)
+    monkeypatch.setattr(training_run, "STOCKS_PER_COMMIT", 4)
 
     first = training.training_job(spark, data_dir, out)
     assert_same_rows(training.training_job(spark, data_dir, out), first)
@@ -132,7 +134,8 @@ def test_same_day_models_reach_the_least_squares_minimum(spark, data_dir, out):
     sql = f"""
         WITH {FEATURES}
         SELECT filled.* REPLACE (bars.close_px AS label), {DATE_SQL} FROM filled JOIN bars USING (symbol, bar_date)
-        WHERE bar_date <= DATE '{CUTOFF}' AND bars.close_px IS NOT NULL QUALIFY count(*) OVER (PARTITION BY symbol) >= 30
+        WHERE bar_date <= DATE '{CUTOFF}' AND bars.close_px IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY symbol) >= 30
     """
     result = training.train_same_day_close(spark, data_dir, out)
     rows = joined(result, duckdb_rows(data_dir, sql).to_pandas(), ["label"])
@@ -151,8 +154,10 @@ def test_the_pooled_model_reaches_the_least_squares_minimum(spark, data_dir, out
     scaled = [(rows[i["feature"]] - i["center"]) / (i["spread"] or np.inf) for i in model["inputs"]]
     reloaded = np.column_stack(scaled) @ model["layers"][0]["weights"][0] + model["layers"][0]["biases"][0]
     np.testing.assert_allclose(reloaded, rows["prediction"], rtol=1e-9, atol=1e-6)
-    assert [i["center"] for i in model["inputs"]] == pytest.approx([fitted[i["feature"]].mean() for i in model["inputs"]])
-    recorded = dict(values(stored(spark, out, "pooled_metrics"), "phase", "rmse"))
+    assert [i["center"] for i in model["inputs"]] == pytest.approx(
+        [fitted[i["feature"]].mean() for i in model["inputs"]]
+    )
+    recorded = dict(values(stored(spark, out, "pooled_linear_metrics"), "phase", "rmse"))
     assert recorded == pytest.approx({phase: rmse(part) for phase, part in rows.groupby("phase")})
 
 
@@ -173,7 +178,8 @@ def log_loss(rows: pd.DataFrame, probability: str) -> float:
 def test_the_classifier_is_as_good_as_the_share_of_buys_after_such_a_day(spark, data_dir, out):
     sql = f"""
         WITH {FEATURES}, days AS (SELECT symbol, bar_date, (close_px > open_px) IS TRUE AS up FROM bars)
-        SELECT *, lead(CASE WHEN up THEN 'buy' ELSE 'sell' END) OVER ({BY_DATE}) AS label FROM days QUALIFY label IS NOT NULL
+        SELECT *, lead(CASE WHEN up THEN 'buy' ELSE 'sell' END) OVER ({BY_DATE}) AS label
+        FROM days QUALIFY label IS NOT NULL
     """
     result = training.train_action_classifier(spark, data_dir, out)
     rows = joined(result, duckdb_rows(data_dir, sql).to_pandas(), ["label"])
@@ -189,7 +195,7 @@ def test_the_classifier_is_as_good_as_the_share_of_buys_after_such_a_day(spark,
     examples = pooled.action_examples(*read_vendor_feeds(spark, data_dir), CUTOFF)
     reloaded = pooled.with_predicted_action(examples, ModelStore(spark, f"{out}/models").load("action_classifier"))
     assert_same_rows(reloaded.select(*result.columns), result)
-    recorded = dict(values(stored(spark, out, "action_metrics"), "phase", "log_loss"))
+    recorded = dict(values(stored(spark, out, "action_classifier_metrics"), "phase", "log_loss"))
     assert recorded == pytest.approx({phase: log_loss(part, "buy_probability") for phase, part in phases.items()})
 
 
@@ -205,7 +211,10 @@ def test_the_penalty_sweep_matches_the_normal_equations(spark, data_dir):
     for symbol, stock in next_close_examples(data_dir, 30).groupby("symbol"):
         phases = [stock[stock["phase"] == phase] for phase in ("training", "validation", "test")]
         errors = {
-            k: [rmse(part.assign(prediction=ridge_predictions(phases[0], part, BAR_FEATURES, 10.0**k))) for part in phases]
+            k: [
+                rmse(part.assign(prediction=ridge_predictions(phases[0], part, BAR_FEATURES, 10.0**k)))
+                for part in phases
+            ]
             for k in range(-4, 1)
         }
         chosen = min(errors, key=lambda k: (round(errors[k][1], 6), -k))
