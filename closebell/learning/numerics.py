@@ -29,10 +29,14 @@ class DenseModel:
 
     @classmethod
     def scaled_to(cls, features: Sequence[str], values: np.ndarray) -> "DenseModel":
-        """A model without layers yet, scaled by these rows. A constant input gets a spread of exactly 0."""
-        varies = values.min(axis=0) < values.max(axis=0)
-        spreads = np.where(varies, values.std(axis=0, ddof=min(1, len(values) - 1)), 0)
-        return cls(features, values.mean(axis=0), spreads, [])
+        """A model without layers yet, scaled by these rows.
+
+        An input that is constant, or so absurd that its spread overflows, gets a spread of 0 and plays no part.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            centers, spreads = values.mean(axis=0), values.std(axis=0, ddof=min(1, len(values) - 1))
+        usable = (values.min(axis=0) < values.max(axis=0)) & np.isfinite(spreads)
+        return cls(features, np.where(np.isfinite(centers), centers, 0), np.where(usable, spreads, 0), [])
 
     @classmethod
     def from_arrow(cls, inputs: pa.ListScalar, layers: pa.ListScalar) -> "DenseModel":

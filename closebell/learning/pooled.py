@@ -1,5 +1,6 @@
 """Models that MLlib fits over all stocks together."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -38,7 +39,10 @@ def fit_pooled_linear(training: DataFrame, features: tuple[str, ...]) -> dict |
     summary = training.agg(input_scaling(features), F.stddev_pop("label").alias("label_spread")).first()
     if summary.label_spread is None:
         return None
-    inputs = [scaling.asDict() for scaling in summary.inputs]
+    if not math.isfinite(summary.label_spread):
+        raise ValueError("Some training labels are too large for their squared errors to be computed")
+    unused = {"center": 0.0, "spread": 0.0}
+    inputs = [scaling.asDict() | ({} if math.isfinite(scaling.spread) else unused) for scaling in summary.inputs]
     # MLlib divides its penalty by the labels' spread.
     regression = LinearRegression(solver="normal", regParam=STABILIZING_PENALTY * summary.label_spread)
     fitted = regression.fit(training.select("label", _vector(inputs)))

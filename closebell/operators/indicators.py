@@ -113,4 +113,4 @@ def relative_strength(closes: np.ndarray, gains: Smoother, losses: Smoother, las
     changes = np.full(len(closes), np.nan)
     changes[present] = np.diff(closes[present], prepend=last_close)
     gain, loss = gains.advance(np.maximum(changes, 0)), losses.advance(np.maximum(-changes, 0))
-    return np.divide(100 * gain, gain + loss, out=np.full(len(closes), np.nan), where=gain + loss > 0)
+    return 100 * np.divide(gain, gain + loss, out=np.full(len(closes), np.nan), where=gain + loss > 0)

@@ -17,6 +17,13 @@ CATEGORY_COLUMNS = ("bar_date", "direction", "predicted_action")
 NO_CORRELATION = 1e-9
 PAIRS_PER_ROW = 5
 
+# The parts that numeric and category profiles share, for a column ``c`` with a sorted sample.
+_COUNTS = """
+    c.column_name as column_name, bigint(size(c.sample)) as n_values, c.n_rows - size(c.sample) as n_missing,
+    bigint(size(array_distinct(c.sample))) as n_distinct
+"""
+_RANGE = "get(c.sample, 0) as min_value, get(c.sample, size(c.sample) - 1) as max_value"
+
 
 def stored_log_summary(log: DataFrame) -> DataFrame:
     """Size, missing cells, repeats and degenerate columns of each log as stored, reruns included."""
@@ -86,12 +93,7 @@ def correlations(aligned: DataFrame) -> DataFrame:
     cells = ", ".join(f"{number}, {', '.join(chain(*block))}" for number, block in enumerate(blocks))
     cell_names = ", ".join(f"a{slot}, b{slot}" for slot in slots)
     stacked = aligned.selectExpr(*LOG_KEY, f"stack({len(blocks)}, {cells}) as (block, {cell_names})")
-
-    def moments(pair: str) -> str:
-        pearson = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair})))"
-        return f"struct(regr_count({pair}) as n_rows, {pearson} as pearson)"
-
-    per_slot = ", ".join(moments(f"a{slot}, b{slot}") for slot in slots)
+    per_slot = ", ".join(_pearson(f"a{slot}", f"b{slot}") for slot in slots)
     pairs = stacked.groupBy(*LOG_KEY, "block").agg(F.expr(f"posexplode(array({per_slot})) as (slot, pair)"))
     first, second = (", ".join(map(repr, names)) for names in zip(*chain(*blocks)))
     return pairs.selectExpr(
@@ -103,6 +105,14 @@ def correlations(aligned: DataFrame) -> DataFrame:
     )
 
 
+def _pearson(a: str, b: str) -> str:
+    """Aggregate SQL for the rows that have both values, and their correlation. Spark's own fails on a constant."""
+    paired = f"if({b} is null, null, {a})", f"if({a} is null, null, {b})"
+    both_vary = " and ".join(f"min({value}) < max({value})" for value in paired)
+    pearson = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b})))"
+    return f"struct(regr_count({a}, {b}) as n_rows, if({both_vary}, {pearson}, null) as pearson)"
+
+
 def _numeric_samples() -> Column:
     """Aggregate: every numeric column of a log as a sorted sample with its moments. Adding 0 turns -0.0 into 0.0."""
     samples = (
@@ -122,13 +132,6 @@ def _category_samples() -> Column:
     return F.expr(f"array({', '.join(samples)}) as category_samples")
 
 
-_COUNTS = """
-    c.column_name as column_name, bigint(size(c.sample)) as n_values, c.n_rows - size(c.sample) as n_missing,
-    bigint(size(array_distinct(c.sample))) as n_distinct
-"""
-_RANGE = "get(c.sample, 0) as min_value, get(c.sample, size(c.sample) - 1) as max_value"
-
-
 def _numeric_profiles() -> Column:
     quartiles = ", ".join(f"{quantile('c.sample', percent / 100)} as q{percent}" for percent in (25, 50, 75))
     return F.expr(
