@@ -67,7 +67,9 @@ def model_output() -> Column:
 
 def score_bars(models: DataFrame, features: DataFrame) -> DataFrame:
     """Give each well-formed model's ``prediction`` for the few given rows of its stock, keeping all inputs."""
-    paired = lookup(models.select("model_name", "team", "symbol", "inputs", "layers"), features, "symbol")
+    # The size of a file says little about the size of the weights in it, so they must not be broadcast by it.
+    weights = models.select("model_name", "team", "symbol", "inputs", "layers").hint("merge")
+    paired = lookup(weights, features, "symbol")
     return paired.withColumn("prediction", model_output()).drop("inputs", "layers")
 
 

@@ -23,8 +23,8 @@ RUN_COLUMNS = {
     "predictions": PREDICTIONS_TYPE,
 }
 
-# A network is close to a megabyte, and readers decode whole row groups of them at a time. Weights do not repeat.
-_WRITE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.enable.dictionary": False}
+# A decoded network is close to a megabyte, and readers decode a whole row group of them at a time.
+_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
 
 
 class ModelStore(Table):

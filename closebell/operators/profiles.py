@@ -134,11 +134,12 @@ def _category_samples() -> Column:
 
 def _numeric_profiles() -> Column:
     quartiles = ", ".join(f"{quantile('c.sample', percent / 100)} as q{percent}" for percent in (25, 50, 75))
+    is_constant = "size(c.sample) > 1 and c.sample[0] = c.sample[size(c.sample) - 1]"
     return F.expr(
         f"""
         transform(numeric_samples, c -> struct(
             {_COUNTS}, {longest_run("c.sample")}.value as most_common, {_RANGE},
-            c.mean_value as mean_value, c.std_value as std_value, {quartiles}))
+            c.mean_value as mean_value, if({is_constant}, 0, c.std_value) as std_value, {quartiles}))
         """
     )
 

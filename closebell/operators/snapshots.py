@@ -70,7 +70,8 @@ def restored_files(entries: DataFrame, contents: DataFrame) -> DataFrame:
     """The files that manifest entries stand for, with their bytes from the content store."""
     files = entries.where("kind = 'file'").selectExpr(*SNAPSHOT_KEY, "entry_path as file_path", "md5")
     missing = F.raise_error(F.format_string("The content store lacks %s, needed for %s", "md5", "file_path"))
-    found = files.join(contents.select("md5", "file_bytes"), "md5", "left")
+    # A store that is small on disk may hold very large, repetitive files, so it must not be broadcast by that size.
+    found = files.join(contents.select("md5", "file_bytes").hint("merge"), "md5", "left")
     return found.select(*SNAPSHOT_KEY, "file_path", "md5", F.coalesce("file_bytes", missing).alias("file_bytes"))
 
 

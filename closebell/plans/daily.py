@@ -17,7 +17,7 @@ from closebell.learning.store import ModelStore, deployed, read_models
 from closebell.operators.logs import DAY_KEY, as_log_entries
 from closebell.operators.profiles import log_reports
 from closebell.operators.signals import THRESHOLD
-from closebell.plans.ingest import publish_features
+from closebell.plans.ingest import Published, publish_features
 from closebell.plans.monitoring import report_table
 from closebell.plans.serving import open_log
 from closebell.plans.trading import PREDICTION_TYPES, Market, check_trade_settings, trade
@@ -43,9 +43,9 @@ def daily_production_job(
     took it, and the log's accuracy so far.
     """
     out = output_folder(spark, output_dir)
-    features, log = _ingest(spark, data_dir, out)
-    scores = _score_and_log(features, read_models(spark, data_dir, store_dir), log, out)
-    return _report(features, scores, log, out, run_at)
+    published, log = _ingest(spark, data_dir, out)
+    scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out)
+    return _report(published, scores, log, out, run_at)
 
 
 def feeds_to_orders_job(
@@ -63,12 +63,12 @@ def feeds_to_orders_job(
     run_at = as_utc(run_at or datetime.now(UTC))
     check_trade_settings(run_at.date(), threshold=threshold)
     out = output_folder(spark, output_dir)
-    features, log = _ingest(spark, data_dir, out)
-    scores = _score_and_log(features, read_models(spark, data_dir, store_dir), log, out)
+    published, log = _ingest(spark, data_dir, out)
+    scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out)
     orders, _ = run_together(
         spark,
         lambda: trade(Market(spark, data_dir, log.read()), out, run_at.date(), PREDICTION_TYPES, threshold),
-        lambda: _report(features, scores, log, out, run_at),
+        lambda: _report(published, scores, log, out, run_at),
     )
     return orders
 
@@ -95,34 +95,34 @@ def cold_start_job(
     if store.exists():
         served = deployed(store.read()).where(F.col("team") == team).select("symbol").distinct()
         feeds = [feed.join(served, "symbol", "left_anti") for feed in feeds]
-    features, log, _ = run_together(
+    published, log, _ = run_together(
         spark,
         lambda: publish_features(spark, data_dir, out),
         lambda: open_log(spark, out),
         lambda: train_stocks(*feeds, read_landed(spark, data_dir, "symbol_directory"), run, out),
     )
-    outcomes = _report(features, _score_and_log(features, store.read(), log, out), log, out, run_at)
+    outcomes = _report(published, _score_and_log(published, store.read(), log, out), log, out, run_at)
 
     status = F.when(F.isnull("model_name"), "no_model").when(F.col("pairs") > 0, "reported").otherwise("predicted")
-    published = _newest(features).select(*BAR_KEY).join(outcomes, list(BAR_KEY), "left").withColumn("status", status)
-    rejected = Table(spark, f"{out}/rejected_symbols").read().selectExpr(*BAR_KEY, "'rejected' as status")
-    stocks = published.unionByName(rejected, allowMissingColumns=True)
+    accepted = _newest(published).select(*BAR_KEY).join(outcomes, list(BAR_KEY), "left").withColumn("status", status)
+    rejected = published.rejected.read().selectExpr(*BAR_KEY, "'rejected' as status")
+    stocks = accepted.unionByName(rejected, allowMissingColumns=True)
     return stocks.select(*BAR_KEY, "status", "model_name", "prediction", "appended", "pairs", "mae", "mse")
 
 
-def _ingest(spark: SparkSession, data_dir: str, out: str) -> list[Table]:
-    """The feature table and the stored log, both brought up to date with what has landed."""
+def _ingest(spark: SparkSession, data_dir: str, out: str) -> tuple[Published, Table]:
+    """The published features and the stored log, both brought up to date with what has landed."""
     return run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out, data_dir))
 
 
-def _newest(features: Table) -> DataFrame:
+def _newest(published: Published) -> DataFrame:
     """The newest row of each stock that was just published. Closes are filled, so no other row lacks a next one."""
-    return features.read_last_write().where("next_close is null").select(*BAR_KEY, *BAR_FEATURES)
+    return published.features.read_last_write().where("next_close is null").select(*BAR_KEY, *BAR_FEATURES)
 
 
-def _score_and_log(features: Table, models: DataFrame, log: Table, out: str) -> Table:
+def _score_and_log(published: Published, models: DataFrame, log: Table, out: str) -> Table:
     """Score the newest bars into ``scores``, and append those whose day their log lacks."""
-    newest = _newest(features)
+    newest = _newest(published)
     recent = log.read().where(F.col("bar_date") >= newest.agg(F.min("bar_date")).scalar())
     logged = recent.select(*DAY_KEY).distinct().withColumn("logged", F.lit(True))
     scored = score_bars(deployed(models), newest).join(logged, list(DAY_KEY), "left")
@@ -132,11 +132,13 @@ def _score_and_log(features: Table, models: DataFrame, log: Table, out: str) ->
     return scores
 
 
-def _report(features: Table, scores: Table, log: Table, out: str, run_at: datetime | None) -> DataFrame:
+def _report(published: Published, scores: Table, log: Table, out: str, run_at: datetime | None) -> DataFrame:
     """Replace the reports of the scored logs, version the run's files, and put each score next to its accuracy."""
     spark, scored = log.spark, scores.read()
     reports = report_table(spark, out).upsert(log_reports(log.read().join(scored, list(LOG_KEY), "left_semi")))
-    record_written_files(spark, out, [features, scores, log, reports], "daily_run", as_utc(run_at or datetime.now(UTC)))
+    record_written_files(
+        spark, out, [*published, scores, log, reports], "daily_run", as_utc(run_at or datetime.now(UTC))
+    )
     return scored.join(reports.read_last_write(), list(LOG_KEY), "left").selectExpr(
         "model_name", "team", *BAR_KEY, "prediction", "appended", "coalesce(pairs, 0) as pairs", "mae", "mse"
     )

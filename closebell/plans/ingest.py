@@ -1,6 +1,7 @@
 """Jobs that turn the landed market-data feeds into stored bars and features."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from closebell.sources.exports import write_feature_files
 from closebell.sources.landed import read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_KEY, PRICES
 from closebell.sources.tables import Table
-from closebell.streaming.replay import arrival_slices
+from closebell.streaming.replay import arrival_slice
+
+
+class Published(NamedTuple):
+    """The tables that the ingest stage has written."""
+
+    features: Table
+    rejected: Table
+    quarantined: Table
 
 
 def publish_vendor_features(
@@ -27,24 +36,25 @@ def publish_vendor_features(
     Writes ``features``, where a rejected stock keeps its earlier copy, ``rejected_symbols`` and, for rows whose day
     cannot be read, ``quarantined_rows``. Returns the rows that this run published.
     """
-    return publish_features(spark, data_dir, output_folder(spark, output_dir), enforce_bounds).read_last_write()
+    published = publish_features(spark, data_dir, output_folder(spark, output_dir), enforce_bounds)
+    return published.features.read_last_write()
 
 
-def publish_features(spark: SparkSession, data_dir: str, out: str, enforce_bounds: bool = True) -> Table:
-    """The ingest stage that several jobs share; returns the feature table after writing to it."""
+def publish_features(spark: SparkSession, data_dir: str, out: str, enforce_bounds: bool = True) -> Published:
+    """The ingest stage that several jobs share."""
     bars, indicators = read_vendor_feeds(spark, data_dir)
     accepted = gate.with_stock_verdict(vendor_features(bars, indicators), enforce_bounds).where("accepted")
     named = with_company(accepted, read_landed(spark, data_dir, "symbol_directory", optional=True))
     rows = named.select("symbol", "company", "bar_date", *FEATURE_COLUMNS).sortWithinPartitions(*BAR_KEY)
     rejected = gate.with_verdict(feeds.newest_vendor_bars(bars), enforce_bounds).where("not accepted")
-    features = Table(spark, f"{out}/features", ["symbol"])
-    run_together(
+    undated = feeds.undated_rows(bars=bars, indicators=indicators)
+    tables = run_together(
         spark,
-        lambda: features.upsert(rows),
+        lambda: Table(spark, f"{out}/features", ["symbol"]).upsert(rows),
         lambda: Table(spark, f"{out}/rejected_symbols").overwrite(rejected.select(*BAR_KEY, "reason", "zero_column")),
-        lambda: Table(spark, f"{out}/quarantined_rows").overwrite(feeds.undated_rows(bars=bars, indicators=indicators)),
+        lambda: Table(spark, f"{out}/quarantined_rows").overwrite(undated),
     )
-    return features
+    return Published(*tables)
 
 
 def extract_training_history(
@@ -125,8 +135,10 @@ def upsert_vendor_bars(spark: SparkSession, data_dir: str, output_dir: str | Non
     backfill keeps its progress, and a fetch that was applied before changes nothing.
     """
     table = Table(spark, f"{output_folder(spark, output_dir)}/bars", BAR_KEY)
-    for fetches in arrival_slices(read_landed(spark, data_dir, "vendor_bars"), "fetched_at", merges):
-        table.upsert(feeds.bar_revisions(fetches, table.read() if table.exists() else None))
+    fetches = read_landed(spark, data_dir, "vendor_bars")
+    step = arrival_slice(fetches, "fetched_at", merges)
+    for number in range(merges):
+        table.upsert(feeds.bar_revisions(fetches.where(step == number), table.read() if table.exists() else None))
     return table.read()
 
 

@@ -67,14 +67,17 @@ def trade_job(
     run_date: date | None = None,
     prediction_types: tuple[str, ...] = PREDICTION_TYPES,
     threshold: float = THRESHOLD,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Plan the orders of all accounts of the given prediction types, each by the policy of its type.
 
     Besides ``orders`` it writes the forecasts that were acted on to ``prediction_maps``, and accounts whose type is
-    not a known one to ``untyped_accounts``.
+    not a known one to ``untyped_accounts``. ``log_dir`` names another folder to take the prediction log from, such as
+    the weekday run's output folder.
     """
     check_trade_settings(run_date, prediction_types, threshold)
-    return trade(Market(spark, data_dir), output_folder(spark, output_dir), run_date, prediction_types, threshold)
+    market = Market(spark, data_dir, read_landed(spark, log_dir or data_dir, "prediction_log"))
+    return trade(market, output_folder(spark, output_dir), run_date, prediction_types, threshold)
 
 
 def trade_job_regression(
@@ -140,21 +143,20 @@ def trade(
 ) -> DataFrame:
     """The trading stage that several jobs share."""
     untyped = market.broker_accounts.where(f"(prediction_type in {PREDICTION_TYPES}) is not true")
-    with cached(market.forecasts), cached(market.prices):
-        plans = {}
-        if "regression" in prediction_types:
-            accounts = market.accounts("regression")
-            plans["regression"] = orders.rotation_orders(accounts, market.held, market.returns, threshold)
-        if "classification" in prediction_types:
-            accounts = market.accounts("classification")
-            plans["classification"] = orders.class_orders(accounts, market.held, market.forecasts, market.prices)
-        recorded, *_ = run_together(
+    with cached(market.forecasts) as forecasts, cached(market.prices) as prices:
+        # Filling both caches first lets Spark plan the policies' joins by true sizes.
+        run_together(
             market.spark,
-            lambda: _record(plans, out, run_date),
-            lambda: write_prediction_maps(market.forecasts, f"{out}/prediction_maps"),
+            prices.count,
+            lambda: write_prediction_maps(forecasts, f"{out}/prediction_maps"),
             lambda: Table(market.spark, f"{out}/untyped_accounts").overwrite(untyped),
         )
-    return recorded.drop("overspent")
+        policies = {
+            "regression": lambda accounts: orders.rotation_orders(accounts, market.held, market.returns, threshold),
+            "classification": lambda accounts: orders.class_orders(accounts, market.held, forecasts, prices),
+        }
+        plans = {name: policies[name](market.accounts(name)) for name in prediction_types}
+        return _record(plans, out, run_date).drop("overspent")
 
 
 def export_prediction_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -68,8 +68,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     """Submit independent Spark actions at once, so that small writes fill the gaps that large ones leave."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    return tuple(action.result() for action in running)

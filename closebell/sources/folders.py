@@ -1,4 +1,4 @@
-"""Folders on any file system that Hadoop can reach."""
+"""Folders on any file system that Hadoop can reach. This is the only module that calls into the JVM directly."""
 
 from collections.abc import Iterator
 from contextlib import closing
@@ -12,14 +12,19 @@ from closebell.session import task_count
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    matches = _file_system(spark, pattern).globStatus(_path(spark, pattern))
+    return sorted(status.getPath().toString() for status in matches or ())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    _file_system(spark, folder).mkdirs(_path(spark, folder))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new place, where nothing exists yet."""
+    if not _file_system(spark, source).rename(_path(spark, source), _path(spark, target)):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def parquet_columns(rows: DataFrame) -> list[str] | None:
@@ -27,12 +32,10 @@ def parquet_columns(rows: DataFrame) -> list[str] | None:
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     if not len(files):
         return None
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    first = parquet.util.HadoopInputFile.fromPath(
-        spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0])), spark._jsc.hadoopConfiguration()
-    )
-    with closing(parquet.ParquetFileReader.open(first)) as reader:
-        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    first = _path(spark, _java_class(spark, "java.net.URI")(files[0]))
+    file_reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(file_reader.open(spark._jsc.hadoopConfiguration(), first)) as file:
+        return [field.getName() for field in file.getFileMetaData().getSchema().getFields().toArray()]
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +44,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's own file sources pass over empty files and names that begin with a dot or an underscore, which a faithful
     snapshot needs. So only the names are listed here, and the executors read the contents through Arrow.
     """
-    hadoop_fs, path = _resolve(spark, folder)
-    uri = hadoop_fs.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-    file_system, root = arrow_fs.FileSystem.from_uri(uri)
+    uri = _file_system(spark, folder).makeQualified(_path(spark, folder)).toUri().toASCIIString()
+    file_system, root = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     listing = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
     names = [(entry.path[len(root) + 1 :],) for entry in listing if entry.is_file]
 
@@ -57,6 +59,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read_files, "file_path string, file_bytes binary")
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _path(spark: SparkSession, location):
+    return _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+
+
+def _file_system(spark: SparkSession, location: str):
+    return _path(spark, location).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.sources.folders import make_folder, matching_paths, parquet_columns, read_folder
+from closebell.sources.folders import matching_paths, parquet_columns, read_folder
 from closebell.sources.schemas import SCHEMAS, ddl
+from closebell.sources.tables import Table
 
 # A text batch that does not fit its schema fails the read instead of turning into nulls.
 FORMAT_OPTIONS = {
@@ -20,11 +21,13 @@ def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool =
     """Read a table with its declared schema. An ``optional`` table that has not landed is empty.
 
     It may lie in ``<table>.parquet``, ``<table>.csv`` and ``<table>.json``, each a file or a folder of batches; all
-    that exist are read together.
+    that exist are read together. Without any, it is the table of that name that jobs have stored in the folder.
     """
     paths = matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
     if paths:
         return reduce(DataFrame.union, (read_batches(spark, table, [path], path.rpartition(".")[2]) for path in paths))
+    if (stored := Table(spark, f"{data_dir}/{table}")).exists():
+        return stored.read().select(*SCHEMAS[table])
     if optional:
         return no_rows(spark, table)
     raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or {table}.json")
@@ -52,9 +55,11 @@ def read_batches(spark: SparkSession, table: str, paths: list[str], file_format:
 
 
 def stream_landed(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Follow a folder in which batches of a table arrive."""
-    make_folder(spark, inbox)
-    return spark.readStream.load(inbox, format=file_format, schema=ddl(SCHEMAS[table]), **FORMAT_OPTIONS[file_format])
+    """Follow a folder in which batches of a table arrive, as files or as folders of files."""
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).options(
+        recursiveFileLookup=True, **FORMAT_OPTIONS[file_format]
+    )
+    return reader.load(inbox, file_format)
 
 
 def read_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,15 @@
 """Starting streams, and feeding stored history through them in the order of its arrival."""
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+import uuid
+from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closebell.sources.folders import matching_paths
-from closebell.sources.landed import read_batches, read_landed, stream_landed
+from closebell.sources.folders import make_folder, matching_paths, move_folder
+from closebell.sources.landed import no_rows, read_batches, read_landed, stream_landed
 
 BACKFILL_BATCHES = 3
 
@@ -19,17 +20,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def arrival_slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut all rows into up to ``count`` consecutive slices of similar size. Rows equal in ``order`` stay together."""
+def arrival_slice(rows: DataFrame, order: str, count: int) -> Column:
+    """Each row's number among ``count`` consecutive slices of similar size, from 0.
+
+    Rows that are equal in ``order``, a timestamp or a number, stay together, so a slice may be empty.
+    """
     if count < 1:
         raise ValueError(f"Rows cannot be cut into {count} slices")
     position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-    starts = rows.agg(F.percentile_approx(position, [part / count for part in range(count)])).first()[0]
-    cuts = sorted(set(starts or ()))[1:]
-    if not cuts:
-        return [rows]
-    between = [(position >= low) & (position < high) for low, high in pairwise(cuts)]
-    return [rows.where(part) for part in (position < cuts[0], *between, position >= cuts[-1])]
+    starts = rows.agg(F.percentile_approx(position, [part / count for part in range(count)])).first()[0] or []
+    return sum(((position >= cut).cast("int") for cut in starts[1:]), F.lit(0))
 
 
 def backfill(
@@ -43,22 +43,33 @@ def backfill(
 ) -> None:
     """Land a table in an inbox slice by slice, and resume the consumers from their checkpoints after each slice.
 
-    A slice is as many files as Spark writes in parallel, and is complete before a consumer looks. Rows that are in the
-    inbox already are not landed again, so a backfill can be resumed or repeated.
+    All slices are staged by one parallel write, and each then enters the inbox whole. Rows that are in the inbox
+    already are not landed again, so a backfill can be resumed or repeated.
     """
+    make_folder(spark, inbox)
     arrivals = stream_landed(spark, inbox, table)
-    pending = read_landed(spark, data_dir, table)
-    if matching_paths(spark, f"{inbox}/*.parquet"):
-        pending = pending.exceptAll(read_batches(spark, table, [inbox]))
-    for rows in arrival_slices(pending, order, batches):
-        rows.write.parquet(inbox, mode="append")
-        _finish([consume(arrivals) for consume in consumers])
 
+    def consume() -> None:
+        with ExitStack() as running:
+            queries = []
+            for consumer in consumers:
+                queries.append(consumer(arrivals))
+                running.callback(queries[-1].stop)
+            for query in queries:
+                query.awaitTermination()
+
+    pending = read_landed(spark, data_dir, table)
+    if landed := matching_paths(spark, f"{inbox}/*"):
+        pending = pending.exceptAll(read_batches(spark, table, landed))
+    name = uuid.uuid4().hex
+    staging = f"{inbox}-staging/{name}"
+    pending.withColumn("slice", arrival_slice(pending, order, batches)).write.parquet(staging, partitionBy="slice")
 
-def _finish(queries: Sequence[StreamingQuery]) -> None:
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    slices = [number for number in range(batches) if matching_paths(spark, f"{staging}/slice={number}")]
+    for number in slices:
+        move_folder(spark, f"{staging}/slice={number}", f"{inbox}/{name}-{number}")
+        consume()
+    if not slices:
+        # An empty batch lets the consumers finish what an earlier backfill landed, or create their empty tables.
+        no_rows(spark, table).write.parquet(f"{inbox}/{name}-empty")
+        consume()

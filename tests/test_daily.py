@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from closebell.plans import daily, monitoring, serving
+from closebell.plans import daily, monitoring, serving, trading
 from closebell.sources.schemas import LOG_KEY
 from closebell.sources.tables import Table
 from tests.rows import broker_bar, close_plus, day, fetch, instant, land, log_entry, response, stored, values
@@ -52,6 +52,13 @@ def test_the_weekday_run_appends_once_and_versions_what_it_wrote(spark, evening,
         assert (file["md5"], file["size_bytes"]) == (hashlib.md5(content).hexdigest(), len(content))
 
 
+def test_monitoring_and_trading_can_follow_the_stored_log(spark, evening, out):
+    daily.daily_production_job(spark, evening, out)
+    assert values(monitoring.error_series(spark, out), "bar_date", "error") == [(day(1), -3.0)]
+    orders = trading.trade_job(spark, evening, prediction_types=("regression",), log_dir=out)
+    assert values(orders, "seq", "side", "symbol") == [(1, "sell", "B"), (2, "buy", "A")]
+
+
 def test_the_whole_evening_survives_a_stop_at_every_stage(spark, evening, out, monkeypatch):
     commit = Table._commit
     for stage in ("features", "scores", "reports", "manifest"):

@@ -20,6 +20,11 @@ STREAMS = {
 }
 
 
+@pytest.fixture
+def inbox(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("inbox"))
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stop_between_writing_and_checkpointing_loses_and_repeats_nothing(spark, awkward_dir, out, monkeypatch, job):
     module, starter, table_name = STREAMS[job]
@@ -53,8 +58,7 @@ def test_a_stock_with_more_deliveries_than_one_arrow_batch(spark, tmp_path):
     assert_same_rows(result, duckdb_rows(data_dir, indicators_sql.STREAM_INDICATORS))
 
 
-def test_published_bars_are_current_after_every_fetch(spark, tmp_path, out):
-    inbox = str(tmp_path / "inbox")
+def test_published_bars_are_current_after_every_fetch(spark, inbox, out):
     arrivals = stream_landed(spark, inbox, "vendor_bars", "json")
     rejected = [*fetch("A", [4.0, 0.0], 3), vendor_bar("A", 0, fetched=4, day_text="soon")]
     held_up = fetch("A", [8.0], 1)
@@ -71,8 +75,7 @@ def test_published_bars_are_current_after_every_fetch(spark, tmp_path, out):
     ) == ["no_valid_day", "zero_price"]
 
 
-def test_a_running_stream_keeps_the_forecast_against_retries_and_late_answers(spark, tmp_path, out):
-    inbox = str(tmp_path / "inbox")
+def test_a_running_stream_keeps_the_forecast_against_retries_and_late_answers(spark, inbox, out):
     arrivals = stream_landed(spark, inbox, "model_responses")
     queries = [
         start(arrivals, out, "100 milliseconds")
@@ -102,7 +105,8 @@ def test_a_repeated_backfill_counts_nothing_twice(spark, awkward_dir, out):
 
 def test_slices_cover_all_rows_and_keep_a_fetch_together(spark):
     bars = frame(spark, "vendor_bars", [bar for fetched in range(6) for bar in fetch("A", [1.0] * 10, fetched)])
-    slices = [values(rows, "fetched_at") for rows in replay.arrival_slices(bars, "fetched_at", 3)]
-    assert len(slices) == 3
+    number = replay.arrival_slice(bars, "fetched_at", 3)
+    slices = [values(bars.where(number == wanted), "fetched_at") for wanted in range(3)]
+    assert all(slices)
     assert sum(slices, []) == values(bars, "fetched_at")
     assert all(len(part) % 10 == 0 for part in slices)
