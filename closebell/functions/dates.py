@@ -38,6 +38,7 @@ def offset_date(day: str, days: int, cap: str) -> Column:
     return F.least(F.date_add(day, days), cap)
 
 
-def as_utc(instant: datetime) -> datetime:
-    """A job parameter as a UTC instant; one without a zone is taken to be in UTC already."""
+def as_utc(instant: datetime | None) -> datetime:
+    """A job's time parameter as a UTC instant, now if there is none. One without a zone is taken to be in UTC."""
+    instant = instant or datetime.now(UTC)
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)

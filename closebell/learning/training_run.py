@@ -51,11 +51,17 @@ class TrainingRun:
 
 
 def train_stocks(
-    vendor_bars: DataFrame, vendor_indicators: DataFrame, directory: DataFrame, run: TrainingRun, out: str
+    vendor_bars: DataFrame,
+    vendor_indicators: DataFrame,
+    directory: DataFrame,
+    run: TrainingRun,
+    out: str,
+    keep_deployed: bool = False,
 ) -> DataFrame:
     """Fit, store and record one model per stock, and return the prediction for every example.
 
-    A stock that the directory does not list goes by its symbol, so that its model's name is its own.
+    A stock that the directory does not list goes by its symbol, so that its model's name is its own. With
+    ``keep_deployed``, a stock for which the team has a model in use gets no new one.
     """
     spark = vendor_bars.sparkSession
     newest, stocks = vendor_bars.selectExpr("unix_seconds(max(fetched_at))", "approx_count_distinct(symbol)").first()
@@ -64,6 +70,12 @@ def train_stocks(
     named = bars.join(directory, "symbol", "left").withColumn("company", F.coalesce("company", "symbol"))
 
     store = ModelStore(spark, f"{out}/models")
+    if store.exists():
+        is_done = F.col("run_id") == run.run_id()
+        if keep_deployed:
+            is_done |= F.col("serving") & (F.col("team") == run.team)
+        done = store.read().where(is_done & F.col("well_formed")).select("symbol").distinct()
+        named = named.join(done, "symbol", "left_anti")
     run_together(
         spark,
         lambda: _fit_and_save(named, store, run, commits=max(1, math.ceil(stocks / STOCKS_PER_COMMIT))),
@@ -89,10 +101,7 @@ def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
 
 
 def _fit_and_save(bars: DataFrame, store: ModelStore, run: TrainingRun, commits: int) -> None:
-    """Fit the stocks that this run has not finished yet. A large run commits in parts, so a stop loses only one."""
-    if store.exists():
-        finished = store.read().where((F.col("run_id") == run.run_id()) & F.col("well_formed"))
-        bars = bars.join(finished, "symbol", "left_anti")
+    """Fit all given stocks. A large run commits them in parts, so that a stop loses only the part under way."""
     record = {
         "run_id": run.run_id(),
         "team": F.lit(run.team),

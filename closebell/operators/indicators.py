@@ -1,16 +1,16 @@
 """Technical indicators over each stock's closes. Periods count bars, not calendar days."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from closebell.operators.recurrences import Recurrences
 from closebell.operators.series import in_date_order
 
 AVERAGE_PERIOD = 10
@@ -39,78 +39,25 @@ def with_smoothed(
     """Add any of ``ema``, ``dema``, ``ema_seeded``, ``dema_seeded`` and Wilder's ``rsi``.
 
     The plain averages start at the first close, the seeded ones at the mean of the first ``span``. A bar without a
-    close gets null and is skipped. Each value depends on the one before, which no window function can express, so a
-    stock's days pass through Arrow once for all requested columns.
+    close gets null and is skipped. No window function can express these recurrences, so the sorted bars stream through
+    Arrow once for all requested columns, and only the current stock's few numbers of state are held.
     """
-    wanted = set(columns)
-    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in columns)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def add_columns(stock: pa.Table) -> pa.Table:
-        stock = stock.sort_by("bar_date")
-        closes = stock["close_px"].to_numpy()
-        values = {}
-        for suffix, warm_up in (("", 1), ("_seeded", span)):
-            if wanted & {f"ema{suffix}", f"dema{suffix}"}:
-                averages = Smoother.exponential(span, warm_up), Smoother.exponential(span, warm_up)
-                values[f"ema{suffix}"], values[f"dema{suffix}"] = double_exponential(closes, *averages)
-        if "rsi" in wanted:
-            values["rsi"] = relative_strength(closes, Smoother.wilder(rsi_period), Smoother.wilder(rsi_period))
-        for name in columns:
-            stock = stock.append_column(name, pa.array(values[name], from_pandas=True))
-        return stock if stock.schema == arrow_schema else stock.cast(arrow_schema)
-
-    return bars.groupBy("symbol").applyInArrow(add_columns, schema)
-
-
-@dataclass
-class Smoother:
-    """An average that starts as the mean of ``warm_up`` values and then moves ``rate`` of the way to each new one.
-
-    ``seen`` and ``level`` are its whole state, so a stream can carry on where a batch ended. While it warms up,
-    ``level`` is the sum so far.
-    """
-
-    rate: float
-    warm_up: int
-    seen: int = 0
-    level: float = 0.0
+    new_stock = partial(Recurrences, columns, span, rsi_period)
+
+    def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, recurrences = None, new_stock()
+        for batch in batches:
+            runs = pc.run_end_encode(batch["symbol"])
+            closes = np.split(batch["close_px"].to_numpy(zero_copy_only=False), runs.run_ends.to_numpy())
+            parts = []
+            for symbol, stock_closes in zip(runs.values.tolist(), closes):
+                if symbol != current:
+                    current, recurrences = symbol, new_stock()
+                parts.append(recurrences.advance(stock_closes))
+            for name in columns:
+                values = np.concatenate([part[name] for part in parts])
+                batch = batch.append_column(name, pa.array(values, mask=np.isnan(values)))
+            yield batch
 
-    @classmethod
-    def exponential(cls, span: int, warm_up: int = 1) -> "Smoother":
-        return cls(2 / (span + 1), warm_up)
-
-    @classmethod
-    def wilder(cls, period: int) -> "Smoother":
-        return cls(1 / period, period)
-
-    def advance(self, values: np.ndarray) -> np.ndarray:
-        """The average after each value; NaN while warming up and for NaN values, which are skipped."""
-        averages = np.full(len(values), np.nan)
-        present = np.flatnonzero(~np.isnan(values))
-        needed = max(self.warm_up - self.seen, 0)
-        warming, moving = present[:needed], present[needed:]
-        for value in values[warming].tolist():
-            self.level += value
-        if needed and len(warming) == needed:
-            averages[warming[-1]] = self.level = self.level / self.warm_up
-        rate = self.rate
-        levels = list(accumulate(values[moving].tolist(), lambda at, x: at + rate * (x - at), initial=self.level))
-        averages[moving] = levels[1:]
-        self.seen, self.level = self.seen + len(present), levels[-1]
-        return averages
-
-
-def double_exponential(closes: np.ndarray, inner: Smoother, outer: Smoother) -> tuple[np.ndarray, np.ndarray]:
-    """The exponential average of the closes, and twice that average minus its own average."""
-    ema = inner.advance(closes)
-    return ema, 2 * ema - outer.advance(ema)
-
-
-def relative_strength(closes: np.ndarray, gains: Smoother, losses: Smoother, last_close: float = np.nan) -> np.ndarray:
-    """The smoothed gain as a percentage of smoothed gain plus loss; NaN while neither has occurred."""
-    present = ~np.isnan(closes)
-    changes = np.full(len(closes), np.nan)
-    changes[present] = np.diff(closes[present], prepend=last_close)
-    gain, loss = gains.advance(np.maximum(changes, 0)), losses.advance(np.maximum(-changes, 0))
-    return 100 * np.divide(gain, gain + loss, out=np.full(len(closes), np.nan), where=gain + loss > 0)
+    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in columns)])
+    return bars.repartition("symbol").sortWithinPartitions("symbol", "bar_date").mapInArrow(add_columns, schema)

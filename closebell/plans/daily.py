@@ -4,7 +4,7 @@ Each stage commits to a table that the next one reads, which cuts the lineage th
 keys or skips those that are stored, so a run that stopped anywhere is finished by starting it again.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from closebell.functions.dates import as_utc
 from closebell.learning.examples import CUTOFF
 from closebell.learning.scoring import score_bars
 from closebell.learning.spec import load_spec
-from closebell.learning.store import ModelStore, deployed, read_models
+from closebell.learning.store import deployed, read_models
+from closebell.learning.training_run import DEFAULT_TEAM, TrainingRun, train_stocks
 from closebell.operators.logs import DAY_KEY, as_log_entries
 from closebell.operators.profiles import log_reports
 from closebell.operators.signals import THRESHOLD
@@ -21,7 +22,6 @@ from closebell.plans.ingest import Published, publish_features
 from closebell.plans.monitoring import report_table
 from closebell.plans.serving import open_log
 from closebell.plans.trading import PREDICTION_TYPES, Market, check_trade_settings, trade
-from closebell.plans.training import DEFAULT_TEAM, TrainingRun, train_stocks
 from closebell.plans.versioning import record_written_files
 from closebell.session import output_folder, run_together
 from closebell.sources.landed import read_landed, read_vendor_feeds
@@ -42,7 +42,7 @@ def daily_production_job(
     the new files to ``manifest`` under ``run_at``. Returns one row per scored model: its forecast, whether the log
     took it, and the log's accuracy so far.
     """
-    out = output_folder(spark, output_dir)
+    out, run_at = output_folder(spark, output_dir), as_utc(run_at)
     published, log = _ingest(spark, data_dir, out)
     scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out)
     return _report(published, scores, log, out, run_at)
@@ -60,9 +60,8 @@ def feeds_to_orders_job(
 
     Trading reads the stored log, so it acts on the forecasts just made. Returns the orders of ``run_at``'s UTC date.
     """
-    run_at = as_utc(run_at or datetime.now(UTC))
+    out, run_at = output_folder(spark, output_dir), as_utc(run_at)
     check_trade_settings(run_at.date(), threshold=threshold)
-    out = output_folder(spark, output_dir)
     published, log = _ingest(spark, data_dir, out)
     scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out)
     orders, _ = run_together(
@@ -88,20 +87,17 @@ def cold_start_job(
     report on its second day. Returns one row per stock with a ``status``: ``rejected`` by the gate, ``no_model`` for
     want of history, ``predicted``, or ``reported``.
     """
-    out = output_folder(spark, output_dir)
+    out, run_at = output_folder(spark, output_dir), as_utc(run_at)
     run = TrainingRun(load_spec(spec), team, cutoff, deploy=True)
-    store = ModelStore(spark, f"{out}/models")
-    feeds = read_vendor_feeds(spark, data_dir)
-    if store.exists():
-        served = deployed(store.read()).where(F.col("team") == team).select("symbol").distinct()
-        feeds = [feed.join(served, "symbol", "left_anti") for feed in feeds]
+    directory = read_landed(spark, data_dir, "symbol_directory", optional=True)
     published, log, _ = run_together(
         spark,
         lambda: publish_features(spark, data_dir, out),
         lambda: open_log(spark, out),
-        lambda: train_stocks(*feeds, read_landed(spark, data_dir, "symbol_directory"), run, out),
+        lambda: train_stocks(*read_vendor_feeds(spark, data_dir), directory, run, out, keep_deployed=True),
     )
-    outcomes = _report(published, _score_and_log(published, store.read(), log, out), log, out, run_at)
+    scores = _score_and_log(published, read_models(spark, data_dir, f"{out}/models"), log, out)
+    outcomes = _report(published, scores, log, out, run_at)
 
     status = F.when(F.isnull("model_name"), "no_model").when(F.col("pairs") > 0, "reported").otherwise("predicted")
     accepted = _newest(published).select(*BAR_KEY).join(outcomes, list(BAR_KEY), "left").withColumn("status", status)
@@ -132,13 +128,11 @@ def _score_and_log(published: Published, models: DataFrame, log: Table, out: str
     return scores
 
 
-def _report(published: Published, scores: Table, log: Table, out: str, run_at: datetime | None) -> DataFrame:
+def _report(published: Published, scores: Table, log: Table, out: str, run_at: datetime) -> DataFrame:
     """Replace the reports of the scored logs, version the run's files, and put each score next to its accuracy."""
     spark, scored = log.spark, scores.read()
     reports = report_table(spark, out).upsert(log_reports(log.read().join(scored, list(LOG_KEY), "left_semi")))
-    record_written_files(
-        spark, out, [*published, scores, log, reports], "daily_run", as_utc(run_at or datetime.now(UTC))
-    )
+    record_written_files(spark, out, [*published, scores, log, reports], "daily_run", run_at)
     return scored.join(reports.read_last_write(), list(LOG_KEY), "left").selectExpr(
         "model_name", "team", *BAR_KEY, "prediction", "appended", "coalesce(pairs, 0) as pairs", "mae", "mse"
     )

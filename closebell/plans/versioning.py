@@ -5,7 +5,7 @@ workspace is the folder's name.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +103,6 @@ def _hashed_files(
         return snapshots.with_hashes(read_landed(spark, data_dir, "snapshot_files"))
     snapshot = {
         "workspace": F.lit(folder.rstrip("/").rpartition("/")[2]),
-        "snapshot_at": F.lit(as_utc(snapshot_at or datetime.now(UTC))),
+        "snapshot_at": F.lit(as_utc(snapshot_at)),
     }
     return snapshots.with_hashes(read_folder(spark, folder).withColumns(snapshot))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from closebell.sources.commits import APPEND, FULL, UPSERT, live_commits, write_commit
 
-UPSERTS_BEFORE_REWRITE = 16
+UPSERTS_BEFORE_COMPACTION = 16
 
 
 class Table:
@@ -79,13 +79,17 @@ class Table:
     def upsert(self, rows: DataFrame) -> "Table":
         """Replace all rows of the keys that occur in ``rows`` and keep the others.
 
-        Every so often the table is first rewritten without its replaced rows, so that reads do not keep slowing down.
+        Every so often the table is first compacted, so that reads do not keep slowing down.
         """
         commits = live_commits(self.spark, self.path)
-        if sum(commit.endswith(UPSERT) for commit in commits) >= UPSERTS_BEFORE_REWRITE:
-            self.overwrite(self.read())
+        if sum(commit.endswith(UPSERT) for commit in commits) >= UPSERTS_BEFORE_COMPACTION:
+            self.compact()
         return self._commit(rows, UPSERT if commits else FULL)
 
+    def compact(self) -> "Table":
+        """Rewrite the table as one commit, without replaced rows. Worth doing after thousands of small appends."""
+        return self.overwrite(self.read())
+
     def _commit(self, rows: DataFrame, kind: str) -> "Table":
         writer = rows.write.format("parquet").partitionBy(self._partition_by).options(**self._write_options)
         self.written.append(write_commit(self.spark, writer, self.path, kind))

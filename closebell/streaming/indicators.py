@@ -14,7 +14,8 @@ from pyspark.sql.streaming.state import GroupState
 from closebell.functions.dates import utc_date
 from closebell.functions.numbers import finite
 from closebell.operators.features import recommendation
-from closebell.operators.indicators import AVERAGE_PERIOD, RSI_PERIOD, Smoother, double_exponential, relative_strength
+from closebell.operators.indicators import AVERAGE_PERIOD, RSI_PERIOD
+from closebell.operators.recurrences import Recurrences
 from closebell.operators.series import latest_rows
 from closebell.session import cached, output_folder
 from closebell.sources.schemas import INDICATORS
@@ -23,7 +24,6 @@ from closebell.streaming.replay import BACKFILL_BATCHES, backfill, start
 
 DELIVERY_KEY = ("symbol", "bar_ts", "received_at")
 
-_STATE = "last_day int, recent_closes array<double>, last_close double, seen array<bigint>, levels array<double>"
 _SCREENED = """symbol string, bar_micros bigint, received_micros bigint, day int, open_px double, close_px double,
                on_time boolean"""
 _UPDATES = f"{_SCREENED}, sma double, ema double, dema double, rsi double"
@@ -60,7 +60,8 @@ def start_indicators(broker_bars: DataFrame, out: str, every: str | None = None)
     screened = arrivals.mapInArrow(_screen, _SCREENED).selectExpr(
         "*", "if(on_time, symbol, '') as stock", f"if(on_time, {_STATEFUL_LANE}, spark_partition_id()) as lane"
     )
-    updates = screened.groupBy("stock", "lane").applyInPandasWithState(_update, _UPDATES, _STATE, "append", "NoTimeout")
+    lanes = screened.groupBy("stock", "lane")
+    updates = lanes.applyInPandasWithState(_update, _UPDATES, _Stock.STATE, "append", "NoTimeout")
     table = _table(broker_bars.sparkSession, out)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -104,50 +105,55 @@ def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield deliveries.append_column("on_time", pa.array(on_time))
 
 
-def _updates(deliveries: pd.DataFrame, **computed) -> pd.DataFrame:
-    """Output rows: late ones, unless their indicators are given."""
-    given = {name: deliveries[name].to_numpy() for name in deliveries.columns.drop(["stock", "lane"])}
-    return pd.DataFrame(given | dict.fromkeys(INDICATORS, np.nan) | computed | {"on_time": bool(computed)})
+class _Stock:
+    """What the stream remembers of a stock between batches."""
+
+    STATE = "last_day int, recent_closes array<double>, last_close double, seen array<bigint>, levels array<double>"
+
+    def __init__(self, saved: tuple | None):
+        self.last_day, self.recent_closes = -np.inf, [np.nan] * (AVERAGE_PERIOD - 1)
+        self.recurrences = Recurrences(["ema", "dema", "rsi"], AVERAGE_PERIOD, RSI_PERIOD)
+        if saved:
+            self.last_day, self.recent_closes, self.recurrences.last_close, seen, levels = saved
+            for smoother, count, level in zip(self.recurrences.smoothers, seen, levels):
+                smoother.seen, smoother.level = count, level
+
+    def advance(self, bars: pd.DataFrame) -> dict[str, np.ndarray]:
+        """The indicators after each of the next on-time bars."""
+        closes = bars["close_px"].to_numpy(float)
+        windows = sliding_window_view(np.append(self.recent_closes, closes), AVERAGE_PERIOD)
+        self.last_day, self.recent_closes = int(bars["day"].iloc[-1]), windows[-1, 1:].tolist()
+        return {"sma": windows.mean(axis=1)} | self.recurrences.advance(closes)
+
+    def save(self) -> tuple:
+        smoothers = self.recurrences.smoothers
+        seen, levels = [smoother.seen for smoother in smoothers], [smoother.level for smoother in smoothers]
+        return self.last_day, self.recent_closes, self.recurrences.last_close, seen, levels
 
 
 def _update(key: tuple[str, int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in one batch of a stock's deliveries. Late ones leave at once, so at most one row per day is held back."""
     if key[1] != _STATEFUL_LANE:
-        yield from map(_updates, chunks)
+        yield from map(_late, chunks)
         return
-
-    averages = [Smoother.exponential(AVERAGE_PERIOD), Smoother.exponential(AVERAGE_PERIOD)]
-    strengths = [Smoother.wilder(RSI_PERIOD), Smoother.wilder(RSI_PERIOD)]
-    smoothers = averages + strengths
-    last_day, recent, last_close = -np.inf, [np.nan] * (AVERAGE_PERIOD - 1), np.nan
-    if state.exists:
-        last_day, recent, last_close, seen, levels = state.get
-        for smoother, count, level in zip(smoothers, seen, levels):
-            smoother.seen, smoother.level = count, level
-
-    bars = None
+    stock, bars = _Stock(state.getOption), None
     for chunk in chunks:
         rows = chunk if bars is None else pd.concat([bars, chunk])
         on_time = _on_time_rows(rows, np.zeros(len(rows)))
-        on_time = on_time[rows["day"].to_numpy()[on_time] > last_day]
+        on_time = on_time[rows["day"].to_numpy()[on_time] > stock.last_day]
         if len(on_time) < len(rows):
-            yield _updates(rows.take(np.delete(np.arange(len(rows)), on_time)))
+            yield _late(rows.take(np.delete(np.arange(len(rows)), on_time)))
         bars = rows.take(on_time)
-    if bars.empty:
-        return
+    if len(bars):
+        indicators = stock.advance(bars)
+        state.update(stock.save())
+        yield _output(bars, indicators)
 
-    closes = bars["close_px"].to_numpy(float)
-    window = np.append(recent, closes)
-    sma = sliding_window_view(window, AVERAGE_PERIOD).mean(axis=1)
-    ema, dema = double_exponential(closes, *averages)
-    rsi = relative_strength(closes, *strengths, last_close)
-    state.update(
-        (
-            int(bars["day"].iloc[-1]),
-            window[1 - AVERAGE_PERIOD :].tolist(),
-            float(np.append(last_close, closes[~np.isnan(closes)])[-1]),
-            [smoother.seen for smoother in smoothers],
-            [smoother.level for smoother in smoothers],
-        )
-    )
-    yield _updates(bars, sma=sma, ema=ema, dema=dema, rsi=rsi)
+
+def _late(deliveries: pd.DataFrame) -> pd.DataFrame:
+    return _output(deliveries, {"on_time": False} | dict.fromkeys(INDICATORS, np.nan))
+
+
+def _output(deliveries: pd.DataFrame, values: dict) -> pd.DataFrame:
+    given = {name: deliveries[name].to_numpy() for name in deliveries if name not in ("stock", "lane")}
+    return pd.DataFrame(given | values)

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from closebell.operators.feeds import vendor_days
 from closebell.operators.gate import with_verdict
-from closebell.operators.indicators import Smoother, with_sma, with_smoothed, with_up_ratio
+from closebell.operators.indicators import with_sma, with_smoothed, with_up_ratio
+from closebell.operators.recurrences import Recurrences, Smoother
 from closebell.sources.schemas import PRICES
 from tests.rows import fetch, frame, values, vendor_bar
 
@@ -48,15 +49,22 @@ def test_later_bars_other_stocks_and_row_order_change_nothing(spark):
 @given(SERIES)
 def test_the_exponential_average_agrees_with_pandas(closes):
     expected = pd.Series(closes, dtype=float).ewm(span=10, adjust=False, ignore_na=True).mean().mask(np.isnan(closes))
-    np.testing.assert_allclose(Smoother.exponential(10).advance(closes), expected, atol=1e-9)
+    np.testing.assert_allclose(Smoother(2 / 11).advance(closes), expected, atol=1e-9)
 
 
 @settings(database=None, deadline=None)
 @given(SERIES, st.integers(0, 60), st.integers(1, 14))
-def test_a_smoother_can_stop_and_resume_anywhere(closes, cut, period):
-    resumed = Smoother.wilder(period)
-    in_two = np.concatenate([resumed.advance(closes[:cut]), resumed.advance(closes[cut:])])
-    np.testing.assert_array_equal(in_two, Smoother.wilder(period).advance(closes))
+def test_recurrences_can_stop_and_resume_anywhere(closes, cut, period):
+    resumed = Recurrences(COLUMNS[2:], period, period)
+    before, after = resumed.advance(closes[:cut]), resumed.advance(closes[cut:])
+    for name, at_once in Recurrences(COLUMNS[2:], period, period).advance(closes).items():
+        np.testing.assert_array_equal(np.concatenate([before[name], after[name]]), at_once)
+
+
+def test_a_history_longer_than_one_arrow_batch(spark):
+    closes = CLOSES * 510
+    emas = [row[COLUMNS.index("ema")] for row in indicator_rows(spark, fetch("A", closes))]
+    np.testing.assert_allclose(emas, pd.Series(closes).ewm(span=10, adjust=False).mean())
 
 
 @pytest.mark.parametrize(

@@ -62,7 +62,7 @@ def test_an_upsert_replaces_whole_keys_and_leaves_earlier_reads_alone(spark, out
 
 
 def test_many_upserts_are_folded_into_one_commit(spark, out, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
     table = Table(spark, out, ["key"])
     for number in range(4):
         table.upsert(pairs(spark, ("same", number), (f"own {number}", number)))
