@@ -29,7 +29,8 @@ def date_problems(vendor_rows: DataFrame) -> DataFrame:
 
 def sufficiency(needed: DataFrame, bars: DataFrame, min_bars: int = 2) -> DataFrame:
     """For each needed stock, whether it has enough bars and how far it lags behind the freshest stock."""
-    extent = series_extent(bars)
+    # The join adds this null filter anyway. Stating it lets the overall maximum share the same scan.
+    extent = series_extent(bars.where("symbol is not null"))
     newest_anywhere = extent.agg(F.max("latest_date")).scalar()
     status = F.when(F.col("n_bars") == 0, "empty").when(F.col("n_bars") < min_bars, "too_short").otherwise("ok")
     stocks = needed.join(extent, "symbol", "left").fillna({"n_bars": 0})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import offset_date, parse_day, utc_date
 from closebell.operators.series import computed_once, latest_rows, null_non_finite
-from closebell.sources.schemas import BAR_KEY, BAR_VALUES, BROKER_VALUES, INDICATORS, PRICES
+from closebell.sources.schemas import BAR_KEY, BAR_VALUES, BROKER_VALUES, FETCH_KEY, INDICATORS, PRICES
 
 REQUEST_DAYS = 1000
 
@@ -50,9 +50,17 @@ def broker_bars_between(broker_bars: DataFrame, start: date, end: date) -> DataF
     return broker_bars.where(F.col("bar_ts").between(*bounds))
 
 
+def newest_bar_per_fetch(vendor_bars: DataFrame) -> DataFrame:
+    """Each fetch's newest bar as delivered; all its values are null if the fetch has no readable day."""
+    rows = vendor_bars.select(*FETCH_KEY, parse_day("day_text").alias("bar_date"), *BAR_VALUES)
+    return latest_rows(rows, FETCH_KEY, ["bar_date"]).withColumn("day_text", F.col("bar_date").cast("string"))
+
+
 def newest_vendor_bars(vendor_bars: DataFrame) -> DataFrame:
     """Each stock's newest bar, found without shuffling its history."""
-    return null_non_finite(latest_rows(dated_rows(vendor_bars), ["symbol"], ["bar_date", "fetched_at"]), BAR_VALUES)
+    fetch_ends = newest_bar_per_fetch(vendor_bars).where("bar_date is not null")
+    newest = latest_rows(fetch_ends, ["symbol"], ["bar_date", "fetched_at"])
+    return null_non_finite(newest, BAR_VALUES)
 
 
 def indicator_days(vendor_indicators: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import parse_day
-from closebell.operators.series import fill_gaps, in_date_order, latest_rows
-from closebell.sources.schemas import BAR_VALUES, FETCH_KEY, PRICES
+from closebell.operators.feeds import newest_bar_per_fetch
+from closebell.operators.series import fill_gaps, in_date_order
+from closebell.sources.schemas import PRICES
 
 # The lowest and highest plausible price, both included.
 PRICE_BOUNDS = (1.0, 5000.0)
@@ -43,8 +43,7 @@ def with_stock_verdict(features: DataFrame, enforce_bounds: bool = True) -> Data
 
 def fetch_verdicts(vendor_bars: DataFrame) -> DataFrame:
     """One verdict per fetch, with the fetch's own newest bar. A fetch without a readable day is rejected."""
-    rows = vendor_bars.select(*FETCH_KEY, parse_day("day_text").alias("bar_date"), *BAR_VALUES)
-    verdicts = with_verdict(latest_rows(rows, FETCH_KEY, ["bar_date"]))
+    verdicts = with_verdict(newest_bar_per_fetch(vendor_bars))
     return verdicts.withColumn("reason", F.expr("if(bar_date is null, 'no_valid_day', reason)"))
 
 

@@ -81,7 +81,8 @@ def current_forecasts(log: DataFrame, count_models: bool = False) -> DataFrame:
 
     Teams are lower-cased, and logs of unidentified stocks are left out.
     """
-    entries = log.where(F.col("symbol") != UNKNOWN_SYMBOL).selectExpr(
+    # Joins on the team add this null filter anyway. Stating it keeps all uses alike, so they share one scan.
+    entries = log.where(F.isnotnull(F.lower("team")) & (F.col("symbol") != UNKNOWN_SYMBOL)).selectExpr(
         "lower(team) as team", "symbol", "model_name", "bar_date", _ENTRY_ORDER, "prediction", "predicted_action"
     )
     counts = []

@@ -71,9 +71,8 @@ def start_scoring(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         accepted = fetch_verdicts(batch).where("accepted")
-        bars = accepted.selectExpr(*BAR_KEY, *BAR_VALUES, "fetched_at", "-unix_micros(fetched_at) as earliness")
-        firsts = latest_rows(bars, BAR_KEY, ["earliness"]).selectExpr("*", "string(bar_date) as day_text")
-        with cached(firsts):
+        bars = accepted.withColumn("earliness", -F.unix_micros("fetched_at"))
+        with cached(latest_rows(bars, VENDOR_DAY, ["earliness"])) as firsts:
             # Counting also tells Spark the batch's true size, so a small one meets the large tables without a shuffle.
             if not firsts.count() and log.exists():
                 return
