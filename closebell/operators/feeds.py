@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import offset_date, parse_day, utc_date
-from closebell.operators.series import computed_once, latest_rows, null_non_finite
+from closebell.operators.series import computed_once, last_bars, latest_rows, null_non_finite
 from closebell.sources.schemas import BAR_KEY, BAR_VALUES, BROKER_VALUES, FETCH_KEY, INDICATORS, PRICES
 
 REQUEST_DAYS = 1000
@@ -44,6 +44,12 @@ def broker_days(broker_bars: DataFrame, values: Sequence[str] = BROKER_VALUES) -
     return null_non_finite(bars.select(*BAR_KEY, *values, "deliveries"), doubles)
 
 
+def last_broker_days(broker_bars: DataFrame, count: int) -> DataFrame:
+    """The prices of each stock's last few broker days, numbered backwards in ``age``."""
+    rows = broker_bars.select("symbol", utc_date("bar_ts").alias("bar_date"), "bar_ts", "received_at", *PRICES)
+    return null_non_finite(last_bars(rows, "bar_date", ["bar_ts", "received_at"], count), PRICES)
+
+
 def broker_bars_between(broker_bars: DataFrame, start: date, end: date) -> DataFrame:
     """The deliveries for a range of UTC days, both ends included, by a filter that reaches the scan."""
     bounds = datetime.combine(start, time.min, UTC), datetime.combine(end, time.max, UTC)

@@ -30,6 +30,20 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ext
     return rows.groupBy(*keys).agg(F.expr(winner), *extra).select("*", "winner.*").drop("winner")
 
 
+def last_bars(deliveries: DataFrame, time: str, version: Sequence[str], count: int) -> DataFrame:
+    """Each stock's ``count`` newest bars by ``time``, in their greatest ``version``; the newest has ``age`` 1.
+
+    The choice is made within each input partition first, which Spark does before the shuffle. So the older history
+    never moves, and a stock brings at most ``count`` rows per partition to the final choice, however often it is sent.
+    """
+    rows = deliveries.withColumn("part", F.spark_partition_id())
+    for group in (Window.partitionBy("symbol", "part"), Window.partitionBy("symbol")):
+        recent = rows.withColumn("age", F.dense_rank().over(group.orderBy(F.desc(time)))).where(F.col("age") <= count)
+        newer_age = F.lag("age", default=0).over(group.orderBy(*map(F.desc, [time, *version])))
+        rows = recent.withColumn("newer_age", newer_age).where("age != newer_age").drop("newer_age")
+    return rows.drop("part")
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
     """The earliest days of each series, numbered from 1 in ``row_no``."""
     return rows.withColumn("row_no", F.row_number().over(in_date_order(keys))).where(F.col("row_no") <= count)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.numbers import finite
-from closebell.operators.series import in_date_order, latest_rows
+from closebell.operators.series import in_date_order, last_bars
 from closebell.operators.skew import lookup
 from closebell.sources.schemas import BAR_KEY
 
@@ -16,9 +16,7 @@ LOOKBACK_BARS = 5
 def latest_prices(broker_bars: DataFrame, lookback: int = LOOKBACK_BARS) -> DataFrame:
     """Each stock's ``price``: the newest close among its last bars. Stocks without a positive one have no row."""
     deliveries = broker_bars.select("symbol", "bar_ts", "received_at", finite("close_px").alias("close_px"))
-    bars = latest_rows(deliveries, ["symbol", "bar_ts"], ["received_at"])
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_ts")))
-    recent = bars.withColumn("age", age).where(f"age <= {lookback}").where("close_px is not null")
+    recent = last_bars(deliveries, "bar_ts", ["received_at"], lookback).where("close_px is not null")
     return recent.groupBy("symbol").agg(F.max_by("close_px", "bar_ts").alias("price")).where("price > 0")
 
 

@@ -1,16 +1,15 @@
 """Indicators and labels computed from each stock's own closes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from closebell.functions.dates import day_first
 from closebell.operators.directory import with_company
 from closebell.operators.features import DAY_LABELS, computed_features, recommendation
-from closebell.operators.feeds import broker_days, vendor_days
+from closebell.operators.feeds import broker_days, last_broker_days, vendor_days
 from closebell.operators.gate import in_bounds
 from closebell.operators.indicators import AVERAGE_PERIOD, RSI_PERIOD, with_sma, with_smoothed, with_up_ratio
 from closebell.sources.landed import read_landed
-from closebell.sources.schemas import BAR_KEY, INDICATORS, PRICES
+from closebell.sources.schemas import BAR_KEY, INDICATORS
 
 
 def moving_averages(spark: SparkSession, data_dir: str, period: int = AVERAGE_PERIOD) -> DataFrame:
@@ -36,9 +35,8 @@ def computed_production_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each stock's latest close, its 10-day average, its recommendation and whether the bar is plausible."""
-    bars = broker_days(read_landed(spark, data_dir, "broker_bars"), PRICES)
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_date")))
-    newest = with_sma(bars.withColumn("age", age).where(f"age <= {AVERAGE_PERIOD}")).where("age = 1")
+    bars = last_broker_days(read_landed(spark, data_dir, "broker_bars"), AVERAGE_PERIOD)
+    newest = with_sma(bars).where("age = 1")
     return with_company(newest, read_landed(spark, data_dir, "symbol_directory")).select(
         "symbol",
         "company",

@@ -10,6 +10,9 @@ from closebell.sources.commits import APPEND, FULL, UPSERT, live_commits, write_
 
 UPSERTS_BEFORE_COMPACTION = 16
 
+# Files are later hashed whole for the manifest, so they are kept to a size that a task can hold.
+ROWS_PER_FILE = 1_000_000
+
 
 class Table:
     """A folder of commits that is read as one table.
@@ -31,7 +34,7 @@ class Table:
         self.keys = list(keys)
         self.written: list[str] = []
         self._partition_by = list(partition_by)
-        self._write_options = write_options or {}
+        self._write_options = {"maxRecordsPerFile": ROWS_PER_FILE, **(write_options or {})}
         self._schema = None
 
     def exists(self) -> bool:
