@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Callable, Sequence
-from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,198 +12,140 @@ from pyspark.sql import functions as F
 from closebell.learning.examples import feature_value
 from closebell.learning.numerics import DenseModel, fit_ridge, forward, matrix, train_epochs
 from closebell.learning.spec import ModelSpec
-from closebell.operators.accuracy import ERROR_TOLERANCE
 from closebell.operators.runs import COMBINED
-from closebell.operators.series import in_date_order
 from closebell.session import task_count
-from closebell.sources.schemas import HISTORY_TYPE, MODEL_INPUTS_TYPE, MODEL_LAYERS_TYPE, PRICES, arrow_schema
+from closebell.sources.schemas import HISTORY_TYPE, MODEL_INPUTS_TYPE, MODEL_LAYERS_TYPE, PREDICTIONS_TYPE, arrow_schema
 
 MIN_EXAMPLES = 30
 FITTED_PHASES = ("training", "validation", "test")
-PREDICTIONS_TYPE = "array<struct<bar_date: date, phase: string, label: double, prediction: double>>"
 
 
-def too_short(bars: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
-    """The stocks that get no model, with their number of examples up to the cutoff."""
-    stocks = bars.groupBy("symbol").agg(_example_count().alias("n_examples"))
-    return stocks.where(F.col("n_examples") < min_examples).withColumn("reason", F.lit("too_few_rows"))
-
-
-def fit_stocks(bars: DataFrame, spec: ModelSpec, seed: int, min_examples: int = MIN_EXAMPLES) -> DataFrame:
-    """Fit every stock with enough examples. ``bars`` has features, ``label``, ``phase`` and ``company``.
-
-    One row per stock holds the model, its ``history`` per epoch and its ``predictions`` for all examples, or else the
-    ``error`` that ended this fit and no other.
-    """
-    fit_model = _fit_network if spec.hidden_sizes else _fit_linear
-
-    def fit(stock: pa.Table) -> list[dict]:
-        row = stock.select(["symbol", "company"]).slice(0, 1).to_pylist()[0]
-        values, labels, phases = _arrays(stock, spec.features)
-        try:
-            with np.errstate(over="raise", invalid="raise", divide="raise"):
-                rng = np.random.default_rng([seed, zlib.crc32(row["symbol"].encode())])
-                model, epoch_errors = fit_model(values, labels, phases, spec, rng)
-                predictions = model.predict(values)
-                history = _history(np.array(epoch_errors), phases, spec.target)
-            if not np.isfinite(predictions).all():
-                raise FloatingPointError("the model's output is not finite")
-        except (ArithmeticError, ValueError) as error:
-            return [row | {"error": f"{type(error).__name__}: {error}"}]
-        days = zip(stock["bar_date"].cast(pa.int32()).to_pylist(), phases, labels.tolist(), predictions.tolist())
-        return [row | model.as_row() | {"history": history, "predictions": list(days)}]
+class Examples(NamedTuple):
+    """One stock's examples as arrays."""
 
-    examples = _examples(bars, spec.features, min_examples, "company")
-    if spec.hidden_sizes:
-        # Networks take unequal times that have nothing to do with their few input bytes, so they get extra tasks.
-        examples = examples.repartition(2 * task_count(bars.sparkSession), "symbol")
-    return _for_each_stock(
-        examples,
-        fit,
-        f"""symbol string, company string, inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE},
-            history {HISTORY_TYPE}, predictions {PREDICTIONS_TYPE}, error string""",
-    )
+    values: np.ndarray
+    labels: np.ndarray
+    phases: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, stock: pa.Table, features: Sequence[str]) -> "Examples":
+        return cls(matrix(stock, features), stock["label"].to_numpy(), stock["phase"].to_numpy().astype(str))
 
-def sweep_penalties(
-    bars: DataFrame, features: Sequence[str], exponents: Sequence[int], min_examples: int = MIN_EXAMPLES
-) -> DataFrame:
-    """Per stock and penalty ``10 ** exponent``, a ridge model's errors.
+    def only(self, *phases: str) -> "Examples":
+        chosen = np.isin(self.phases, phases)
+        return Examples(*(array[chosen] for array in self))
 
-    The one with the lowest validation error is ``chosen``, and among equals the most strongly penalized.
-    """
-
-    def sweep(stock: pa.Table) -> list[dict]:
-        values, labels, phases = _arrays(stock, features)
-        rows = {phase: phases == phase for phase in FITTED_PHASES}
-        models = fit_ridge(features, values[rows["training"]], labels[rows["training"]], *(10.0**k for k in exponents))
-        squared_errors = (np.square(model.predict(values) - labels) for model in models)
-        return [
-            {"symbol": stock["symbol"][0].as_py(), "penalty_exponent": exponent}
-            | {f"{phase}_rmse": squared[rows[phase]].mean() ** 0.5 for phase in FITTED_PHASES}
-            for exponent, squared in zip(exponents, squared_errors)
-        ]
-
-    fits = _for_each_stock(
-        _examples(bars, features, min_examples),
-        sweep,
-        "symbol string, penalty_exponent int, training_rmse double, validation_rmse double, test_rmse double",
-    )
-    best_first = Window.partitionBy("symbol").orderBy(F.round("validation_rmse", 6), F.desc("penalty_exponent"))
-    return fits.withColumn("chosen", F.row_number().over(best_first) == 1)
-
-
-def watch_and_retrain(
-    bars: DataFrame, cutoff: date, error_factor: float, penalty: float, min_examples: int = MIN_EXAMPLES
-) -> DataFrame:
-    """Follow a ridge model of the four prices month by month after the cutoff, one row per stock and model version.
-
-    A version serves until a month's error exceeds ``error_factor`` times its training error; the next one is fitted
-    on everything through that month. ``months`` lists the months that a version served.
-    """
+    def errors(self, model: DenseModel) -> np.ndarray:
+        return model.predict(self.values) - self.labels
 
-    def follow(stock: pa.Table) -> list[dict]:
-        values, labels, days = matrix(stock, PRICES), stock["label"].to_numpy(), stock["bar_date"].to_numpy()
-        versions = []
-
-        def next_version(known: int) -> np.ndarray:
-            (model,) = fit_ridge(PRICES, values[:known], labels[:known], penalty)
-            errors = np.abs(model.predict(values) - labels)
-            key = {"symbol": stock["symbol"][0].as_py(), "model_version": len(versions) + 1}
-            fitted = {"fitted_through": days[known - 1].item(), "training_mae": errors[:known].mean(), "months": []}
-            versions.append(key | fitted | model.as_row())
-            return errors
-
-        known = np.count_nonzero(days <= np.datetime64(cutoff))
-        if known < min_examples:
-            return versions
-        errors = next_version(known)
-        for month, count in zip(*np.unique(days[known:].astype("datetime64[M]"), return_counts=True)):
-            mae = errors[known : known + count].mean()
-            retrained = mae > error_factor * versions[-1]["training_mae"] + ERROR_TOLERANCE
-            versions[-1]["months"].append((month.item(), count, mae, retrained))
-            known += count
-            if retrained:
-                errors = next_version(known)
-        return versions
-
-    labelled = bars.select("symbol", "bar_date", *PRICES, F.lead("close_px").over(in_date_order()).alias("label"))
-    return _for_each_stock(
-        labelled.dropna(),
-        follow,
-        f"""symbol string, model_version int, fitted_through date, training_mae double,
-            inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE},
-            months array<struct<month_start: date, n_rows: bigint, mae: double, retrained: boolean>>""",
-    )
 
-
-def _example_count() -> Column:
-    return F.count_if(F.col("phase").isin(*FITTED_PHASES))
+def too_short(bars: DataFrame) -> DataFrame:
+    """The stocks that get no model, with their number of examples up to the cutoff."""
+    stocks = bars.groupBy("symbol").agg(_example_count().alias("n_examples"))
+    return stocks.where(F.col("n_examples") < MIN_EXAMPLES).withColumn("reason", F.lit("too_few_rows"))
 
 
-def _examples(bars: DataFrame, features: Sequence[str], min_examples: int, *carried: str) -> DataFrame:
+def usable_examples(bars: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
     """The examples of the stocks that have enough of them, with just the columns that a fit reads."""
     counted = bars.where("phase is not null").withColumn("n", _example_count().over(Window.partitionBy("symbol")))
     inputs = (f"{feature_value(name)} as {name}" for name in features)
-    enough = counted.where(F.col("n") >= min_examples)
+    enough = counted.where(F.col("n") >= MIN_EXAMPLES)
     return enough.selectExpr("symbol", *carried, "bar_date", "phase", "label", *inputs)
 
 
-def _for_each_stock(days: DataFrame, function: Callable[[pa.Table], list[dict]], schema: str) -> DataFrame:
-    """Apply a function from one stock's days, in date order, to a list of result rows."""
+def for_each_stock(days: DataFrame, function: Callable[[pa.Table], list[dict]], schema: str) -> DataFrame:
+    """Apply a function from one stock's days, in date order, to result rows; each gets the ``symbol`` in front."""
+    schema = f"symbol string, {schema}"
     result = arrow_schema(schema)
 
     def apply(stock: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(function(stock.sort_by("bar_date")), result)
+        key = {"symbol": stock["symbol"][0].as_py()}
+        return pa.Table.from_pylist([key | row for row in function(stock.sort_by("bar_date"))], result)
 
     return days.groupBy("symbol").applyInArrow(apply, schema)
 
 
-def _arrays(stock: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return matrix(stock, features), stock["label"].to_numpy(), stock["phase"].to_numpy()
+def fit_stocks(bars: DataFrame, spec: ModelSpec, seed: int) -> DataFrame:
+    """Fit every stock with enough examples. ``bars`` has features, ``label``, ``phase`` and ``company``.
+
+    One row per stock holds the model, its ``history`` per epoch and its ``predictions`` for all examples, or else the
+    ``error`` that ended this fit and no other.
+    """
+
+    def fit(stock: pa.Table) -> list[dict]:
+        try:
+            with np.errstate(over="raise", invalid="raise", divide="raise"):
+                outcome = _fit_stock(stock, spec, seed)
+        except (ArithmeticError, ValueError) as error:
+            outcome = {"error": f"{type(error).__name__}: {error}"}
+        return [{"company": stock["company"][0].as_py()} | outcome]
+
+    examples = usable_examples(bars, spec.features, "company")
+    if spec.hidden_sizes:
+        # Networks take unequal times that have nothing to do with their few input bytes, so they get extra tasks.
+        examples = examples.repartition(2 * task_count(bars.sparkSession), "symbol")
+    schema = f"""company string, inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE}, history {HISTORY_TYPE},
+                 predictions {PREDICTIONS_TYPE}, error string"""
+    return for_each_stock(examples, fit, schema)
 
 
-def _fit_linear(
-    values: np.ndarray, labels: np.ndarray, phases: np.ndarray, spec: ModelSpec, rng: np.random.Generator
-) -> tuple[DenseModel, list[np.ndarray]]:
-    """Solve exactly. Like a network, it comes with its errors up to the cutoff, here for a single epoch."""
-    training = phases == "training"
-    (model,) = fit_ridge(spec.features, values[training], labels[training], spec.penalty)
-    return model, [(model.predict(values) - labels)[phases != "holdout"]]
+def _example_count() -> Column:
+    return F.count_if(F.col("phase").isin(*FITTED_PHASES))
 
 
-def _fit_network(
-    values: np.ndarray, labels: np.ndarray, phases: np.ndarray, spec: ModelSpec, rng: np.random.Generator
-) -> tuple[DenseModel, list[np.ndarray]]:
-    """Train on z-scored labels until validation stops gaining, keep the best epoch, and make its output a price.
+def _fit_stock(stock: pa.Table, spec: ModelSpec, seed: int) -> dict:
+    examples = Examples.from_arrow(stock, spec.features)
+    known = examples.only(*FITTED_PHASES)
+    if spec.hidden_sizes:
+        # Seeding by stock makes a fit the same in whichever task, and on whichever attempt, it runs.
+        rng = np.random.default_rng([seed, zlib.crc32(stock["symbol"][0].as_buffer())])
+        model, epoch_errors = _fit_network(known, spec, rng)
+    else:
+        training = known.only("training")
+        (model,) = fit_ridge(spec.features, training.values, training.labels, spec.penalty)
+        epoch_errors = [known.errors(model)]
+    predictions = model.predict(examples.values)
+    if not np.isfinite(predictions).all():
+        raise FloatingPointError("the model's output is not finite")
+    columns = (stock["bar_date"].cast(pa.int32()).to_numpy(), examples.phases, examples.labels, predictions)
+    return model.as_row() | {
+        "history": _history(np.array(epoch_errors), known.phases, spec.target),
+        "predictions": list(zip(*(column.tolist() for column in columns))),
+    }
+
+
+def _fit_network(examples: Examples, spec: ModelSpec, rng: np.random.Generator) -> tuple[DenseModel, list[np.ndarray]]:
+    """Train until validation stops gaining; returns the best epoch's network and every epoch's errors.
 
     The first epochs cannot be kept. One absurd price among the validation rows would otherwise favor a network that
     has not yet learned to look at its inputs.
     """
-    values, labels, phases = (array[phases != "holdout"] for array in (values, labels, phases))
-    training, validation = phases == "training", phases == "validation"
-    model = DenseModel.scaled_to(spec.features, values[training])
-    center, spread = labels[training].mean(), labels[training].std()
-    scaled = model.scale(values).astype(np.float32)
-    targets = ((labels[training] - center) / (spread or 1)).astype(np.float32)
-    watched = validation if validation.any() else training
+    training = examples.only("training")
+    model = DenseModel.scaled_to(spec.features, training.values)
+    center, spread = training.labels.mean(), training.labels.std()
+    targets = ((training.labels - center) / (spread or 1)).astype(np.float32)
+    scaled = model.scale(examples.values).astype(np.float32)
+    watched = examples.phases == ("validation" if "validation" in examples.phases else "training")
+
     epoch_errors, losses = [], []
-    for epoch, layers in enumerate(train_epochs(scaled[training], targets, spec, rng)):
-        epoch_errors.append(forward(layers, scaled) * spread + center - labels)
+    for epoch, layers in enumerate(train_epochs(scaled[examples.phases == "training"], targets, spec, rng)):
+        epoch_errors.append(forward(layers, scaled) * spread + center - examples.labels)
         losses.append(np.square(epoch_errors[-1][watched]).mean())
-        if losses[-1] < min(losses[spec.patience : -1], default=np.inf):
-            # Half precision moves a forecast far less than an epoch does, and a stored network shrinks to a third.
-            kept = [(weights.astype(np.float16), biases.copy()) for weights, biases in layers]
+        if epoch <= spec.patience or losses[-1] < min(losses[spec.patience : -1]):
+            kept = [(weights.astype(float), biases.astype(float)) for weights, biases in layers]
         if epoch - np.argmin(losses) >= spec.patience:
             break
-    *hidden, (weights, biases) = [(weights.astype(float), biases.astype(float)) for weights, biases in kept]
-    model.layers = [*hidden, (weights * spread, biases * spread + center)]
+
+    *hidden, (output_weights, output_biases) = kept
+    # Half precision moves a forecast far less than an epoch does, and a stored network shrinks to a third.
+    model.layers = [(weights.astype(np.float16).astype(float), biases) for weights, biases in hidden]
+    # The labels were z-scored for training. Undoing that in the last layer makes the output a price.
+    model.layers.append((output_weights * spread, output_biases * spread + center))
     return model, epoch_errors
 
 
 def _history(epoch_errors: np.ndarray, phases: np.ndarray, target: str) -> list[tuple]:
-    """The entries of a run's history, from one row of errors per epoch over the examples up to the cutoff."""
-    phases = phases[phases != "holdout"]
+    """The entries of a run's history, from one row of errors per epoch."""
     entries = []
     for phase in FITTED_PHASES:
         errors = epoch_errors[:, phases == phase]

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.learning.per_stock import PREDICTIONS_TYPE
 from closebell.learning.scoring import is_well_formed, parameter_count
 from closebell.operators.skew import with_places
 from closebell.sources.landed import read_landed
-from closebell.sources.schemas import HISTORY_TYPE, SCHEMAS, arrow_schema, ddl
+from closebell.sources.schemas import HISTORY_TYPE, PREDICTIONS_TYPE, SCHEMAS, arrow_schema, ddl
 from closebell.sources.tables import Table
 
 MODEL_COLUMNS = SCHEMAS["saved_models"] | {"well_formed": "boolean"}
@@ -87,7 +86,7 @@ def catalog(models: DataFrame) -> DataFrame:
         "team",
         "symbol",
         "trained_at",
-        F.lower("team").alias("owner"),
+        F.struct(F.lower("team"), "symbol").alias("lineage"),
         "serving",
         "well_formed",
         F.expr("coalesce(array_size(inputs), 0) as n_inputs"),
@@ -95,8 +94,8 @@ def catalog(models: DataFrame) -> DataFrame:
         F.when(F.col("well_formed"), parameter_count()).alias("n_parameters"),
     )
     hour = F.floor(F.unix_seconds("trained_at") / 3600)
-    return with_places(shapes, ["owner", "symbol"], hour, ["trained_at", "model_name"]).selectExpr(
-        *(name for name in shapes.columns if name not in ("trained_at", "owner")),
+    return with_places(shapes, ["lineage"], hour, ["trained_at", "model_name"]).selectExpr(
+        *(name for name in shapes.columns if name not in ("trained_at", "lineage")),
         "place as model_version",
         "place = places as is_latest",
     )

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.learning import per_stock, pooled
+from closebell.learning import pooled, tuning
 from closebell.learning.examples import CUTOFF, SEED, phased_features
 from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore
@@ -95,7 +95,7 @@ def ridge_penalty_sweep(
     """Choose each stock's L2 penalty, a power of ten, by comparing linear fits on its validation rows."""
     spec = load_spec("next_close_ridge")
     bars = phased_features(*read_vendor_feeds(spark, data_dir), spec, cutoff)
-    return per_stock.sweep_penalties(bars, spec.features, exponents)
+    return tuning.sweep_penalties(bars, spec.features, exponents)
 
 
 def retrain_on_error_threshold(
@@ -112,7 +112,7 @@ def retrain_on_error_threshold(
     """
     bars = broker_days(read_landed(spark, data_dir, "broker_bars"), PRICES)
     table = Table(spark, f"{output_folder(spark, output_dir)}/model_versions", ["symbol"])
-    versions = table.upsert(per_stock.watch_and_retrain(bars, cutoff, error_factor, penalty)).read_last_write()
+    versions = table.upsert(tuning.watch_and_retrain(bars, cutoff, error_factor, penalty)).read_last_write()
     return versions.select("*", F.inline("months")).select(
         "symbol", "month_start", "model_version", "n_rows", "mae", "training_mae", "retrained"
     )

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached results be coalesced too, so that small results are written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike the default encoding this one has statistics, so a filter on time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows planning down several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

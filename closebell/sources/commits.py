@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from closebell.sources.folders import matching_paths
 
-# A full commit replaces all before it, an append adds rows, and an upsert replaces the rows of its keys.
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+# A full commit replaces all before it, an append adds rows, and an upsert, whose kind goes on to name its key
+# columns, replaces the rows of its keys.
+FULL, APPEND, UPSERT = "full", "append", "upsert-by-"
 
 
 def write_commit(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str = FULL) -> str:
@@ -22,10 +23,15 @@ def write_commit(spark: SparkSession, writer: DataFrameWriter, path: str, kind:
     return folder
 
 
+def commit_kind(folder: str) -> str:
+    """The kind that a commit's folder is named with."""
+    return folder.rpartition("=")[2].partition("-")[2]
+
+
 def live_commits(spark: SparkSession, path: str) -> list[str]:
     """The complete commits from the last full one on. The folders before them are only history."""
     commits = [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{path}/commit=*/_SUCCESS")]
-    last_full = max((place for place, commit in enumerate(commits) if commit.endswith(FULL)), default=0)
+    last_full = max((place for place, commit in enumerate(commits) if commit_kind(commit) == FULL), default=0)
     return commits[last_full:]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebell.sources.commits import APPEND, FULL, UPSERT, live_commits, write_commit
+from closebell.sources.commits import APPEND, FULL, UPSERT, commit_kind, live_commits, write_commit
 
 UPSERTS_BEFORE_COMPACTION = 16
 
@@ -18,7 +18,8 @@ class Table:
     """A folder of commits that is read as one table.
 
     An upsert writes only the rows of the ``keys`` it replaces, and readers leave out their older rows. Replacing by
-    partition instead would take a folder per stock or log, which means millions of tiny files.
+    partition instead would take a folder per stock or log, which means millions of tiny files. Only writers need
+    to name the keys.
     """
 
     def __init__(
@@ -47,9 +48,10 @@ class Table:
         if not commits:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         rows = self._scan(commits)
-        if upserts := [commit for commit in commits if commit.endswith(UPSERT)]:
-            replaced = self._scan(upserts).groupBy(*self.keys).agg(F.max("commit").alias("commit"))
-            is_replaced = [F.expr(f"old.{key} = new.{key}") for key in self.keys] + [F.expr("old.commit < new.commit")]
+        if upserts := _upserts(commits):
+            keys = commit_kind(upserts[-1]).removeprefix(UPSERT).split("-")
+            replaced = self._scan(upserts).groupBy(*keys).agg(F.max("commit").alias("commit"))
+            is_replaced = [F.expr(f"old.{key} = new.{key}") for key in keys] + [F.expr("old.commit < new.commit")]
             rows = rows.alias("old").join(replaced.alias("new"), is_replaced, "left_anti")
         return rows.drop("commit")
 
@@ -84,10 +86,12 @@ class Table:
 
         Every so often the table is first compacted, so that reads do not keep slowing down.
         """
+        if not self.keys:
+            raise ValueError(f"An upsert into {self.path} needs the table's keys")
         commits = live_commits(self.spark, self.path)
-        if sum(commit.endswith(UPSERT) for commit in commits) >= UPSERTS_BEFORE_COMPACTION:
+        if len(_upserts(commits)) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
-        return self._commit(rows, UPSERT if commits else FULL)
+        return self._commit(rows, UPSERT + "-".join(self.keys) if commits else FULL)
 
     def compact(self) -> "Table":
         """Rewrite the table as one commit, without replaced rows. Worth doing after thousands of small appends."""
@@ -105,3 +109,7 @@ class Table:
         rows = (reader.schema(self._schema) if self._schema else reader).parquet(*commits)
         self._schema = self._schema or rows.schema
         return rows.withColumn("commit", F.expr("int(substring_index(commit, '-', 1))"))
+
+
+def _upserts(commits: list[str]) -> list[str]:
+    return [commit for commit in commits if commit_kind(commit).startswith(UPSERT)]

@@ -56,28 +56,31 @@ def stream_score_append(
 ) -> DataFrame:
     """Score the newest bar of each arriving fetch with every deployed model and append it to a log exactly once."""
     out = output_folder(spark, output_dir)
-    indicators, models = read_landed(spark, data_dir, "vendor_indicators"), read_models(spark, data_dir, store_dir)
     inbox = f"{out}/inbox/streamed_log"
-    scoring = partial(start_scoring, vendor_indicators=indicators, models=models, out=out)
+    scoring = partial(start_scoring, data_dir=data_dir, out=out, store_dir=store_dir)
     backfill(spark, data_dir, "vendor_bars", "fetched_at", inbox, batches, scoring)
     return _log_table(spark, out).read().select("model_name", "team", *BAR_KEY, "fetched_at", "close_px", "prediction")
 
 
 def start_scoring(
-    vendor_bars: DataFrame, vendor_indicators: DataFrame, models: DataFrame, out: str, every: str | None = None
+    vendor_bars: DataFrame, data_dir: str, out: str, store_dir: str | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Append forecasts and their inputs to ``streamed_log``. Per model and day, the earliest accepted fetch stays."""
-    log = _log_table(vendor_bars.sparkSession, out)
+    """Append forecasts and their inputs to ``streamed_log``. Per model and day, the earliest accepted fetch stays.
+
+    Indicator readings and models are read anew for each batch, so a running stream sees those that came since.
+    """
+    spark = vendor_bars.sparkSession
+    log = _log_table(spark, out)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         accepted = fetch_verdicts(batch).where("accepted")
         bars = accepted.withColumn("earliness", -F.unix_micros("fetched_at"))
         with cached(latest_rows(bars, VENDOR_DAY, ["earliness"])) as firsts:
-            # Counting also tells Spark the batch's true size, so a small one meets the large tables without a shuffle.
+            # Counting also tells Spark the batch's true size, so a small one meets the readings without a shuffle.
             if not firsts.count() and log.exists():
                 return
-            features = filled_features(firsts, vendor_indicators.join(firsts, VENDOR_DAY, "left_semi"))
-            scored = score_bars(deployed(models), features)
+            readings = read_landed(spark, data_dir, "vendor_indicators").join(firsts, VENDOR_DAY, "left_semi")
+            scored = score_bars(deployed(read_models(spark, data_dir, store_dir)), filled_features(firsts, readings))
             log.append_new(scored.select("model_name", "team", *BAR_KEY, "fetched_at", *BAR_FEATURES, "prediction"))
 
     return start(vendor_bars.writeStream.foreachBatch(score), f"{out}/checkpoints/streamed_log", every)

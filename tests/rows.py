@@ -83,9 +83,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
-def stored(spark: SparkSession, out: str, table: str, *keys: str) -> DataFrame:
+def stored(spark: SparkSession, out: str, table: str) -> DataFrame:
     """A table in a job's output folder."""
-    return Table(spark, f"{out}/{table}", keys).read()
+    return Table(spark, f"{out}/{table}").read()
 
 
 def exported_files(out: str, export: str) -> list[Path]:

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from closebell.plans import daily, monitoring, serving, trading
-from closebell.sources.schemas import LOG_KEY
 from closebell.sources.tables import Table
 from tests.rows import broker_bar, close_plus, day, fetch, instant, land, log_entry, response, stored, values
 
@@ -32,7 +31,7 @@ def assert_evening_is_recorded(spark, out: str) -> None:
     appended = stored(spark, out, "prediction_log").where("entry_id is null")
     logged = values(appended, "model_name", "bar_date", "volume", "prediction")
     assert logged == [("m", day(1), 1000, 110), ("n", day(1), 1000, 45)]
-    assert values(stored(spark, out, "reports", *LOG_KEY), "model_name", "pairs", "mae") == [("m", 1, 3.0)]
+    assert values(stored(spark, out, "reports"), "model_name", "pairs", "mae") == [("m", 1, 3.0)]
 
 
 def test_the_weekday_run_appends_once_and_versions_what_it_wrote(spark, evening, out):
@@ -88,7 +87,7 @@ def test_a_cold_start_predicts_at_once_and_reports_from_its_second_run(spark, tm
         spark, land(tmp_path / "1", vendor_bars=fetch("A", closes[:60], first=-58) + others), out
     )
     assert values(first, "symbol", "status") == [("A", "predicted"), ("YOUNG", "no_model"), ("ZERO", "rejected")]
-    assert stored(spark, out, "reports", *LOG_KEY).isEmpty()
+    assert stored(spark, out, "reports").isEmpty()
 
     second = daily.cold_start_job(spark, land(tmp_path / "2", vendor_bars=fetch("A", closes, 101, first=-58)), out)
     before, after = first.where("symbol = 'A'").first(), second.first()
@@ -137,7 +136,7 @@ def test_monitoring_replaces_only_the_reports_of_the_logs_it_reads(spark, tmp_pa
         spark, land(tmp_path / "2", prediction_log=[*worked, worked[3] | {"entry_id": 5}]), out
     )
 
-    kept, report = stored(spark, out, "reports", *LOG_KEY).orderBy("model_name").collect()
+    kept, report = stored(spark, out, "reports").orderBy("model_name").collect()
     assert (kept.model_name, kept.aligned_rows, kept.pairs) == ("kept", 1, 0)
     metrics = (report.mean_error, report.mae, report.mse, report.rmse, report.mape, report.r2)
     assert metrics == pytest.approx((-0.333333, 1.666667, 3, 1.732051, 1.621784, -0.038462), abs=1e-6)

@@ -20,7 +20,7 @@ def test_a_rejected_stock_keeps_its_earlier_copy(spark, tmp_path, out):
     ingest.publish_vendor_features(spark, monday, out)
     for _ in range(2):
         assert values(ingest.publish_vendor_features(spark, tuesday, out), "close_px") == [7.0, 8.0]
-        assert values(stored(spark, out, "features", "symbol"), "symbol", "close_px") == [("A", 7), ("A", 8), ("B", 5)]
+        assert values(stored(spark, out, "features"), "symbol", "close_px") == [("A", 7), ("A", 8), ("B", 5)]
         assert values(stored(spark, out, "rejected_symbols"), "symbol", "reason") == [("B", "out_of_bounds")]
         assert values(stored(spark, out, "quarantined_rows"), "feed", "day_text") == [("bars", "1.1.2024")]
     assert ingest.publish_vendor_features(spark, tuesday, out, enforce_bounds=False).count() == 4

@@ -57,7 +57,7 @@ def test_an_upsert_replaces_whole_keys_and_leaves_earlier_reads_alone(spark, out
     table = Table(spark, out, ["key"]).upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3)))
     before = table.read()
     table.upsert(pairs(spark, ("a", 4), ("c", 5))).append(pairs(spark, ("a", 6)))
-    assert values(Table(spark, out, ["key"]).read(), "key", "value") == [("a", 4), ("a", 6), ("b", 3), ("c", 5)]
+    assert values(Table(spark, out).read(), "key", "value") == [("a", 4), ("a", 6), ("b", 3), ("c", 5)]
     assert values(before, "value") == [1, 2, 3]
 
 

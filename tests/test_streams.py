@@ -69,7 +69,7 @@ def test_published_bars_are_current_after_every_fetch(spark, inbox, out):
     ]:
         frame(spark, "vendor_bars", rows).write.json(inbox, mode="append")
         fetches.start_gated_publish(arrivals, out).awaitTermination()
-        assert values(stored(spark, out, "published_bars", "symbol"), "close_px") == closes
+        assert values(stored(spark, out, "published_bars"), "close_px") == closes
     assert values(
         stored(spark, out, "fetch_verdicts").where("not accepted"), "reason"
     ) == ["no_valid_day", "zero_price"]
@@ -94,7 +94,7 @@ def test_a_running_stream_keeps_the_forecast_against_retries_and_late_answers(sp
     finally:
         for query in queries:
             query.stop()
-    assert values(stored(spark, out, "latest_predictions", "team", "symbol"), "prediction", "responses") == [(1.0, 3)]
+    assert values(stored(spark, out, "latest_predictions"), "prediction", "responses") == [(1.0, 3)]
     assert values(spark.read.parquet(f"{out}/unusable_responses"), "response_id", "reason") == [(4, "no_prediction")]
 
 

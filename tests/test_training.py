@@ -77,7 +77,7 @@ def test_networks_learn_and_are_stored_with_their_runs(spark, sample_dir, out):
     assert np.median([rmse(stock) / stock["label"].std(ddof=0) for stock in stocks]) < 0.7
     assert_stored_models_give(result, spark, sample_dir, out, "next_close_network")
 
-    runs = stored(spark, out, "runs", "run_id").collect()
+    runs = stored(spark, out, "runs").collect()
     assert sorted(run.symbol for run in runs) == sorted(rows["symbol"].unique())
     for run in runs:
         assert run.model_name == f"trained_model_{run.stock}_regressor_blue_2024-01-01_19-00-00"
@@ -87,7 +87,7 @@ def test_networks_learn_and_are_stored_with_their_runs(spark, sample_dir, out):
     layers = ModelStore(spark, f"{out}/models").load(runs[0].model_name)["layers"]
     assert [np.shape(layer["weights"]) for layer in layers] == [(256, 15), (256, 256), (128, 256), (1, 128)]
 
-    metrics = stored(spark, out, "run_metrics", "run_id").where("output_name = 'combined'").toArrow().to_pandas()
+    metrics = stored(spark, out, "run_metrics").where("output_name = 'combined'").toArrow().to_pandas()
     assert set(metrics["phase"]) == {"training", "validation", "test"}
     for _, curve in metrics[metrics["phase"] == "validation"].groupby("run_id"):
         losses = curve.sort_values("epoch")["metric_value"].to_numpy()
@@ -115,7 +115,7 @@ def test_failed_and_skipped_stocks_are_recorded_and_a_restart_keeps_the_rest(spa
     first = training.training_job(spark, data_dir, out)
     assert_same_rows(training.training_job(spark, data_dir, out), first)
     finished = [(symbol, "FINISHED") for symbol in "ABCD"]
-    assert values(stored(spark, out, "runs", "run_id"), "symbol", "run_status") == [*finished, ("OVERFLOW", "FAILED")]
+    assert values(stored(spark, out, "runs"), "symbol", "run_status") == [*finished, ("OVERFLOW", "FAILED")]
     assert values(stored(spark, out, "skipped_symbols"), "symbol", "n_examples") == [("ONE", 0), ("SHORT", 29)]
     every_write = spark.read.parquet(f"{out}/models")
     assert values(every_write, "symbol") == [*"ABCD", "OVERFLOW", "OVERFLOW"]
@@ -126,7 +126,7 @@ def test_linear_models_reach_the_least_squares_minimum(spark, data_dir, out):
     rows = joined(result, next_close_examples(data_dir, 30), ["phase", "label"])
     assert_near_least_squares(rows, ALL_FEATURES)
     assert_stored_models_give(result, spark, data_dir, out, "next_close_linear")
-    recorded = {(row.symbol, row.phase): row.rmse for row in stored(spark, out, "phase_metrics", "run_id").collect()}
+    recorded = {(row.symbol, row.phase): row.rmse for row in stored(spark, out, "phase_metrics").collect()}
     assert recorded == pytest.approx({key: rmse(part) for key, part in rows.groupby(["symbol", "phase"])})
 
 
