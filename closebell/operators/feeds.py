@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import offset_date, parse_day, utc_date
-from closebell.operators.series import computed_once, last_bars, latest_rows, null_non_finite
+from closebell.operators.series import computed_once, last_bars, latest_rows, null_non_finite, union_all
 from closebell.sources.schemas import BAR_KEY, BAR_VALUES, BROKER_VALUES, FETCH_KEY, INDICATORS, PRICES
 
 REQUEST_DAYS = 1000
@@ -25,8 +24,7 @@ def dated_rows(vendor_rows: DataFrame) -> DataFrame:
 
 def undated_rows(**vendor_feeds: DataFrame) -> DataFrame:
     """The rows whose day cannot be read, whole, each marked with the name of its ``feed``."""
-    marked = (rows.withColumn("feed", F.lit(feed)) for feed, rows in vendor_feeds.items())
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)
+    rows = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in vendor_feeds.items())
     return rows.where(parse_day("day_text").isNull()).withColumn("reason", F.lit("bad_date"))
 
 

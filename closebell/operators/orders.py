@@ -5,19 +5,28 @@ expected to bring quantity times price, without fees.
 """
 
 import decimal
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.functions.money import AMOUNT, affordable_shares, exact_price, proceeds, purchase_cost
-from closebell.operators.portfolios import POSITION_KEY, forecast_holdings
+from closebell.operators.portfolios import ACCOUNTS_PER_LANE, POSITION_KEY, forecast_holdings
+from closebell.operators.series import union_all
 from closebell.operators.signals import THRESHOLD, sign_signal, team_extremes, threshold_signal
-from closebell.operators.skew import fan_out, lookup
+from closebell.operators.skew import fan_out, lookup, split_into_lanes
 
 ORDER_COLUMNS = ("account_id", "seq", "symbol", "side", "qty")
 
+_ORDERS = pa.schema(zip(ORDER_COLUMNS, (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.float64())))
+_ORDERS_PER_BATCH = 10_000
+_EXACT = decimal.Context(prec=60)
+
 
 def rotation_orders(
     accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD
@@ -80,34 +89,41 @@ def swap_orders(accounts: DataFrame, held: DataFrame, returns: DataFrame, reinve
 def class_orders(accounts: DataFrame, held: DataFrame, forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Follow the predicted actions in symbol order; each buy spends whatever cash the orders before it left.
 
-    What a buy leaves is a remainder and not a running sum, so no window can express it. The steps stream past in
-    order instead, and only the current account's cash is remembered.
+    What a buy leaves is a remainder and not a running sum, so no window can express it. And most signals find an
+    account's cash spent, so pairing every account with every signal would be wasted. Instead a team's signals stream
+    once past each lane of its accounts, and only that lane's balances are held.
     """
-    steps = _class_steps(accounts, held, forecasts, prices).select(
-        *POSITION_KEY,
-        "side",
-        "qty",
-        "cash",
-        F.when(F.col("side") == "buy", exact_price("price")).otherwise(proceeds("qty", "price")).alias("amount"),
-    )
-    steps = steps.withColumn("cash_needed", F.expr("if(side = 'buy', double(amount), double('-inf'))"))
-    in_turn = steps.repartition("account_id").sortWithinPartitions(*POSITION_KEY)
-    orders = in_turn.mapInArrow(_carry_cash, "account_id bigint, symbol string, side string, seq int, qty double")
-    return orders.select(*ORDER_COLUMNS)
+    actions = _priced_actions(forecasts, prices)
+    members, buys = split_into_lanes(accounts, actions.where("side = 'buy'"), "team", "account_id", ACCOUNTS_PER_LANE)
+    owned = forecast_holdings(members, held, actions)
+    kind = F.expr("if(side = 'sell', 'sell', 'own') as kind")
+    events = [
+        members.selectExpr("team", "lane", "'open' as kind", "account_id", "cash as amount"),
+        owned.select("team", "lane", kind, "account_id", "symbol", "qty", proceeds("qty", "price").alias("amount")),
+        buys.select("team", "lane", F.col("side").alias("kind"), "symbol", exact_price("price").alias("amount")),
+    ]
+    timeline = union_all(events).repartition("team", "lane")
+    # Openings have no symbol and come first; a stock's owners come before the signal to buy it.
+    in_turn = timeline.sortWithinPartitions("team", "lane", "symbol", F.desc("kind"))
+    return in_turn.mapInArrow(_carry_cash, from_arrow_schema(_ORDERS))
 
 
 def class_orders_from_opening_cash(
     accounts: DataFrame, held: DataFrame, forecasts: DataFrame, prices: DataFrame
 ) -> DataFrame:
     """Follow the predicted actions but size every buy from the opening cash; ``overspent`` shows where it runs out."""
-    is_buy, cash = F.col("side") == "buy", F.col("cash")
-    steps = _class_steps(accounts, held, forecasts, prices)
-    orders = steps.withColumn("qty", F.when(is_buy, affordable_shares(cash, "price")).otherwise(F.col("qty")))
+    actions, cash = _priced_actions(forecasts, prices), F.col("cash")
+    sales = forecast_holdings(accounts, held, actions.where("side = 'sell'"))
+    buys = (
+        fan_out(accounts, actions.where("side = 'buy'"), "team", "account_id", ACCOUNTS_PER_LANE)
+        .withColumns({"qty": affordable_shares(cash, "price").cast("double"), "cost": purchase_cost(cash, "price")})
+        .where("qty > 0")
+        .join(held, POSITION_KEY, "left_anti")
+    )
     in_turn = Window.partitionBy("account_id").orderBy("symbol")
-    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spent = F.sum(F.when(is_buy, purchase_cost(cash, "price"))).over(so_far)
-    numbered = orders.where("qty > 0").withColumn("seq", F.row_number().over(in_turn))
-    return numbered.select(*ORDER_COLUMNS, (is_buy & (spent > cash)).alias("overspent"))
+    spent = F.sum("cost").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = sales.unionByName(buys, allowMissingColumns=True).withColumn("seq", F.row_number().over(in_turn))
+    return numbered.select(*ORDER_COLUMNS, ((F.col("side") == "buy") & (spent > cash)).alias("overspent"))
 
 
 def _sale_then_buy(book: DataFrame) -> DataFrame:
@@ -127,38 +143,41 @@ def _sale_then_buy(book: DataFrame) -> DataFrame:
     return book.select("account_id", F.inline(F.array(sale, buy))).where("qty > 0")
 
 
-def _class_steps(accounts: DataFrame, held: DataFrame, forecasts: DataFrame, prices: DataFrame) -> DataFrame:
-    """The actions that an account can follow: a buy of a priced stock it lacks, or a sale of one it holds."""
+def _priced_actions(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+    """The predicted actions that can be followed: a sale, or a buy of a stock that has a price."""
     actions = lookup(forecasts.selectExpr("team", "symbol", "predicted_action as side"), prices, "symbol", "left")
-    to_buy = actions.where("side = 'buy'").where(exact_price("price").isNotNull())
-    buys = fan_out(accounts, to_buy, "team", "account_id").join(held, POSITION_KEY, "left_anti")
-    sales = forecast_holdings(accounts, held, actions.where("side = 'sell'"))
-    return sales.unionByName(buys, allowMissingColumns=True)
+    side = F.col("side")
+    return actions.where((side == "sell") | ((side == "buy") & exact_price("price").isNotNull()))
 
 
 def _carry_cash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk the sorted steps. Most buys are out of reach, which a comparison of floats shows without any decimals."""
-    exact = decimal.Context(prec=60)
-    account = None
-    for steps in batches:
-        taken, numbers, quantities = [], [], []
-        for row, (account_id, needed) in enumerate(zip(steps["account_id"].tolist(), steps["cash_needed"].tolist())):
-            if account_id != account:
-                account, seq, cash = account_id, 0, steps["cash"][row].as_py()
-                reach = float(cash)
-            if needed > reach:
-                continue
-            amount, qty = steps["amount"][row].as_py(), steps["qty"][row].as_py()
-            if qty is not None:
-                cash = exact.add(cash, amount)
-            elif amount <= cash:
-                qty, cash = exact.divmod(cash, amount)
-            else:
-                continue
-            seq, reach = seq + 1, float(cash)
-            taken.append(row)
-            numbers.append(seq)
-            quantities.append(float(qty))
-        orders = steps.select(["account_id", "symbol", "side"]).take(pa.array(taken, pa.int64()))
-        orders = orders.append_column("seq", pa.array(numbers, pa.int32()))
-        yield orders.append_column("qty", pa.array(quantities, pa.float64()))
+    events = (event for batch in batches for event in batch.to_pylist())
+    orders = (order for _, lane in groupby(events, itemgetter("team", "lane")) for order in _lane_orders(lane))
+    for chunk in batched(orders, _ORDERS_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk)), schema=_ORDERS)
+
+
+def _lane_orders(events: Iterable[dict]) -> Iterator[tuple]:
+    """The orders of one lane of accounts, from its events in order."""
+    cash, placed, owners = {}, Counter(), set()
+
+    def order(account_id: int, symbol: str, side: str, qty: float) -> tuple:
+        placed[account_id] += 1
+        return account_id, placed[account_id], symbol, side, qty
+
+    for event in events:
+        account_id, amount = event["account_id"], event["amount"]
+        match event["kind"]:
+            case "open":
+                cash[account_id] = amount
+            case "own":
+                owners.add(account_id)
+            case "sell":
+                cash[account_id] = _EXACT.add(cash[account_id], amount)
+                yield order(account_id, event["symbol"], "sell", event["qty"])
+            case "buy":
+                for buyer, balance in cash.items():
+                    if balance >= amount and buyer not in owners:
+                        shares, cash[buyer] = _EXACT.divmod(balance, amount)
+                        yield order(buyer, event["symbol"], "buy", float(shares))
+                owners.clear()

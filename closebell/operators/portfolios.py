@@ -11,6 +11,7 @@ from closebell.operators.skew import fan_out, lookup
 
 BALANCES = ("cash", "buying_power", "equity", "last_equity")
 POSITION_KEY = ["account_id", "symbol"]
+ACCOUNTS_PER_LANE = 256
 
 
 def team_accounts(broker_accounts: DataFrame, prediction_type: str | None = None) -> DataFrame:
@@ -51,7 +52,8 @@ def weaker_holdings(
 def buy_candidates(accounts: DataFrame, held: DataFrame, returns: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per account, the expected gainers it does not hold, ranked in ``place``, with the ``shares`` its cash buys."""
     gainers = returns.where(threshold_signal(threshold) == "gain")
-    candidates = fan_out(accounts, gainers, "team", "account_id").join(held, POSITION_KEY, "left_anti")
+    offered = fan_out(accounts, gainers, "team", "account_id", ACCOUNTS_PER_LANE)
+    candidates = offered.join(held, POSITION_KEY, "left_anti")
     best_first = Window.partitionBy("account_id").orderBy(F.desc("expected_return"), "symbol")
     sized = candidates.withColumn("shares", affordable_shares(F.col("cash"), "price"))
     return sized.withColumn("place", F.row_number().over(best_first))
@@ -59,7 +61,7 @@ def buy_candidates(accounts: DataFrame, held: DataFrame, returns: DataFrame, thr
 
 def quantities(accounts: DataFrame, broker_positions: DataFrame, team_symbols: DataFrame) -> DataFrame:
     """Each account's ``qty`` of every stock of its team, 0 where it has no position."""
-    wanted = fan_out(accounts, team_symbols, "team", "account_id")
+    wanted = fan_out(accounts, team_symbols, "team", "account_id", ACCOUNTS_PER_LANE)
     return wanted.join(broker_positions, POSITION_KEY, "left").withColumn("qty", zero_filled("qty"))
 
 

@@ -1,6 +1,7 @@
 """Building blocks for keyed daily series."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -65,6 +66,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def null_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN and infinite values into null."""
     return rows.withColumns({name: finite(name) for name in columns})

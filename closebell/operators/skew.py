@@ -36,7 +36,7 @@ def split_into_lanes(
     return salted.drop("lanes").repartition(tasks, key, "lane"), repeated.drop("lanes").repartition(tasks, key, "lane")
 
 
-def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str, lane_size: int = 256) -> DataFrame:
+def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str, lane_size: int) -> DataFrame:
     """An inner join on ``key`` whose output is spread evenly over tasks, however many members a key has."""
     salted, repeated = split_into_lanes(members, shared, key, member_id, lane_size)
     return salted.join(repeated, [key, "lane"]).drop("lane")

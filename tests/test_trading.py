@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closebell.operators import portfolios
 from closebell.plans import trading
 from closebell.sources.exports import read_prediction_maps
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, duckdb_rows, sql_of
 from tests.rows import broker_bar, day, instant, json_lines, land, log_entry, stored, values
 
 # Symbol -> close, forecast and action. A is the best gain, C exactly a gain, D exactly no loss and H the worst loss.
@@ -101,6 +101,14 @@ def test_cash_is_exact_and_is_carried_across_arrow_batches(spark, tmp_path):
     assert tuple(orders.agg(F.count("*"), F.max("seq"), F.min("qty"), F.max("qty")).first()) == (10_003, 10_003, 3, 3)
 
 
+def test_a_team_with_several_lanes_of_accounts(spark, tmp_path):
+    holdings = [{}, {"A": 1}, {"B": 4}, {"B": 2, "C": 1}]
+    accounts = [(float(number), holdings[number % 4]) for number in range(3 * portfolios.ACCOUNTS_PER_LANE)]
+    data_dir = market(tmp_path, "classification", accounts)
+    for job in (trading.trade_job_classification, trading.trade_classification_opening_cash):
+        assert_same_rows(job(spark, data_dir), duckdb_rows(data_dir, sql_of(job)))
+
+
 def test_a_day_is_traded_once_even_if_the_snapshot_has_changed(spark, tmp_path, out):
     before = market(tmp_path / "before", "regression", [(1000.0, {})])
     after = market(tmp_path / "after", "regression", [(500.0, {"H": 1}), (300.0, {})])
