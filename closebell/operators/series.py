@@ -34,15 +34,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ext
 def last_bars(deliveries: DataFrame, time: str, version: Sequence[str], count: int) -> DataFrame:
     """Each stock's ``count`` newest bars by ``time``, in their greatest ``version``; the newest has ``age`` 1.
 
-    The choice is made within each input partition first, which Spark does before the shuffle. So the older history
-    never moves, and a stock brings at most ``count`` rows per partition to the final choice, however often it is sent.
+    The choice is first made within each stretch of about a million input rows, which Spark does before the shuffle.
+    So the older history never moves, and however often a stock is sent, it brings at most ``count`` rows per stretch
+    to the final choice. Where the stretches are cut does not affect the result.
     """
-    rows = deliveries.withColumn("part", F.spark_partition_id())
-    for group in (Window.partitionBy("symbol", "part"), Window.partitionBy("symbol")):
+    rows = deliveries.withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), 20))
+    for group in (Window.partitionBy("symbol", "stretch"), Window.partitionBy("symbol")):
         recent = rows.withColumn("age", F.dense_rank().over(group.orderBy(F.desc(time)))).where(F.col("age") <= count)
         newer_age = F.lag("age", default=0).over(group.orderBy(*map(F.desc, [time, *version])))
         rows = recent.withColumn("newer_age", newer_age).where("age != newer_age").drop("newer_age")
-    return rows.drop("part")
+    return rows.drop("stretch")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:

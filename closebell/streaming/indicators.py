@@ -98,8 +98,13 @@ def _on_time_rows(deliveries: pa.RecordBatch | pd.DataFrame, stocks: np.ndarray)
 
 
 def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``on_time`` as far as each Arrow batch alone can tell. More rows can make a delivery late, never on time."""
-    for deliveries in batches:
+    """Drop copies and add ``on_time``, as far as each Arrow batch alone can tell.
+
+    More rows can make a delivery late, but never on time.
+    """
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        (deliveries,) = distinct.combine_chunks().to_batches()
         on_time = np.zeros(len(deliveries), bool)
         on_time[_on_time_rows(deliveries, deliveries["symbol"].dictionary_encode().indices.to_numpy())] = True
         yield deliveries.append_column("on_time", pa.array(on_time))
