@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.learning.examples import feature_value, input_scaling, with_chronological_phase
-from closebell.operators.features import recommendation
+from closebell.operators.features import recommendation, with_day_labels
 from closebell.operators.feeds import join_indicators, vendor_days
-from closebell.operators.series import in_date_order
+from closebell.operators.gate import in_bounds
+from closebell.operators.series import fill_gaps, in_date_order
 from closebell.session import cached
-from closebell.sources.schemas import BAR_KEY
+from closebell.sources.schemas import BAR_KEY, BAR_VALUES, INDICATORS
+
+# The names under which the two models are stored.
+LINEAR_MODEL, ACTION_MODEL = "pooled_linear", "action_classifier"
 
 # Just enough of a penalty to keep the normal equations solvable although diff is close minus open.
 STABILIZING_PENALTY = 1e-9
@@ -49,14 +53,16 @@ def fit_pooled_linear(training: DataFrame, features: tuple[str, ...]) -> dict |
     return _linear_model(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
+def with_action_signals(bars: DataFrame) -> DataFrame:
+    """Add the classifier's inputs to unfilled bars with their readings. A signal that cannot be told is false."""
+    return bars.withColumns({name: F.expr(f"coalesce({signal}, false)") for name, signal in ACTION_SIGNALS.items()})
+
+
 def action_examples(vendor_bars: DataFrame, vendor_indicators: DataFrame, cutoff: date) -> DataFrame:
     """Each bar's signals, with the next bar's recommendation as its ``label``, and its ``phase``."""
-    bars = join_indicators(vendor_days(vendor_bars), vendor_indicators, ["sma", "rsi"]).select(
-        *BAR_KEY,
-        F.lead(recommendation()).over(in_date_order()).alias("label"),
-        *(F.expr(f"coalesce({condition}, false) as {name}") for name, condition in ACTION_SIGNALS.items()),
-    )
-    return with_chronological_phase(bars, cutoff).where("phase is not null")
+    bars = with_action_signals(join_indicators(vendor_days(vendor_bars), vendor_indicators, ["sma", "rsi"]))
+    labelled = bars.select(*BAR_KEY, *ACTION_SIGNALS, F.lead(recommendation()).over(in_date_order()).alias("label"))
+    return with_chronological_phase(labelled, cutoff).where("phase is not null")
 
 
 def fit_action_classifier(training: DataFrame) -> dict:
@@ -92,6 +98,14 @@ def with_predicted_action(examples: DataFrame, model: dict) -> DataFrame:
     return scored.withColumn("predicted_action", F.expr("if(buy_probability >= 0.5, 'buy', 'sell')"))
 
 
+def newest_forecasts(vendor_bars: DataFrame, vendor_indicators: DataFrame, linear: dict, classifier: dict) -> DataFrame:
+    """Both pooled models' forecasts from the newest bar of every stock that passes the quality gate."""
+    bars = with_action_signals(join_indicators(vendor_days(vendor_bars), vendor_indicators))
+    newest = bars.withColumn("next_date", F.lead("bar_date").over(in_date_order())).where("next_date is null")
+    features = with_day_labels(fill_gaps(newest, (*BAR_VALUES, *INDICATORS))).where(in_bounds())
+    return with_predicted_action(features.withColumn("prediction", linear_output(linear)), classifier)
+
+
 def classifier_metrics(scored: DataFrame) -> DataFrame:
     """Accuracy and log loss per phase."""
     return scored.groupBy("phase").agg(

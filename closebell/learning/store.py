@@ -49,6 +49,10 @@ class ModelStore(Table):
         row = pa.Table.from_pylist([record | model], arrow_schema(ddl(MODEL_COLUMNS)))
         return self.save(self.spark.createDataFrame(row))
 
+    def holds(self, name: str) -> bool:
+        """Whether a model of this name has been saved."""
+        return self.exists() and not self.read().where(F.col("model_name") == name).isEmpty()
+
     def load(self, name: str) -> dict:
         """One model by name."""
         row = self.read().where(F.col("model_name") == name).select(*MODEL_COLUMNS).first()

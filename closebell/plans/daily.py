@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import as_utc
+from closebell.learning import pooled
 from closebell.learning.examples import CUTOFF
 from closebell.learning.scoring import score_bars
 from closebell.learning.spec import load_spec
-from closebell.learning.store import deployed, read_models
+from closebell.learning.store import ModelStore, deployed, read_models
 from closebell.learning.training_run import DEFAULT_TEAM, TrainingRun, train_stocks
 from closebell.operators.logs import DAY_KEY, as_log_entries
 from closebell.operators.profiles import log_reports
@@ -22,12 +23,15 @@ from closebell.plans.ingest import Published, publish_features
 from closebell.plans.monitoring import report_table
 from closebell.plans.serving import open_log
 from closebell.plans.trading import PREDICTION_TYPES, Market, check_trade_settings, trade
+from closebell.plans.training import train_action_classifier, train_linear_pooled
 from closebell.plans.versioning import record_written_files
 from closebell.session import output_folder, run_together
-from closebell.sources.landed import read_landed, read_vendor_feeds
+from closebell.sources.landed import no_rows, read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, LOG_KEY
 from closebell.sources.tables import Table
 
+_POOLED_COLUMNS = (*BAR_KEY, "close_px", "prediction", "predicted_action")
+
 
 def daily_production_job(
     spark: SparkSession,
@@ -106,6 +110,32 @@ def cold_start_job(
     return stocks.select(*BAR_KEY, "status", "model_name", "prediction", "appended", "pairs", "mae", "mse")
 
 
+def pooled_forecast_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, team: str = DEFAULT_TEAM
+) -> DataFrame:
+    """Give every stock that passes the gate a price forecast and an action, however short its history.
+
+    Uses the two pooled models in the output folder's store, and trains one that is not there yet. The forecasts are
+    appended to ``prediction_log`` as the team's model ``pooled``, where both kinds of trader find them. Without any
+    training rows there are none.
+    """
+    out = output_folder(spark, output_dir)
+    store = ModelStore(spark, f"{out}/models")
+    if not store.holds(pooled.LINEAR_MODEL):
+        train_linear_pooled(spark, data_dir, out)
+    if not store.holds(pooled.LINEAR_MODEL):
+        return no_rows(spark, "prediction_log").select(*_POOLED_COLUMNS)
+    if not store.holds(pooled.ACTION_MODEL):
+        train_action_classifier(spark, data_dir, out)
+
+    models = store.load(pooled.LINEAR_MODEL), store.load(pooled.ACTION_MODEL)
+    forecasts = pooled.newest_forecasts(*read_vendor_feeds(spark, data_dir), *models)
+    entries = as_log_entries(forecasts.withColumns({"team": F.lit(team), "model_name": F.lit("pooled")}))
+    stored = Table(spark, f"{out}/pooled_forecasts").overwrite(entries).read()
+    open_log(spark, out).append_new(stored, rising="bar_date")
+    return stored.select(*_POOLED_COLUMNS)
+
+
 def _ingest(spark: SparkSession, data_dir: str, out: str) -> tuple[Published, Table]:
     """The published features and the stored log, both brought up to date with what has landed."""
     return run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out, data_dir))

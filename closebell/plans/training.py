@@ -70,7 +70,7 @@ def train_linear_pooled(
         if model is None:
             return examples.withColumn("prediction", F.col("label")).select(*PREDICTION_COLUMNS).where("false")
         scored = examples.withColumn("prediction", pooled.linear_output(model)).select(*PREDICTION_COLUMNS)
-        return _store_pooled("pooled_linear", model, scored, phase_metrics(scored), out)
+        return _store_pooled(pooled.LINEAR_MODEL, model, scored, phase_metrics(scored), out)
 
 
 def train_action_classifier(
@@ -86,7 +86,7 @@ def train_action_classifier(
         model = pooled.fit_action_classifier(examples.where("phase = 'training'"))
         scored = pooled.with_predicted_action(examples, model)
         scored = scored.select(*BAR_KEY, "phase", "label", "buy_probability", "predicted_action")
-        return _store_pooled("action_classifier", model, scored, pooled.classifier_metrics(scored), out)
+        return _store_pooled(pooled.ACTION_MODEL, model, scored, pooled.classifier_metrics(scored), out)
 
 
 def ridge_penalty_sweep(

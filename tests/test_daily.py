@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from closebell.plans import daily, monitoring, serving, trading
+from closebell.plans import daily, monitoring, serving, trading, training
 from closebell.sources.tables import Table
+from tests.comparison import assert_same_rows
 from tests.rows import broker_bar, close_plus, day, fetch, instant, land, log_entry, response, stored, values
 
 
@@ -96,7 +97,25 @@ def test_a_cold_start_predicts_at_once_and_reports_from_its_second_run(spark, tm
     assert after.mae == pytest.approx(abs(before.prediction - 160))
 
 
+def test_pooled_forecasts_are_those_that_training_gives_the_same_bars_later(spark, tmp_path, out):
+    def history(days: int) -> list[dict]:
+        closes = [10.0 + number % 3 for number in range(days)]
+        bars = fetch("A", closes, first=-40) + fetch("YOUNG", closes[44:], first=4) + fetch("DEAR", [6000.0])
+        return [bar | {"open_px": 10.5} for bar in bars]
+
+    today, tomorrow = land(tmp_path / "1", vendor_bars=history(45)), land(tmp_path / "2", vendor_bars=history(46))
+    daily.pooled_forecast_job(spark, today, out)
+    forecasts = daily.pooled_forecast_job(spark, today, out).drop("close_px")
+    assert values(stored(spark, out, "prediction_log"), "symbol", "bar_date") == [("A", day(4)), ("YOUNG", day(4))]
+    assert spark.read.parquet(f"{out}/models").count() == 2
+
+    prices, actions = training.train_linear_pooled(spark, tomorrow), training.train_action_classifier(spark, tomorrow)
+    expected = prices.join(actions, ["symbol", "bar_date"]).where(f"bar_date = '{day(4)}'")
+    assert_same_rows(forecasts, expected.select(*forecasts.columns))
+
+
 def test_responses_fill_only_free_days_and_only_once(spark, tmp_path, out):
+    # The answers, the broken one too, are made up for the test.
     answers = [
         response(1, 0, '{"Schluss_predictions": 1}'),
         response(2, 1, "<html>"),
