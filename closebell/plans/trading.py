@@ -1,14 +1,14 @@
 """Trading runs and the reports behind them. Orders are only written to a table; nothing is sent to a broker.
 
-An account follows the forecasts of its team, whose name matches in any case. All runs append to ``orders`` as market
-orders, good until cancelled. An account that already has orders for the run date, today in UTC by default, gets no
-more.
+An account follows the forecasts of its team, whose name matches in any case. All runs append market orders, good
+until cancelled, to the table ``orders/<run date>``. The run date is today in UTC by default, and an account that
+already has orders for it gets no more.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closebell.operators import orders, portfolios, signals
 from closebell.operators.feeds import broker_days
 from closebell.operators.logs import current_forecasts, forecast_symbols
+from closebell.operators.series import union_all
 from closebell.operators.signals import THRESHOLD
 from closebell.session import cached, output_folder, run_together
 from closebell.sources.exports import write_prediction_maps
@@ -259,6 +260,6 @@ def _record(plans: dict[str, DataFrame], out: str, run_date: date | None) -> Dat
         )
         for policy, plan in plans.items()
     ]
-    planned = reduce(DataFrame.union, parts)
+    planned = union_all(parts)
     table = Table(planned.sparkSession, f"{out}/orders/{run_date}", ["account_id"]).append_new(planned)
     return table.read().where(F.col("policy").isin(*plans)).select(*orders.ORDER_COLUMNS, "overspent")
