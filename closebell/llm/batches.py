@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SLICE_BYTES = 2 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,9 +25,9 @@ ONLY_MARKS = bytes(byte if byte in _MARKS else ord(" ") for byte in range(256))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``max_bytes``, so that working memory follows that and not Spark's batch size."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    run = (np.cumsum(sizes) - sizes) // max_bytes
+    """Equal runs of whole texts of about ``max_bytes``, so that working memory does not follow Spark's batch size."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    run = offsets[:-1] * max(round(offsets[-1] / max_bytes), 1) // max(offsets[-1], 1)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]):
         yield slice(start, stop)
 
@@ -35,6 +36,7 @@ def per_text(
     text: Column, result_type: str, compute: Callable[[pa.Array], pa.Array], max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column with one value per text, computed slice by slice. The texts must not be null."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def computed(texts: pa.Array) -> pa.Array:
@@ -43,6 +45,28 @@ def per_text(
     return computed(text)
 
 
+def per_slice(
+    rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Any number of result rows for each slice of rows with a ``text`` that is not null."""
+    limit_batches(rows.sparkSession)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (compute(batch[part]) for part in slices(batch["text"], max_bytes))
+
+    return rows.mapInArrow(computed, schema)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Ask for small Arrow batches, unless the session has a choice of its own.
+
+    An executor holds several copies of each batch outside its heap, and by default a batch of texts fills 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow struct array from its columns."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_text, raw_bytes, slices
+from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_slice, per_text, raw_bytes
 from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from closebell.llm.frames import materialize, other_columns, salted_lookup, text_or_empty
 from closebell.llm.unigrams import tokens_of
 from closebell.session import task_count
 
-SLICE_BYTES = 4 << 20
+LOT_BYTES = 4 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
 
@@ -76,11 +76,9 @@ def fit_ngram_model(
     texts = training.select(text_or_empty().alias("text"))
     blocks = _shares(texts, block_bytes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                hashes, counts = np.unique(_ngrams(batch["text"][part], order), return_counts=True)
-                yield _by_block(hashes, blocks, keys=hashes.astype("<u4"), counts=counts.astype("<u4"))
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, counts = np.unique(_ngrams(rows["text"], order), return_counts=True)
+        return _by_block(hashes, blocks, keys=hashes.astype("<u4"), counts=counts.astype("<u4"))
 
     def build(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.uint32), np.empty(0)
@@ -91,7 +89,7 @@ def fit_ngram_model(
         row = {"block": block[0].as_py(), "bits": bits, "size": len(bits), "tokens": int(alone.sum()), "words": len(alone)}
         yield pa.RecordBatch.from_pylist([row])
 
-    counted = texts.mapInArrow(count, "block long, keys binary, counts binary")
+    counted = per_slice(texts, "block long, keys binary, counts binary", count)
     grouped = counted.repartition(task_count(training.sparkSession), "block").groupBy("block")
     filters = materialize(grouped.applyInArrow(build, "block long, bits binary, size long, tokens long, words long"))
     size, tokens, words = (total or 0 for total in filters.agg(*map(F.sum, ("size", "tokens", "words"))).first())
@@ -125,7 +123,7 @@ def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Lots of distinct texts ask each block for the levels of their n-grams, and are scored from the answers."""
     blocks, smoothing = model.blocks, model.smoothing
     texts = materialize(docs.select(text_or_empty().alias("text")).distinct())
-    lots = texts.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_shares(texts, SLICE_BYTES))))
+    lots = texts.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_shares(texts, LOT_BYTES))))
 
     def ask(lot: pa.Table) -> pa.Table:
         hashes = np.unique(_ngrams(lot["text"].combine_chunks(), smoothing.order))

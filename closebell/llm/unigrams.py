@@ -1,6 +1,6 @@
 """Exact word counts of a corpus, and the add-one unigram model that serves as a baseline for other scores."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import LOWER_CASE, Words, offsets_of, per_text, slices, struct_of
+from closebell.llm.batches import LOWER_CASE, Words, offsets_of, per_slice, per_text, struct_of
 from closebell.llm.frames import materialize, other_columns, text_or_empty
 
 BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
@@ -23,13 +23,11 @@ def tokens_of(texts: pa.Array) -> Words:
 def count_words(docs: DataFrame, split: Callable[[pa.Array], Words] = tokens_of) -> DataFrame:
     """Each distinct ``word`` of all texts with its ``count``. Tasks add up their own words before the shuffle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = split(batch["text"][part])
-                yield pa.record_batch({"word": words.distinct.cast(pa.string()), "count": np.bincount(words.index)})
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = split(rows["text"])
+        return pa.record_batch({"word": words.distinct.cast(pa.string()), "count": np.bincount(words.index)})
 
-    counted = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, count long")
+    counted = per_slice(docs.select(text_or_empty().alias("text")), "word string, count long", count)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
