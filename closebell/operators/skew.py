@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.operators.series import computed_once
-from closebell.session import task_count
+from closebell.session import FORCE_SKEW_SPLITS, task_count
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,21 +15,27 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how:
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An aggregate is already
     partitioned by its keys and gets none, which would leave the hot key to a single task. Passing a key through a
     generator makes Spark forget that partitioning. A summary that is small enough is still broadcast.
+
+    Unless the session has a choice of its own, Spark is also told to split where that costs the next step a shuffle.
     """
+    if rows.sparkSession.conf.get(FORCE_SKEW_SPLITS, None) is None:
+        rows.sparkSession.conf.set(FORCE_SKEW_SPLITS, "true")
     keys = [keys] if isinstance(keys, str) else list(keys)
     return rows.join(computed_once(summary, keys[0], F.col(keys[0])), keys, how)
 
 
 def split_into_lanes(
-    members: DataFrame, shared: DataFrame, key: str, member_id: str, lane_size: int
+    members: DataFrame, shared: DataFrame, key: str, member_id: str, lane_size: int, census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``lane`` so that a (key, lane) has about ``lane_size`` members and all of the shared rows.
 
     This salts a pairing that multiplies rows. Adaptive execution goes by input size and misses a team's many accounts
     or a stock's many models: their rows are small, but each meets a long list. The number of lanes follows each key's
-    own member count, so only the shared rows of hot keys are repeated.
+    own member count, so only the shared rows of hot keys are repeated. Where the members are costly to compute,
+    a cheap superset of them can be counted instead, the ``census``.
     """
-    lanes = members.groupBy(key).agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
+    counted = members if census is None else census
+    lanes = counted.groupBy(key).agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
     salted = lookup(members, lanes, key).withColumn("lane", F.pmod(F.xxhash64(member_id), "lanes"))
     repeated = lookup(shared, lanes, key).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     tasks = task_count(members.sparkSession)

@@ -10,13 +10,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Split a skewed join partition even where the next step then needs a shuffle of its own.
+FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join partition even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_SPLITS: "true",
     # Let cached results be coalesced too, so that small results are written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding this one has statistics, so a filter on time can skip files.
@@ -55,6 +57,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/closebell-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to a new table in the shared folder and read them back.
+
+    They then outlive any executor, and Spark plans their joins by their true size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost far exceeds its input size, which adaptive execution would under-split."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -7,32 +7,46 @@ time.
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from closebell.sources.folders import matching_paths
+from closebell.sources.folders import child_paths, path_exists
 
 # A full commit replaces all before it, an append adds rows, and an upsert, whose kind goes on to name its key
-# columns, replaces the rows of its keys.
-FULL, APPEND, UPSERT = "full", "append", "upsert-by-"
+# columns, replaces the rows of its keys. A kind that ends in SINCE and a number stands for the commits from there on.
+FULL, APPEND, UPSERT, SINCE = "full", "append", "upsert-by-", "--since-"
 
 
 def write_commit(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str = FULL) -> str:
     """Write the next commit below a path and return its folder."""
-    begun = matching_paths(spark, f"{path}/commit=*")
-    number = int(begun[-1].rpartition("=")[2].partition("-")[0]) + 1 if begun else 1
-    folder = f"{path}/commit={number:09d}-{kind}"
+    begun = _begun_commits(spark, path)
+    folder = f"{path}/commit={commit_number(begun[-1]) + 1 if begun else 1:09d}-{kind}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
     return folder
 
 
+def commit_number(folder: str) -> int:
+    """The number that a commit's folder is named with."""
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
 def commit_kind(folder: str) -> str:
     """The kind that a commit's folder is named with."""
-    return folder.rpartition("=")[2].partition("-")[2]
+    return folder.rpartition("=")[2].partition("-")[2].partition(SINCE)[0]
+
+
+def first_covered(folder: str) -> int:
+    """The number of the oldest commit that a commit stands for, which may be its own."""
+    return int(folder.rpartition("=")[2].partition(SINCE)[2] or commit_number(folder))
 
 
 def live_commits(spark: SparkSession, path: str) -> list[str]:
-    """The complete commits from the last full one on. The folders before them are only history."""
-    commits = [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{path}/commit=*/_SUCCESS")]
-    last_full = max((place for place, commit in enumerate(commits) if commit_kind(commit) == FULL), default=0)
-    return commits[last_full:]
+    """The complete commits that no later one stands for. The others are only history, and are not looked into."""
+    live, covered_from = [], float("inf")
+    for folder in reversed(_begun_commits(spark, path)):
+        if commit_number(folder) < covered_from and path_exists(spark, f"{folder}/_SUCCESS"):
+            live.insert(0, folder)
+            if commit_kind(folder) == FULL:
+                break
+            covered_from = first_covered(folder)
+    return live
 
 
 def current_export(spark: SparkSession, path: str) -> str:
@@ -41,3 +55,7 @@ def current_export(spark: SparkSession, path: str) -> str:
     if not commits:
         raise FileNotFoundError(f"Nothing has been exported to {path}")
     return commits[-1]
+
+
+def _begun_commits(spark: SparkSession, path: str) -> list[str]:
+    return [child for child in child_paths(spark, path) if child.rpartition("/")[2].startswith("commit=")]

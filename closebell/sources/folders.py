@@ -1,19 +1,31 @@
 """Folders on any file system that Hadoop can reach. This is the only module that calls into the JVM directly."""
 
-from collections.abc import Iterator
 from contextlib import closing
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
-
-from closebell.session import task_count
+from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern."""
-    matches = _file_system(spark, pattern).globStatus(_path(spark, pattern))
-    return sorted(status.getPath().toString() for status in matches or ())
+    return _sorted_paths(spark, _file_system(spark, pattern).globStatus(_path(spark, pattern)))
+
+
+def child_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths of what a folder holds; none if it does not exist."""
+    if not path_exists(spark, folder):
+        return []
+    return _sorted_paths(spark, _file_system(spark, folder).listStatus(_path(spark, folder)))
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    return _file_system(spark, location).exists(_path(spark, location))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    return _file_system(spark, folder).getContentSummary(_path(spark, folder)).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -27,36 +39,30 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def parquet_columns(rows: DataFrame) -> list[str] | None:
-    """The columns in the footer of a scan's first Parquet file, read without a Spark job; None if it has no file."""
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    if not len(files):
-        return None
-    first = _path(spark, _java_class(spark, "java.net.URI")(files[0]))
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns in the footer of one Parquet file, read without a Spark job."""
+    path = _path(spark, _java_class(spark, "java.net.URI")(uri))
     file_reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(file_reader.open(spark._jsc.hadoopConfiguration(), first)) as file:
+    with closing(file_reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
         return [field.getName() for field in file.getFileMetaData().getSchema().getFields().toArray()]
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as ``file_path`` (relative to it) and ``file_bytes``.
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """A location as a URI with scheme and absolute path."""
+    return _file_system(spark, location).makeQualified(_path(spark, location)).toUri().toASCIIString()
+
 
-    Spark's own file sources pass over empty files and names that begin with a dot or an underscore, which a faithful
-    snapshot needs. So only the names are listed here, and the executors read the contents through Arrow.
-    """
-    uri = _file_system(spark, folder).makeQualified(_path(spark, folder)).toUri().toASCIIString()
-    file_system, root = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    listing = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    names = [(entry.path[len(root) + 1 :],) for entry in listing if entry.is_file]
+def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system through which Python reaches a Hadoop URI, and the path there."""
+    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["file_path"].to_pylist():
-                with file_system.open_input_file(f"{root}/{name}") as file:
-                    yield pa.record_batch({"file_path": [name], "file_bytes": [file.read()]})
 
-    files = spark.createDataFrame(names, "file_path string").repartition(task_count(spark), "file_path")
-    return files.mapInArrow(read_files, "file_path string, file_bytes binary")
+def _sorted_paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of an array of file statuses. They cross from the JVM as one string, since each call is slow."""
+    if not statuses:
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def _java_class(spark: SparkSession, name: str):

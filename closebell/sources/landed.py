@@ -1,11 +1,17 @@
 """Readers for the tables that feeds, brokers and model services land in a data folder."""
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from closebell.sources.folders import matching_paths, parquet_columns, read_folder
+from closebell.session import task_count
+from closebell.sources.files import Folder
+from closebell.sources.folders import arrow_location, matching_paths, parquet_columns
 from closebell.sources.schemas import SCHEMAS, ddl
 from closebell.sources.tables import Table
 
@@ -16,16 +22,34 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST", "timeZone": "UTC"},
 }
 
+# Up to this many footers are quicker to read one by one than by a Spark job, which needs one of these URI schemes.
+FOOTERS_WITHOUT_A_JOB = 32
+ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+
+# Values that no feed holds. A stream reads them in place of a column that a Parquet file lacks.
+_ABSENT = {
+    "string": "'absent-7b0c5a1e-93d4-4f6b-a2c8-5e1d0f37b9a4'",
+    "double": "-1.2345678912345678E-301D",
+    "bigint": "-9123456789123456789L",
+    "date": "date'-2000-01-01'",
+    "timestamp": "timestamp'-2000-01-01 00:00:00Z'",
+}
+
 
-def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
+def read_landed(
+    spark: SparkSession, data_dir: str, table: str, optional: bool = False, modified_since: Column | None = None
+) -> DataFrame:
     """Read a table with its declared schema. An ``optional`` table that has not landed is empty.
 
     It may lie in ``<table>.parquet``, ``<table>.csv`` and ``<table>.json``, each a file or a folder of batches; all
-    that exist are read together. Without any, it is the table of that name that jobs have stored in the folder.
+    that exist are read together, except for files older than ``modified_since``. Without any, it is the table of that
+    name that jobs have stored in the folder.
     """
-    paths = matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
-    if paths:
-        return reduce(DataFrame.union, (read_batches(spark, table, [path], path.rpartition(".")[2]) for path in paths))
+    if paths := _landed_paths(spark, data_dir, table):
+        modified = F.col("_metadata.file_modification_time")
+        is_recent = F.lit(True) if modified_since is None else modified >= modified_since
+        batches = (read_batches(spark, table, [path], path.rpartition(".")[2]).where(is_recent) for path in paths)
+        return reduce(DataFrame.union, batches)
     if (stored := Table(spark, f"{data_dir}/{table}")).exists():
         return stored.read().select(*SCHEMAS[table])
     if optional:
@@ -33,6 +57,12 @@ def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool =
     raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or {table}.json")
 
 
+def landed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """The ``path``, ``length`` and ``modificationTime`` of a table's files, unopened; None if nothing has landed."""
+    paths = _landed_paths(spark, data_dir, table)
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content") if paths else None
+
+
 def no_rows(spark: SparkSession, table: str) -> DataFrame:
     """An empty table with its declared schema."""
     return spark.createDataFrame([], ddl(SCHEMAS[table])).where("false")
@@ -48,23 +78,62 @@ def read_batches(spark: SparkSession, table: str, paths: list[str], file_format:
     columns = SCHEMAS[table]
     rows = spark.read.load(paths, format=file_format, schema=ddl(columns), **FORMAT_OPTIONS[file_format])
     # A declared schema would silently fill a column that Parquet files lack with nulls.
-    present = parquet_columns(rows) if file_format == "parquet" else None
-    if present and (missing := [name for name in columns if name not in present]):
-        raise ValueError(f"{table} lacks the required column(s): {', '.join(missing)}")
+    if file_format == "parquet":
+        for uri, present in _layouts(spark, rows.inputFiles()):
+            if missing := [name for name in columns if name not in present and f"/{name}=" not in uri]:
+                raise ValueError(f"{table} lacks the required column(s): {', '.join(missing)} in {uri}")
     return rows
 
 
 def stream_landed(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Follow a folder in which batches of a table arrive, as files or as folders of files."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table])).options(
-        recursiveFileLookup=True, **FORMAT_OPTIONS[file_format]
-    )
-    return reader.load(inbox, file_format)
+    """Follow a folder in which batches of a table arrive, as files or as folders of files.
+
+    A Parquet file that lacks a text, number or time column which the stream uses stops it, and is named.
+    """
+    schema, checked = StructType.fromDDL(ddl(SCHEMAS[table])), {}
+    for name, data_type in SCHEMAS[table].items():
+        if file_format == "parquet" and data_type in _ABSENT:
+            schema[name].metadata = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), _ABSENT[data_type])
+            error = f"raise_error('{table} lacks the required column(s): {name} in ' || _metadata.file_path)"
+            checked[name] = F.expr(f"if({name} = {_ABSENT[data_type]}, {error}, {name})")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **FORMAT_OPTIONS[file_format])
+    return reader.load(inbox, file_format).withColumns(checked)
+
+
+def list_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The ``object_key`` of the real files below ``files_dir``, or else of the landed ones. No file is opened."""
+    if files_dir is None:
+        return read_landed(spark, data_dir, "csv_files").select("object_key")
+    return Folder.at(spark, files_dir).listing(spark).toDF("object_key")
 
 
-def read_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    """CSV files as ``object_key`` and ``body``: the real files below ``files_dir``, or else the landed table."""
+def read_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = None, prefix: str = "") -> DataFrame:
+    """The ``object_key`` and ``body`` of those of these files whose key starts with ``prefix``."""
     if files_dir is None:
-        return read_landed(spark, data_dir, "csv_files")
-    body = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    return read_folder(spark, files_dir).select(F.col("file_path").alias("object_key"), body.alias("body"))
+        return read_landed(spark, data_dir, "csv_files").where(F.col("object_key").startswith(prefix))
+    folder = Folder.at(spark, files_dir)
+    files = folder.contents(folder.listing(spark).where(F.col("file_path").startswith(prefix)))
+    return files.selectExpr("file_path as object_key", "make_valid_utf8(string(file_bytes)) as body")
+
+
+def _landed_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    return matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
+
+
+def _layouts(spark: SparkSession, uris: list[str]) -> list[tuple[str, list[str]]]:
+    """Every list of columns that occurs in the footers of these Parquet files, with a file that has it."""
+    if len(uris) <= FOOTERS_WITHOUT_A_JOB or uris[0].partition(":")[0] not in ARROW_SCHEMES:
+        return [(uri, parquet_columns(spark, uri)) for uri in uris]
+
+    def columns_of(uri: str) -> list[str]:
+        file_system, path = arrow_location(uri)
+        return pq.read_schema(path, filesystem=file_system).names
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = map(columns_of, batch["uri"].to_pylist())
+            yield batch.append_column("names", pa.array(names, pa.list_(pa.string())))
+
+    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(task_count(spark), "uri")
+    layouts = files.mapInArrow(read_footers, "uri string, names array<string>").groupBy("names").agg(F.min("uri"))
+    return [(uri, names) for names, uri in layouts.collect()]

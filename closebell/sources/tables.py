@@ -2,24 +2,38 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from closebell.sources.commits import APPEND, FULL, UPSERT, commit_kind, live_commits, write_commit
-
-UPSERTS_BEFORE_COMPACTION = 16
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+
+from closebell.sources.commits import (
+    APPEND,
+    FULL,
+    SINCE,
+    UPSERT,
+    commit_kind,
+    first_covered,
+    live_commits,
+    write_commit,
+)
+from closebell.sources.folders import folder_bytes
+
+COMMITS_PER_MERGE = 12
+HASH_BUCKETS = 16
 
 # Files are later hashed whole for the manifest, so they are kept to a size that a task can hold.
 ROWS_PER_FILE = 1_000_000
 
+# Columns that readers do not see. A tombstone is a row that only marks its key as replaced.
+_BOOKKEEPING = {"tombstone": BooleanType(), "hash_bucket": IntegerType(), "commit": StringType()}
+
 
 class Table:
     """A folder of commits that is read as one table.
 
     An upsert writes only the rows of the ``keys`` it replaces, and readers leave out their older rows. Replacing by
     partition instead would take a folder per stock or log, which means millions of tiny files. Only writers need
-    to name the keys.
+    to name the keys. With ``bucket_by``, rows are stored by a hash of those columns, so that a few can be read alone.
     """
 
     def __init__(
@@ -29,12 +43,14 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         write_options: Mapping[str, object] | None = None,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.written: list[str] = []
-        self._partition_by = list(partition_by)
+        self._bucket_by = list(bucket_by)
+        self._partition_by = [*partition_by, "hash_bucket"] if bucket_by else list(partition_by)
         self._write_options = {"maxRecordsPerFile": ROWS_PER_FILE, **(write_options or {})}
         self._schema = None
 
@@ -44,20 +60,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change the returned frame."""
-        commits = live_commits(self.spark, self.path)
-        if not commits:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._scan(commits)
-        if upserts := _upserts(commits):
-            keys = commit_kind(upserts[-1]).removeprefix(UPSERT).split("-")
-            replaced = self._scan(upserts).groupBy(*keys).agg(F.max("commit").alias("commit"))
-            is_replaced = [F.expr(f"old.{key} = new.{key}") for key in keys] + [F.expr("old.commit < new.commit")]
-            rows = rows.alias("old").join(replaced.alias("new"), is_replaced, "left_anti")
-        return rows.drop("commit")
+        return _visible(self._unreplaced(live_commits(self.spark, self.path)))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` values occur in ``wanted``. The files of other buckets are not opened."""
+        is_touched = F.col("hash_bucket").isin(wanted.agg(F.collect_set(self._hash_bucket())).first()[0])
+        rows = _visible(self._unreplaced(live_commits(self.spark, self.path), is_touched))
+        return rows.join(wanted.select(*self._bucket_by).distinct(), self._bucket_by, "left_semi")
 
     def read_last_write(self) -> DataFrame:
         """The rows of the last commit made through this object."""
-        return self._scan(self.written[-1:]).drop("commit")
+        return _visible(self._scan(self.written[-1:]))
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace all rows."""
@@ -65,8 +78,17 @@ class Table:
 
     def append(self, rows: DataFrame) -> "Table":
         """Add rows that are known to be new."""
+        self._merge_small_commits()
         return self._commit(rows, APPEND)
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> "Table":
+        """Add the rows of a stream's batch, unless the stream is repeating the batch that was added last."""
+        kind, commits = f"{APPEND}-batch-{batch_id}", live_commits(self.spark, self.path)
+        if commits and commit_kind(commits[-1]) == kind:
+            return self
+        self._merge_small_commits()
+        return self._commit(rows, kind)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str] = (), rising: str | None = None) -> "Table":
         """Append the rows whose keys the table lacks, so that repeating the call adds nothing.
 
@@ -81,35 +103,80 @@ class Table:
             rows = rows.alias("incoming").join(stored.alias("stored"), same_key, "left_anti")
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame) -> "Table":
-        """Replace all rows of the keys that occur in ``rows`` and keep the others.
-
-        Every so often the table is first compacted, so that reads do not keep slowing down.
-        """
+    def upsert(self, rows: DataFrame, replaced: DataFrame | None = None) -> "Table":
+        """Replace all rows of the keys that occur in ``rows`` or in ``replaced``, and keep the others."""
         if not self.keys:
             raise ValueError(f"An upsert into {self.path} needs the table's keys")
+        if not self.exists():
+            return self.overwrite(rows)
+        if replaced is not None:
+            tombstones = replaced.select(*self.keys, F.lit(True).alias("tombstone"))
+            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+        self._merge_small_commits()
+        return self._commit(rows, UPSERT + "-".join(self.keys))
+
+    def _merge_small_commits(self) -> None:
+        """Rewrite the newest commits as one, from the first that is no larger than all after it together.
+
+        Each older commit then outweighs its successors, so their number grows with the logarithm of the table's size,
+        and a large one is not rewritten for the sake of a few small ones.
+        """
         commits = live_commits(self.spark, self.path)
-        if len(_upserts(commits)) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return self._commit(rows, UPSERT + "-".join(self.keys) if commits else FULL)
-
-    def compact(self) -> "Table":
-        """Rewrite the table as one commit, without replaced rows. Worth doing after thousands of small appends."""
-        return self.overwrite(self.read())
+        sizes = [folder_bytes(self.spark, commit) for commit in commits] if len(commits) >= COMMITS_PER_MERGE else []
+        starts = [at for at in range(len(sizes) - COMMITS_PER_MERGE + 1) if sizes[at] <= sum(sizes[at + 1 :])]
+        if not starts:
+            return
+        merged = commits[starts[0] :]
+        rows = self._unreplaced(merged).drop("commit")
+        if merged == commits:
+            self._commit(_visible(rows), FULL)
+        elif not _upserts(merged):
+            self._commit(_visible(rows), f"{APPEND}{SINCE}{first_covered(merged[0])}")
+        elif _upserts(merged) == merged:
+            self._commit(rows, f"{commit_kind(merged[-1])}{SINCE}{first_covered(merged[0])}")
+        else:
+            self.overwrite(self.read())
+
+    def _hash_bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), HASH_BUCKETS).cast("int")
 
     def _commit(self, rows: DataFrame, kind: str) -> "Table":
+        if self._bucket_by:
+            rows = rows.withColumn("hash_bucket", self._hash_bucket()).hint("rebalance", "hash_bucket")
         writer = rows.write.format("parquet").partitionBy(self._partition_by).options(**self._write_options)
         self.written.append(write_commit(self.spark, writer, self.path, kind))
-        self._schema = StructType(list(rows.schema)).add("commit", "string")
+        return self.declare(rows)
+
+    def declare(self, example: DataFrame) -> "Table":
+        """Take the table's columns from a frame instead of from its files. A table in folders has none while empty."""
+        fields = [field for field in example.schema if field.name not in _BOOKKEEPING]
+        self._schema = StructType([*fields, *(StructField(*column) for column in _BOOKKEEPING.items())])
         return self
 
     def _scan(self, commits: list[str]) -> DataFrame:
         """The rows of these commits, each with its commit's number."""
+        if not commits:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
         reader = self.spark.read.option("basePath", self.path)
-        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*commits)
-        self._schema = self._schema or rows.schema
+        if self._schema is None:
+            self.declare(reader.parquet(*commits))
+        rows = reader.schema(self._schema).parquet(*commits)
         return rows.withColumn("commit", F.expr("int(substring_index(commit, '-', 1))"))
 
+    def _unreplaced(self, commits: list[str], wanted: Column | str = "true") -> DataFrame:
+        """The wanted rows and tombstones of these commits whose keys no later one among them replaces."""
+        rows = self._scan(commits).where(wanted)
+        if upserts := _upserts(commits[1:]):
+            keys = commit_kind(upserts[-1]).removeprefix(UPSERT).split("-")
+            replaced = self._scan(upserts).where(wanted).groupBy(*keys).agg(F.max("commit").alias("commit"))
+            is_replaced = [F.expr(f"old.{key} = new.{key}") for key in keys] + [F.expr("old.commit < new.commit")]
+            rows = rows.alias("old").join(replaced.alias("new"), is_replaced, "left_anti")
+        return rows
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("tombstone is null").drop(*_BOOKKEEPING)
+
 
 def _upserts(commits: list[str]) -> list[str]:
     return [commit for commit in commits if commit_kind(commit).startswith(UPSERT)]

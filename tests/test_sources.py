@@ -3,16 +3,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import parse_day
 from closebell.session import output_folder, shared_folder
-from closebell.sources import tables
-from closebell.sources.landed import read_landed
+from closebell.sources import landed, tables
+from closebell.sources.commits import live_commits
+from closebell.sources.landed import read_landed, stream_landed
 from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
-from tests.rows import broker_bar, fetch, frame, values
+from tests.rows import arrow_table, broker_bar, fetch, frame, values
 
 
 def pairs(spark, *rows):
@@ -48,6 +50,23 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         read_landed(spark, str(tmp_path), "vendor_bars")
 
 
+@pytest.mark.parametrize("short", range(3))
+def test_a_column_is_missed_in_whichever_file_lacks_it(spark, tmp_path, out, monkeypatch, short):
+    folder, bars = tmp_path / "vendor_bars.parquet", arrow_table("vendor_bars", fetch("A", [1.0, None]))
+    lacking = ("close_px", "day_text", "fetched_at")[short]
+    folder.mkdir()
+    for number in range(3):
+        pq.write_table(bars.drop_columns(lacking) if number == short else bars, folder / f"batch {number}.parquet")
+    message = rf"vendor_bars lacks the required column\(s\): {lacking} in .*{short}.parquet"
+    for limit in (0, 3):
+        monkeypatch.setattr(landed, "FOOTERS_WITHOUT_A_JOB", limit)
+        with pytest.raises(ValueError, match=message):
+            read_landed(spark, str(tmp_path), "vendor_bars")
+    writer = stream_landed(spark, str(folder), "vendor_bars").writeStream.trigger(availableNow=True)
+    with pytest.raises(Exception, match=message):
+        writer.start(format="noop", checkpointLocation=out).awaitTermination()
+
+
 def test_strict_date_parsing_names_the_bad_text(spark):
     with pytest.raises(Exception, match="Not a yyyy-MM-dd date: 2024-1-2"):
         pairs(spark, ("2024-01-02", 0), ("2024-1-2", 0)).select(parse_day("key", strict=True)).collect()
@@ -62,7 +81,7 @@ def test_an_upsert_replaces_whole_keys_and_leaves_earlier_reads_alone(spark, out
 
 
 def test_many_upserts_are_folded_into_one_commit(spark, out, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 3)
     table = Table(spark, out, ["key"])
     for number in range(4):
         table.upsert(pairs(spark, ("same", number), (f"own {number}", number)))
@@ -70,6 +89,36 @@ def test_many_upserts_are_folded_into_one_commit(spark, out, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_live_commits_stay_few_without_rewriting_a_large_one(spark, out, monkeypatch, write):
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 3)
+    table = Table(spark, out, ["key"]).overwrite(
+        spark.range(20_000).selectExpr("string(id) as key", "hash(id) as value")
+    )
+    for number in range(12):
+        if write == "append":
+            table.append(pairs(spark, (f"new {number}", number)))
+        else:
+            table.upsert(pairs(spark, (f"new {number}", number)), replaced=pairs(spark, (str(number), 0)))
+        assert live_commits(spark, out)[0].endswith("000000001-full") and len(live_commits(spark, out)) <= 5
+    rows = Table(spark, out).read()
+    assert values(rows.where("key like 'new%'"), "value") == list(range(12))
+    assert rows.count() == {"append": 20_012, "upsert": 20_000}[write]
+
+
+def test_a_repeated_batch_is_added_once_and_a_key_is_read_from_its_bucket_alone(spark, out):
+    table = Table(spark, out, bucket_by=["key"])
+    for batch_id in (0, 0, 1):
+        table.append_batch(pairs(spark, *((key, batch_id) for key in "abcdefgh")), batch_id)
+    assert table.read().count() == 16
+    own = {Path(file).parent.name for file in values(spark.read.parquet(out).where("key = 'a'"), "_metadata.file_path")}
+    for file in Path(out).rglob("part-*"):
+        if file.parent.name not in own:
+            # Deliberately corrupted, so that opening the file would fail the read.
+            file.write_bytes(b"unreadable")
+    assert values(table.read_matching(pairs(spark, ("a", 0))), "key", "value") == [("a", 0), ("a", 1)]
+
+
 def test_appending_again_adds_nothing(spark, out):
     table = Table(spark, out, ["key", "value"]).append_new(pairs(spark, ("a", 1), (None, 5)))
     table.append_new(pairs(spark, (None, 5), ("a", 6)), rising="value")
