@@ -1,37 +1,55 @@
 """Exact money arithmetic for sizing orders.
 
 In doubles, 0.3 of cash buys two shares at 0.1. Cash, prices and quantities are therefore rounded once to six
-decimals and are exact from there on. The precisions are chosen so that products and sums keep all twelve decimals
-within Spark's 38 digits: prices stay below 1e12, quantities below 1e13 and cash below 1e24.
+decimals and are exact from there on. Spark's 38 digits keep all twelve decimals of amounts below ``LIMIT``. Whatever
+does not fit fails the job and names the row's ``account_id``; it is never taken for zero.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(37, 12)"
+LIMIT = 10**25
+MAX_SHARES = 9e18
+
+# The ways to divide a product's digits between quantity and price.
+_PRECISIONS = ((19, 18), (25, 12), (12, 25))
 
 
 def exact_cash(cash: str) -> Column:
     """A balance as an exact amount; a missing or non-finite one is 0."""
-    return F.expr(f"cast(coalesce(try_cast({cash} as decimal(30, 6)), 0) as {AMOUNT})")
+    amount = F.expr(f"try_cast(if(abs({cash}) < double('inf'), {cash}, 0) as decimal(31, 6))")
+    return F.coalesce(amount, _too_large("cash of %s", cash)).cast(AMOUNT)
 
 
 def exact_price(price: str) -> Column:
-    """A price as an exact number; null if it is missing or too small to tell from zero."""
-    return F.expr(f"nullif(try_cast({price} as decimal(18, 6)), 0)")
+    """A price as an exact number; null if it is missing, too small to tell from zero or above every amount."""
+    return F.expr(f"nullif(try_cast({price} as decimal(31, 6)), 0)")
 
 
-def proceeds(qty: str, price: str) -> Column:
+def proceeds(qty: str, price: str, symbol: str = "symbol") -> Column:
     """The exact amount that selling a position brings; 0 without a quantity or a price."""
-    amount = F.col(qty).try_cast("decimal(19, 6)") * exact_price(price)
-    return F.coalesce(amount, F.lit(0)).cast(AMOUNT)
+    products = (f"try_cast({qty} as decimal({q}, 6)) * try_cast({price} as decimal({p}, 6))" for q, p in _PRECISIONS)
+    amount = f"try_cast(if({qty} is null or {price} is null, 0, coalesce({', '.join(products)})) as {AMOUNT})"
+    return F.coalesce(F.expr(amount), _too_large("sale of %s", symbol))
+
 
+def affordable_shares(amount: Column, price: str, symbol: str = "symbol") -> Column:
+    """The whole shares that an exact amount buys; 0 if it is not positive or there is no price.
 
-def affordable_shares(amount: Column, price: str) -> Column:
-    """The whole shares that an exact amount buys; 0 if it is not positive or there is no price."""
-    return F.greatest(F.call_function("div", amount, exact_price(price)), F.lit(0))
+    A null amount stands for a sum that overflowed.
+    """
+    exact = exact_price(price)
+    is_countable = amount.cast("double") < MAX_SHARES * exact.cast("double")
+    shares = F.when((amount <= 0) | exact.isNull(), 0).when(is_countable, F.call_function("div", amount, exact))
+    return F.coalesce(F.when(amount.isNotNull(), shares), _too_large("purchase of %s", symbol))
 
 
 def purchase_cost(amount: Column, price: str) -> Column:
     """What the affordable shares cost, for a positive exact amount."""
     return (amount - amount % exact_price(price)).cast(AMOUNT)
+
+
+def _too_large(what: str, detail: str) -> Column:
+    message = f"Account %s: the {what} is too large to compute exactly"
+    return F.raise_error(F.format_string(message, "account_id", detail))

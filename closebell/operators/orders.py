@@ -5,6 +5,7 @@ expected to bring quantity times price, without fees.
 """
 
 import decimal
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebell.functions.money import AMOUNT, affordable_shares, exact_price, proceeds, purchase_cost
+from closebell.functions.money import AMOUNT, LIMIT, affordable_shares, exact_price, proceeds, purchase_cost
 from closebell.operators.portfolios import ACCOUNTS_PER_LANE, POSITION_KEY, forecast_holdings
 from closebell.operators.series import union_all
 from closebell.operators.signals import THRESHOLD, sign_signal, team_extremes, threshold_signal
@@ -54,11 +55,11 @@ def rotation_orders(
     # The account's last row has seen all sales, so it makes the purchase.
     in_turn = account.orderBy(is_first_loser.desc(), "symbol")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    raised = F.sum(F.when(F.col("sells"), proceeds("qty", "price")).otherwise(0)).over(so_far)
+    raised = F.try_sum(F.when(F.col("sells"), proceeds("qty", "price")).otherwise(0)).over(so_far)
     book = book.withColumns(
         {
             "sales": F.count_if("sells").over(so_far),
-            "budget": F.col("cash") + raised.cast(AMOUNT),
+            "budget": F.col("cash") + raised.try_cast(AMOUNT),
             "buys": F.col("rotates") & F.lead("account_id").over(in_turn).isNull(),
         }
     )
@@ -105,7 +106,8 @@ def class_orders(accounts: DataFrame, held: DataFrame, forecasts: DataFrame, pri
     timeline = union_all(events).repartition("team", "lane")
     # Openings have no symbol and come first; a stock's owners come before the signal to buy it.
     in_turn = timeline.sortWithinPartitions("team", "lane", "symbol", F.desc("kind"))
-    return in_turn.mapInArrow(_carry_cash, from_arrow_schema(_ORDERS))
+    columns = in_turn.select("team", "lane", "kind", "account_id", "symbol", "qty", "amount")
+    return columns.mapInArrow(_carry_cash, from_arrow_schema(_ORDERS))
 
 
 def class_orders_from_opening_cash(
@@ -121,9 +123,11 @@ def class_orders_from_opening_cash(
         .join(held, POSITION_KEY, "left_anti")
     )
     in_turn = Window.partitionBy("account_id").orderBy("symbol")
-    spent = F.sum("cost").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spent = F.try_sum("cost").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = sales.unionByName(buys, allowMissingColumns=True).withColumn("seq", F.row_number().over(in_turn))
-    return numbered.select(*ORDER_COLUMNS, ((F.col("side") == "buy") & (spent > cash)).alias("overspent"))
+    # A total that is too large to hold exceeds any cash.
+    overspent = (F.col("side") == "buy") & F.coalesce(spent > cash, F.lit(True))
+    return numbered.select(*ORDER_COLUMNS, overspent.alias("overspent"))
 
 
 def _sale_then_buy(book: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def _sale_then_buy(book: DataFrame) -> DataFrame:
             qty.cast("double").alias("qty"),
         )
 
-    shares = affordable_shares(F.col("budget"), "best.price")
+    shares = affordable_shares(F.col("budget").try_cast(AMOUNT), "best.price", "best.symbol")
     sale = order("sales", "symbol", "sell", F.when(F.col("sells"), F.col("qty")))
     buy = order("sales + 1", "best.symbol", "buy", F.when(F.col("buys"), shares))
     return book.select("account_id", F.inline(F.array(sale, buy))).where("qty > 0")
@@ -151,33 +155,41 @@ def _priced_actions(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _carry_cash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    events = (event for batch in batches for event in batch.to_pylist())
-    orders = (order for _, lane in groupby(events, itemgetter("team", "lane")) for order in _lane_orders(lane))
+    events = (event for batch in batches for event in zip(*(column.to_pylist() for column in batch.columns)))
+    orders = (order for _, lane in groupby(events, itemgetter(0, 1)) for order in _lane_orders(lane))
     for chunk in batched(orders, _ORDERS_PER_BATCH):
         yield pa.record_batch(list(zip(*chunk)), schema=_ORDERS)
 
 
-def _lane_orders(events: Iterable[dict]) -> Iterator[tuple]:
-    """The orders of one lane of accounts, from its events in order."""
-    cash, placed, owners = {}, Counter(), set()
+def _lane_orders(events: Iterable[tuple]) -> Iterator[tuple]:
+    """The orders of one lane of accounts, from its events in order.
 
-    def order(account_id: int, symbol: str, side: str, qty: float) -> tuple:
+    The accounts are kept sorted by cash, so a signal to buy touches only those that can pay for a share.
+    """
+    cash, by_cash, placed, owners = {}, [], Counter(), set()
+
+    def order(account_id: int, symbol: str, side: str, qty: float, balance: decimal.Decimal) -> tuple:
+        if balance >= LIMIT:
+            raise OverflowError(f"Account {account_id}: the cash after {symbol} is too large to compute exactly")
+        del by_cash[bisect_left(by_cash, (cash[account_id], account_id))]
+        insort(by_cash, (balance, account_id))
+        cash[account_id] = balance
         placed[account_id] += 1
         return account_id, placed[account_id], symbol, side, qty
 
-    for event in events:
-        account_id, amount = event["account_id"], event["amount"]
-        match event["kind"]:
+    for _, _, kind, account_id, symbol, qty, amount in events:
+        match kind:
             case "open":
                 cash[account_id] = amount
+                insort(by_cash, (amount, account_id))
             case "own":
                 owners.add(account_id)
             case "sell":
-                cash[account_id] = _EXACT.add(cash[account_id], amount)
-                yield order(account_id, event["symbol"], "sell", event["qty"])
+                yield order(account_id, symbol, "sell", qty, _EXACT.add(cash[account_id], amount))
             case "buy":
-                for buyer, balance in cash.items():
-                    if balance >= amount and buyer not in owners:
-                        shares, cash[buyer] = _EXACT.divmod(balance, amount)
-                        yield order(buyer, event["symbol"], "buy", float(shares))
+                if by_cash and by_cash[-1][0] >= amount:
+                    for balance, buyer in by_cash[bisect_left(by_cash, (amount,)) :]:
+                        if buyer not in owners:
+                            shares, left = _EXACT.divmod(balance, amount)
+                            yield order(buyer, symbol, "buy", float(shares), left)
                 owners.clear()
