@@ -6,14 +6,26 @@ Variants keep the JSON type of a value, so the number ``1`` and the string ``"1"
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_object(text: str) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null."""
-    # The parser stops after the first value. A marker behind the text shows whether anything else came before it.
-    framed = f"""try_parse_json(concat('[', {text}, ',"end of text"]'))"""
-    is_whole = f"try_variant_get({framed}, '$[1]', 'string') = 'end of text'"
-    is_object = rf"startswith(trim(leading ' \t\r\n' from {text}), '{{')"
-    return F.expr(f"if({is_whole} and {is_object}, variant_get({framed}, '$[0]'), null)")
+
+def parse_object(text: str, *members: str) -> Column:
+    """A struct with a variant per named member if the text is exactly one complete JSON object, else null.
+
+    Other members only have to be well-formed, and of a name that comes twice the last counts.
+    """
+    # The parser stops after the first value, so a second one is put behind the text to show that nothing came between.
+    # It holds the text's own hash, which the text cannot imitate.
+    framed = F.expr(f"""concat('[', {text}, ',{{"end of text":"', md5({text}), '"}}]')""")
+    fields = "".join(f"`{member}`: variant, " for member in members)
+    is_object = F.expr(rf"startswith(trim(leading ' \t\r\n' from {text}), '{{')")
+
+    def if_whole(values: Column) -> Column:
+        is_whole = (F.array_size(values) == 2) & (F.get(values, 1)["end of text"] == F.md5(text))
+        return F.when(is_object & is_whole, F.get(values, 0))
+
+    parsed = F.from_json(framed, f"array<struct<{fields}`end of text`: string>>", _STRICT)
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def string_at(document: str, path: str) -> Column:

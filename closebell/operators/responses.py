@@ -36,11 +36,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("predicted_action").isNotNull(), "class")
         .otherwise("no_prediction")
     )
-    answers = computed_once(responses, "answer", parse_object("body")).withColumns(
+    answers = computed_once(responses, "answer", parse_object("body", FORECAST_FIELD, HEADERS["close_px"])).withColumns(
         {
-            "prediction": number_at("answer", f"$.{FORECAST_FIELD}"),
-            "predicted_action": string_at("answer", f"$.{FORECAST_FIELD}"),
-            "seen_close": number_at("answer", f"$.{HEADERS['close_px']}"),
+            "prediction": number_at(f"answer.{FORECAST_FIELD}", "$"),
+            "predicted_action": string_at(f"answer.{FORECAST_FIELD}", "$"),
+            "seen_close": number_at(f"answer.{HEADERS['close_px']}", "$"),
         }
     )
     return answers.withColumn("status", status).drop("answer")

@@ -36,8 +36,8 @@ def changed_runs(uploads: DataFrame, seen_uploads: DataFrame, stored: DataFrame
 
 def with_model_type(runs: DataFrame) -> DataFrame:
     """Add the ``model_type`` that each run's spec declares; null if the spec is broken or names none."""
-    specs = runs.withColumn("spec", parse_object("config_json"))
-    return specs.withColumn("model_type", string_at("spec", "$.model.type")).drop("spec")
+    specs = runs.withColumn("spec", parse_object("config_json", "model"))
+    return specs.withColumn("model_type", string_at("spec.model", "$.type")).drop("spec")
 
 
 def with_run_names(runs: DataFrame) -> DataFrame:
@@ -78,22 +78,23 @@ def side_by_side(epochs: DataFrame) -> DataFrame:
     return curves.withColumn("gap", F.expr("validation_value - training_value"))
 
 
-def best_runs(runs: DataFrame) -> DataFrame:
-    """Per team and company, the finished run and epoch with the lowest validation loss; ties go to the later run."""
+def with_losses(runs: DataFrame) -> DataFrame:
+    """Add each phase's losses by epoch, the lowest ``validation_loss`` and ``best_epoch``, the first to reach it."""
 
     def losses(phase: str) -> str:
         is_loss = f"e.phase = '{phase}' and e.output_name = '{COMBINED}' and e.metric = 'loss'"
         values = f"get(filter(history, e -> {is_loss}), 0).per_epoch"
         return f"transform({values}, x -> if(abs(x) < double('inf'), x, null)) as {phase}_losses"
 
-    finished = runs.where("run_status = 'FINISHED' and team is not null").selectExpr(
-        "lower(team) as team", "company", "run_id", "started_at", losses("validation"), losses("test")
-    )
-    competing = (
-        finished.withColumn("validation_loss", F.array_min("validation_losses"))
-        .where("validation_loss is not null")
-        .withColumn("best_epoch", F.expr("int(array_position(validation_losses, validation_loss) - 1)"))
-    )
+    curves = runs.selectExpr("*", *map(losses, ("training", "validation", "test")))
+    lowest = curves.withColumn("validation_loss", F.array_min("validation_losses"))
+    return lowest.withColumn("best_epoch", F.expr("int(array_position(validation_losses, validation_loss) - 1)"))
+
+
+def best_runs(runs: DataFrame) -> DataFrame:
+    """Per team and company, the finished run and epoch with the lowest validation loss; ties go to the later run."""
+    finished = runs.where("run_status = 'FINISHED' and team is not null").withColumn("team", F.lower("team"))
+    competing = with_losses(finished).where("validation_loss is not null")
     winner = "struct(run_id, best_epoch, validation_loss, get(test_losses, best_epoch) as test_loss)"
     stocks = competing.groupBy("team", "company").agg(
         F.count("*").alias("runs"),
