@@ -91,6 +91,12 @@ def log_lines(files: DataFrame) -> DataFrame:
     return _with_forecast(_typed(split_lines(logs, {**FEATURE_HEADERS, "forecast": (FORECAST_FIELD,)})))
 
 
+def lines_as_written(files: DataFrame) -> DataFrame:
+    """The data lines of prediction files with typed inputs and the forecast, whose class is left untranslated."""
+    lines = split_lines(files, {**FEATURE_HEADERS, "forecast": (FORECAST_FIELD,)}).where("fits_header")
+    return _with_forecast(_typed(lines), translate=False)
+
+
 def last_line_per_day(lines: DataFrame) -> DataFrame:
     """One row per prediction file and day, from the last sound line of that day."""
     sound = lines.where("fits_header and bar_date is not null").drop("line", "fits_header")
@@ -160,8 +166,10 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_forecast(rows: DataFrame) -> DataFrame:
-    """Split the ``forecast`` cell into a number or a class; German classes are translated."""
-    action = F.coalesce(from_german("forecast", "recommendation"), F.nullif("forecast", F.lit("")))
+def _with_forecast(rows: DataFrame, translate: bool = True) -> DataFrame:
+    """Split the ``forecast`` cell into a number or a class; German classes are translated unless told otherwise."""
+    action = F.nullif("forecast", F.lit(""))
+    if translate:
+        action = F.coalesce(from_german("forecast", "recommendation"), action)
     numbered = rows.withColumn("prediction", parse_number("forecast"))
     return numbered.withColumn("predicted_action", F.when(F.isnull("prediction"), action)).drop("forecast")

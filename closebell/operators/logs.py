@@ -27,10 +27,10 @@ def as_log_entries(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def logged_days(log: DataFrame, values: Sequence[str] = LOG_VALUES) -> DataFrame:
+def logged_days(log: DataFrame, values: Sequence[str] = LOG_VALUES, keys: Sequence[str] = LOG_KEY) -> DataFrame:
     """One row per log and day with the given values of its last entry, and the day's number of ``entries``."""
-    entries = log.selectExpr(*DAY_KEY, _ENTRY_ORDER, *values)
-    days = latest_rows(entries, DAY_KEY, ["entry_id"], F.count("*").alias("entries"))
+    entries = log.selectExpr(*keys, "bar_date", _ENTRY_ORDER, *values)
+    days = latest_rows(entries, [*keys, "bar_date"], ["entry_id"], F.count("*").alias("entries"))
     return null_non_finite(days, [name for name in values if name in LOG_NUMBERS])
 
 
@@ -54,19 +54,19 @@ def merge_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_forecast(days: DataFrame) -> DataFrame:
+def with_previous_forecast(days: DataFrame, keys: Sequence[str] = LOG_KEY) -> DataFrame:
     """Put each day's close, as ``target``, next to the forecast of the logged day before, ``predicted_on``."""
-    history = in_date_order(LOG_KEY)
+    history = in_date_order(keys)
     paired = days.withColumns(
         {"predicted_on": F.lag("bar_date").over(history), "prediction": F.lag("prediction").over(history)}
     )
     return paired.selectExpr("*", "close_px as target", "prediction - close_px as error")
 
 
-def aligned_log(log: DataFrame, other_values: Sequence[str] = ()) -> DataFrame:
+def aligned_log(log: DataFrame, other_values: Sequence[str] = (), keys: Sequence[str] = LOG_KEY) -> DataFrame:
     """Every logged day but the first, with its target, the forecast for it, the ``error`` and ``other_values``."""
-    days = logged_days(log, list(dict.fromkeys(["close_px", "prediction", *other_values])))
-    return with_previous_forecast(days).where("predicted_on is not null")
+    days = logged_days(log, list(dict.fromkeys(["close_px", "prediction", *other_values])), keys)
+    return with_previous_forecast(days, keys).where("predicted_on is not null")
 
 
 def with_halves(aligned: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Data-quality profiles of prediction logs, and the report that puts them next to the accuracy metrics."""
 
+from collections.abc import Sequence
 from itertools import batched, chain, combinations
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +57,13 @@ def category_profiles(aligned: DataFrame) -> DataFrame:
     return logs.select(*LOG_KEY, F.inline(_category_profiles()))
 
 
-def log_reports(log: DataFrame) -> DataFrame:
+def log_reports(log: DataFrame, keys: Sequence[str] = LOG_KEY) -> DataFrame:
     """One report row per log with at least two days: error metrics, a summary and all column profiles.
 
     All of it comes from one aggregation, and a single row can be replaced as a whole.
     """
-    aligned = aligned_log(log, LOG_VALUES).withColumn("direction", direction())
-    logs = aligned.groupBy(*LOG_KEY).agg(
+    aligned = aligned_log(log, LOG_VALUES, keys).withColumn("direction", direction())
+    logs = aligned.groupBy(*keys).agg(
         F.expr("count(*) as aligned_rows"),
         *error_metrics(),
         F.expr("sum(entries - 1) as reruns"),
@@ -81,7 +82,7 @@ def log_reports(log: DataFrame) -> DataFrame:
                {over_columns("int(c.n_distinct = 0)")} as empty_columns,
                {over_columns("int(c.n_distinct = 1)")} as constant_columns, first_date, last_date) as summary
     """
-    return profiled.selectExpr(*LOG_KEY, "aligned_rows", *ERROR_METRICS, summary, "numeric_columns", "category_columns")
+    return profiled.selectExpr(*keys, "aligned_rows", *ERROR_METRICS, summary, "numeric_columns", "category_columns")
 
 
 def correlations(aligned: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.skew import lookup, split_into_lanes
+
+COPIES_PER_LANE = 256
 SNAPSHOT_KEY = ("workspace", "snapshot_at")
 
 
@@ -70,15 +73,26 @@ def restored_files(entries: DataFrame, contents: DataFrame) -> DataFrame:
     """The files that manifest entries stand for, with their bytes from the content store."""
     files = entries.where("kind = 'file'").selectExpr(*SNAPSHOT_KEY, "entry_path as file_path", "md5")
     missing = F.raise_error(F.format_string("The content store lacks %s, needed for %s", "md5", "file_path"))
+    # The bytes multiply in the join, where adaptive execution does not see it, so a common content is split into lanes.
     # A store that is small on disk may hold very large, repetitive files, so it must not be broadcast by that size.
-    found = files.join(contents.select("md5", "file_bytes").hint("merge"), "md5", "left")
+    needed = files.select("md5").distinct().join(contents.select("md5", "file_bytes").hint("merge"), "md5", "left")
+    copies = files.withColumn("copy", F.struct(*SNAPSHOT_KEY, "file_path"))
+    salted, repeated = split_into_lanes(copies, needed, "md5", "copy", COPIES_PER_LANE)
+    found = salted.join(repeated.hint("merge"), ["md5", "lane"])
     return found.select(*SNAPSHOT_KEY, "file_path", "md5", F.coalesce("file_bytes", missing).alias("file_bytes"))
 
 
-def restore_totals(restored: DataFrame) -> DataFrame:
-    """Per restored snapshot, its files and bytes, and how many files have the hash they were stored under."""
-    return restored.groupBy(*SNAPSHOT_KEY).agg(
+def restore_totals(entries: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per snapshot of a manifest, its files and bytes, and how many files the store has intact, corrupt or not at all.
+
+    Each stored content is hashed once, and only that verdict meets the files that share it.
+    """
+    verdicts = contents.groupBy("md5").agg(F.expr("bool_and(md5(file_bytes) <=> md5) as intact"))
+    files = lookup(entries.where("kind = 'file'"), verdicts, "md5", "left")
+    return files.groupBy(*SNAPSHOT_KEY).agg(
         F.expr("count(*) as nfiles"),
-        F.expr("sum(length(file_bytes)) as size_bytes"),
-        F.expr("count_if(md5(file_bytes) = md5) as intact_files"),
+        F.expr("sum(size_bytes) as size_bytes"),
+        F.expr("count_if(intact) as intact_files"),
+        F.expr("count_if(not intact) as corrupt_files"),
+        F.expr("count_if(intact is null) as missing_files"),
     )

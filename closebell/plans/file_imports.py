@@ -1,15 +1,21 @@
-"""Jobs that read stored CSV files.
+"""Jobs that read and write stored CSV files.
 
 They take the landed table ``csv_files``, or with ``files_dir`` a real folder that holds ``data/`` and ``predictions/``.
+A file that is imported again replaces all of its rows, also if it has none left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebell.operators import csv_lines
+from closebell.operators.logs import logged_days
+from closebell.operators.profiles import log_reports
 from closebell.operators.series import latest_rows
 from closebell.session import cached, output_folder, run_together
 from closebell.sources.exports import write_prediction_lists, write_prediction_maps
-from closebell.sources.landed import read_csv_files, read_landed
+from closebell.sources.files import Folder
+from closebell.sources.landed import list_csv_files, read_csv_files, read_landed
+from closebell.sources.log_files import LOG_FILE_COLUMNS, append_log_files
 from closebell.sources.schemas import LOG_KEY
 from closebell.sources.tables import Table
 
@@ -19,19 +25,20 @@ def import_feature_files(
 ) -> DataFrame:
     """Read feature files of differing layouts into one typed table with English column names and labels.
 
-    Writes ``imported_features``, where a file that is imported again replaces its rows, and lines with the wrong number
-    of fields to ``quarantined_feature_lines``. Nothing is recomputed.
+    Writes ``imported_features``, and lines with the wrong number of fields to ``quarantined_feature_lines``. Nothing
+    is recomputed.
     """
     out = output_folder(spark, output_dir)
     directory = read_landed(spark, data_dir, "symbol_directory")
-    lines = csv_lines.feature_lines(csv_lines.feature_files(read_csv_files(spark, data_dir, files_dir), directory))
-    rows = lines.where("fits_header").select("object_key", "line_no", "symbol", *csv_lines.FEATURE_HEADERS)
     features = Table(spark, f"{out}/imported_features", ["object_key"])
-    run_together(
-        spark,
-        lambda: features.upsert(rows),
-        lambda: Table(spark, f"{out}/quarantined_feature_lines").overwrite(csv_lines.rejected_lines(lines)),
-    )
+    with cached(csv_lines.feature_files(read_csv_files(spark, data_dir, files_dir, "data/"), directory)) as files:
+        lines = csv_lines.feature_lines(files)
+        rows = lines.where("fits_header").select("object_key", "line_no", "symbol", *csv_lines.FEATURE_HEADERS)
+        run_together(
+            spark,
+            lambda: features.upsert(rows, replaced=files),
+            lambda: Table(spark, f"{out}/quarantined_feature_lines").overwrite(csv_lines.rejected_lines(lines)),
+        )
     return features.read()
 
 
@@ -40,21 +47,50 @@ def import_prediction_files(
 ) -> DataFrame:
     """Load all prediction files into one keyed log table, recovering team, model and symbol from their names.
 
-    Writes ``imported_predictions`` with all input columns, where a file that is imported again replaces its rows, and
-    malformed lines and lines with a bad date to ``quarantined_prediction_lines``.
+    Writes ``imported_predictions`` with all input columns, and malformed lines and lines with a bad date to
+    ``quarantined_prediction_lines``.
     """
-    out = output_folder(spark, output_dir)
-    lines = csv_lines.log_lines(_prediction_files(spark, data_dir, files_dir))
-    log = Table(spark, f"{out}/imported_predictions", ["object_key"])
-    quarantine = Table(spark, f"{out}/quarantined_prediction_lines")
-    run_together(
-        spark,
-        lambda: log.upsert(csv_lines.last_line_per_day(lines)),
-        lambda: quarantine.overwrite(csv_lines.rejected_lines(lines, need_date=True)),
-    )
+    with cached(_prediction_files(spark, data_dir, files_dir)) as files:
+        log = _import_logs(files, output_folder(spark, output_dir))
     return log.read().select("object_key", "bar_date", *LOG_KEY, "close_px", "prediction", "predicted_action")
 
 
+def monitor_prediction_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Import every prediction file as a log of its own and replace its accuracy and data-quality report.
+
+    Writes what ``import_prediction_files`` does, and one row of ``file_reports`` per file with two or more days. A file
+    that no longer has two loses its report, and files that are not given keep theirs. Returns all reports' metrics.
+    """
+    out, keys = output_folder(spark, output_dir), ["object_key", *LOG_KEY]
+    reports = Table(spark, f"{out}/file_reports", ["object_key"])
+    with cached(_prediction_files(spark, data_dir, files_dir)) as files:
+        entries = _import_logs(files, out).read_last_write().withColumnRenamed("line_no", "entry_id")
+        reports.upsert(log_reports(entries, keys), replaced=files)
+    metrics = ("aligned_rows", "pairs", "mean_error", "mae", "mse", "rmse", "mape", "r2")
+    return reports.read().select(*keys, "summary.last_date", *metrics)
+
+
+def export_prediction_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every log as ``predictions/Predictions_<company>_<model>_<team>.csv``, adding the days that a file lacks.
+
+    The files lie below ``files`` in the output folder, which the other jobs here take as ``files_dir``. A stock that is
+    not listed goes by its symbol. ``exported_files`` counts the lines that each file got. Returns their data lines as
+    read back.
+    """
+    out = output_folder(spark, output_dir)
+    folder = Folder.at(spark, f"{out}/files")
+    directory = read_landed(spark, data_dir, "symbol_directory", optional=True)
+    days = logged_days(read_landed(spark, data_dir, "prediction_log")).join(directory, "symbol", "left")
+    key = F.format_string("predictions/Predictions_%s_%s_%s.csv", F.coalesce("company", "symbol"), "model_name", "team")
+    appending = append_log_files(days.withColumn("object_key", key), folder)
+    exported = Table(spark, f"{out}/exported_files").overwrite(appending)
+    files = folder.contents(exported.read()).selectExpr("file_path as object_key", "string(file_bytes) as body")
+    lines = csv_lines.lines_as_written(files)
+    return lines.select("object_key", "line_no", *LOG_FILE_COLUMNS, "prediction", "predicted_action")
+
+
 def trade_prep_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
@@ -65,18 +101,27 @@ def trade_prep_job(
     the lines that were passed over.
     """
     out = output_folder(spark, output_dir)
-    with cached(_prediction_files(spark, data_dir, files_dir)) as files:
+    forecasts = prepare_forecasts(spark, data_dir, out, files_dir)
+    per_stock = latest_rows(forecasts, ["team", "symbol"], ["object_key"])
+    run_together(
+        spark,
+        lambda: write_prediction_lists(forecasts, f"{out}/prediction_lists"),
+        lambda: write_prediction_maps(per_stock, f"{out}/prediction_maps"),
+    )
+    return forecasts
+
+
+def prepare_forecasts(spark: SparkSession, source_dir: str, out: str, files_dir: str | None) -> DataFrame:
+    """The stage that several jobs share: each usable prediction file's last forecast, with the reports on the rest."""
+    listing = Table(spark, f"{out}/prediction_files")
+    with cached(_prediction_files(spark, source_dir, files_dir)) as files:
         malformed = csv_lines.rejected_lines(csv_lines.split_lines(files.where("is_log and team is not null"), {}))
-        listing = Table(spark, f"{out}/prediction_files").overwrite(csv_lines.last_forecasts(files))
-        forecasts = listing.read().where("reason is null").drop("reason")
-        per_stock = latest_rows(forecasts, ["team", "symbol"], ["object_key"])
         run_together(
             spark,
-            lambda: write_prediction_lists(forecasts, f"{out}/prediction_lists"),
-            lambda: write_prediction_maps(per_stock, f"{out}/prediction_maps"),
+            lambda: listing.overwrite(csv_lines.last_forecasts(files)),
             lambda: Table(spark, f"{out}/malformed_lines").overwrite(malformed),
         )
-    return forecasts
+    return listing.read().where("reason is null").drop("reason")
 
 
 def team_log_files(
@@ -87,14 +132,26 @@ def team_log_files(
     Every name that starts with ``Predictions_`` contains ``red``, for example.
     """
     directory = read_landed(spark, data_dir, "symbol_directory")
-    return csv_lines.team_matches(read_csv_files(spark, data_dir, files_dir), directory, teams).select(
+    return csv_lines.team_matches(list_csv_files(spark, data_dir, files_dir), directory, teams).select(
         "team", "object_key", "base_name", "company", "symbol", "exact_match"
     )
 
 
 def _prediction_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
     return csv_lines.prediction_files(
-        read_csv_files(spark, data_dir, files_dir),
+        read_csv_files(spark, data_dir, files_dir, "predictions/"),
         read_landed(spark, data_dir, "symbol_directory"),
         read_landed(spark, data_dir, "broker_accounts"),
     )
+
+
+def _import_logs(files: DataFrame, out: str) -> Table:
+    spark, lines = files.sparkSession, csv_lines.log_lines(files)
+    log = Table(spark, f"{out}/imported_predictions", ["object_key"])
+    quarantine = Table(spark, f"{out}/quarantined_prediction_lines")
+    run_together(
+        spark,
+        lambda: log.upsert(csv_lines.last_line_per_day(lines), replaced=files),
+        lambda: quarantine.overwrite(csv_lines.rejected_lines(lines, need_date=True)),
+    )
+    return log

@@ -1,6 +1,6 @@
 """The results of the file imports in DuckDB SQL."""
 
-from closebell.plans.common_sql import valid_day
+from closebell.plans.common_sql import BAR_VALUES, INDICATORS, LOG_DAYS, valid_day
 
 _NUMBER_HEADERS = {
     "open_px": "Eroeffnung",
@@ -24,7 +24,10 @@ def _cell(*headers: str) -> str:
 
 
 def _number(*headers: str) -> str:
-    cell = _cell(*headers)
+    return _decimal(_cell(*headers))
+
+
+def _decimal(cell: str) -> str:
     return f"""CASE WHEN regexp_full_match({cell}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                     AND isfinite(TRY_CAST({cell} AS DOUBLE)) THEN CAST({cell} AS DOUBLE) END"""
 
@@ -82,6 +85,32 @@ FROM log_files JOIN data_lines USING (object_key) WHERE bar_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY object_key, bar_date ORDER BY line_no DESC) = 1
 """
 
+MONITOR_PREDICTION_FILES = f"""
+WITH shifted AS (
+        SELECT *, lag(prediction) OVER (PARTITION BY object_key ORDER BY bar_date) - close_px AS error,
+            CASE WHEN error IS NOT NULL THEN close_px END AS target
+        FROM ({IMPORT_PREDICTION_FILES}))
+SELECT object_key, team, model_name, symbol, max(bar_date) AS last_date, count(*) - 1 AS aligned_rows,
+    count(error) AS pairs, avg(error) AS mean_error, avg(abs(error)) AS mae, avg(error ** 2) AS mse, sqrt(mse) AS rmse,
+    avg(100 * abs(error) / nullif(abs(target), 0)) AS mape,
+    CASE WHEN min(target) < max(target) THEN 1 - mse / var_pop(target) END AS r2
+FROM shifted GROUP BY object_key, team, model_name, symbol HAVING count(*) >= 2
+"""
+
+EXPORT_PREDICTION_FILES = rf"""
+WITH {LOG_DAYS},
+    written AS (
+        SELECT * EXCLUDE (prediction, predicted_action), coalesce(prediction, {_decimal("predicted_action")}) AS number,
+            CASE WHEN regexp_full_match(predicted_action, '[^,\r\n]+') THEN predicted_action END AS action,
+            format('predictions/Predictions_{{}}_{{}}_{{}}.csv', coalesce(company, symbol), model_name, team)
+                AS object_key
+        FROM log_days LEFT JOIN symbol_directory USING (symbol))
+SELECT object_key, CAST(1 + row_number() OVER (PARTITION BY object_key ORDER BY bar_date, entry_id) AS INT) AS line_no,
+    bar_date, {", ".join([*BAR_VALUES, *INDICATORS])}, number AS prediction,
+    CASE WHEN number IS NULL THEN action END AS predicted_action
+FROM written
+"""
+
 TRADE_PREP_JOB = f"""
 WITH {_DATA_LINES}, {_LOG_FILES}
 SELECT object_key, lower(tokens[-1]) AS team, symbol, {_FORECAST}

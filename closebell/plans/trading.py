@@ -2,9 +2,11 @@
 
 An account follows the forecasts of its team, whose name matches in any case. All runs append market orders, good
 until cancelled, to the table ``orders/<run date>``. The run date is today in UTC by default, and an account that
-already has orders for it gets no more.
+already has orders for it gets no more. If those came from another policy, the run warns and lists the account in
+``skipped_accounts/<run date>``.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -13,11 +15,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.functions.names import UNKNOWN_SYMBOL
 from closebell.operators import orders, portfolios, signals
 from closebell.operators.feeds import broker_days
 from closebell.operators.logs import current_forecasts, forecast_symbols
-from closebell.operators.series import union_all
+from closebell.operators.series import latest_rows, union_all
 from closebell.operators.signals import THRESHOLD
+from closebell.plans.file_imports import prepare_forecasts
 from closebell.session import cached, output_folder, run_together
 from closebell.sources.exports import write_prediction_maps
 from closebell.sources.landed import read_landed
@@ -28,14 +32,20 @@ PREDICTION_TYPES = ("regression", "classification")
 
 @dataclass
 class Market:
-    """The snapshot that trading starts from. A table is read only when it is first asked for."""
+    """The snapshot that trading starts from. A table is read only when it is first asked for.
+
+    The forecasts are the ``chosen`` ones, one per team and stock, or else come from ``log`` or the landed log.
+    """
 
     spark: SparkSession
     data_dir: str
     log: DataFrame | None = None
+    chosen: DataFrame | None = None
 
     @cached_property
     def forecasts(self) -> DataFrame:
+        if self.chosen is not None:
+            return self.chosen
         return current_forecasts(self.landed("prediction_log") if self.log is None else self.log)
 
     @cached_property
@@ -81,6 +91,27 @@ def trade_job(
     return trade(market, output_folder(spark, output_dir), run_date, prediction_types, threshold)
 
 
+def files_to_orders_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    threshold: float = THRESHOLD,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Trade straight from the teams' prediction CSV files, every account by its prediction type.
+
+    A file's last line is its forecast, and of a team's files for one stock, that with the greatest key counts. The
+    files are the landed ones, or those below ``files_dir``. Writes what ``trade_job`` does, and the skipped files and
+    lines as ``trade_prep_job`` does.
+    """
+    check_trade_settings(run_date, threshold=threshold)
+    out = output_folder(spark, output_dir)
+    identified = prepare_forecasts(spark, data_dir, out, files_dir).where(F.col("symbol") != UNKNOWN_SYMBOL)
+    market = Market(spark, data_dir, chosen=latest_rows(identified, ["team", "symbol"], ["object_key"]))
+    return trade(market, out, run_date, PREDICTION_TYPES, threshold)
+
+
 def trade_job_regression(
     spark: SparkSession,
     data_dir: str,
@@ -144,6 +175,7 @@ def trade(
 ) -> DataFrame:
     """The trading stage that several jobs share."""
     untyped = market.broker_accounts.where(f"(prediction_type in {PREDICTION_TYPES}) is not true")
+    untyped = untyped.withColumn("reason", F.lit("unknown_prediction_type"))
     with cached(market.forecasts) as forecasts, cached(market.prices) as prices:
         # Filling both caches first lets Spark plan the policies' joins by true sizes.
         run_together(
@@ -261,5 +293,17 @@ def _record(plans: dict[str, DataFrame], out: str, run_date: date | None) -> Dat
         for policy, plan in plans.items()
     ]
     planned = union_all(parts)
-    table = Table(planned.sparkSession, f"{out}/orders/{run_date}", ["account_id"]).append_new(planned)
-    return table.read().where(F.col("policy").isin(*plans)).select(*orders.ORDER_COLUMNS, "overspent")
+    table = Table(planned.sparkSession, f"{out}/orders/{run_date}", ["account_id"])
+    if table.exists():
+        other_orders = table.read().where(~F.col("policy").isin(*plans))
+        _report_skipped(other_orders, planned, f"{out}/skipped_accounts/{run_date}")
+    stored = table.append_new(planned).read()
+    return stored.where(F.col("policy").isin(*plans)).select(*orders.ORDER_COLUMNS, "overspent")
+
+
+def _report_skipped(other_orders: DataFrame, planned: DataFrame, path: str) -> None:
+    """List the accounts whose plan is dropped because the named ``policy`` has traded for them that day."""
+    taken = other_orders.join(planned, "account_id", "left_semi").select("account_id", "policy").distinct()
+    report = Table(planned.sparkSession, path).overwrite(taken.withColumn("reason", F.lit("traded_by_other_policy")))
+    if skipped := report.read().count():
+        logging.getLogger(__name__).warning("%d accounts already have another policy's orders; see %s", skipped, path)

@@ -1,6 +1,7 @@
 """The trading runs and reports in DuckDB SQL. Money is counted in 128-bit integers of 1e-12."""
 
 from closebell.plans.common_sql import BROKER_BARS, finite
+from closebell.plans.file_imports_sql import TRADE_PREP_JOB
 
 
 def _millionths(value: str) -> str:
@@ -111,6 +112,11 @@ SELECT {_NUMBERED} FROM orders WHERE qty > 0
 
 TRADE_JOB = f"SELECT * FROM ({TRADE_JOB_REGRESSION}) UNION ALL SELECT * FROM ({TRADE_JOB_CLASSIFICATION})"
 
+FILES_TO_ORDERS_JOB = f"""
+WITH prediction_log AS (SELECT *, object_key AS model_name, 0 AS bar_date, 0 AS entry_id FROM ({TRADE_PREP_JOB}))
+{TRADE_JOB}
+"""
+
 TRADE_CLASSIFICATION_OPENING_CASH = f"""
 WITH {_MARKET}, {_CLASS_STEPS},
     orders AS (

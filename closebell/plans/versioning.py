@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import as_utc
 from closebell.operators import snapshots
 from closebell.operators.skew import lookup
-from closebell.session import output_folder, run_together
-from closebell.sources.folders import read_folder
+from closebell.session import materialize, output_folder, run_together
+from closebell.sources.commits import live_commits
+from closebell.sources.files import Folder
 from closebell.sources.landed import read_landed
 from closebell.sources.tables import Table
 
@@ -45,8 +46,12 @@ def content_store_push(
     Only content that ``contents`` lacks is written. Returns how often each content occurs and the bytes that saves.
     """
     files = _hashed_files(spark, data_dir, folder, snapshot_at)
-    contents = files.select("md5", "size_bytes", "file_bytes").dropDuplicates(["md5"])
-    Table(spark, f"{output_folder(spark, output_dir)}/contents", ["md5"]).append_new(contents)
+    store = Table(spark, f"{output_folder(spark, output_dir)}/contents", ["md5"])
+    contents = files.dropDuplicates(["md5"])
+    if folder is not None:
+        lacking = contents.join(store.read(), "md5", "left_anti") if store.exists() else contents
+        contents = snapshots.with_hashes(Folder.at(spark, folder).contents(lacking))
+    store.append_new(contents.select("md5", "size_bytes", "file_bytes"))
     return snapshots.content_usage(files)
 
 
@@ -57,16 +62,16 @@ def restore_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def snapshot_restore_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Version the landed snapshots, restore every recorded one from the stores, and count the files that are intact.
+    """Version the landed snapshots, and count for every recorded one the files that the stores can bring back.
 
-    A file is intact if the bytes that come back have the hash that the manifest recorded. Run this before giving up
-    the originals.
+    A file is intact if the stored bytes have the hash that the manifest recorded, else corrupt or missing. Run this
+    before giving up the originals.
     """
     out = output_folder(spark, output_dir)
     run_together(
         spark, lambda: version_snapshot_manifest(spark, data_dir, out), lambda: content_store_push(spark, data_dir, out)
     )
-    return snapshots.restore_totals(restore_snapshots(spark, out))
+    return snapshots.restore_totals(Table(spark, f"{out}/manifest").read(), Table(spark, f"{out}/contents").read())
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +80,33 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_written_files(spark: SparkSession, out: str, tables: Sequence[Table], job: str, run_at: datetime) -> None:
-    """Record the files that a job has just written to these tables as its snapshot at ``run_at``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    written = files.load([folder for table in tables for folder in table.written]).select(
+    """Add the files of every live commit of these tables that the manifest lacks to the job's snapshot at ``run_at``.
+
+    That includes what an earlier attempt wrote before it stopped.
+    """
+    manifest = Table(spark, f"{out}/manifest", snapshots.SNAPSHOT_KEY)
+    live = (folder for table in tables for folder in live_commits(spark, table.path))
+    commits = {"/".join(folder.split("/")[-2:]): folder for folder in live}
+    earlier = None
+    if manifest.exists():
+        recorded = manifest.read().where(F.col("workspace") == job)
+        known = recorded.where(F.col("entry_path").isin(*commits)).agg(F.collect_set("entry_path")).first()[0]
+        commits = {name: folder for name, folder in commits.items() if name not in known}
+        earlier = recorded.where((F.col("snapshot_at") == run_at) & (F.col("kind") == "file"))
+    if not commits:
+        return
+    written = spark.read.load(list(commits.values()), "binaryFile", recursiveFileLookup=True).select(
         F.lit(job).alias("workspace"),
         F.lit(run_at).alias("snapshot_at"),
         F.substring_index("path", "/", -3).alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
-    _record(snapshots.with_hashes(written), out)
+    files = snapshots.with_hashes(written).drop("file_bytes")
+    if earlier is None or earlier.isEmpty():
+        manifest.append(snapshots.manifest(files))
+    else:
+        kept = earlier.withColumnRenamed("entry_path", "file_path").select(*files.columns)
+        manifest.upsert(snapshots.manifest(files.union(kept)))
 
 
 def _record(hashed: DataFrame, out: str) -> Table:
@@ -105,4 +128,5 @@ def _hashed_files(
         "workspace": F.lit(folder.rstrip("/").rpartition("/")[2]),
         "snapshot_at": F.lit(as_utc(snapshot_at)),
     }
-    return snapshots.with_hashes(read_folder(spark, folder).withColumns(snapshot))
+    tree = Folder.at(spark, folder)
+    return materialize(tree.hashes(tree.listing(spark))).withColumns(snapshot)

@@ -38,8 +38,9 @@ FROM earlier FULL JOIN files USING (workspace, snapshot_at, file_path) JOIN time
 WHERE old_md5 IS DISTINCT FROM md5
 """
 
+# What an undamaged store gives.
 SNAPSHOT_RESTORE_CHECK = """
 SELECT workspace, snapshot_at, count(*) AS nfiles, CAST(sum(octet_length(file_bytes)) AS BIGINT) AS size_bytes,
-    count(*) AS intact_files
+    count(*) AS intact_files, CAST(0 AS BIGINT) AS corrupt_files, CAST(0 AS BIGINT) AS missing_files
 FROM snapshot_files GROUP BY ALL
 """

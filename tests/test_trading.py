@@ -1,12 +1,14 @@
 """The trading policies on cases worked by hand, and what the trading runs write."""
 
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from closebell.operators import portfolios
+from closebell.operators.orders import _lane_orders
 from closebell.plans import trading
 from closebell.sources.exports import read_prediction_maps
 from tests.comparison import assert_same_rows, duckdb_rows, sql_of
@@ -101,6 +103,58 @@ def test_cash_is_exact_and_is_carried_across_arrow_batches(spark, tmp_path):
     assert tuple(orders.agg(F.count("*"), F.max("seq"), F.min("qty"), F.max("qty")).first()) == (10_003, 10_003, 3, 3)
 
 
+@pytest.mark.parametrize(
+    "job", [trading.trade_swap_worst, trading.trade_job_regression, trading.trade_job_classification]
+)
+def test_extreme_amounts_stay_exact(spark, tmp_path, job):
+    kind = "classification" if job is trading.trade_job_classification else "regression"
+    stocks = {"A": (1.0, 0.5, "sell"), "B": (1e12, 2e12, "buy"), "C": (1e30, None, "buy")}
+    data_dir = market(tmp_path, kind, [(5e12, {}), (1e24, {}), (0.0, {"A": 1e13})], stocks)
+    assert plans(job(spark, data_dir)) == {0: "buy 5 B", 1: "buy 1e+12 B", 2: "sell 1e+13 A, buy 10 B"}
+
+
+@pytest.mark.parametrize(
+    ("account", "fault"),
+    [
+        ((1e14, {}), "purchase of B"),
+        ((1e25, {}), "cash of 1.0E25"),
+        ((0.0, {"A": 1e20}), "sale of A"),
+        ((9.9e24, {"A": 9e18}), "purchase of B"),
+    ],
+)
+def test_amounts_beyond_exactness_fail_with_their_account(spark, tmp_path, account, fault):
+    data_dir = market(tmp_path, "regression", [account], {"A": (900_000.0, 0.5, None), "B": (0.000001, 1.0, None)})
+    with pytest.raises(Exception, match=f"Account 0: the {fault} is too large"):
+        trading.trade_swap_worst(spark, data_dir)
+
+
+def test_accounts_without_cash_add_no_work_per_signal():
+    comparisons = []
+
+    class Price(Decimal):
+        def __le__(self, other):
+            comparisons.append(other)
+            return super().__le__(other)
+
+    def work(accounts: int) -> int:
+        openings = [("red", 0, "open", number, None, None, Decimal(0)) for number in range(accounts)]
+        signals = [("red", 0, "buy", None, f"S{number}", None, Price(1)) for number in range(100)]
+        comparisons.clear()
+        assert not list(_lane_orders(openings + signals))
+        return len(comparisons)
+
+    assert work(1) == work(500) == 100
+
+
+def test_a_second_policy_on_one_day_reports_the_accounts_it_skips(spark, tmp_path, out, caplog):
+    data_dir = market(tmp_path / "data", "regression", REGRESSION_ACCOUNTS)
+    trading.trade_swap_worst(spark, data_dir, out, day(0))
+    assert plans(trading.trade_job_regression(spark, data_dir, out, day(0))) == {3: "sell 4 B, buy 12 A"}
+    skipped = values(stored(spark, out, f"skipped_accounts/{day(0)}"), "account_id", "policy", "reason")
+    assert skipped == [(account, "swap_worst", "traded_by_other_policy") for account in (0, 1)]
+    assert "2 accounts already have another policy's orders" in caplog.text
+
+
 def test_a_team_with_several_lanes_of_accounts(spark, tmp_path):
     holdings = [{}, {"A": 1}, {"B": 4}, {"B": 2, "C": 1}]
     accounts = [(float(number), holdings[number % 4]) for number in range(3 * portfolios.ACCOUNTS_PER_LANE)]
