@@ -31,7 +31,7 @@ def run_name(company: str, model_type: str, team: str, started_at: str) -> Colum
     return F.concat_ws("_", company, _written(model_type), _written(team), utc_stamp(started_at))
 
 
-def model_name(run: str) -> Column:
+def model_name(run: Column | str) -> Column:
     """``trained_model_<run name>``"""
     return F.format_string("trained_model_%s", run)
 

@@ -9,22 +9,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.names import UNKNOWN_COMPANY, data_file
 from closebell.functions.numbers import sample_spread
 from closebell.learning.spec import DATE_PARTS, ModelSpec
 from closebell.operators.features import filled_features
 from closebell.operators.feeds import vendor_days
-from closebell.operators.series import in_date_order
+from closebell.operators.series import fill_gaps, in_date_order, latest_rows
+from closebell.sources.schemas import BAR_FEATURES
 
 # The last day that models learn from, and the seed of everything random.
 CUTOFF = date(2023, 12, 31)
 SEED = 42
 
+# What a training run needs to know about a series: its key, its stock, the name for its model and its data's name.
+SERIES_COLUMNS = ("series", "symbol", "company", "data_file")
+
 
 def with_chronological_phase(
-    bars: DataFrame, cutoff: date = CUTOFF, percentages: Sequence[int] = (70, 15, 15)
+    bars: DataFrame, cutoff: date = CUTOFF, percentages: Sequence[int] = (70, 15, 15), key: str = "symbol"
 ) -> DataFrame:
     """Split each stock's labelled bars up to the cutoff in date order; those after it are the holdout."""
-    history = in_date_order()
+    history = in_date_order([key])
     in_period = F.count_if(F.isnotnull("label") & (F.col("bar_date") <= cutoff))
     position = in_period.over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = in_period.over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -63,9 +68,49 @@ def phased_features(
     features = filled_features(vendor_days(vendor_bars).withColumn("label", F.col("close_px")), vendor_indicators)
     if spec.target == "next_close":
         features = features.withColumn("label", F.lead("label").over(in_date_order()))
+    return with_phase(features, spec, cutoff, seed)
+
+
+def with_phase(bars: DataFrame, spec: ModelSpec, cutoff: date, seed: int, key: str = "symbol") -> DataFrame:
+    """Split the labelled bars of each ``key`` as a spec says."""
     if spec.split == "random":
-        return with_random_phase(features, cutoff, spec.percentages, seed)
-    return with_chronological_phase(features, cutoff, spec.percentages)
+        return with_random_phase(bars, cutoff, spec.percentages, seed)
+    return with_chronological_phase(bars, cutoff, spec.percentages, key)
+
+
+def as_stock_series(bars: DataFrame, directory: DataFrame, source: str) -> DataFrame:
+    """Make each stock a series ``<source>:<symbol>``.
+
+    A stock without a company name of its own goes by its symbol, so that its model's name is its own too.
+    """
+    own_names = directory.groupBy("company").agg(F.min("symbol").alias("symbol"), F.count("*").alias("stocks"))
+    named = bars.join(own_names.where("stocks = 1").drop("stocks"), "symbol", "left")
+    named = named.withColumn("company", F.coalesce("company", "symbol"))
+    return named.withColumns({"series": F.concat(F.lit(f"{source}:"), "symbol"), "data_file": data_file("company")})
+
+
+def stored_series(features: DataFrame, spec: ModelSpec, cutoff: date = CUTOFF, seed: int = SEED) -> DataFrame:
+    """The series of a stored feature table, with filled inputs, ``label`` and ``phase``. Nothing is recomputed.
+
+    Published features give a series per stock, ``published:<symbol>``. Imported ones give one per file, ``file:<key>``,
+    from the last line of each day. A stored label of 0 is a filled gap, and so no label.
+    """
+    if "object_key" in features.columns:
+        lines = features.where("bar_date is not null")
+        lines = lines.select("object_key", "symbol", "bar_date", "line_no", *BAR_FEATURES, "next_close")
+        days = latest_rows(lines, ["object_key", "symbol", "bar_date"], ["line_no"]).withColumns(
+            {
+                "series": F.concat(F.lit("file:"), "object_key"),
+                "company": F.regexp_replace("object_key", r"\Adata/|\.csv\z", ""),
+                "data_file": F.col("object_key"),
+            }
+        )
+    else:
+        listed = features.where(F.col("company") != UNKNOWN_COMPANY).select("symbol", "company").distinct()
+        days = as_stock_series(features.drop("company"), listed, "published")
+    label = F.nullif(spec.target, F.lit(0.0)).alias("label")
+    bars = fill_gaps(days.select(*SERIES_COLUMNS, "bar_date", *BAR_FEATURES, label), BAR_FEATURES)
+    return with_phase(bars, spec, cutoff, seed, "series")
 
 
 def feature_value(feature: str) -> str:

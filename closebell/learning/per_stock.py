@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -9,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.learning.examples import feature_value
-from closebell.learning.numerics import DenseModel, fit_ridge, forward, matrix, train_epochs
+from closebell.learning.examples import SERIES_COLUMNS, feature_value
+from closebell.learning.numerics import DenseModel, fit_ridge, matrix, train_epochs
 from closebell.learning.spec import ModelSpec
 from closebell.operators.runs import COMBINED
 from closebell.session import task_count
@@ -40,53 +41,52 @@ class Examples(NamedTuple):
 
 
 def too_short(bars: DataFrame) -> DataFrame:
-    """The stocks that get no model, with their number of examples up to the cutoff."""
-    stocks = bars.groupBy("symbol").agg(_example_count().alias("n_examples"))
+    """The series that get no model, with their number of examples up to the cutoff."""
+    stocks = bars.groupBy("series", "symbol").agg(_example_count().alias("n_examples"))
     return stocks.where(F.col("n_examples") < MIN_EXAMPLES).withColumn("reason", F.lit("too_few_rows"))
 
 
-def usable_examples(bars: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
+def usable_examples(bars: DataFrame, features: Sequence[str], keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The examples of the stocks that have enough of them, with just the columns that a fit reads."""
-    counted = bars.where("phase is not null").withColumn("n", _example_count().over(Window.partitionBy("symbol")))
+    counted = bars.where("phase is not null").withColumn("n", _example_count().over(Window.partitionBy(*keys)))
     inputs = (f"{feature_value(name)} as {name}" for name in features)
-    enough = counted.where(F.col("n") >= MIN_EXAMPLES)
-    return enough.selectExpr("symbol", *carried, "bar_date", "phase", "label", *inputs)
+    return counted.where(F.col("n") >= MIN_EXAMPLES).selectExpr(*keys, "bar_date", "phase", "label", *inputs)
 
 
-def for_each_stock(days: DataFrame, function: Callable[[pa.Table], list[dict]], schema: str) -> DataFrame:
-    """Apply a function from one stock's days, in date order, to result rows; each gets the ``symbol`` in front."""
-    schema = f"symbol string, {schema}"
+def for_each_stock(
+    days: DataFrame, function: Callable[[pa.Table], list[dict]], schema: str, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Apply a function from one stock's days, in date order, to result rows; each gets the ``keys`` in front."""
+    schema = "".join(f"{key} string, " for key in keys) + schema
     result = arrow_schema(schema)
 
     def apply(stock: pa.Table) -> pa.Table:
-        key = {"symbol": stock["symbol"][0].as_py()}
+        key = {name: stock[name][0].as_py() for name in keys}
         return pa.Table.from_pylist([key | row for row in function(stock.sort_by("bar_date"))], result)
 
-    return days.groupBy("symbol").applyInArrow(apply, schema)
+    return days.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def fit_stocks(bars: DataFrame, spec: ModelSpec, seed: int) -> DataFrame:
-    """Fit every stock with enough examples. ``bars`` has features, ``label``, ``phase`` and ``company``.
+def fit_series(bars: DataFrame, spec: ModelSpec, seed: int) -> DataFrame:
+    """Fit every series with enough examples. ``bars`` has the ``SERIES_COLUMNS``, features, ``label`` and ``phase``.
 
-    One row per stock holds the model, its ``history`` per epoch and its ``predictions`` for all examples, or else the
-    ``error`` that ended this fit and no other.
+    One row per series holds the model, its ``history`` per epoch, the ``kept_epoch`` and its ``predictions`` for all
+    examples, or else the ``error`` that ended this fit and no other.
     """
 
     def fit(stock: pa.Table) -> list[dict]:
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):
-                outcome = _fit_stock(stock, spec, seed)
+                return [_fit_stock(stock, spec, seed)]
         except (ArithmeticError, ValueError) as error:
-            outcome = {"error": f"{type(error).__name__}: {error}"}
-        return [{"company": stock["company"][0].as_py()} | outcome]
+            return [{"error": f"{type(error).__name__}: {error}"}]
 
-    examples = usable_examples(bars, spec.features, "company")
     if spec.hidden_sizes:
-        # Networks take unequal times that have nothing to do with their few input bytes, so they get extra tasks.
-        examples = examples.repartition(2 * task_count(bars.sparkSession), "symbol")
-    schema = f"""company string, inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE}, history {HISTORY_TYPE},
+        # Networks take times that have nothing to do with their few input bytes, so their tasks are not coalesced.
+        bars = bars.repartition(task_count(bars.sparkSession), *SERIES_COLUMNS)
+    schema = f"""inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE}, history {HISTORY_TYPE}, kept_epoch int,
                  predictions {PREDICTIONS_TYPE}, error string"""
-    return for_each_stock(examples, fit, schema)
+    return for_each_stock(usable_examples(bars, spec.features, SERIES_COLUMNS), fit, schema, SERIES_COLUMNS)
 
 
 def _example_count() -> Column:
@@ -99,49 +99,46 @@ def _fit_stock(stock: pa.Table, spec: ModelSpec, seed: int) -> dict:
     if spec.hidden_sizes:
         # Seeding by stock makes a fit the same in whichever task, and on whichever attempt, it runs.
         rng = np.random.default_rng([seed, zlib.crc32(stock["symbol"][0].as_buffer())])
-        model, epoch_errors = _fit_network(known, spec, rng)
+        model, kept_epoch, epoch_errors = _fit_network(known, spec, rng)
     else:
         training = known.only("training")
         (model,) = fit_ridge(spec.features, training.values, training.labels, spec.penalty)
-        epoch_errors = [known.errors(model)]
+        kept_epoch, epoch_errors = 0, [known.errors(model)]
     predictions = model.predict(examples.values)
     if not np.isfinite(predictions).all():
         raise FloatingPointError("the model's output is not finite")
     columns = (stock["bar_date"].cast(pa.int32()).to_numpy(), examples.phases, examples.labels, predictions)
     return model.as_row() | {
         "history": _history(np.array(epoch_errors), known.phases, spec.target),
+        "kept_epoch": kept_epoch,
         "predictions": list(zip(*(column.tolist() for column in columns))),
     }
 
 
-def _fit_network(examples: Examples, spec: ModelSpec, rng: np.random.Generator) -> tuple[DenseModel, list[np.ndarray]]:
-    """Train until validation stops gaining; returns the best epoch's network and every epoch's errors.
+def _fit_network(
+    examples: Examples, spec: ModelSpec, rng: np.random.Generator
+) -> tuple[DenseModel, int, list[np.ndarray]]:
+    """Train until validation stops gaining; returns the best epoch's network, that epoch and every epoch's errors.
 
-    The first epochs cannot be kept. One absurd price among the validation rows would otherwise favor a network that
-    has not yet learned to look at its inputs.
+    Each epoch is judged in the form in which it would be stored, so a loaded model gives exactly its recorded loss.
     """
     training = examples.only("training")
-    model = DenseModel.scaled_to(spec.features, training.values)
+    scaling = DenseModel.scaled_to(spec.features, training.values)
     center, spread = training.labels.mean(), training.labels.std()
     targets = ((training.labels - center) / (spread or 1)).astype(np.float32)
-    scaled = model.scale(examples.values).astype(np.float32)
     watched = examples.phases == ("validation" if "validation" in examples.phases else "training")
 
-    epoch_errors, losses = [], []
-    for epoch, layers in enumerate(train_epochs(scaled[examples.phases == "training"], targets, spec, rng)):
-        epoch_errors.append(forward(layers, scaled) * spread + center - examples.labels)
-        losses.append(np.square(epoch_errors[-1][watched]).mean())
-        if epoch <= spec.patience or losses[-1] < min(losses[spec.patience : -1]):
-            kept = [(weights.astype(float), biases.astype(float)) for weights, biases in layers]
-        if epoch - np.argmin(losses) >= spec.patience:
+    epoch_errors, lowest = [], np.inf
+    for epoch, layers in enumerate(train_epochs(scaling.scale(training.values).astype(np.float32), targets, spec, rng)):
+        *hidden, (weights, biases) = ((weights.astype(float), biases.astype(float)) for weights, biases in layers)
+        # The labels were z-scored for training. Undoing that in the last layer makes the output a price.
+        model = replace(scaling, layers=[*hidden, (weights * spread, biases * spread + center)])
+        epoch_errors.append(examples.errors(model))
+        if (loss := np.square(epoch_errors[-1][watched]).mean()) < lowest:
+            kept, kept_epoch, lowest = model, epoch, loss
+        if epoch - kept_epoch >= spec.patience:
             break
-
-    *hidden, (output_weights, output_biases) = kept
-    # Half precision moves a forecast far less than an epoch does, and a stored network shrinks to a third.
-    model.layers = [(weights.astype(np.float16).astype(float), biases) for weights, biases in hidden]
-    # The labels were z-scored for training. Undoing that in the last layer makes the output a price.
-    model.layers.append((output_weights * spread, output_biases * spread + center))
-    return model, epoch_errors
+    return kept, kept_epoch, epoch_errors
 
 
 def _history(epoch_errors: np.ndarray, phases: np.ndarray, target: str) -> list[tuple]:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from closebell.learning.examples import feature_value, input_scaling, with_chronological_phase
 from closebell.operators.features import recommendation, with_day_labels
-from closebell.operators.feeds import join_indicators, vendor_days
+from closebell.operators.feeds import dated_rows, join_indicators, readings_for, vendor_days
 from closebell.operators.gate import in_bounds
-from closebell.operators.series import fill_gaps, in_date_order
-from closebell.session import cached
+from closebell.operators.series import fill_gaps, in_date_order, last_bars, null_non_finite
+from closebell.session import cached, materialize
 from closebell.sources.schemas import BAR_KEY, BAR_VALUES, INDICATORS
 
 # The names under which the two models are stored.
@@ -100,8 +100,10 @@ def with_predicted_action(examples: DataFrame, model: dict) -> DataFrame:
 
 def newest_forecasts(vendor_bars: DataFrame, vendor_indicators: DataFrame, linear: dict, classifier: dict) -> DataFrame:
     """Both pooled models' forecasts from the newest bar of every stock that passes the quality gate."""
-    bars = with_action_signals(join_indicators(vendor_days(vendor_bars), vendor_indicators))
-    newest = bars.withColumn("next_date", F.lead("bar_date").over(in_date_order())).where("next_date is null")
+    # The signals look back one bar.
+    last_two = last_bars(dated_rows(vendor_bars), "bar_date", ["fetched_at"], 2)
+    last_two = materialize(null_non_finite(last_two, BAR_VALUES))
+    newest = with_action_signals(join_indicators(last_two, readings_for(last_two, vendor_indicators))).where("age = 1")
     features = with_day_labels(fill_gaps(newest, (*BAR_VALUES, *INDICATORS))).where(in_bounds())
     return with_predicted_action(features.withColumn("prediction", linear_output(linear)), classifier)
 

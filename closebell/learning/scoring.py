@@ -67,14 +67,15 @@ def model_output() -> Column:
 
 def score_bars(models: DataFrame, features: DataFrame) -> DataFrame:
     """Give each well-formed model's ``prediction`` for the few given rows of its stock, keeping all inputs."""
-    # The size of a file says little about the size of the weights in it, so they must not be broadcast by it.
-    weights = models.select("model_name", "team", "symbol", "inputs", "layers").hint("merge")
-    paired = lookup(weights, features, "symbol")
-    return paired.withColumn("prediction", model_output()).drop("inputs", "layers")
+    # The size of a file says little about the size of the weights in it, so they must not be broadcast by it. Spark
+    # never broadcasts the kept side of an outer join, and is left free to broadcast the bars.
+    paired = lookup(models.select("model_name", "team", "symbol", "inputs", "layers"), features, "symbol", "left")
+    prediction = F.explode(F.when(F.isnotnull("bar_date"), F.array(model_output())))
+    return paired.withColumn("prediction", prediction).drop("inputs", "layers")
 
 
 def score_histories(models: DataFrame, features: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Give each well-formed model's ``prediction`` for every row of its stock, next to the ``carried`` columns.
+    """Give each ``well_formed`` model's ``prediction`` for every row of its stock, next to the ``carried`` columns.
 
     A join would copy a model's weights onto every bar. Here the two sides meet in a cogroup and a model scores a
     whole history by matrix products. The models of a much-followed stock are split into lanes, each with its own copy
@@ -96,8 +97,8 @@ def score_histories(models: DataFrame, features: DataFrame, carried: Sequence[st
         per_model = pa.ListArray.from_arrays(np.arange(len(lane_models) + 1) * len(history), fields)
         return lane_models.select(["symbol", "model_name"]).append_column("scores", per_model)
 
-    weights = models.select("symbol", "model_name", "inputs", "layers")
-    model_lanes, bar_lanes = split_into_lanes(weights, bars, "symbol", "model_name", MODELS_PER_LANE)
+    weights = models.where("well_formed").select("symbol", "model_name", "inputs", "layers")
+    model_lanes, bar_lanes = split_into_lanes(weights, bars, "symbol", "model_name", MODELS_PER_LANE, census=models)
     lanes = model_lanes.groupBy("symbol", "lane").cogroup(bar_lanes.groupBy("symbol", "lane"))
     schema = f"symbol string, model_name string, scores array<struct<{score_type}, prediction: double>>"
     return lanes.applyInArrow(score_lane, schema).select("symbol", "model_name", F.inline("scores"))

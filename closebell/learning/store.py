@@ -17,7 +17,10 @@ MODEL_COLUMNS = SCHEMAS["saved_models"] | {"well_formed": "boolean"}
 
 # A trained model and the record of its training are one row, so neither is ever stored without the other.
 RUN_COLUMNS = {
-    **dict.fromkeys(("run_id", "company", "model_type", "config_file", "config_json", "error"), "string"),
+    **dict.fromkeys(("run_id", "series", "company", "data_file", "model_type", "config_file", "config_json"), "string"),
+    "seed": "bigint",
+    "kept_epoch": "int",
+    "error": "string",
     "history": HISTORY_TYPE,
     "predictions": PREDICTIONS_TYPE,
 }
@@ -62,13 +65,23 @@ class ModelStore(Table):
 
 
 def read_models(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, names: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = (),
+    stocks: DataFrame | None = None,
 ) -> DataFrame:
-    """The models of a store, or else the landed ones, with ``well_formed``; all of them, or those named."""
+    """The models of a store, or else the landed ones, with ``well_formed``; all, or those of the names or stocks."""
     if store_dir:
         models = ModelStore(spark, store_dir).read().select(*MODEL_COLUMNS)
     else:
-        models = read_landed(spark, data_dir, "saved_models").withColumn("well_formed", is_well_formed())
+        models = read_landed(spark, data_dir, "saved_models")
+    if stocks is not None:
+        models = models.join(stocks, "symbol", "left_semi")
+    if not store_dir:
+        # Spark moves nothing that reads the partition below a join, so only the wanted stocks' weights are inspected.
+        is_pinned = F.lit(True) if stocks is None else F.spark_partition_id() >= 0
+        models = models.withColumn("well_formed", is_pinned & is_well_formed())
     if not names:
         return models
     models = models.where(F.col("model_name").isin(*names))

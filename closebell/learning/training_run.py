@@ -1,9 +1,10 @@
-"""A training run over all stocks: its settings, its restart logic and the records it leaves."""
+"""A training run over many series: its settings, its restart logic and the records it leaves.
+
+A series is what one model learns from: a stock's bars, or the rows of one feature file.
+"""
 
 import hashlib
-import math
-from contextlib import nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,27 +12,30 @@ from pyspark.sql import functions as F
 
 from closebell.functions import names
 from closebell.functions.dates import as_utc
-from closebell.learning.examples import CUTOFF, SEED, phased_features
-from closebell.learning.per_stock import fit_stocks, too_short
+from closebell.learning.deployment import DEPLOY, apply_requests
+from closebell.learning.examples import CUTOFF, SEED, SERIES_COLUMNS
+from closebell.learning.per_stock import fit_series, too_short
 from closebell.learning.spec import ModelSpec
 from closebell.learning.store import ModelStore
 from closebell.operators.accuracy import error_metrics
-from closebell.operators.runs import epoch_values, with_run_names
-from closebell.session import cached, run_together
-from closebell.sources.schemas import BAR_KEY
+from closebell.operators.runs import epoch_values
+from closebell.session import run_together
+from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, SCHEMAS
 from closebell.sources.tables import Table
 
 PREDICTION_COLUMNS = (*BAR_KEY, "phase", "label", "prediction")
 DEFAULT_TEAM = "red"
-STOCKS_PER_COMMIT = 100_000
+BUCKETS = 4
+
+_STATUS = "if(error is null, 'FINISHED', 'FAILED') as run_status"
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """Everything that decides a run's models. The same settings continue a run; any change starts a new one.
+    """What decides a run's models. The same settings on the same examples continue a run; any change starts a new one.
 
-    ``started_at`` stamps the model names. It defaults to the time of the newest fetch, so a restart on the same data
-    keeps the finished models. With ``deploy`` the models go into daily use at once.
+    A run's stamp is part of its model names, and no two runs in a folder share one. It is ``started_at``, or else the
+    first free second from the time when the run is first started.
     """
 
     spec: ModelSpec
@@ -39,59 +43,49 @@ class TrainingRun:
     cutoff: date = CUTOFF
     seed: int = SEED
     started_at: datetime | None = None
-    deploy: bool = False
 
     def __post_init__(self):
         if not self.team or self.seed < 0:
             raise ValueError("A training run needs a team and a seed that is not negative")
 
-    def run_id(self) -> Column:
-        """The id of this run's fit of the row's stock."""
-        return F.md5(F.concat(F.lit(hashlib.sha256(repr(self).encode()).hexdigest()), "symbol"))
 
-
-def train_stocks(
-    vendor_bars: DataFrame,
-    vendor_indicators: DataFrame,
-    directory: DataFrame,
-    run: TrainingRun,
-    out: str,
-    keep_deployed: bool = False,
+def train_series(
+    bars: DataFrame, run: TrainingRun, out: str, deploy: bool = False, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Fit, store and record one model per stock, and return the prediction for every example.
+    """Fit, store and record one model per series, and return the run's rows of the store, ``predictions`` included.
 
-    A stock that the directory does not list goes by its symbol, so that its model's name is its own. With
-    ``keep_deployed``, a stock for which the team has a model in use gets no new one.
+    ``bars`` has the ``SERIES_COLUMNS``, features, ``label`` and ``phase``. They are staged once in hash buckets, and
+    each bucket's models are committed when they are done, so a stop loses only the bucket under way. No model serves
+    or stops serving, unless ``deploy`` puts the new ones in place of those before them.
     """
-    spark = vendor_bars.sparkSession
-    newest, stocks = vendor_bars.selectExpr("unix_seconds(max(fetched_at))", "approx_count_distinct(symbol)").first()
-    run = replace(run, started_at=as_utc(run.started_at or datetime.fromtimestamp(newest or 0, UTC)))
-    bars = phased_features(vendor_bars, vendor_indicators, run.spec, run.cutoff, run.seed)
-    named = bars.join(directory, "symbol", "left").withColumn("company", F.coalesce("company", "symbol"))
+    spark = bars.sparkSession
+    bucket = F.pmod(F.hash("series"), buckets).alias("bucket")
+    staging = Table(spark, f"{out}/training_examples", partition_by=["bucket"])
+    staged = staging.overwrite(bars.select(*SERIES_COLUMNS, "bar_date", *BAR_FEATURES, "label", "phase", bucket)).read()
+    record, _ = run_together(
+        spark,
+        lambda: _open_run(staged, run, out),
+        lambda: Table(spark, f"{out}/skipped_symbols").overwrite(too_short(staged)),
+    )
 
     store = ModelStore(spark, f"{out}/models")
     if store.exists():
-        is_done = F.col("run_id") == run.run_id()
-        if keep_deployed:
-            is_done |= F.col("serving") & (F.col("team") == run.team)
-        done = store.read().where(is_done & F.col("well_formed")).select("symbol").distinct()
-        named = named.join(done, "symbol", "left_anti")
-    run_together(
-        spark,
-        lambda: _fit_and_save(named, store, run, commits=max(1, math.ceil(stocks / STOCKS_PER_COMMIT))),
-        lambda: Table(spark, f"{out}/skipped_symbols").overwrite(too_short(bars)),
-    )
+        staged = _unfinished(staged, store.read(), record)
+    for number in sorted(staged.agg(F.collect_set("bucket")).first()[0]) or [0]:
+        store.save(fit_series(staged.where(F.col("bucket") == number), run.spec, run.seed).withColumns(record))
 
-    fits = store.read().where(F.col("run_id") == run.run_id())
-    predictions = fits.select("run_id", "symbol", F.inline("predictions"))
-    errors = phase_metrics(predictions, "run_id", "symbol")
+    fits = store.read().where(F.col("run_id") == record["run_id"])
+    errors = phase_metrics(fits.select("run_id", "symbol", F.inline("predictions")), "run_id", "symbol")
     run_together(
         spark,
         lambda: Table(spark, f"{out}/runs", ["run_id"]).upsert(_run_records(fits)),
         lambda: Table(spark, f"{out}/run_metrics", ["run_id"]).upsert(epoch_values(fits)),
         lambda: Table(spark, f"{out}/phase_metrics", ["run_id"]).upsert(errors),
+        lambda: Table(spark, f"{out}/training_runs", ["run_id", "upload_id"]).append_new(_uploads(fits, store)),
     )
-    return predictions.select(*PREDICTION_COLUMNS)
+    if deploy:
+        apply_requests(store, fits.select("model_name", F.lit(DEPLOY).alias("request")), out)
+    return fits
 
 
 def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
@@ -100,39 +94,80 @@ def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
     return errors.groupBy(*keys, "phase").agg(*error_metrics())
 
 
-def _fit_and_save(bars: DataFrame, store: ModelStore, run: TrainingRun, commits: int) -> None:
-    """Fit all given stocks. A large run commits them in parts, so that a stop loses only the part under way."""
-    record = {
-        "run_id": run.run_id(),
+def _open_run(examples: DataFrame, run: TrainingRun, out: str) -> dict[str, Column]:
+    """Find the run's stamp, or reserve one, and return the columns that make a series' fit a row of the store."""
+    checksum = tuple(examples.agg(F.count("*"), F.bit_xor(F.xxhash64(*examples.drop("bucket").columns))).first())
+    run_key = hashlib.sha256(repr((run, checksum)).encode()).hexdigest()
+    stamp = datetime.fromtimestamp(_stamp(Table(examples.sparkSession, f"{out}/run_stamps"), run_key, run), UTC)
+    run_name = F.concat("company", F.lit(f"_{run.spec.model_type}_{run.team}_{stamp:%Y-%m-%d_%H-%M-%S}"))
+    return {
+        "run_id": F.md5(F.concat(F.lit(run_key), "series")),
+        "model_name": names.model_name(run_name),
         "team": F.lit(run.team),
-        "trained_at": F.lit(run.started_at),
+        "trained_at": F.lit(stamp),
         "model_type": F.lit(run.spec.model_type),
         "config_file": F.lit(run.spec.file_name),
         "config_json": F.lit(run.spec.as_json),
+        "seed": F.lit(run.seed),
         "well_formed": F.isnull("error"),
-        "serving": F.isnull("error") & F.lit(run.deploy),
+        "serving": F.lit(False),
     }
-    with cached(bars) if commits > 1 else nullcontext():
-        for part in range(commits):
-            stocks = bars.where(F.pmod(F.xxhash64("symbol"), commits) == part) if commits > 1 else bars
-            fits = fit_stocks(stocks, run.spec, run.seed).withColumns(record)
-            fits = fits.withColumn("run_name", names.run_name("company", "model_type", "team", "trained_at"))
-            store.save(fits.withColumn("model_name", names.model_name("run_name")))
+
+
+def _stamp(stamps: Table, run_key: str, run: TrainingRun) -> int:
+    """The run's second since the epoch. It is stored before anything is fitted, so that a restart finds it."""
+    second = int(as_utc(run.started_at).timestamp())
+    if stamps.exists():
+        own = F.max(F.when(F.col("run_key") == run_key, F.col("second")))
+        reserved, is_taken, last = stamps.read().agg(own, F.bool_or(F.col("second") == second), F.max("second")).first()
+        if reserved is not None:
+            return reserved
+        if is_taken and run.started_at:
+            raise ValueError(f"A run with other settings or data was started at {run.started_at}; choose another time")
+        if not run.started_at:
+            second = max(second, last + 1)
+    stamps.append(stamps.spark.sql("select ? as run_key, bigint(?) as second", [run_key, second]))
+    return second
+
+
+def _unfinished(examples: DataFrame, models: DataFrame, record: dict[str, Column]) -> DataFrame:
+    """The examples of the series that this run has no sound model for yet. Another run's model is never replaced."""
+    series = examples.select("series", "company").distinct()
+    planned = series.select("series", record["model_name"].alias("model_name"), record["run_id"].alias("planned_run"))
+    stored = planned.join(models.select("model_name", "run_id", "well_formed"), "model_name")
+    if foreign := stored.where("not run_id <=> planned_run").first():
+        raise ValueError(f"The store already holds a model named {foreign.model_name!r} that this run did not make")
+    return examples.join(stored.where("well_formed"), "series", "left_anti")
 
 
 def _run_records(fits: DataFrame) -> DataFrame:
-    return with_run_names(fits.withColumnRenamed("trained_at", "started_at")).selectExpr(
+    return fits.withColumn("run_name", names.run_name("company", "model_type", "team", "trained_at")).selectExpr(
         "run_id",
         "run_name",
         "model_name",
         "team",
         "symbol",
-        "stock",
+        "company as stock",
+        "series",
         "config_file",
         "data_file",
         "model_type",
         "config_json",
-        "started_at",
-        "if(error is null, 'FINISHED', 'FAILED') as run_status",
+        "seed",
+        "trained_at as started_at",
+        "kept_epoch",
+        _STATUS,
         "error",
     )
+
+
+def _uploads(fits: DataFrame, store: ModelStore) -> DataFrame:
+    """The fits as uploaded run records. Should a failed fit succeed on a restart, that upload has the higher id."""
+    upload = {
+        "upload_id": F.expr("shiftrightunsigned(xxhash64(run_id), 2) * 2 + int(error is null)"),
+        "run_status": F.expr(_STATUS),
+        "started_at": F.col("trained_at"),
+        "uploaded_at": F.current_timestamp(),
+        "artifact_uri": F.lit(store.path),
+    }
+    return fits.withColumns(upload).select(*SCHEMAS["training_runs"])

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.numbers import zero_filled
-from closebell.operators.feeds import broker_days, join_indicators, newest_vendor_bars, vendor_days
+from closebell.operators.feeds import broker_days, join_indicators, newest_vendor_bars, readings_for, vendor_days
 from closebell.operators.indicators import with_sma, with_smoothed, with_up_ratio
 from closebell.operators.series import fill_gaps, in_date_order
+from closebell.session import materialize
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, BAR_VALUES, BROKER_VALUES, INDICATORS
 
 DAY_LABELS = ("direction", "recommendation")
@@ -48,7 +49,8 @@ def vendor_features(vendor_bars: DataFrame, vendor_indicators: DataFrame) -> Dat
 
 def newest_vendor_features(vendor_bars: DataFrame, vendor_indicators: DataFrame) -> DataFrame:
     """The last row of each stock's production features, without building the rows before it."""
-    features = filled_features(newest_vendor_bars(vendor_bars), vendor_indicators)
+    newest = materialize(newest_vendor_bars(vendor_bars))
+    features = filled_features(newest, readings_for(newest, vendor_indicators))
     return features.select(*BAR_KEY, *BAR_FEATURES, *DAY_LABELS)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import offset_date, parse_day, utc_date
@@ -81,6 +81,18 @@ def indicator_days(vendor_indicators: DataFrame, indicators: Sequence[str] = IND
     return null_non_finite(days, indicators)
 
 
+def readings_for(bars: DataFrame, vendor_indicators: DataFrame) -> DataFrame:
+    """The raw readings of a few bars per stock. Store or cache the bars first, so that Spark knows how few they are."""
+    return vendor_indicators.join(bars, VENDOR_DAY, "left_semi")
+
+
+def feed_versions(*vendor_feeds: DataFrame) -> DataFrame:
+    """Per stock, a ``version`` that changes with any of its rows. It is summed before the shuffle, so no row moves."""
+    rows = union_all(feed.select("symbol", F.xxhash64(*_marked_values(feed)).alias("hash")) for feed in vendor_feeds)
+    version = F.xxhash64(F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 40)))
+    return rows.groupBy("symbol").agg(version.alias("version"))
+
+
 def join_indicators(bars: DataFrame, vendor_indicators: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Give each vendor bar its day's readings; readings without a bar are left out."""
     readings = indicator_days(vendor_indicators, indicators).select(*VENDOR_DAY, *indicators)
@@ -150,3 +162,8 @@ def request_windows(broker_bars: DataFrame, days: int = REQUEST_DAYS) -> DataFra
         F.expr("if(window_no = filled_no, deliveries, 0) as deliveries"),
         F.expr("if(window_no = filled_no, bar_days, 0) as bar_days"),
     )
+
+
+def _marked_values(rows: DataFrame) -> list[Column]:
+    """Every column with whether it is null. A hash passes over nulls, and would miss a value that changes columns."""
+    return [part for name in rows.columns for part in (F.col(name), F.isnull(name))]

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import as_utc
 from closebell.learning import pooled
-from closebell.learning.examples import CUTOFF
+from closebell.learning.examples import CUTOFF, stored_series
 from closebell.learning.scoring import score_bars
 from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore, deployed, read_models
-from closebell.learning.training_run import DEFAULT_TEAM, TrainingRun, train_stocks
+from closebell.learning.training_run import DEFAULT_TEAM, TrainingRun, train_series
 from closebell.operators.logs import DAY_KEY, as_log_entries
 from closebell.operators.profiles import log_reports
+from closebell.operators.series import union_all
 from closebell.operators.signals import THRESHOLD
 from closebell.plans.ingest import Published, publish_features
 from closebell.plans.monitoring import report_table
@@ -26,10 +27,12 @@ from closebell.plans.trading import PREDICTION_TYPES, Market, check_trade_settin
 from closebell.plans.training import train_action_classifier, train_linear_pooled
 from closebell.plans.versioning import record_written_files
 from closebell.session import output_folder, run_together
-from closebell.sources.landed import no_rows, read_landed, read_vendor_feeds
+from closebell.sources.landed import no_rows, read_vendor_feeds
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, LOG_KEY
 from closebell.sources.tables import Table
 
+ACTION_TEAM = "pooled_actions"
+
 _POOLED_COLUMNS = (*BAR_KEY, "close_px", "prediction", "predicted_action")
 
 
@@ -48,7 +51,7 @@ def daily_production_job(
     """
     out, run_at = output_folder(spark, output_dir), as_utc(run_at)
     published, log = _ingest(spark, data_dir, out)
-    scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out)
+    scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out, run_at)
     return _report(published, scores, log, out, run_at)
 
 
@@ -67,7 +70,7 @@ def feeds_to_orders_job(
     out, run_at = output_folder(spark, output_dir), as_utc(run_at)
     check_trade_settings(run_at.date(), threshold=threshold)
     published, log = _ingest(spark, data_dir, out)
-    scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out)
+    scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out, run_at)
     orders, _ = run_together(
         spark,
         lambda: trade(Market(spark, data_dir, log.read()), out, run_at.date(), PREDICTION_TYPES, threshold),
@@ -80,27 +83,26 @@ def cold_start_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    spec: str = "next_close_ridge",
+    spec: str = "next_close_network",
     team: str = DEFAULT_TEAM,
     cutoff: date = CUTOFF,
     run_at: datetime | None = None,
 ) -> DataFrame:
     """Start from nothing but the vendor's feeds: set up the stores, ingest, train, deploy, predict and report.
 
-    Only stocks without a deployed model are trained, so later runs extend the same logs, and a log gets its first
-    report on its second day. Returns one row per stock with a ``status``: ``rejected`` by the gate, ``no_model`` for
-    want of history, ``predicted``, or ``reported``.
+    Models learn from the published features, and only for accepted stocks that have no deployed model. So later runs
+    extend the same logs, and a log gets its first report on its second day. Returns one row per stock with a
+    ``status``: ``rejected`` by the gate, ``no_model`` for want of history, ``predicted``, or ``reported``.
     """
     out, run_at = output_folder(spark, output_dir), as_utc(run_at)
-    run = TrainingRun(load_spec(spec), team, cutoff, deploy=True)
-    directory = read_landed(spark, data_dir, "symbol_directory", optional=True)
-    published, log, _ = run_together(
-        spark,
-        lambda: publish_features(spark, data_dir, out),
-        lambda: open_log(spark, out),
-        lambda: train_stocks(*read_vendor_feeds(spark, data_dir), directory, run, out, keep_deployed=True),
-    )
-    scores = _score_and_log(published, read_models(spark, data_dir, f"{out}/models"), log, out)
+    run, store = TrainingRun(load_spec(spec), team, cutoff), ModelStore(spark, f"{out}/models")
+    published, log = run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out))
+    unserved = published.accepted(published.features)
+    if store.exists():
+        served = deployed(store.read()).where(F.lower("team") == F.lower(F.lit(team)))
+        unserved = unserved.join(served, "symbol", "left_anti")
+    train_series(stored_series(unserved, run.spec, cutoff), run, out, deploy=True)
+    scores = _score_and_log(published, store.read(), log, out, run_at)
     outcomes = _report(published, scores, log, out, run_at)
 
     status = F.when(F.isnull("model_name"), "no_model").when(F.col("pairs") > 0, "reported").otherwise("predicted")
@@ -111,28 +113,44 @@ def cold_start_job(
 
 
 def pooled_forecast_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, team: str = DEFAULT_TEAM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    team: str = DEFAULT_TEAM,
+    action_team: str = ACTION_TEAM,
+    cutoff: date = CUTOFF,
+    refit: bool = False,
 ) -> DataFrame:
     """Give every stock that passes the gate a price forecast and an action, however short its history.
 
-    Uses the two pooled models in the output folder's store, and trains one that is not there yet. The forecasts are
-    appended to ``prediction_log`` as the team's model ``pooled``, where both kinds of trader find them. Without any
-    training rows there are none.
+    Uses the two pooled models in the output folder's store. They are trained up to ``cutoff`` if they are not there yet
+    or ``refit`` is set; without any training rows there are no forecasts. The prices go to ``prediction_log`` for
+    ``team``, where a stock's own model takes precedence. A team acts on one log per stock, so the actions go to a team
+    of their own, ``action_team``, for class accounts to follow.
     """
+    if team.lower() == action_team.lower():
+        raise ValueError("The actions need a team of their own, or the price forecasts would hide them")
     out = output_folder(spark, output_dir)
     store = ModelStore(spark, f"{out}/models")
-    if not store.holds(pooled.LINEAR_MODEL):
-        train_linear_pooled(spark, data_dir, out)
+    if refit or not store.holds(pooled.LINEAR_MODEL):
+        train_linear_pooled(spark, data_dir, out, cutoff)
     if not store.holds(pooled.LINEAR_MODEL):
         return no_rows(spark, "prediction_log").select(*_POOLED_COLUMNS)
-    if not store.holds(pooled.ACTION_MODEL):
-        train_action_classifier(spark, data_dir, out)
+    if refit or not store.holds(pooled.ACTION_MODEL):
+        train_action_classifier(spark, data_dir, out, cutoff)
 
     models = store.load(pooled.LINEAR_MODEL), store.load(pooled.ACTION_MODEL)
     forecasts = pooled.newest_forecasts(*read_vendor_feeds(spark, data_dir), *models)
-    entries = as_log_entries(forecasts.withColumns({"team": F.lit(team), "model_name": F.lit("pooled")}))
-    stored = Table(spark, f"{out}/pooled_forecasts").overwrite(entries).read()
-    open_log(spark, out).append_new(stored, rising="bar_date")
+    forecasts = forecasts.select(*BAR_KEY, *BAR_FEATURES, "prediction", "predicted_action")
+    stored = Table(spark, f"{out}/pooled_forecasts").overwrite(forecasts).read()
+
+    def entries(of_team: str, model_name: str, without: str) -> DataFrame:
+        key = {"team": F.lit(of_team), "model_name": F.lit(model_name)}
+        return as_log_entries(stored.drop(without).withColumns(key))
+
+    prices = entries(team, pooled.LINEAR_MODEL, without="predicted_action")
+    actions = entries(action_team, pooled.ACTION_MODEL, without="prediction")
+    open_log(spark, out).append_new(prices.union(actions), rising="bar_date")
     return stored.select(*_POOLED_COLUMNS)
 
 
@@ -142,19 +160,27 @@ def _ingest(spark: SparkSession, data_dir: str, out: str) -> tuple[Published, Ta
 
 
 def _newest(published: Published) -> DataFrame:
-    """The newest row of each stock that was just published. Closes are filled, so no other row lacks a next one."""
-    return published.features.read_last_write().where("next_close is null").select(*BAR_KEY, *BAR_FEATURES)
-
-
-def _score_and_log(published: Published, models: DataFrame, log: Table, out: str) -> Table:
-    """Score the newest bars into ``scores``, and append those whose day their log lacks."""
-    newest = _newest(published)
-    recent = log.read().where(F.col("bar_date") >= newest.agg(F.min("bar_date")).scalar())
-    logged = recent.select(*DAY_KEY).distinct().withColumn("logged", F.lit(True))
-    scored = score_bars(deployed(models), newest).join(logged, list(DAY_KEY), "left")
-    scores = Table(log.spark, f"{out}/scores")
-    scores.overwrite(scored.withColumn("appended", F.isnull("logged")).drop("logged"))
-    log.append(as_log_entries(scores.read().where("appended")))
+    """The newest row of each stock that has just passed the gate."""
+    return published.accepted(published.newest).select(*BAR_KEY, *BAR_FEATURES)
+
+
+def _score_and_log(published: Published, models: DataFrame, log: Table, out: str, run_at: datetime) -> Table:
+    """Score the newest bars into ``scores``, and append those whose day their log lacks.
+
+    A day that an earlier attempt of the same run has logged still counts as ``appended``.
+    """
+    newest, scores = _newest(published), Table(log.spark, f"{out}/scores")
+    # The calendar bounds these days. Naming them lets the scan skip the log's other files, however old one of them is.
+    days = newest.agg(F.collect_set("bar_date")).first()[0]
+    recent = log.read().where(F.col("bar_date").isin(days)).join(newest, list(BAR_KEY), "left_semi")
+    seen = [recent.selectExpr(*DAY_KEY, "true as logged", "false as own")]
+    if scores.exists():
+        earlier = scores.read().where(F.col("appended") & (F.col("run_at") == run_at))
+        seen.append(earlier.selectExpr(*DAY_KEY, "false as logged", "true as own"))
+    marks = union_all(seen).groupBy(*DAY_KEY).agg(F.max("logged").alias("logged"), F.max("own").alias("own"))
+    scored = score_bars(deployed(models), newest).join(marks, list(DAY_KEY), "left").fillna(False, ["logged", "own"])
+    scores.overwrite(scored.withColumns({"appended": F.expr("own or not logged"), "run_at": F.lit(run_at)}).drop("own"))
+    log.append(as_log_entries(scores.read().where("not logged")))
     return scores
 
 

@@ -12,7 +12,7 @@ from closebell.operators import feeds, gate
 from closebell.operators.directory import with_company
 from closebell.operators.features import FEATURE_COLUMNS, broker_features, vendor_features
 from closebell.operators.series import latest_rows
-from closebell.session import output_folder, run_together
+from closebell.session import materialize, output_folder, run_together
 from closebell.sources.exports import write_feature_files
 from closebell.sources.landed import read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_KEY, PRICES
@@ -21,12 +21,18 @@ from closebell.streaming.replay import arrival_slice
 
 
 class Published(NamedTuple):
-    """The tables that the ingest stage has written."""
+    """The tables that the ingest stage keeps."""
 
+    verdicts: Table
     features: Table
+    newest: Table
     rejected: Table
     quarantined: Table
 
+    def accepted(self, table: Table) -> DataFrame:
+        """The rows of ``features`` or ``newest`` for the stocks that have just passed the gate."""
+        return table.read().join(self.verdicts.read().where("accepted"), "symbol", "left_semi")
+
 
 def publish_vendor_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce_bounds: bool = True
@@ -34,27 +40,49 @@ def publish_vendor_features(
     """Build the labelled features of every stock and publish those whose newest bar passes the quality gate.
 
     Writes ``features``, where a rejected stock keeps its earlier copy, ``rejected_symbols`` and, for rows whose day
-    cannot be read, ``quarantined_rows``. Returns the rows that this run published.
+    cannot be read, ``quarantined_rows``. Only stocks whose feeds have changed are written again: ``stock_verdicts`` has
+    the version of each stock's feeds, and ``newest_features`` the published one. Returns the accepted stocks' rows.
     """
     published = publish_features(spark, data_dir, output_folder(spark, output_dir), enforce_bounds)
-    return published.features.read_last_write()
+    return published.accepted(published.features)
 
 
 def publish_features(spark: SparkSession, data_dir: str, out: str, enforce_bounds: bool = True) -> Published:
     """The ingest stage that several jobs share."""
+    names = ("stock_verdicts", "features", "newest_features", "rejected_symbols", "quarantined_rows")
+    tables = Published(*(Table(spark, f"{out}/{name}", ["symbol"]) for name in names))
     bars, indicators = read_vendor_feeds(spark, data_dir)
-    accepted = gate.with_stock_verdict(vendor_features(bars, indicators), enforce_bounds).where("accepted")
-    named = with_company(accepted, read_landed(spark, data_dir, "symbol_directory", optional=True))
-    rows = named.select("symbol", "company", "bar_date", *FEATURE_COLUMNS).sortWithinPartitions(*BAR_KEY)
-    rejected = gate.with_verdict(feeds.newest_vendor_bars(bars), enforce_bounds).where("not accepted")
-    undated = feeds.undated_rows(bars=bars, indicators=indicators)
-    tables = run_together(
+    stocks = gate.with_verdict(feeds.newest_vendor_bars(bars), enforce_bounds)
+    stocks = with_company(stocks, read_landed(spark, data_dir, "symbol_directory", optional=True))
+    stocks = stocks.select(*BAR_KEY, "company", "accepted", "reason", "zero_column")
+    run_together(
+        spark,
+        lambda: tables.verdicts.overwrite(stocks.join(feeds.feed_versions(bars, indicators), "symbol")),
+        lambda: tables.quarantined.overwrite(feeds.undated_rows(bars=bars, indicators=indicators)),
+    )
+    verdicts = tables.verdicts.read()
+    run_together(
         spark,
-        lambda: Table(spark, f"{out}/features", ["symbol"]).upsert(rows),
-        lambda: Table(spark, f"{out}/rejected_symbols").overwrite(rejected.select(*BAR_KEY, "reason", "zero_column")),
-        lambda: Table(spark, f"{out}/quarantined_rows").overwrite(undated),
+        lambda: _publish_changed(verdicts.where("accepted"), bars, indicators, tables),
+        lambda: tables.rejected.overwrite(verdicts.where("not accepted").select(*BAR_KEY, "reason", "zero_column")),
     )
-    return Published(*tables)
+    return tables
+
+
+def _publish_changed(accepted: DataFrame, bars: DataFrame, indicators: DataFrame, tables: Published) -> None:
+    """Write the features of the stocks whose version is not the published one, and only then note that it is."""
+    changed = accepted.select("symbol", "company", "version")
+    if tables.newest.exists():
+        changed = materialize(changed.join(tables.newest.read(), changed.columns, "left_anti"))
+        if changed.isEmpty():
+            return
+        bars, indicators = (feed.join(changed, "symbol", "left_semi") for feed in (bars, indicators))
+    rows = vendor_features(bars, indicators).join(changed, "symbol")
+    rows = rows.select("symbol", "company", "bar_date", *FEATURE_COLUMNS)
+    tables.features.upsert(rows.sortWithinPartitions(*BAR_KEY))
+    # Closes are filled, so only a stock's newest row lacks a next one.
+    newest = tables.features.read_last_write().where("next_close is null")
+    tables.newest.upsert(newest.join(changed.drop("company"), "symbol"))
 
 
 def extract_training_history(

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.learning.deployment import DEPLOY, RETIRE, apply_requests, newest_per_slot
 from closebell.learning.examples import CUTOFF, phased_features
 from closebell.learning.scoring import model_output, score_histories
 from closebell.learning.spec import load_spec
-from closebell.learning.store import ModelStore, catalog, deployed, read_models
+from closebell.learning.store import ModelStore, catalog, read_models
 from closebell.operators import responses
 from closebell.operators.accuracy import error_metrics
 from closebell.operators.directory import with_company
@@ -18,7 +19,7 @@ from closebell.operators.gate import in_bounds
 from closebell.operators.logs import DAY_KEY, as_log_entries, merge_summary
 from closebell.operators.skew import lookup
 from closebell.session import cached, output_folder, run_together
-from closebell.sources.landed import no_rows, read_landed, read_vendor_feeds
+from closebell.sources.landed import landed_files, no_rows, read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY
 from closebell.sources.tables import Table
 
@@ -35,10 +36,11 @@ def serve_latest_predictions(
     A model that gives no prediction says why in ``status`` and stops no other. All rows are written with their inputs
     to ``served_predictions``.
     """
-    models = read_models(spark, data_dir, store_dir, model_names).where("serving")
+    models = read_models(spark, data_dir, store_dir, model_names).where(F.col("serving") | bool(model_names))
     paired = lookup(models, newest_vendor_features(*read_vendor_feeds(spark, data_dir)), "symbol", "left")
     status = (
-        F.when(~F.col("well_formed"), "bad_model")
+        F.when(~F.col("serving"), "not_serving")
+        .when(~F.col("well_formed"), "bad_model")
         .when(F.isnull("bar_date"), "no_data")
         .when(~in_bounds(), "rejected")
         .otherwise("scored")
@@ -62,7 +64,7 @@ def serve_latest_predictions(
 def score_full_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply every deployed model to every bar of its stock."""
     bars, indicators = read_vendor_feeds(spark, data_dir)
-    models = deployed(read_models(spark, data_dir, store_dir))
+    models = read_models(spark, data_dir, store_dir).where("serving")
     scored = score_histories(models, filled_features(vendor_days(bars), indicators), ["bar_date", "close_px"])
     return scored.select("model_name", *BAR_KEY, "close_px", "prediction")
 
@@ -72,7 +74,7 @@ def evaluate_saved_models(
 ) -> DataFrame:
     """Evaluate every sound model on each phase of its stock, next to the forecast that nothing changes."""
     bars = phased_features(*read_vendor_feeds(spark, data_dir), load_spec("next_close_network"), cutoff)
-    models = read_models(spark, data_dir, store_dir).where("well_formed")
+    models = read_models(spark, data_dir, store_dir)
     scored = score_histories(models, bars.where("phase is not null"), ["phase", "label", "close_px"])
     return (
         scored.withColumn("error", F.expr("prediction - label"))
@@ -91,6 +93,32 @@ def model_store_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     return catalog(store.save(read_landed(spark, data_dir, "saved_models")).read())
 
 
+def deploy_models_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deploy: tuple[str, ...] = (),
+    retire: tuple[str, ...] = (),
+) -> DataFrame:
+    """Put stored models into service by name, without training, and retire those that served the same team and stock.
+
+    The store is ``models`` in the output folder, which first takes in the landed models that it lacks. Without any
+    names, each team's newest model for each stock is deployed. ``deployment`` reports every outcome, also unknown names
+    and refused models, which stop no other request. Returns one row per stored model.
+    """
+    out = output_folder(spark, output_dir)
+    store = ModelStore(spark, f"{out}/models")
+    landed = read_landed(spark, data_dir, "saved_models", optional=store.exists())
+    store.save(landed.join(store.read(), "model_name", "left_anti") if store.exists() else landed)
+    if named := [(name, DEPLOY) for name in deploy] + [(name, RETIRE) for name in retire]:
+        requests = spark.createDataFrame(named, "model_name string, request string")
+    else:
+        requests = newest_per_slot(store.read().where("symbol is not null")).withColumn("request", F.lit(DEPLOY))
+    report = apply_requests(store, requests, out)
+    stored = store.read().select("model_name", "serving")
+    return stored.join(report.drop("serving"), "model_name").select(*report.columns)
+
+
 def scoring_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON request that an outside model service expects from each stock's newest feature row."""
     newest = newest_vendor_features(*read_vendor_feeds(spark, data_dir))
@@ -126,7 +154,23 @@ def append_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def open_log(spark: SparkSession, out: str, data_dir: str | None = None) -> Table:
-    """The stored ``prediction_log``, created if it is absent, with any landed entries that it lacked."""
-    table = "prediction_log"
-    landed = read_landed(spark, data_dir, table, optional=True) if data_dir else no_rows(spark, table)
-    return Table(spark, f"{out}/{table}", DAY_KEY).append_new(landed, ["entry_id"], rising="entry_id")
+    """The stored ``prediction_log``, created if it is absent, with any landed entries that it lacked.
+
+    ``absorbed_log_files`` remembers the landed files, so that those older than every new one are not read again.
+    """
+    name = "prediction_log"
+    log, absorbed = Table(spark, f"{out}/{name}", DAY_KEY), Table(spark, f"{out}/absorbed_log_files")
+    if data_dir is None:
+        return log if log.exists() else log.append(no_rows(spark, name))
+    files, since = landed_files(spark, data_dir, name), None
+    if files is not None and absorbed.exists() and log.exists():
+        files = files.join(absorbed.read(), files.columns, "left_anti")
+        oldest = files.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+        if oldest is None:
+            return log
+        since = F.timestamp_micros(F.lit(oldest))
+    landed = read_landed(spark, data_dir, name, optional=True, modified_since=since)
+    log.append_new(landed, ["entry_id"], rising="entry_id")
+    if files is not None:
+        absorbed.append(files)
+    return log

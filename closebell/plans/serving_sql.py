@@ -123,3 +123,17 @@ SELECT {LOG}, count(*) FILTER (WHERE NOT added) AS days_before, count(*) FILTER
     last(predicted_action ORDER BY bar_date) AS last_action
 FROM merged GROUP BY ALL
 """
+
+DEPLOY_MODELS_JOB = f"""
+WITH {MODELS},
+    decided AS (
+        SELECT model_name, team, symbol, serving AS was_serving, first(model_name) OVER slot AS newest,
+            first(well_formed) OVER slot AS granted,
+            CASE WHEN granted THEN model_name = newest ELSE serving END AS serves
+        FROM models WINDOW slot AS (PARTITION BY lower(team), symbol ORDER BY trained_at DESC, model_name DESC))
+SELECT model_name, team, symbol, was_serving, serves AS serving,
+    CASE WHEN model_name = newest AND NOT granted THEN 'refused' WHEN serves = was_serving THEN 'unchanged'
+         WHEN serves THEN 'deployed' ELSE 'retired' END AS outcome,
+    CASE WHEN outcome = 'retired' THEN newest END AS replaced_by
+FROM decided
+"""

@@ -1,4 +1,7 @@
-"""Jobs and reports on the uploaded records of training runs. Of a run's uploads, the last one counts."""
+"""Jobs and reports on the uploaded records of training runs. Of a run's uploads, the last one counts.
+
+With ``runs_dir``, the output folder of this library's training jobs, their runs are read along with the landed ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ def sync_run_records(
     output_dir: str | None = None,
     upload_dirs: tuple[str, ...] = (),
     root: str = "/tracking",
+    runs_dir: str | None = None,
 ) -> DataFrame:
     """Gather uploaded run records into ``tracked_runs``, one per run, with artifact paths below the local root.
 
@@ -22,10 +26,7 @@ def sync_run_records(
     number of times; ``seen_uploads`` remembers which have been counted.
     """
     out = output_folder(spark, output_dir)
-    if upload_dirs:
-        uploads = read_batches(spark, "training_runs", list(upload_dirs))
-    else:
-        uploads = read_landed(spark, data_dir, "training_runs")
+    uploads = _uploads(spark, data_dir, runs_dir, upload_dirs)
     seen = Table(spark, f"{out}/seen_uploads", ["run_id", "upload_id"])
     seen.append_new(uploads.select(*seen.keys).distinct())
     tracked = Table(spark, f"{out}/tracked_runs", ["run_id"])
@@ -40,9 +41,11 @@ def sync_run_records(
     )
 
 
-def run_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_dir: str | None = None
+) -> DataFrame:
     """Keep one row per run in ``run_records``: its four parameters and the names of its model, log and report."""
-    latest = _latest(spark, data_dir, "team", "company", "config_file", "config_json", "started_at")
+    latest = _latest(spark, data_dir, runs_dir, "team", "company", "config_file", "config_json", "started_at")
     records = runs.with_run_names(runs.with_model_type(latest)).select(
         "run_id",
         "stock",
@@ -58,22 +61,34 @@ def run_records(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return Table(spark, f"{output_folder(spark, output_dir)}/run_records", ["run_id"]).upsert(records).read()
 
 
-def flatten_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flatten_run_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_dir: str | None = None
+) -> DataFrame:
     """Flatten nested training statistics into ``run_metrics``, one row per run, phase, output, metric and epoch."""
-    metrics = runs.epoch_values(_latest(spark, data_dir, "history")).where(F.col("output_name") != runs.COMBINED)
-    return Table(spark, f"{output_folder(spark, output_dir)}/run_metrics", ["run_id"]).upsert(metrics).read_last_write()
+    latest = _latest(spark, data_dir, runs_dir, "history")
+    metrics = runs.epoch_values(latest).where(F.col("output_name") != runs.COMBINED)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/run_metrics", ["run_id"])
+    return table.upsert(metrics, replaced=latest).read_last_write()
 
 
-def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curves(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Put each run's training and validation values side by side per epoch."""
-    return runs.side_by_side(runs.epoch_values(_latest(spark, data_dir, "history")))
+    return runs.side_by_side(runs.epoch_values(_latest(spark, data_dir, runs_dir, "history")))
 
 
-def best_run_per_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_run_per_stock(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Pick, for each team and stock, the finished run and epoch with the lowest validation loss."""
-    best = runs.best_runs(_latest(spark, data_dir, "team", "company", "run_status", "started_at", "history"))
+    best = runs.best_runs(_latest(spark, data_dir, runs_dir, "team", "company", "run_status", "started_at", "history"))
     return best.select("team", "company", "run_id", "runs", "best_epoch", "validation_loss", "test_loss")
 
 
-def _latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return runs.latest_uploads(read_landed(spark, data_dir, "training_runs"), *columns)
+def _latest(spark: SparkSession, data_dir: str, runs_dir: str | None, *columns: str) -> DataFrame:
+    return runs.latest_uploads(_uploads(spark, data_dir, runs_dir), *columns)
+
+
+def _uploads(spark: SparkSession, data_dir: str, runs_dir: str | None, upload_dirs: tuple[str, ...] = ()) -> DataFrame:
+    if upload_dirs:
+        uploads = read_batches(spark, "training_runs", list(upload_dirs))
+    else:
+        uploads = read_landed(spark, data_dir, "training_runs", optional=runs_dir is not None)
+    return uploads.union(read_landed(spark, runs_dir, "training_runs")) if runs_dir else uploads

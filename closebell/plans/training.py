@@ -1,7 +1,8 @@
 """Jobs that fit models, store them in ``models`` and record how well they did.
 
 Those that fit one model per stock also write ``runs`` (with a copy of the spec, also for failed fits), ``run_metrics``
-per phase and epoch, ``phase_metrics``, and ``skipped_symbols`` for stocks with too few rows.
+per phase and epoch, ``phase_metrics``, ``training_runs`` for the tracking jobs, and ``skipped_symbols`` for stocks with
+too few rows.
 """
 
 from datetime import date, datetime
@@ -10,11 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.learning import pooled, tuning
-from closebell.learning.examples import CUTOFF, SEED, phased_features
+from closebell.learning.examples import CUTOFF, SEED, as_stock_series, phased_features, stored_series
 from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore
-from closebell.learning.training_run import DEFAULT_TEAM, PREDICTION_COLUMNS, TrainingRun, phase_metrics, train_stocks
+from closebell.learning.training_run import (
+    BUCKETS,
+    DEFAULT_TEAM,
+    PREDICTION_COLUMNS,
+    TrainingRun,
+    phase_metrics,
+    train_series,
+)
+from closebell.operators import runs
 from closebell.operators.feeds import broker_days
+from closebell.operators.series import union_all
+from closebell.plans.file_imports import import_feature_files
+from closebell.plans.ingest import publish_features
+from closebell.plans.tracking import sync_run_records
 from closebell.session import cached, output_folder, run_together
 from closebell.sources.landed import read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, PRICES
@@ -31,15 +44,74 @@ def training_job(
     seed: int = SEED,
     started_at: datetime | None = None,
     deploy: bool = False,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Fit one model per stock, by default a neural next-close regressor, evaluate it, store it and record the run.
 
-    Returns the prediction for every example. ``started_at`` stamps the model names and defaults to the time of the
-    newest fetch, so a restart on the same data keeps the finished models and records no run twice.
+    Returns the prediction for every example. Each run has a stamp of its own in its model names, ``started_at`` or the
+    time of its first start, so it replaces no other run's model. The stocks are committed in ``buckets``, and a restart
+    with the same settings and data fits only those that are left. With ``deploy`` the new models take over from the
+    team's serving ones.
     """
-    run = TrainingRun(load_spec(spec), team, cutoff, seed, started_at, deploy)
-    directory = read_landed(spark, data_dir, "symbol_directory", optional=True)
-    return train_stocks(*read_vendor_feeds(spark, data_dir), directory, run, output_folder(spark, output_dir))
+    run = TrainingRun(load_spec(spec), team, cutoff, seed, started_at)
+    fits = train_series(_vendor_series(spark, data_dir, run), run, output_folder(spark, output_dir), deploy, buckets)
+    return fits.select("symbol", F.inline("predictions"))
+
+
+def train_from_stored_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_tables: tuple[str, ...] = (),
+    spec: str = "next_close_network",
+    team: str = DEFAULT_TEAM,
+    cutoff: date = CUTOFF,
+    seed: int = SEED,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Train from stored features, one model per published stock and per imported file, so rejected data plays no part.
+
+    ``feature_tables`` are the paths of ``features`` or ``imported_features`` tables. Without any, the feeds are
+    published and the feature files imported first. Returns the prediction for every example.
+    """
+    out, run = output_folder(spark, output_dir), TrainingRun(load_spec(spec), team, cutoff, seed)
+    if not feature_tables:
+        run_together(
+            spark, lambda: publish_features(spark, data_dir, out), lambda: import_feature_files(spark, data_dir, out)
+        )
+    paths = feature_tables or (f"{out}/features", f"{out}/imported_features")
+    bars = union_all(stored_series(Table(spark, path).read(), run.spec, cutoff, seed) for path in paths)
+    return train_series(bars, run, out, buckets=buckets).selectExpr(
+        "split(series, ':', 2)[0] as source", "split(series, ':', 2)[1] as series_key", "inline(predictions)"
+    )
+
+
+def track_training_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spec: str = "next_close_network",
+    team: str = DEFAULT_TEAM,
+    cutoff: date = CUTOFF,
+    seeds: tuple[int, ...] = (SEED, 7),
+) -> DataFrame:
+    """Train once per seed, sync these runs and the uploaded ones into ``tracked_runs``, and mark each stock's best.
+
+    Returns one row per stock and seed, with its loss curves and how it stands among the team's runs for that company.
+    """
+    out = output_folder(spark, output_dir)
+    trials = [TrainingRun(load_spec(spec), team, cutoff, seed) for seed in dict.fromkeys(seeds)]
+    fits = union_all(train_series(_vendor_series(spark, data_dir, run), run, out) for run in trials)
+    sync_run_records(spark, data_dir, out, runs_dir=out)
+    tracked = Table(spark, f"{out}/tracked_runs").read().where(F.lower("team") == F.lower(F.lit(team)))
+    winners = runs.best_runs(tracked).selectExpr("company", "runs", "run_id as best_run_id")
+    own = runs.with_losses(tracked).join(fits.select("run_id", "symbol", "seed", "model_name"), "run_id")
+    return own.join(winners, "company", "left").selectExpr(
+        *("symbol", "int(seed) as seed", "company", "run_id", "model_name", "run_status"),
+        *("training_losses as training_curve", "validation_losses as validation_curve"),
+        *("best_epoch", "validation_loss"),
+        *("coalesce(runs, 0) as runs", "run_id <=> best_run_id as is_best"),
+    )
 
 
 def train_linear_per_symbol(
@@ -118,6 +190,11 @@ def retrain_on_error_threshold(
     )
 
 
+def _vendor_series(spark: SparkSession, data_dir: str, run: TrainingRun) -> DataFrame:
+    bars = phased_features(*read_vendor_feeds(spark, data_dir), run.spec, run.cutoff, run.seed)
+    return as_stock_series(bars, read_landed(spark, data_dir, "symbol_directory", optional=True), "vendor")
+
+
 def _store_pooled(name: str, model: dict, predictions: DataFrame, metrics: DataFrame, out: str) -> DataFrame:
     spark = predictions.sparkSession
     stored, *_ = run_together(

@@ -1,14 +1,29 @@
 """The end-to-end runs and the logs and reports they keep, across reruns and restarts."""
 
 import hashlib
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebell.plans import daily, monitoring, serving, trading, training
+from closebell.sources.commits import live_commits
 from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
-from tests.rows import broker_bar, close_plus, day, fetch, instant, land, log_entry, response, stored, values
+from tests.rows import (
+    arrow_table,
+    broker_bar,
+    close_plus,
+    day,
+    fetch,
+    instant,
+    land,
+    log_entry,
+    response,
+    stored,
+    values,
+)
 
 
 @pytest.fixture
@@ -79,24 +94,76 @@ def test_the_whole_evening_survives_a_stop_at_every_stage(spark, evening, out, m
         (2, 1, "A", "buy", 1.0),
     ]
     assert_evening_is_recorded(spark, out)
+    assert values(daily.daily_production_job(spark, evening, out, run_at=instant(1)), "appended") == [True, True]
+    recorded = values(stored(spark, out, "manifest").where("kind = 'file'"), "entry_path")
+    for table in ("features", "newest_features", "scores", "prediction_log", "reports"):
+        for commit in live_commits(spark, f"{out}/{table}"):
+            for file in Path(commit.removeprefix("file:")).glob("part-*"):
+                assert recorded.count(str(file.relative_to(out))) == 1
+
+
+def test_log_files_that_were_absorbed_are_not_read_again(spark, tmp_path, out):
+    folder = tmp_path / "prediction_log.parquet"
+    folder.mkdir()
+
+    def land_file(name: str, entry_id: int, modified: int) -> None:
+        pq.write_table(arrow_table("prediction_log", [log_entry(entry_id, 0)]), folder / name)
+        os.utime(folder / name, (modified, modified))
+
+    land_file("first", 1, 2_000)
+    serving.open_log(spark, out, str(tmp_path))
+    # With the same name, size and time, only a second read could notice the other entry.
+    land_file("first", 7, 2_000)
+    land_file("second", 2, 3_000)
+    assert values(serving.open_log(spark, out, str(tmp_path)).read(), "entry_id") == [1, 2]
+    land_file("first", 1, 2_000)
+    land_file("held up", 3, 1_000)
+    assert values(serving.open_log(spark, out, str(tmp_path)).read(), "entry_id") == [1, 2, 3]
 
 
 def test_a_cold_start_predicts_at_once_and_reports_from_its_second_run(spark, tmp_path, out):
     closes = [100.0 + number for number in range(61)]
     others = fetch("YOUNG", [5.0, 6.0]) + fetch("ZERO", [5.0, 0.0])
     first = daily.cold_start_job(
-        spark, land(tmp_path / "1", vendor_bars=fetch("A", closes[:60], first=-58) + others), out
+        spark, land(tmp_path / "1", vendor_bars=fetch("A", closes[:60], first=-58) + others), out, "next_close_ridge"
     )
     assert values(first, "symbol", "status") == [("A", "predicted"), ("YOUNG", "no_model"), ("ZERO", "rejected")]
     assert stored(spark, out, "reports").isEmpty()
 
-    second = daily.cold_start_job(spark, land(tmp_path / "2", vendor_bars=fetch("A", closes, 101, first=-58)), out)
+    next_day = land(tmp_path / "2", vendor_bars=fetch("A", closes, 101, first=-58))
+    second = daily.cold_start_job(spark, next_day, out, "next_close_ridge")
     before, after = first.where("symbol = 'A'").first(), second.first()
     assert before.prediction == pytest.approx(160, abs=0.5)
     assert (after.status, after.model_name, after.pairs) == ("reported", before.model_name, 1)
     assert after.mae == pytest.approx(abs(before.prediction - 160))
 
 
+def test_a_cold_start_trains_the_network_and_only_for_accepted_stocks(spark, tmp_path, out):
+    closes = [100.0 + number for number in range(50)]
+    bars = fetch("A", closes, first=-50) + fetch("ZERO", [*closes, 0.0], first=-50)
+    result = daily.cold_start_job(spark, land(tmp_path / "data", vendor_bars=bars), out)
+    assert values(result, "symbol", "status") == [("A", "predicted"), ("ZERO", "rejected")]
+    (model,) = stored(spark, out, "models").selectExpr("symbol", "serving", "size(layers)").collect()
+    assert model == ("A", True, 4)
+
+
+def test_pooled_actions_become_orders_beside_a_stocks_own_model(spark, tmp_path, out):
+    data_dir = land(
+        tmp_path / "data",
+        vendor_bars=[bar | {"open_px": 9.0} for bar in fetch("A", [10.0] * 45, first=-40)],
+        saved_models=[close_plus("trained_model_A", "A", 5.0)],
+        broker_bars=[broker_bar("A", 4)],
+        broker_accounts=[
+            {"account_id": 1, "team": "red", "prediction_type": "regression", "cash": 20.0},
+            {"account_id": 2, "team": daily.ACTION_TEAM, "prediction_type": "classification", "cash": 30.0},
+        ],
+    )
+    daily.pooled_forecast_job(spark, data_dir, out)
+    orders = daily.feeds_to_orders_job(spark, data_dir, out)
+    assert values(orders, "account_id", "side", "qty") == [(1, "buy", 2.0), (2, "buy", 3.0)]
+    assert stored(spark, out, "prediction_log").where("isnull(prediction) = isnull(predicted_action)").isEmpty()
+
+
 def test_pooled_forecasts_are_those_that_training_gives_the_same_bars_later(spark, tmp_path, out):
     def history(days: int) -> list[dict]:
         closes = [10.0 + number % 3 for number in range(days)]
@@ -106,7 +173,8 @@ def test_pooled_forecasts_are_those_that_training_gives_the_same_bars_later(spar
     today, tomorrow = land(tmp_path / "1", vendor_bars=history(45)), land(tmp_path / "2", vendor_bars=history(46))
     daily.pooled_forecast_job(spark, today, out)
     forecasts = daily.pooled_forecast_job(spark, today, out).drop("close_px")
-    assert values(stored(spark, out, "prediction_log"), "symbol", "bar_date") == [("A", day(4)), ("YOUNG", day(4))]
+    logged = values(stored(spark, out, "prediction_log"), "team", "symbol", "bar_date")
+    assert logged == [(team, symbol, day(4)) for team in (daily.ACTION_TEAM, "red") for symbol in ("A", "YOUNG")]
     assert spark.read.parquet(f"{out}/models").count() == 2
 
     prices, actions = training.train_linear_pooled(spark, tomorrow), training.train_action_classifier(spark, tomorrow)
@@ -114,6 +182,22 @@ def test_pooled_forecasts_are_those_that_training_gives_the_same_bars_later(spar
     assert_same_rows(forecasts, expected.select(*forecasts.columns))
 
 
+def test_a_body_counts_if_it_is_exactly_one_json_object(spark, tmp_path):
+    # The bodies, the broken ones too, are made up for the test.
+    statuses = {
+        '{"Schluss_predictions": 5, "meta": {"x":1,"x":2}}': "number",
+        '{"Schluss_predictions": 5, "end of text": [1]}': "number",
+        '{"Schluss_predictions": 5},"end of text"] junk': "bad_body",
+        '{"Schluss_predictions": 5},{"end of text":""}] junk': "bad_body",
+        '{"Schluss_predictions": 5}]': "bad_body",
+        '{"Schluss_predictions": 5, "meta": {"x": NaN}}': "bad_body",
+        '{"Schluss_predictions": 5, "meta": [1,]}': "bad_body",
+    }
+    data_dir = land(tmp_path, model_responses=[response(number, 0, body) for number, body in enumerate(statuses)])
+    found = values(serving.attach_model_responses(spark, data_dir), "response_id", "status")
+    assert found == list(enumerate(statuses.values()))
+
+
 def test_responses_fill_only_free_days_and_only_once(spark, tmp_path, out):
     # The answers, the broken one too, are made up for the test.
     answers = [

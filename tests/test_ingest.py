@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +27,16 @@ def test_a_rejected_stock_keeps_its_earlier_copy(spark, tmp_path, out):
     assert ingest.publish_vendor_features(spark, tuesday, out, enforce_bounds=False).count() == 4
 
 
+def test_the_second_day_writes_only_the_refetched_stock_and_returns_them_all(spark, tmp_path, out):
+    monday = fetch("A", [1.0, 2.0]) + fetch("B", [5.0])
+    ingest.publish_vendor_features(spark, land(tmp_path / "monday", vendor_bars=monday), out)
+    tuesday = land(tmp_path / "tuesday", vendor_bars=monday + fetch("B", [5.5, 6.0], 101))
+    for _ in range(2):
+        assert values(ingest.publish_vendor_features(spark, tuesday, out), "close_px") == [1.0, 2.0, 5.5, 6.0]
+    _, second = sorted(Path(out, "features").iterdir())
+    assert values(spark.read.parquet(str(second)), "symbol") == ["B", "B"]
+
+
 def test_training_files_are_one_sorted_german_csv_per_stock(spark, awkward_dir, out):
     result = ingest.extract_training_history(spark, awkward_dir, out).drop("warned")
     assert_same_rows(read_feature_files(spark, f"{out}/training_files", dict(result.dtypes)), result)

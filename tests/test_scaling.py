@@ -1,6 +1,7 @@
 """Properties of the plans that matter only on large or skewed data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -8,10 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from closebell.cli import jobs
+from closebell.learning.scoring import score_bars
+from closebell.learning.store import read_models
 from closebell.operators import feeds
+from closebell.operators.features import newest_vendor_features
 from closebell.operators.skew import fan_out, lookup, split_into_lanes, with_places
-from closebell.plans import monitoring, trading
-from closebell.sources.landed import read_landed
+from closebell.plans import monitoring, serving, trading
+from closebell.sources.landed import read_landed, read_vendor_feeds
+from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.rows import day
 
@@ -39,15 +44,49 @@ def skewed(spark, rows: int):
     return spark.range(rows, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) as key")
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_plan_pairs_all_rows_forces_a_broadcast_or_runs_python_per_row(spark, sample_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(jobs()[name](spark, sample_dir))
+def assert_scalable(plan: str) -> None:
     assert not re.search("Cartesian|Broadcast|BatchEvalPython|rangepartitioning", plan)
     for gathered in re.findall(r"Exchange SinglePartition.*\n.*", plan):
         assert "partial_" in gathered
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_plan_pairs_all_rows_forces_a_broadcast_or_runs_python_per_row(spark, sample_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_scalable(plan_of(jobs()[name](spark, sample_dir)))
+
+
+def test_nor_does_any_frame_that_a_job_commits(spark, awkward_dir, monkeypatch):
+    commit = Table._commit
+
+    def checked(table, rows, kind):
+        assert_scalable(rows._jdf.queryExecution().executedPlan().toString())
+        return commit(table, rows, kind)
+
+    monkeypatch.setattr(Table, "_commit", checked)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(6) as pool:
+        list(
+            pool.map(lambda job: job(spark, awkward_dir), (job for name, job in jobs().items() if name not in REPORTS))
+        )
+
+
+def test_readings_are_restricted_to_the_newest_bars_before_they_are_aggregated(spark, sample_dir):
+    plan = plan_of(serving.scoring_payloads(spark, sample_dir))
+    assert plan.index("partial_max_by(reading") < plan.index("LeftSemi") < plan.index("vendor_indicators")
+
+
+@pytest.mark.parametrize("job", [serving.score_full_history, serving.evaluate_saved_models])
+def test_weights_are_scanned_once(spark, sample_dir, job):
+    assert len(re.findall("ReadSchema: .*layers:", plan_of(job(spark, sample_dir)))) == 1
+
+
+def test_bars_may_be_broadcast_to_the_weights_but_never_the_weights(spark, sample_dir):
+    models, bars = read_models(spark, sample_dir), newest_vendor_features(*read_vendor_feeds(spark, sample_dir))
+    assert re.findall(
+        r"BroadcastHashJoin .*, (\w+), (Build\w+)", plan_of(score_bars(models, bars))
+    )[0] == ("LeftOuter", "BuildRight")
+
+
 def test_scans_read_only_the_columns_and_days_they_need(spark, sample_dir):
     columns = re.search(r"ReadSchema: struct<(.*)>", plan_of(monitoring.error_tails(spark, sample_dir))).group(1)
     assert re.findall(r"(\w+):", columns) == [

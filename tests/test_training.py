@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closebell.learning import pooled, training_run
+from closebell.learning import pooled
 from closebell.learning.examples import CUTOFF, phased_features
 from closebell.learning.scoring import ALL_FEATURES, is_well_formed, score_histories
 from closebell.learning.spec import DATE_PARTS, load_spec
@@ -89,9 +89,13 @@ def test_networks_learn_and_are_stored_with_their_runs(spark, sample_dir, out):
 
     metrics = stored(spark, out, "run_metrics").where("output_name = 'combined'").toArrow().to_pandas()
     assert set(metrics["phase"]) == {"training", "validation", "test"}
-    for _, curve in metrics[metrics["phase"] == "validation"].groupby("run_id"):
+    for run in runs:
+        curve = metrics[(metrics["phase"] == "validation") & (metrics["run_id"] == run.run_id)]
         losses = curve.sort_values("epoch")["metric_value"].to_numpy()
         assert len(losses) == min(100, losses.argmin() + 6)
+        assert run.kept_epoch == losses.argmin()
+        validation = rows[(rows["phase"] == "validation") & (rows["symbol"] == run.symbol)]
+        assert rmse(validation) ** 2 == pytest.approx(losses.min(), rel=1e-9)
 
 
 def test_test_and_holdout_rows_do_not_shape_a_network(spark, tmp_path):
@@ -104,13 +108,12 @@ def test_test_and_holdout_rows_do_not_shape_a_network(spark, tmp_path):
     assert_same_rows(*fits)
 
 
-def test_failed_and_skipped_stocks_are_recorded_and_a_restart_keeps_the_rest(spark, tmp_path, out, monkeypatch):
+def test_failed_and_skipped_stocks_are_recorded_and_a_restart_keeps_the_rest(spark, tmp_path, out):
     rising = [float(number) for number in range(1, 41)]
     bars = [bar for symbol in "ABCD" for bar in fetch(symbol, rising, first=-40)]
     bars += fetch("OVERFLOW", [close * 1e306 for close in rising], first=-40)
     bars += fetch("SHORT", rising[:30], first=-40) + fetch("ONE", [1.0])
     data_dir = land(tmp_path / "data", vendor_bars=bars)
-    monkeypatch.setattr(training_run, "STOCKS_PER_COMMIT", 4)
 
     first = training.training_job(spark, data_dir, out)
     assert_same_rows(training.training_job(spark, data_dir, out), first)
