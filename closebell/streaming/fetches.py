@@ -1,5 +1,6 @@
 """Gating, publishing and scoring of the vendor's fetches as they land. A fetch must land whole within one batch."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closebell.learning.scoring import score_bars
 from closebell.learning.store import deployed, read_models
 from closebell.operators.features import filled_features
-from closebell.operators.feeds import VENDOR_DAY, vendor_days
+from closebell.operators.feeds import VENDOR_DAY, readings_for, vendor_days
 from closebell.operators.gate import fetch_verdicts
 from closebell.operators.series import latest_rows
 from closebell.session import cached, output_folder
@@ -32,16 +33,24 @@ def stream_gated_publish(
 def start_gated_publish(vendor_bars: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Keep each stock's newest accepted fetch in ``published_bars``.
 
-    ``fetch_verdicts`` lists every fetch, a rejected one with its reason. It also keeps a fetch that was held up from
-    replacing a newer one.
+    ``fetch_verdicts`` lists the fetches of every batch, a rejected one with its reason. ``published_fetches`` has one
+    row per stock, which keeps a fetch that was held up from replacing a newer one.
     """
     spark = vendor_bars.sparkSession
-    published, verdicts = _published_table(spark, out), Table(spark, f"{out}/fetch_verdicts", FETCH_KEY)
+    published, verdicts = _published_table(spark, out), Table(spark, f"{out}/fetch_verdicts")
+    winners = Table(spark, f"{out}/published_fetches", ["symbol"], bucket_by=["symbol"])
+    winners.declare(vendor_bars.select(*FETCH_KEY))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        verdicts.append_new(fetch_verdicts(batch).select(*FETCH_KEY, "bar_date", "accepted", "reason"))
-        winners = verdicts.read().where("accepted").groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
-        bars = vendor_days(batch.join(winners, list(FETCH_KEY), "left_semi"))
+        with cached(fetch_verdicts(batch).select(*FETCH_KEY, "bar_date", "accepted", "reason")) as judged:
+            verdicts.append_batch(judged, batch_id)
+            newest = judged.where("accepted").groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+            if winners.exists():
+                known = winners.read_matching(newest).withColumnRenamed("fetched_at", "published_at")
+                newest = newest.join(known, "symbol", "left").where("(fetched_at < published_at) is not true")
+            # The winners come first, so a repeated batch finds its own fetches there and publishes them again.
+            winners.upsert(newest.select(*FETCH_KEY))
+        bars = vendor_days(batch.join(winners.read_last_write(), list(FETCH_KEY), "left_semi"))
         published.upsert(bars.select(*BAR_KEY, *BAR_VALUES, "fetched_at"))
 
     return start(vendor_bars.writeStream.foreachBatch(publish), f"{out}/checkpoints/published_bars", every)
@@ -67,7 +76,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append forecasts and their inputs to ``streamed_log``. Per model and day, the earliest accepted fetch stays.
 
-    Indicator readings and models are read anew for each batch, so a running stream sees those that came since.
+    Indicator readings and models are read anew for each batch, so a running stream sees those that came since, but
+    only for the batch's stocks and days.
     """
     spark = vendor_bars.sparkSession
     log = _log_table(spark, out)
@@ -76,12 +86,17 @@ def start_scoring(
         accepted = fetch_verdicts(batch).where("accepted")
         bars = accepted.withColumn("earliness", -F.unix_micros("fetched_at"))
         with cached(latest_rows(bars, VENDOR_DAY, ["earliness"])) as firsts:
-            # Counting also tells Spark the batch's true size, so a small one meets the readings without a shuffle.
-            if not firsts.count() and log.exists():
+            # This also tells Spark the batch's true size, so a small one meets the other tables without a shuffle.
+            days = firsts.agg(F.collect_set("day_text")).first()[0]
+            if not days and log.exists():
                 return
-            readings = read_landed(spark, data_dir, "vendor_indicators").join(firsts, VENDOR_DAY, "left_semi")
-            scored = score_bars(deployed(read_models(spark, data_dir, store_dir)), filled_features(firsts, readings))
-            log.append_new(scored.select("model_name", "team", *BAR_KEY, "fetched_at", *BAR_FEATURES, "prediction"))
+            readings = read_landed(spark, data_dir, "vendor_indicators").where(F.col("day_text").isin(days))
+            models = deployed(read_models(spark, data_dir, store_dir, stocks=firsts))
+            scored = score_bars(models, filled_features(firsts, readings_for(firsts, readings)))
+            if log.exists():
+                logged = log.read().where(F.col("bar_date").isin([date.fromisoformat(day) for day in days]))
+                scored = scored.join(logged, log.keys, "left_anti")
+            log.append(scored.select("model_name", "team", *BAR_KEY, "fetched_at", *BAR_FEATURES, "prediction"))
 
     return start(vendor_bars.writeStream.foreachBatch(score), f"{out}/checkpoints/streamed_log", every)
 

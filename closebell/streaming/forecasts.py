@@ -31,12 +31,12 @@ def start_monitor(log_entries: DataFrame, out: str, every: str | None = None) ->
     A late day or a rerun changes the pairs around it, however old they are, so running sums cannot be corrected. The
     two values that matter are kept in ``monitored_entries``, and the touched logs are computed again from there.
     """
-    spark = log_entries.sparkSession
-    entries, reports = Table(spark, f"{out}/monitored_entries", ["entry_id"]), _report_table(spark, out)
+    spark, arrivals = log_entries.sparkSession, log_entries.select("entry_id", *DAY_KEY, "close_px", "prediction")
+    entries = Table(spark, f"{out}/monitored_entries", bucket_by=LOG_KEY).declare(arrivals)
+    reports = _report_table(spark, out)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        entries.append_new(batch, rising="entry_id")
-        touched = entries.read().join(batch.select(*LOG_KEY).distinct(), list(LOG_KEY), "left_semi")
+        touched = entries.append_batch(batch, batch_id).read_matching(batch)
         logs = with_previous_forecast(logged_days(touched, ["close_px", "prediction"])).groupBy(*LOG_KEY)
         summary = logs.agg(
             F.count("*").alias("days"),
@@ -46,7 +46,6 @@ def start_monitor(log_entries: DataFrame, out: str, every: str | None = None) ->
         )
         reports.upsert(summary.where("days >= 2").drop("days"))
 
-    arrivals = log_entries.select("entry_id", *DAY_KEY, "close_px", "prediction")
     return start(arrivals.writeStream.foreachBatch(refresh), f"{out}/checkpoints/live_reports", every)
 
 

@@ -16,7 +16,6 @@ from closebell.functions.numbers import finite
 from closebell.operators.features import recommendation
 from closebell.operators.indicators import AVERAGE_PERIOD, RSI_PERIOD
 from closebell.operators.recurrences import Recurrences
-from closebell.operators.series import latest_rows
 from closebell.session import cached, output_folder
 from closebell.sources.schemas import INDICATORS
 from closebell.sources.tables import Table
@@ -65,8 +64,7 @@ def start_indicators(broker_bars: DataFrame, out: str, every: str | None = None)
     table = _table(broker_bars.sparkSession, out)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The copy of an on-time delivery comes out as late; the on-time row stands for both.
-        distinct = latest_rows(batch, ["symbol", "bar_micros", "received_micros"], ["on_time"]).select(
+        rows = batch.select(
             "symbol",
             F.timestamp_micros("bar_micros").alias("bar_ts"),
             F.timestamp_micros("received_micros").alias("received_at"),
@@ -78,8 +76,15 @@ def start_indicators(broker_bars: DataFrame, out: str, every: str | None = None)
             "rsi",
             F.when(F.col("on_time"), recommendation()).alias("recommendation"),
         )
-        with cached(distinct):
-            table.append_new(distinct, rising="received_at")
+        with cached(rows):
+            # An on-time bar is new by definition. Copies of a delivery come out as late, so only those are checked.
+            late_since = rows.agg(F.unix_micros(F.min(F.when(F.col("late"), F.col("received_at"))))).first()[0]
+            if late_since is not None:
+                on_time = rows.where("not late")
+                known = on_time.union(table.read()) if table.exists() else on_time
+                known = known.where(F.col("received_at") >= F.timestamp_micros(F.lit(late_since)))
+                rows = on_time.union(rows.where("late").distinct().join(known, list(DELIVERY_KEY), "left_anti"))
+            table.append_batch(rows, batch_id)
 
     return start(updates.writeStream.foreachBatch(store), f"{out}/checkpoints/live_indicators", every)
 
