@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text
 from closebell.llm.cgk import KeyScheme, symbols_of
-from closebell.llm.frames import materialize, other_columns, text_or_empty, with_fields
+from closebell.llm.frames import other_columns, text_or_empty, with_fields
+from closebell.session import materialize
 
 MATCHES = "array<struct<item_id:bigint,edits:int,start_word:int,end_word:int>>"
 ARROW_MATCHES = pa.list_(
@@ -216,7 +217,8 @@ def _collisions(
     samplings, windows = np.nonzero(_passes(sieve, keys))
     low, high = (np.searchsorted(item_keys, keys[samplings, windows], side) for side in ("left", "right"))
     entries = np.arange((high - low).sum()) + np.repeat(low - offsets_of(high - low)[:-1], high - low)
-    windows, met = np.divmod(np.unique(np.repeat(windows, high - low) * len(stretches) + owners[entries]), len(stretches))
+    pairs = np.unique(np.repeat(windows, high - low) * len(stretches) + owners[entries])
+    windows, met = np.divmod(pairs, len(stretches))
     return zip(windows.tolist(), *stretches[met].T.tolist())
 
 

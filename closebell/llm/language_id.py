@@ -1,6 +1,5 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import offsets_of, per_text, slices, struct_of
+from closebell.llm.batches import offsets_of, per_slice, per_text, slices, struct_of
 from closebell.llm.frames import text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -44,17 +43,17 @@ def fit_language_model(
         raise ValueError(f"More than {most} values of {label} do not fit a model with hash_bits={hash_bits}.")
     languages = sorted(sizes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in pc.unique(batch["label"]).to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["label"], language))
-                counts = np.zeros((1 << hash_bits) + 1, np.int64)
-                for part in slices(texts, SLICE_BYTES):
-                    counts += np.bincount(_buckets(texts[part], order, hash_bits)[0].ravel(), minlength=len(counts))
-                seen = np.flatnonzero(counts[:-1])
-                yield pa.record_batch({"cell": (languages.index(language) << hash_bits) + seen, "n": counts[seen]})
-
-    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    def count_language(rows: pa.RecordBatch, language: str) -> pa.RecordBatch:
+        texts, counts = rows["text"].filter(pc.equal(rows["label"], language)), np.zeros((1 << hash_bits) + 1, np.int64)
+        for part in slices(texts, SLICE_BYTES):
+            counts += np.bincount(_buckets(texts[part], order, hash_bits)[0].ravel(), minlength=len(counts))
+        seen = np.flatnonzero(counts[:-1])
+        return pa.record_batch({"cell": (languages.index(language) << hash_bits) + seen, "n": counts[seen]})
+
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.concat_batches([count_language(rows, language) for language in pc.unique(rows["label"]).to_pylist()])
+
+    cells = per_slice(labelled, "cell long, n long", count).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << hash_bits), np.float32)
     counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     # A bucket that no language has seen is no evidence. Smoothing it would favour the language with the least text.

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_slice, per_text, raw_bytes
 from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
-from closebell.llm.frames import materialize, other_columns, salted_lookup, text_or_empty
+from closebell.llm.frames import other_columns, salted_lookup, text_or_empty
 from closebell.llm.unigrams import tokens_of
-from closebell.session import task_count
+from closebell.session import materialize, task_count
 
 LOT_BYTES = 4 << 20
 MAX_BROADCAST_BYTES = 256 << 20
@@ -86,8 +86,8 @@ def fit_ngram_model(
             keys, index = np.unique(np.append(keys, _unpacked(batch["keys"], "<u4")), return_inverse=True)
             counts = np.bincount(index, np.append(counts, _unpacked(batch["counts"], "<u4")))
         bits, alone = build_filter(keys, counts, bits_per_entry), counts[keys & 1 == 1]
-        row = {"block": block[0].as_py(), "bits": bits, "size": len(bits), "tokens": int(alone.sum()), "words": len(alone)}
-        yield pa.RecordBatch.from_pylist([row])
+        totals = {"size": len(bits), "tokens": int(alone.sum()), "words": len(alone)}
+        yield pa.RecordBatch.from_pylist([{"block": block[0].as_py(), "bits": bits, **totals}])
 
     counted = per_slice(texts, "block long, keys binary, counts binary", count)
     grouped = counted.repartition(task_count(training.sparkSession), "block").groupBy("block")
@@ -150,7 +150,8 @@ def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
     scores = lots.withColumn("digest", F.sha2("text", 256)).groupBy("lot").cogroup(answers.groupBy("lot"))
     scores = scores.applyInArrow(score, "digest string, score double")
     row = F.struct(*other_columns(docs, "score"))
-    rows = docs.select(row.alias("row"), F.sha2(text_or_empty(), 256).alias("digest"), F.xxhash64("doc_id").alias("draw"))
+    digest = F.sha2(text_or_empty(), 256)
+    rows = docs.select(row.alias("row"), digest.alias("digest"), F.xxhash64("doc_id").alias("draw"))
     return salted_lookup(rows, scores, ["digest"], ["draw"]).select("row.*", "score")
 
 

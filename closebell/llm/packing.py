@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import materialize, other_columns
-from closebell.session import task_count
+from closebell.llm.frames import other_columns
+from closebell.session import materialize, task_count
 
 PLACEMENT = ("sequence_id", "offset", "partition_id", "partition_sequences", "lower_bound")
 STAIRCASES = 32

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import ONLY_MARKS, WITHOUT_MARKS, Words, ngram_hashes, per_text, slices, struct_of
-from closebell.llm.frames import bounded_sample, materialize, text_or_empty, with_fields
-from closebell.session import task_count
+from closebell.llm.frames import bounded_sample, text_or_empty, with_fields
+from closebell.session import materialize, task_count
 
 CLASSES = 32
 

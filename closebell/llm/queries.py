@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from closebell.llm import urls
 from closebell.llm.decontamination import with_contamination
-from closebell.llm.frames import materialize
 from closebell.llm.language_id import fit_language_model, with_language
 from closebell.llm.ngram_model import fit_ngram_model, with_ngram_score
 from closebell.llm.packing import pack_pieces
@@ -15,7 +14,7 @@ from closebell.llm.sharding import document_size, with_shards, write_shards
 from closebell.llm.simhash import near_duplicates
 from closebell.llm.tokens import token_pieces, tokenizer_file
 from closebell.llm.unigrams import BASELINE, unigram_baseline
-from closebell.session import output_folder
+from closebell.session import materialize, output_folder
 
 ROW_GROUP_BYTES = 128 << 20
 SHARDS = 24

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from closebell.llm.frames import constants, let, materialize, other_columns, with_fields
-from closebell.session import task_count
+from closebell.llm.frames import constants, let, other_columns, with_fields
+from closebell.session import materialize, task_count
 
 ROW_OVERHEAD = 8
 MAX_SHARDS = 1 << 20

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from closebell.llm.batches import per_text
 from closebell.llm.components import connected_components, spanning_stars
-from closebell.llm.frames import constants, materialize, salted_lookup
+from closebell.llm.frames import constants, salted_lookup
 from closebell.operators.skew import lookup
-from closebell.session import task_count
+from closebell.session import materialize, task_count
 
 BITS = 64
 SEED = 42

@@ -1,7 +1,6 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -12,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from closebell.llm.batches import Words, binary_array, offsets_of, raw_bytes, slices
+from closebell.llm.batches import Words, binary_array, offsets_of, per_slice, raw_bytes
 from closebell.llm.frames import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 4 << 20
 REMEMBERED_BYTES = 96 << 20
 # Texts on which a tokenizer shows whether it looks beyond a word.
 SPACING_PROBES = ("one two", " One,  two.\n\nthree\t4 \r\n")
@@ -39,16 +37,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2_048,
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
     kept = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(rows: pa.RecordBatch) -> pa.RecordBatch:
         if "encoder" not in kept.value:
             kept.value["encoder"] = Encoder(kept.value["definition"])
-        for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                ids, offsets = kept.value["encoder"].encode(batch["text"][part])
-                yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
+        ids, offsets = kept.value["encoder"].encode(rows["text"])
+        return _cut(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    return per_slice(texts, "doc_id long, piece int, start long, length long, ids binary", tokenize)
 
 
 class Encoder:

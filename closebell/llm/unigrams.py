@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import LOWER_CASE, Words, offsets_of, per_slice, per_text, struct_of
-from closebell.llm.frames import materialize, other_columns, text_or_empty
+from closebell.llm.frames import other_columns, text_or_empty
+from closebell.session import materialize
 
 BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
 COMMON_WORD_BYTES = 32

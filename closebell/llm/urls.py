@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import WITHOUT_MARKS, Words
-from closebell.llm.frames import ascii_lower, materialize, other_columns, salted_lookup, with_fields
+from closebell.llm.frames import ascii_lower, other_columns, salted_lookup, with_fields
 from closebell.llm.unigrams import count_words
+from closebell.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # Words that mark a host as adult content, gambling, drug spam, advertising or abuse.
@@ -102,7 +103,7 @@ def with_url_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     rows = rows.withColumn("shape", F.md5(F.to_json("names")))
     # URLs that differ only in numbers and punctuation have one shape, and are segmented once.
     shapes = rows.select("shape", "names").distinct()
-    fields = shapes.select("shape", F.posexplode(F.array(*(f"names.{field}" for field in FIELDS))).alias("field", "all"))
+    fields = shapes.select("shape", F.posexplode(F.array("names.host", "names.path")).alias("field", "all"))
     uses = materialize(fields.select("shape", "field", F.posexplode("all").alias("place", "name")))
     uses = salted_lookup(uses, materialize(segment_names(uses, lexicon)), ["name"], ["shape"])
 

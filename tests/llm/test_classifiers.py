@@ -84,7 +84,9 @@ def test_language_posteriors_equal_naive_bayes_without_hashing(spark):
     for row in rows_of(with_language(documents(spark, ["b", "cb", "öb", "ab", "zzz"]), model)):
         known = [gram for gram in grams(row["text"]) if gram in seen]
         joint = {
-            lang: prior * math.prod((counts[lang][gram] + 0.1) / (counts[lang].total() + 0.1 * len(seen)) for gram in known)
+            lang: prior * math.prod(
+                (counts[lang][gram] + 0.1) / (counts[lang].total() + 0.1 * len(seen)) for gram in known
+            )
             for lang, prior in [("aa", 2 / 3), ("oo", 1 / 3)]
         }
         assert row["lang_pred"] == max(joint, key=joint.get)

@@ -25,8 +25,12 @@ def assert_exact_baseline(rows: list[dict], texts: list, training: list) -> None
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total()
     for row, own in zip(rows, map(tokens, texts), strict=True):
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(t in counts for t in own), total)
-        assert row["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        assert (
+            row["n_tokens"], row["n_known"], row["train_tokens"]
+        ) == (len(own), sum(t in counts for t in own), total)
+        assert row["base_score"] == pytest.approx(
+            sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)
+        )
 
 
 def test_the_sample_has_its_exact_baseline_and_the_model_beats_it_on_held_out_texts(spark, sample_dir):

@@ -33,7 +33,9 @@ def test_the_sample_comes_back_from_24_balanced_shards_with_copies_together(spar
 
 
 def test_a_grid_is_cut_into_quadrants_along_the_widest_dimension(spark):
-    grid = spark.range(256).selectExpr("id as doc_id", "lpad(id, 12) as text", "id % 16 as x", "id div 16 as y", "1 as z")
+    grid = spark.range(256).selectExpr(
+        "id as doc_id", "lpad(id, 12) as text", "id % 16 as x", "id div 16 as y", "1 as z"
+    )
     shards = with_shards(grid, ["z", "x", "y"], target_bytes=64 * 20).groupBy("shard")
     boxes = shards.agg(F.array(F.min("x"), F.max("x"), F.min("y"), F.max("y")).alias("box"))
     assert values(boxes, "box") == [[0, 7, 0, 7], [0, 7, 8, 15], [8, 15, 0, 7], [8, 15, 8, 15]]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.llm import queries, urls
-from closebell.llm.frames import materialize
+from closebell.session import materialize
 from tests.llm.corpus import documents, rows_of, sample_rows, table
 from tests.rows import values
 
@@ -27,7 +27,9 @@ def plain_parts(url: str | None) -> dict:
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     host, path = host.encode().lower().decode(), slash + path
-    rules = [r for r in queries.URL_RULES if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+    rules = [
+        r for r in queries.URL_RULES if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)
+    ]
     rule = max(rules, key=lambda rule: len(str(rule)), default=None)
     return {"host": host, "path": path, "rule": rule and str(rule)} | ({"verdict": rule.verdict} if rule else {})
 
@@ -47,7 +49,9 @@ def test_viterbi_finds_the_best_of_all_splits(spark):
         return math.prod(COUNTS.get(word, 10.0 ** -len(word)) / (sum(COUNTS.values()) + 2) for word in words)
 
     names = ["freecasinowin", "newspaper", "newspapers", "qqgardenzz", "xyz", "s"]
-    found = dict(values(urls.segment_names(table(spark, name=[*names, "s", "", None]), lexicon(spark)), "name", "words"))
+    found = dict(
+        values(urls.segment_names(table(spark, name=[*names, "s", "", None]), lexicon(spark)), "name", "words")
+    )
     assert found.keys() == set(names) and found["freecasinowin"] == ["free", "casino", "win"]
     for name, words in found.items():
         cuts = (cut for count in range(len(name)) for cut in combinations(range(1, len(name)), count))
@@ -66,11 +70,17 @@ def test_naive_bayes_blocks_a_host_for_the_company_its_words_keep(spark):
 
 
 def test_odd_urls_repeated_rows_and_clashing_columns(spark):
-    addresses = [None, "", "example.com/en/", "://", "http://a.com", "http://a.com?x=/", "HTTP://WWW.Example.COM/en/X#y"]
-    addresses += ["http://notexample.com/en/", "http://m.example.com/en/", "http://example.com/EN/", "http://İÄ.net/es/"]
+    addresses = [
+        None, "", "example.com/en/", "://", "http://a.com", "http://a.com?x=/", "HTTP://WWW.Example.COM/en/X#y"
+    ]
+    addresses += [
+        "http://notexample.com/en/", "http://m.example.com/en/", "http://example.com/EN/", "http://İÄ.net/es/"
+    ]
     addresses += ["http://u@a.net:80/fr/", "a\nb://c\n.net/fr/\n://d", "http://net/es/" + "long" * 500]
     odd = pages(spark, addresses).withColumns({name: F.lit(0) for name in ("host", "rule", "names", "shape", "page")})
-    segmented = materialize(urls.with_url_words(odd.unionAll(odd), urls.build_lexicon(documents(spark, [None, "Long"]))))
+    segmented = materialize(
+        urls.with_url_words(odd.unionAll(odd), urls.build_lexicon(documents(spark, [None, "Long"])))
+    )
     model = urls.fit_url_model(segmented, urls.has_blocked_word())
     rows = rows_of(urls.with_url_verdicts(segmented, queries.URL_RULES, model), "page_id")
     assert len(rows) == 2 * len(addresses)
