@@ -68,7 +68,8 @@ def test_each_fetch_is_judged_by_its_own_newest_bar(check):
         ("B", 1, 1, None, None, "never_published"),
         ("C", 1, 0, instant(3), day(0), "current"),
     ]
-    check("last_accepted_fetch", "symbol fetches rejected published_at published_through status", expected, vendor_bars=bars)
+    columns = "symbol fetches rejected published_at published_through status"
+    check("last_accepted_fetch", columns, expected, vendor_bars=bars)
 
 
 def test_sufficiency_counts_days_behind_a_stock_that_no_model_needs(check):
@@ -120,7 +121,8 @@ def test_sound_models_are_evaluated_on_every_phase_that_has_rows(check):
 
 
 def test_versions_ignore_the_teams_case_and_count_broken_models(check):
-    models = [close_plus("b", "A", team="RED", layers=None), close_plus("a", "A"), close_plus("z", "A", trained_at=instant(-1))]
+    models = [close_plus("b", "A", team="RED", layers=None), close_plus("a", "A")]
+    models.append(close_plus("z", "A", trained_at=instant(-1)))
     expected = [("z", 1, 2, 1, False), ("a", 1, 2, 2, False), ("b", 0, None, 3, True)]
     check(
         "model_store_catalog", "model_name n_layers n_parameters model_version is_latest", expected, saved_models=models
@@ -142,7 +144,8 @@ def test_tails_round_their_size_up_and_two_pairs_have_no_middle(check):
 def test_leaderboard_ties_go_to_more_pairs_and_then_the_smaller_team(check):
     teams = [("b", 1.0, 100.0), ("a", 1.0000001, 100.0), ("z", 1.0, 100.0), ("Z", -1.0, 100.0), ("zero", 0.0, 0.0)]
     log = [row for n, (team, e, close) in enumerate(teams) for row in log_with_errors([e], close, 2 * n, team=team)]
-    check("team_leaderboard", "team logs pairs place", [("z", 2, 2, 1), ("a", 1, 1, 2), ("b", 1, 1, 3)], prediction_log=log)
+    expected = [("z", 2, 2, 1), ("a", 1, 1, 2), ("b", 1, 1, 3)]
+    check("team_leaderboard", "team logs pairs place", expected, prediction_log=log)
 
 
 def test_an_action_is_judged_by_the_next_day_and_a_flat_day_means_sell(check):
