@@ -35,16 +35,9 @@ class ModelStore(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ["model_name"], write_options=_WRITE_OPTIONS)
 
-    def save(self, models: DataFrame) -> "ModelStore":
-        """Store models; a name that is stored already is replaced."""
-        if "well_formed" not in models.columns:
-            models = models.withColumn("well_formed", is_well_formed())
-        given = set(models.columns)
-        columns = (
-            f"cast({name if name in given else 'null'} as {data_type}) as {name}"
-            for name, data_type in (MODEL_COLUMNS | RUN_COLUMNS).items()
-        )
-        return self.upsert(models.selectExpr(*columns))
+    def save(self, *parts: DataFrame) -> "ModelStore":
+        """Store models, each part in a commit of its own; a name that is stored already is replaced."""
+        return self.upsert_parts([_in_stored_form(models) for models in parts])
 
     def save_one(self, name: str, model: dict) -> "ModelStore":
         """Store the ``inputs`` and ``layers`` of a model that belongs to no single stock."""
@@ -116,3 +109,14 @@ def catalog(models: DataFrame) -> DataFrame:
         "place as model_version",
         "place = places as is_latest",
     )
+
+
+def _in_stored_form(models: DataFrame) -> DataFrame:
+    if "well_formed" not in models.columns:
+        models = models.withColumn("well_formed", is_well_formed())
+    given = set(models.columns)
+    columns = (
+        f"cast({name if name in given else 'null'} as {data_type}) as {name}"
+        for name, data_type in (MODEL_COLUMNS | RUN_COLUMNS).items()
+    )
+    return models.selectExpr(*columns)

@@ -55,9 +55,11 @@ def train_series(
     """Fit, store and record one model per series, and return the run's rows of the store, ``predictions`` included.
 
     ``bars`` has the ``SERIES_COLUMNS``, features, ``label`` and ``phase``. They are staged once in hash buckets, and
-    each bucket's models are committed when they are done, so a stop loses only the bucket under way. No model serves
+    each bucket's models are committed when they are done, so a stop loses only the buckets under way. No model serves
     or stops serving, unless ``deploy`` puts the new ones in place of those before them.
     """
+    if buckets < 1:
+        raise ValueError(f"A training run needs at least one bucket, not {buckets}")
     spark = bars.sparkSession
     bucket = F.pmod(F.hash("series"), buckets).alias("bucket")
     staging = Table(spark, f"{out}/training_examples", partition_by=["bucket"])
@@ -71,8 +73,8 @@ def train_series(
     store = ModelStore(spark, f"{out}/models")
     if store.exists():
         staged = _unfinished(staged, store.read(), record)
-    for number in sorted(staged.agg(F.collect_set("bucket")).first()[0]) or [0]:
-        store.save(fit_series(staged.where(F.col("bucket") == number), run.spec, run.seed).withColumns(record))
+    parts = (staged.where(F.col("bucket") == number) for number in range(buckets))
+    store.save(*(fit_series(part, run.spec, run.seed).withColumns(record) for part in parts))
 
     fits = store.read().where(F.col("run_id") == record["run_id"])
     errors = phase_metrics(fits.select("run_id", "symbol", F.inline("predictions")), "run_id", "symbol")

@@ -62,7 +62,8 @@ class Recurrences:
                 values[name] = self._relative_strength(closes, first, second)
             else:
                 values[name] = first.advance(closes)
-                values[f"d{name}"] = 2 * values[name] - second.advance(values[name])
+                if f"d{name}" in self.columns:
+                    values[f"d{name}"] = 2 * values[name] - second.advance(values[name])
         return {name: values[name] for name in self.columns}
 
     def _relative_strength(self, closes: np.ndarray, gains: Smoother, losses: Smoother) -> np.ndarray:

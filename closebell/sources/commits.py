@@ -1,24 +1,30 @@
 """Output that stays readable when a job stops halfway.
 
 Every write goes to a new folder, ``commit=<number>-<kind>``, and counts once Spark has put its ``_SUCCESS`` marker
-there. A half-written commit is never seen, and nothing is ever deleted or changed in place. A path has one writer at a
-time.
+there. A half-written commit is never seen, and nothing is ever deleted or changed in place. A path is written by one
+application at a time.
 """
 
+import threading
+
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from closebell.sources.folders import child_paths, path_exists
+from closebell.sources.folders import child_paths, make_folder, path_exists
 
 # A full commit replaces all before it, an append adds rows, and an upsert, whose kind goes on to name its key
 # columns, replaces the rows of its keys. A kind that ends in SINCE and a number stands for the commits from there on.
 FULL, APPEND, UPSERT, SINCE = "full", "append", "upsert-by-", "--since-"
 
+_NUMBERING = threading.Lock()
+
 
 def write_commit(spark: SparkSession, writer: DataFrameWriter, path: str, kind: str = FULL) -> str:
     """Write the next commit below a path and return its folder."""
-    begun = _begun_commits(spark, path)
-    folder = f"{path}/commit={commit_number(begun[-1]) + 1 if begun else 1:09d}-{kind}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    with _NUMBERING:
+        begun = _begun_commits(spark, path)
+        folder = f"{path}/commit={commit_number(begun[-1]) + 1 if begun else 1:09d}-{kind}"
+        make_folder(spark, folder)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, mode="append")
     return folder
 
 

@@ -1,11 +1,13 @@
 """The Parquet tables that jobs keep from run to run."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
+from closebell.session import run_together
 from closebell.sources.commits import (
     APPEND,
     FULL,
@@ -54,6 +56,12 @@ class Table:
         self._write_options = {"maxRecordsPerFile": ROWS_PER_FILE, **(write_options or {})}
         self._schema = None
 
+    def declare(self, example: DataFrame) -> "Table":
+        """Take the table's columns from a frame instead of from its files. A table in folders has none while empty."""
+        fields = [field for field in example.schema if field.name not in _BOOKKEEPING]
+        self._schema = StructType([*fields, *(StructField(*column) for column in _BOOKKEEPING.items())])
+        return self
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(live_commits(self.spark, self.path))
@@ -115,6 +123,13 @@ class Table:
         self._merge_small_commits()
         return self._commit(rows, UPSERT + "-".join(self.keys))
 
+    def upsert_parts(self, parts: Sequence[DataFrame]) -> "Table":
+        """Upsert frames that share no key side by side. Each is a commit of its own, and counts once it is done."""
+        kind = UPSERT + "-".join(self.keys) if self.exists() else APPEND
+        self._merge_small_commits()
+        run_together(self.spark, *(partial(self._commit, rows, kind) for rows in parts))
+        return self
+
     def _merge_small_commits(self) -> None:
         """Rewrite the newest commits as one, from the first that is no larger than all after it together.
 
@@ -147,12 +162,6 @@ class Table:
         self.written.append(write_commit(self.spark, writer, self.path, kind))
         return self.declare(rows)
 
-    def declare(self, example: DataFrame) -> "Table":
-        """Take the table's columns from a frame instead of from its files. A table in folders has none while empty."""
-        fields = [field for field in example.schema if field.name not in _BOOKKEEPING]
-        self._schema = StructType([*fields, *(StructField(*column) for column in _BOOKKEEPING.items())])
-        return self
-
     def _scan(self, commits: list[str]) -> DataFrame:
         """The rows of these commits, each with its commit's number."""
         if not commits:

@@ -1,6 +1,7 @@
 """From training to tracking to deployment: runs keep apart, restart where they stopped, and serve only when told."""
 
 import math
+from itertools import count
 
 import pytest
 
@@ -9,6 +10,7 @@ from closebell.learning.scoring import score_histories
 from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore
 from closebell.plans import serving, tracking, training
+from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.rows import close_plus, day, fetch, frame, instant, land, stored, values
 
@@ -24,14 +26,15 @@ def test_a_run_that_stops_between_buckets_refits_only_the_rest(spark, tmp_path,
     data_dir = land(
         tmp_path / "data", vendor_bars=[bar for symbol in "ABCDEF" for bar in fetch(symbol, WAVE, first=-60)]
     )
-    save = ModelStore.save
+    commit, attempts = Table._commit, count()
 
-    def save_then_stop(store, models):
-        save(store, models)
-        raise InterruptedError
+    def stop_after_one_bucket(table, rows, kind):
+        if isinstance(table, ModelStore) and (rows.isEmpty() or next(attempts)):
+            raise InterruptedError
+        return commit(table, rows, kind)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ModelStore, "save", save_then_stop)
+        patch.setattr(Table, "_commit", stop_after_one_bucket)
         training.training_job(spark, data_dir, out, LINEAR)
     assert 0 < stored(spark, out, "models").count() < 6
 
