@@ -68,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
-    """The rows that pass. They travel beside their text as one struct, out of reach of the columns ``judge`` adds."""
-    return judge(docs.select("text", F.struct("*").alias("document"))).where(passes).select("document.*")
+    """The rows that pass. They travel along as one struct, out of reach of the columns ``judge`` adds."""
+    return judge(docs.select("doc_id", "text", F.struct("*").alias("document"))).where(passes).select("document.*")
