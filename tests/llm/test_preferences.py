@@ -64,6 +64,17 @@ def test_random_pairs_equal_brute_force_in_any_number_of_parts(spark, turns_per_
         assert all(part["usable"] == bool(trained(parts, "chosen") and trained(parts, "rejected")) for part in parts)
 
 
+def test_a_conversation_full_of_ties_is_split_and_stays_whole(spark):
+    shared = [(1, [None, 0, 1][number % 3], "u", str(number)) for number in range(600)]
+    chosen, rejected = (conversations(spark, [*shared, (1, 2, "a", reply)]) for reply in ("yes", "no"))
+    parts = rows_of(format_preferences(chosen, rejected, BRIEF, turns_per_part=20), "part")
+    assert [part["part"] for part in parts] == list(range(len(parts)))
+    assert max(part["prompt_turns"] for part in parts) <= 20
+    numbers = [int(turn.removeprefix("[u]")) for part in parts for turn in part["prompt"].split(";")[:-1]]
+    assert sorted(numbers) == list(range(600)) and numbers == sorted(numbers, key=lambda number: number % 3)
+    assert (trained(parts, "chosen"), trained(parts, "rejected")) == (["yes;"], ["no;"])
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "z" * 300_000
     odd = [(1, None, None, "x"), (1, 0, "u", None), (1, 0, "u", None), (1, 1, "a", long), (1, 1, "a", "y")]
