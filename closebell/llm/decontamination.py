@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, up to a share of edited words.
 
 Items and equally wide windows of the documents get CGK keys. Where they share one, the exact edit distance decides.
-The benchmark is the set of queries: it is indexed and broadcast in blocks of bounded size, and no text is shuffled.
+The benchmark is the set of queries: it is indexed and broadcast in blocks of bounded size.
 """
 
 from collections import defaultdict
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text
 from closebell.llm.cgk import KeyScheme, symbols_of
 from closebell.llm.frames import other_columns, text_or_empty, with_fields
+from closebell.operators.series import union_all
 from closebell.session import materialize
 
 MATCHES = "array<struct<item_id:bigint,edits:int,start_word:int,end_word:int>>"
@@ -61,11 +62,18 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     Null and empty texts match nothing. Items without an id or a text are ignored, and of items with equal texts the
     smallest id is reported. Every row of ``docs`` stays, and columns of the added names are replaced.
     """
-    found = docs.select(*other_columns(docs, "matches", "contaminated"), F.array().cast(MATCHES).alias("matches"))
-    for number, block in enumerate(_blocks(benchmark, settings.block_characters)):
-        matches = F.concat("matches", _block_matches(docs.sparkSession, block, settings))
-        found = with_fields(materialize(found) if number else found, F.struct(F.sort_array(matches).alias("matches")))
-    return found.withColumn("contaminated", F.size("matches") > 0)
+    blocks = _blocks(benchmark, settings.block_characters)
+    searches = (_block_matches(docs.sparkSession, block, settings) for block in blocks)
+    document = F.struct(*other_columns(docs, "matches", "contaminated")).alias("document")
+    identity = F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.md5(text_or_empty())))
+    rows = docs.select(document, "text", identity.alias("identity"))
+    matches = next(searches, F.array().cast(MATCHES))
+    # Every block after the first takes a pass of its own, from which only the matches are kept.
+    if further := [materialize(rows.select("identity", F.explode(search).alias("match"))) for search in searches]:
+        gathered = union_all(further).groupBy("identity").agg(F.collect_set("match").alias("further"))
+        rows, matches = rows.join(gathered, "identity", "left"), F.concat(matches, F.coalesce("further", F.array()))
+    found = with_fields(rows, F.struct(F.sort_array(matches).alias("matches")))
+    return found.select("document.*", "matches", (F.size("matches") > 0).alias("contaminated"))
 
 
 def closest_passage(item: Sequence, text: Sequence) -> tuple[int, int, int]:
