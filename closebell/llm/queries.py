@@ -62,11 +62,13 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents to ``shards``, 24 of near-equal bytes by language and length, and list what the files hold.
+    """Write the documents to ``shards``, 24 of near-equal bytes, and list what the files hold.
 
-    The source is not a dimension, because copies of a text come from different sources and should share a shard.
+    The dimensions are length, lines and bytes per character. Unlike source or language label, copies of a text always
+    agree in these, and so share a shard.
     """
-    dimensions = ["lang", F.log1p("n_chars"), F.log1p(F.regexp_count("text", F.lit("\n")))]
+    characters, lines = F.length("text"), F.regexp_count("text", F.lit("\n"))
+    dimensions = [F.log1p(characters), F.log1p(lines), F.try_divide(F.octet_length("text"), characters)]
     sharded = with_shards(read_table(spark, data_dir, "documents"), dimensions, SHARDS)
     return write_shards(sharded, f"{output_folder(spark, output_dir)}/shards").select(
         "doc_id",
