@@ -251,6 +251,18 @@ def test_learning_curves_use_the_last_upload_and_the_first_of_equal_entries(chec
     check("learning_curves", "epoch training_value validation_value gap", expected, training_runs=uploads)
 
 
+def test_the_best_run_is_the_later_one_on_a_tie_and_then_the_smaller_id(check):
+    def upload(upload_id: int, run_id: str, started: int, losses: list, **values) -> dict:
+        history = [("validation", "combined", "loss", losses), ("test", "combined", "loss", [7.0, 8.0, 9.0])]
+        run = {"team": "red", "company": "Alpha", "run_status": "FINISHED", "started_at": instant(started)}
+        return run | {"upload_id": upload_id, "run_id": run_id, "history": history} | values
+
+    uploads = [upload(1, "a", 0, [1.0]), upload(2, "b", 1, [math.nan, 1.0, 1.0], team="RED"), upload(3, "c", 1, [1.0])]
+    uploads += [upload(4, "d", 2, [0.5]), upload(5, "d", 2, [0.5], run_status="FAILED"), upload(6, "e", 2, [None])]
+    columns = "team run_id runs best_epoch validation_loss test_loss"
+    check("best_run_per_stock", columns, [("red", "b", 3, 1, 1.0, 8.0)], training_runs=uploads)
+
+
 def test_a_file_that_returns_is_added_again_and_an_empty_one_is_present(check):
     snapshots = [{"a": b"", "b": b"x"}, {"b": b"x"}, {"a": b"", "b": b""}]
     files = [
