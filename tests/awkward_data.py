@@ -340,8 +340,8 @@ def _csv_files() -> list[dict]:
         "predictions/Predictions_Alpha_no_column_blue.csv": "Datum,Schluss\n2024-01-01,1",
         "predictions/Predictions_Alpha_header_only_blue.csv": header,
         "predictions/Predictions_Alpha_empty_blue.csv": "",
-        "predictions/new/Predictions_Alpha_m_red.csv": f"{header}\n2024-01-02,1,0\n2024-01-01,1,9999",
-        "predictions/new/Predictions_Alpha_m_grün.csv": f"{header}\n2024-01-01,1,kaufen",
+        "predictions/new/Predictions_A_m_red.csv": f"{header}\n2024-01-02,1,0\n2024-01-01,1,9999",
+        "predictions/new/Predictions_A_m_grün.csv": f"{header}\n2024-01-01,1,kaufen",
         **{
             f"predictions/{name}": log
             for name in (
