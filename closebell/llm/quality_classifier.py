@@ -5,6 +5,7 @@ of the examples continues from the shared state in a task of its own, and Spark
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from closebell.llm.frames import bounded_sample, text_or_empty, with_fields
 from closebell.session import materialize, task_count
 
 CLASSES = 32
+FIXED_POINT = 1 << 24
+STATE_STRETCHES = 32
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,14 @@ def fit_quality_model(
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
     chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), ["doc_id"], settings.max_examples)
+    chosen = materialize(chosen)
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(max(math.ceil(chosen.count() / settings.examples_per_shard), 1)))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = materialize(examples.distinct())
-    shards = math.ceil(examples.count() / settings.examples_per_shard)
-    state = np.zeros((2, settings.width))
-    for epoch in range(settings.epochs if shards else 0):
-        state = _mixed_epoch(examples, shards, epoch, state, settings)
+    dealt = examples.withColumn("shard", shard).repartition(task_count(docs.sparkSession), "shard").groupBy("shard")
+    shards = materialize(dealt.agg(F.sort_array(F.collect_set(F.struct("doc_id", "text", "label"))).alias("examples")))
+    state, count = np.zeros((2, settings.width)), shards.count()
+    for epoch in range(settings.epochs if count else 0):
+        state = state + _summed_changes(shards, epoch, state, settings) / count
     return QualityModel(_weights(*state, settings), settings)
 
 
@@ -81,31 +86,33 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -
     return with_fields(docs, per_text(text_or_empty(), "score double, predicted int", score))
 
 
-def _mixed_epoch(
-    examples: DataFrame, shards: int, epoch: int, state: np.ndarray, settings: QualitySettings
-) -> np.ndarray:
-    """Deal the examples into shards anew, let each shard make one pass, and average the states they reach."""
-    spark = examples.sparkSession
-    shared = spark.sparkContext.broadcast(state)
+def _summed_changes(shards: DataFrame, epoch: int, state: np.ndarray, settings: QualitySettings) -> np.ndarray:
+    """Let each shard, a row of ``examples``, make one pass from the state, and add up how far they move it.
 
-    def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
-        texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
-        reached = shared.value.copy()
+    A task adds up its own shards first. The sums are in fixed point, so it does not matter which shards share a task.
+    """
+    shared = shards.sparkSession.sparkContext.broadcast(state)
+
+    def change_from(examples: pa.StructArray) -> np.ndarray:
+        examples = examples.take(np.random.default_rng(epoch).permutation(len(examples)))
+        texts, labels, reached = examples.field("text"), examples.field("label").to_numpy(), shared.value.copy()
         for part in slices(texts):
             _follow_the_leader(reached, *_sparse_rows(texts[part], settings), labels[part], settings)
-        z, n = reached - shared.value
-        touched = np.flatnonzero(z)
-        return pa.table({"feature": touched, "z": z[touched], "n": n[touched]})
-
-    dealt = examples.withColumn("draw", F.xxhash64(F.lit(epoch), "doc_id", "text"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(task_count(spark), "shard")
-    changes = dealt.groupBy("shard").applyInArrow(learn, "feature long, z double, n double")
-    summed = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+        return np.rint((reached - shared.value) * FIXED_POINT).astype(np.int64).ravel()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes = (change_from(shard.values) for batch in batches for shard in batch["examples"])
+        stretches = np.array_split(sum(changes, np.zeros(shared.value.size, np.int64)), STATE_STRETCHES)
+        yield pa.record_batch({"stretch": range(STATE_STRETCHES), "change": [own.tobytes() for own in stretches]})
+
+    def add(stretch: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(change, np.int64) for change in stretch["change"].to_pylist())
+        return pa.table({"stretch": stretch["stretch"][:1], "change": [total.tobytes()]})
+
+    schema = "stretch long, change binary"
+    summed = shards.mapInArrow(learn, schema).groupBy("stretch").applyInArrow(add, schema).toArrow().sort_by("stretch")
     shared.destroy()
-    mixed = state.copy()
-    mixed[:, summed["feature"].to_numpy()] += np.array([summed["z"].to_numpy(), summed["n"].to_numpy()]) / shards
-    return mixed
+    return np.frombuffer(b"".join(summed["change"].to_pylist()), np.int64).reshape(state.shape) / FIXED_POINT
 
 
 def _follow_the_leader(
