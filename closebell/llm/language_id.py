@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,12 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import offsets_of, per_slice, per_text, slices, struct_of
+from closebell.llm.batches import offsets_of, per_slice, per_text, struct_of
 from closebell.llm.frames import text_or_empty, with_fields
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26
-SLICE_BYTES = 256 << 10
+CHARACTERS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ def fit_language_model(
 
     def count_language(rows: pa.RecordBatch, language: str) -> pa.RecordBatch:
         texts, counts = rows["text"].filter(pc.equal(rows["label"], language)), np.zeros((1 << hash_bits) + 1, np.int64)
-        for part in slices(texts, SLICE_BYTES):
-            counts += np.bincount(_buckets(texts[part], order, hash_bits)[0].ravel(), minlength=len(counts))
+        for buckets, _, _ in _stretches(texts, order, hash_bits):
+            counts += np.bincount(buckets.ravel(), minlength=len(counts))
         seen = np.flatnonzero(counts[:-1])
         return pa.record_batch({"cell": (languages.index(language) << hash_bits) + seen, "n": counts[seen]})
 
@@ -76,9 +77,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages, log_priors, order, hash_bits = model.languages, model.log_priors, model.order, model.hash_bits
 
     def predict(texts: pa.Array) -> pa.Array:
-        buckets, starts = _buckets(texts, order, hash_bits)
-        evidence = [np.add.reduceat(row.take(buckets).sum(axis=0), starts, dtype=np.float64) for row in matrix.value]
-        joint = np.column_stack(evidence) + log_priors
+        joint = np.tile(log_priors, (len(texts), 1))
+        for buckets, owners, starts in _stretches(texts, order, hash_bits):
+            for language, row in enumerate(matrix.value):
+                joint[owners, language] += np.add.reduceat(row.take(buckets).sum(axis=0), starts, dtype=np.float64)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return struct_of(
@@ -86,22 +88,29 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             score=pc.if_else(has_letter, posterior, 0.0),
         )
 
-    return with_fields(docs, per_text(text_or_empty(), "lang_pred string, score double", predict, SLICE_BYTES))
+    return with_fields(docs, per_text(text_or_empty(), "lang_pred string, score double", predict))
 
 
-def _buckets(texts: pa.Array, order: int, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row per n with the bucket of the n-gram that ends at each character, and where each text starts.
+def _stretches(
+    texts: pa.Array, order: int, hash_bits: int, width: int = CHARACTERS_AT_ONCE
+) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """The n-grams of the texts, ``width`` characters at a time, so that a long text needs no larger arrays.
 
-    Texts are lower-cased and get a space at both ends. An n-gram that would reach into the text before goes to a spare
-    bucket after the last, which carries no weight.
+    A stretch has one row per n with the bucket of the n-gram that ends at each character, the texts that it touches,
+    and where each of them starts in it. Texts are lower-cased and get a space at both ends. An n-gram that would reach
+    into the text before goes to a spare bucket after the last, which carries no weight.
     """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    starts = offsets_of(list(map(len, padded)))[:-1]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    buckets = np.empty((order, len(characters)), np.intp)
-    grams = np.zeros_like(characters)
-    for earlier in range(order):
-        grams = (np.roll(grams ^ (grams >> 15), 1) + characters) * np.uint32(0x9E3779B1)
-        buckets[earlier] = grams >> (32 - hash_bits)
-        buckets[earlier].put(starts[:, None] + np.arange(earlier), 1 << hash_bits, mode="clip")
-    return buckets, starts
+    offsets, joined = offsets_of(list(map(len, padded))), "".join(padded)
+    for begin in range(0, len(joined), width):
+        end, context = min(begin + width, len(joined)), min(begin, order - 1)
+        characters = np.frombuffer(joined[begin - context : end].encode("utf-32-le"), "<u4")
+        owners = slice(np.searchsorted(offsets, begin, "right") - 1, np.searchsorted(offsets, end))
+        starts = offsets[owners] - begin
+        buckets, grams = np.empty((order, end - begin), np.intp), np.zeros_like(characters)
+        for earlier in range(order):
+            grams = (np.roll(grams ^ (grams >> 15), 1) + characters) * np.uint32(0x9E3779B1)
+            buckets[earlier] = grams[context:] >> (32 - hash_bits)
+            reaching = (starts[:, None] + np.arange(earlier)).ravel()
+            buckets[earlier, reaching[(reaching >= 0) & (reaching < end - begin)]] = 1 << hash_bits
+        yield buckets, owners, np.maximum(starts, 0)
