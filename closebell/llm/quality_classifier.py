@@ -24,7 +24,10 @@ STATE_STRETCHES = 32
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """``max_examples`` bounds the labelled documents that are learned from; beyond it, a hash of the id picks them."""
+    """``max_examples`` bounds the labelled documents that are learned from; beyond it, a hash of the id picks them.
+
+    There are enough shards to keep their mean size within both ``examples_per_shard`` and ``bytes_per_shard``.
+    """
 
     order: int = 2
     hash_bits: int = 20
@@ -34,6 +37,7 @@ class QualitySettings:
     l2: float = 0.001
     epochs: int = 4
     examples_per_shard: int = 4_000
+    bytes_per_shard: int = 32 << 20
     max_examples: int = 100_000
 
     @property
@@ -60,11 +64,7 @@ def fit_quality_model(
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
     chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), ["doc_id"], settings.max_examples)
-    chosen = materialize(chosen)
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(max(math.ceil(chosen.count() / settings.examples_per_shard), 1)))
-    examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    dealt = examples.withColumn("shard", shard).repartition(task_count(docs.sparkSession), "shard").groupBy("shard")
-    shards = materialize(dealt.agg(F.sort_array(F.collect_set(F.struct("doc_id", "text", "label"))).alias("examples")))
+    shards = materialize(_example_shards(docs, materialize(chosen), settings))
     state, count = np.zeros((2, settings.width)), shards.count()
     for epoch in range(settings.epochs if count else 0):
         state = state + _summed_changes(shards, epoch, state, settings) / count
@@ -86,6 +86,17 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -
     return with_fields(docs, per_text(text_or_empty(), "score double, predicted int", score))
 
 
+def _example_shards(docs: DataFrame, chosen: DataFrame, settings: QualitySettings) -> DataFrame:
+    """One row of ``examples`` per shard, from at most ``max_examples`` chosen ids with their labels."""
+    examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    sizes = examples.select("doc_id", F.xxhash64("text"), F.octet_length("text").alias("size")).distinct()
+    count, size = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shards = math.ceil(max(count / settings.examples_per_shard, size / settings.bytes_per_shard, 1))
+    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    grouped = dealt.repartition(task_count(docs.sparkSession), "shard").groupBy("shard")
+    return grouped.agg(F.sort_array(F.collect_set(F.struct("doc_id", "text", "label"))).alias("examples"))
+
+
 def _summed_changes(shards: DataFrame, epoch: int, state: np.ndarray, settings: QualitySettings) -> np.ndarray:
     """Let each shard, a row of ``examples``, make one pass from the state, and add up how far they move it.
 
