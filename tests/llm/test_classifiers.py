@@ -1,6 +1,7 @@
 """The quality classifier and language identification: held-out accuracy, worked cases and odd rows."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.llm import quality_classifier, queries
+from closebell.llm import language_id, quality_classifier, queries
 from closebell.llm.language_id import fit_language_model, with_language
 from closebell.llm.quality_classifier import QualitySettings, fit_quality_model, with_quality
 from tests.llm.corpus import awkward_documents, documents, prose, rows_of, sample_rows, table
@@ -58,6 +59,15 @@ def test_mixed_shards_learn_from_a_bounded_sample_and_score_whole_texts(spark):
     assert list(Counter(row["score"] for row in odd if row["text"] == "one").values()) == [3]
 
 
+def test_long_examples_take_more_shards_and_repeated_rows_take_none(spark):
+    docs = documents(spark, [f"{n:04d} " * 2_000 for n in range(200)])
+    chosen = docs.select("doc_id", F.lit(1).alias("label"))
+    shards = quality_classifier._example_shards(docs.union(docs), chosen, QualitySettings(bytes_per_shard=200_000))
+    members = [row["ids"] for row in rows_of(shards.select("shard", F.col("examples.doc_id").alias("ids")), "shard")]
+    assert len(members) == 10 and max(map(len, members)) <= 40
+    assert sorted(doc_id for ids in members for doc_id in ids) == list(range(200))
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     nothing = documents(spark, [])
     model = fit_quality_model(nothing, nothing.withColumn("quality", F.lit(1)))
@@ -93,6 +103,35 @@ def test_language_posteriors_equal_naive_bayes_without_hashing(spark):
         assert row["score"] == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-5)
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 7])
+def test_cutting_texts_into_stretches_changes_no_ngram(width):
+    def ngrams(texts: list[str], width: int) -> list[list]:
+        found = [[] for _ in texts]
+        for buckets, owners, starts in language_id._stretches(pa.array(texts), 4, 18, width):
+            for own, part in zip(found[owners], np.split(buckets.T, starts[1:]), strict=True):
+                own += part.tolist()
+        return found
+
+    texts = ["", "a", "", "Two WORDS", "İß 日本語 😀", prose(0, 12), ""]
+    assert ngrams(texts, width) == [ngrams([text], 1_000)[0] for text in texts]
+
+
+def test_the_ngrams_of_a_long_text_take_a_few_times_its_size():
+    texts = pa.array(["word " * 4_000_000])
+    tracemalloc.start()
+    characters = sum(buckets.shape[1] for buckets, _, _ in language_id._stretches(texts, 3, 18))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert characters == 20_000_002 and peak < 4 * texts.nbytes
+
+
+def test_every_stretch_of_a_long_text_counts_for_its_language(spark):
+    first, second = prose(0, 40_000, "abcdefghijklm"), prose(1, 40_000, "nopqrstuvwxyz")
+    model = fit_language_model(documents(spark, [first, second], lang=["aa", "zz"]))
+    mixed = documents(spark, [f"{first} {second} {second}", f"{first} {first} {second}"]).coalesce(1)
+    assert values(with_language(mixed, model), "doc_id", "lang_pred") == [(0, "zz"), (1, "aa")]
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
     model = fit_language_model(documents(spark, ["same", "same"], lang=["zz", "aa"]))
     predicted = with_language(awkward_documents(spark, "score", "LANG_PRED"), model)
