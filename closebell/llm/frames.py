@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.session import task_count
+from closebell.operators.skew import lookup
+from closebell.session import materialize, task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -61,6 +62,21 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
+def with_copy_numbers(rows: DataFrame, identity: str, crowd: int) -> DataFrame:
+    """Add ``copy``: a number of its own for each of over ``crowd`` rows with one ``identity``, and null for the others.
+
+    No hash of the content can spread a repeated row over tasks. Hashes skip nulls, so one that includes ``copy`` spreads
+    the crowds and leaves all other rows where they were. The numbers follow the input's order, and are written down so
+    that a repeated task finds the same ones. ``identity`` must not be null.
+    """
+    crowded = materialize(rows.groupBy(identity).count().where(F.col("count") > crowd).select(identity))
+    no_number = F.lit(None).cast("long")
+    if crowded.isEmpty():
+        return rows.withColumn("copy", no_number)
+    numbered = lookup(rows, crowded, identity, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    return lookup(rows, crowded, identity, "left_anti").withColumn("copy", no_number).unionByName(materialize(numbered))
+
+
 def bounded_sample(rows: DataFrame, identity: Sequence[str], max_rows: int) -> DataFrame:
     """The ``max_rows`` rows whose ``identity`` columns hash lowest, or all rows if there are no more.
 

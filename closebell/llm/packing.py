@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import other_columns
+from closebell.llm.frames import other_columns, with_copy_numbers
 from closebell.session import materialize, task_count
 
 PLACEMENT = ("sequence_id", "offset", "partition_id", "partition_sequences", "lower_bound")
@@ -29,13 +29,15 @@ def pack_pieces(
     ``exchanges`` times. ``partition_id``, ``partition_sequences`` and ``lower_bound`` describe the partition in which a
     row was packed last.
 
-    Every row is placed once, also a repeated one, and equal lengths are ordered by a hash of the row. Other columns are
-    carried along, and those of the added names are replaced. A length that is null or outside 1 to ``capacity`` raises.
+    Every row is placed once, also a repeated one, and equal lengths are ordered by a hash of the row. Repeats that would
+    fill over an eighth of a partition are dealt out one by one. Other columns are carried along, and those of the added
+    names are replaced. A length that is null or outside 1 to ``capacity`` raises.
     """
     row = F.struct(*other_columns(pieces, *PLACEMENT))
     unfit = F.raise_error(F.lit(f"The length of a piece must be between 1 and {capacity}."))
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(unfit)
     waiting = materialize(pieces.select(row.alias("row"), length.alias("length"), F.xxhash64(row).alias("draw")))
+    waiting = with_copy_numbers(waiting, "draw", max(pieces_per_partition // 8, 1))
     settled = []
     for number in range(exchanges + 1):
         partitions = math.ceil(waiting.count() / pieces_per_partition)
@@ -122,8 +124,8 @@ def _packing_pass(waiting: DataFrame, number: int, partitions: int, capacity: in
             }
         )
 
-    partition = F.pmod(F.xxhash64("sequence_id" if number else "draw"), F.lit(partitions))
-    dealt = waiting.withColumn("partition_id", partition + (number << PARTITION_BITS))
+    partition = F.pmod(F.xxhash64("sequence_id") if number else F.xxhash64("draw", "copy"), F.lit(partitions))
+    dealt = waiting.withColumn("partition_id", partition + (number << PARTITION_BITS)).drop("copy")
     added = {name: F.lit(None).cast("long") for name in PLACEMENT} | {"exchanged": F.lit(None).cast("boolean")}
     dealt = dealt.repartition(task_count(waiting.sparkSession), "partition_id")
     return dealt.groupBy("partition_id").applyInArrow(pack, dealt.withColumns(added).schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from closebell.llm.frames import constants, let, other_columns, with_fields
+from closebell.llm.frames import constants, let, other_columns, with_copy_numbers, with_fields
 from closebell.session import materialize, task_count
 
 ROW_OVERHEAD = 8
@@ -22,6 +22,7 @@ PART_BYTES = 128 << 20
 # equal texts are cut last.
 COORDINATE_BITS, TEXT_BITS, ID_BITS = 16, 26, 20
 HISTOGRAM_BITS = 14
+CROWDED_ID_ROWS = 64
 
 
 @dataclass
@@ -55,12 +56,19 @@ def with_shards(
     types are ordered by a hash, and missing or non-finite values come first.
 
     Documents equal in text and dimensions stay together, unless they outweigh both ``tolerance`` of a shard and twice
-    the largest document; then they are divided by id. Every row stays, with a slot of its own even if it is repeated or
-    has no id. With too few documents some shards are empty. Columns of the added names are replaced.
+    the largest document; then they are divided by id. Where over ``CROWDED_ID_ROWS`` rows share an id or lack one, their
+    order in the input tells them apart. Every row stays, with a slot of its own even if it is repeated. With too few
+    documents some shards are empty. Columns of the added names are replaced.
     """
-    keys = _sort_keys(docs, dimensions)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), "doc_id", "text"), 1)
-    points = materialize(docs.select(keys.alias("keys"), document_size().alias("size"), draw.alias("draw")))
+    rows = docs.select(
+        F.struct(*other_columns(docs, "shard", "slot")).alias("document"),
+        _coordinates(docs, dimensions).alias("coordinates"),
+        document_size().alias("size"),
+        F.xxhash64("doc_id").alias("identity"),
+    )
+    rows, keys = with_copy_numbers(rows, "identity", CROWDED_ID_ROWS), _sort_keys()
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), "document.doc_id", "document.text", "copy"), 1)
+    points = materialize(rows.select(keys.alias("keys"), "size", draw.alias("draw")))
     total, largest = (value or 0 for value in points.agg(F.sum("size"), F.max("size")).first())
     shards = max(1, math.ceil(total / target_bytes)) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
@@ -77,8 +85,7 @@ def with_shards(
 
     sizes = with_fields(points, place(F.col("keys"), F.col("draw"))).groupBy("shard", "part").count()
     ahead = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
-    document = F.struct(*other_columns(docs, "shard", "slot")).alias("document")
-    placed = docs.select(document, F.inline(F.array(place(keys, draw))))
+    placed = rows.select("document", F.inline(F.array(place(keys, draw))))
     ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("shard", "part").orderBy("draw")))
     numbered = ranked.join(sizes.select("shard", "part", ahead.alias("ahead")), ["shard", "part"], "left")
     return numbered.select("document.*", "shard", (F.col("ahead") + F.col("rank") - 1).alias("slot"))
@@ -90,8 +97,8 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
-def _sort_keys(docs: DataFrame, dimensions: Sequence[Column | str]) -> Column:
-    """One sort key per dimension, with its coordinate scaled to the dimension's range in the whole table."""
+def _coordinates(docs: DataFrame, dimensions: Sequence[Column | str]) -> Column:
+    """One coordinate per dimension, scaled to the dimension's range in the whole table."""
     values = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
     # Halving keeps the difference of any two finite doubles finite.
     numbers = [
@@ -101,14 +108,19 @@ def _sort_keys(docs: DataFrame, dimensions: Sequence[Column | str]) -> Column:
         for value, field in zip(values, docs.select(*values).schema)
     ]
     ranges = docs.agg(*(F.array(F.min(number), F.max(number)) for number in numbers)).first()
-    tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - TEXT_BITS), ID_BITS)
-    tie += F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS)
 
-    def key(number: Column, low: float | None, high: float | None) -> Column:
+    def scaled(number: Column, low: float | None, high: float | None) -> Column:
         share = F.lit(0.0) if low == high else F.coalesce((number - low) / (high - low), F.lit(0.0))
-        return F.shiftleft(F.floor(share * ((1 << COORDINATE_BITS) - 1)), TEXT_BITS + ID_BITS)
+        return F.floor(share * ((1 << COORDINATE_BITS) - 1))
 
-    return let(tie, lambda bound: F.array(*(key(number, *ends) + bound for number, ends in zip(numbers, ranges))))
+    return F.array(*(scaled(number, *ends) for number, ends in zip(numbers, ranges)))
+
+
+def _sort_keys() -> Column:
+    """One sort key for each of the ``coordinates`` of a ``document``."""
+    tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64("document.text"), 64 - TEXT_BITS), ID_BITS)
+    tie += F.shiftrightunsigned(F.xxhash64("document.doc_id", "copy"), 64 - ID_BITS)
+    return let(tie, lambda bound: F.transform("coordinates", lambda own: F.shiftleft(own, TEXT_BITS + ID_BITS) + bound))
 
 
 def _route(tree: Sequence[Node], keys: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -107,3 +108,11 @@ def test_empty_tables_and_pieces_that_cannot_fit(spark):
     assert queries.packing_plan(documents(spark, [])).count() == 0
     with pytest.raises(Exception, match="between 1 and 10"):
         pack_pieces(table(spark, length=[3, 11]), 10)
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_dealt_over_the_partitions(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) as doc_id", "if(id % 3 = 0, 7, id % 50 + 1) length")
+    rows = rows_of(pack_pieces(pieces, 100, pieces_per_partition=100, exchanges=0))
+    assert Counter((row["doc_id"], row["length"]) for row in rows) == Counter(map(tuple, pieces.collect()))
+    assert max(Counter(row["partition_id"] for row in rows).values()) < 150
+    assert count_sequences(rows, 100) <= 1.05 * sum(row["length"] for row in rows) / 100

@@ -64,3 +64,14 @@ def test_odd_rows_and_empty_tables(spark, out):
     assert write_shards(with_shards(documents(spark, []), ["doc_id"], 24), out).count() == 0
     with pytest.raises(ValueError, match="number of shards"):
         with_shards(docs, ["doc_id"], 0)
+
+
+@pytest.mark.parametrize("shared_id", ["null", "7"])
+def test_copies_that_also_share_their_id_are_divided(spark, shared_id):
+    docs = spark.range(3000).selectExpr(
+        f"if(id % 2 = 0, {shared_id}, id) as doc_id", "lpad(if(id % 2 = 0, 0, id), 12) as text", "'mine' as copy"
+    )
+    rows = rows_of(with_shards(docs, ["copy"], 6))
+    assert Counter((row["doc_id"], row["text"], row["copy"]) for row in rows) == Counter(map(tuple, docs.collect()))
+    assert sorted(Counter(row["shard"] for row in rows).values()) == pytest.approx([500] * 6, abs=2)
+    assert_gapless_slots(rows)
