@@ -65,9 +65,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
 def with_copy_numbers(rows: DataFrame, identity: str, crowd: int) -> DataFrame:
     """Add ``copy``: a number of its own for each of over ``crowd`` rows with one ``identity``, and null for the others.
 
-    No hash of the content can spread a repeated row over tasks. Hashes skip nulls, so one that includes ``copy`` spreads
-    the crowds and leaves all other rows where they were. The numbers follow the input's order, and are written down so
-    that a repeated task finds the same ones. ``identity`` must not be null.
+    No hash of the content can spread a repeated row over tasks. Hashes skip nulls, so one that includes ``copy``
+    spreads the crowds and leaves all other rows where they were. The numbers follow the input's order, and are written
+    down so that a repeated task finds the same ones. ``identity`` must not be null.
     """
     crowded = materialize(rows.groupBy(identity).count().where(F.col("count") > crowd).select(identity))
     no_number = F.lit(None).cast("long")

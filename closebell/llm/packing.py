@@ -29,9 +29,9 @@ def pack_pieces(
     ``exchanges`` times. ``partition_id``, ``partition_sequences`` and ``lower_bound`` describe the partition in which a
     row was packed last.
 
-    Every row is placed once, also a repeated one, and equal lengths are ordered by a hash of the row. Repeats that would
-    fill over an eighth of a partition are dealt out one by one. Other columns are carried along, and those of the added
-    names are replaced. A length that is null or outside 1 to ``capacity`` raises.
+    Every row is placed once, also a repeated one, and equal lengths are ordered by a hash of the row. Repeats that
+    would fill over an eighth of a partition are dealt out one by one. Other columns are carried along, and those of the
+    added names are replaced. A length that is null or outside 1 to ``capacity`` raises.
     """
     row = F.struct(*other_columns(pieces, *PLACEMENT))
     unfit = F.raise_error(F.lit(f"The length of a piece must be between 1 and {capacity}."))
