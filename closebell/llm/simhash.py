@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.batches import per_text
 from closebell.llm.components import connected_components, spanning_stars
-from closebell.llm.frames import constants, salted_lookup
+from closebell.llm.frames import constants, salted_lookup, with_fields
 from closebell.operators.skew import lookup
 from closebell.session import materialize, task_count
 
@@ -90,11 +90,22 @@ def fingerprint_classes(prints: DataFrame, max_distance: int = 2, cell_capacity:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each class, once, with all its columns. Rows without an id go."""
-    kept = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    survivors = docs.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document.text")))
-    return survivors.withColumn("copy", copy).where("copy = 1").select("document.*")
+    """Keep the document with the smallest id of each class, once, with all its columns.
+
+    Of several rows with that id, one whose text belongs to the class stays. Rows without an id go.
+    """
+    leading = F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))).alias("leading")
+    ids = near_duplicates(docs, shingle_words, max_distance).groupBy("doc_id").agg(leading, F.count("*").alias("n"))
+    # Most ids occur once and lead their class. Listing only the others keeps the join small and ranks few texts.
+    listed = materialize(ids.where((F.col("n") > 1) | F.isnull("leading")).drop("n"))
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("document"))
+    kept, repeated = lookup(rows, listed, "doc_id", "left_anti").select("document.*"), listed.dropna()
+    if repeated.isEmpty():
+        return kept
+    own = fingerprint(F.col("document.text"), shingle_words).alias("own")
+    rivals = with_fields(lookup(rows, repeated, "doc_id"), F.struct(own)).where(F.col("own") == F.col("leading"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("document"))))
+    return kept.union(rivals.withColumn("copy", copy).where("copy = 1").select("document.*"))
 
 
 def _cells(table: DataFrame, max_distance: int, capacity: int) -> DataFrame:

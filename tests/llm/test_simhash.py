@@ -82,3 +82,9 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     kept = simhash.drop_near_duplicates(documents(spark, texts, ids, copy=list("aabcde"), document=[0] * 6))
     assert kept.columns == ["doc_id", "text", "copy", "document"]
     assert values(kept, "doc_id", "copy") == [(2, "a"), (9, "d")]
+
+
+def test_of_an_id_with_several_texts_the_one_that_leads_a_class_stays(spark):
+    originals, own = [prose(seed, 80) for seed in range(8)], [prose(seed, 80) for seed in range(8, 16)]
+    docs = documents(spark, originals + originals + own, [*range(16), *range(8, 16)])
+    assert [row["text"] for row in rows_of(simhash.drop_near_duplicates(docs))] == originals + own
