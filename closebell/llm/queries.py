@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm import urls
+from closebell.llm import merkle, urls
+from closebell.llm.bpe import Vocabulary, with_decoded_text, with_token_ids
+from closebell.llm.collocations import collocations, top_collocations
 from closebell.llm.decontamination import with_contamination
 from closebell.llm.language_id import fit_language_model, with_language
 from closebell.llm.ngram_model import fit_ngram_model, with_ngram_score
 from closebell.llm.packing import pack_pieces
+from closebell.llm.phrases import phrase_counts
 from closebell.llm.quality_classifier import fit_quality_model, with_quality
 from closebell.llm.quality_rules import BASE_RULES, first_rejection, with_rule_verdicts
 from closebell.llm.sharding import document_size, with_shards, write_shards
@@ -20,6 +23,7 @@ ROW_GROUP_BYTES = 128 << 20
 SHARDS = 24
 SEQUENCE_TOKENS = 2_048
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 URL_RULES = (
     urls.UrlRule(urls.ALLOW, "com", "/"),
@@ -134,3 +138,28 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_rejection = first_rejection(BASE_RULES, {name: F.col(name) for name in REPORTED_MEASURES})
     judged = with_rule_verdicts(docs, report=REPORTED_MEASURES)
     return judged.select("doc_id", *REPORTED_MEASURES, base_rejection.isNotNull().alias("base_failed"), "kept")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times."""
+    best = top_collocations(collocations(phrase_counts(read_documents(spark, data_dir))))
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def manifest_audit(recorded: DataFrame, presented: DataFrame) -> DataFrame:
+    """Build the Merkle manifest of the ``recorded`` documents, and say for each whether its ``presented`` copy fits."""
+    audited = merkle.audit(presented, merkle.build_manifest(recorded)).where("leaf is not null")
+    proof = merkle.proof_digest("proof").alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the byte-level vocabulary and decode it again; hashes stand in for ids and text."""
+    vocabulary = Vocabulary.read(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    encoded = with_token_ids(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
+    return with_decoded_text(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
