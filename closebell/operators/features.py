@@ -47,9 +47,14 @@ def vendor_features(vendor_bars: DataFrame, vendor_indicators: DataFrame) -> Dat
     return features.select(*BAR_KEY, *FEATURE_COLUMNS)
 
 
-def newest_vendor_features(vendor_bars: DataFrame, vendor_indicators: DataFrame) -> DataFrame:
-    """The last row of each stock's production features, without building the rows before it."""
-    newest = materialize(newest_vendor_bars(vendor_bars))
+def newest_vendor_features(
+    vendor_bars: DataFrame, vendor_indicators: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """The last row of each stock's production features, without building the rows before it.
+
+    The newest bars are kept in the job's ``output_dir``, or else in the shared folder.
+    """
+    newest = materialize(newest_vendor_bars(vendor_bars), output_dir)
     features = filled_features(newest, readings_for(newest, vendor_indicators))
     return features.select(*BAR_KEY, *BAR_FEATURES, *DAY_LABELS)
 

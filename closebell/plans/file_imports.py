@@ -31,7 +31,8 @@ def import_feature_files(
     out = output_folder(spark, output_dir)
     directory = read_landed(spark, data_dir, "symbol_directory")
     features = Table(spark, f"{out}/imported_features", ["object_key"])
-    with cached(csv_lines.feature_files(read_csv_files(spark, data_dir, files_dir, "data/"), directory)) as files:
+    stored_files = read_csv_files(spark, data_dir, files_dir, "data/", out)
+    with cached(csv_lines.feature_files(stored_files, directory)) as files:
         lines = csv_lines.feature_lines(files)
         rows = lines.where("fits_header").select("object_key", "line_no", "symbol", *csv_lines.FEATURE_HEADERS)
         run_together(
@@ -50,8 +51,9 @@ def import_prediction_files(
     Writes ``imported_predictions`` with all input columns, and malformed lines and lines with a bad date to
     ``quarantined_prediction_lines``.
     """
-    with cached(_prediction_files(spark, data_dir, files_dir)) as files:
-        log = _import_logs(files, output_folder(spark, output_dir))
+    out = output_folder(spark, output_dir)
+    with cached(_prediction_files(spark, data_dir, files_dir, out)) as files:
+        log = _import_logs(files, out)
     return log.read().select("object_key", "bar_date", *LOG_KEY, "close_px", "prediction", "predicted_action")
 
 
@@ -65,7 +67,7 @@ def monitor_prediction_files(
     """
     out, keys = output_folder(spark, output_dir), ["object_key", *LOG_KEY]
     reports = Table(spark, f"{out}/file_reports", ["object_key"])
-    with cached(_prediction_files(spark, data_dir, files_dir)) as files:
+    with cached(_prediction_files(spark, data_dir, files_dir, out)) as files:
         entries = _import_logs(files, out).read_last_write().withColumnRenamed("line_no", "entry_id")
         reports.upsert(log_reports(entries, keys), replaced=files)
     metrics = ("aligned_rows", "pairs", "mean_error", "mae", "mse", "rmse", "mape", "r2")
@@ -76,8 +78,8 @@ def export_prediction_files(spark: SparkSession, data_dir: str, output_dir: str
     """Keep every log as ``predictions/Predictions_<company>_<model>_<team>.csv``, adding the days that a file lacks.
 
     The files lie below ``files`` in the output folder, which the other jobs here take as ``files_dir``. A stock that is
-    not listed goes by its symbol. ``exported_files`` counts the lines that each file got. Returns their data lines as
-    read back.
+    not listed goes by its symbol. A key that cannot name a file there gets a substitute and stops no other file.
+    ``exported_files`` has both names, and counts the lines that each file got. Returns their data lines as read back.
     """
     out = output_folder(spark, output_dir)
     folder = Folder.at(spark, f"{out}/files")
@@ -85,8 +87,8 @@ def export_prediction_files(spark: SparkSession, data_dir: str, output_dir: str
     days = logged_days(read_landed(spark, data_dir, "prediction_log")).join(directory, "symbol", "left")
     key = F.format_string("predictions/Predictions_%s_%s_%s.csv", F.coalesce("company", "symbol"), "model_name", "team")
     appending = append_log_files(days.withColumn("object_key", key), folder)
-    exported = Table(spark, f"{out}/exported_files").overwrite(appending)
-    files = folder.contents(exported.read()).selectExpr("file_path as object_key", "string(file_bytes) as body")
+    exported = Table(spark, f"{out}/exported_files").overwrite(appending).read()
+    files = folder.contents(exported, ["object_key"]).selectExpr("object_key", "string(file_bytes) as body")
     lines = csv_lines.lines_as_written(files)
     return lines.select("object_key", "line_no", *LOG_FILE_COLUMNS, "prediction", "predicted_action")
 
@@ -114,7 +116,7 @@ def trade_prep_job(
 def prepare_forecasts(spark: SparkSession, source_dir: str, out: str, files_dir: str | None) -> DataFrame:
     """The stage that several jobs share: each usable prediction file's last forecast, with the reports on the rest."""
     listing = Table(spark, f"{out}/prediction_files")
-    with cached(_prediction_files(spark, source_dir, files_dir)) as files:
+    with cached(_prediction_files(spark, source_dir, files_dir, out)) as files:
         malformed = csv_lines.rejected_lines(csv_lines.split_lines(files.where("is_log and team is not null"), {}))
         run_together(
             spark,
@@ -125,21 +127,26 @@ def prepare_forecasts(spark: SparkSession, source_dir: str, out: str, files_dir:
 
 
 def team_log_files(
-    spark: SparkSession, data_dir: str, teams: tuple[str, ...] = ("red", "blue"), files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    teams: tuple[str, ...] = ("red", "blue"),
+    files_dir: str | None = None,
+    scratch_dir: str | None = None,
 ) -> DataFrame:
     """Select the teams' prediction files, and show which files a substring match would wrongly hand them.
 
-    Every name that starts with ``Predictions_`` contains ``red``, for example.
+    Every name that starts with ``Predictions_`` contains ``red``, for example. The listing of a real folder is kept in
+    ``scratch_dir``, or else in the shared folder.
     """
     directory = read_landed(spark, data_dir, "symbol_directory")
-    return csv_lines.team_matches(list_csv_files(spark, data_dir, files_dir), directory, teams).select(
+    return csv_lines.team_matches(list_csv_files(spark, data_dir, files_dir, scratch_dir), directory, teams).select(
         "team", "object_key", "base_name", "company", "symbol", "exact_match"
     )
 
 
-def _prediction_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
+def _prediction_files(spark: SparkSession, data_dir: str, files_dir: str | None, out: str) -> DataFrame:
     return csv_lines.prediction_files(
-        read_csv_files(spark, data_dir, files_dir, "predictions/"),
+        read_csv_files(spark, data_dir, files_dir, "predictions/", out),
         read_landed(spark, data_dir, "symbol_directory"),
         read_landed(spark, data_dir, "broker_accounts"),
     )

@@ -36,8 +36,9 @@ def serve_latest_predictions(
     A model that gives no prediction says why in ``status`` and stops no other. All rows are written with their inputs
     to ``served_predictions``.
     """
+    out = output_folder(spark, output_dir)
     models = read_models(spark, data_dir, store_dir, model_names).where(F.col("serving") | bool(model_names))
-    paired = lookup(models, newest_vendor_features(*read_vendor_feeds(spark, data_dir)), "symbol", "left")
+    paired = lookup(models, newest_vendor_features(*read_vendor_feeds(spark, data_dir), out), "symbol", "left")
     status = (
         F.when(~F.col("serving"), "not_serving")
         .when(~F.col("well_formed"), "bad_model")
@@ -57,7 +58,7 @@ def serve_latest_predictions(
         *BAR_FEATURES,
         "prediction",
     )
-    stored = Table(spark, f"{output_folder(spark, output_dir)}/served_predictions").overwrite(served).read()
+    stored = Table(spark, f"{out}/served_predictions").overwrite(served).read()
     return stored.drop(*(name for name in BAR_FEATURES if name != "close_px"))
 
 
@@ -119,9 +120,12 @@ def deploy_models_job(
     return stored.join(report.drop("serving"), "model_name").select(*report.columns)
 
 
-def scoring_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the JSON request that an outside model service expects from each stock's newest feature row."""
-    newest = newest_vendor_features(*read_vendor_feeds(spark, data_dir))
+def scoring_payloads(spark: SparkSession, data_dir: str, scratch_dir: str | None = None) -> DataFrame:
+    """Build the JSON request that an outside model service expects from each stock's newest feature row.
+
+    The newest bars are kept in ``scratch_dir``, or else in the shared folder.
+    """
+    newest = newest_vendor_features(*read_vendor_feeds(spark, data_dir), scratch_dir)
     return responses.with_payload(newest).select(*BAR_KEY, "close_px", "payload")
 
 

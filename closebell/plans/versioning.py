@@ -31,7 +31,8 @@ def version_snapshot_manifest(
 
     The table ``manifest`` keeps earlier snapshots and takes each snapshot once.
     """
-    return _record(_hashed_files(spark, data_dir, folder, snapshot_at), output_folder(spark, output_dir)).read()
+    out = output_folder(spark, output_dir)
+    return _record(_hashed_files(spark, data_dir, folder, snapshot_at, out), out).read()
 
 
 def content_store_push(
@@ -45,8 +46,9 @@ def content_store_push(
 
     Only content that ``contents`` lacks is written. Returns how often each content occurs and the bytes that saves.
     """
-    files = _hashed_files(spark, data_dir, folder, snapshot_at)
-    store = Table(spark, f"{output_folder(spark, output_dir)}/contents", ["md5"])
+    out = output_folder(spark, output_dir)
+    files = _hashed_files(spark, data_dir, folder, snapshot_at, out)
+    store = Table(spark, f"{out}/contents", ["md5"])
     contents = files.dropDuplicates(["md5"])
     if folder is not None:
         lacking = contents.join(store.read(), "md5", "left_anti") if store.exists() else contents
@@ -120,7 +122,11 @@ def _record(hashed: DataFrame, out: str) -> Table:
 
 
 def _hashed_files(
-    spark: SparkSession, data_dir: str, folder: str | None = None, snapshot_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    snapshot_at: datetime | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     if folder is None:
         return snapshots.with_hashes(read_landed(spark, data_dir, "snapshot_files"))
@@ -129,4 +135,4 @@ def _hashed_files(
         "snapshot_at": F.lit(as_utc(snapshot_at)),
     }
     tree = Folder.at(spark, folder)
-    return materialize(tree.hashes(tree.listing(spark))).withColumns(snapshot)
+    return materialize(tree.hashes(tree.listing(spark, out)), out).withColumns(snapshot)

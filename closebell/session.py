@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Split a skewed join partition even where the next step then needs a shuffle of its own.
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+ACTIONS_AT_ONCE = 16
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,14 +58,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/closebell-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a new table in the shared folder and read them back.
+def materialize(rows: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write rows to a new table, below ``scratch`` in a job's output folder or else in the shared one, and read them.
 
     They then outlive any executor, and Spark plans their joins by their true size.
     """
-    path = output_folder(rows.sparkSession, None)
+    spark = rows.sparkSession
+    path = f"{output_dir.rstrip('/')}/scratch/{uuid.uuid4().hex}" if output_dir else output_folder(spark, None)
     rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -84,6 +86,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     """Submit independent Spark actions at once, so that small writes fill the gaps that large ones leave."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return tuple(action.result() for action in running)

@@ -4,9 +4,10 @@ Spark's file sources pass over empty files and names that begin with a dot or an
 names themselves. So these functions go through Arrow's file systems. A ``file_path`` is relative to the folder.
 """
 
+import errno
 import hashlib
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from closebell.sources.schemas import arrow_schema
 
 CHUNK_BYTES = 8 << 20
 
+# The errors by which a file system refuses a name, as opposed to being full, forbidden or out of reach.
+_REFUSALS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL, errno.EILSEQ}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -33,8 +37,11 @@ class Folder:
         """The folder that Spark would take the location to mean."""
         return cls(*arrow_location(qualified_uri(spark, location)))
 
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """The ``file_path`` of every file at any depth. The folders of one depth are listed in parallel."""
+    def listing(self, spark: SparkSession, output_dir: str | None = None) -> DataFrame:
+        """The ``file_path`` of every file at any depth. The folders of one depth are listed in parallel.
+
+        The list is kept in the job's ``output_dir``, or else in the shared folder.
+        """
 
         def entries(file_path: str) -> list[dict]:
             found = self.file_system.get_file_info(arrow_fs.FileSelector(f"{self.root}/{file_path}".rstrip("/")))
@@ -43,18 +50,19 @@ class Folder:
         folders = spark.range(1).select(F.lit("").alias("file_path"))
         files = folders.where("false")
         while not folders.isEmpty():
-            level = materialize(for_each_file(folders, entries, "file_path string, kind string"))
+            level = materialize(for_each_file(folders, entries, "file_path string, kind string"), output_dir)
             files = files.union(level.where("kind = 'File'").select("file_path"))
             folders = level.where("kind = 'Directory'").select("file_path")
         return files
 
-    def contents(self, files: DataFrame) -> DataFrame:
-        """The ``file_path`` and ``file_bytes`` of the given files; no other is opened."""
+    def contents(self, files: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+        """The ``file_path`` and ``file_bytes`` of the given files, with their text ``labels``; no other is opened."""
 
-        def whole(file_path: str) -> list[dict]:
-            return [{"file_path": file_path, "file_bytes": self.read(file_path)}]
+        def whole(file_path: str, **given: str) -> list[dict]:
+            return [{"file_path": file_path, "file_bytes": self.read(file_path), **given}]
 
-        return for_each_file(files.select("file_path"), whole, "file_path string, file_bytes binary")
+        schema = ", ".join(["file_path string, file_bytes binary", *(f"{name} string" for name in labels)])
+        return for_each_file(files.select("file_path", *labels), whole, schema)
 
     def hashes(self, files: DataFrame) -> DataFrame:
         """The ``file_path``, ``md5`` and ``size_bytes`` of the given files, which are read in chunks."""
@@ -84,14 +92,23 @@ class Folder:
             self.file_system.create_dir(path.rpartition("/")[0])
         with self.file_system.open_output_stream(draft) as file:
             file.write(content)
-        self.file_system.move(draft, target)
+        try:
+            self.file_system.move(draft, target)
+        except OSError:
+            self.file_system.delete_file(draft)
+            raise
 
     def _inside(self, file_path: str) -> str:
-        if {"", ".", ".."} & set(file_path.split("/")):
-            raise ValueError(f"{file_path!r} does not name a file inside {self.root}")
+        if {"", ".", ".."} & set(file_path.split("/")) or "\0" in file_path:
+            raise OSError(errno.EINVAL, f"{file_path!r} does not name a file inside {self.root}")
         return f"{self.root}/{file_path}"
 
 
+def is_refused_name(error: OSError) -> bool:
+    """Whether a read or write failed only because of the file's name."""
+    return error.errno in _REFUSALS
+
+
 def for_each_file(files: DataFrame, visit: Callable[..., list[dict]], schema: str) -> DataFrame:
     """Deal rows out by ``file_path``, and let ``visit`` turn the columns of each into that file's result rows."""
     result = arrow_schema(schema)

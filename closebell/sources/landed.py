@@ -1,6 +1,6 @@
 """Readers for the tables that feeds, brokers and model services land in a data folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from closebell.session import task_count
 from closebell.sources.files import Folder
 from closebell.sources.folders import arrow_location, matching_paths, parquet_columns
-from closebell.sources.schemas import SCHEMAS, ddl
+from closebell.sources.schemas import SCHEMAS, VENDOR_FEEDS, ddl
 from closebell.sources.tables import Table
 
 # A text batch that does not fit its schema fails the read instead of turning into nulls.
@@ -68,9 +68,17 @@ def no_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], ddl(SCHEMAS[table])).where("false")
 
 
-def read_vendor_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The vendor's bars and its indicator readings."""
-    return read_landed(spark, data_dir, "vendor_bars"), read_landed(spark, data_dir, "vendor_indicators")
+def read_vendor_feeds(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The vendor's bars and its indicator readings, of the named stocks or of all."""
+    bars, indicators = (read_landed(spark, data_dir, table).where(is_named(symbols)) for table in VENDOR_FEEDS)
+    return bars, indicators
+
+
+def is_named(symbols: Sequence[str] | None) -> Column:
+    """Whether a row's stock is among the symbols, as a filter that reaches the scan. None names every stock."""
+    return F.lit(True) if symbols is None else F.col("symbol").isin(list(symbols))
 
 
 def read_batches(spark: SparkSession, table: str, paths: list[str], file_format: str = "parquet") -> DataFrame:
@@ -100,19 +108,23 @@ def stream_landed(spark: SparkSession, inbox: str, table: str, file_format: str
     return reader.load(inbox, file_format).withColumns(checked)
 
 
-def list_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+def list_csv_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """The ``object_key`` of the real files below ``files_dir``, or else of the landed ones. No file is opened."""
     if files_dir is None:
         return read_landed(spark, data_dir, "csv_files").select("object_key")
-    return Folder.at(spark, files_dir).listing(spark).toDF("object_key")
+    return Folder.at(spark, files_dir).listing(spark, output_dir).toDF("object_key")
 
 
-def read_csv_files(spark: SparkSession, data_dir: str, files_dir: str | None = None, prefix: str = "") -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None, prefix: str = "", output_dir: str | None = None
+) -> DataFrame:
     """The ``object_key`` and ``body`` of those of these files whose key starts with ``prefix``."""
     if files_dir is None:
         return read_landed(spark, data_dir, "csv_files").where(F.col("object_key").startswith(prefix))
     folder = Folder.at(spark, files_dir)
-    files = folder.contents(folder.listing(spark).where(F.col("file_path").startswith(prefix)))
+    files = folder.contents(folder.listing(spark, output_dir).where(F.col("file_path").startswith(prefix)))
     return files.selectExpr("file_path as object_key", "make_valid_utf8(string(file_bytes)) as body")
 
 

@@ -1,10 +1,12 @@
 """Prediction logs as real CSV files, which grow by the days that they lack."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.vocabulary import FORECAST_FIELD, HEADERS
-from closebell.sources.files import Folder, for_each_file
+from closebell.sources.files import Folder, for_each_file, is_refused_name
 from closebell.sources.schemas import BAR_VALUES, INDICATORS
 
 LOG_FILE_COLUMNS = ("bar_date", *BAR_VALUES, *INDICATORS)
@@ -14,12 +16,13 @@ _HEADER = tuple(name.encode() for name in (*(HEADERS[column] for column in LOG_F
 def append_log_files(days: DataFrame, folder: Folder) -> DataFrame:
     """Bring the file of each ``object_key`` up to date with its logged days, when the returned rows are computed.
 
-    They give each ``file_path`` with its ``lines_added``. A missing file is created with a header, and an existing one
+    They give each key with its ``file_path`` and ``lines_added``. The path is the key, or else, if that cannot name a
+    file in the folder, ``renamed/<hash of the key>.csv``. A missing file is created with a header, and an existing one
     gets the lines of the days it lacks, in the column order of its own header. So computing the rows again, as Spark
     does for a lost task, adds nothing. An action that would break its line is left empty, since nothing is quoted.
     """
 
-    def append(file_path: str, lines: list[str]) -> list[dict]:
+    def append(file_path: str, lines: list[str]) -> dict:
         content = (folder.read(file_path) if folder.holds(file_path) else b"") or b",".join(_HEADER) + b"\n"
         header, *stored = (line.removesuffix(b"\r").split(b",") for line in content.split(b"\n"))
         if _HEADER[0] not in header:
@@ -29,7 +32,16 @@ def append_log_files(days: DataFrame, folder: Folder) -> DataFrame:
         added = [b",".join(row.get(name, b"") for name in header) for row in rows if row[_HEADER[0]] not in known]
         if added:
             folder.write(file_path, b"\n".join([content.removesuffix(b"\n"), *added, b""]))
-        return [{"file_path": file_path, "lines_added": len(added)}]
+        return {"file_path": file_path, "lines_added": len(added)}
+
+    def place(file_path: str, lines: list[str]) -> list[dict]:
+        key, substitute = {"object_key": file_path}, f"renamed/{hashlib.sha256(file_path.encode()).hexdigest()}.csv"
+        try:
+            return [key | append(substitute if folder.holds(substitute) else file_path, lines)]
+        except OSError as error:
+            if not is_refused_name(error):
+                raise
+            return [key | append(substitute, lines)]
 
     action = F.when(~F.col("predicted_action").rlike("[,\r\n]"), F.col("predicted_action"))
     forecast = F.coalesce(F.col("prediction").cast("string"), action)
@@ -37,4 +49,4 @@ def append_log_files(days: DataFrame, folder: Folder) -> DataFrame:
     line = F.struct("bar_date", "entry_id", F.array_join(F.array(*cells), ",", "").alias("line"))
     files = days.groupBy(F.col("object_key").alias("file_path"))
     files = files.agg(F.sort_array(F.collect_list(line))["line"].alias("lines"))
-    return for_each_file(files, append, "file_path string, lines_added bigint")
+    return for_each_file(files, place, "object_key string, file_path string, lines_added bigint")

@@ -10,6 +10,8 @@ BROKER_VALUES = (*BAR_VALUES, "trade_count", "vwap")
 INDICATORS = ("rsi", "sma", "ema", "dema")
 BAR_FEATURES = (*BAR_VALUES, *INDICATORS, "diff")
 
+VENDOR_FEEDS = ("vendor_bars", "vendor_indicators")
+
 BAR_KEY = ("symbol", "bar_date")
 FETCH_KEY = ("symbol", "fetched_at")
 LOG_KEY = ("team", "model_name", "symbol")

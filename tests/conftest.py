@@ -59,6 +59,16 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def no_shared_folder(monkeypatch) -> None:
+    """As on a cluster without ``spark.checkpoint.dir``, a job can write only to the output folder that it is given."""
+
+    def unavailable(spark) -> str:
+        raise AssertionError("The job has asked for the shared folder")
+
+    monkeypatch.setattr("closebell.session.shared_folder", unavailable)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -77,6 +77,14 @@ def land(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_tree(folder: Path, files: dict[str, bytes]) -> str:
+    """Write real files below a folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The chosen columns as sorted tuples, nulls first; plain values for a single column."""
     found = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(x is not None, x) for x in row])
