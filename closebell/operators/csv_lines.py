@@ -54,28 +54,33 @@ def prediction_files(csv_files: DataFrame, directory: DataFrame, broker_accounts
     return known.select("object_key", "is_log", "tokens", "team", "symbol", "body")
 
 
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``lines`` of each file's ``body``, and the names in the first as its ``header``."""
+    lines = F.expr(r"split(replace(body, '\r\n', '\n'), '\n')")
+    return files.withColumn("lines", lines).withColumn("header", F.expr("split(lines[0], ',')"))
+
+
+def numbered_lines(headed: DataFrame) -> DataFrame:
+    """From ``with_header``, a row with the ``cells`` of each line that is neither empty nor a header."""
+    kept = [name for name in headed.columns if name not in ("body", "lines", "header")]
+    lines = (
+        headed.selectExpr(*kept, "lines", "lines[0] as header_line", "size(header) as width")
+        .selectExpr("* except (lines)", "posexplode(lines) as (offset, line)")
+        .where("line != '' and line != header_line")
+        .withColumn("cells", F.split("line", ","))
+    )
+    return lines.selectExpr(*kept, "offset + 1 as line_no", "line", "size(cells) = width as fits_header", "cells")
+
+
 def split_lines(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per line that is neither empty nor a header, with its ``line_no`` and the text of the wanted cells.
 
     ``headers`` gives each wanted column's possible header names; the first that a file has is used. A line
     ``fits_header`` if it has as many fields.
     """
-    kept = [name for name in files.columns if name != "body"]
     positions = ", ".join(f"{_position(names)} as {column}" for column, names in headers.items())
-    lines = (
-        _with_header(files)
-        .selectExpr(*kept, "lines", "lines[0] as header_line", "size(header) as width", f"struct({positions}) as at")
-        .selectExpr("* except (lines)", "posexplode(lines) as (offset, line)")
-        .where("line != '' and line != header_line")
-        .withColumn("cells", F.split("line", ","))
-    )
-    return lines.selectExpr(
-        *kept,
-        "offset + 1 as line_no",
-        "line",
-        "size(cells) = width as fits_header",
-        *(f"get(cells, at.{column}) as {column}" for column in headers),
-    )
+    lines = numbered_lines(with_header(files).withColumn("at", F.expr(f"struct({positions})")))
+    return lines.selectExpr("* except (at, cells)", *(f"get(cells, at.{column}) as {column}" for column in headers))
 
 
 def feature_lines(files: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def rejected_lines(lines: DataFrame, need_date: bool = False) -> DataFrame:
 def last_forecasts(files: DataFrame) -> DataFrame:
     """Each prediction file's forecast on its last sound line, or the ``reason`` why the file gives none."""
     is_sound = "line != '' and line != lines[0] and length(line) - length(replace(line, ',')) + 1 = size(header)"
-    last = _with_header(files).withColumns(
+    last = with_header(files).withColumns(
         {
             "last_line": F.expr(f"try_element_at(filter(lines, line -> {is_sound}), -1)"),
             "at": F.expr(_position([FORECAST_FIELD])),
@@ -145,11 +150,6 @@ def team_matches(csv_files: DataFrame, directory: DataFrame, teams: Sequence[str
     return with_symbol(matches, directory)
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    lines = F.expr(r"split(replace(body, '\r\n', '\n'), '\n')")
-    return files.withColumn("lines", lines).withColumn("header", F.expr("split(lines[0], ',')"))
-
-
 def _position(header_names: Sequence[str]) -> str:
     """SQL for the index from 0 of the first of the names that the header has; null if it has none."""
     found = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in header_names)

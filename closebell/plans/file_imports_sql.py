@@ -24,15 +24,16 @@ def _cell(*headers: str) -> str:
 
 
 def _number(*headers: str) -> str:
-    return _decimal(_cell(*headers))
+    return decimal_number(_cell(*headers))
 
 
-def _decimal(cell: str) -> str:
+def decimal_number(cell: str) -> str:
+    """The value of a cell that is a finite decimal number."""
     return f"""CASE WHEN regexp_full_match({cell}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                     AND isfinite(TRY_CAST({cell} AS DOUBLE)) THEN CAST({cell} AS DOUBLE) END"""
 
 
-_DATA_LINES = r"""
+DATA_LINES = r"""
     texts AS (SELECT object_key, regexp_split_to_array(body, '\r?\n') AS lines FROM csv_files),
     all_lines AS (
         SELECT object_key, string_split(lines[1], ',') AS header, unnest(lines) AS line,
@@ -62,7 +63,7 @@ _FORECAST = f"""
     END AS predicted_action"""
 
 IMPORT_FEATURE_FILES = f"""
-WITH {_DATA_LINES}
+WITH {DATA_LINES}
 SELECT object_key, line_no, coalesce(by_company.symbol, by_symbol.symbol, 'UNKNOWN') AS symbol,
     {valid_day(_cell("Datum"))} AS bar_date,
     {", ".join(f"{_number(header)} AS {name}" for name, header in _NUMBER_HEADERS.items())},
@@ -76,7 +77,7 @@ WHERE starts_with(object_key, 'data/data_') AND ends_with(object_key, '.csv')
 """
 
 IMPORT_PREDICTION_FILES = f"""
-WITH {_DATA_LINES}, {_LOG_FILES}
+WITH {DATA_LINES}, {_LOG_FILES}
 SELECT object_key, {valid_day(_cell("Datum"))} AS bar_date,
     CASE WHEN ends_in_team AND len(tokens) >= 3 THEN lower(tokens[-1]) END AS team,
     coalesce(array_to_string(CASE WHEN team IS NULL THEN tokens[3:] ELSE tokens[3:-2] END, '_'), '') AS model_name,
@@ -100,7 +101,7 @@ FROM shifted GROUP BY object_key, team, model_name, symbol HAVING count(*) >= 2
 EXPORT_PREDICTION_FILES = rf"""
 WITH {LOG_DAYS},
     written AS (
-        SELECT * EXCLUDE (prediction, predicted_action), coalesce(prediction, {_decimal("predicted_action")}) AS number,
+        SELECT * EXCLUDE (prediction, predicted_action), coalesce(prediction, {decimal_number("predicted_action")}) AS number,
             CASE WHEN regexp_full_match(predicted_action, '[^,\r\n]+') THEN predicted_action END AS action,
             format('predictions/Predictions_{{}}_{{}}_{{}}.csv', coalesce(company, symbol), model_name, team)
                 AS object_key
@@ -112,7 +113,7 @@ FROM written
 """
 
 TRADE_PREP_JOB = f"""
-WITH {_DATA_LINES}, {_LOG_FILES}
+WITH {DATA_LINES}, {_LOG_FILES}
 SELECT object_key, lower(tokens[-1]) AS team, symbol, {_FORECAST}
 FROM log_files JOIN data_lines USING (object_key)
 WHERE ends_in_team AND list_contains(header, 'Schluss_predictions')
