@@ -5,6 +5,7 @@ A job's options are the parameters of its function, and its help is the function
 
 import argparse
 import inspect
+import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -12,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from closebell.plans import (
+    csv_tables,
     daily,
     datasets,
     feed_checks,
@@ -19,6 +21,7 @@ from closebell.plans import (
     indicators,
     ingest,
     monitoring,
+    refresh,
     serving,
     tracking,
     trading,
@@ -32,6 +35,7 @@ from closebell.streaming import indicators as live_indicators
 MODULES = (
     daily,
     ingest,
+    refresh,
     feed_checks,
     indicators,
     datasets,
@@ -40,6 +44,7 @@ MODULES = (
     monitoring,
     trading,
     file_imports,
+    csv_tables,
     tracking,
     versioning,
     live_indicators,
@@ -93,10 +98,13 @@ def _is_job(function: Callable) -> bool:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    """How to parse a parameter annotated as ``T``, ``T | None`` or ``tuple[T, ...]``."""
-    value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    """How to parse a parameter annotated as ``T`` or ``tuple[T, ...]``, either of which may be optional."""
+    annotation = parameter.annotation
+    if isinstance(annotation, types.UnionType):
+        annotation, _ = typing.get_args(annotation)
+    value_type, *is_repeated = typing.get_args(annotation) or [annotation]
     option = {"default": parameter.default, "help": "default: %(default)s"}
     if value_type is bool:
         return option | {"action": argparse.BooleanOptionalAction}
-    parse = value_type.fromisoformat if value_type in (date, datetime) else value_type
-    return option | {"type": parse, "nargs": "+" if typing.get_origin(parameter.annotation) is tuple else None}
+    parse = value_type.fromisoformat if value_type in (date, datetime) else getattr(value_type, "parse", value_type)
+    return option | {"type": parse, "nargs": "+" if is_repeated else None}

@@ -10,6 +10,9 @@ UNKNOWN_SYMBOL = "UNKNOWN"
 UNKNOWN_COMPANY = "Company"
 MISSING_PART = "None"
 
+# The longest name that common file systems take.
+MAX_NAME_BYTES = 255
+
 
 def base_name(path: str) -> Column:
     """The part of a path after its last slash."""
@@ -26,6 +29,18 @@ def data_file(company: str) -> Column:
     return F.format_string("data_%s.csv", company)
 
 
+def company_of_data_file(file_name: str) -> Column:
+    """The inverse of ``data_file``."""
+    return F.regexp_extract(file_name, r"(?s)\Adata_(.*)\.csv\z", 1)
+
+
+def path_part(name: Column) -> Column:
+    """A name as one part of a path. One that is too long or has a slash keeps both ends, with its hash between them."""
+    plain = F.translate(name, "/\0", "__")
+    substitute = F.concat_ws("~", F.substring(plain, 1, 30), F.sha2(name, 256), F.substring(plain, -4, 4))
+    return F.when((plain == name) & (F.octet_length(name) <= MAX_NAME_BYTES), name).otherwise(substitute)
+
+
 def run_name(company: str, model_type: str, team: str, started_at: str) -> Column:
     """``<company>_<model type>_<team>_<UTC stamp>``"""
     return F.concat_ws("_", company, _written(model_type), _written(team), utc_stamp(started_at))

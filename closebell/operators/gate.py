@@ -1,5 +1,8 @@
 """The quality gate: a stock is published only if the prices of its newest bar are plausible."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,14 +10,45 @@ from closebell.operators.feeds import newest_bar_per_fetch
 from closebell.operators.series import fill_gaps, in_date_order
 from closebell.sources.schemas import PRICES
 
-# The lowest and highest plausible price, both included.
+# The lowest and highest plausible price, both included, of a column that is given no range of its own.
 PRICE_BOUNDS = (1.0, 5000.0)
+VIOLATION = ("failed_column", "failed_value", "lower_bound", "upper_bound")
+
+
+@dataclass(frozen=True)
+class PriceRange:
+    """The lowest and highest plausible value of one price column, both included."""
+
+    column: str
+    low: float
+    high: float
+
+    def __post_init__(self):
+        if self.column not in PRICES or not self.low <= self.high:
+            raise ValueError(f"{self} needs a column among {', '.join(PRICES)} and a low that is not above its high")
+
+    @classmethod
+    def parse(cls, text: str) -> "PriceRange":
+        """A range written as ``close_px=1:9000``."""
+        column, _, bounds = text.partition("=")
+        low, _, high = bounds.partition(":")
+        return cls(column, float(low), float(high))
+
 
+def in_bounds(ranges: Sequence[PriceRange] = ()) -> Column:
+    """Whether all four prices lie within their ranges. A null price passes, so fill gaps first to reject them."""
+    return F.expr(" and ".join(f"({_is_outside(own)}) is not true" for own in _all_ranges(ranges)))
 
-def in_bounds(bounds: tuple[float, float] = PRICE_BOUNDS) -> Column:
-    """Whether all four prices lie within the bounds. A null price passes, so fill gaps first to reject them."""
-    low, high = bounds
-    return F.coalesce((F.least(*PRICES) >= low) & (F.greatest(*PRICES) <= high), F.lit(True))
+
+def first_violation(ranges: Sequence[PriceRange] = ()) -> Column:
+    """A struct of the ``VIOLATION`` fields for the first price that is outside its range or 0; null if none is."""
+
+    def violation(own: PriceRange) -> Column:
+        values = F.lit(own.column), F.col(own.column), F.lit(float(own.low)), F.lit(float(own.high))
+        fields = F.struct(*(value.alias(name) for value, name in zip(values, VIOLATION)))
+        return F.when(F.expr(f"{_is_outside(own)} or {own.column} = 0"), fields)
+
+    return F.coalesce(*map(violation, _all_ranges(ranges)))
 
 
 def zero_column() -> Column:
@@ -22,16 +56,19 @@ def zero_column() -> Column:
     return F.coalesce(*(F.expr(f"if({name} = 0, '{name}', null)") for name in PRICES))
 
 
-def with_verdict(bars: DataFrame, enforce_bounds: bool = True, bounds: tuple[float, float] = PRICE_BOUNDS) -> DataFrame:
+def with_verdict(bars: DataFrame, enforce_bounds: bool = True, ranges: Sequence[PriceRange] = ()) -> DataFrame:
     """Judge each bar after setting its missing prices to 0.
 
-    Adds ``in_bounds``, ``zero_column``, ``accepted`` and the ``reason`` for a rejection. A zero price always rejects.
+    Adds ``in_bounds``, ``zero_column``, ``accepted``, and for a rejection its ``reason`` and the ``VIOLATION`` columns.
+    A zero price stands for a gap, and rejects whatever the ranges are.
     """
-    checked = fill_gaps(bars, PRICES).withColumns({"in_bounds": in_bounds(bounds), "zero_column": zero_column()})
+    checked = fill_gaps(bars, PRICES).withColumns({"in_bounds": in_bounds(ranges), "zero_column": zero_column()})
     reason = F.when(F.col("zero_column").isNotNull(), "zero_price")
     if enforce_bounds:
         reason = reason.when(~F.col("in_bounds"), "out_of_bounds")
-    return checked.withColumns({"reason": reason, "accepted": reason.isNull()})
+    violation = F.when(reason.isNotNull(), first_violation(ranges))
+    judged = checked.withColumns({"reason": reason, "accepted": reason.isNull(), "violation": violation})
+    return judged.select("*", "violation.*").drop("violation")
 
 
 def with_stock_verdict(features: DataFrame, enforce_bounds: bool = True) -> DataFrame:
@@ -58,3 +95,14 @@ def publication_status(verdicts: DataFrame) -> DataFrame:
     )
     status = F.when(F.col("published_at").isNull(), "never_published").when(F.col("is_current"), "current")
     return stocks.withColumn("status", status.otherwise("stale")).drop("is_current")
+
+
+def _all_ranges(ranges: Sequence[PriceRange]) -> list[PriceRange]:
+    given = {own.column: own for own in ranges}
+    if len(given) < len(ranges):
+        raise ValueError("A price column can have only one range")
+    return [given.get(name) or PriceRange(name, *PRICE_BOUNDS) for name in PRICES]
+
+
+def _is_outside(own: PriceRange) -> str:
+    return f"{own.column} < double('{own.low}') or {own.column} > double('{own.high}')"

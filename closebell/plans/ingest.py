@@ -1,5 +1,6 @@
 """Jobs that turn the landed market-data feeds into stored bars and features."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,8 +14,8 @@ from closebell.operators.directory import with_company
 from closebell.operators.features import FEATURE_COLUMNS, broker_features, vendor_features
 from closebell.operators.series import latest_rows
 from closebell.session import materialize, output_folder, run_together
-from closebell.sources.exports import write_feature_files
-from closebell.sources.landed import read_landed, read_vendor_feeds
+from closebell.sources.feature_files import write_feature_files
+from closebell.sources.landed import is_named, read_landed, read_vendor_feeds
 from closebell.sources.schemas import BAR_KEY, PRICES
 from closebell.sources.tables import Table
 from closebell.streaming.replay import arrival_slice
@@ -86,17 +87,21 @@ def _publish_changed(accepted: DataFrame, bars: DataFrame, indicators: DataFrame
 
 
 def extract_training_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    symbols: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Export each stock's vendor features up to the cutoff as a CSV training file with German headers.
+    """Export the named stocks' vendor features, or all, up to the cutoff as CSV training files with German headers.
 
-    In the export ``training_files`` each lies below ``symbol=<symbol>/file_name=data_<company>.csv``, so stocks that
-    share a name stay apart. A stock that fails the gate is ``warned`` but exported. ``training_history`` holds the same
-    rows as a table.
+    In ``training_files`` each is ``symbol=<symbol>/data_<company>.csv``, so stocks that share a name stay apart, and
+    the files of other stocks are not touched. A stock that fails the gate is ``warned`` but exported.
+    ``training_history`` holds the same rows as a table.
     """
     out = output_folder(spark, output_dir)
     # The cut comes last: the verdict and the last label both need the bars after it.
-    features = gate.with_stock_verdict(vendor_features(*read_vendor_feeds(spark, data_dir)))
+    features = gate.with_stock_verdict(vendor_features(*read_vendor_feeds(spark, data_dir, symbols)))
     named = with_company(features.where(F.col("bar_date") <= cutoff), read_landed(spark, data_dir, "symbol_directory"))
     rows = named.select(
         "symbol",
@@ -105,8 +110,8 @@ def extract_training_history(
         *FEATURE_COLUMNS,
         F.expr("not accepted as warned"),
     )
-    history = Table(spark, f"{out}/training_history").overwrite(rows).read()
-    write_feature_files(history.drop("warned"), f"{out}/training_files", ["symbol", "file_name"])
+    history = _replace_stocks(rows, f"{out}/training_history", symbols)
+    write_feature_files(history.drop("warned"), f"{out}/training_files", is_named(symbols))
     return history
 
 
@@ -116,30 +121,40 @@ def extract_broker_features(
     output_dir: str | None = None,
     start: date = date(2023, 1, 1),
     end: date = date(2024, 8, 16),
+    symbols: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Compute indicators and labels over a date range of the broker's bars, and export one CSV per stock.
 
     Writes ``broker_files``, the same rows as the table ``broker_features``, and ``warnings`` for stocks without a bar
-    in the range or with an implausible price on their last one.
+    in the range or with an implausible price on their last one. With ``symbols``, all other stocks stay as they are.
     """
     if start > end:
         raise ValueError(f"The range starts on {start}, after its end on {end}")
     out = output_folder(spark, output_dir)
-    bars = read_landed(spark, data_dir, "broker_bars")
+    bars = read_landed(spark, data_dir, "broker_bars").where(is_named(symbols))
     in_range = feeds.broker_bars_between(bars, start, end)
-    features = Table(spark, f"{out}/broker_features").overwrite(broker_features(in_range)).read()
+    features = _replace_stocks(broker_features(in_range), f"{out}/broker_features", symbols)
 
     newest = latest_rows(features.select(*BAR_KEY, *PRICES), ["symbol"], ["bar_date"])
     warning = F.when(F.isnull("bar_date"), "no_bars_in_range").when(~gate.in_bounds(), "out_of_bounds")
     stocks = bars.select("symbol").distinct().join(newest, "symbol", "left").select(*BAR_KEY, warning.alias("warning"))
+    files = features.withColumn("file_name", data_file("symbol"))
     run_together(
         spark,
-        lambda: write_feature_files(features, f"{out}/broker_files"),
-        lambda: Table(spark, f"{out}/warnings").overwrite(stocks.where("warning is not null")),
+        lambda: write_feature_files(files, f"{out}/broker_files", is_named(symbols)),
+        lambda: _replace_stocks(stocks.where("warning is not null"), f"{out}/warnings", symbols),
     )
     return features
 
 
+def _replace_stocks(rows: DataFrame, path: str, symbols: Sequence[str] | None) -> DataFrame:
+    """Store rows in place of all that a table has for the named stocks, or for any; returns them as stored."""
+    table = Table(rows.sparkSession, path, ["symbol"])
+    if symbols is None or not table.exists():
+        return table.overwrite(rows).read()
+    return table.upsert(rows, table.read().where(is_named(symbols)).select("symbol").distinct()).read_last_write()
+
+
 def unify_bar_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the vendor's and the broker's bars into one layout, without repeats.
 

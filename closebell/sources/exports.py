@@ -1,4 +1,4 @@
-"""Files for outside tools: one CSV per stock or team, and one JSON object per team.
+"""Files for outside tools: one CSV and one JSON object of forecasts per team.
 
 Each export is a new commit that replaces the one before as a whole. Rows are sorted and streamed into their file, so
 no file's content is ever held in memory.
@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.json_values import number_at, string_at
-from closebell.functions.vocabulary import FORECAST_FIELD, HEADERS, LABEL_WORDS, SYMBOL_HEADER, from_german, to_german
+from closebell.functions.vocabulary import FORECAST_FIELD, SYMBOL_HEADER
 from closebell.session import task_count
 from closebell.sources.commits import current_export, write_commit
-from closebell.sources.schemas import ddl
 
 _CSV_OPTIONS = {
     "header": True,
@@ -23,21 +22,6 @@ _CSV_OPTIONS = {
 }
 
 
-def write_feature_files(features: DataFrame, path: str, folders: Sequence[str] = ("symbol",)) -> None:
-    """Export one date-sorted CSV per stock, with German headers and label words, below ``symbol=<symbol>``."""
-    german = features.withColumns({label: to_german(label) for label in LABEL_WORDS}).withColumnsRenamed(HEADERS)
-    _csv_per_key(german, path, folders, [HEADERS["bar_date"]])
-
-
-def read_feature_files(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read back what :func:`write_feature_files` wrote from rows with these column names and types."""
-    schema = ddl({HEADERS.get(name, name): data_type for name, data_type in columns.items()})
-    rows = spark.read.csv(current_export(spark, path), schema, header=True, enforceSchema=False, mode="FAILFAST")
-    # Spark reads an empty name in a folder back as null.
-    english = rows.fillna({"symbol": ""}).withColumnsRenamed({header: name for name, header in HEADERS.items()})
-    return english.withColumns({label: from_german(label, label) for label in LABEL_WORDS}).select(*columns)
-
-
 def write_prediction_lists(forecasts: DataFrame, path: str) -> None:
     """Export one CSV per team that lists forecast and symbol; a symbol may repeat."""
     forecast = F.coalesce(F.col("prediction").cast("string"), "predicted_action")

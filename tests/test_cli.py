@@ -3,6 +3,7 @@
 import pytest
 
 from closebell import cli
+from closebell.operators.gate import PriceRange
 from tests.rows import day, fetch, land, values
 
 
@@ -13,6 +14,8 @@ def test_options_take_the_types_of_the_jobs_parameters():
     )
     assert (options.run_date, options.threshold, options.prediction_types) == (day(1), 0.01, ["regression"])
     assert parse(["publish_vendor_features", "in", "--no-enforce-bounds"]).enforce_bounds is False
+    options = parse(["refresh_stocks_job", "in", "--symbols", "A", "B", "--ranges", "high_px=1:9e3"])
+    assert (options.symbols, options.ranges) == (["A", "B"], [PriceRange("high_px", 1, 9000)])
     with pytest.raises(SystemExit):
         parse(["trade_job", "in", "--run-date", "tomorrow"])
 

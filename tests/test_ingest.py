@@ -9,9 +9,9 @@ import pytest
 from closebell.plans import datasets, ingest, serving
 from closebell.plans.common_sql import FEATURES
 from closebell.sources.commits import current_export
-from closebell.sources.exports import read_feature_files
+from closebell.sources.feature_files import read_feature_files
 from tests.comparison import assert_same_rows, duckdb_rows
-from tests.rows import broker_bar, day, exported_files, fetch, land, stored, values, vendor_bar
+from tests.rows import broker_bar, day, fetch, land, stored, values, vendor_bar
 
 
 def test_a_rejected_stock_keeps_its_earlier_copy(spark, tmp_path, out):
@@ -40,7 +40,7 @@ def test_the_second_day_writes_only_the_refetched_stock_and_returns_them_all(spa
 def test_training_files_are_one_sorted_german_csv_per_stock(spark, awkward_dir, out):
     result = ingest.extract_training_history(spark, awkward_dir, out).drop("warned")
     assert_same_rows(read_feature_files(spark, f"{out}/training_files", dict(result.dtypes)), result)
-    files = exported_files(out, "training_files")
+    files = list(Path(out, "training_files").glob("symbol=*/data_*.csv"))
     assert len(files) == result.select("symbol").distinct().count()
     for file in files:
         rows = list(csv.DictReader(file.read_text().splitlines()))
