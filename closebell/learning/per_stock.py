@@ -67,8 +67,8 @@ def for_each_stock(
     return days.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def fit_series(bars: DataFrame, spec: ModelSpec, seed: int) -> DataFrame:
-    """Fit every series with enough examples. ``bars`` has the ``SERIES_COLUMNS``, features, ``label`` and ``phase``.
+def fit_series(bars: DataFrame, spec: ModelSpec, seed: int, keys: Sequence[str] = SERIES_COLUMNS) -> DataFrame:
+    """Fit every series with enough examples. ``bars`` has the series' ``keys``, features, ``label`` and ``phase``.
 
     One row per series holds the model, its ``history`` per epoch, the ``kept_epoch`` and its ``predictions`` for all
     examples, or else the ``error`` that ended this fit and no other.
@@ -83,10 +83,10 @@ def fit_series(bars: DataFrame, spec: ModelSpec, seed: int) -> DataFrame:
 
     if spec.hidden_sizes:
         # Networks take times that have nothing to do with their few input bytes, so their tasks are not coalesced.
-        bars = bars.repartition(task_count(bars.sparkSession), *SERIES_COLUMNS)
+        bars = bars.repartition(task_count(bars.sparkSession), *keys)
     schema = f"""inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE}, history {HISTORY_TYPE}, kept_epoch int,
                  predictions {PREDICTIONS_TYPE}, error string"""
-    return for_each_stock(usable_examples(bars, spec.features, SERIES_COLUMNS), fit, schema, SERIES_COLUMNS)
+    return for_each_stock(usable_examples(bars, spec.features, keys), fit, schema, keys)
 
 
 def _example_count() -> Column:

@@ -1,15 +1,13 @@
 """Models that MLlib fits over all stocks together."""
 
-import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.learning.examples import feature_value, input_scaling, with_chronological_phase
+from closebell.learning.examples import feature_value, with_chronological_phase
 from closebell.operators.features import recommendation, with_day_labels
 from closebell.operators.feeds import dated_rows, join_indicators, readings_for, vendor_days
 from closebell.operators.gate import in_bounds
@@ -20,8 +18,6 @@ from closebell.sources.schemas import BAR_KEY, BAR_VALUES, INDICATORS
 # The names under which the two models are stored.
 LINEAR_MODEL, ACTION_MODEL = "pooled_linear", "action_classifier"
 
-# Just enough of a penalty to keep the normal equations solvable although diff is close minus open.
-STABILIZING_PENALTY = 1e-9
 PROBABILITY_MARGIN = 1e-6
 CERTAIN_LOG_ODDS = 20.0
 
@@ -35,24 +31,6 @@ ACTION_SIGNALS = {
 }
 
 
-def fit_pooled_linear(training: DataFrame, features: tuple[str, ...]) -> dict | None:
-    """The ``inputs`` and ``layers`` of the least-squares model of all rows; None if there are none.
-
-    Each partition contributes only sums of products, whose size depends on the number of features.
-    """
-    summary = training.agg(input_scaling(features), F.stddev_pop("label").alias("label_spread")).first()
-    if summary.label_spread is None:
-        return None
-    if not math.isfinite(summary.label_spread):
-        raise ValueError("Some training labels are too large for their squared errors to be computed")
-    unused = {"center": 0.0, "spread": 0.0}
-    inputs = [scaling.asDict() | ({} if math.isfinite(scaling.spread) else unused) for scaling in summary.inputs]
-    # MLlib divides its penalty by the labels' spread.
-    regression = LinearRegression(solver="normal", regParam=STABILIZING_PENALTY * summary.label_spread)
-    fitted = regression.fit(training.select("label", _vector(inputs)))
-    return _linear_model(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-
 def with_action_signals(bars: DataFrame) -> DataFrame:
     """Add the classifier's inputs to unfilled bars with their readings. A signal that cannot be told is false."""
     return bars.withColumns({name: F.expr(f"coalesce({signal}, false)") for name, signal in ACTION_SIGNALS.items()})
@@ -73,14 +51,14 @@ def fit_action_classifier(training: DataFrame) -> dict:
     """
     inputs = [{"feature": name, "center": 0.0, "spread": 1.0} for name in ACTION_SIGNALS]
     counts = training.groupBy("label", *ACTION_SIGNALS).count()
-    cells = counts.repartition(1).select(F.expr("double(label = 'buy') as label"), "count", _vector(inputs))
+    cells = counts.repartition(1).select(F.expr("double(label = 'buy') as label"), "count", scaled_vector(inputs))
     with cached(cells):
         buy_share = cells.agg(F.expr("sum(label * count) / sum(count)")).first()[0]
         if buy_share in (None, 0, 1):
             log_odds = {None: 0.0, 0: -CERTAIN_LOG_ODDS, 1: CERTAIN_LOG_ODDS}[buy_share]
-            return _linear_model(inputs, [0.0] * len(inputs), log_odds)
+            return linear_model(inputs, [0.0] * len(inputs), log_odds)
         fitted = LogisticRegression(weightCol="count", family="binomial").fit(cells)
-    return _linear_model(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    return linear_model(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
 def linear_output(model: dict) -> Column:
@@ -98,11 +76,13 @@ def with_predicted_action(examples: DataFrame, model: dict) -> DataFrame:
     return scored.withColumn("predicted_action", F.expr("if(buy_probability >= 0.5, 'buy', 'sell')"))
 
 
-def newest_forecasts(vendor_bars: DataFrame, vendor_indicators: DataFrame, linear: dict, classifier: dict) -> DataFrame:
+def newest_forecasts(
+    vendor_bars: DataFrame, vendor_indicators: DataFrame, linear: dict, classifier: dict, output_dir: str | None = None
+) -> DataFrame:
     """Both pooled models' forecasts from the newest bar of every stock that passes the quality gate."""
     # The signals look back one bar.
     last_two = last_bars(dated_rows(vendor_bars), "bar_date", ["fetched_at"], 2)
-    last_two = materialize(null_non_finite(last_two, BAR_VALUES))
+    last_two = materialize(null_non_finite(last_two, BAR_VALUES), output_dir)
     newest = with_action_signals(join_indicators(last_two, readings_for(last_two, vendor_indicators))).where("age = 1")
     features = with_day_labels(fill_gaps(newest, (*BAR_VALUES, *INDICATORS))).where(in_bounds())
     return with_predicted_action(features.withColumn("prediction", linear_output(linear)), classifier)
@@ -117,15 +97,17 @@ def classifier_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def _scaled(scaling: dict) -> str:
-    if not scaling["spread"]:
-        return "0D"
-    return f"(({feature_value(scaling['feature'])} - {scaling['center']!r}D) / {scaling['spread']!r}D)"
-
-
-def _vector(inputs: list[dict]) -> Column:
+def scaled_vector(inputs: list[dict]) -> Column:
+    """``features``, the vector of a feature row's inputs after their scaling."""
     return array_to_vector(F.expr(f"array({', '.join(map(_scaled, inputs))})")).alias("features")
 
 
-def _linear_model(inputs: list[dict], weights: list[float], intercept: float) -> dict:
+def linear_model(inputs: list[dict], weights: list[float], intercept: float) -> dict:
+    """A linear model in the stored form."""
     return {"inputs": inputs, "layers": [{"weights": [weights], "biases": [intercept]}]}
+
+
+def _scaled(scaling: dict) -> str:
+    if not scaling["spread"]:
+        return "0D"
+    return f"(({feature_value(scaling['feature'])} - {scaling['center']!r}D) / {scaling['spread']!r}D)"

@@ -140,7 +140,7 @@ def pooled_forecast_job(
         train_action_classifier(spark, data_dir, out, cutoff)
 
     models = store.load(pooled.LINEAR_MODEL), store.load(pooled.ACTION_MODEL)
-    forecasts = pooled.newest_forecasts(*read_vendor_feeds(spark, data_dir), *models)
+    forecasts = pooled.newest_forecasts(*read_vendor_feeds(spark, data_dir), *models, out)
     forecasts = forecasts.select(*BAR_KEY, *BAR_FEATURES, "prediction", "predicted_action")
     stored = Table(spark, f"{out}/pooled_forecasts").overwrite(forecasts).read()
 

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.learning import pooled, tuning
+from closebell.learning import pipelines, pooled, tuning
 from closebell.learning.examples import CUTOFF, SEED, as_stock_series, phased_features, stored_series
 from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore
@@ -133,16 +133,59 @@ def train_linear_pooled(
 ) -> DataFrame:
     """Fit one linear next-close model over all stocks, so that stocks with little or no history get forecasts too.
 
-    Stores the model as ``pooled_linear``, next to ``pooled_linear_predictions`` and ``pooled_linear_metrics``.
+    Stores the model as ``pooled_linear``, both in ``models`` and as an MLlib pipeline in ``pipelines``, next to
+    ``pooled_linear_predictions`` and ``pooled_linear_metrics``.
     """
-    out, spec = output_folder(spark, output_dir), load_spec("next_close_linear")
+    out, spec, name = output_folder(spark, output_dir), load_spec("next_close_linear"), pooled.LINEAR_MODEL
     bars = phased_features(*read_vendor_feeds(spark, data_dir), spec, cutoff)
     with cached(bars.where("phase is not null").select(*BAR_KEY, "phase", "label", *BAR_FEATURES)) as examples:
-        model = pooled.fit_pooled_linear(examples.where("phase = 'training'"), spec.features)
-        if model is None:
-            return examples.withColumn("prediction", F.col("label")).select(*PREDICTION_COLUMNS).where("false")
-        scored = examples.withColumn("prediction", pooled.linear_output(model)).select(*PREDICTION_COLUMNS)
-        return _store_pooled(pooled.LINEAR_MODEL, model, scored, phase_metrics(scored), out)
+        if examples.where(pipelines.IS_TRAINING).isEmpty():
+            return _no_predictions(examples)
+        fitted = pipelines.pooled_pipeline(spec).fit(examples)
+        scored = fitted.transform(examples).select(*PREDICTION_COLUMNS)
+        stored, _ = run_together(
+            spark,
+            lambda: _store_pooled(name, pipelines.as_stored_model(fitted), scored, phase_metrics(scored), out),
+            lambda: pipelines.PipelineStore(spark, f"{out}/pipelines").save(name, fitted, spec),
+        )
+    return stored
+
+
+def pipeline_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "next_close",
+    spec: str = "next_close_ridge",
+    per_stock: bool = True,
+    cutoff: date = CUTOFF,
+    seed: int = SEED,
+    refit: bool = False,
+) -> DataFrame:
+    """Load an MLlib pipeline by name and predict from every bar with it, the newest one included.
+
+    If ``pipelines`` has none of that name, or with ``refit``, it is first built from the spec, fitted and saved: with a
+    model for each stock, or one linear model for all. Writes the name's rows of ``pipeline_predictions`` and, per
+    phase, of ``pipeline_metrics``. A stock without a model has null predictions, and without training rows nothing is
+    fitted or predicted.
+    """
+    out, model_spec = output_folder(spark, output_dir), load_spec(spec)
+    store = pipelines.PipelineStore(spark, f"{out}/pipelines")
+    bars = phased_features(*read_vendor_feeds(spark, data_dir), model_spec, cutoff, seed)
+    with cached(bars.select(*BAR_KEY, "phase", "label", *BAR_FEATURES)) as examples:
+        if refit or store.folder(name) is None:
+            if examples.where(pipelines.IS_TRAINING).isEmpty():
+                return _no_predictions(examples)
+            if per_stock:
+                pipeline = pipelines.per_stock_pipeline(model_spec, seed, out)
+            else:
+                pipeline = pipelines.pooled_pipeline(model_spec)
+            store.save(name, pipeline.fit(examples), model_spec)
+        scored = store.load(name).transform(examples).select(F.lit(name).alias("name"), *PREDICTION_COLUMNS)
+        predictions = Table(spark, f"{out}/pipeline_predictions", ["name"]).upsert(scored).read_last_write()
+    metrics = phase_metrics(predictions.where("phase is not null"), "name")
+    Table(spark, f"{out}/pipeline_metrics", ["name"]).upsert(metrics)
+    return predictions.drop("name")
 
 
 def train_action_classifier(
@@ -195,6 +238,10 @@ def _vendor_series(spark: SparkSession, data_dir: str, run: TrainingRun) -> Data
     return as_stock_series(bars, read_landed(spark, data_dir, "symbol_directory", optional=True), "vendor")
 
 
+def _no_predictions(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("prediction", F.col("label")).select(*PREDICTION_COLUMNS).where("false")
+
+
 def _store_pooled(name: str, model: dict, predictions: DataFrame, metrics: DataFrame, out: str) -> DataFrame:
     spark = predictions.sparkSession
     stored, *_ = run_together(
