@@ -5,13 +5,13 @@ A series is what one model learns from: a stock's bars, or the rows of one featu
 
 import hashlib
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions import names
-from closebell.functions.dates import as_utc
+from closebell.functions.dates import as_utc, utc_stamp
 from closebell.learning.deployment import DEPLOY, apply_requests
 from closebell.learning.examples import CUTOFF, SEED, SERIES_COLUMNS
 from closebell.learning.per_stock import fit_series, too_short
@@ -35,7 +35,8 @@ class TrainingRun:
     """What decides a run's models. The same settings on the same examples continue a run; any change starts a new one.
 
     A run's stamp is part of its model names, and no two runs in a folder share one. It is ``started_at``, or else the
-    first free second from the time when the run is first started.
+    first free second from the time when the run is first started. Where series go by one name, as an unlisted symbol
+    may equal another stock's company, each further one takes the next second.
     """
 
     spec: ModelSpec
@@ -49,6 +50,19 @@ class TrainingRun:
             raise ValueError("A training run needs a team and a seed that is not negative")
 
 
+@dataclass(frozen=True)
+class _Record:
+    """The columns that make a series' fit a row of the store, and the ``delay`` of the stamps that have one."""
+
+    columns: dict[str, Column]
+    delays: DataFrame | None
+
+    def added_to(self, series: DataFrame) -> DataFrame:
+        if self.delays is None:
+            return series.withColumn("delay", F.lit(0)).withColumns(self.columns)
+        return series.join(self.delays, "series", "left").fillna(0, "delay").withColumns(self.columns)
+
+
 def train_series(
     bars: DataFrame, run: TrainingRun, out: str, deploy: bool = False, buckets: int = BUCKETS
 ) -> DataFrame:
@@ -74,9 +88,10 @@ def train_series(
     if store.exists():
         staged = _unfinished(staged, store.read(), record)
     parts = (staged.where(F.col("bucket") == number) for number in range(buckets))
-    store.save(*(fit_series(part, run.spec, run.seed).withColumns(record) for part in parts))
+    fitted = (fit_series(part, run.spec, run.seed).withColumn("well_formed", F.isnull("error")) for part in parts)
+    store.save(*map(record.added_to, fitted))
 
-    fits = store.read().where(F.col("run_id") == record["run_id"])
+    fits = store.read().where(F.col("run_id") == record.columns["run_id"])
     errors = phase_metrics(fits.select("run_id", "symbol", F.inline("predictions")), "run_id", "symbol")
     run_together(
         spark,
@@ -96,46 +111,52 @@ def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
     return errors.groupBy(*keys, "phase").agg(*error_metrics())
 
 
-def _open_run(examples: DataFrame, run: TrainingRun, out: str) -> dict[str, Column]:
-    """Find the run's stamp, or reserve one, and return the columns that make a series' fit a row of the store."""
-    checksum = tuple(examples.agg(F.count("*"), F.bit_xor(F.xxhash64(*examples.drop("bucket").columns))).first())
-    run_key = hashlib.sha256(repr((run, checksum)).encode()).hexdigest()
-    stamp = datetime.fromtimestamp(_stamp(Table(examples.sparkSession, f"{out}/run_stamps"), run_key, run), UTC)
-    run_name = F.concat("company", F.lit(f"_{run.spec.model_type}_{run.team}_{stamp:%Y-%m-%d_%H-%M-%S}"))
-    return {
+def _open_run(examples: DataFrame, run: TrainingRun, out: str) -> _Record:
+    """Find the run's stamps, or reserve as many as there are series of one name."""
+    row_hash = F.xxhash64(*examples.drop("bucket").columns)
+    series = examples.groupBy("company", "series").agg(F.count("*").alias("rows"), F.bit_xor(row_hash).alias("hash"))
+    series = series.withColumn("delay", F.row_number().over(Window.partitionBy("company").orderBy("series")) - 1)
+    *checksum, last_delay = series.agg(F.sum("rows"), F.bit_xor("hash"), F.max("delay")).first()
+    run_key = hashlib.sha256(repr((run, tuple(checksum))).encode()).hexdigest()
+    first_second = _stamp(Table(examples.sparkSession, f"{out}/run_stamps"), run_key, run, (last_delay or 0) + 1)
+    stamp = f"timestamp_seconds({first_second}L + delay)"
+    run_name = F.concat("company", F.lit(f"_{run.spec.model_type}_{run.team}_"), utc_stamp(stamp))
+    columns = {
         "run_id": F.md5(F.concat(F.lit(run_key), "series")),
         "model_name": names.model_name(run_name),
         "team": F.lit(run.team),
-        "trained_at": F.lit(stamp),
+        "trained_at": F.expr(stamp),
         "model_type": F.lit(run.spec.model_type),
         "config_file": F.lit(run.spec.file_name),
         "config_json": F.lit(run.spec.as_json),
         "seed": F.lit(run.seed),
-        "well_formed": F.isnull("error"),
         "serving": F.lit(False),
     }
+    return _Record(columns, series.where("delay > 0").select("series", "delay") if last_delay else None)
 
 
-def _stamp(stamps: Table, run_key: str, run: TrainingRun) -> int:
-    """The run's second since the epoch. It is stored before anything is fitted, so that a restart finds it."""
-    second = int(as_utc(run.started_at).timestamp())
+def _stamp(stamps: Table, run_key: str, run: TrainingRun, seconds: int) -> int:
+    """The first of the run's seconds since the epoch. They are stored before any fit, so that a restart finds them."""
+    first = int(as_utc(run.started_at).timestamp())
     if stamps.exists():
-        own = F.max(F.when(F.col("run_key") == run_key, F.col("second")))
-        reserved, is_taken, last = stamps.read().agg(own, F.bool_or(F.col("second") == second), F.max("second")).first()
+        own = F.min(F.when(F.col("run_key") == run_key, F.col("second")))
+        overlaps = F.bool_or(F.col("second").between(first, first + seconds - 1))
+        reserved, is_taken, last = stamps.read().agg(own, overlaps, F.max("second")).first()
         if reserved is not None:
             return reserved
         if is_taken and run.started_at:
             raise ValueError(f"A run with other settings or data was started at {run.started_at}; choose another time")
         if not run.started_at:
-            second = max(second, last + 1)
-    stamps.append(stamps.spark.sql("select ? as run_key, bigint(?) as second", [run_key, second]))
-    return second
+            first = max(first, last + 1)
+    reserving = stamps.spark.range(first, first + seconds, numPartitions=1)
+    stamps.append(reserving.select(F.lit(run_key).alias("run_key"), F.col("id").alias("second")))
+    return first
 
 
-def _unfinished(examples: DataFrame, models: DataFrame, record: dict[str, Column]) -> DataFrame:
+def _unfinished(examples: DataFrame, models: DataFrame, record: _Record) -> DataFrame:
     """The examples of the series that this run has no sound model for yet. Another run's model is never replaced."""
-    series = examples.select("series", "company").distinct()
-    planned = series.select("series", record["model_name"].alias("model_name"), record["run_id"].alias("planned_run"))
+    series = record.added_to(examples.select("series", "company").distinct())
+    planned = series.select("series", "model_name", F.col("run_id").alias("planned_run"))
     stored = planned.join(models.select("model_name", "run_id", "well_formed"), "model_name")
     if foreign := stored.where("not run_id <=> planned_run").first():
         raise ValueError(f"The store already holds a model named {foreign.model_name!r} that this run did not make")

@@ -152,3 +152,14 @@ def test_own_runs_compete_with_uploaded_ones_and_a_failed_one_is_uploaded_too(sp
     assert values(best, "company", "run_id") == [("Alpha", "rival"), ("B", runs[2].run_id)]
     assert len(set(values(tracking.learning_curves(spark, data_dir, runs_dir=out), "run_id"))) == 5
     assert serving_names(spark, out) == []
+
+
+def test_an_unlisted_symbol_that_equals_a_company_keeps_its_own_model(spark, tmp_path, out):
+    bars = fetch("ACME", WAVE, first=-60) + fetch("ACMEF", WAVE[::-1], first=-60)
+    data_dir = land(tmp_path / "data", vendor_bars=bars, symbol_directory=[{"symbol": "ACMEF", "company": "ACME"}])
+    for seed in (1, 2, 1):
+        predictions = training.training_job(spark, data_dir, out, LINEAR, seed=seed, buckets=1)
+        assert set(values(predictions, "symbol")) == {"ACME", "ACMEF"}
+    names = values(stored(spark, out, "models"), "model_name")
+    assert len(set(names)) == 4 and all(name.startswith("trained_model_ACME_linear_red_") for name in names)
+    assert [f"trained_model_{name}" for name in values(stored(spark, out, "runs"), "run_name")] == names
