@@ -93,6 +93,18 @@ def feed_versions(*vendor_feeds: DataFrame) -> DataFrame:
     return rows.groupBy("symbol").agg(version.alias("version"))
 
 
+def stock_states(new_bars: DataFrame, new_indicators: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per stock with a bar, its newest prices and its feeds' ``version``, from new rows and earlier states."""
+    newest = newest_vendor_bars(new_bars).select(*BAR_KEY, "fetched_at", *PRICES)
+    versions = feed_versions(new_bars, new_indicators)
+    if earlier is not None:
+        newest = latest_rows(newest.union(earlier.select(*newest.columns)), ["symbol"], ["bar_date", "fetched_at"])
+        # Rows that come a second time after a stop must not lead back to the version before them, as a xor would.
+        chained = F.expr("if(count(*) = 1, min(version), xxhash64(min(version), max(version))) as version")
+        versions = versions.union(earlier.select(*versions.columns)).groupBy("symbol").agg(chained)
+    return newest.join(versions, "symbol")
+
+
 def join_indicators(bars: DataFrame, vendor_indicators: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Give each vendor bar its day's readings; readings without a bar are left out."""
     readings = indicator_days(vendor_indicators, indicators).select(*VENDOR_DAY, *indicators)

@@ -15,8 +15,10 @@ from closebell.operators.features import FEATURE_COLUMNS, broker_features, vendo
 from closebell.operators.series import latest_rows
 from closebell.session import materialize, output_folder, run_together
 from closebell.sources.feature_files import write_feature_files
+from closebell.sources.feed_history import FeedHistory
+from closebell.sources.intake import Intake
 from closebell.sources.landed import is_named, read_landed, read_vendor_feeds
-from closebell.sources.schemas import BAR_KEY, PRICES
+from closebell.sources.schemas import BAR_KEY, PRICES, VENDOR_FEEDS
 from closebell.sources.tables import Table
 from closebell.streaming.replay import arrival_slice
 
@@ -36,48 +38,76 @@ class Published(NamedTuple):
 
 
 def publish_vendor_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce_bounds: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    enforce_bounds: bool = True,
+    ranges: tuple[gate.PriceRange, ...] = (),
 ) -> DataFrame:
     """Build the labelled features of every stock and publish those whose newest bar passes the quality gate.
 
-    Writes ``features``, where a rejected stock keeps its earlier copy, ``rejected_symbols`` and, for rows whose day
-    cannot be read, ``quarantined_rows``. Only stocks whose feeds have changed are written again: ``stock_verdicts`` has
-    the version of each stock's feeds, and ``newest_features`` the published one. Returns the accepted stocks' rows.
+    ``ranges`` gives price columns bounds of their own, such as ``high_px=1:9000``. Writes ``features``, where a
+    rejected stock keeps its earlier copy, ``rejected_symbols`` and, for rows whose day cannot be read,
+    ``quarantined_rows``. Returns the accepted stocks' rows.
+
+    A later run reads only the files that have landed since, and the stored history of the stocks in them.
+    ``stock_verdicts`` has the version of each stock's feeds, and ``newest_features`` the published one. If a file that
+    was read before has changed or gone, all files are read again, so the result always follows what has landed.
     """
-    published = publish_features(spark, data_dir, output_folder(spark, output_dir), enforce_bounds)
+    published = publish_features(spark, data_dir, output_folder(spark, output_dir), enforce_bounds, ranges)
     return published.accepted(published.features)
 
 
-def publish_features(spark: SparkSession, data_dir: str, out: str, enforce_bounds: bool = True) -> Published:
+def publish_features(
+    spark: SparkSession, data_dir: str, out: str, enforce_bounds: bool = True, ranges: Sequence[gate.PriceRange] = ()
+) -> Published:
     """The ingest stage that several jobs share."""
     names = ("stock_verdicts", "features", "newest_features", "rejected_symbols", "quarantined_rows")
     tables = Published(*(Table(spark, f"{out}/{name}", ["symbol"]) for name in names))
-    bars, indicators = read_vendor_feeds(spark, data_dir)
-    stocks = gate.with_verdict(feeds.newest_vendor_bars(bars), enforce_bounds)
+    intake = Intake(spark, data_dir, f"{out}/absorbed_feed_files", VENDOR_FEEDS)
+    if not intake.only_grew:
+        intake.start_over()
+    bars, indicators = (FeedHistory(spark, f"{out}/{feed}_history", feed) for feed in VENDOR_FEEDS)
+    run_together(spark, lambda: bars.absorb(intake), lambda: indicators.absorb(intake))
+
+    stocks = feeds.stock_states(bars.added, indicators.added, tables.verdicts.read() if intake.only_grew else None)
     stocks = with_company(stocks, read_landed(spark, data_dir, "symbol_directory", optional=True))
-    stocks = stocks.select(*BAR_KEY, "company", "accepted", "reason", "zero_column")
     run_together(
         spark,
-        lambda: tables.verdicts.overwrite(stocks.join(feeds.feed_versions(bars, indicators), "symbol")),
-        lambda: tables.quarantined.overwrite(feeds.undated_rows(bars=bars, indicators=indicators)),
+        lambda: tables.verdicts.overwrite(gate.with_verdict(stocks, enforce_bounds, ranges)),
+        lambda: _quarantine(intake, tables.quarantined, bars=bars, indicators=indicators),
     )
     verdicts = tables.verdicts.read()
+    rejected = verdicts.where("not accepted").select(*BAR_KEY, "reason", "zero_column", *gate.VIOLATION)
     run_together(
         spark,
-        lambda: _publish_changed(verdicts.where("accepted"), bars, indicators, tables),
-        lambda: tables.rejected.overwrite(verdicts.where("not accepted").select(*BAR_KEY, "reason", "zero_column")),
+        lambda: _publish_changed(verdicts.where("accepted"), [bars, indicators], tables, out),
+        lambda: tables.rejected.overwrite(rejected),
+        intake.confirm,
     )
     return tables
 
 
-def _publish_changed(accepted: DataFrame, bars: DataFrame, indicators: DataFrame, tables: Published) -> None:
+def _quarantine(intake: Intake, table: Table, **histories: FeedHistory) -> None:
+    """Store the new rows whose day cannot be read. A feed in which none were counted is not read a second time."""
+    suspects = {name: intake.new_rows(own.feed).where(F.lit(own.undated_rows > 0)) for name, own in histories.items()}
+    undated = feeds.undated_rows(**suspects)
+    if not intake.only_grew:
+        table.overwrite(undated)
+    elif any(history.undated_rows for history in histories.values()):
+        table.append_new(undated, undated.columns, rising="fetched_at")
+
+
+def _publish_changed(accepted: DataFrame, histories: Sequence[FeedHistory], tables: Published, out: str) -> None:
     """Write the features of the stocks whose version is not the published one, and only then note that it is."""
     changed = accepted.select("symbol", "company", "version")
     if tables.newest.exists():
-        changed = materialize(changed.join(tables.newest.read(), changed.columns, "left_anti"))
+        changed = materialize(changed.join(tables.newest.read(), changed.columns, "left_anti"), out)
         if changed.isEmpty():
             return
-        bars, indicators = (feed.join(changed, "symbol", "left_semi") for feed in (bars, indicators))
+        bars, indicators = (history.of_stocks(changed) for history in histories)
+    else:
+        bars, indicators = (history.read() for history in histories)
     rows = vendor_features(bars, indicators).join(changed, "symbol")
     rows = rows.select("symbol", "company", "bar_date", *FEATURE_COLUMNS)
     tables.features.upsert(rows.sortWithinPartitions(*BAR_KEY))

@@ -33,9 +33,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     _file_system(spark, folder).mkdirs(_path(spark, folder))
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new place, where nothing exists yet."""
-    if not _file_system(spark, source).rename(_path(spark, source), _path(spark, target)):
+def deliver_file(spark: SparkSession, source: str, target: str, modified_millis: int) -> None:
+    """Give a file a modification time, and then a new place where nothing exists yet."""
+    file_system = _file_system(spark, source)
+    file_system.setTimes(_path(spark, source), modified_millis, -1)
+    if not file_system.rename(_path(spark, source), _path(spark, target)):
         raise OSError(f"Could not move {source} to {target}")
 
 
@@ -47,6 +49,11 @@ def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
         return [field.getName() for field in file.getFileMetaData().getSchema().getFields().toArray()]
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and absolute path."""
+    return _file_system(spark, location).makeQualified(_path(spark, location)).toString()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """A location as a URI with scheme and absolute path."""
     return _file_system(spark, location).makeQualified(_path(spark, location)).toUri().toASCIIString()

@@ -1,5 +1,6 @@
 """Readers for the tables that feeds, brokers and model services land in a data folder."""
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.session import task_count
+from closebell.sources.commits import live_commits
 from closebell.sources.files import Folder
-from closebell.sources.folders import arrow_location, matching_paths, parquet_columns
+from closebell.sources.folders import arrow_location, folder_bytes, matching_paths, parquet_columns
 from closebell.sources.schemas import SCHEMAS, VENDOR_FEEDS, ddl
 from closebell.sources.tables import Table
 
@@ -26,6 +28,9 @@ FORMAT_OPTIONS = {
 FOOTERS_WITHOUT_A_JOB = 32
 ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
 
+# The landed bytes that a stream takes in one batch.
+BATCH_BYTES = 16 << 30
+
 # Values that no feed holds. A stream reads them in place of a column that a Parquet file lacks.
 _ABSENT = {
     "string": "'absent-7b0c5a1e-93d4-4f6b-a2c8-5e1d0f37b9a4'",
@@ -36,20 +41,15 @@ _ABSENT = {
 }
 
 
-def read_landed(
-    spark: SparkSession, data_dir: str, table: str, optional: bool = False, modified_since: Column | None = None
-) -> DataFrame:
+def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
     """Read a table with its declared schema. An ``optional`` table that has not landed is empty.
 
     It may lie in ``<table>.parquet``, ``<table>.csv`` and ``<table>.json``, each a file or a folder of batches; all
-    that exist are read together, except for files older than ``modified_since``. Without any, it is the table of that
-    name that jobs have stored in the folder.
+    that exist are read together. Without any, it is the table of that name that jobs have stored in the folder.
     """
-    if paths := _landed_paths(spark, data_dir, table):
-        modified = F.col("_metadata.file_modification_time")
-        is_recent = F.lit(True) if modified_since is None else modified >= modified_since
-        batches = (read_batches(spark, table, [path], path.rpartition(".")[2]).where(is_recent) for path in paths)
-        return reduce(DataFrame.union, batches)
+    if paths := landed_paths(spark, data_dir, table):
+        batches = (read_batches(spark, table, [path], path.rpartition(".")[2]) for path in paths)
+        return reduce(DataFrame.unionByName, batches)
     if (stored := Table(spark, f"{data_dir}/{table}")).exists():
         return stored.read().select(*SCHEMAS[table])
     if optional:
@@ -57,10 +57,32 @@ def read_landed(
     raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or {table}.json")
 
 
-def landed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
-    """The ``path``, ``length`` and ``modificationTime`` of a table's files, unopened; None if nothing has landed."""
-    paths = _landed_paths(spark, data_dir, table)
-    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content") if paths else None
+def landed_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The files and folders in which a table has landed."""
+    return matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
+
+
+def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The files and folders that ``read_landed`` reads."""
+    return landed_paths(spark, data_dir, table) or live_commits(spark, f"{data_dir}/{table}")
+
+
+def landed_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The size of a table's files."""
+    return sum(folder_bytes(spark, path) for path in table_paths(spark, data_dir, table))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that Spark would read there. None is opened."""
+    none = spark.createDataFrame([], "path string, length bigint, modificationTime timestamp").where("false")
+    listings = (spark.read.load(_literal(path), "binaryFile").select(*none.columns) for path in paths)
+    return reduce(DataFrame.union, listings, none)
+
+
+def read_files(spark: SparkSession, table: str, root: str, files: Sequence[str]) -> DataFrame:
+    """Read some of the files at one of a table's ``landed_paths``."""
+    options = {} if list(files) == [root] else {"basePath": root}
+    return read_batches(spark, table, list(map(_literal, files)), root.rpartition(".")[2], **options)
 
 
 def no_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -81,10 +103,12 @@ def is_named(symbols: Sequence[str] | None) -> Column:
     return F.lit(True) if symbols is None else F.col("symbol").isin(list(symbols))
 
 
-def read_batches(spark: SparkSession, table: str, paths: list[str], file_format: str = "parquet") -> DataFrame:
+def read_batches(
+    spark: SparkSession, table: str, paths: list[str], file_format: str = "parquet", **options: str
+) -> DataFrame:
     """Read files or folders of one format as the given table."""
     columns = SCHEMAS[table]
-    rows = spark.read.load(paths, format=file_format, schema=ddl(columns), **FORMAT_OPTIONS[file_format])
+    rows = spark.read.load(paths, format=file_format, schema=ddl(columns), **FORMAT_OPTIONS[file_format], **options)
     # A declared schema would silently fill a column that Parquet files lack with nulls.
     if file_format == "parquet":
         for uri, present in _layouts(spark, rows.inputFiles()):
@@ -93,8 +117,19 @@ def read_batches(spark: SparkSession, table: str, paths: list[str], file_format:
     return rows
 
 
-def stream_landed(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Follow a folder in which batches of a table arrive, as files or as folders of files.
+def stream_landed(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    file_format: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
+    batch_files: int | None = None,
+) -> DataFrame:
+    """Follow a folder in which a table's files arrive, at any depth.
+
+    A backlog is worked off oldest file first, in batches of ``batch_files`` if that is given, or else of about
+    ``batch_bytes``. A batch may end after any file, so rows that belong together, as those of a fetch do, must land in
+    one. No file is passed over for its age.
 
     A Parquet file that lacks a text, number or time column which the stream uses stops it, and is named.
     """
@@ -104,8 +139,9 @@ def stream_landed(spark: SparkSession, inbox: str, table: str, file_format: str
             schema[name].metadata = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), _ABSENT[data_type])
             error = f"raise_error('{table} lacks the required column(s): {name} in ' || _metadata.file_path)"
             checked[name] = F.expr(f"if({name} = {_ABSENT[data_type]}, {error}, {name})")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **FORMAT_OPTIONS[file_format])
-    return reader.load(inbox, file_format).withColumns(checked)
+    bound = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="100000d", **bound)
+    return reader.load(inbox, file_format, **FORMAT_OPTIONS[file_format]).withColumns(checked)
 
 
 def list_csv_files(
@@ -128,8 +164,9 @@ def read_csv_files(
     return files.selectExpr("file_path as object_key", "make_valid_utf8(string(file_bytes)) as body")
 
 
-def _landed_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    return matching_paths(spark, f"{data_dir}/{table}.{{{','.join(FORMAT_OPTIONS)}}}")
+def _literal(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _layouts(spark: SparkSession, uris: list[str]) -> list[tuple[str, list[str]]]:

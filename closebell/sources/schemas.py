@@ -21,6 +21,9 @@ MODEL_LAYERS_TYPE = "array<struct<weights: array<array<double>>, biases: array<d
 PREDICTIONS_TYPE = "array<struct<bar_date: date, phase: string, label: double, prediction: double>>"
 HISTORY_TYPE = "array<struct<phase: string, output_name: string, metric: string, per_epoch: array<double>>>"
 
+# Write options for a sorted table of which a few values are read at a time. Parquet skips by the page.
+SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+
 SCHEMAS = {
     "symbol_directory": {"symbol": "string", "company": "string"},
     "vendor_bars": {

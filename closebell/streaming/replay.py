@@ -1,23 +1,52 @@
 """Starting streams, and feeding stored history through them in the order of its arrival."""
 
+import math
+import threading
+import time
 import uuid
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closebell.sources.folders import make_folder, matching_paths, move_folder
-from closebell.sources.landed import no_rows, read_batches, read_landed, stream_landed
+from closebell.sources.folders import child_paths, deliver_file, make_folder
+from closebell.sources.landed import BATCH_BYTES, landed_bytes, read_batches, read_landed, stream_landed
 
 BACKFILL_BATCHES = 3
+FILE_BYTES = 64 << 20
+
+# State on the executors' disks, of which a batch loads only its own keys and checkpoints only what it has changed.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.RLock()
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream: at an interval such as ``"1 minute"``, or once for all that has landed."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _STARTING:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the streams that start in a block these settings, where the session has no choice of its own.
+
+    A stream copies the session's settings as it starts, so they need to be there no longer than that.
+    """
+    with _STARTING, ExitStack() as changes:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                changes.callback(spark.conf.unset, name)
+        yield
 
 
 def arrival_slice(rows: DataFrame, order: str, count: int) -> Column:
@@ -41,35 +70,40 @@ def backfill(
     batches: int,
     *consumers: Callable[[DataFrame], StreamingQuery],
 ) -> None:
-    """Land a table in an inbox slice by slice, and resume the consumers from their checkpoints after each slice.
+    """Land a table in an inbox as a backlog, and let the consumers work it off from their checkpoints.
 
-    All slices are staged by one parallel write, and each then enters the inbox whole. Rows that are in the inbox
-    already are not landed again, so a backfill can be resumed or repeated.
+    One parallel write cuts the rows into files by ranges of ``order``, and keeps a stock's rows of one instant in one
+    file. The streams take a bounded number of files per trigger: in ``batches`` batches, or in more if those would be
+    too large. Rows that are in the inbox already are not landed again, so a backfill can be resumed or repeated.
     """
+    if batches < 1:
+        raise ValueError(f"A backlog cannot be worked off in {batches} batches")
     make_folder(spark, inbox)
-    arrivals = stream_landed(spark, inbox, table)
+    pending = read_landed(spark, data_dir, table)
+    if child_paths(spark, inbox):
+        pending = pending.exceptAll(read_batches(spark, table, [inbox]).select(*pending.columns))
+    size = max(landed_bytes(spark, data_dir, table), 1)
+    batches = max(batches, math.ceil(size / BATCH_BYTES))
+    batch_files = math.ceil(size / batches / FILE_BYTES)
+    staging = f"{inbox}-staging/{uuid.uuid4().hex}"
+    ranges = pending.repartitionByRange(batches * batch_files, order, "symbol")
+    ranges.write.option("maxRecordsPerFile", 0).parquet(staging)
+    _deliver_in_order(spark, staging, inbox)
 
-    def consume() -> None:
-        with ExitStack() as running:
-            queries = []
-            for consumer in consumers:
-                queries.append(consumer(arrivals))
-                running.callback(queries[-1].stop)
-            for query in queries:
-                query.awaitTermination()
+    arrivals = stream_landed(spark, inbox, table, batch_files=batch_files)
+    with ExitStack() as running:
+        queries = []
+        for consumer in consumers:
+            queries.append(consumer(arrivals))
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
 
-    pending = read_landed(spark, data_dir, table)
-    if landed := matching_paths(spark, f"{inbox}/*"):
-        pending = pending.exceptAll(read_batches(spark, table, landed))
-    name = uuid.uuid4().hex
-    staging = f"{inbox}-staging/{name}"
-    pending.withColumn("slice", arrival_slice(pending, order, batches)).write.parquet(staging, partitionBy="slice")
-
-    slices = [number for number in range(batches) if matching_paths(spark, f"{staging}/slice={number}")]
-    for number in slices:
-        move_folder(spark, f"{staging}/slice={number}", f"{inbox}/{name}-{number}")
-        consume()
-    if not slices:
-        # An empty batch lets the consumers finish what an earlier backfill landed, or create their empty tables.
-        no_rows(spark, table).write.parquet(f"{inbox}/{name}-empty")
-        consume()
+
+def _deliver_in_order(spark: SparkSession, staging: str, inbox: str) -> None:
+    """Move the staged files by the number of their range, each with a later time, which is what a stream goes by."""
+    names = (path.rpartition("/")[2] for path in child_paths(spark, staging))
+    millis = 0
+    for name in sorted((name for name in names if name.startswith("part-")), key=lambda name: int(name.split("-")[1])):
+        millis = max(millis + 1, time.time_ns() // 1_000_000)
+        deliver_file(spark, f"{staging}/{name}", f"{inbox}/{name}", millis)
