@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebell.functions.names import UNKNOWN_SYMBOL
 from closebell.functions.numbers import finite
 from closebell.operators.series import in_date_order, latest_rows, null_non_finite
+from closebell.operators.skew import lookup
 from closebell.sources.schemas import BAR_VALUES, INDICATORS, LOG_KEY, SCHEMAS
 
 LOG_NUMBERS = (*BAR_VALUES, *INDICATORS, "prediction")
@@ -15,7 +16,7 @@ LOG_VALUES = (*LOG_NUMBERS, "predicted_action")
 DAY_KEY = (*LOG_KEY, "bar_date")
 
 # Rows that this library appends have no entry id. They only fill free days, and yield to a later landed entry.
-_ENTRY_ORDER = "coalesce(entry_id, -9223372036854775808L) as entry_id"
+ENTRY_ORDER = "coalesce(entry_id, -9223372036854775808L) as entry_id"
 
 
 def as_log_entries(forecasts: DataFrame) -> DataFrame:
@@ -29,14 +30,26 @@ def as_log_entries(forecasts: DataFrame) -> DataFrame:
 
 def logged_days(log: DataFrame, values: Sequence[str] = LOG_VALUES, keys: Sequence[str] = LOG_KEY) -> DataFrame:
     """One row per log and day with the given values of its last entry, and the day's number of ``entries``."""
-    entries = log.selectExpr(*keys, "bar_date", _ENTRY_ORDER, *values)
+    entries = log.selectExpr(*keys, "bar_date", ENTRY_ORDER, *values)
     days = latest_rows(entries, [*keys, "bar_date"], ["entry_id"], F.count("*").alias("entries"))
     return null_non_finite(days, [name for name in values if name in LOG_NUMBERS])
 
 
+def missed_days(expected_logs: DataFrame, bars: DataFrame, log: DataFrame) -> DataFrame:
+    """For each expected log, the days from its ``first_date`` on that its stock has a bar for and that it lacks.
+
+    The days meet as one set per stock and one per log, so a stock's bars are not repeated for each of its models.
+    """
+    traded = bars.groupBy("symbol").agg(F.collect_set("bar_date").alias("traded"))
+    logged = log.groupBy(*LOG_KEY).agg(F.collect_set("bar_date").alias("logged"))
+    calendars = lookup(expected_logs.join(logged, list(LOG_KEY), "left"), traded, "symbol")
+    missed = "array_except(filter(traded, day -> day >= first_date), coalesce(logged, array()))"
+    return calendars.selectExpr(*LOG_KEY, f"explode({missed}) as bar_date")
+
+
 def merge_summary(log: DataFrame) -> DataFrame:
     """Per stored log: its days from landed entries, the days that were appended to those, and its newest forecast."""
-    entries = log.selectExpr(*DAY_KEY, "entry_id is not null as landed", _ENTRY_ORDER, "prediction", "predicted_action")
+    entries = log.selectExpr(*DAY_KEY, "entry_id is not null as landed", ENTRY_ORDER, "prediction", "predicted_action")
     logs = latest_rows(
         entries,
         LOG_KEY,
@@ -83,7 +96,7 @@ def current_forecasts(log: DataFrame, count_models: bool = False) -> DataFrame:
     """
     # Joins on the team add this null filter anyway. Stating it keeps all uses alike, so they share one scan.
     entries = log.where(F.isnotnull(F.lower("team")) & (F.col("symbol") != UNKNOWN_SYMBOL)).selectExpr(
-        "lower(team) as team", "symbol", "model_name", "bar_date", _ENTRY_ORDER, "prediction", "predicted_action"
+        "lower(team) as team", "symbol", "model_name", "bar_date", ENTRY_ORDER, "prediction", "predicted_action"
     )
     counts = []
     if count_models:

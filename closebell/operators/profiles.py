@@ -15,6 +15,7 @@ from closebell.sources.schemas import INDICATORS, LOG_KEY
 
 NUMERIC_COLUMNS = ("open_px", "high_px", "low_px", "target", "volume", *INDICATORS, "prediction")
 CATEGORY_COLUMNS = ("bar_date", "direction", "predicted_action")
+PROFILE_COLUMNS = ("summary", "numeric_columns", "category_columns")
 NO_CORRELATION = 1e-9
 PAIRS_PER_ROW = 5
 

@@ -16,18 +16,18 @@ from closebell.learning.scoring import score_bars
 from closebell.learning.spec import load_spec
 from closebell.learning.store import ModelStore, deployed, read_models
 from closebell.learning.training_run import DEFAULT_TEAM, TrainingRun, train_series
+from closebell.operators.gate import PriceRange
 from closebell.operators.logs import DAY_KEY, as_log_entries
-from closebell.operators.profiles import log_reports
 from closebell.operators.series import union_all
 from closebell.operators.signals import THRESHOLD
 from closebell.plans.ingest import Published, publish_features
-from closebell.plans.monitoring import report_table
-from closebell.plans.serving import open_log
+from closebell.plans.running_reports import refresh_reports
 from closebell.plans.trading import PREDICTION_TYPES, Market, check_trade_settings, trade
 from closebell.plans.training import train_action_classifier, train_linear_pooled
 from closebell.plans.versioning import record_written_files
 from closebell.session import output_folder, run_together
 from closebell.sources.landed import no_rows, read_vendor_feeds
+from closebell.sources.prediction_log import PredictionLog, open_log
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, LOG_KEY
 from closebell.sources.tables import Table
 
@@ -42,17 +42,22 @@ def daily_production_job(
     output_dir: str | None = None,
     store_dir: str | None = None,
     run_at: datetime | None = None,
+    ranges: tuple[PriceRange, ...] = (),
+    reprofile: bool = False,
 ) -> DataFrame:
     """The weekday run: gate and publish features, score each newest bar, append to the logs and refresh their reports.
 
     Writes what ``publish_vendor_features`` does, then ``scores``, ``prediction_log`` and ``reports``, and the hashes of
     the new files to ``manifest`` under ``run_at``. Returns one row per scored model: its forecast, whether the log
     took it, and the log's accuracy so far.
+
+    A report's metrics follow its log through ``error_moments``, without reading the log again. Its column profiles are
+    those of its first day or of the last ``monitoring_report_job``, unless ``reprofile`` has them computed anew.
     """
     out, run_at = output_folder(spark, output_dir), as_utc(run_at)
-    published, log = _ingest(spark, data_dir, out)
+    published, log = _ingest(spark, data_dir, out, ranges)
     scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out, run_at)
-    return _report(published, scores, log, out, run_at)
+    return _report(published, scores, log, out, run_at, reprofile)
 
 
 def feeds_to_orders_job(
@@ -62,6 +67,7 @@ def feeds_to_orders_job(
     store_dir: str | None = None,
     run_at: datetime | None = None,
     threshold: float = THRESHOLD,
+    ranges: tuple[PriceRange, ...] = (),
 ) -> DataFrame:
     """The whole evening in one restartable run: the weekday run, then orders for every account by its prediction type.
 
@@ -69,7 +75,7 @@ def feeds_to_orders_job(
     """
     out, run_at = output_folder(spark, output_dir), as_utc(run_at)
     check_trade_settings(run_at.date(), threshold=threshold)
-    published, log = _ingest(spark, data_dir, out)
+    published, log = _ingest(spark, data_dir, out, ranges)
     scores = _score_and_log(published, read_models(spark, data_dir, store_dir), log, out, run_at)
     orders, _ = run_together(
         spark,
@@ -154,9 +160,13 @@ def pooled_forecast_job(
     return stored.select(*_POOLED_COLUMNS)
 
 
-def _ingest(spark: SparkSession, data_dir: str, out: str) -> tuple[Published, Table]:
+def _ingest(
+    spark: SparkSession, data_dir: str, out: str, ranges: tuple[PriceRange, ...]
+) -> tuple[Published, PredictionLog]:
     """The published features and the stored log, both brought up to date with what has landed."""
-    return run_together(spark, lambda: publish_features(spark, data_dir, out), lambda: open_log(spark, out, data_dir))
+    return run_together(
+        spark, lambda: publish_features(spark, data_dir, out, ranges=ranges), lambda: open_log(spark, out, data_dir)
+    )
 
 
 def _newest(published: Published) -> DataFrame:
@@ -164,15 +174,15 @@ def _newest(published: Published) -> DataFrame:
     return published.accepted(published.newest).select(*BAR_KEY, *BAR_FEATURES)
 
 
-def _score_and_log(published: Published, models: DataFrame, log: Table, out: str, run_at: datetime) -> Table:
+def _score_and_log(published: Published, models: DataFrame, log: PredictionLog, out: str, run_at: datetime) -> Table:
     """Score the newest bars into ``scores``, and append those whose day their log lacks.
 
     A day that an earlier attempt of the same run has logged still counts as ``appended``.
     """
     newest, scores = _newest(published), Table(log.spark, f"{out}/scores")
-    # The calendar bounds these days. Naming them lets the scan skip the log's other files, however old one of them is.
+    # The calendar bounds these days. Naming them lets the scan skip the rest of the log, however old one of them is.
     days = newest.agg(F.collect_set("bar_date")).first()[0]
-    recent = log.read().where(F.col("bar_date").isin(days)).join(newest, list(BAR_KEY), "left_semi")
+    recent = log.around(days).join(newest, list(BAR_KEY), "left_semi")
     seen = [recent.selectExpr(*DAY_KEY, "true as logged", "false as own")]
     if scores.exists():
         earlier = scores.read().where(F.col("appended") & (F.col("run_at") == run_at))
@@ -184,10 +194,12 @@ def _score_and_log(published: Published, models: DataFrame, log: Table, out: str
     return scores
 
 
-def _report(published: Published, scores: Table, log: Table, out: str, run_at: datetime) -> DataFrame:
+def _report(
+    published: Published, scores: Table, log: PredictionLog, out: str, run_at: datetime, reprofile: bool = False
+) -> DataFrame:
     """Replace the reports of the scored logs, version the run's files, and put each score next to its accuracy."""
     spark, scored = log.spark, scores.read()
-    reports = report_table(spark, out).upsert(log_reports(log.read().join(scored, list(LOG_KEY), "left_semi")))
+    reports = refresh_reports(log, scored, out, reprofile)
     record_written_files(spark, out, [*published, scores, log, reports], "daily_run", run_at)
     return scored.join(reports.read_last_write(), list(LOG_KEY), "left").selectExpr(
         "model_name", "team", *BAR_KEY, "prediction", "appended", "coalesce(pairs, 0) as pairs", "mae", "mse"

@@ -18,8 +18,11 @@ from closebell.operators.feeds import vendor_days
 from closebell.operators.gate import in_bounds
 from closebell.operators.logs import DAY_KEY, as_log_entries, merge_summary
 from closebell.operators.skew import lookup
-from closebell.session import cached, output_folder, run_together
-from closebell.sources.landed import landed_files, no_rows, read_landed, read_vendor_feeds
+from closebell.session import cached, materialize, output_folder, run_together
+from closebell.sources.feed_history import FeedHistory
+from closebell.sources.intake import Intake
+from closebell.sources.landed import read_landed, read_vendor_feeds
+from closebell.sources.prediction_log import open_log
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY
 from closebell.sources.tables import Table
 
@@ -140,41 +143,23 @@ def attach_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_prediction_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the model services' responses into the stored ``prediction_log``, never logging a day twice.
 
-    A response for a new log creates it; one without a forecast goes to ``quarantined_responses``. Returns one row per
-    log with the days that were landed, the days that were added since, and its newest forecast.
+    A response for a new log creates it; one without a forecast goes to ``quarantined_responses``. Only response files
+    that are new are parsed, and they meet only their own stocks' bars, which are kept in ``answered_bars``. Returns one
+    row per log with the days that were landed, the days that were added since, and its newest forecast.
     """
     out = output_folder(spark, output_dir)
-    bars = vendor_days(read_landed(spark, data_dir, "vendor_bars"))
-    with cached(responses.parse_responses(read_landed(spark, data_dir, "model_responses"))) as parsed:
+    intake = Intake(spark, data_dir, f"{out}/absorbed_response_files", ["model_responses"])
+    with cached(responses.parse_responses(intake.new_rows("model_responses"))) as parsed:
         quarantine = Table(spark, f"{out}/quarantined_responses", ["response_id"])
-        log, _ = run_together(
+        log, history, answers, _ = run_together(
             spark,
             lambda: open_log(spark, out, data_dir),
-            lambda: quarantine.append_new(responses.unusable_responses(parsed)),
+            lambda: FeedHistory(spark, f"{out}/answered_bars", "vendor_bars").follow(data_dir),
+            lambda: materialize(responses.first_answers(parsed), out),
+            lambda: quarantine.append_new(responses.unusable_responses(parsed), rising="response_id"),
         )
-        answers = responses.attach_bars(responses.first_answers(parsed), bars)
-        log.append_new(as_log_entries(answers), rising="bar_date")
+    if not answers.isEmpty():
+        entries = as_log_entries(responses.attach_bars(answers, vendor_days(history.of_stocks(answers))))
+        log.append_new(materialize(entries, out), rising="bar_date")
+    intake.confirm()
     return merge_summary(log.read())
-
-
-def open_log(spark: SparkSession, out: str, data_dir: str | None = None) -> Table:
-    """The stored ``prediction_log``, created if it is absent, with any landed entries that it lacked.
-
-    ``absorbed_log_files`` remembers the landed files, so that those older than every new one are not read again.
-    """
-    name = "prediction_log"
-    log, absorbed = Table(spark, f"{out}/{name}", DAY_KEY), Table(spark, f"{out}/absorbed_log_files")
-    if data_dir is None:
-        return log if log.exists() else log.append(no_rows(spark, name))
-    files, since = landed_files(spark, data_dir, name), None
-    if files is not None and absorbed.exists() and log.exists():
-        files = files.join(absorbed.read(), files.columns, "left_anti")
-        oldest = files.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
-        if oldest is None:
-            return log
-        since = F.timestamp_micros(F.lit(oldest))
-    landed = read_landed(spark, data_dir, name, optional=True, modified_since=since)
-    log.append_new(landed, ["entry_id"], rising="entry_id")
-    if files is not None:
-        absorbed.append(files)
-    return log

@@ -9,6 +9,7 @@ import pytest
 
 from closebell.plans import daily, monitoring, serving, trading, training
 from closebell.sources.commits import live_commits
+from closebell.sources.prediction_log import open_log
 from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.rows import (
@@ -111,14 +112,14 @@ def test_log_files_that_were_absorbed_are_not_read_again(spark, tmp_path, out):
         os.utime(folder / name, (modified, modified))
 
     land_file("first", 1, 2_000)
-    serving.open_log(spark, out, str(tmp_path))
+    open_log(spark, out, str(tmp_path))
     # With the same name, size and time, only a second read could notice the other entry.
     land_file("first", 7, 2_000)
     land_file("second", 2, 3_000)
-    assert values(serving.open_log(spark, out, str(tmp_path)).read(), "entry_id") == [1, 2]
+    assert values(open_log(spark, out, str(tmp_path)).read(), "entry_id") == [1, 2]
     land_file("first", 1, 2_000)
     land_file("held up", 3, 1_000)
-    assert values(serving.open_log(spark, out, str(tmp_path)).read(), "entry_id") == [1, 2, 3]
+    assert values(open_log(spark, out, str(tmp_path)).read(), "entry_id") == [1, 2, 3]
 
 
 def test_a_cold_start_predicts_at_once_and_reports_from_its_second_run(spark, tmp_path, out):
