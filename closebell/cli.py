@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from closebell.plans import (
+    catch_up,
     csv_tables,
     daily,
     datasets,
@@ -34,6 +35,7 @@ from closebell.streaming import indicators as live_indicators
 
 MODULES = (
     daily,
+    catch_up,
     ingest,
     refresh,
     feed_checks,

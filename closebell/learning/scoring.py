@@ -23,10 +23,19 @@ MODELS_PER_LANE = 32
 
 def is_well_formed(features: Sequence[str] = BAR_FEATURES) -> Column:
     """Whether a model can be applied: known features, finite numbers, fitting shapes and a single output."""
+    return model_fault(features).isNull()
+
+
+def model_fault(features: Sequence[str] = BAR_FEATURES) -> Column:
+    """Why a model cannot be applied: ``bad_inputs``, ``no_single_output`` or ``bad_layers``; null if it can."""
 
     def all_finite(values: str) -> str:
         return f"forall({values}, x -> abs(x) < double('inf'))"
 
+    sound_inputs = f"""
+        size(inputs) > 0 and forall(inputs, i -> i.feature in ({", ".join(map(repr, features))})
+                                                 and {all_finite("array(i.center, i.spread)")})
+    """
     sound_layer = f"""
         size(layer.weights) > 0 and size(layer.biases) = size(layer.weights) and {all_finite("layer.biases")}
         and forall(layer.weights, row ->
@@ -34,13 +43,10 @@ def is_well_formed(features: Sequence[str] = BAR_FEATURES) -> Column:
     """
     return F.expr(
         f"""
-        coalesce(
-            size(inputs) > 0
-            and forall(inputs, i -> i.feature in ({", ".join(map(repr, features))})
-                                    and {all_finite("array(i.center, i.spread)")})
-            and size(try_element_at(layers, -1).weights) = 1
-            and forall(transform(layers, (layer, depth) -> {sound_layer}), sound -> sound),
-            false)
+        case when ({sound_inputs}) is not true then 'bad_inputs'
+             when (size(try_element_at(layers, -1).weights) = 1) is not true then 'no_single_output'
+             when forall(transform(layers, (layer, depth) -> {sound_layer}), sound -> sound) is not true
+                 then 'bad_layers' end
         """
     )
 
