@@ -26,14 +26,14 @@ RUN_COLUMNS = {
 }
 
 # A decoded network is close to a megabyte, and readers decode a whole row group of them at a time.
-_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
+WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
 
 
 class ModelStore(Table):
     """A table of models by name. Soundness is checked once, on saving, and kept in ``well_formed``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["model_name"], write_options=_WRITE_OPTIONS)
+        super().__init__(spark, path, ["model_name"], write_options=WRITE_OPTIONS)
 
     def save(self, *parts: DataFrame) -> "ModelStore":
         """Store models, each part in a commit of its own; a name that is stored already is replaced."""
@@ -58,23 +58,13 @@ class ModelStore(Table):
 
 
 def read_models(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    names: Sequence[str] = (),
-    stocks: DataFrame | None = None,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, names: Sequence[str] = ()
 ) -> DataFrame:
-    """The models of a store, or else the landed ones, with ``well_formed``; all, or those of the names or stocks."""
+    """The models of a store, or else the landed ones, with ``well_formed``; all, or those of the names."""
     if store_dir:
         models = ModelStore(spark, store_dir).read().select(*MODEL_COLUMNS)
     else:
-        models = read_landed(spark, data_dir, "saved_models")
-    if stocks is not None:
-        models = models.join(stocks, "symbol", "left_semi")
-    if not store_dir:
-        # Spark moves nothing that reads the partition below a join, so only the wanted stocks' weights are inspected.
-        is_pinned = F.lit(True) if stocks is None else F.spark_partition_id() >= 0
-        models = models.withColumn("well_formed", is_pinned & is_well_formed())
+        models = read_landed(spark, data_dir, "saved_models").withColumn("well_formed", is_well_formed())
     if not names:
         return models
     models = models.where(F.col("model_name").isin(*names))

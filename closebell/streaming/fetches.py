@@ -1,4 +1,4 @@
-"""Gating, publishing and scoring of the vendor's fetches as they land. A fetch must land whole within one batch."""
+"""Gating, publishing and scoring of the vendor's fetches as they land. A fetch must land whole within one file."""
 
 from datetime import date
 from functools import partial
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.learning.scoring import score_bars
-from closebell.learning.store import deployed, read_models
+from closebell.learning.serving_models import ServingModels
 from closebell.operators.features import filled_features
 from closebell.operators.feeds import VENDOR_DAY, readings_for, vendor_days
 from closebell.operators.gate import fetch_verdicts
 from closebell.operators.series import latest_rows
-from closebell.session import cached, output_folder
-from closebell.sources.landed import read_landed
+from closebell.session import cached, output_folder, run_together
+from closebell.sources.feed_history import FeedHistory
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, BAR_VALUES, FETCH_KEY
 from closebell.sources.tables import Table
 from closebell.streaming.replay import BACKFILL_BATCHES, backfill, start
@@ -76,11 +76,12 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append forecasts and their inputs to ``streamed_log``. Per model and day, the earliest accepted fetch stays.
 
-    Indicator readings and models are read anew for each batch, so a running stream sees those that came since, but
-    only for the batch's stocks and days.
+    A running stream sees the readings and models that came since its start. It keeps both by stock bucket, in
+    ``streamed_readings`` and ``serving_models``, so a batch reads only the buckets of its own stocks.
     """
     spark = vendor_bars.sparkSession
-    log = _log_table(spark, out)
+    log, history = _log_table(spark, out), FeedHistory(spark, f"{out}/streamed_readings", "vendor_indicators")
+    serving = ServingModels(spark, f"{out}/serving_models", data_dir, store_dir)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         accepted = fetch_verdicts(batch).where("accepted")
@@ -90,8 +91,8 @@ def start_scoring(
             days = firsts.agg(F.collect_set("day_text")).first()[0]
             if not days and log.exists():
                 return
-            readings = read_landed(spark, data_dir, "vendor_indicators").where(F.col("day_text").isin(days))
-            models = deployed(read_models(spark, data_dir, store_dir, stocks=firsts))
+            models, _ = run_together(spark, lambda: serving.of_stocks(firsts), lambda: history.follow(data_dir))
+            readings = history.of_stocks(firsts).where(F.col("day_text").isin(days))
             scored = score_bars(models, filled_features(firsts, readings_for(firsts, readings)))
             if log.exists():
                 logged = log.read().where(F.col("bar_date").isin([date.fromisoformat(day) for day in days]))

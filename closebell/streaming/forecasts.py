@@ -1,18 +1,29 @@
 """Accuracy reports and current forecasts that follow arriving predictions."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from closebell.functions.names import UNKNOWN_SYMBOL
-from closebell.operators.accuracy import error_metrics
-from closebell.operators.logs import DAY_KEY, logged_days, with_previous_forecast
+from closebell.functions.numbers import finite
+from closebell.operators.logs import ENTRY_ORDER
 from closebell.operators.responses import IS_USABLE, parse_responses, unusable_responses
 from closebell.operators.series import latest_rows
 from closebell.session import output_folder
 from closebell.sources.schemas import LOG_KEY
 from closebell.sources.tables import Table
-from closebell.streaming.replay import BACKFILL_BATCHES, backfill, start
+from closebell.streaming.replay import BACKFILL_BATCHES, ROCKSDB_STATE, backfill, start, stream_settings
+
+# What the monitor remembers of a log: these values of each day's last entry, as arrays in date order.
+_REMEMBERED = {"day": "int", "entry_id": "bigint", "close_px": "double", "prediction": "double"}
+_LOG_STATE = ", ".join(f"{name} array<{data_type}>" for name, data_type in _REMEMBERED.items())
+_LOG_TOTALS = """team string, model_name string, symbol string, days int, last_entry_id bigint, last_day int,
+                 pairs bigint, error_sum double, abs_sum double, square_sum double"""
 
 
 def stream_monitor(
@@ -28,25 +39,36 @@ def stream_monitor(
 def start_monitor(log_entries: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Replace the rows in ``live_reports`` of the logs that each batch touches.
 
-    A late day or a rerun changes the pairs around it, however old they are, so running sums cannot be corrected. The
-    two values that matter are kept in ``monitored_entries``, and the touched logs are computed again from there.
+    A late day or a rerun changes the pairs around it, however old they are. So each log's state holds the close and the
+    forecast of all its days, which the calendar bounds, and never expires. It lies in RocksDB, where a batch looks up
+    the logs that it touches and no others.
     """
-    spark, arrivals = log_entries.sparkSession, log_entries.select("entry_id", *DAY_KEY, "close_px", "prediction")
-    entries = Table(spark, f"{out}/monitored_entries", bucket_by=LOG_KEY).declare(arrivals)
-    reports = _report_table(spark, out)
+    spark, reports = log_entries.sparkSession, _report_table(log_entries.sparkSession, out)
+    arrivals = log_entries.select(
+        *LOG_KEY,
+        F.unix_date("bar_date").alias("day"),
+        F.expr(ENTRY_ORDER),
+        finite("close_px").alias("close_px"),
+        finite("prediction").alias("prediction"),
+    )
+    totals = arrivals.groupBy(*LOG_KEY).applyInPandasWithState(_take_in, _LOG_TOTALS, _LOG_STATE, "update", "NoTimeout")
+    changed = totals.where("days >= 2").selectExpr(
+        *LOG_KEY,
+        "last_entry_id",
+        "date_from_unix_date(last_day) as last_date",
+        "pairs",
+        "try_divide(error_sum, pairs) as mean_error",
+        "try_divide(abs_sum, pairs) as mae",
+        "try_divide(square_sum, pairs) as mse",
+        "sqrt(try_divide(square_sum, pairs)) as rmse",
+    )
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = entries.append_batch(batch, batch_id).read_matching(batch)
-        logs = with_previous_forecast(logged_days(touched, ["close_px", "prediction"])).groupBy(*LOG_KEY)
-        summary = logs.agg(
-            F.count("*").alias("days"),
-            F.max("entry_id").alias("last_entry_id"),
-            F.max("bar_date").alias("last_date"),
-            *error_metrics(["pairs", "mean_error", "mae", "mse", "rmse"]),
-        )
-        reports.upsert(summary.where("days >= 2").drop("days"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        reports.upsert(batch.hint("rebalance"))
 
-    return start(arrivals.writeStream.foreachBatch(refresh), f"{out}/checkpoints/live_reports", every)
+    writer = changed.writeStream.outputMode("update").foreachBatch(store)
+    with stream_settings(spark, ROCKSDB_STATE):
+        return start(writer, f"{out}/checkpoints/live_reports", every)
 
 
 def stream_latest_predictions(
@@ -96,6 +118,23 @@ def start_response_quarantine(responses: DataFrame, out: str, every: str | None
     return start(writer.option("path", f"{out}/unusable_responses"), f"{out}/checkpoints/unusable_responses", every)
 
 
+def _take_in(key: tuple[str, ...], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a log's new entries into its days, chunk by chunk, and give its totals as of now."""
+    days = dict(zip(_REMEMBERED, map(np.array, state.get))) if state.exists else {}
+    for chunk in chunks:
+        rows = {name: np.append(days[name], chunk[name]) if days else chunk[name].to_numpy() for name in _REMEMBERED}
+        order = np.lexsort((rows["entry_id"], rows["day"]))
+        last_of_day = order[np.append(np.diff(rows["day"][order]) > 0, True)]
+        days = {name: column[last_of_day] for name, column in rows.items()}
+    state.update(tuple(column.tolist() for column in days.values()))
+    with np.errstate(over="ignore", invalid="ignore"):
+        errors = days["prediction"][:-1] - days["close_px"][1:]
+        errors = errors[~np.isnan(errors)]
+        sums = {"error_sum": errors.sum(), "abs_sum": np.abs(errors).sum(), "square_sum": np.square(errors).sum()}
+    extent = {"days": len(days["day"]), "last_entry_id": days["entry_id"].max(), "last_day": days["day"][-1]}
+    yield pd.DataFrame([dict(zip(LOG_KEY, key)) | extent | {"pairs": len(errors)} | sums])
+
+
 def _report_table(spark: SparkSession, out: str) -> Table:
     return Table(spark, f"{out}/live_reports", LOG_KEY)
 

@@ -32,17 +32,21 @@ def test_a_stop_between_writing_and_checkpointing_loses_and_repeats_nothing(spar
 
     def commit_then_stop(table, rows, kind):
         commit(table, rows, kind)
-        if table.path == f"{out}/{table_name}":
+        batch = len(list(Path(out, "checkpoints", table_name, "commits").glob("[0-9]*")))
+        if table.path == f"{out}/{table_name}" and batch not in stopped_in:
+            stopped_in.add(batch)
             raise InterruptedError
         return table
 
-    def start_twice(*arguments, **options):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "_commit", commit_then_stop)
-            start(*arguments, **options).awaitTermination()
+    def start_with_a_stop_in_each_batch(*arguments, **options):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                start(*arguments, **options).awaitTermination()
         return start(*arguments, **options)
 
-    monkeypatch.setattr(module, starter, start_twice)
+    stopped_in = set()
+    monkeypatch.setattr(Table, "_commit", commit_then_stop)
+    monkeypatch.setattr(module, starter, start_with_a_stop_in_each_batch)
     assert_same_rows(job(spark, awkward_dir, out, batches=2), duckdb_rows(awkward_dir, sql_of(job)))
     assert len(list(Path(out, "checkpoints", table_name, "commits").glob("[0-9]*"))) == 2
 
