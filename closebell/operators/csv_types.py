@@ -75,7 +75,7 @@ def merged_columns(columns: DataFrame) -> DataFrame:
 
 
 def table_layout(merged_types: dict[str, str]) -> list[TypedColumn]:
-    """A dataset's columns. They keep their names, except those that are reserved or differ from another only in case."""
+    """A dataset's columns. They keep their names, unless those are reserved or differ from another only in case."""
     spellings = Counter(name.lower() for name in merged_types)
 
     def stored_name(name: str) -> str:

@@ -12,7 +12,8 @@ WITH {DATA_LINES},
     header_names AS (
         SELECT DISTINCT object_key, column_name, CAST(list_position(header, column_name) AS INT) AS column_no,
             CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) ELSE '' END AS dataset
-        FROM (SELECT object_key, header, unnest(header) AS column_name FROM all_lines WHERE line_no = 1 AND line != '')),
+        FROM (SELECT object_key, header, unnest(header) AS column_name
+              FROM all_lines WHERE line_no = 1 AND line != '')),
     cells AS (
         SELECT header_names.*, cells[column_no] AS cell,
             CASE WHEN cell NOT IN ('', 'n/a', 'N/A', 'NA', 'NaN', 'nan', 'NULL', 'null') THEN cell END AS given,

@@ -101,7 +101,8 @@ FROM shifted GROUP BY object_key, team, model_name, symbol HAVING count(*) >= 2
 EXPORT_PREDICTION_FILES = rf"""
 WITH {LOG_DAYS},
     written AS (
-        SELECT * EXCLUDE (prediction, predicted_action), coalesce(prediction, {decimal_number("predicted_action")}) AS number,
+        SELECT * EXCLUDE (prediction, predicted_action),
+            coalesce(prediction, {decimal_number("predicted_action")}) AS number,
             CASE WHEN regexp_full_match(predicted_action, '[^,\r\n]+') THEN predicted_action END AS action,
             format('predictions/Predictions_{{}}_{{}}_{{}}.csv', coalesce(company, symbol), model_name, team)
                 AS object_key
