@@ -3,19 +3,25 @@
 The embedding (Chakraborty, Goldenberg and Koucký, 2016) writes out the symbol under a cursor, and then a hash of that
 symbol and the step decides whether the cursor moves on. After an edit, the cursors in two similar strings drift until
 they meet on equal text again, so few edits become few differing coordinates. As in Zhang and Zhang (2017), several
-walks are made, and each is sampled several times.
+walks are made, and each is sampled several times. A key's coordinates lie close together, because under edits that all
+shift the text one way, such as deletions, two cursors meet again only for a few steps at a time.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 from closebell.llm.batches import ODD_MULTIPLIER
 
 SAMPLINGS_PER_WALK = 8
-CALIBRATION_PAIRS = 2_000
+STEPS_PER_KEY = 16
+CALIBRATION_PAIRS = 400
 WALKS_AT_ONCE = 4
 MAX_WALKS = 1_024
+# What an edit does to the position of the text after it: insertions, replacements, deletions, and a mix of them.
+EDIT_KINDS = ((-1,), (0,), (1,), (-1, 0, 1))
+PLACEMENTS = ("random", "even", "bunched", "leading")
 
 
 @dataclass(frozen=True)
@@ -27,25 +33,30 @@ class KeyScheme:
 
     @classmethod
     def draw(cls, width: int, walks: int, coordinates: int, random: np.random.Generator) -> "KeyScheme":
-        """Walks long enough to cross a window, and keys that take one coordinate from each stretch of a walk."""
-        steps = 2 * width
-        shares = np.arange(coordinates)[:, None, None] + random.random((coordinates, walks, SAMPLINGS_PER_WALK))
+        """Walks long enough to cross a window, and keys whose coordinates are spread over a random part of a walk."""
+        steps, span = 2 * width, min(2 * width, STEPS_PER_KEY)
+        firsts = random.integers(0, steps - span + 1, (walks, SAMPLINGS_PER_WALK))
+        shares = np.arange(coordinates)[:, None, None] + random.random((coordinates, *firsts.shape))
         multipliers = random.integers(0, 1 << 32, (steps, walks), np.uint32) | 1
-        return cls(multipliers, (shares * steps / coordinates).astype(np.intp))
+        return cls(multipliers, firsts + (shares * span / coordinates).astype(np.intp))
 
     @classmethod
     def calibrate(cls, width: int, edits: int, coordinates: int, recall: float) -> "KeyScheme":
-        """Add walks until windows with ``edits`` random edits share a key with their originals at the given rate."""
-        random = np.random.default_rng(width)
-        originals = symbols_of(random.integers(0, 1 << 64, (CALIBRATION_PAIRS, width + edits), np.uint64))
-        edited = _edited(originals, width, edits, random)
-        schemes, found = [], np.zeros(CALIBRATION_PAIRS, bool)
-        while found.mean() < recall:
+        """Add walks until edited windows share a key with their originals, for every kind and placement of the edits.
+
+        Each of these samples may miss only half as often as ``recall`` allows, which leaves room for its own noise.
+        """
+        random, patterns = np.random.default_rng(width), list(product(EDIT_KINDS, PLACEMENTS))
+        samples = symbols_of(random.integers(0, 1 << 64, (len(patterns), CALIBRATION_PAIRS, width + edits), np.uint64))
+        edited = np.vstack([_edited(rows, width, *pattern, random) for rows, pattern in zip(samples, patterns)])
+        originals, schemes, found = np.vstack(samples)[:, :width], [], np.zeros(len(edited), bool)
+        while found.reshape(len(patterns), -1).mean(axis=1).min() < (1 + recall) / 2:
             if len(schemes) * WALKS_AT_ONCE >= MAX_WALKS:
                 raise ValueError(f"{MAX_WALKS} walks do not reach recall {recall} at {edits} edits in {width} words.")
             schemes.append(scheme := cls.draw(width, WALKS_AT_ONCE, coordinates, random))
             missed = np.flatnonzero(~found)
-            found[missed] = (scheme.keys(originals[missed, :width]) == scheme.keys(edited[missed])).any(axis=0)
+            keys, is_telling = scheme.item_keys(originals[missed])
+            found[missed] = (is_telling & (keys == scheme.keys(edited[missed]))).any(axis=0)
         return cls(np.hstack([s.multipliers for s in schemes]), np.hstack([s.sampled_steps for s in schemes]))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -60,12 +71,20 @@ class KeyScheme:
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """One column of 64-bit keys per row of symbols. Keys of different samplings do not match each other."""
+        return self._sample(self.embed(windows))
+
+    def item_keys(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``keys``, and which of them tell anything. One that lies mostly past a walk's end would fit any text."""
         embedded = self.embed(windows)
+        middle = embedded[self.sampled_steps[(len(self.sampled_steps) - 1) // 2], np.arange(embedded.shape[1])[:, None]]
+        return self._sample(embedded), middle.reshape(-1, len(windows)) != 0
+
+    def _sample(self, embedded: np.ndarray) -> np.ndarray:
         walks = np.arange(embedded.shape[1])[:, None]
         keys = np.arange(walks.size * SAMPLINGS_PER_WALK, dtype=np.uint64).reshape(-1, SAMPLINGS_PER_WALK, 1) << 32
         for steps in self.sampled_steps:
             keys = (keys ^ embedded[steps, walks]) * ODD_MULTIPLIER
-        return keys.reshape(-1, len(windows))
+        return keys.reshape(-1, embedded.shape[2])
 
 
 def symbols_of(hashes: np.ndarray) -> np.ndarray:
@@ -73,11 +92,19 @@ def symbols_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.uint32) | 1
 
 
-def _edited(originals: np.ndarray, width: int, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The first ``width`` symbols of each row after random insertions, replacements and deletions among them."""
-    rows, places = originals, np.arange(originals.shape[1])
-    for _ in range(edits):
-        at, shift = random.integers(0, width, (len(rows), 1)), random.integers(-1, 2, (len(rows), 1))
+def _edited(
+    rows: np.ndarray, width: int, kinds: tuple[int, ...], placement: str, random: np.random.Generator
+) -> np.ndarray:
+    """The first ``width`` symbols of each row, after as many edits among them as the rows have further symbols."""
+    edits, places = rows.shape[1] - width, np.arange(rows.shape[1])
+    positions = {
+        "random": np.sort(random.integers(0, width, (edits, len(rows))), axis=0),
+        "even": (np.arange(edits)[:, None] + random.random(len(rows))) * width // max(edits, 1),
+        "bunched": np.arange(edits)[:, None] + random.integers(0, width - edits + 1, len(rows)),
+        "leading": np.arange(edits)[:, None] + np.zeros(len(rows)),
+    }[placement]
+    for at in positions[::-1, :, None]:
+        shift = random.choice(kinds, (len(rows), 1))
         rows = np.take_along_axis(rows, np.clip(places + shift * (places >= at), 0, places[-1]), axis=1)
         fresh = symbols_of(random.integers(0, 1 << 64, (len(rows), 1), np.uint64))
         rows = np.where((places == at) & (shift <= 0), fresh, rows)

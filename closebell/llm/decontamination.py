@@ -16,16 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text
+from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text, raw_bytes
 from closebell.llm.cgk import KeyScheme, symbols_of
 from closebell.llm.frames import other_columns, text_or_empty, with_fields
 from closebell.operators.series import union_all
 from closebell.session import materialize
 
-MATCHES = "array<struct<item_id:bigint,edits:int,start_word:int,end_word:int>>"
+MATCHES = "array<struct<item_id:bigint,edits:int,start_word:int,end_word:int,item_words:int>>"
 ARROW_MATCHES = pa.list_(
-    pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "start_word": pa.int32(), "end_word": pa.int32()})
+    pa.struct({"item_id": pa.int64()} | dict.fromkeys(("edits", "start_word", "end_word", "item_words"), pa.int32()))
 )
+# The scripts that are written without spaces, and the blocks of typographic, CJK and full-width punctuation.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+WIDE_MARKS = r"[\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 # Window widths in words, each about a quarter above the last. An item takes the widest that it fills.
 WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 60)
 LONGEST_STRETCH = 74
@@ -37,13 +40,12 @@ SIEVE_BITS = 24
 class MatchSettings:
     """What counts as a match, and how surely it is found.
 
-    A passage matches if at most ``edit_percent`` word edits per hundred words of the item turn it into the item. Items
-    of fewer than ``min_words`` words occur by chance and are ignored. ``recall`` is the rate at which matches with the
-    most edits allowed, at random places, are found. Closer ones are found more often, and exact ones always.
+    A passage matches if at most ``edit_percent`` word edits per hundred words of the item turn it into the item.
+    ``recall`` is the rate at which matches with the most edits allowed are found, whether these are insertions,
+    replacements or deletions, and scattered, evenly spaced or bunched. Exact matches are always found.
     """
 
     edit_percent: int = 20
-    min_words: int = 8
     recall: float = 0.95
     key_coordinates: int = 4
     block_characters: int = 1_000_000
@@ -56,11 +58,14 @@ class MatchSettings:
 def with_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """Add ``matches``, the items of ``benchmark`` (``item_id``, ``text``) in the whole ``text``, and ``contaminated``.
 
-    Words are compared in lower case and without ASCII punctuation. A match has the ``item_id``, the least ``edits``
-    found, and the first passage with so few, from ``start_word`` up to ``end_word``, counting from 0.
+    Words are compared in lower case and without punctuation. In scripts without spaces, each character is a word. A
+    match has the ``item_id``, the least ``edits`` found, and the first passage with so few, from ``start_word`` up to
+    ``end_word``, counting from 0. Items of any length are searched; ``item_words`` lets a caller discount those that
+    are short enough to occur by chance.
 
-    Null and empty texts match nothing. Items without an id or a text are ignored, and of items with equal texts the
-    smallest id is reported. Every row of ``docs`` stays, and columns of the added names are replaced.
+    Null and empty texts match nothing. Items without an id or a word are ignored, and items with equal texts are all
+    reported. Every row of ``docs`` stays, an empty table stays empty, and columns of the added names are replaced. A
+    task holds the words of at least one whole text.
     """
     blocks = _blocks(benchmark, settings.block_characters)
     searches = (_block_matches(docs.sparkSession, block, settings) for block in blocks)
@@ -101,9 +106,9 @@ def _closest_end(item: Sequence, text: Sequence) -> tuple[int, int]:
 
 
 def _blocks(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items in order of id, in lists that end once they hold ``max_characters``."""
-    items = benchmark.where(F.col("item_id").isNotNull()).groupBy(text_or_empty().alias("text"))
-    items = items.agg(F.min("item_id").alias("item_id")).orderBy("item_id", "text")
+    """The items in order of id, in lists that end once they hold ``max_characters``."""
+    items = benchmark.where(F.col("item_id").isNotNull()).select(text_or_empty().alias("text"), "item_id")
+    items = items.where("text != ''").distinct().orderBy("item_id", "text")
     block, size = [], 0
     for text, item_id in items.toLocalIterator():
         block.append((item_id, text))
@@ -121,7 +126,7 @@ def _block_matches(spark: SparkSession, block: list[tuple[int, str]], settings:
     words = _words(pa.array(texts))
     items = [_spelled(words, start, stop) for start, stop in pairwise(words.offsets)]
     hashes, pairs = ngram_hashes(words.hashes(), 2)
-    stretches = _stretches(words, settings.min_words)
+    stretches = _stretches(words)
     edits = {width: settings.max_edits(wider - 1) for width, wider in pairwise([*WIDTHS, LONGEST_STRETCH + 1])}
     schemes = {width: _scheme(width, edits[width], settings.key_coordinates, settings.recall) for width in stretches}
     index = _key_index(symbols_of(hashes), words.offsets, stretches, schemes)
@@ -141,7 +146,7 @@ def _block_matches(spark: SparkSession, block: list[tuple[int, str]], settings:
         for (owner, item), starts in candidates.items():
             closest = _verify(items[item], words, owner, sorted(starts))
             if closest[0] <= settings.max_edits(len(items[item])):
-                matches[owner].append((item_ids[item], *closest))
+                matches[owner].append((item_ids[item], *closest, len(items[item])))
         return pa.array(matches, ARROW_MATCHES)
 
     return per_text(text_or_empty(), MATCHES, search)
@@ -151,6 +156,9 @@ _scheme = cache(KeyScheme.calibrate)
 
 
 def _words(texts: pa.Array) -> Words:
+    # All of these characters take three or more bytes, so a slice without such a first byte need not be searched.
+    if np.frombuffer(raw_bytes(texts)[0], np.uint8).max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, WIDE_MARKS, " "), UNSPACED, r" \0 ")
     return Words.of(pc.utf8_lower(texts), WITHOUT_MARKS)
 
 
@@ -158,14 +166,14 @@ def _spelled(words: Words, start: int, stop: int) -> list[str]:
     return words.distinct.take(words.index[start:stop]).to_numpy(zero_copy_only=False).tolist()
 
 
-def _stretches(words: Words, min_words: int) -> dict[int, np.ndarray]:
+def _stretches(words: Words) -> dict[int, np.ndarray]:
     """Per window width, the item and the offset in it of every stretch to index.
 
     An item is one stretch unless it is very long. Then one of its equal stretches has at most its share of the edits.
     """
     by_width = defaultdict(list)
     for item, length in enumerate(words.lengths.tolist()):
-        if length >= max(min_words, 1):
+        if length:
             count = -(-length // LONGEST_STRETCH)
             for start, stop in pairwise(length * number // count for number in range(count + 1)):
                 by_width[max(width for width in WIDTHS if width <= stop - start)].append((item, start))
@@ -178,8 +186,10 @@ def _key_index(
     """A sieve of all stretches' keys, the sorted keys, the stretch of each, and every stretch's item and offset."""
     keys, owners, listed = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], np.empty((0, 2), np.int64)
     for width, own in stretches.items():
-        keys.append(schemes[width].keys(symbols[(offsets[own[:, 0]] + own[:, 1])[:, None] + np.arange(width)]).ravel())
-        owners.append(np.resize(np.arange(len(listed), len(listed) + len(own), dtype=np.int32), len(keys[-1])))
+        windows = symbols[(offsets[own[:, 0]] + own[:, 1])[:, None] + np.arange(width)]
+        own_keys, is_telling = schemes[width].item_keys(windows)
+        keys.append(own_keys[is_telling])
+        owners.append(np.nonzero(is_telling)[1].astype(np.int32) + len(listed))
         listed = np.vstack([listed, own])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(keys)

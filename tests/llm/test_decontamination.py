@@ -3,6 +3,8 @@
 import random
 import re
 import string
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,39 @@ def test_planted_items_reach_the_target_recall_and_nothing_else_matches(spark):
     assert len(found) > 400 and np.mean(found) >= 0.95
 
 
+def test_every_kind_and_placement_of_the_most_edits_reaches_the_target_recall(spark):
+    draw, cases, items, texts = random.Random(1), [], [], []
+    kinds = {"deleted": (1, 0), "inserted": (0, 1), "replaced": (1, 1)}
+    for length, kind, placement, _ in product((5, 14, 29, 59, 74), kinds, ("even", "bunched", "scattered"), range(40)):
+        words, edits = [f"w{draw.getrandbits(40)}" for _ in range(length)], length // 5
+        items.append(" ".join(words))
+        first = draw.randrange(length - edits + 1)
+        places = {"even": range(first % 5, 5 * edits, 5), "bunched": range(first, first + edits)}
+        removed, added = kinds[kind]
+        for at in sorted(places.get(placement, draw.sample(range(length), edits)), reverse=True):
+            words[at : at + removed] = [f"edit{at}"] * added
+        texts.append(f"{prose(first, draw.choice([0, 9]))} {' '.join(words)} {prose(edits, draw.choice([0, 9]))}")
+        cases.append((length, kind, placement))
+    found = Counter()
+    for row in rows_of(with_contamination(documents(spark, texts), benchmark(spark, items))):
+        number = row["doc_id"]
+        expected = [(number, plain_distance(items[number].split(), texts[number].split()))]
+        found[cases[number]] += [(match["item_id"], match["edits"]) for match in row["matches"]] == expected
+    assert len(found) == 45 and min(found.values()) >= 0.95 * 40, found.most_common()[-5:]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["What is the tallest tree in Elbonia?", "哪一座城市是这个国家的首都？", "quixotic", "red herring"]
+    texts = ["She asked “what is the tallest old tree in Elbonia”", "请问哪一个城市是这个国家的首都。", "A quixotic red herring"]
+    rows = rows_of(with_contamination(documents(spark, [*texts, "red quixotically"]), benchmark(spark, items)))
+    assert [[tuple(match.values()) for match in row["matches"]] for row in rows] == [
+        [(0, 1, 2, 10, 7)],
+        [(1, 1, 2, 15, 13)],
+        [(2, 0, 1, 2, 1), (3, 0, 2, 4, 2)],
+        [],
+    ]
+
+
 def test_the_sample_has_exactly_the_items_that_a_substring_search_finds(spark, sample_dir):
     def normal(text: str) -> str:
         return f" {' '.join(re.sub(f'[{re.escape(string.punctuation)}]', ' ', text.lower()).split())} "
@@ -96,13 +131,13 @@ def test_blocks_case_punctuation_and_document_borders(spark):
     first, second = f"ärger {prose(1, 19)}", prose(2, 30)
     halves = [" ".join(second.split()[:15]), " ".join(second.split()[15:])]
     texts = [f"{prose(3, 30_000)} {first.upper().replace(' ', ',\n')}", f"{second} {first} {second}", *halves]
-    docs = documents(spark, texts).repartition(1).sortWithinPartitions("doc_id")
+    docs = documents(spark, [*texts, texts[1]], [0, 1, 2, 3, 1]).repartition(1).sortWithinPartitions("doc_id")
     items = benchmark(spark, [first, first, second, None, "", "too short", halves[0]], [7, 4, 9, 1, 2, 3, None])
     for block_characters in (100, 1_000_000):
         rows = rows_of(with_contamination(docs, items, MatchSettings(block_characters=block_characters)))
         assert [[tuple(match.values()) for match in row["matches"]] for row in rows] == [
-            [(4, 0, 30_000, 30_020)],
-            [(4, 0, 30, 50), (9, 0, 0, 30)],
+            [(4, 0, 30_000, 30_020, 20), (7, 0, 30_000, 30_020, 20)],
+            *[[(4, 0, 30, 50, 20), (7, 0, 30, 50, 20), (9, 0, 0, 30, 30)]] * 2,
             [],
             [],
         ]
@@ -113,6 +148,6 @@ def test_odd_rows_and_empty_tables(spark):
     found = with_contamination(docs, echoes)
     assert found.columns == ["doc_id", "text", "a.b", "matches", "contaminated"]
     assert (found.count(), values(found.where("contaminated"), "doc_id")) == (12, [9])
-    for useless in ([], ["one", None]):
+    for useless in ([], ["?!", None]):
         assert values(with_contamination(docs, benchmark(spark, useless)), "contaminated") == [False] * 12
     assert with_contamination(documents(spark, []), echoes).count() == 0
