@@ -3,7 +3,7 @@
 import string
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.operators.skew import lookup
@@ -77,6 +77,23 @@ def with_copy_numbers(rows: DataFrame, identity: str, crowd: int) -> DataFrame:
     return lookup(rows, crowded, identity, "left_anti").withColumn("copy", no_number).unionByName(materialize(numbered))
 
 
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 0 among the ``width`` rows of its keys, without sorting these in one task.
+
+    Rows are sorted and numbered in ranges, and the sizes of the keys' earlier ranges are added. A number of its own
+    lets even a repeated row span ranges. Numbers are written down at once, so that a repeated task finds the same.
+    The keys must not be null.
+    """
+    sorting, number = [*keys, *order, "number"], F.monotonically_increasing_id()
+    ranges = materialize(rows.withColumn("number", number)).repartitionByRange(*sorting).sortWithinPartitions(*sorting)
+    numbered = materialize(ranges.withColumns({"range": F.spark_partition_id(), "number": number}))
+    sizes = numbered.groupBy(*keys, "range").agg(F.count("*").alias("size"), F.max("number").alias("last_number"))
+    group = Window.partitionBy(*keys)
+    ends = sizes.withColumns({"end": F.sum("size").over(group.orderBy("range")), "width": F.sum("size").over(group)})
+    placed = numbered.join(ends, [*keys, "range"])
+    return placed.selectExpr(*rows.columns, "end - 1 - (last_number - number) as position", "width")
+
+
 def bounded_sample(rows: DataFrame, identity: Sequence[str], max_rows: int) -> DataFrame:
     """The ``max_rows`` rows whose ``identity`` columns hash lowest, or all rows if there are no more.
 

@@ -8,10 +8,10 @@ any size is spread over tasks. Texts are hashed where they are read and never mo
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import column
+from closebell.llm.frames import column, with_positions
 from closebell.operators.series import union_all
 from closebell.operators.skew import lookup
 from closebell.session import materialize
@@ -44,9 +44,9 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fanout: int
     if fanout < 2:
         raise ValueError(f"A parent needs room for at least two children, not {fanout}")
     leaves = docs.select("doc_id", F.col("source").cast("string"), leaf_digest(fields).alias("digest"))
-    levels = _grow(_in_order(leaves.withColumn("tree", _source_tree()), "doc_id", "digest"), fanout)
+    levels = _grow(leaves.withColumn("tree", _source_tree()), ["doc_id", "digest"], fanout)
     subroots = levels[-1].select("source", "digest", F.lit(TOP_TREE).alias("tree"))
-    levels += _grow(_in_order(subroots, "source"), fanout)
+    levels += _grow(subroots, ["source"], fanout)
     nodes = union_all(nodes.withColumn("level", F.lit(level)) for level, nodes in enumerate(levels))
     return nodes.withColumn("fanout", F.lit(fanout))
 
@@ -109,24 +109,9 @@ def _source_tree() -> Column:
     return F.coalesce(F.concat(F.lit("source "), "source"), F.lit("no source"))
 
 
-def _in_order(nodes: DataFrame, *order: str) -> DataFrame:
-    """Add each node's ``position`` in its tree, and the tree's ``width``, without sorting a tree in one task.
-
-    Rows are sorted and numbered in ranges, and the sizes of a tree's earlier ranges are added. A number of its own
-    lets even a repeated row span ranges. Numbers are written down at once, so that a repeated task finds the same.
-    """
-    keys, number = ["tree", *order, "number"], F.monotonically_increasing_id()
-    ranges = materialize(nodes.withColumn("number", number)).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    numbered = materialize(ranges.withColumns({"range": F.spark_partition_id(), "number": number}))
-    sizes = numbered.groupBy("tree", "range").agg(F.count("*").alias("size"), F.max("number").alias("last_number"))
-    tree = Window.partitionBy("tree")
-    ends = sizes.withColumns({"end": F.sum("size").over(tree.orderBy("range")), "width": F.sum("size").over(tree)})
-    placed = numbered.join(ends, ["tree", "range"])
-    return materialize(placed.selectExpr(*nodes.columns, "end - 1 - (last_number - number) as position", "width"))
-
-
-def _grow(lowest: DataFrame, fanout: int) -> list[DataFrame]:
+def _grow(leaves: DataFrame, order: Sequence[str], fanout: int) -> list[DataFrame]:
     """All levels of some trees, each a written table, up to the first that has one node per tree."""
+    lowest = materialize(with_positions(leaves, ["tree"], order))
     levels, width = [lowest], lowest.agg(F.max("width")).first()[0] or 0
     while width > 1:
         first_children = _with_siblings(levels[-1], fanout).where("slot = 0")

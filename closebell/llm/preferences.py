@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import let, with_fields
+from closebell.llm.frames import let, with_fields, with_positions
 from closebell.operators.skew import lookup
 from closebell.session import materialize
 
 SIDES = ("chosen", "rejected")
-SECTION_KEY = ("conv_id", "first_number", "lane")
+PART_KEY = ("conv_id", "part")
 UNKNOWN_ROLE = "unknown"
 
 
@@ -42,19 +42,20 @@ def format_preferences(
     ``start`` up to ``end`` in code points from 0. ``usable`` says that both completions have such a span, which is not
     so if the versions are equal, one is missing or one only continues the other.
 
-    A row covers at most ``turns_per_part`` turn numbers, so no conversation has to fit into one task. Most have only
-    ``part`` 0; for a longer one, each of the three texts is the concatenation of its parts in order.
+    Turn numbers only give each version its order; the versions may count differently. A row covers at most
+    ``turns_per_part`` turns of each, so no conversation has to fit into one task. Most have only ``part`` 0; for a
+    longer one, each of the three texts is the concatenation of its parts in order, whatever their size.
 
-    A null role reads ``unknown``, a null text is empty, and turns without a number come before turn 0. Repeated rows
-    count once. Different rows with one number follow each other by role and text; if they are too many for one part,
-    they are first dealt into parts by a hash. Rows without a ``conv_id`` and all other columns are ignored.
+    A null role reads ``unknown``, a null text is empty, and turns without a number come first. Repeated rows count
+    once, and different rows with one number follow each other by role and text. Rows without a ``conv_id`` and all
+    other columns are ignored. Empty tables give no rows.
     """
-    turns = _with_section(_turns(chosen, "chosen").unionByName(_turns(rejected, "rejected")), turns_per_part)
+    turns = _with_part(_turns(chosen, "chosen").unionByName(_turns(rejected, "rejected")), turns_per_part)
     versions = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES]
-    parts = turns.groupBy(*SECTION_KEY).agg(*versions)
+    parts = turns.groupBy(*PART_KEY).agg(*versions)
     parts = with_fields(parts, F.struct(_agreeing_turns(*SIDES).alias("agreeing")))
 
-    parts = parts.join(_conversation_state(parts, template), list(SECTION_KEY), "left")
+    parts = parts.join(_conversation_state(parts, template), list(PART_KEY), "left")
     parts = parts.withColumn("prompt_turns", F.when(F.col("diverged_earlier"), 0).otherwise(F.col("agreeing")))
     completions = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
     return parts.select(
@@ -78,19 +79,15 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     return identified.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
 
 
-def _with_section(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``first_number`` and ``lane``, which cut both versions of a conversation at the same turns.
-
-    A section is a stretch of turn numbers. Where ties crowd a stretch, each number gets its own sections instead.
-    """
-    number = F.col("turn.number")
-    # Division rounds toward zero, so the stretch around zero also takes small negative numbers, and nulls.
-    turns = turns.withColumn("stretch", F.expr(f"coalesce(turn.number, 0L) div {turns_per_part} * {turns_per_part}"))
-    crowded = materialize(turns.groupBy("conv_id", "stretch").count().where(F.col("count") > 4 * turns_per_part))
-    first_number = F.when(F.isnull("count"), F.col("stretch")).otherwise(F.coalesce(number, F.lit(1 - turns_per_part)))
-    lane = F.pmod(F.xxhash64("turn.role", "turn.text"), F.ceil(F.col("count") / turns_per_part))
-    sections = {"first_number": first_number, "lane": F.coalesce(lane, F.lit(0))}
-    return lookup(turns, crowded, ["conv_id", "stretch"], "left").withColumns(sections)
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, which cuts both versions at the same ranks. A version that fits one part needs no ranking."""
+    version = ["conv_id", "side"]
+    long = materialize(turns.groupBy(*version).count().where(F.col("count") > turns_per_part))
+    if long.isEmpty():
+        return turns.withColumn("part", F.lit(0))
+    ranked = with_positions(lookup(turns, long, version, "left_semi").distinct(), version, ["turn"])
+    cut = ranked.select(*turns.columns, F.expr(f"int(position div {turns_per_part}) as part"))
+    return lookup(turns, long, version, "left_anti").withColumn("part", F.lit(0)).unionByName(cut)
 
 
 def _agreeing_turns(first: str, second: str) -> Column:
@@ -102,21 +99,19 @@ def _agreeing_turns(first: str, second: str) -> Column:
 def _conversation_state(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     """What each part needs to know about the other parts of its conversation. No text takes part in this."""
     flags = parts.select(
-        *SECTION_KEY,
+        *PART_KEY,
         (F.col("agreeing") < F.greatest(*map(F.size, SIDES))).alias("diverges"),
         "agreeing",
         *(F.transform(side, lambda turn: turn["role"] == template.trained_role).alias(side) for side in SIDES),
     )
     conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(*SECTION_KEY[1:])
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     flags = flags.withColumn("diverged_earlier", F.coalesce(F.bool_or("diverges").over(earlier), F.lit(False)))
     shared = F.when(F.col("diverged_earlier"), 0).otherwise(F.col("agreeing"))
     chosen, rejected = (
         F.bool_or(F.array_contains(F.slice(side, shared + 1, F.size(side)), True)).over(conversation) for side in SIDES
     )
-    part = (F.row_number().over(in_order) - 1).alias("part")
-    return flags.select(*SECTION_KEY, part, "diverged_earlier", (chosen & rejected).alias("usable"))
+    return flags.select(*PART_KEY, "diverged_earlier", (chosen & rejected).alias("usable"))
 
 
 def _render(turns: Column, template: ChatTemplate) -> Column:

@@ -51,11 +51,20 @@ def test_random_pairs_equal_brute_force_in_any_number_of_parts(spark, turns_per_
         return "".join(f"[{role}]{text};" for role, text in turns)
 
     pairs = [(shared + some_turns(), shared + some_turns()) for shared in (some_turns() for _ in range(200))]
-    sides = [[(n, at, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[side])] for side in (0, 1)]
+    # The versions count their turns from different starts and in different steps.
+    sides = [
+        [
+            (number, side + at * (1, 1, 2000)[(number + side) % 3], *turn)
+            for number, pair in enumerate(pairs)
+            for at, turn in enumerate(pair[side])
+        ]
+        for side in (0, 1)
+    ]
     formatted = format_preferences(*(conversations(spark, side) for side in sides), BRIEF, turns_per_part)
     rows = rows_of(formatted, "conv_id", "part")
     for number, (chosen, rejected) in enumerate(pairs):
         parts = [row for row in rows if row["conv_id"] == number]
+        assert len(parts) == -(-max(len(chosen), len(rejected)) // turns_per_part)
         shared = max(n for n in range(min(len(chosen), len(rejected)) + 1) if chosen[:n] == rejected[:n])
         assert "".join(part["prompt"] for part in parts) == render(chosen[:shared])
         for side, turns in [("chosen", chosen[shared:]), ("rejected", rejected[shared:])]:
