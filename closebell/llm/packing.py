@@ -14,39 +14,44 @@ from closebell.session import materialize, task_count
 
 PLACEMENT = ("sequence_id", "offset", "partition_id", "partition_sequences", "lower_bound")
 STAIRCASES = 32
-# A sequence id holds, from the top: the pass that made it, its partition in that pass and its number there.
-PARTITION_BITS, SEQUENCE_BITS = 28, 30
+# A sequence id holds the number of its partition, counted over all passes, and in these low bits its number there.
+SEQUENCE_BITS = 30
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2_048, pieces_per_partition: int = 16_384, exchanges: int = 2
+    pieces: DataFrame, capacity: int = 2_048, pieces_per_partition: int = 16_384, exchange: bool = True
 ) -> DataFrame:
     """Place each row, by its ``length``, at an ``offset`` of a ``sequence_id`` that holds at most ``capacity`` tokens.
 
     The rows are dealt into partitions by a hash, and each is packed by best-fit decreasing. A partition whose number of
-    sequences meets its lower bound is optimal and done. The others keep their full sequences and exchange the rest:
-    those are dealt into new partitions and packed again, unless that would take more sequences. This repeats up to
-    ``exchanges`` times. ``partition_id``, ``partition_sequences`` and ``lower_bound`` describe the partition in which a
-    row was packed last.
+    sequences meets its lower bound is optimal and done. The others keep their full sequences and ``exchange`` the rest:
+    those are dealt into new partitions and packed again, unless that would take more sequences. This repeats until all
+    partitions are certified or a pass saves nothing. ``partition_id``, ``partition_sequences`` and ``lower_bound``
+    describe the partition in which a row was packed last.
 
     Every row is placed once, also a repeated one, and equal lengths are ordered by a hash of the row. Repeats that
     would fill over an eighth of a partition are dealt out one by one. Other columns are carried along, and those of the
-    added names are replaced. A length that is null or outside 1 to ``capacity`` raises.
+    added names are replaced. A length that is null or outside 1 to ``capacity`` raises. No rows give no rows.
     """
     row = F.struct(*other_columns(pieces, *PLACEMENT))
     unfit = F.raise_error(F.lit(f"The length of a piece must be between 1 and {capacity}."))
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(unfit)
     waiting = materialize(pieces.select(row.alias("row"), length.alias("length"), F.xxhash64(row).alias("draw")))
     waiting = with_copy_numbers(waiting, "draw", max(pieces_per_partition // 8, 1))
-    settled = []
-    for number in range(exchanges + 1):
-        partitions = math.ceil(waiting.count() / pieces_per_partition)
-        packed = materialize(_packing_pass(waiting, number, max(partitions, 1), capacity))
+    settled, first_id, count, sequences_before = [], 0, waiting.count(), math.inf
+    while True:
+        partitions = max(math.ceil(count / pieces_per_partition), 1)
+        packed = materialize(_packing_pass(waiting, first_id, partitions, capacity))
         # A lone partition has no other to exchange with.
-        if number == exchanges or partitions <= 1:
+        if partitions == 1 or not exchange:
+            break
+        tallies = ("count_if(exchanged)", "count_if(offset = 0)", "count_if(offset = 0 AND exchanged)")
+        count, sequences, exchanged_sequences = packed.selectExpr(*tallies).first()
+        if not count or sequences == sequences_before:
             break
         settled.append(packed.where("NOT exchanged"))
         waiting = packed.where("exchanged").select("row", "length", "draw", "sequence_id", "offset")
+        first_id, sequences_before = first_id + partitions, exchanged_sequences
     return reduce(DataFrame.unionByName, settled, packed).select("row.*", *PLACEMENT)
 
 
@@ -101,14 +106,14 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return int((rounded_up - (-between // whole_bin)).max())
 
 
-def _packing_pass(waiting: DataFrame, number: int, partitions: int, capacity: int) -> DataFrame:
+def _packing_pass(waiting: DataFrame, first_id: int, partitions: int, capacity: int) -> DataFrame:
     """Deal pieces, or from the second pass on whole sequences, into partitions and pack each of them."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("draw", "ascending")])
         lengths, partition_id = rows["length"].to_numpy(), rows["partition_id"][0].as_py()
         bins, offsets = best_fit(lengths, capacity)
-        if number:
+        if first_id:
             earlier, earlier_bins = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
             if len(earlier) <= bins.max():
                 bins, offsets = earlier_bins, rows["offset"].to_numpy()
@@ -124,8 +129,8 @@ def _packing_pass(waiting: DataFrame, number: int, partitions: int, capacity: in
             }
         )
 
-    partition = F.pmod(F.xxhash64("sequence_id") if number else F.xxhash64("draw", "copy"), F.lit(partitions))
-    dealt = waiting.withColumn("partition_id", partition + (number << PARTITION_BITS)).drop("copy")
+    partition = F.pmod(F.xxhash64("sequence_id") if first_id else F.xxhash64("draw", "copy"), F.lit(partitions))
+    dealt = waiting.withColumn("partition_id", first_id + partition).drop("copy")
     added = {name: F.lit(None).cast("long") for name in PLACEMENT} | {"exchanged": F.lit(None).cast("boolean")}
     dealt = dealt.repartition(task_count(waiting.sparkSession), "partition_id")
     return dealt.groupBy("partition_id").applyInArrow(pack, dealt.withColumns(added).schema)

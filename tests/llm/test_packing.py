@@ -96,7 +96,7 @@ def test_dual_feasible_functions_beat_the_total_size(lengths, bins):
 def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):
     draw = random.Random(0)
     pieces = table(spark, row=list(range(1500)), length=[draw.randint(20, 50) for _ in range(1500)], offset=[0] * 1500)
-    alone, exchanged = (rows_of(pack_pieces(pieces, 100, 60, exchanges), "row") for exchanges in (0, 2))
+    alone, exchanged = (rows_of(pack_pieces(pieces, 100, 60, exchange), "row") for exchange in (False, True))
     assert [row["row"] for row in exchanged] == list(range(1500))
     assert count_sequences(exchanged, 100) < count_sequences(alone, 100)
     for before, after in zip(alone, exchanged):
@@ -112,7 +112,7 @@ def test_empty_tables_and_pieces_that_cannot_fit(spark):
 
 def test_a_row_that_makes_up_a_third_of_the_table_is_dealt_over_the_partitions(spark):
     pieces = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) as doc_id", "if(id % 3 = 0, 7, id % 50 + 1) length")
-    rows = rows_of(pack_pieces(pieces, 100, pieces_per_partition=100, exchanges=0))
+    rows = rows_of(pack_pieces(pieces, 100, pieces_per_partition=100, exchange=False))
     assert Counter((row["doc_id"], row["length"]) for row in rows) == Counter(map(tuple, pieces.collect()))
     assert max(Counter(row["partition_id"] for row in rows).values()) < 150
     assert count_sequences(rows, 100) <= 1.05 * sum(row["length"] for row in rows) / 100
