@@ -1,6 +1,7 @@
 """URL filtering: explicit rules first, then naive Bayes over the words that hosts and paths are made of."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import WITHOUT_MARKS, Words
-from closebell.llm.frames import ascii_lower, other_columns, salted_lookup, with_fields
+from closebell.llm.frames import ascii_lower, constants, other_columns, salted_lookup, with_fields
 from closebell.llm.unigrams import count_words
 from closebell.session import materialize
 
@@ -25,9 +26,8 @@ BLOCKED_WORDS = (
     *("malware", "phishing", "warez"),
 )
 FIELDS = ("host", "path")
-# A name is a run of letters. Runs longer than a host label can be are taken in stretches of that length.
-NAME = r"\p{L}{1,63}"
-LONGEST_WORD = 24
+# A name is a run of letters.
+NAME = r"\p{L}+"
 LISTED_WORD_SHARE = 1e-5
 HASH_BUCKETS = 1 << 20
 
@@ -72,23 +72,27 @@ def build_lexicon(docs: DataFrame, listed_words: Sequence[str] = BLOCKED_WORDS)
 def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Split each distinct ``name`` into its likeliest ``words`` under the unigram counts of ``lexicon``.
 
-    The lexicon may have any size, since it is joined to the substrings of the names instead of being broadcast.
+    The lexicon may have any size, since it is joined to the substrings of the names instead of being broadcast. Only
+    the lengths that its words have are fetched; n of those take a lexicon of n² / 2 letters.
     """
-    log_total = math.log((lexicon.agg(F.sum("count")).first()[0] or 0) + 2)
-    spans = names.select("name").distinct().where(F.length("name") > 0)
-    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("name") - 1)))
-    last_end = F.least(F.length("name"), F.col("start") + LONGEST_WORD)
-    spans = spans.withColumn("end", F.explode(F.sequence(F.col("start") + 1, last_end)))
-    spans = spans.withColumn("word", F.substring("name", F.col("start") + 1, F.col("end") - F.col("start")))
+    total, lengths = lexicon.agg(F.sum("count"), F.collect_set(F.length("word"))).first()
+    log_total = math.log((total or 0) + 2)
+    # A hash stands for the name, which may be long, in the rows of its many substrings.
+    distinct = names.select("name").distinct().where(F.length("name") > 0).withColumn("digest", F.unhex(F.md5("name")))
+    spans = distinct.withColumn("letters", F.length("name"))
+    spans = spans.withColumn("size", F.explode(constants([1, *set(lengths) - {0, 1}], "int"))).where("size <= letters")
+    spans = spans.withColumn("start", F.explode(F.expr("sequence(0, letters - size)")))
+    spans = spans.selectExpr("digest", "start", "start + size as end", "substring(name, start + 1, size) as word")
     edge = F.when(F.col("count") > 0, F.struct("end", "start", (log_total - F.log("count")).alias("cost")))
-    lattices = salted_lookup(spans, lexicon.select("word", "count"), ["word"], ["name"]).groupBy("name")
+    lattices = salted_lookup(spans, lexicon.select("word", "count"), ["word"], ["digest", "start"]).groupBy("digest")
 
     @F.arrow_udf("array<string>")
     def split(names: pa.Array, lattices: pa.Array) -> pa.Array:
         words = [_viterbi(name, edges, log_total) for name, edges in zip(names.to_pylist(), lattices.to_pylist())]
         return pa.array(words, pa.list_(pa.string()))
 
-    return lattices.agg(F.collect_list(edge).alias("edges")).select("name", split("name", "edges").alias("words"))
+    edges = distinct.join(lattices.agg(F.collect_list(edge).alias("edges")), "digest")
+    return edges.select("name", split("name", "edges").alias("words"))
 
 
 def with_url_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -176,11 +180,16 @@ def _buckets() -> Column:
 
 def _viterbi(name: str, edges: list[dict], log_total: float) -> list[str]:
     """The cheapest path through a name. An unknown word costs what a word seen once does, and log 10 per letter."""
-    known = {(edge["start"], edge["end"]): edge["cost"] for edge in sorted(edges, key=lambda edge: -edge["cost"])}
-    best = [(0.0, 0)]
+    ending_at = defaultdict(list)
+    for edge in edges:
+        ending_at[edge["end"]].append(edge)
+    best, unknown = [(0.0, 0)], (math.inf, 0)
     for end in range(1, len(name) + 1):
-        costs = (known.get((start, end), log_total + (end - start) * math.log(10)) for start in range(end))
-        best.append(min((best[start][0] + cost, start) for start, cost in enumerate(costs)))
+        # The cheapest path that ends here in an unknown word either lengthens such a word or begins one.
+        cost, start = min(unknown, (best[-1][0] + log_total, end - 1))
+        unknown = (cost + math.log(10), start)
+        known = ((best[edge["start"]][0] + edge["cost"], edge["start"]) for edge in ending_at[end])
+        best.append(min([unknown, *known]))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])

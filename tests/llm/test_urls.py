@@ -59,6 +59,13 @@ def test_viterbi_finds_the_best_of_all_splits(spark):
         assert "".join(words) == name and likelihood(words) == pytest.approx(best, abs=0, rel=1e-9)
 
 
+def test_names_and_words_of_any_length_are_segmented_whole(spark):
+    words = ["news"] * 15 + ["casino", "donaudampfschifffahrtsgesellschaft", "news"]
+    known = table(spark, word=["news", "casino", words[-2]], count=[5, 5, 1])
+    (row,) = rows_of(urls.with_url_words(pages(spark, [f"x://a/{''.join(words)}"]), known), "page_id")
+    assert row["path_words"] == words
+
+
 def test_naive_bayes_blocks_a_host_for_the_company_its_words_keep(spark):
     training = pages(spark, ["x://wincasino", "x://casinowin/win", "x://gardennews", "x://news/win", "x://news"])
     model = urls.fit_url_model(materialize(urls.with_url_words(training, lexicon(spark))), urls.has_blocked_word())
