@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 
 from closebell.llm.frames import constants, let, other_columns, with_copy_numbers, with_fields
 from closebell.session import materialize, task_count
+from closebell.sources.commits import write_commit
 
 ROW_OVERHEAD = 8
 MAX_SHARDS = 1 << 20
@@ -85,16 +86,19 @@ def with_shards(
 
     sizes = with_fields(points, place(F.col("keys"), F.col("draw"))).groupBy("shard", "part").count()
     ahead = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
-    placed = rows.select("document", F.inline(F.array(place(keys, draw))))
+    placed = rows.select("document", F.inline(F.array(place(keys, draw)))).repartition(shards * parts, "shard", "part")
     ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("shard", "part").orderBy("draw")))
     numbered = ranked.join(sizes.select("shard", "part", ahead.alias("ahead")), ["shard", "part"], "left")
     return numbered.select("document.*", "shard", (F.col("ahead") + F.col("rank") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write each shard as Parquet to ``shard=<number>`` in the new folder ``path``, and return what was written."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    """Write each shard as Parquet to ``shard=<number>`` in a new commit below ``path``, and return what was written.
+
+    ``current_export`` names the last complete commit, so a run can be repeated, also after it stopped halfway.
+    """
+    writer = sharded.sortWithinPartitions("shard", "slot").write.format("parquet").partitionBy("shard")
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(write_commit(sharded.sparkSession, writer, path))
 
 
 def _coordinates(docs: DataFrame, dimensions: Sequence[Column | str]) -> Column:

@@ -61,7 +61,8 @@ def test_odd_rows_and_empty_tables(spark, out):
     assert list(rows[0]) == ["doc_id", "text", "a.b", "part", "size", "keys", "shard", "slot"]
     assert len(rows) == 12 and all(0 <= row["shard"] < 5 for row in rows)
     assert_gapless_slots(rows)
-    assert write_shards(with_shards(documents(spark, []), ["doc_id"], 24), out).count() == 0
+    nothing = with_shards(documents(spark, []), ["doc_id"], 24)
+    assert [write_shards(nothing, out).count() for _ in range(2)] == [0, 0]
     with pytest.raises(ValueError, match="number of shards"):
         with_shards(docs, ["doc_id"], 0)
 
