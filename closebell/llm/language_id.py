@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,17 @@ CHARACTERS_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, their log priors, and the log probability of each n-gram bucket per language."""
+    """The sorted languages, their log priors, and the log probability of each n-gram bucket per language.
+
+    That is 0 for a bucket that no language has seen, whose true value is in ``log_floors``. ``entropies`` are what an
+    n-gram of its own training text costs each language on average, in nats.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_floors: np.ndarray
+    entropies: np.ndarray
     order: int
     hash_bits: int
 
@@ -60,35 +66,46 @@ def fit_language_model(
     # A bucket that no language has seen is no evidence. Smoothing it would favour the language with the least text.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + smoothing
-    counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=np.float64))
+    totals = smoothed.sum(axis=1, dtype=np.float64)
+    counts[:, seen] = np.log(smoothed / totals[:, None])
+    entropies = -(smoothed * counts[:, seen]).sum(axis=1, dtype=np.float64) / totals
     log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, log_priors, counts, order, hash_bits)
+    return LanguageModel(languages, log_priors, counts, np.log(smoothing / totals), entropies, order, hash_bits)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
+    The posterior only compares the learned languages, and is high for foreign text and gibberish too. Those show in
+    ``surprise``, the nats per n-gram that the text costs beyond the language's entropy; it is near 0 for usual text.
+
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model learned no language.
     Ties go to the language that sorts first. Every row stays, and columns of the added names are replaced.
     """
     if not model.languages:
-        return with_fields(docs, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
-    matrix = docs.sparkSession.sparkContext.broadcast(np.pad(model.log_probabilities, ((0, 0), (0, 1))))
-    languages, log_priors, order, hash_bits = model.languages, model.log_priors, model.order, model.hash_bits
+        return with_fields(docs, F.expr(f"struct('{UNDETERMINED}' as lang_pred, 0D as score, 0D as surprise)"))
+    # Beside the languages stand a row that counts unseen n-grams, and a column for the spare bucket.
+    weights = np.vstack([model.log_probabilities, ~model.log_probabilities.any(axis=0)])
+    matrix = docs.sparkSession.sparkContext.broadcast(np.pad(weights, ((0, 0), (0, 1))))
+    model = replace(model, log_probabilities=None)
 
     def predict(texts: pa.Array) -> pa.Array:
-        joint = np.tile(log_priors, (len(texts), 1))
-        for buckets, owners, starts in _stretches(texts, order, hash_bits):
-            for language, row in enumerate(matrix.value):
-                joint[owners, language] += np.add.reduceat(row.take(buckets).sum(axis=0), starts, dtype=np.float64)
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        sums = np.zeros((len(texts), len(model.languages) + 1))
+        for buckets, owners, starts in _stretches(texts, model.order, model.hash_bits):
+            for number, row in enumerate(matrix.value):
+                sums[owners, number] += np.add.reduceat(row.take(buckets).sum(axis=0), starts, dtype=np.float64)
+        joint = sums[:, :-1] + model.log_priors
+        best, posterior = joint.argmax(axis=1), 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        ngrams = sum(np.maximum(pc.utf8_length(texts).to_numpy() + 2 - earlier, 0) for earlier in range(model.order))
+        cost = -(sums[np.arange(len(texts)), best] + sums[:, -1] * model.log_floors[best]) / ngrams
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return struct_of(
-            lang_pred=pc.if_else(has_letter, pa.array(languages).take(joint.argmax(axis=1)), UNDETERMINED),
+            lang_pred=pc.if_else(has_letter, pa.array(model.languages).take(best), UNDETERMINED),
             score=pc.if_else(has_letter, posterior, 0.0),
+            surprise=cost - model.entropies[best],
         )
 
-    return with_fields(docs, per_text(text_or_empty(), "lang_pred string, score double", predict))
+    return with_fields(docs, per_text(text_or_empty(), "lang_pred string, score double, surprise double", predict))
 
 
 def _stretches(

@@ -90,9 +90,14 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a sequence."""
+    return token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes. A checksum stands in for its ids, so no tokens are shuffled."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    pieces = document_pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

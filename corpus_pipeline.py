@@ -1,32 +1,39 @@
-"""From raw documents to a packing plan: filter by language and rules, deduplicate, decontaminate and pack.
+"""From raw documents to token sequences: filter by language and rules, deduplicate, decontaminate and pack.
 
 Each stage takes what the one before kept. All but the last return the columns that they were given, untouched even
 where an operator adds columns of the same names. An empty table stays empty.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.decontamination import with_contamination
 from closebell.llm.language_id import UNDETERMINED, fit_language_model, with_language
+from closebell.llm.packing import assemble_sequences
 from closebell.llm.quality_rules import with_rule_verdicts
-from closebell.llm.queries import held_out, packing_plan, read_documents, read_table
+from closebell.llm.queries import document_pieces, held_out, packing_plan, read_documents, read_table
 from closebell.llm.simhash import drop_near_duplicates
-from closebell.session import materialize
+from closebell.session import output_folder
+from closebell.sources.commits import current_export, live_commits, write_commit
 
 MIN_LANGUAGE_SCORE = 0.65
+# In nats per n-gram beyond what the language's own texts cost.
+MAX_LANGUAGE_SURPRISE = 3.0
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
-    Texts that are null or have no letter go. A null ``lang`` only keeps a document out of training.
+    Texts that are null or have no letter go, and so do gibberish and other languages. A null ``lang`` only keeps a
+    document out of training.
     """
     model = fit_language_model(docs.where(~held_out(4)))
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _keep(docs, lambda texts: with_language(texts, model), is_clear)
+    is_familiar = F.col("surprise") <= MAX_LANGUAGE_SURPRISE
+    return _keep(docs, lambda texts: with_language(texts, model), is_clear & is_familiar)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,14 +66,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each result written to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the packing plan.
+
+    Each result is written under its stage's name and read again. A run into the same ``output_dir`` skips the stages
+    that are finished there, so other documents need another folder.
+    """
+    out, docs = output_folder(spark, output_dir), read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = _once(spark, f"{out}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def write_training_data(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Run the pipeline, and carry out its plan: write the token ids of every sequence to ``sequences``."""
+    out, (last_filter, _) = output_folder(spark, output_dir), STAGES[-2]
+    places = run(spark, sf_dir, out).select("doc_id", "piece", "sequence_id", "offset")
+    pieces = document_pieces(spark.read.parquet(current_export(spark, f"{out}/{last_filter}")))
+    return _once(spark, f"{out}/sequences", lambda: assemble_sequences(pieces.join(places, ["doc_id", "piece"])))
+
+
+def _once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that have been written completely below a path; they are computed first if there are none."""
+    if not live_commits(spark, path):
+        write_commit(spark, compute().write.format("parquet").option("compression", "zstd"), path)
+    return spark.read.parquet(current_export(spark, path))
+
+
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """The rows that pass. They travel along as one struct, out of reach of the columns ``judge`` adds."""
     return judge(docs.select("doc_id", "text", F.struct("*").alias("document"))).where(passes).select("document.*")

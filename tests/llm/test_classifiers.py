@@ -135,7 +135,7 @@ def test_every_stretch_of_a_long_text_counts_for_its_language(spark):
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
     model = fit_language_model(documents(spark, ["same", "same"], lang=["zz", "aa"]))
     predicted = with_language(awkward_documents(spark, "score", "LANG_PRED"), model)
-    assert predicted.columns == ["doc_id", "text", "a.b", "lang_pred", "score"]
+    assert predicted.columns == ["doc_id", "text", "a.b", "lang_pred", "score", "surprise"]
     assert values(predicted.where("lang_pred = 'und' and score = 0"), "doc_id") == [0, 1, 2, 7]
     assert values(predicted.where("lang_pred != 'und'"), "lang_pred", "score") == [("aa", 0.5)] * 8
 

@@ -1,10 +1,16 @@
 """The corpus pipeline, stage by stage. The documents are made up for the tests."""
 
+from collections import defaultdict
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from closebell.llm.queries import TOKENIZER
+from closebell.llm.tokens import ID_TYPE, tokenizer_file
 from closebell.session import materialize
 from tests.llm.corpus import documents, prose
 from tests.rows import values
@@ -18,7 +24,7 @@ def data_folder(folder, docs) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path, out, monkeypatch):
     long = prose(0, 8_000)
     cases = [
         (0, long, "en"),
@@ -28,6 +34,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
         (None, prose(3, 80), "en"),
         (10, None, "en"),
         (11, "1 2 3", "en"),
+        (12, prose(7, 80, "абвгдежзик"), None),
+        (13, prose(8, 80, "qxzjkvwBCD0123456789"), None),
         (20, prose(4, 5), "en"),
         (21, prose(5, 80).replace(" ", " | "), "en"),
         (30, long, "en"),
@@ -38,14 +46,31 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     clashing = {name: F.lit("mine") for name in ("score", "kept", "matches", "document", "length")}
     docs = given = documents(spark, texts, ids, lang=languages).withColumns(clashing)
     folder, left = data_folder(tmp_path, docs), set(ids)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{10, 11}, {20, 21}, {None, 30, 31}, {40}]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{10, 11, 12, 13}, {20, 21}, {None, 30, 31}, {40}]):
         docs, left = materialize(stage(spark, docs, folder)), left - removed
         assert docs.dtypes == given.dtypes and docs.exceptAll(given).isEmpty()
         assert set(values(docs, "doc_id")) == left
-    pieces = corpus_pipeline.run(spark, folder)
+    pieces = corpus_pipeline.run(spark, folder, out)
     assert values(pieces.where("piece = 0"), "doc_id") == [0, 1, 2]
     assert pieces.where("doc_id = 0").count() > 3
 
+    # Finished stages are not called again, or this would fail.
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, int) for name, _ in corpus_pipeline.STAGES])
+    sequences = dict(values(corpus_pipeline.write_training_data(spark, folder, out), "sequence_id", "ids"))
+    written = defaultdict(list)
+    for doc_id, _, sequence_id, offset, length in values(pieces, "doc_id", "piece", "sequence_id", "offset", "length"):
+        written[doc_id] += np.frombuffer(sequences[sequence_id], ID_TYPE)[offset : offset + length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    for doc_id, text in values(docs, "doc_id", "text"):
+        assert written[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_each_later_stage_takes_null_and_empty_texts_on_its_own(spark, tmp_path):
+    docs = documents(spark, [None, "", " \n", prose(0, 80)])
+    folder = data_folder(tmp_path, docs)
+    kept = [values(stage(spark, docs, folder), "doc_id") for _, stage in corpus_pipeline.STAGES[1:]]
+    assert kept == [[3], [0, 3], [0, 1, 2, 3], [0, 1, 2, 3]]
+
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     nothing = documents(spark, [], lang=pa.array([], pa.string()))
