@@ -1,6 +1,8 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import batched, chain
 from pathlib import Path
 
@@ -15,10 +17,12 @@ from closebell.llm.batches import Words, binary_array, offsets_of, per_slice, ra
 from closebell.llm.frames import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES, REMEMBERED_CHUNKS = 96 << 20, 1_024
 # Texts on which a tokenizer shows whether it looks beyond a word.
 SPACING_PROBES = ("one two", " One,  two.\n\nthree\t4 \r\n")
 
+_NO_IDS = pa.array([], pa.large_binary())
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to the environment variable TOKENIZER_DIR."""
@@ -38,9 +42,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2_048,
     kept = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def tokenize(rows: pa.RecordBatch) -> pa.RecordBatch:
-        if "encoder" not in kept.value:
-            kept.value["encoder"] = Encoder(kept.value["definition"])
-        ids, offsets = kept.value["encoder"].encode(rows["text"])
+        with _returnable_memory():
+            if "encoder" not in kept.value:
+                kept.value["encoder"] = Encoder(kept.value["definition"])
+            ids, offsets = kept.value["encoder"].encode(rows["text"])
         return _cut(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
@@ -57,7 +62,7 @@ class Encoder:
         self.by_word = all(
             self._ids(probe) == list(chain.from_iterable(map(self._ids, probe.split()))) for probe in SPACING_PROBES
         )
-        self.words, self.word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.known = pa.table({"word": pa.array([], pa.large_string()), "ids": _NO_IDS})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the offsets of the texts in them."""
@@ -72,18 +77,20 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each word. When memory is full the later half goes, since common words come early."""
-        if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
-            self.words, self.word_ids = self.words[: len(self.words) // 2], self.word_ids[: len(self.words) // 2]
-        wanted_as = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new])
-        learned = map(self._packed_ids, batched(new.to_numpy(zero_copy_only=False), 256))
-        self.word_ids = pa.concat_arrays([self.word_ids, *learned])
-        return self.word_ids.take(places)
+        """The packed ids of each word. When memory is full the later half goes, since common words come early.
+
+        The known words stay in the chunks in which they came. Joining them for every slice would double their memory.
+        """
+        if self.known.nbytes > REMEMBERED_BYTES or self.known["word"].num_chunks > REMEMBERED_CHUNKS:
+            self.known = self.known[: len(self.known) // 2]
+        wanted_as = pc.index_in(self.known["word"], distinct)
+        recalled, places = self.known["ids"].filter(wanted_as.is_valid()), wanted_as.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), places)
+        new = distinct.take(unknown)
+        learned = pa.concat_arrays([_NO_IDS, *map(self._packed_ids, batched(new.to_numpy(zero_copy_only=False), 256))])
+        if len(new):
+            self.known = pa.concat_tables([self.known, pa.table({"word": new, "ids": learned})])
+        return pa.concat_arrays([*recalled.chunks, learned]).take(np.argsort(np.append(places, unknown)))
 
     def _packed_ids(self, words: tuple[str, ...]) -> pa.Array:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -91,6 +98,22 @@ class Encoder:
         return binary_array(np.array(encoded.ids, ID_TYPE).tobytes(), offsets * ID_TYPE.itemsize)
 
 
+@contextmanager
+def _returnable_memory() -> Iterator[None]:
+    """Let Arrow allocate from the C library in a block, and hand freed memory back to the system afterwards.
+
+    Arrow's own allocator holds on to what a worker has once used, which would come on top of the remembered words.
+    """
+    usual = pa.default_memory_pool()
+    usual.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(usual)
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     counts = -(-lengths // max_tokens)
     owners = np.repeat(np.arange(len(lengths)), counts)
