@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -67,6 +68,22 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+@contextmanager
+def returnable_memory() -> Iterator[None]:
+    """Let Arrow allocate from the C library in a block, and hand freed memory back to the system afterwards.
+
+    Arrow's own allocator holds on to what a worker has once used, which comes on top of what the next operator needs.
+    """
+    usual = pa.default_memory_pool()
+    usual.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(usual)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow struct array from its columns."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

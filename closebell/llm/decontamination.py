@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text, raw_bytes
+from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text, raw_bytes, returnable_memory
 from closebell.llm.cgk import KeyScheme, symbols_of
 from closebell.llm.frames import other_columns, text_or_empty, with_fields
 from closebell.operators.series import union_all
@@ -32,7 +32,7 @@ WIDE_MARKS = r"[\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{F
 # Window widths in words, each about a quarter above the last. An item takes the widest that it fills.
 WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 60)
 LONGEST_STRETCH = 74
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 256
 SIEVE_BITS = 24
 
 
@@ -133,6 +133,10 @@ def _block_matches(spark: SparkSession, block: list[tuple[int, str]], settings:
     shared = spark.sparkContext.broadcast((item_ids, items, _sieve(pairs), index))
 
     def search(texts: pa.Array) -> pa.Array:
+        with returnable_memory():
+            return matches_in(texts)
+
+    def matches_in(texts: pa.Array) -> pa.Array:
         item_ids, items, pair_sieve, index = shared.value
         words = _words(texts)
         hashes, pairs = ngram_hashes(words.hashes(), 2)

@@ -1,8 +1,6 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import batched, chain
 from pathlib import Path
 
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from closebell.llm.batches import Words, binary_array, offsets_of, per_slice, raw_bytes
+from closebell.llm.batches import Words, binary_array, offsets_of, per_slice, raw_bytes, returnable_memory
 from closebell.llm.frames import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -42,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2_048,
     kept = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def tokenize(rows: pa.RecordBatch) -> pa.RecordBatch:
-        with _returnable_memory():
+        with returnable_memory():
             if "encoder" not in kept.value:
                 kept.value["encoder"] = Encoder(kept.value["definition"])
             ids, offsets = kept.value["encoder"].encode(rows["text"])
@@ -98,22 +96,6 @@ class Encoder:
         return binary_array(np.array(encoded.ids, ID_TYPE).tobytes(), offsets * ID_TYPE.itemsize)
 
 
-@contextmanager
-def _returnable_memory() -> Iterator[None]:
-    """Let Arrow allocate from the C library in a block, and hand freed memory back to the system afterwards.
-
-    Arrow's own allocator holds on to what a worker has once used, which would come on top of the remembered words.
-    """
-    usual = pa.default_memory_pool()
-    usual.release_unused()
-    pa.set_memory_pool(pa.system_memory_pool())
-    try:
-        yield
-    finally:
-        pa.default_memory_pool().release_unused()
-        pa.set_memory_pool(usual)
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     counts = -(-lengths // max_tokens)
     owners = np.repeat(np.arange(len(lengths)), counts)
