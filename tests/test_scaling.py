@@ -56,7 +56,7 @@ def test_no_plan_pairs_all_rows_forces_a_broadcast_or_runs_python_per_row(spark,
         assert_scalable(plan_of(jobs()[name](spark, sample_dir)))
 
 
-def test_nor_does_any_frame_that_a_job_commits(spark, awkward_dir, monkeypatch):
+def test_nor_does_any_frame_that_a_job_commits(spark, awkward_dir, out, monkeypatch, no_shared_folder):
     commit = Table._commit
 
     def checked(table, rows, kind):
@@ -65,9 +65,7 @@ def test_nor_does_any_frame_that_a_job_commits(spark, awkward_dir, monkeypatch):
 
     monkeypatch.setattr(Table, "_commit", checked)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(6) as pool:
-        list(
-            pool.map(lambda job: job(spark, awkward_dir), (job for name, job in jobs().items() if name not in REPORTS))
-        )
+        list(pool.map(lambda name: jobs()[name](spark, awkward_dir, f"{out}/{name}"), jobs().keys() - REPORTS))
 
 
 def test_readings_are_restricted_to_the_newest_bars_before_they_are_aggregated(spark, sample_dir):
