@@ -15,7 +15,7 @@ from closebell.operators import snapshots
 from closebell.operators.skew import lookup
 from closebell.session import materialize, output_folder, run_together
 from closebell.sources.commits import live_commits
-from closebell.sources.files import Folder
+from closebell.sources.files import Folder, list_tree
 from closebell.sources.landed import read_landed
 from closebell.sources.tables import Table
 
@@ -135,4 +135,4 @@ def _hashed_files(
         "snapshot_at": F.lit(as_utc(snapshot_at)),
     }
     tree = Folder.at(spark, folder)
-    return materialize(tree.hashes(tree.listing(spark, out)), out).withColumns(snapshot)
+    return materialize(tree.hashes(list_tree(spark, tree, out)), out).withColumns(snapshot)

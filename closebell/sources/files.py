@@ -37,24 +37,6 @@ class Folder:
         """The folder that Spark would take the location to mean."""
         return cls(*arrow_location(qualified_uri(spark, location)))
 
-    def listing(self, spark: SparkSession, output_dir: str | None = None) -> DataFrame:
-        """The ``file_path`` of every file at any depth. The folders of one depth are listed in parallel.
-
-        The list is kept in the job's ``output_dir``, or else in the shared folder.
-        """
-
-        def entries(file_path: str) -> list[dict]:
-            found = self.file_system.get_file_info(arrow_fs.FileSelector(f"{self.root}/{file_path}".rstrip("/")))
-            return [{"file_path": entry.path[len(self.root) + 1 :], "kind": entry.type.name} for entry in found]
-
-        folders = spark.range(1).select(F.lit("").alias("file_path"))
-        files = folders.where("false")
-        while not folders.isEmpty():
-            level = materialize(for_each_file(folders, entries, "file_path string, kind string"), output_dir)
-            files = files.union(level.where("kind = 'File'").select("file_path"))
-            folders = level.where("kind = 'Directory'").select("file_path")
-        return files
-
     def contents(self, files: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """The ``file_path`` and ``file_bytes`` of the given files, with their text ``labels``; no other is opened."""
 
@@ -104,6 +86,25 @@ class Folder:
         return f"{self.root}/{file_path}"
 
 
+def list_tree(spark: SparkSession, folder: Folder, output_dir: str | None = None) -> DataFrame:
+    """The ``file_path`` of every file at any depth. The folders of one depth are listed in parallel.
+
+    The list is kept in the job's ``output_dir``, or else in the shared folder.
+    """
+
+    def entries(file_path: str) -> list[dict]:
+        found = folder.file_system.get_file_info(arrow_fs.FileSelector(f"{folder.root}/{file_path}".rstrip("/")))
+        return [{"file_path": entry.path[len(folder.root) + 1 :], "kind": entry.type.name} for entry in found]
+
+    folders = spark.range(1).select(F.lit("").alias("file_path"))
+    files = folders.where("false")
+    while not folders.isEmpty():
+        level = materialize(for_each_file(folders, entries, "file_path string, kind string"), output_dir)
+        files = files.union(level.where("kind = 'File'").select("file_path"))
+        folders = level.where("kind = 'Directory'").select("file_path")
+    return files
+
+
 def is_refused_name(error: OSError) -> bool:
     """Whether a read or write failed only because of the file's name."""
     return error.errno in _REFUSALS

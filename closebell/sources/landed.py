@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from closebell.session import task_count
 from closebell.sources.commits import live_commits
-from closebell.sources.files import Folder
+from closebell.sources.files import Folder, list_tree
 from closebell.sources.folders import arrow_location, folder_bytes, matching_paths, parquet_columns
 from closebell.sources.schemas import SCHEMAS, VENDOR_FEEDS, ddl
 from closebell.sources.tables import Table
@@ -150,7 +150,7 @@ def list_csv_files(
     """The ``object_key`` of the real files below ``files_dir``, or else of the landed ones. No file is opened."""
     if files_dir is None:
         return read_landed(spark, data_dir, "csv_files").select("object_key")
-    return Folder.at(spark, files_dir).listing(spark, output_dir).toDF("object_key")
+    return list_tree(spark, Folder.at(spark, files_dir), output_dir).toDF("object_key")
 
 
 def read_csv_files(
@@ -160,7 +160,7 @@ def read_csv_files(
     if files_dir is None:
         return read_landed(spark, data_dir, "csv_files").where(F.col("object_key").startswith(prefix))
     folder = Folder.at(spark, files_dir)
-    files = folder.contents(folder.listing(spark, output_dir).where(F.col("file_path").startswith(prefix)))
+    files = folder.contents(list_tree(spark, folder, output_dir).where(F.col("file_path").startswith(prefix)))
     return files.selectExpr("file_path as object_key", "make_valid_utf8(string(file_bytes)) as body")
 
 

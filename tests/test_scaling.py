@@ -1,10 +1,13 @@
 """Properties of the plans that matter only on large or skewed data."""
 
 import re
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from closebell.operators import feeds
 from closebell.operators.features import newest_vendor_features
 from closebell.operators.skew import fan_out, lookup, split_into_lanes, with_places
 from closebell.plans import monitoring, serving, trading
+from closebell.sources.files import Folder
 from closebell.sources.landed import read_landed, read_vendor_feeds
 from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
@@ -128,3 +132,10 @@ def test_ranking_in_bands_equals_ranking_at_once(spark):
     at_once = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("score", "id")))
     in_bands = with_places(rows, ["key"], F.floor(F.col("score") / 10), ["score", "id"])
     assert_same_rows(in_bands.select(*at_once.columns), at_once)
+
+
+def test_a_folder_reaches_executors_that_lack_the_package(spark, tmp_path):
+    shipped = cloudpickle.dumps(Folder.at(spark, str(tmp_path)))
+    script = "import pickle, sys; sys.modules['closebell'] = None; pickle.load(sys.stdin.buffer).write('a', b'1')"
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
+    assert (tmp_path / "a").read_bytes() == b"1"
