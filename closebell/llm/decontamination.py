@@ -1,9 +1,13 @@
 """Finding benchmark items in documents, up to a share of edited words.
 
 Items and equally wide windows of the documents get CGK keys. Where they share one, the exact edit distance decides.
-The benchmark is the set of queries: it is indexed and broadcast in blocks of bounded size.
+
+The items' keys are a table, so the benchmark may have any size. Only two sieves of bounded size are broadcast. One scan
+of the corpus uses them to cut out suspects: passages whose windows may share a key with an item. The suspects' keys are
+joined to the table, once for all that have the same ones. Documents without a suspect are never shuffled.
 """
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,18 +17,32 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import WITHOUT_MARKS, Words, ngram_hashes, offsets_of, per_text, raw_bytes, returnable_memory
+from closebell.llm.batches import (
+    WITHOUT_MARKS,
+    Words,
+    ngram_hashes,
+    offsets_of,
+    per_slice,
+    per_text,
+    raw_bytes,
+    returnable_memory,
+    struct_of,
+)
 from closebell.llm.cgk import KeyScheme, symbols_of
-from closebell.llm.frames import other_columns, text_or_empty, with_fields
-from closebell.operators.series import union_all
+from closebell.llm.frames import other_columns, salted_lookup, text_or_empty, with_fields
+from closebell.llm.sieve import Sieve
 from closebell.session import materialize
 
-MATCHES = "array<struct<item_id:bigint,edits:int,start_word:int,end_word:int,item_words:int>>"
-ARROW_MATCHES = pa.list_(
-    pa.struct({"item_id": pa.int64()} | dict.fromkeys(("edits", "start_word", "end_word", "item_words"), pa.int32()))
+SUSPECTS = "array<struct<signature:binary,keys:array<bigint>,first:int,last:int,start:int,passage:string>>"
+ARROW_SUSPECTS = pa.list_(
+    pa.struct(
+        {"signature": pa.binary(), "keys": pa.list_(pa.int64())}
+        | dict.fromkeys(("first", "last", "start"), pa.int32())
+        | {"passage": pa.string()}
+    )
 )
 # The scripts that are written without spaces, and the blocks of typographic, CJK and full-width punctuation.
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
@@ -33,7 +51,10 @@ WIDE_MARKS = r"[\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{F
 WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 60)
 LONGEST_STRETCH = 74
 WINDOWS_AT_ONCE = 256
-SIEVE_BITS = 24
+# An item has some hundred times its own size in keys.
+ITEM_BYTES_AT_ONCE, ITEM_WORDS_PER_TASK = 16 << 10, 100_000
+# The windows of one suspect start within so many words.
+SUSPECT_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -43,19 +64,36 @@ class MatchSettings:
     A passage matches if at most ``edit_percent`` word edits per hundred words of the item turn it into the item.
     ``recall`` is the rate at which matches with the most edits allowed are found, whether these are insertions,
     replacements or deletions, and scattered, evenly spaced or bunched. Exact matches are always found.
+
+    ``sieve_bytes`` bounds each broadcast sieve. One that is too small for the benchmark loses nothing, but lets more
+    windows be embedded and more keys be joined.
     """
 
     edit_percent: int = 20
     recall: float = 0.95
     key_coordinates: int = 4
-    block_characters: int = 1_000_000
+    sieve_bytes: int = 64 << 20
 
     def max_edits(self, words: int) -> int:
         """The edits allowed in so many words."""
         return words * self.edit_percent // 100
 
 
-def with_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """Written tables of the numbered ``items`` and of their ``keys``, and what a scan has to know of them."""
+
+    items: DataFrame
+    keys: DataFrame
+    pair_sieve: Sieve
+    key_sieve: Sieve
+    schemes: dict[int, KeyScheme]
+    longest_item: int
+
+
+def with_contamination(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), keep_text: bool = True
+) -> DataFrame:
     """Add ``matches``, the items of ``benchmark`` (``item_id``, ``text``) in the whole ``text``, and ``contaminated``.
 
     Words are compared in lower case and without punctuation. In scripts without spaces, each character is a word. A
@@ -66,19 +104,52 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     Null and empty texts match nothing. Items without an id or a word are ignored, and items with equal texts are all
     reported. Every row of ``docs`` stays, an empty table stays empty, and columns of the added names are replaced. A
     task holds the words of at least one whole text.
+
+    The scanned rows are written to the shared folder. Without ``keep_text`` they lose their ``text`` before that.
     """
-    blocks = _blocks(benchmark, settings.block_characters)
-    searches = (_block_matches(docs.sparkSession, block, settings) for block in blocks)
-    document = F.struct(*other_columns(docs, "matches", "contaminated")).alias("document")
-    identity = F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.md5(text_or_empty())))
-    rows = docs.select(document, "text", identity.alias("identity"))
-    matches = next(searches, F.array().cast(MATCHES))
-    # Every block after the first takes a pass of its own, from which only the matches are kept.
-    if further := [materialize(rows.select("identity", F.explode(search).alias("match"))) for search in searches]:
-        gathered = union_all(further).groupBy("identity").agg(F.collect_set("match").alias("further"))
-        rows, matches = rows.join(gathered, "identity", "left"), F.concat(matches, F.coalesce("further", F.array()))
-    found = with_fields(rows, F.struct(F.sort_array(matches).alias("matches")))
-    return found.select("document.*", "matches", (F.size("matches") > 0).alias("contaminated"))
+    index = index_benchmark(benchmark, settings)
+    document = F.struct(*other_columns(docs, "matches", "contaminated", *([] if keep_text else ["text"])))
+    row = F.monotonically_increasing_id().alias("row")
+    scanned = materialize(docs.select(document.alias("document"), _suspects(index, settings).alias("suspects"), row))
+    matches = _matches(scanned.select("row", F.inline("suspects")), index, settings)
+
+    clean = scanned.where("suspects is null").select("document")
+    searched = scanned.where("suspects is not null").join(matches, "row", "left").select("document", "matches")
+    found = clean.unionByName(searched, allowMissingColumns=True)
+    return found.select(
+        "document.*", F.coalesce("matches", F.array()).alias("matches"), F.isnotnull("matches").alias("contaminated")
+    )
+
+
+def index_benchmark(benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> BenchmarkIndex:
+    """Index the distinct items that have an id and a word. No item passes through the application."""
+
+    def described(texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        spelled = [_spelled(words, start, stop) for start, stop in pairwise(words.offsets)]
+        widths = [list({width for width, _ in _stretches(length)}) for length in words.lengths.tolist()]
+        _, pairs = ngram_hashes(words.hashes(), 2)
+        own_pairs = pairs[words.positions() > 0].view(np.int64)
+        return struct_of(
+            text=pa.array(spelled, pa.string()),
+            item_words=words.lengths.astype(np.int32),
+            widths=pa.array(widths, pa.list_(pa.int32())),
+            pairs=pa.ListArray.from_arrays(offsets_of(np.maximum(words.lengths - 1, 0)), own_pairs),
+        )
+
+    distinct = benchmark.where("item_id is not null").select("item_id", text_or_empty().alias("text")).distinct()
+    fields = per_text(F.col("text"), "text string, item_words int, widths array<int>, pairs array<bigint>", described)
+    items = with_fields(distinct, fields).where("item_words > 0")
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    all_widths = F.array_distinct(F.flatten(F.collect_set("widths")))
+    widths, longest, total = items.agg(all_widths, F.max("item_words"), F.sum("item_words")).first()
+    edits = _window_edits(settings)
+    schemes = {width: _scheme(width, edits[width], settings.key_coordinates, settings.recall) for width in widths}
+
+    dealt = items.select("item", "text").repartition((total or 0) // ITEM_WORDS_PER_TASK + 1)
+    keys = materialize(per_slice(dealt, "key long, item long", lambda rows: _keyed(rows, schemes), ITEM_BYTES_AT_ONCE))
+    pair_sieve = Sieve.of(items.select(F.explode("pairs").alias("pair")), "pair", settings.sieve_bytes)
+    return BenchmarkIndex(items, keys, pair_sieve, Sieve.of(keys, "key", settings.sieve_bytes), schemes, longest or 0)
 
 
 def closest_passage(item: Sequence, text: Sequence) -> tuple[int, int, int]:
@@ -105,60 +176,89 @@ def _closest_end(item: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-def _blocks(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in order of id, in lists that end once they hold ``max_characters``."""
-    items = benchmark.where(F.col("item_id").isNotNull()).select(text_or_empty().alias("text"), "item_id")
-    items = items.where("text != ''").distinct().orderBy("item_id", "text")
-    block, size = [], 0
-    for text, item_id in items.toLocalIterator():
-        block.append((item_id, text))
-        size += len(text)
-        if size >= max_characters:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _block_matches(spark: SparkSession, block: list[tuple[int, str]], settings: MatchSettings) -> Column:
-    """Each text's matches among one block of items."""
-    item_ids, texts = zip(*block)
-    words = _words(pa.array(texts))
-    items = [_spelled(words, start, stop) for start, stop in pairwise(words.offsets)]
-    hashes, pairs = ngram_hashes(words.hashes(), 2)
-    stretches = _stretches(words)
-    edits = {width: settings.max_edits(wider - 1) for width, wider in pairwise([*WIDTHS, LONGEST_STRETCH + 1])}
-    schemes = {width: _scheme(width, edits[width], settings.key_coordinates, settings.recall) for width in stretches}
-    index = _key_index(symbols_of(hashes), words.offsets, stretches, schemes)
-    shared = spark.sparkContext.broadcast((item_ids, items, _sieve(pairs), index))
+def _suspects(index: BenchmarkIndex, settings: MatchSettings) -> Column:
+    """Each text's suspects, or null if it has none.
 
-    def search(texts: pa.Array) -> pa.Array:
+    A suspect has the ``keys`` that pass the sieve, their ``signature``, and the words at which the ``first`` and the
+    ``last`` window with such a key start. Its ``passage``, from word ``start``, reaches as far as any match can.
+    """
+    shared = index.keys.sparkSession.sparkContext.broadcast((index.pair_sieve, index.key_sieve, index.schemes))
+    edits, reach = _window_edits(settings), 2 * index.longest_item
+
+    def suspects_in(texts: pa.Array) -> pa.Array:
+        words, suspects = _words(texts), defaultdict(list)
+        for (owner, _), (first, last, keys) in _passing_keys(words, edits, *shared.value).items():
+            offset, end = words.offsets[owner : owner + 2]
+            start = max(first - reach, 0)
+            passage = _spelled(words, offset + start, min(offset + last + reach, end))
+            suspects[owner].append((hashlib.sha256(keys).digest(), keys.view(np.int64), first, last, start, passage))
+        return pa.array(map(suspects.get, range(len(texts))), ARROW_SUSPECTS)
+
+    def scan(texts: pa.Array) -> pa.Array:
         with returnable_memory():
-            return matches_in(texts)
+            return suspects_in(texts)
+
+    return per_text(text_or_empty(), SUSPECTS, scan)
 
-    def matches_in(texts: pa.Array) -> pa.Array:
-        item_ids, items, pair_sieve, index = shared.value
-        words = _words(texts)
-        hashes, pairs = ngram_hashes(words.hashes(), 2)
-        symbols, known_pairs = symbols_of(hashes), offsets_of(_passes(pair_sieve, pairs))
-        candidates = defaultdict(set)
-        for width, scheme in schemes.items():
-            for owners, starts, windows in _windows(symbols, words.offsets, known_pairs, width, edits[width]):
-                for window, item, offset in _collisions(scheme.keys(windows), *index):
-                    candidates[owners[window], item].add(starts[window] - offset)
-        matches = [[] for _ in range(len(texts))]
-        for (owner, item), starts in candidates.items():
-            closest = _verify(items[item], words, owner, sorted(starts))
-            if closest[0] <= settings.max_edits(len(items[item])):
-                matches[owner].append((item_ids[item], *closest, len(items[item])))
-        return pa.array(matches, ARROW_MATCHES)
-
-    return per_text(text_or_empty(), MATCHES, search)
+
+def _passing_keys(
+    words: Words, edits: dict[int, int], pair_sieve: Sieve, key_sieve: Sieve, schemes: dict[int, KeyScheme]
+) -> dict[tuple[int, int], tuple[int, int, np.ndarray]]:
+    """Per text and section of ``SUSPECT_WORDS``: the first and last window with keys that pass, and those keys."""
+    hashes, pairs = ngram_hashes(words.hashes(), 2)
+    symbols, is_known, found = symbols_of(hashes), np.zeros(len(pairs), bool), {}
+    is_known[pair_sieve.passing(pairs)] = True
+    known_pairs = offsets_of(is_known)
+    for width, scheme in schemes.items():
+        for owners, starts, windows in _windows(symbols, words.offsets, known_pairs, width, edits[width]):
+            keys, starts = scheme.keys(windows).ravel(), starts - words.offsets[owners]
+            places = key_sieve.passing(keys)
+            keys, numbers = keys[places], places % len(windows)
+            sections = (owners << 32 | starts // SUSPECT_WORDS)[numbers]
+            for section in np.unique(sections).tolist():
+                own, name = sections == section, divmod(section, 1 << 32)
+                low, high = int(starts[numbers[own].min()]), int(starts[numbers[own].max()])
+                first, last, known = found.get(name, (low, high, keys[:0]))
+                found[name] = (min(first, low), max(last, high), np.union1d(known, keys[own]))
+    return found
+
+
+def _matches(suspects: DataFrame, index: BenchmarkIndex, settings: MatchSettings) -> DataFrame:
+    """The ``matches`` of each ``row`` that has any: the items that share a key with a suspect and are close enough."""
+    asked = suspects.select("signature", "keys").distinct().select("signature", F.explode("keys").alias("key"))
+    met = asked.join(index.keys, "key").select("signature", "item").distinct()
+    candidates = met.join(index.items.select("item", "item_id", "item_words", "text"), "item")
+    pairs = salted_lookup(suspects.drop("keys"), candidates, ["signature"], ["row"]).where("item is not null")
+
+    @F.arrow_udf("edits int, start_word int, end_word int")
+    def closest(items: pa.Array, passages: pa.Array, starts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        found = map(_verify, *(values.to_pylist() for values in (items, passages, starts, firsts, lasts)))
+        edits, start, end = np.array(list(found), np.int32).reshape(-1, 3).T
+        return struct_of(edits=edits, start_word=start, end_word=end)
+
+    verified = with_fields(pairs, closest("text", "passage", "start", "first", "last"))
+    close = verified.where(100 * F.col("edits").cast("long") <= settings.edit_percent * F.col("item_words"))
+    match = F.struct(F.col("item_id").cast("long").alias("item_id"), "edits", "start_word", "end_word", "item_words")
+    best = close.groupBy("row", "item").agg(F.min(match).alias("match"))
+    return best.groupBy("row").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+
+
+def _verify(item: str, passage: str, start: int, first: int, last: int) -> tuple[int, int, int]:
+    """The edits, start and end of the closest passage within twice the item's length of a suspect's windows."""
+    wanted = item.split(" ")
+    low, high = max(first - 2 * len(wanted), start), last + 2 * len(wanted)
+    edits, begin, end = closest_passage(wanted, passage.split(" ")[low - start : high - start])
+    return edits, low + begin, low + end
 
 
 _scheme = cache(KeyScheme.calibrate)
 
 
+def _window_edits(settings: MatchSettings) -> dict[int, int]:
+    """Per window width, the edits allowed in the longest stretch that takes it."""
+    return {width: settings.max_edits(wider - 1) for width, wider in pairwise([*WIDTHS, LONGEST_STRETCH + 1])}
+
+
 def _words(texts: pa.Array) -> Words:
     # All of these characters take three or more bytes, so a slice without such a first byte need not be searched.
     if np.frombuffer(raw_bytes(texts)[0], np.uint8).max(initial=0) >= 0xE0:
@@ -166,50 +266,34 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), WITHOUT_MARKS)
 
 
-def _spelled(words: Words, start: int, stop: int) -> list[str]:
-    return words.distinct.take(words.index[start:stop]).to_numpy(zero_copy_only=False).tolist()
+def _spelled(words: Words, start: int, stop: int) -> str:
+    return " ".join(words.distinct.take(words.index[start:stop]).to_numpy(zero_copy_only=False))
 
 
-def _stretches(words: Words) -> dict[int, np.ndarray]:
-    """Per window width, the item and the offset in it of every stretch to index.
+def _stretches(length: int) -> Iterator[tuple[int, int]]:
+    """The window width and the offset of every stretch to index in an item of so many words.
 
     An item is one stretch unless it is very long. Then one of its equal stretches has at most its share of the edits.
     """
-    by_width = defaultdict(list)
-    for item, length in enumerate(words.lengths.tolist()):
-        if length:
-            count = -(-length // LONGEST_STRETCH)
-            for start, stop in pairwise(length * number // count for number in range(count + 1)):
-                by_width[max(width for width in WIDTHS if width <= stop - start)].append((item, start))
-    return {width: np.array(stretches) for width, stretches in by_width.items()}
-
-
-def _key_index(
-    symbols: np.ndarray, offsets: np.ndarray, stretches: dict[int, np.ndarray], schemes: dict[int, KeyScheme]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A sieve of all stretches' keys, the sorted keys, the stretch of each, and every stretch's item and offset."""
-    keys, owners, listed = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], np.empty((0, 2), np.int64)
-    for width, own in stretches.items():
-        windows = symbols[(offsets[own[:, 0]] + own[:, 1])[:, None] + np.arange(width)]
-        own_keys, is_telling = schemes[width].item_keys(windows)
-        keys.append(own_keys[is_telling])
-        owners.append(np.nonzero(is_telling)[1].astype(np.int32) + len(listed))
-        listed = np.vstack([listed, own])
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(keys)
-    return _sieve(keys), keys[order], owners[order], listed
-
-
-def _sieve(hashes: np.ndarray) -> np.ndarray:
-    """A bit set that lets all of these hashes pass, and few others."""
-    marked = np.zeros(1 << SIEVE_BITS, bool)
-    marked[hashes >> (64 - SIEVE_BITS)] = True
-    return np.packbits(marked, bitorder="little")
-
-
-def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = (hashes >> (64 - SIEVE_BITS)).view(np.int64)
-    return (sieve.take(places >> 3) >> (places.astype(np.uint8) & 7) & 1).view(bool)
+    count = -(-length // LONGEST_STRETCH)
+    for number in range(count):
+        start, stop = length * number // count, length * (number + 1) // count
+        yield max(width for width in WIDTHS if width <= stop - start), start
+
+
+def _keyed(items: pa.RecordBatch, schemes: dict[int, KeyScheme]) -> pa.RecordBatch:
+    """Each telling ``key`` of the stretches of some items, with its ``item``."""
+    words, by_width = Words.of(items["text"]), defaultdict(list)
+    for item, offset, length in zip(items["item"].to_pylist(), words.offsets.tolist(), words.lengths.tolist()):
+        for width, start in _stretches(length):
+            by_width[width].append((item, offset + start))
+    symbols, entries = symbols_of(words.hashes()), []
+    for width, stretches in by_width.items():
+        owners, starts = np.array(stretches).T
+        keys, is_telling = schemes[width].item_keys(symbols[starts[:, None] + np.arange(width)])
+        own = {"key": keys[is_telling].view(np.int64), "item": owners[np.nonzero(is_telling)[1]]}
+        entries.append(pa.record_batch(own))
+    return pa.concat_batches(entries)
 
 
 def _windows(
@@ -230,26 +314,3 @@ def _windows(
         if (kept := known_pairs[stops] - known_pairs[starts + 1] >= needed).any():
             places = starts[kept, None] + np.arange(width)
             yield owners[kept], starts[kept], np.where(places < stops[kept, None], symbols.take(places, mode="clip"), 0)
-
-
-def _collisions(
-    keys: np.ndarray, sieve: np.ndarray, item_keys: np.ndarray, owners: np.ndarray, stretches: np.ndarray
-) -> Iterator[tuple[int, int, int]]:
-    """The window, item and offset in the item for every window and stretch that share a key."""
-    samplings, windows = np.nonzero(_passes(sieve, keys))
-    low, high = (np.searchsorted(item_keys, keys[samplings, windows], side) for side in ("left", "right"))
-    entries = np.arange((high - low).sum()) + np.repeat(low - offsets_of(high - low)[:-1], high - low)
-    pairs = np.unique(np.repeat(windows, high - low) * len(stretches) + owners[entries])
-    windows, met = np.divmod(pairs, len(stretches))
-    return zip(windows.tolist(), *stretches[met].T.tolist())
-
-
-def _verify(item: list[str], words: Words, owner: int, starts: list[int]) -> tuple[int, int, int]:
-    """The closest passage of a text within one item's length of the ascending places where the item may start."""
-    first, last = words.offsets[owner : owner + 2]
-    regions = []
-    for start in starts:
-        low, high = max(start - len(item), first), min(start + 2 * len(item), last)
-        regions.append((regions.pop()[0] if regions and low <= regions[-1][1] else low, high))
-    passages = ((closest_passage(item, _spelled(words, low, high)), int(low - first)) for low, high in regions)
-    return min((edits, start + shift, end + shift) for (edits, start, end), shift in passages)

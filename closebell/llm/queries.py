@@ -104,7 +104,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which benchmark items it holds, with up to a fifth of their words edited, and where."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    found = with_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    found = with_contamination(docs, read_table(spark, data_dir, "benchmark"), keep_text=False)
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
 
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from closebell.llm import queries
 from closebell.llm.cgk import KeyScheme
 from closebell.llm.decontamination import MatchSettings, closest_passage, with_contamination
+from closebell.llm.sieve import Sieve
 from tests.llm.corpus import awkward_documents, documents, prose, rows_of, sample_rows, table
 from tests.rows import values
 
@@ -127,14 +128,14 @@ def test_the_sample_has_exactly_the_items_that_a_substring_search_finds(spark, s
     }
 
 
-def test_blocks_case_punctuation_and_document_borders(spark):
+def test_an_overfull_sieve_case_punctuation_and_document_borders(spark):
     first, second = f"ärger {prose(1, 19)}", prose(2, 30)
     halves = [" ".join(second.split()[:15]), " ".join(second.split()[15:])]
     texts = [f"{prose(3, 30_000)} {first.upper().replace(' ', ',\n')}", f"{second} {first} {second}", *halves]
     docs = documents(spark, [*texts, texts[1]], [0, 1, 2, 3, 1]).repartition(1).sortWithinPartitions("doc_id")
     items = benchmark(spark, [first, first, second, None, "", "too short", halves[0]], [7, 4, 9, 1, 2, 3, None])
-    for block_characters in (100, 1_000_000):
-        rows = rows_of(with_contamination(docs, items, MatchSettings(block_characters=block_characters)))
+    for sieve_bytes in (4_096, MatchSettings.sieve_bytes):
+        rows = rows_of(with_contamination(docs, items, MatchSettings(sieve_bytes=sieve_bytes)))
         assert [[tuple(match.values()) for match in row["matches"]] for row in rows] == [
             [(4, 0, 30_000, 30_020, 20), (7, 0, 30_000, 30_020, 20)],
             *[[(4, 0, 30, 50, 20), (7, 0, 30, 50, 20), (9, 0, 0, 30, 30)]] * 2,
@@ -143,6 +144,33 @@ def test_blocks_case_punctuation_and_document_borders(spark):
         ]
 
 
+def test_a_benchmark_of_two_megabytes_takes_one_scan_and_a_crowd_of_copies_is_found(spark):
+    items = [" ".join(f"{number}n{place}".ljust(200, "x") for place in range(10)) for number in range(1_000)]
+    texts = [" ".join(items), prose(0, 50), *(f"{prose(seed, 9)} {items[-1]}" for seed in range(300))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    rows = rows_of(with_contamination(docs, benchmark(spark, items), keep_text=False))
+    assert [[(match["item_id"], match["start_word"]) for match in row["matches"]] for row in rows] == [
+        [(number, 10 * number) for number in range(1_000)],
+        [],
+        *[[(999, 9)]] * 300,
+    ]
+    assert read.value == len(texts) and "text" not in rows[0]
+
+
+def test_a_sieve_keeps_its_bound_and_passes_all_of_its_own_hashes(spark):
+    own, others = np.random.default_rng(0).integers(0, 1 << 64, (2, 200_000), np.uint64)
+    roomy, tight = (Sieve.of(table(spark, key=own.view(np.int64)), "key", bound) for bound in (1 << 30, 100_000))
+    assert len(roomy.passing(own)) == len(tight.passing(own)) == len(own)
+    assert len(roomy.passing(others)) == 0 and len(tight.bits) <= 100_000
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs, echoes = awkward_documents(spark, "matches", "Contaminated"), benchmark(spark, ["echo " * 10])
     found = with_contamination(docs, echoes)
