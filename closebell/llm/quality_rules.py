@@ -4,8 +4,8 @@ A rule reads a few measures of the text. The cascade computes a measure when the
 first rule that rejects, so the order of the rules decides the cost but never the verdict.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,36 +105,63 @@ RULES = (
 
 @dataclass(frozen=True)
 class RuleProfile:
-    """What a rule did alone on a sample: the share of texts it rejected, and the mean nanoseconds it took."""
+    """What a rule did on a sample: the share of texts it rejected, and the mean nanoseconds it took to decide.
+
+    ``measure_costs`` has those of each measure that it needs first, apart, because rules share their measures.
+    """
 
     rule: Rule
     rejection: float
     cost: float
+    measure_costs: Mapping[str, float] = field(default_factory=dict)
+
+    def added_cost(self, known: Collection[str]) -> float:
+        """What the rule costs where the ``known`` measures exist already."""
+        return self.cost + sum(self.measure_costs.get(name, 0.0) for name in _needed(self.rule.measures, known))
 
 
 def profile_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1_000) -> list[RuleProfile]:
     """Run every rule on about ``sample_rows`` random texts. An empty sample gives no rejections at equal costs.
 
-    Each rule is timed by the executor's clock around its own evaluation, so scheduling and scanning do not count.
+    Each step is timed by the executor's clock around its own evaluation, so scheduling and scanning do not count.
     """
     sample = docs.select(_text().alias("text")).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    names = sorted(_needed([name for rule in rules for name in rule.measures]))
 
     def clock() -> Column:
         return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def trial(rule: Rule) -> Column:
-        rejected = first_rejection([rule], {"text": F.col("text")}).isNotNull().cast("int")
-        return let(clock(), lambda began: F.struct(rejected.alias("rejected"), (clock() - began).alias("cost")))
+    def timed(step: Column) -> Column:
+        outcome = step.isNotNull().cast("int").alias("outcome")
+        return let(clock(), lambda began: F.struct(outcome, (clock() - began).alias("cost")))
+
+    def steps(known: Mapping[str, Column]) -> Column:
+        measures = (measure(known[source]) for source, measure in map(MEASURES.get, names))
+        return F.array(*map(timed, [*(first_rejection([rule], known) for rule in rules), *measures]))
 
-    trials = sample.select(F.posexplode(F.array(*map(trial, rules))).alias("number", "trial"))
-    means = trials.groupBy("number").agg(F.avg("trial.rejected"), F.avg("trial.cost")).collect()
-    found = {number: (rejection, max(cost, 1.0)) for number, rejection, cost in means}
-    return [RuleProfile(rule, *found.get(number, (0.0, 1.0))) for number, rule in enumerate(rules)]
+    trials = sample.select(F.posexplode(_measured(names, {"text": F.col("text")}, steps)).alias("number", "trial"))
+    found = [(0.0, 1.0)] * (len(rules) + len(names))
+    for number, outcome, cost in trials.groupBy("number").agg(F.avg("trial.outcome"), F.avg("trial.cost")).collect():
+        found[number] = (outcome, max(cost, 1.0))
+    costs = {name: cost for name, (_, cost) in zip(names, found[len(rules) :])}
+    return [
+        RuleProfile(rule, *own, {name: costs[name] for name in _needed(rule.measures)})
+        for rule, own in zip(rules, found)
+    ]
 
 
-def order_rules(profiles: Sequence[RuleProfile]) -> list[Rule]:
-    """The rules by falling rejection per cost, and the cheaper first where that ties."""
-    return [profile.rule for profile in sorted(profiles, key=lambda each: (-each.rejection / each.cost, each.cost))]
+def order_rules(profiles: Sequence[RuleProfile], known: Collection[str] = ()) -> list[Rule]:
+    """The rules by falling rejection per cost, and the cheaper first where that ties.
+
+    A rule pays only for the measures that are neither ``known`` nor needed by a rule before it.
+    """
+    waiting, measured, ordered = list(profiles), set(known), []
+    while waiting:
+        best = max(waiting, key=lambda each: (each.rejection / each.added_cost(measured), -each.added_cost(measured)))
+        waiting.remove(best)
+        measured |= _needed(best.rule.measures, measured)
+        ordered.append(best.rule)
+    return ordered
 
 
 def first_rejection(rules: Sequence[Rule], known: Mapping[str, Column]) -> Column:
@@ -155,9 +182,10 @@ def with_rule_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES, report: S
 
     The cascade is ordered by timings, so of several rules that would reject a text, another may be named on another
     run. The measures in ``report`` are added for all rows, and the cascade reuses them. A null text counts as empty.
-    Every row stays, and columns of the added names are replaced.
+    Every row stays, an empty table stays empty, and columns of the added names are replaced. A task holds the words of
+    one whole text.
     """
-    cascade = order_rules(profile_rules(docs, rules)) if rules else []
+    cascade = order_rules(profile_rules(docs, rules), report) if rules else []
 
     def reported(known: Mapping[str, Column]) -> Column:
         return F.struct(*(known[name].cast("long").alias(name) for name in report))
@@ -170,6 +198,12 @@ def with_rule_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES, report: S
     )
 
 
+def _needed(names: Sequence[str], known: Collection[str] = ()) -> set[str]:
+    """The measures that have to be computed to get the named ones from the text and the ``known`` ones."""
+    missing = {name for name in names if name in MEASURES and name not in known}
+    return missing and missing | _needed([MEASURES[name][0] for name in missing], known)
+
+
 def _measured(
     names: Sequence[str], known: Mapping[str, Column], use: Callable[[Mapping[str, Column]], Column]
 ) -> Column:

@@ -90,6 +90,15 @@ def test_rules_are_profiled_and_ordered_by_rejection_per_cost(spark):
     assert ordered == [RULES[2], RULES[0], RULES[3], RULES[1]]
 
 
+def test_a_rule_pays_only_for_the_measures_that_it_adds():
+    short, repeated, capitals = RULES[0], RULES[1], RULES[5]
+    costs = {"words": 100.0, "n_words": 1.0, "n_repeat_words": 900.0, "word_chars": 10.0, "n_capitals": 50.0}
+    profiles = [RuleProfile(*case, 1.0, costs) for case in [(short, 0.01), (repeated, 0.02), (capitals, 0.1)]]
+    assert [profile.added_cost([]) for profile in profiles] == [102, 1002, 161]
+    assert order_rules(profiles) == [capitals, short, repeated]
+    assert order_rules(profiles, ["n_words", "n_repeat_words"]) == [repeated, short, capitals]
+
+
 def test_odd_rows_stay_and_clashing_columns_are_replaced(spark):
     judged = with_rule_verdicts(awkward_documents(spark, "kept", "n_words", "words"), report=["n_words"])
     assert judged.columns == ["doc_id", "text", "a.b", "words", "n_words", "kept", "rejected_by"]
