@@ -6,22 +6,36 @@ the corpus, so the error rate and the size of a task stay the same.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_slice, per_text, raw_bytes
 from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
-from closebell.llm.frames import other_columns, salted_lookup, text_or_empty
+from closebell.llm.frames import other_columns, text_or_empty
 from closebell.llm.unigrams import tokens_of
+from closebell.operators.skew import split_into_lanes
 from closebell.session import materialize, task_count
 
 LOT_BYTES = 4 << 20
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 512 << 20
+# One call answers about as many probes as this many lots have, in a bounded number of rows.
+LOTS_PER_LANE, MAX_LANE_ROWS = 4, 1 << 16
+
+
+class Route(StrEnum):
+    """How probes and filter meet: the filter goes to every worker, or the probes go to its blocks."""
+
+    BROADCAST = "broadcast"
+    SHUFFLE = "shuffle"
 
 
 @dataclass(frozen=True)
@@ -96,15 +110,24 @@ def fit_ngram_model(
     return NgramModel(filters.select("block", "bits", "size"), blocks, size, Smoothing(order, prior, tokens, words))
 
 
-def with_ngram_score(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def with_ngram_score(
+    docs: DataFrame, model: NgramModel, route: Route = Route.BROADCAST, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Add ``score``, the model's log10 probability of the whole ``text`` and its end token.
 
-    The filter is broadcast. If it exceeds ``max_broadcast_bytes``, the probes are shuffled to its blocks instead, with
-    the same result. A null text is empty, and a model that saw no text gives 0. Every row stays, and a column of the
-    added name is replaced.
+    Both routes give the same scores. A broadcast moves no rows, and is refused for a filter above
+    ``max_broadcast_bytes``. The other route takes a filter of any size, and writes and shuffles the rows once.
+
+    A null text is empty, and a model that saw no text gives 0. Every row stays, an empty table stays empty, and a
+    column of the added name is replaced. A task holds the words of at least one whole text.
     """
-    if model.size > max_broadcast_bytes:
+    if Route(route) is Route.SHUFFLE:
         return _score_at_the_blocks(docs, model)
+    if model.size > max_broadcast_bytes:
+        raise ValueError(
+            f"A filter of {model.size} bytes exceeds max_broadcast_bytes={max_broadcast_bytes}; "
+            f"raise that if every worker has the memory, or pass route='{Route.SHUFFLE}'"
+        )
     sizes = dict(model.filters.select("block", "size").collect())
     starts, filters = offsets_of([sizes.get(block, 0) for block in range(model.blocks)]), bytearray(model.size)
     for block, bits, size in model.filters.toLocalIterator():
@@ -120,15 +143,23 @@ def with_ngram_score(docs: DataFrame, model: NgramModel, max_broadcast_bytes: in
 
 
 def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Lots of distinct texts ask each block for the levels of their n-grams, and are scored from the answers."""
-    blocks, smoothing = model.blocks, model.smoothing
-    texts = materialize(docs.select(text_or_empty().alias("text")).distinct())
-    lots = texts.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_shares(texts, LOT_BYTES))))
+    """Lots of neighbouring rows ask each block for the levels of their n-grams, and are scored from the answers.
 
-    def ask(lot: pa.Table) -> pa.Table:
-        hashes = np.unique(_ngrams(lot["text"].combine_chunks(), smoothing.order))
-        questions = pa.table(_by_block(hashes, blocks, hashes=hashes.astype("<u8")))
-        return questions.append_column("lot", pa.repeat(lot["lot"][0], len(questions)))
+    A lot asks for an n-gram once, however common it is, and a block with many questions answers them in lanes.
+    """
+    blocks, smoothing = model.blocks, model.smoothing
+    name = per_text(text_or_empty(), "binary", lambda texts: pa.repeat(uuid.uuid4().bytes, len(texts)), LOT_BYTES)
+    # The names are random, so they are written down before anything depends on them.
+    lots = materialize(docs.select(F.struct(*other_columns(docs, "score")).alias("row"), name.alias("lot")))
+    text = text_or_empty("row.text").alias("text")
+
+    def ask(rows: pa.RecordBatch) -> pa.RecordBatch:
+        questions = []
+        for lot in rows["lot"].unique():
+            hashes = np.unique(_ngrams(rows["text"].filter(pc.equal(rows["lot"], lot)), smoothing.order))
+            own = _by_block(hashes, blocks, hashes=hashes.astype("<u8"))
+            questions.append(own.append_column("lot", pa.repeat(lot, len(own))))
+        return pa.concat_batches(questions)
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
         bits, (asked, offsets) = _unpacked(block["bits"], "u1"), raw_bytes(questions["hashes"].combine_chunks())
@@ -137,22 +168,19 @@ def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
         return questions.append_column("levels", binary_array(levels.tobytes(), offsets // 8).cast(pa.binary()))
 
     def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("block")
-        asked, levels = _unpacked(answers["hashes"], "<u8"), _unpacked(answers["levels"], "u1")
-        scores = smoothing.log_probabilities(
-            lot["text"].combine_chunks(), lambda hashes: levels.take(np.searchsorted(asked, hashes), mode="clip")
-        )
-        return pa.table({"digest": lot["digest"], "score": scores})
-
-    questions = lots.groupBy("lot").applyInArrow(ask, "block long, hashes binary, lot long")
-    answers = questions.groupBy("block").cogroup(model.filters.groupBy("block"))
-    answers = answers.applyInArrow(answer, "block long, hashes binary, lot long, levels binary")
-    scores = lots.withColumn("digest", F.sha2("text", 256)).groupBy("lot").cogroup(answers.groupBy("lot"))
-    scores = scores.applyInArrow(score, "digest string, score double")
-    row = F.struct(*other_columns(docs, "score"))
-    digest = F.sha2(text_or_empty(), 256)
-    rows = docs.select(row.alias("row"), digest.alias("digest"), F.xxhash64("doc_id").alias("draw"))
-    return salted_lookup(rows, scores, ["digest"], ["draw"]).select("row.*", "score")
+        asked, firsts = np.unique(_unpacked(answers["hashes"], "<u8"), return_index=True)
+        levels, texts = _unpacked(answers["levels"], "u1")[firsts], lot["text"].combine_chunks()
+        scores = smoothing.log_probabilities(texts, lambda hashes: levels.take(asked.searchsorted(hashes), mode="clip"))
+        return pa.table({"row": lot["row"], "score": scores})
+
+    questions = materialize(per_slice(lots.select("lot", text), "block long, hashes binary, lot binary", ask))
+    sides = split_into_lanes(questions, model.filters, "block", "lot", min(LOTS_PER_LANE * blocks, MAX_LANE_ROWS))
+    asking, answering = (side.groupBy("block", "lane") for side in sides)
+    schema = "block long, hashes binary, lot binary, lane long, levels binary"
+    answers = asking.cogroup(answering).applyInArrow(answer, schema).select("lot", "hashes", "levels")
+    gathered = lots.repartition(task_count(docs.sparkSession), "lot").select("*", text).groupBy("lot")
+    scored = StructType([lots.schema["row"]]).add("score", "double")
+    return gathered.cogroup(answers.groupBy("lot")).applyInArrow(score, scored).select("row.*", "score")
 
 
 def _shares(texts: DataFrame, share_bytes: int) -> int:

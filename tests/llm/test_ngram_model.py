@@ -9,7 +9,7 @@ import pytest
 
 from closebell.llm import queries
 from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
-from closebell.llm.ngram_model import fit_ngram_model, with_ngram_score
+from closebell.llm.ngram_model import Route, fit_ngram_model, with_ngram_score
 from closebell.llm.unigrams import unigram_baseline
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, lower_words, prose, rows_of, sample_rows
 from tests.rows import values
@@ -82,8 +82,18 @@ def test_scores_equal_those_from_a_dictionary_of_quantised_counts(spark):
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     model = fit_ngram_model(documents(spark, TRAINING), order=3, block_bytes=5_000)
     docs = awkward_documents(spark, "score", "digest").unionByName(documents(spark, TRAINING[:9]), True)
-    broadcast, shuffled = (rows_of(with_ngram_score(docs, model, limit), "doc_id", "text") for limit in (1 << 30, 0))
+    broadcast, shuffled = (rows_of(with_ngram_score(docs, model, route), "doc_id", "text") for route in Route)
     assert broadcast == shuffled and len(broadcast) == 21
+    with pytest.raises(ValueError, match="route='shuffle'"):
+        with_ngram_score(docs, model, max_broadcast_bytes=model.size - 1)
+
+
+def test_a_block_that_every_lot_asks_answers_in_lanes(spark, monkeypatch):
+    monkeypatch.setattr("closebell.llm.ngram_model.LOT_BYTES", 2_000)
+    model, docs = fit_ngram_model(documents(spark, TRAINING)), documents(spark, TRAINING + TRAINING[:1] * 20)
+    broadcast, shuffled = (rows_of(with_ngram_score(docs, model, route)) for route in Route)
+    assert model.blocks == 1 and broadcast == shuffled
+    assert with_ngram_score(documents(spark, []), model, Route.SHUFFLE).count() == 0
 
 
 def test_empty_tables(spark):
