@@ -8,7 +8,7 @@ from closebell.llm.bpe import Vocabulary, with_decoded_text, with_token_ids
 from closebell.llm.collocations import collocations, top_collocations
 from closebell.llm.decontamination import with_contamination
 from closebell.llm.language_id import fit_language_model, with_language
-from closebell.llm.ngram_model import fit_ngram_model, with_ngram_score
+from closebell.llm.ngram_model import Route, fit_ngram_model, with_ngram_score
 from closebell.llm.packing import pack_pieces
 from closebell.llm.phrases import phrase_counts
 from closebell.llm.quality_classifier import fit_quality_model, with_quality
@@ -108,25 +108,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, host_labels: DataFrame | None = None) -> DataFrame:
     """Allow or block every page's URL by ``URL_RULES``, or else by the words in it.
 
-    The words are those of the pages' own text. The model learns from all URLs, taking those with a listed word in the
-    host as blocked, and so also picks up the words that go with them.
+    The words are those of the pages' own text, and the model learns from the hosts that ``host_labels`` has judged.
+    Without that table it takes the URLs with a listed word in the host as blocked, and learns little beyond the list.
     """
     pages = read_table(spark, data_dir, "pages")
     lexicon = urls.build_lexicon(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")))
     segmented = materialize(urls.with_url_words(pages.select("page_id", "url"), lexicon))
-    judged = urls.with_url_verdicts(segmented, URL_RULES, urls.fit_url_model(segmented, urls.has_blocked_word()))
+    if host_labels is None:
+        model = urls.fit_url_model(segmented, urls.has_blocked_word())
+    else:
+        model = urls.fit_url_model(urls.with_host_labels(segmented, host_labels), F.col("blocked"))
+    judged = urls.with_url_verdicts(segmented, URL_RULES, model)
     host_words = F.array_join("host_words", " ").alias("host_words")
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score", host_words)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, route: Route = Route.BROADCAST) -> DataFrame:
     """Score every document under a bigram model and a unigram baseline, both learned from six sevenths of them."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     training = docs.where(~held_out(7))
-    scored = unigram_baseline(with_ngram_score(docs, fit_ngram_model(training)), training)
+    scored = unigram_baseline(with_ngram_score(docs, fit_ngram_model(training), route), training)
     return scored.select("doc_id", held_out(7), *BASELINE, "score")
 
 

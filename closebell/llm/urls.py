@@ -62,7 +62,10 @@ def with_url_parts(pages: DataFrame) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, listed_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
-    """Each lower-case ``word`` of all texts with its ``count``. The listed words are added as moderately rare ones."""
+    """Each lower-case ``word`` of all texts with its ``count``. Null texts have none.
+
+    The listed words are added as moderately rare ones, also where the table is empty.
+    """
     counts = materialize(count_words(docs, lambda texts: Words.of(pc.utf8_lower(texts), WITHOUT_MARKS)))
     least = counts.agg((F.floor(F.coalesce(F.sum("count"), F.lit(0)) * LISTED_WORD_SHARE) + 1).alias("count"))
     listed = F.lit(list(listed_words)).cast("array<string>")
@@ -98,7 +101,8 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
 def with_url_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``host`` and ``path`` of the ``url``, and the words in them as ``host_words`` and ``path_words``.
 
-    Digits and punctuation only separate names. Every row stays, and columns of the added names are replaced.
+    Digits and punctuation only separate names. Every row stays, an empty table stays empty, and columns of the added
+    names are replaced.
     """
     parsed = with_url_parts(pages)
     names = F.struct(*(F.regexp_extract_all(F.lower(field), F.lit(NAME), 0).alias(field) for field in FIELDS))
@@ -124,6 +128,32 @@ def has_blocked_word(words: Sequence[str] = BLOCKED_WORDS) -> Column:
     return F.arrays_overlap("host_words", F.lit(list(words)).cast("array<string>"))
 
 
+def with_host_labels(segmented: DataFrame, host_labels: DataFrame) -> DataFrame:
+    """Add ``blocked`` from a table of ``host`` and ``blocked``, such as moderators' decisions; null if it has none.
+
+    A to Z are lower-cased in its hosts, and of two labels for one host, blocked wins. Every row stays, and a column of
+    the added name is replaced.
+    """
+    labels = host_labels.groupBy(ascii_lower(F.col("host")).alias("host")).agg(F.bool_or("blocked").alias("blocked"))
+    rows = segmented.select(F.struct(*other_columns(segmented, "blocked")).alias("page"), "host", "page_id")
+    return salted_lookup(rows, labels, ["host"], ["page_id"]).select("page.*", "blocked")
+
+
+def held_out_quality(labelled: DataFrame, folds: int = 4) -> DataFrame:
+    """The ``precision`` and ``recall`` of blocking on the ``pages`` of one in ``folds`` hosts, learned from the others.
+
+    Whole hosts are held out, since the pages of one host give each other away. Rows where ``blocked`` is null play no
+    part, and a share of nothing is null.
+    """
+    is_held_out = F.crc32("host") % folds == 0
+    model = fit_url_model(labelled.where(~is_held_out), F.col("blocked"))
+    return with_url_verdicts(labelled.where(is_held_out).dropna(subset="blocked"), [], model).selectExpr(
+        "count(*) as pages",
+        f"avg(int(blocked)) filter (where verdict = '{BLOCK}') as precision",
+        f"avg(int(verdict = '{BLOCK}')) filter (where blocked) as recall",
+    )
+
+
 def fit_url_model(segmented: DataFrame, blocked: Column, smoothing: float = 0.5) -> UrlModel:
     """Count the host and path words of the rows where ``blocked`` is true and where it is false; null is ignored.
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +76,30 @@ def test_naive_bayes_blocks_a_host_for_the_company_its_words_keep(spark):
     assert (winner["verdict"], gardener["verdict"]) == ("block", "allow")
 
 
+def test_judged_hosts_teach_words_that_no_list_has(spark):
+    shady = ["slots", "roulette", "wager", "spins", "bonus", "lucky"]
+    harmless = ["alphabets", "garden", "recipes", "museum", "library", "weather"]
+    assert not set(shady) & set(urls.BLOCKED_WORDS)
+    hosts = {f"{a}{b}.test": words is shady for words in (shady, harmless) for a, b in permutations([*words, "hub"], 2)}
+    known = urls.build_lexicon(documents(spark, [" ".join([*shady, *harmless, "hub", "test", "alpha"])]))
+    addresses = [f"x://{host}/" for host in ["slots-roulette.test", "alphabets.test", *hosts]]
+    labels = table(spark, host=[*map(str.upper, hosts), "slotswager.test", None], blocked=[*hosts.values(), False, True])
+    labelled = materialize(urls.with_host_labels(urls.with_url_words(pages(spark, addresses), known), labels))
+    assert dict(values(labelled.dropna(subset="blocked"), "host", "blocked")) == hosts
+    held_out, precision, recall = urls.held_out_quality(labelled).first()
+    assert held_out > 10 and precision == recall == 1
+    judged = urls.with_url_verdicts(labelled, [], urls.fit_url_model(labelled, F.col("blocked")))
+    assert [row["verdict"] for row in rows_of(judged.where("blocked is null"), "page_id")] == ["block", "allow"]
+
+
+def test_of_equally_long_rules_the_first_listed_decides(spark):
+    rules = [urls.UrlRule("block", "a.test", "/"), urls.UrlRule("allow", "test", "/en")]
+    page = table(spark, host=["a.test"], path=["/en"], host_words=[["a"]], path_words=[["en"]])
+    model = urls.fit_url_model(page, F.lit(False))
+    for listed in (rules, rules[::-1]):
+        assert values(urls.with_url_verdicts(page, listed, model), "verdict") == [listed[0].verdict]
+
+
 def test_odd_urls_repeated_rows_and_clashing_columns(spark):
     addresses = [
         None, "", "example.com/en/", "://", "http://a.com", "http://a.com?x=/", "HTTP://WWW.Example.COM/en/X#y"
