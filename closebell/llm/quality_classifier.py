@@ -74,7 +74,8 @@ def fit_quality_model(
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, the probability of label 1 for the whole ``text``, and ``predicted``, 1 from ``threshold`` up.
 
-    Every row stays. A null text scores as an empty one, and columns of the added names are replaced.
+    Every row stays, and an empty table stays empty. A null text scores as an empty one, and columns of the added names
+    are replaced. A task holds the words of at least one whole text.
     """
     weights, settings = docs.sparkSession.sparkContext.broadcast(model.weights), model.settings
 

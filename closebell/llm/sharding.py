@@ -59,7 +59,7 @@ def with_shards(
     Documents equal in text and dimensions stay together, unless they outweigh both ``tolerance`` of a shard and twice
     the largest document; then they are divided by id. Where over ``CROWDED_ID_ROWS`` rows share an id or lack one,
     their order in the input tells them apart. Every row stays, with a slot of its own even if it is repeated. With too
-    few documents some shards are empty. Columns of the added names are replaced.
+    few documents some shards are empty, and an empty table stays empty. Columns of the added names are replaced.
     """
     rows = docs.select(
         F.struct(*other_columns(docs, "shard", "slot")).alias("document"),

@@ -1,9 +1,12 @@
 """The quality classifier and language identification: held-out accuracy, worked cases and odd rows."""
 
 import math
+import re
+import string
 import tracemalloc
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,47 @@ def test_quality_is_predicted_for_held_out_documents(spark, sample_dir):
         assert np.mean([row["predicted"] == label for row in unseen]) >= least
 
 
+def plain_features(text: str) -> dict:
+    marks = re.escape(string.punctuation)
+    words, grams = re.findall(rf"[^\s{marks}]+", text), Counter()
+    for stream in (words, re.findall(f"[{marks}]+", text)):
+        grams.update([*stream, *pairwise(stream)])
+    recurrence = (grams.total() + 1) / (len(grams) + 1)
+    classes = [("intercept", 0), ("length", int(math.log2(len(words) + 1))), ("recurrence", int(math.log2(recurrence)))]
+    return {gram: math.sqrt(count / grams.total()) for gram, count in grams.items()} | dict.fromkeys(classes, 0.25)
+
+
+def test_quality_scores_equal_plain_training_on_dictionaries_of_features(spark):
+    settings = QualitySettings(epochs=2, examples_per_shard=4)
+    texts = [prose(seed, 6 + seed).replace(" ", " " if seed % 2 else "## ") for seed in range(10)] + ["", "a a a a a"]
+    docs, labels = documents(spark, texts), table(spark, doc_id=list(range(8)), quality=[0, 1] * 4)
+    shards = [values(labels.where(f"pmod(xxhash64(doc_id), 2) = {shard}"), "doc_id") for shard in range(2)]
+
+    def weight(state: Counter, feature) -> float:
+        z, n = state["z", feature], state["n", feature]
+        rate = 1 / ((settings.beta + math.sqrt(n)) / settings.alpha + settings.l2)
+        return -math.copysign(max(abs(z) - settings.l1, 0), z) * rate
+
+    def score(state: Counter, text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(state, name) * x for name, x in plain_features(text).items())))
+
+    def after_pass(state: Counter, ids: list[int]) -> Counter:
+        state = state.copy()
+        for doc_id in ids:
+            error = score(state, texts[doc_id]) - doc_id % 2
+            for name, x in plain_features(texts[doc_id]).items():
+                step = (math.sqrt(state["n", name] + (error * x) ** 2) - math.sqrt(state["n", name])) / settings.alpha
+                state.update({("z", name): error * x - step * weight(state, name), ("n", name): (error * x) ** 2})
+        return state
+
+    state = Counter()
+    for epoch in range(settings.epochs):
+        first, second = (after_pass(state, np.random.default_rng(epoch).permutation(ids)) for ids in shards)
+        state = Counter({key: (first[key] + second[key]) / 2 for key in first.keys() | second.keys()})
+    scored = rows_of(with_quality(docs, fit_quality_model(docs, labels, settings=settings)))
+    assert [row["score"] for row in scored] == pytest.approx([score(state, text) for text in texts], abs=1e-5)
+
+
 def test_updates_follow_the_published_rule_coordinate_by_coordinate():
     settings, random = QualitySettings(alpha=0.5, beta=1.0, l1=0.3, l2=0.1), np.random.default_rng(0)
     inputs, labels = random.normal(size=(50, 4)), random.integers(0, 2, 50)

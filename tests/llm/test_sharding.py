@@ -1,8 +1,11 @@
 """K-d tree shards: balance, locality, slots and the round trip through files."""
 
 import math
+import random
+import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +35,28 @@ def test_the_sample_comes_back_from_24_balanced_shards_with_copies_together(spar
     assert len({(texts[row["doc_id"]], row["shard"]) for row in rows}) == len(set(texts.values()))
 
 
+def test_shards_equal_the_leaves_of_a_plain_recursive_tree(spark):
+    draw, count = random.Random(0), 300
+    # Each axis spans the whole range of coordinates without ties, so neither scaling nor hashes play a part.
+    axes = [draw.sample([0, 65_535, *draw.sample(range(9, 65_530, 9), count - 2)], count) for _ in "xy"]
+    texts = ["t" * draw.randrange(500) for _ in range(count)]
+
+    def leaves(ids: list[int], shards: int) -> list[set[int]]:
+        if shards == 1:
+            return [set(ids)]
+        widest = max(axes, key=lambda axis: max(axis[n] for n in ids) - min(axis[n] for n in ids))
+        ids = sorted(ids, key=lambda n: widest[n])
+        filled = [0, *accumulate(len(texts[n]) + 8 for n in ids)]
+        cut = min(range(len(filled)), key=lambda at: abs(filled[at] - filled[-1] * (shards // 2) // shards))
+        return leaves(ids[:cut], shards // 2) + leaves(ids[cut:], shards - shards // 2)
+
+    sharded = with_shards(documents(spark, texts, x=axes[0], y=axes[1]), ["x", "y"], 7)
+    assert not re.search("Python|Arrow", sharded._jdf.queryExecution().executedPlan().toString())
+    rows = rows_of(sharded)
+    found = [{row["doc_id"] for row in rows if row["shard"] == shard} for shard in range(7)]
+    assert found == leaves(list(range(count)), 7)
+
+
 def test_a_grid_is_cut_into_quadrants_along_the_widest_dimension(spark):
     grid = spark.range(256).selectExpr(
         "id as doc_id", "lpad(id, 12) as text", "id % 16 as x", "id div 16 as y", "1 as z"
