@@ -275,3 +275,69 @@ def test_a_file_that_returns_is_added_again_and_an_empty_one_is_present(check):
     expected += [(instant(0), "a", "removed", empty, None), (instant(1), "a", "added", None, empty)]
     expected.append((instant(1), "b", "changed", filled, empty))
     check("snapshot_changes", "previous_at file_path change_kind old_md5 new_md5", expected, snapshot_files=files)
+
+
+def forecasts_at_a_price_of_200() -> dict[str, list[dict]]:
+    forecasts = {"A": 201.0, "B": 199.0, "C": 200.0, "D": 220.0, "E": 220.0, "F": 150.0, "G": 150.0, "UNKNOWN": 900.0}
+    log = [log_entry(n, 1, prediction=value, symbol=symbol) for n, (symbol, value) in enumerate(forecasts.items())]
+    log += [log_entry(20, 0, prediction=999.0), log_entry(21, 1, prediction=999.0, symbol="UNPRICED")]
+    log += [log_entry(22, 0, prediction=999.0, symbol="H"), log_entry(23, 1, symbol="H", team="RED")]
+    log += [log_entry(24, 1, prediction=200.5, team="Blue")]
+    return {"prediction_log": log, "broker_bars": [broker_bar(symbol, 1, 200.0) for symbol in [*forecasts, "H"]]}
+
+
+def test_half_a_percent_is_a_gain_but_no_loss_and_no_change_has_the_sign_of_a_loss(check):
+    expected = [("red", "A", 0.005, "gain", "gain"), ("red", "B", -0.005, "neutral", "loss")]
+    expected += [("red", "C", 0.0, "neutral", "loss"), ("blue", "A", 0.0025, "neutral", "gain")]
+    expected += [("red", symbol, 0.1, "gain", "gain") for symbol in "DE"]
+    expected += [("red", symbol, -0.25, "loss", "loss") for symbol in "FG"]
+    columns = "team symbol expected_return threshold_signal sign_signal"
+    check("expected_return_signals", columns, expected, **forecasts_at_a_price_of_200())
+
+
+def test_ties_for_best_and_worst_go_to_the_smallest_symbol_and_a_neutral_team_has_neither(check):
+    expected = [("red", 3, 2, "D", 0.1, "F", -0.25), ("blue", 0, 0, None, None, None, None)]
+    columns = "team gains losses best_symbol best_return worst_symbol worst_return"
+    check("best_and_worst_symbols", columns, expected, **forecasts_at_a_price_of_200())
+
+
+def test_on_a_steady_rise_the_averages_lag_by_four_and_a_half_days_and_the_double_one_by_none(check):
+    expected = [
+        (9.0, 0.0, 0.0, 0.0, 0.0, "sell", 10.0),
+        (10.0, 0.0, 5.5, 5.5, 0.0, "sell", 11.0),
+        (14.0, 0.0, 9.5, 9.5, 0.0, "sell", 15.0),
+        (15.0, 100.0, 10.5, 10.5, 0.0, "sell", 16.0),
+        (18.0, 100.0, 13.5, 13.5, 0.0, "sell", 19.0),
+        (19.0, 100.0, 14.5, 14.5, 19.0, "buy", None),
+    ]
+    bars = [*fetch("A", [float(close) for close in range(1, 19)]), vendor_bar("A", 18, 19.0, open_px=None)]
+    columns, chosen = "close_px rsi sma ema dema recommendation next_close", "close_px in (9, 10, 14, 15, 18, 19)"
+    check("computed_production_features", columns, expected, chosen, vendor_bars=bars)
+
+
+def test_numeric_profiles_skip_the_first_close_and_the_last_forecast(check):
+    days = [(99.0, 7.0), (4.0, None), (1.0, math.inf), (math.nan, None), (4.0, None), (1.0, 99.0)]
+    expected = [
+        ("target", 4, 1, 2, 1.0, 1.0, 4.0, 2.5, math.sqrt(3), 1.0, 2.5, 4.0),
+        ("prediction", 1, 4, 1, 7.0, 7.0, 7.0, 7.0, None, 7.0, 7.0, 7.0),
+        ("rsi", 0, 5, 0, *[None] * 8),
+    ]
+    check(
+        "numeric_column_profile",
+        "column_name n_values n_missing n_distinct most_common min_value max_value mean_value std_value q25 q50 q75",
+        expected,
+        "column_name in ('target', 'prediction', 'rsi')",
+        prediction_log=[log_entry(n, n, *logged) for n, logged in enumerate(days)],
+    )
+
+
+def test_category_profiles_tell_case_and_empty_text_apart(check):
+    days = [(9.0, "hold"), (2.0, "buy"), (2.0, "BUY"), (1.0, ""), (None, None)]
+    log = [log_entry(n, n, close, open_px=1.0, predicted_action=action) for n, (close, action) in enumerate(days)]
+    expected = [
+        ("bar_date", 4, 0, 4, "2024-01-02", 1, "2024-01-02", "2024-01-05"),
+        ("direction", 4, 0, 2, "down", 2, "down", "up"),
+        ("predicted_action", 3, 1, 3, "", 1, "", "buy"),
+    ]
+    columns = "column_name n_values n_missing n_distinct most_common most_common_rows min_value max_value"
+    check("category_column_profile", columns, expected, prediction_log=log)
