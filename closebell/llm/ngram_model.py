@@ -13,12 +13,11 @@ from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_slice, per_text, raw_bytes
+from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_slice, per_text, raw_bytes, struct_of
 from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from closebell.llm.frames import other_columns, text_or_empty
 from closebell.llm.unigrams import tokens_of
@@ -148,39 +147,38 @@ def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
     A lot asks for an n-gram once, however common it is, and a block with many questions answers them in lanes.
     """
     blocks, smoothing = model.blocks, model.smoothing
-    name = per_text(text_or_empty(), "binary", lambda texts: pa.repeat(uuid.uuid4().bytes, len(texts)), LOT_BYTES)
-    # The names are random, so they are written down before anything depends on them.
-    lots = materialize(docs.select(F.struct(*other_columns(docs, "score")).alias("row"), name.alias("lot")))
-    text = text_or_empty("row.text").alias("text")
-
-    def ask(rows: pa.RecordBatch) -> pa.RecordBatch:
-        questions = []
-        for lot in rows["lot"].unique():
-            hashes = np.unique(_ngrams(rows["text"].filter(pc.equal(rows["lot"], lot)), smoothing.order))
-            own = _by_block(hashes, blocks, hashes=hashes.astype("<u8"))
-            questions.append(own.append_column("lot", pa.repeat(lot, len(own))))
-        return pa.concat_batches(questions)
+
+    def ask(texts: pa.Array) -> pa.Array:
+        hashes = np.unique(_ngrams(texts, smoothing.order))
+        questions = _by_block(hashes, blocks, keys=hashes.astype("<u4")).to_struct_array()
+        on_first_row = pa.ListArray.from_arrays([0, *[len(questions)] * len(texts)], questions)
+        return struct_of(lot=pa.repeat(uuid.uuid4().bytes, len(texts)), questions=on_first_row)
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
-        bits, (asked, offsets) = _unpacked(block["bits"], "u1"), raw_bytes(questions["hashes"].combine_chunks())
-        keys = np.frombuffer(asked, "<u8").astype(np.uint32)
+        bits, (asked, offsets) = _unpacked(block["bits"], "u1"), raw_bytes(questions["keys"].combine_chunks())
+        keys = np.frombuffer(asked, "<u4")
         levels = probe_levels(bits, np.array([0, len(bits)]), np.zeros(len(keys), np.intp), keys)
-        return questions.append_column("levels", binary_array(levels.tobytes(), offsets // 8).cast(pa.binary()))
+        packed = binary_array(levels.tobytes(), offsets // 4).cast(pa.binary())
+        return questions.select(["lot", "block"]).append_column("levels", packed)
 
     def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
-        asked, firsts = np.unique(_unpacked(answers["hashes"], "<u8"), return_index=True)
-        levels, texts = _unpacked(answers["levels"], "u1")[firsts], lot["text"].combine_chunks()
+        # Answers come in the order of the sorted hashes, which are cheaper to compute again than to send back.
+        texts, levels = lot["text"].combine_chunks(), _unpacked(answers.sort_by("block")["levels"], "u1")
+        asked = np.unique(_ngrams(texts, smoothing.order))
         scores = smoothing.log_probabilities(texts, lambda hashes: levels.take(asked.searchsorted(hashes), mode="clip"))
         return pa.table({"row": lot["row"], "score": scores})
 
-    questions = materialize(per_slice(lots.select("lot", text), "block long, hashes binary, lot binary", ask))
-    sides = split_into_lanes(questions, model.filters, "block", "lot", min(LOTS_PER_LANE * blocks, MAX_LANE_ROWS))
+    asked = per_text(text_or_empty(), "lot binary, questions array<struct<block:long,keys:binary>>", ask, LOT_BYTES)
+    # The lots' names are random, so they are written down before anything depends on them.
+    lots = materialize(docs.select(F.struct(*other_columns(docs, "score")).alias("row"), F.inline(F.array(asked))))
+    questions, lane_rows = lots.select("lot", F.inline("questions")), min(LOTS_PER_LANE * blocks, MAX_LANE_ROWS)
+    sides = split_into_lanes(questions, model.filters, "block", "lot", lane_rows)
     asking, answering = (side.groupBy("block", "lane") for side in sides)
-    schema = "block long, hashes binary, lot binary, lane long, levels binary"
-    answers = asking.cogroup(answering).applyInArrow(answer, schema).select("lot", "hashes", "levels")
-    gathered = lots.repartition(task_count(docs.sparkSession), "lot").select("*", text).groupBy("lot")
-    scored = StructType([lots.schema["row"]]).add("score", "double")
-    return gathered.cogroup(answers.groupBy("lot")).applyInArrow(score, scored).select("row.*", "score")
+    answers = asking.cogroup(answering).applyInArrow(answer, "lot binary, block long, levels binary").groupBy("lot")
+    rows = lots.select("row", "lot").repartition(task_count(docs.sparkSession), "lot")
+    gathered = rows.withColumn("text", text_or_empty("row.text")).groupBy("lot").cogroup(answers)
+    schema = StructType([lots.schema["row"]]).add("score", "double")
+    return gathered.applyInArrow(score, schema).select("row.*", "score")
 
 
 def _shares(texts: DataFrame, share_bytes: int) -> int:
