@@ -83,7 +83,7 @@ def test_judged_hosts_teach_words_that_no_list_has(spark):
     hosts = {f"{a}{b}.test": words is shady for words in (shady, harmless) for a, b in permutations([*words, "hub"], 2)}
     known = urls.build_lexicon(documents(spark, [" ".join([*shady, *harmless, "hub", "test", "alpha"])]))
     addresses = [f"x://{host}/" for host in ["slots-roulette.test", "alphabets.test", *hosts]]
-    labels = table(spark, host=[*map(str.upper, hosts), "slotswager.test", None], blocked=[*hosts.values(), False, True])
+    labels = table(spark, host=[*map(str.upper, hosts), "slotshub.test", None], blocked=[*hosts.values(), False, True])
     labelled = materialize(urls.with_host_labels(urls.with_url_words(pages(spark, addresses), known), labels))
     assert dict(values(labelled.dropna(subset="blocked"), "host", "blocked")) == hosts
     held_out, precision, recall = urls.held_out_quality(labelled).first()
