@@ -4,7 +4,8 @@ A series is what one model learns from: a stock's bars, or the rows of one featu
 """
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from closebell.functions import names
 from closebell.functions.dates import as_utc, utc_stamp
 from closebell.learning.deployment import DEPLOY, apply_requests
-from closebell.learning.examples import CUTOFF, SEED, SERIES_COLUMNS
+from closebell.learning.examples import CUTOFF, SEED, SERIES_COLUMNS, with_random_phase
 from closebell.learning.per_stock import fit_series, too_short
 from closebell.learning.spec import ModelSpec
 from closebell.learning.store import ModelStore
 from closebell.operators.accuracy import error_metrics
 from closebell.operators.runs import epoch_values
+from closebell.operators.series import union_all
 from closebell.session import run_together
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, SCHEMAS
 from closebell.sources.tables import Table
@@ -72,12 +74,46 @@ def train_series(
     each bucket's models are committed when they are done, so a stop loses only the buckets under way. No model serves
     or stops serving, unless ``deploy`` puts the new ones in place of those before them.
     """
+    return _train(_stage(bars, out, buckets), run, out, buckets, deploy)
+
+
+def train_per_seed(
+    bars: DataFrame, run: TrainingRun, seeds: Sequence[int], out: str, buckets: int = BUCKETS
+) -> DataFrame:
+    """``train_series`` with each of the seeds in place of the run's own, on examples that are built and staged once.
+
+    A random split is drawn anew for each seed as the staged rows are read, so each run is the one it would be alone.
+    """
+    trials = [replace(run, seed=seed) for seed in dict.fromkeys(seeds)]
+    if not trials:
+        raise ValueError("An experiment needs at least one seed")
+    staged = _stage(bars, out, buckets)
+
+    def examples(seed: int) -> DataFrame:
+        is_drawn = run.spec.split == "random"
+        return with_random_phase(staged, run.cutoff, run.spec.percentages, seed) if is_drawn else staged
+
+    return union_all(_train(examples(trial.seed), trial, out, buckets) for trial in trials)
+
+
+def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
+    """The regression metrics of each phase."""
+    errors = predictions.selectExpr(*keys, "phase", "label as target", "prediction - label as error")
+    return errors.groupBy(*keys, "phase").agg(*error_metrics())
+
+
+def _stage(bars: DataFrame, out: str, buckets: int) -> DataFrame:
+    """Write the examples in hash buckets of series, and read them back."""
     if buckets < 1:
         raise ValueError(f"A training run needs at least one bucket, not {buckets}")
-    spark = bars.sparkSession
     bucket = F.pmod(F.hash("series"), buckets).alias("bucket")
-    staging = Table(spark, f"{out}/training_examples", partition_by=["bucket"])
-    staged = staging.overwrite(bars.select(*SERIES_COLUMNS, "bar_date", *BAR_FEATURES, "label", "phase", bucket)).read()
+    staging = Table(bars.sparkSession, f"{out}/training_examples", partition_by=["bucket"])
+    return staging.overwrite(bars.select(*SERIES_COLUMNS, "bar_date", *BAR_FEATURES, "label", "phase", bucket)).read()
+
+
+def _train(staged: DataFrame, run: TrainingRun, out: str, buckets: int, deploy: bool = False) -> DataFrame:
+    """One run on staged examples, from wherever it has got to."""
+    spark = staged.sparkSession
     record, _ = run_together(
         spark,
         lambda: _open_run(staged, run, out),
@@ -105,12 +141,6 @@ def train_series(
     return fits
 
 
-def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
-    """The regression metrics of each phase."""
-    errors = predictions.selectExpr(*keys, "phase", "label as target", "prediction - label as error")
-    return errors.groupBy(*keys, "phase").agg(*error_metrics())
-
-
 def _open_run(examples: DataFrame, run: TrainingRun, out: str) -> _Record:
     """Find the run's stamps, or reserve as many as there are series of one name."""
     row_hash = F.xxhash64(*examples.drop("bucket").columns)

@@ -20,6 +20,7 @@ from closebell.learning.training_run import (
     PREDICTION_COLUMNS,
     TrainingRun,
     phase_metrics,
+    train_per_seed,
     train_series,
 )
 from closebell.operators import runs
@@ -98,10 +99,10 @@ def track_training_runs(
     """Train once per seed, sync these runs and the uploaded ones into ``tracked_runs``, and mark each stock's best.
 
     Returns one row per stock and seed, with its loss curves and how it stands among the team's runs for that company.
+    The feeds are read and the features built once, however many seeds there are.
     """
-    out = output_folder(spark, output_dir)
-    trials = [TrainingRun(load_spec(spec), team, cutoff, seed) for seed in dict.fromkeys(seeds)]
-    fits = union_all(train_series(_vendor_series(spark, data_dir, run), run, out) for run in trials)
+    out, run = output_folder(spark, output_dir), TrainingRun(load_spec(spec), team, cutoff)
+    fits = train_per_seed(_vendor_series(spark, data_dir, run), run, seeds, out)
     sync_run_records(spark, data_dir, out, runs_dir=out)
     tracked = Table(spark, f"{out}/tracked_runs").read().where(F.lower("team") == F.lower(F.lit(team)))
     winners = runs.best_runs(tracked).selectExpr("company", "runs", "run_id as best_run_id")

@@ -2,6 +2,7 @@
 
 import math
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -154,6 +155,19 @@ def test_own_runs_compete_with_uploaded_ones_and_a_failed_one_is_uploaded_too(sp
     assert serving_names(spark, out) == []
 
 
+def test_an_experiment_stages_its_examples_once_and_each_seed_is_the_run_it_would_be_alone(spark, tmp_path, out):
+    data_dir = land(tmp_path / "data", vendor_bars=fetch("A", WAVE, first=-60))
+    runs = training.track_training_runs(spark, data_dir, out, "same_day_close", seeds=(1, 2, 1))
+    assert values(runs, "seed") == [1, 2] and len(list(Path(out, "training_examples").iterdir())) == 1
+    phases = values(stored(spark, out, "models"), "predictions.phase")
+    assert phases[0] != phases[1]
+
+    training.training_job(spark, data_dir, out, "same_day_close", seed=2, buckets=1)
+    assert values(stored(spark, out, "models"), "run_id") == values(runs, "run_id")
+    with pytest.raises(ValueError, match="at least one seed"):
+        training.track_training_runs(spark, data_dir, out, seeds=())
+
+
 def test_an_unlisted_symbol_that_equals_a_company_keeps_its_own_model(spark, tmp_path, out):
     bars = fetch("ACME", WAVE, first=-60) + fetch("ACMEF", WAVE[::-1], first=-60)
     data_dir = land(tmp_path / "data", vendor_bars=bars, symbol_directory=[{"symbol": "ACMEF", "company": "ACME"}])
