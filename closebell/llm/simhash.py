@@ -17,7 +17,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.batches import per_text
@@ -64,7 +64,8 @@ def near_duplicates(
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Texts that are null or without words share the
     fingerprint 0 and link like any other. Rows without an id are left out, a repeated row gives a repeated result, and
-    columns other than ``doc_id`` and ``text`` are ignored.
+    columns other than ``doc_id`` and ``text`` are ignored. An empty table gives no rows. A task holds the words of one
+    whole text.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     prints = identified.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
@@ -92,7 +93,8 @@ def fingerprint_classes(prints: DataFrame, max_distance: int = 2, cell_capacity:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep the document with the smallest id of each class, once, with all its columns.
 
-    Of several rows with that id, one whose text belongs to the class stays. Rows without an id go.
+    Of several rows with that id, one whose text belongs to the class stays; each task picks among its own first, so an
+    id may have any number of rows. Rows without an id go, and an empty table stays empty.
     """
     leading = F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))).alias("leading")
     ids = near_duplicates(docs, shingle_words, max_distance).groupBy("doc_id").agg(leading, F.count("*").alias("n"))
@@ -104,8 +106,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         return kept
     own = fingerprint(F.col("document.text"), shingle_words).alias("own")
     rivals = with_fields(lookup(rows, repeated, "doc_id"), F.struct(own)).where(F.col("own") == F.col("leading"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("document"))))
-    return kept.union(rivals.withColumn("copy", copy).where("copy = 1").select("document.*"))
+    winners = rivals.groupBy("doc_id").agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
+    return kept.union(winners.select("document.*"))
 
 
 def _cells(table: DataFrame, max_distance: int, capacity: int) -> DataFrame:

@@ -88,3 +88,9 @@ def test_of_an_id_with_several_texts_the_one_that_leads_a_class_stays(spark):
     originals, own = [prose(seed, 80) for seed in range(8)], [prose(seed, 80) for seed in range(8, 16)]
     docs = documents(spark, originals + originals + own, [*range(16), *range(8, 16)])
     assert [row["text"] for row in rows_of(simhash.drop_near_duplicates(docs))] == originals + own
+
+
+def test_an_id_with_most_of_all_rows_keeps_the_same_one_whatever_the_partitioning(spark):
+    docs = documents(spark, [prose(0, 30)] * 3_000 + [prose(1, 30)], [7] * 3_000 + [8], copy=range(3_001))
+    kept, again = (rows_of(simhash.drop_near_duplicates(docs.repartition(parts))) for parts in (1, 4))
+    assert kept == again and [row["doc_id"] for row in kept] == [7, 8]
