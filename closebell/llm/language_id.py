@@ -80,7 +80,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``surprise``, the nats per n-gram that the text costs beyond the language's entropy; it is near 0 for usual text.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model learned no language.
-    Ties go to the language that sorts first. Every row stays, and columns of the added names are replaced.
+    Ties go to the language that sorts first. Every row stays, an empty table stays empty, and columns of the added
+    names are replaced.
     """
     if not model.languages:
         return with_fields(docs, F.expr(f"struct('{UNDETERMINED}' as lang_pred, 0D as score, 0D as surprise)"))

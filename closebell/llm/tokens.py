@@ -32,7 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2_048,
 
     A row has ``doc_id``, ``piece`` from 0, ``start``, the document's ids before it, ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text gives the end id alone. Repeated rows and rows without
-    an id are tokenized like any other, and further columns are ignored.
+    an id are tokenized like any other, and further columns are ignored. An empty table gives no rows. A task holds the
+    words of at least one whole text.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library. Only the application reads it.
     """

@@ -177,7 +177,7 @@ def with_url_verdicts(segmented: DataFrame, rules: Sequence[UrlRule], model: Url
 
     The longest fitting rule decides, and of equally long ones the first listed. Without one, a URL is blocked if the
     model's probability ``block_score`` is above one half; for a URL without words that is the prior. Every row stays,
-    and columns of the added names are replaced.
+    an empty table stays empty, and columns of the added names are replaced.
     """
     weights, prior = segmented.sparkSession.sparkContext.broadcast(model.weights), model.prior
 

@@ -112,6 +112,15 @@ def test_long_examples_take_more_shards_and_repeated_rows_take_none(spark):
     assert sorted(doc_id for ids in members for doc_id in ids) == list(range(200))
 
 
+def test_of_two_labels_for_one_document_the_lower_counts(spark):
+    docs, settings = documents(spark, [prose(0, 60), prose(1, 60)]), QualitySettings(hash_bits=10, epochs=1)
+    tied, low, high = (
+        fit_quality_model(docs, table(spark, doc_id=[0, 1, 1], quality=[1, *labels]), settings=settings).weights
+        for labels in ((1, 0), (0, 0), (1, 1))
+    )
+    assert np.array_equal(tied, low) and not np.array_equal(tied, high)
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     nothing = documents(spark, [])
     model = fit_quality_model(nothing, nothing.withColumn("quality", F.lit(1)))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from closebell.llm import merkle, queries
 from tests.llm.corpus import ODD_TEXTS, rows_of
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 SCHEMA = pa.schema(zip(merkle.FIELDS, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from closebell.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.corpus import rows_of
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 BRIEF = ChatTemplate("[", "]", ";", "a")
 

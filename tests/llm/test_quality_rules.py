@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from closebell.llm import queries
@@ -19,6 +20,8 @@ from closebell.llm.quality_rules import (
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, prose, rows_of, sample_rows, split_words
 from tests.rows import values
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 # Made-up junk: each text breaks the rule that it is named after, and no other.
 JUNK = {
     "too_short": prose(0, 19),

@@ -15,6 +15,8 @@ from closebell.llm.sharding import with_shards, write_shards
 from tests.llm.corpus import awkward_documents, documents, rows_of, sample_rows
 from tests.rows import values
 
+pytestmark = pytest.mark.usefixtures("no_python_workers")
+
 
 def assert_gapless_slots(rows: list[dict]) -> None:
     slots = defaultdict(list)
