@@ -19,16 +19,20 @@ from pyspark.sql.types import StructType
 
 from closebell.llm.batches import binary_array, ngram_hashes, offsets_of, per_slice, per_text, raw_bytes, struct_of
 from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
+from closebell.llm.dirichlet import Spectrum
 from closebell.llm.frames import other_columns, text_or_empty
 from closebell.llm.unigrams import tokens_of
 from closebell.operators.skew import split_into_lanes
 from closebell.session import materialize, task_count
+from closebell.sources.schemas import arrow_schema
 
 LOT_BYTES = 4 << 20
 MAX_BROADCAST_BYTES = 512 << 20
 # One call answers about as many probes as this many lots have, in a bounded number of rows.
 LOTS_PER_LANE, MAX_LANE_ROWS = 4, 1 << 16
 
+_BLOCK = "block long, bits binary, size long, pairs long, spectrum array<struct<level:long,words:long,tokens:long>>"
+
 
 class Route(StrEnum):
     """How probes and filter meet: the filter goes to every worker, or the probes go to its blocks."""
@@ -79,15 +83,22 @@ class NgramModel:
 
 
 def fit_ngram_model(
-    training: DataFrame, order: int = 2, prior: float = 2_000.0, bits_per_entry: int = 10, block_bytes: int = 4 << 20
+    training: DataFrame,
+    order: int = 2,
+    prior: float | None = None,
+    bits_per_entry: int = 10,
+    block_bytes: int = 4 << 20,
 ) -> NgramModel:
     """Count the n-grams of up to ``order`` tokens in every ``text``, with a block per ``block_bytes`` of text.
 
     The end token also serves as the context of a text's first word. A null text is empty, and repeated rows count each
     time. Ten bits per entry make about one probe in eighty a false positive.
+
+    Unless a ``prior`` is given, it is fitted to the counts of all tokens and pairs. Copies of a text weaken it, as
+    does anything else that makes pairs recur. An empty table gives a model without counts.
     """
     texts = training.select(text_or_empty().alias("text"))
-    blocks = _shares(texts, block_bytes)
+    blocks, block_schema = _shares(texts, block_bytes), arrow_schema(_BLOCK)
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
         hashes, counts = np.unique(_ngrams(rows["text"], order), return_counts=True)
@@ -99,14 +110,18 @@ def fit_ngram_model(
             keys, index = np.unique(np.append(keys, _unpacked(batch["keys"], "<u4")), return_inverse=True)
             counts = np.bincount(index, np.append(counts, _unpacked(batch["counts"], "<u4")))
         bits, alone = build_filter(keys, counts, bits_per_entry), counts[keys & 1 == 1]
-        totals = {"size": len(bits), "tokens": int(alone.sum()), "words": len(alone)}
-        yield pa.RecordBatch.from_pylist([{"block": block[0].as_py(), "bits": bits, **totals}])
+        totals = {"size": len(bits), "pairs": np.count_nonzero(keys & 3 == 2), "spectrum": _by_level(alone)}
+        yield pa.RecordBatch.from_pylist([{"block": block[0].as_py(), "bits": bits, **totals}], block_schema)
 
     counted = per_slice(texts, "block long, keys binary, counts binary", count)
     grouped = counted.repartition(task_count(training.sparkSession), "block").groupBy("block")
-    filters = materialize(grouped.applyInArrow(build, "block long, bits binary, size long, tokens long, words long"))
-    size, tokens, words = (total or 0 for total in filters.agg(*map(F.sum, ("size", "tokens", "words"))).first())
-    return NgramModel(filters.select("block", "bits", "size"), blocks, size, Smoothing(order, prior, tokens, words))
+    filters = materialize(grouped.applyInArrow(build, _BLOCK))
+    size, pairs = (total or 0 for total in filters.agg(F.sum("size"), F.sum("pairs")).first())
+    levels = filters.select(F.inline("spectrum")).groupBy("level").sum("words", "tokens").collect()
+    _, words, tokens = np.array(sorted(map(tuple, levels)), np.int64).reshape(-1, 3).T
+    prior = Spectrum(words, tokens).fit_prior(pairs) if prior is None else prior
+    smoothing = Smoothing(order, prior, int(tokens.sum()), int(words.sum()))
+    return NgramModel(filters.select("block", "bits", "size"), blocks, size, smoothing)
 
 
 def with_ngram_score(
@@ -187,9 +202,16 @@ def _shares(texts: DataFrame, share_bytes: int) -> int:
 
 
 def _marked_ngrams(hashes: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The n-gram hashes for each n. Their lowest bit is set for single tokens only, so a block can count those."""
+    """The n-gram hashes for each n. Only single tokens end in bit 1 and only pairs in 10, so a block can count both."""
     for earlier, grams in enumerate(ngram_hashes(hashes, order)):
-        yield grams & ~np.uint64(1) if earlier else grams | 1
+        yield grams & ~np.uint64(3) | 2 * (earlier == 1) if earlier else grams | 1
+
+
+def _by_level(counts: np.ndarray) -> list[dict]:
+    """For each of the at most 63 levels to which these counts are quantised, how many there are and their total."""
+    _, levels = np.frexp(counts)
+    words, tokens = np.bincount(levels), np.bincount(levels, counts)
+    return [{"level": level, "words": words[level], "tokens": int(tokens[level])} for level in np.flatnonzero(words)]
 
 
 def _ngrams(texts: pa.Array, order: int) -> np.ndarray:

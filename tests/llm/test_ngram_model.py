@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -43,6 +44,17 @@ def test_the_sample_has_its_exact_baseline_and_the_model_beats_it_on_held_out_te
     assert sum(row["base_score"] for row in unseen) < sum(row["score"] for row in unseen) < 0
 
 
+def test_the_fitted_prior_suits_held_out_texts_better_than_a_weaker_or_stronger_one(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    model = fit_ngram_model(docs.where(~queries.held_out(7)), block_bytes=500_000)
+
+    def held_out_score(factor: float) -> float:
+        varied = replace(model, smoothing=replace(model.smoothing, prior=factor * model.smoothing.prior))
+        return sum(values(with_ngram_score(docs.where(queries.held_out(7)), varied), "score"))
+
+    assert model.blocks > 1 and max((1 / 4, 1, 4), key=held_out_score) == 1
+
+
 def test_rare_words_find_their_counts_by_the_join(spark):
     docs = awkward_documents(spark, "n_tokens", "rare", "file")
     rows = rows_of(unigram_baseline(docs, documents(spark, TRAINING), max_common_words=200))
