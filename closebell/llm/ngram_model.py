@@ -13,7 +13,7 @@ from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,12 +22,14 @@ from closebell.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from closebell.llm.dirichlet import Spectrum
 from closebell.llm.frames import other_columns, text_or_empty
 from closebell.llm.unigrams import tokens_of
-from closebell.operators.skew import split_into_lanes
-from closebell.session import materialize, task_count
+from closebell.session import materialize, materialize_and_release, task_count
 from closebell.sources.schemas import arrow_schema
 
-LOT_BYTES = 4 << 20
+LOT_BYTES, LOT_ROWS = 4 << 20, 10_000
+LOTS_PER_TASK = 16
 MAX_BROADCAST_BYTES = 512 << 20
+# Every Python worker holds a copy of a broadcast filter, so a larger one is broadcast only on request.
+SMALL_FILTER_BYTES = 128 << 20
 # One call answers about as many probes as this many lots have, in a bounded number of rows.
 LOTS_PER_LANE, MAX_LANE_ROWS = 4, 1 << 16
 
@@ -115,7 +117,7 @@ def fit_ngram_model(
 
     counted = per_slice(texts, "block long, keys binary, counts binary", count)
     grouped = counted.repartition(task_count(training.sparkSession), "block").groupBy("block")
-    filters = materialize(grouped.applyInArrow(build, _BLOCK))
+    filters = materialize_and_release(grouped.applyInArrow(build, _BLOCK))
     size, pairs = (total or 0 for total in filters.agg(F.sum("size"), F.sum("pairs")).first())
     levels = filters.select(F.inline("spectrum")).groupBy("level").sum("words", "tokens").collect()
     _, words, tokens = np.array(sorted(map(tuple, levels)), np.int64).reshape(-1, 3).T
@@ -125,16 +127,19 @@ def fit_ngram_model(
 
 
 def with_ngram_score(
-    docs: DataFrame, model: NgramModel, route: Route = Route.BROADCAST, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame, model: NgramModel, route: Route | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``score``, the model's log10 probability of the whole ``text`` and its end token.
 
     Both routes give the same scores. A broadcast moves no rows, and is refused for a filter above
-    ``max_broadcast_bytes``. The other route takes a filter of any size, and writes and shuffles the rows once.
+    ``max_broadcast_bytes``. The other route takes a filter of any size, and writes and shuffles the rows once. Without
+    a ``route``, a small filter is broadcast and any other stays on the executors.
 
     A null text is empty, and a model that saw no text gives 0. Every row stays, an empty table stays empty, and a
     column of the added name is replaced. A task holds the words of at least one whole text.
     """
+    if route is None:
+        route = Route.BROADCAST if model.size <= min(SMALL_FILTER_BYTES, max_broadcast_bytes) else Route.SHUFFLE
     if Route(route) is Route.SHUFFLE:
         return _score_at_the_blocks(docs, model)
     if model.size > max_broadcast_bytes:
@@ -157,17 +162,21 @@ def with_ngram_score(
 
 
 def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Lots of neighbouring rows ask each block for the levels of their n-grams, and are scored from the answers.
+    """Lots of rows ask each block for the levels of their n-grams, and are scored from the answers.
 
-    A lot asks for an n-gram once, however common it is, and a block with many questions answers them in lanes.
+    A lot asks for an n-gram once, however common it is, and blocks with many questions answer them in lanes. Asking
+    and scoring read the same shuffle of the rows.
     """
     blocks, smoothing = model.blocks, model.smoothing
 
-    def ask(texts: pa.Array) -> pa.Array:
-        hashes = np.unique(_ngrams(texts, smoothing.order))
-        questions = _by_block(hashes, blocks, keys=hashes.astype("<u4")).to_struct_array()
-        on_first_row = pa.ListArray.from_arrays([0, *[len(questions)] * len(texts)], questions)
-        return struct_of(lot=pa.repeat(uuid.uuid4().bytes, len(texts)), questions=on_first_row)
+    def asked_by(texts: pa.Array) -> np.ndarray:
+        # Asking for the counts makes NumPy sort, which is several times faster than its hash table.
+        return np.unique(_ngrams(texts, smoothing.order), return_counts=True)[0]
+
+    def ask(lot: pa.Table) -> pa.Table:
+        hashes = asked_by(lot["text"].combine_chunks())
+        questions = pa.table(_by_block(hashes, blocks, keys=hashes.astype("<u4")))
+        return questions.append_column("lot", pa.repeat(lot["lot"][0], len(questions)))
 
     def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
         bits, (asked, offsets) = _unpacked(block["bits"], "u1"), raw_bytes(questions["keys"].combine_chunks())
@@ -179,21 +188,34 @@ def _score_at_the_blocks(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
         # Answers come in the order of the sorted hashes, which are cheaper to compute again than to send back.
         texts, levels = lot["text"].combine_chunks(), _unpacked(answers.sort_by("block")["levels"], "u1")
-        asked = np.unique(_ngrams(texts, smoothing.order))
+        asked = asked_by(texts)
         scores = smoothing.log_probabilities(texts, lambda hashes: levels.take(asked.searchsorted(hashes), mode="clip"))
         return pa.table({"row": lot["row"], "score": scores})
 
-    asked = per_text(text_or_empty(), "lot binary, questions array<struct<block:long,keys:binary>>", ask, LOT_BYTES)
-    # The lots' names are random, so they are written down before anything depends on them.
-    lots = materialize(docs.select(F.struct(*other_columns(docs, "score")).alias("row"), F.inline(F.array(asked))))
-    questions, lane_rows = lots.select("lot", F.inline("questions")), min(LOTS_PER_LANE * blocks, MAX_LANE_ROWS)
-    sides = split_into_lanes(questions, model.filters, "block", "lot", lane_rows)
-    asking, answering = (side.groupBy("block", "lane") for side in sides)
-    answers = asking.cogroup(answering).applyInArrow(answer, "lot binary, block long, levels binary").groupBy("lot")
-    rows = lots.select("row", "lot").repartition(task_count(docs.sparkSession), "lot")
-    gathered = rows.withColumn("text", text_or_empty("row.text")).groupBy("lot").cogroup(answers)
-    schema = StructType([lots.schema["row"]]).add("score", "double")
-    return gathered.applyInArrow(score, schema).select("row.*", "score")
+    dealt, lots = _in_lots(docs)
+    lanes = math.ceil(lots / min(LOTS_PER_LANE * blocks, MAX_LANE_ROWS))
+    tasks = max(task_count(docs.sparkSession), math.ceil(lots / LOTS_PER_TASK))
+
+    def grouped(side: DataFrame, *keys: str) -> GroupedData:
+        return side.repartition(tasks, *keys).groupBy(*keys)
+
+    rows = dealt.repartition(tasks, "lot").withColumn("text", text_or_empty("row.text")).groupBy("lot")
+    questions = rows.applyInArrow(ask, "block long, keys binary, lot long").withColumn("lane", F.col("lot") % lanes)
+    filters = model.filters.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
+    meeting = grouped(questions, "block", "lane").cogroup(grouped(filters, "block", "lane"))
+    answers = meeting.applyInArrow(answer, "lot long, block long, levels binary")
+    schema = StructType([dealt.schema["row"]]).add("score", "double")
+    return rows.cogroup(grouped(answers, "lot")).applyInArrow(score, schema).select("row.*", "score")
+
+
+def _in_lots(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``row`` with its ``lot``, and how many lots there are."""
+    row, size = F.struct(*other_columns(docs, "score")), F.octet_length(text_or_empty()) + 1
+    written = materialize(docs.select(row.alias("row"), size.alias("size")))
+    lots = written.agg(F.ceil(F.greatest(F.sum("size") / LOT_BYTES, F.count("*") / LOT_ROWS))).first()[0] or 1
+    # A row's file and place in it are the same in a repeated task, and tell even copies of one row apart.
+    lot = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(lots))
+    return written.select("row", lot.alias("lot")), lots
 
 
 def _shares(texts: DataFrame, share_bytes: int) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.batches import LOWER_CASE, Words, offsets_of, per_slice, per_text, struct_of
 from closebell.llm.frames import other_columns, text_or_empty
-from closebell.session import materialize
+from closebell.session import materialize_and_release
 
 BASELINE = ("n_tokens", "n_known", "train_tokens", "base_score")
 COMMON_WORD_BYTES = 32
@@ -42,7 +42,7 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, max_common_words: int
     Short words with at least one in ``max_common_words`` of all tokens are broadcast; there cannot be more of them.
     That takes the hot keys out of the join by which all other words find their counts.
     """
-    counts = materialize(count_words(training))
+    counts = materialize_and_release(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     is_common = (F.col("count") >= total / max_common_words) & (F.octet_length("word") <= COMMON_WORD_BYTES)
     common = docs.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow().combine_chunks())
@@ -64,7 +64,7 @@ def unigram_baseline(docs: DataFrame, training: DataFrame, max_common_words: int
     rows = docs.select(carried.alias("carried"), tallied.alias("tally"))
     # Once written, a row's file and place in it identify it even among repeated rows.
     row_id = F.struct(F.xxhash64("_metadata.file_name").alias("file"), "_metadata.row_index")
-    rows = materialize(rows).select("carried", "tally.*", F.inline(F.array(row_id)))
+    rows = materialize_and_release(rows).select("carried", "tally.*", F.inline(F.array(row_id)))
     rare = rows.select("file", "row_index", F.explode("rare").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("file", "row_index").agg(
         F.count_if(F.col("count").isNull()).alias("unknown"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Split a skewed join partition even where the next step then needs a shuffle of its own.
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ACTIONS_AT_ONCE = 16
 
 RECOMMENDED_SETTINGS = {
@@ -69,6 +70,21 @@ def materialize(rows: DataFrame, output_dir: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark frees the disk of that write's shuffles, unless the session has a choice.
+
+    They would otherwise stay until the driver happens to collect its garbage, and add to those of the next steps.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(RELEASE_SHUFFLES, None) is not None:
+        return materialize(rows)
+    settings.set(RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(RELEASE_SHUFFLES)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost far exceeds its input size, which adaptive execution would under-split."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

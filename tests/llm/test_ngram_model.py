@@ -96,8 +96,25 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     docs = awkward_documents(spark, "score", "digest").unionByName(documents(spark, TRAINING[:9]), True)
     broadcast, shuffled = (rows_of(with_ngram_score(docs, model, route), "doc_id", "text") for route in Route)
     assert broadcast == shuffled and len(broadcast) == 21
+    assert rows_of(with_ngram_score(docs, model, max_broadcast_bytes=model.size - 1), "doc_id", "text") == broadcast
     with pytest.raises(ValueError, match="route='shuffle'"):
-        with_ngram_score(docs, model, max_broadcast_bytes=model.size - 1)
+        with_ngram_score(docs, model, Route.BROADCAST, max_broadcast_bytes=model.size - 1)
+
+
+def test_a_corpus_whose_filter_outgrows_a_broadcast_is_scored_all_the_same(spark, tmp_path, monkeypatch):
+    documents(spark, TRAINING).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = rows_of(queries.language_model_scores(spark, str(tmp_path)))
+    monkeypatch.setattr(queries, "fit_ngram_model", lambda docs: replace(fit_ngram_model(docs), size=1 << 30))
+    assert rows_of(queries.language_model_scores(spark, str(tmp_path))) == expected
+
+
+def test_texts_questions_filters_and_answers_are_shuffled_once_each(spark):
+    model = fit_ngram_model(documents(spark, TRAINING), block_bytes=1_000)
+    docs = documents(spark, ["few", None])
+    scored = with_ngram_score(docs, model, Route.SHUFFLE)
+    assert sorted(scored.collect()) == sorted(with_ngram_score(docs, model).collect())
+    plan = scored._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("- Exchange ") == 4
 
 
 def test_a_block_that_every_lot_asks_answers_in_lanes(spark, monkeypatch):
