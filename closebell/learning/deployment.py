@@ -50,11 +50,10 @@ def serving_changes(models: DataFrame, requests: DataFrame) -> DataFrame:
 
 def apply_requests(store: ModelStore, requests: DataFrame, out: str) -> DataFrame:
     """Carry requests out in a single commit to the store, and return their report, which is kept as ``deployment``."""
-    models = store.read()
-    report = Table(store.spark, f"{out}/deployment").overwrite(serving_changes(models, requests)).read()
+    report = Table(store.spark, f"{out}/deployment").overwrite(serving_changes(store.read(), requests)).read()
     changed = report.where("serving != was_serving")
     if not changed.isEmpty():
-        store.save(models.join(changed, "model_name", "left_semi").withColumn("serving", ~F.col("serving")))
+        store.update(changed, "serving")
     return report
 
 

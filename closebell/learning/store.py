@@ -33,7 +33,7 @@ class ModelStore(Table):
     """A table of models by name. Soundness is checked once, on saving, and kept in ``well_formed``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["model_name"], write_options=WRITE_OPTIONS)
+        super().__init__(spark, path, ["model_name"], write_options=WRITE_OPTIONS, heavy_rows=True)
 
     def save(self, *parts: DataFrame) -> "ModelStore":
         """Store models, each part in a commit of its own; a name that is stored already is replaced."""

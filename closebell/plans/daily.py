@@ -25,7 +25,7 @@ from closebell.plans.running_reports import refresh_reports
 from closebell.plans.trading import PREDICTION_TYPES, Market, check_trade_settings, trade
 from closebell.plans.training import train_action_classifier, train_linear_pooled
 from closebell.plans.versioning import record_written_files
-from closebell.session import output_folder, run_together
+from closebell.session import broadcast_if_few, output_folder, run_together
 from closebell.sources.landed import no_rows, read_vendor_feeds
 from closebell.sources.prediction_log import PredictionLog, open_log
 from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, LOG_KEY
@@ -188,7 +188,8 @@ def _score_and_log(published: Published, models: DataFrame, log: PredictionLog,
         earlier = scores.read().where(F.col("appended") & (F.col("run_at") == run_at))
         seen.append(earlier.selectExpr(*DAY_KEY, "false as logged", "true as own"))
     marks = union_all(seen).groupBy(*DAY_KEY).agg(F.max("logged").alias("logged"), F.max("own").alias("own"))
-    scored = score_bars(deployed(models), newest).join(marks, list(DAY_KEY), "left").fillna(False, ["logged", "own"])
+    scored = score_bars(deployed(models), broadcast_if_few(newest))
+    scored = scored.join(marks, list(DAY_KEY), "left").fillna(False, ["logged", "own"])
     scores.overwrite(scored.withColumns({"appended": F.expr("own or not logged"), "run_at": F.lit(run_at)}).drop("own"))
     log.append(as_log_entries(scores.read().where("not logged")))
     return scores

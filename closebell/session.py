@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ACTIONS_AT_ONCE = 16
+MAX_BROADCAST_ROWS = 500_000
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -90,6 +91,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Have narrow rows broadcast in a join with far heavier ones, unless they are many or broadcasts are switched off.
+
+    Spark goes by the size of their files, and learns how small they are only after it has shuffled the heavy side too.
+    """
+    is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows.hint("broadcast") if is_allowed and rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of a block. Lineage stays whole, so lost partitions are recomputed."""

@@ -14,6 +14,8 @@ from closebell.sources.folders import child_paths, make_folder, path_exists
 # A full commit replaces all before it, an append adds rows, and an upsert, whose kind goes on to name its key
 # columns, replaces the rows of its keys. A kind that ends in SINCE and a number stands for the commits from there on.
 FULL, APPEND, UPSERT, SINCE = "full", "append", "upsert-by-", "--since-"
+# An update, whose kind goes on to name a column and then the key columns, sets that column in the rows of its keys.
+UPDATE = "update-"
 
 _NUMBERING = threading.Lock()
 

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from closebell.session import run_together
+from closebell.session import broadcast_if_few, run_together
 from closebell.sources.commits import (
     APPEND,
     FULL,
     SINCE,
+    UPDATE,
     UPSERT,
     commit_kind,
+    commit_number,
     first_covered,
     live_commits,
     write_commit,
@@ -36,6 +38,7 @@ class Table:
     An upsert writes only the rows of the ``keys`` it replaces, and readers leave out their older rows. Replacing by
     partition instead would take a folder per stock or log, which means millions of tiny files. Only writers need
     to name the keys. With ``bucket_by``, rows are stored by a hash of those columns, so that a few can be read alone.
+    With ``heavy_rows``, the keys of later changes are sent to the rows, so that reading shuffles none of them.
     """
 
     def __init__(
@@ -46,12 +49,14 @@ class Table:
         partition_by: Sequence[str] = (),
         write_options: Mapping[str, object] | None = None,
         bucket_by: Sequence[str] = (),
+        heavy_rows: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.written: list[str] = []
         self._bucket_by = list(bucket_by)
+        self._heavy_rows = heavy_rows
         self._partition_by = [*partition_by, "hash_bucket"] if bucket_by else list(partition_by)
         self._write_options = {"maxRecordsPerFile": ROWS_PER_FILE, **(write_options or {})}
         self._schema = None
@@ -130,6 +135,14 @@ class Table:
         run_together(self.spark, *(partial(self._commit, rows, kind) for rows in parts))
         return self
 
+    def update(self, changes: DataFrame, column: str) -> "Table":
+        """Set one column in the stored rows of the keys in ``changes``, without writing their other columns again."""
+        if not self.keys:
+            raise ValueError(f"An update of {self.path} needs the table's keys")
+        self._merge_small_commits()
+        rows = self.read().limit(0).unionByName(changes.select(*self.keys, column), allowMissingColumns=True)
+        return self._commit(rows, UPDATE + "-".join([column, *self.keys]))
+
     def _merge_small_commits(self) -> None:
         """Rewrite the newest commits as one, from the first that is no larger than all after it together.
 
@@ -142,16 +155,28 @@ class Table:
         if not starts:
             return
         merged = commits[starts[0] :]
-        rows = self._unreplaced(merged).drop("commit")
+        rows, keyed = self._changed_by(merged, commits).drop("commit"), _upserts(merged) + _updates(merged)
         if merged == commits:
             self._commit(_visible(rows), FULL)
-        elif not _upserts(merged):
+        elif not keyed:
             self._commit(_visible(rows), f"{APPEND}{SINCE}{first_covered(merged[0])}")
-        elif _upserts(merged) == merged:
-            self._commit(rows, f"{commit_kind(merged[-1])}{SINCE}{first_covered(merged[0])}")
+        elif len(keyed) == len(merged):
+            self._commit(rows, f"{UPSERT}{'-'.join(_keys(merged[-1]))}{SINCE}{first_covered(merged[0])}")
         else:
             self.overwrite(self.read())
 
+    def _changed_by(self, newest: list[str], commits: list[str]) -> DataFrame:
+        """The current rows and tombstones that the newest of these commits have written or updated."""
+        if not _updates(newest):
+            return self._unreplaced(newest)
+        rows, keys = self._unreplaced(commits), _keys(_updates(newest)[-1])
+        updated = self._scan(_updates(newest)).select(*keys, F.lit(True).alias("is_updated")).distinct()
+        is_changed = F.col("is_updated") | (F.col("commit") >= commit_number(newest[0]))
+        return rows.join(self._light(updated), keys, "left").where(is_changed).select(rows.columns)
+
+    def _light(self, changes: DataFrame) -> DataFrame:
+        return broadcast_if_few(changes) if self._heavy_rows else changes
+
     def _hash_bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self._bucket_by), HASH_BUCKETS).cast("int")
 
@@ -173,15 +198,25 @@ class Table:
         return rows.withColumn("commit", F.expr("int(substring_index(commit, '-', 1))"))
 
     def _unreplaced(self, commits: list[str], wanted: Column | str = "true") -> DataFrame:
-        """The wanted rows and tombstones of these commits whose keys no later one among them replaces."""
-        rows = self._scan(commits).where(wanted)
+        """The wanted rows and tombstones of these commits whose keys no later one among them replaces, updated."""
+        updates = _updates(commits)
+        rows = self._scan([commit for commit in commits if commit not in updates]).where(wanted)
         if upserts := _upserts(commits[1:]):
-            keys = commit_kind(upserts[-1]).removeprefix(UPSERT).split("-")
+            keys = _keys(upserts[-1])
             replaced = self._scan(upserts).where(wanted).groupBy(*keys).agg(F.max("commit").alias("commit"))
             is_replaced = [F.expr(f"old.{key} = new.{key}") for key in keys] + [F.expr("old.commit < new.commit")]
-            rows = rows.alias("old").join(replaced.alias("new"), is_replaced, "left_anti")
+            rows = rows.alias("old").join(self._light(replaced).alias("new"), is_replaced, "left_anti")
+        for kind in dict.fromkeys(map(commit_kind, updates)):
+            rows = self._updated(rows, [commit for commit in updates if commit_kind(commit) == kind])
         return rows
 
+    def _updated(self, rows: DataFrame, updates: list[str]) -> DataFrame:
+        """Give each row the last value that these updates of one column have set since the row was written."""
+        column, *keys = commit_kind(updates[0]).removeprefix(UPDATE).split("-")
+        last = self._scan(updates).groupBy(*keys).agg(F.max(F.struct("commit", column)).alias("last_update"))
+        value = F.expr(f"if(last_update.commit > commit, last_update.{column}, {column})")
+        return rows.join(self._light(last), keys, "left").withColumn(column, value).select(rows.columns)
+
 
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("tombstone is null").drop(*_BOOKKEEPING)
@@ -189,3 +224,12 @@ def _visible(rows: DataFrame) -> DataFrame:
 
 def _upserts(commits: list[str]) -> list[str]:
     return [commit for commit in commits if commit_kind(commit).startswith(UPSERT)]
+
+
+def _updates(commits: list[str]) -> list[str]:
+    return [commit for commit in commits if commit_kind(commit).startswith(UPDATE)]
+
+
+def _keys(commit: str) -> list[str]:
+    """The key columns of an upsert or an update."""
+    return commit_kind(commit).split("-")[2:]

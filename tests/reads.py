@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads, from an event log that covers one block of a test."""
+"""Counting what Spark reads and shuffles, from an event log that covers one block of a test."""
 
 import json
 from collections.abc import Callable
@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """The rows that all scans of an action have produced, whatever else runs. The log goes to a new ``folder``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, action))
+
+
+def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The bytes that all shuffles of an action have written. The log goes to a new ``folder``."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
+
+
+def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir(parents=True)
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -33,4 +42,4 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
     jobs = (job for job in events("JobStart") if job["Properties"].get("counted.for") == str(folder))
     stages = {stage for job in jobs for stage in job["Stage IDs"]}
     tasks = (task for task in events("TaskEnd") if task["Stage ID"] in stages and "Task Metrics" in task)
-    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+    return [task["Task Metrics"] for task in tasks]

@@ -9,9 +9,11 @@ import pytest
 
 from closebell.plans import daily, monitoring, serving, trading, training
 from closebell.sources.commits import live_commits
+from closebell.sources.folders import folder_bytes
 from closebell.sources.prediction_log import open_log
 from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
+from tests.reads import bytes_shuffled
 from tests.rows import (
     arrow_table,
     broker_bar,
@@ -148,6 +150,16 @@ def test_a_cold_start_trains_the_network_and_only_for_accepted_stocks(spark, tmp
     assert model == ("A", True, 4)
 
 
+def test_a_cold_start_writes_its_weights_once_and_never_shuffles_them(spark, tmp_path, out):
+    session, half_a_network = spark.newSession(), 200_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    data_dir = land(tmp_path / "data", vendor_bars=fetch("A", [100.0 + number for number in range(50)], first=-50))
+    shuffled = bytes_shuffled(session, tmp_path / "events", lambda: daily.cold_start_job(session, data_dir, out))
+    sizes = [folder_bytes(spark, commit) for commit in live_commits(spark, f"{out}/models")]
+    assert shuffled < half_a_network and sum(size > half_a_network for size in sizes) == 1
+    assert values(stored(spark, out, "scores"), "symbol") == ["A"]
+
+
 def test_pooled_actions_become_orders_beside_a_stocks_own_model(spark, tmp_path, out):
     data_dir = land(
         tmp_path / "data",

@@ -80,6 +80,21 @@ def test_an_upsert_replaces_whole_keys_and_leaves_earlier_reads_alone(spark, out
     assert values(before, "value") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("commits_per_merge", [2, 3, 12])
+def test_an_update_sets_one_column_until_its_row_is_replaced(spark, out, monkeypatch, commits_per_merge):
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", commits_per_merge)
+    table = Table(spark, out, ["key"], heavy_rows=True)
+    table.overwrite(spark.range(5_000).selectExpr("string(id) as key", "0 as value", "md5(string(id)) as note"))
+    table.update(pairs(spark, ("1", 1), ("2", 1), ("3", 1), ("absent", 1)), "value")
+    table.update(pairs(spark, ("2", None), ("4", 2)), "value")
+    table.upsert(pairs(spark, ("3", 3), ("new", 3)).withColumn("note", F.lit("x")), replaced=pairs(spark, ("4", 0)))
+    table.update(pairs(spark, ("new", 4), ("4", 4)), "value").update(pairs(spark, ("5", 5)), "value")
+    rows = Table(spark, out).read()
+    expected = [("1", 1, 32), ("2", None, 32), ("3", 3, 1), ("5", 5, 32), ("new", 4, 1)]
+    assert sorted(rows.where("not value <=> 0").select("key", "value", F.length("note")).collect()) == expected
+    assert rows.count() == 5_000 and live_commits(spark, out)[0].endswith("000000001-full")
+
+
 def test_many_upserts_are_folded_into_one_commit(spark, out, monkeypatch):
     monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 3)
     table = Table(spark, out, ["key"])
