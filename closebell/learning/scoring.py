@@ -38,8 +38,8 @@ def model_fault(features: Sequence[str] = BAR_FEATURES) -> Column:
     """
     sound_layer = f"""
         size(layer.weights) > 0 and size(layer.biases) = size(layer.weights) and {all_finite("layer.biases")}
-        and forall(layer.weights, row ->
-                   size(row) = if(depth = 0, size(inputs), size(layers[depth - 1].weights)) and {all_finite("row")})
+        and size(get(layer.weights, 0)) = if(depth = 0, size(inputs), size(layers[depth - 1].weights))
+        and forall(layer.weights, row -> size(row) = size(layer.weights[0]) and {all_finite("row")})
     """
     return F.expr(
         f"""

@@ -26,14 +26,18 @@ RUN_COLUMNS = {
 }
 
 # A decoded network is close to a megabyte, and readers decode a whole row group of them at a time.
-WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20}
+WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 8}
+# Weights hardly ever repeat, so only a codec with an entropy stage makes them smaller.
+WRITE_OPTIONS |= {"compression": "zstd", "parquet.enable.dictionary": False}
 
 
 class ModelStore(Table):
     """A table of models by name. Soundness is checked once, on saving, and kept in ``well_formed``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["model_name"], write_options=WRITE_OPTIONS, heavy_rows=True)
+        super().__init__(spark, path, ["model_name"], write_options=WRITE_OPTIONS, heavy_rows=True, singles=["layers"])
+        # A store may begin with files that have only doubles, whose columns would hide the later weights.
+        self.declare(_in_stored_form(spark.sql("select true as well_formed")))
 
     def save(self, *parts: DataFrame) -> "ModelStore":
         """Store models, each part in a commit of its own; a name that is stored already is replaced."""

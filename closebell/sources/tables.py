@@ -21,6 +21,7 @@ from closebell.sources.commits import (
     write_commit,
 )
 from closebell.sources.folders import folder_bytes
+from closebell.sources.singles import rejoin_singles, split_singles
 
 COMMITS_PER_MERGE = 12
 HASH_BUCKETS = 16
@@ -39,6 +40,7 @@ class Table:
     partition instead would take a folder per stock or log, which means millions of tiny files. Only writers need
     to name the keys. With ``bucket_by``, rows are stored by a hash of those columns, so that a few can be read alone.
     With ``heavy_rows``, the keys of later changes are sent to the rows, so that reading shuffles none of them.
+    The lists in the ``singles`` columns are stored in single precision where that is exact, and read as doubles.
     """
 
     def __init__(
@@ -50,6 +52,7 @@ class Table:
         write_options: Mapping[str, object] | None = None,
         bucket_by: Sequence[str] = (),
         heavy_rows: bool = False,
+        singles: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -57,13 +60,14 @@ class Table:
         self.written: list[str] = []
         self._bucket_by = list(bucket_by)
         self._heavy_rows = heavy_rows
+        self._singles = list(singles)
         self._partition_by = [*partition_by, "hash_bucket"] if bucket_by else list(partition_by)
         self._write_options = {"maxRecordsPerFile": ROWS_PER_FILE, **(write_options or {})}
         self._schema = None
 
     def declare(self, example: DataFrame) -> "Table":
         """Take the table's columns from a frame instead of from its files. A table in folders has none while empty."""
-        fields = [field for field in example.schema if field.name not in _BOOKKEEPING]
+        fields = [field for field in split_singles(example, self._singles).schema if field.name not in _BOOKKEEPING]
         self._schema = StructType([*fields, *(StructField(*column) for column in _BOOKKEEPING.items())])
         return self
 
@@ -181,6 +185,7 @@ class Table:
         return F.pmod(F.xxhash64(*self._bucket_by), HASH_BUCKETS).cast("int")
 
     def _commit(self, rows: DataFrame, kind: str) -> "Table":
+        rows = split_singles(rows, self._singles)
         if self._bucket_by:
             rows = rows.withColumn("hash_bucket", self._hash_bucket()).hint("rebalance", "hash_bucket")
         writer = rows.write.format("parquet").partitionBy(self._partition_by).options(**self._write_options)
@@ -219,7 +224,7 @@ class Table:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("tombstone is null").drop(*_BOOKKEEPING)
+    return rejoin_singles(rows.where("tombstone is null").drop(*_BOOKKEEPING))
 
 
 def _upserts(commits: list[str]) -> list[str]:

@@ -9,8 +9,9 @@ import pytest
 from closebell.learning.examples import stored_series
 from closebell.learning.scoring import score_histories
 from closebell.learning.spec import load_spec
-from closebell.learning.store import ModelStore
+from closebell.learning.store import ModelStore, catalog
 from closebell.plans import serving, tracking, training
+from closebell.sources.folders import folder_bytes
 from closebell.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.rows import close_plus, day, fetch, frame, instant, land, stored, values
@@ -177,3 +178,19 @@ def test_an_unlisted_symbol_that_equals_a_company_keeps_its_own_model(spark, tmp
     names = values(stored(spark, out, "models"), "model_name")
     assert len(set(names)) == 4 and all(name.startswith("trained_model_ACME_linear_red_") for name in names)
     assert [f"trained_model_{name}" for name in values(stored(spark, out, "runs"), "run_name")] == names
+
+
+def test_a_stored_network_takes_less_than_four_bytes_per_parameter(spark, tmp_path, out):
+    training.training_job(spark, land(tmp_path / "data", vendor_bars=fetch("A", WAVE, first=-60)), out, buckets=1)
+    (parameters,) = values(catalog(ModelStore(spark, f"{out}/models").read()), "n_parameters")
+    assert folder_bytes(spark, f"{out}/models") < 4 * parameters
+
+
+def test_a_store_gives_every_weight_back_exactly_also_beside_files_of_doubles(spark, out):
+    lists = [[0.5, -0.0], [0.1, 0.5], [1e300], [5e-324], [math.inf, math.nan], [None, 1.0], [None, 0.1], [], None]
+    shapes = [[(lists, [0.25]), (None, [0.1]), None, ([], None)], [], None]
+    models = frame(spark, "saved_models", [close_plus(str(n), "A", layers=own) for n, own in enumerate(shapes * 2)])
+    Table(spark, out).overwrite(models.where("model_name < '3'"))
+    ModelStore(spark, out).save(models.where("model_name >= '3'"))
+    loaded = ModelStore(spark, out).read().select(models.columns)
+    assert repr(loaded.orderBy("model_name").collect()) == repr(models.orderBy("model_name").collect())
