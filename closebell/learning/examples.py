@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebell.functions.names import UNKNOWN_COMPANY, data_file
 from closebell.functions.numbers import sample_spread
 from closebell.learning.spec import DATE_PARTS, ModelSpec
-from closebell.operators.features import filled_features
+from closebell.operators.features import filled_features, with_day_labels
 from closebell.operators.feeds import vendor_days
 from closebell.operators.series import fill_gaps, in_date_order, latest_rows
 from closebell.sources.schemas import BAR_FEATURES
@@ -49,10 +49,15 @@ def with_random_phase(
     bars: DataFrame, cutoff: date = CUTOFF, percentages: Sequence[int] = (70, 10, 20), seed: int = SEED
 ) -> DataFrame:
     """Split the labelled bars up to the cutoff by a hash of seed, stock and day, which a retried task repeats."""
+    return bars.withColumn("phase", random_phase(F.col("bar_date"), F.col("label"), cutoff, percentages, seed))
+
+
+def random_phase(bar_date: Column, label: Column, cutoff: date, percentages: Sequence[int], seed: int) -> Column:
+    """The phase that ``with_random_phase`` gives one day of the row's stock."""
     training, validation, _ = percentages
-    draw = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "symbol", "bar_date"), 100)
+    draw = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "symbol", bar_date), 100)
     phase = F.when(draw < training, "training").when(draw < training + validation, "validation").otherwise("test")
-    return bars.withColumn("phase", F.when(F.isnotnull("label") & (F.col("bar_date") <= cutoff), phase))
+    return F.when(label.isNotNull() & (bar_date <= cutoff), phase)
 
 
 def with_leakage_flag(examples: DataFrame) -> DataFrame:
@@ -68,7 +73,8 @@ def phased_features(
     features = filled_features(vendor_days(vendor_bars).withColumn("label", F.col("close_px")), vendor_indicators)
     if spec.target == "next_close":
         features = features.withColumn("label", F.lead("label").over(in_date_order()))
-    return with_phase(features, spec, cutoff, seed)
+    # The day's labels follow from its prices, so deriving them last keeps them out of the shuffle.
+    return with_day_labels(with_phase(features, spec, cutoff, seed))
 
 
 def with_phase(bars: DataFrame, spec: ModelSpec, cutoff: date, seed: int, key: str = "symbol") -> DataFrame:
@@ -113,9 +119,19 @@ def stored_series(features: DataFrame, spec: ModelSpec, cutoff: date = CUTOFF, s
     return with_phase(bars, spec, cutoff, seed, "series")
 
 
-def feature_value(feature: str) -> str:
-    """SQL for one model input of a feature row."""
-    return f"double({DATE_PARTS.get(feature, feature)})"
+def gather_series(
+    bars: DataFrame, features: Sequence[str] = BAR_FEATURES, keys: Sequence[str] = SERIES_COLUMNS
+) -> DataFrame:
+    """One row per series with its ``days``, which the calendar bounds. Bars that lie together by a key do not move."""
+    day = F.struct("bar_date", *(name for name in features if name not in DATE_PARTS), "label", "phase")
+    return bars.groupBy(*keys).agg(F.collect_list(day).alias("days"))
+
+
+def feature_value(feature: str, struct: str | None = None) -> str:
+    """SQL for one model input of a feature row, or of a struct with such a row's fields."""
+    column = "bar_date" if feature in DATE_PARTS else feature
+    value = DATE_PARTS.get(feature, feature)
+    return f"double({value.replace(column, f'{struct}.{column}') if struct else value})"
 
 
 def input_scaling(features: Sequence[str]) -> Column:

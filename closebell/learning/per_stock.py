@@ -1,7 +1,7 @@
 """One model per stock. Spark spreads the stocks over the executors, and each fit sees one stock's daily rows."""
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from closebell.learning.examples import SERIES_COLUMNS, feature_value
 from closebell.learning.numerics import DenseModel, fit_ridge, matrix, train_epochs
 from closebell.learning.spec import ModelSpec
 from closebell.operators.runs import COMBINED
-from closebell.session import task_count
+from closebell.sources.packed_weights import PACKED_WEIGHTS, pack_weights
 from closebell.sources.schemas import HISTORY_TYPE, MODEL_INPUTS_TYPE, MODEL_LAYERS_TYPE, PREDICTIONS_TYPE, arrow_schema
 
 MIN_EXAMPLES = 30
@@ -67,39 +67,53 @@ def for_each_stock(
     return days.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def fit_series(bars: DataFrame, spec: ModelSpec, seed: int, keys: Sequence[str] = SERIES_COLUMNS) -> DataFrame:
-    """Fit every series with enough examples. ``bars`` has the series' ``keys``, features, ``label`` and ``phase``.
+def fit_series(
+    series: DataFrame, spec: ModelSpec, seed: int, keys: Sequence[str] = SERIES_COLUMNS, packed: bool = False
+) -> DataFrame:
+    """Fit every row of ``gather_series`` that has enough examples, in the task that holds it.
 
     One row per series holds the model, its ``history`` per epoch, the ``kept_epoch`` and its ``predictions`` for all
-    examples, or else the ``error`` that ended this fit and no other.
+    examples, or else the ``error`` that ended this fit and no other. With ``packed``, the weights of hidden layers
+    come as ``packed_weights``, as a model store keeps them.
     """
+    packed = packed and bool(spec.hidden_sizes)
+    schema = "".join(f"{key} string, " for key in keys)
+    schema += f"""inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE}, history {HISTORY_TYPE}, kept_epoch int,
+                  predictions {PREDICTIONS_TYPE}, error string"""
+    schema += f", {PACKED_WEIGHTS} binary" if packed else ""
+    result = arrow_schema(schema)
 
-    def fit(stock: pa.Table) -> list[dict]:
+    def fit(stock: pa.Table, symbol: str) -> dict:
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):
-                return [_fit_stock(stock, spec, seed)]
+                return _fit_stock(stock, symbol, spec, seed, packed)
         except (ArithmeticError, ValueError) as error:
-            return [{"error": f"{type(error).__name__}: {error}"}]
+            return {"error": f"{type(error).__name__}: {error}"}
 
-    if spec.hidden_sizes:
-        # Networks take times that have nothing to do with their few input bytes, so their tasks are not coalesced.
-        bars = bars.repartition(task_count(bars.sparkSession), *keys)
-    schema = f"""inputs {MODEL_INPUTS_TYPE}, layers {MODEL_LAYERS_TYPE}, history {HISTORY_TYPE}, kept_epoch int,
-                 predictions {PREDICTIONS_TYPE}, error string"""
-    return for_each_stock(usable_examples(bars, spec.features, keys), fit, schema, keys)
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, days in zip(batch.select(keys).to_pylist(), batch["days"]):
+                stock = pa.Table.from_struct_array(days.values).sort_by("bar_date")
+                yield pa.RecordBatch.from_pylist([key | fit(stock, key["symbol"])], result)
+
+    inputs = ", ".join(f"{feature_value(name, 'bar')} as {name}" for name in spec.features)
+    example = f"struct(bar.bar_date, bar.phase, bar.label, {inputs})"
+    usable = series.where(f"size(filter(days, bar -> bar.phase in {FITTED_PHASES})) >= {MIN_EXAMPLES}")
+    days = F.expr(f"transform(filter(days, bar -> bar.phase is not null), bar -> {example}) as days")
+    return usable.select(*keys, days).mapInArrow(fit_all, schema)
 
 
 def _example_count() -> Column:
     return F.count_if(F.col("phase").isin(*FITTED_PHASES))
 
 
-def _fit_stock(stock: pa.Table, spec: ModelSpec, seed: int) -> dict:
+def _fit_stock(stock: pa.Table, symbol: str, spec: ModelSpec, seed: int, packed: bool) -> dict:
     examples = Examples.from_arrow(stock, spec.features)
     known = examples.only(*FITTED_PHASES)
     if spec.hidden_sizes:
         # Seeding by stock makes a fit the same in whichever task, and on whichever attempt, it runs.
-        rng = np.random.default_rng([seed, zlib.crc32(stock["symbol"][0].as_buffer())])
-        model, kept_epoch, epoch_errors = _fit_network(known, spec, rng)
+        own_seed = (seed, zlib.crc32(symbol.encode()))
+        model, kept_epoch, epoch_errors = _fit_network(known, spec, np.random.default_rng(own_seed))
     else:
         training = known.only("training")
         (model,) = fit_ridge(spec.features, training.values, training.labels, spec.penalty)
@@ -108,7 +122,12 @@ def _fit_stock(stock: pa.Table, spec: ModelSpec, seed: int) -> dict:
     if not np.isfinite(predictions).all():
         raise FloatingPointError("the model's output is not finite")
     columns = (stock["bar_date"].cast(pa.int32()).to_numpy(), examples.phases, examples.labels, predictions)
-    return model.as_row() | {
+    row = model.as_row()
+    if packed:
+        row[PACKED_WEIGHTS] = pack_weights([weights for weights, _ in model.layers[:-1]], own_seed)
+        for layer in row["layers"][:-1]:
+            layer["weights"] = None
+    return row | {
         "history": _history(np.array(epoch_errors), known.phases, spec.target),
         "kept_epoch": kept_epoch,
         "predictions": list(zip(*(column.tolist() for column in columns))),

@@ -16,13 +16,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.learning.examples import SEED, input_scaling
+from closebell.learning.examples import SEED, gather_series, input_scaling
 from closebell.learning.per_stock import fit_series
 from closebell.learning.pooled import linear_model, scaled_vector
 from closebell.learning.scoring import score_histories
 from closebell.learning.spec import ModelSpec, parse_spec
 from closebell.operators.series import fill_gaps, union_all
-from closebell.session import materialize
+from closebell.session import materialize, task_count
 from closebell.sources.schemas import BAR_VALUES, INDICATORS
 from closebell.sources.tables import Table
 
@@ -117,7 +117,11 @@ class PerStockRegressor(_Stage, Estimator, HasSeed):
 
     def _fit(self, examples: DataFrame) -> "PerStockModel":
         spec = parse_spec(json.loads(self.getOrDefault(self.spec)), self.uid)
-        fits = fit_series(examples, spec, self.getSeed(), ["symbol"]).drop("predictions")
+        if spec.hidden_sizes:
+            # Networks take times that have nothing to do with their few input bytes, so their tasks are not coalesced.
+            examples = examples.repartition(task_count(examples.sparkSession), "symbol")
+        series = gather_series(examples, spec.features, ["symbol"])
+        fits = fit_series(series, spec, self.getSeed(), ["symbol"]).drop("predictions")
         return PerStockModel(materialize(fits, self.getOrDefault(self.outputDir)))
 
 

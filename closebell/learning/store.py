@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebell.learning.scoring import is_well_formed, parameter_count
 from closebell.operators.skew import with_places
 from closebell.sources.landed import read_landed
+from closebell.sources.packed_weights import PACKED_WEIGHTS
 from closebell.sources.schemas import HISTORY_TYPE, PREDICTIONS_TYPE, SCHEMAS, arrow_schema, ddl
 from closebell.sources.tables import Table
 
@@ -29,6 +30,8 @@ RUN_COLUMNS = {
 WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 8}
 # Weights hardly ever repeat, so only a codec with an entropy stage makes them smaller.
 WRITE_OPTIONS |= {"compression": "zstd", "parquet.enable.dictionary": False}
+# The statistics of packed weights would be two whole networks per page.
+WRITE_OPTIONS |= {f"parquet.column.statistics.enabled#{PACKED_WEIGHTS}": False}
 
 
 class ModelStore(Table):
@@ -113,4 +116,4 @@ def _in_stored_form(models: DataFrame) -> DataFrame:
         f"cast({name if name in given else 'null'} as {data_type}) as {name}"
         for name, data_type in (MODEL_COLUMNS | RUN_COLUMNS).items()
     )
-    return models.selectExpr(*columns)
+    return models.selectExpr(*columns, *(given & {PACKED_WEIGHTS}))

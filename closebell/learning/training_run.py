@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from closebell.functions import names
 from closebell.functions.dates import as_utc, utc_stamp
 from closebell.learning.deployment import DEPLOY, apply_requests
-from closebell.learning.examples import CUTOFF, SEED, SERIES_COLUMNS, with_random_phase
+from closebell.learning.examples import CUTOFF, SEED, SERIES_COLUMNS, gather_series, random_phase
 from closebell.learning.per_stock import fit_series, too_short
 from closebell.learning.spec import ModelSpec
 from closebell.learning.store import ModelStore
 from closebell.operators.accuracy import error_metrics
 from closebell.operators.runs import epoch_values
 from closebell.operators.series import union_all
-from closebell.session import run_together
-from closebell.sources.schemas import BAR_FEATURES, BAR_KEY, SCHEMAS
+from closebell.session import broadcast_if_few, run_together
+from closebell.sources.schemas import BAR_KEY, COMPACT_NUMBERS, SCHEMAS
 from closebell.sources.tables import Table
 
 PREDICTION_COLUMNS = (*BAR_KEY, "phase", "label", "prediction")
 DEFAULT_TEAM = "red"
 BUCKETS = 4
+# A fit takes far longer than its few bytes suggest. Spark gives a task a few dozen files at most, so files of few
+# series spread the fits over the executors, and keep the tasks short, without a shuffle.
+NETWORKS_PER_FILE, LINEAR_MODELS_PER_FILE = 16, 256
 
 _STATUS = "if(error is null, 'FINISHED', 'FAILED') as run_status"
 
@@ -74,7 +77,7 @@ def train_series(
     each bucket's models are committed when they are done, so a stop loses only the buckets under way. No model serves
     or stops serving, unless ``deploy`` puts the new ones in place of those before them.
     """
-    return _train(_stage(bars, out, buckets), run, out, buckets, deploy)
+    return _train(_stage(gather_series(bars), run.spec, out, buckets), run, out, buckets, deploy)
 
 
 def train_per_seed(
@@ -87,11 +90,13 @@ def train_per_seed(
     trials = [replace(run, seed=seed) for seed in dict.fromkeys(seeds)]
     if not trials:
         raise ValueError("An experiment needs at least one seed")
-    staged = _stage(bars, out, buckets)
+    staged = _stage(gather_series(bars), run.spec, out, buckets)
 
     def examples(seed: int) -> DataFrame:
-        is_drawn = run.spec.split == "random"
-        return with_random_phase(staged, run.cutoff, run.spec.percentages, seed) if is_drawn else staged
+        def drawn(bar: Column) -> Column:
+            return bar.withField("phase", random_phase(bar.bar_date, bar.label, run.cutoff, run.spec.percentages, seed))
+
+        return staged.withColumn("days", F.transform("days", drawn)) if run.spec.split == "random" else staged
 
     return union_all(_train(examples(trial.seed), trial, out, buckets) for trial in trials)
 
@@ -102,30 +107,31 @@ def phase_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
     return errors.groupBy(*keys, "phase").agg(*error_metrics())
 
 
-def _stage(bars: DataFrame, out: str, buckets: int) -> DataFrame:
-    """Write the examples in hash buckets of series, and read them back."""
+def _stage(series: DataFrame, spec: ModelSpec, out: str, buckets: int) -> DataFrame:
+    """Write gathered series in hash buckets, and read them back. Each is one row, so no fit needs a shuffle."""
     if buckets < 1:
         raise ValueError(f"A training run needs at least one bucket, not {buckets}")
-    bucket = F.pmod(F.hash("series"), buckets).alias("bucket")
-    staging = Table(bars.sparkSession, f"{out}/training_examples", partition_by=["bucket"])
-    return staging.overwrite(bars.select(*SERIES_COLUMNS, "bar_date", *BAR_FEATURES, "label", "phase", bucket)).read()
+    per_file = NETWORKS_PER_FILE if spec.hidden_sizes else LINEAR_MODELS_PER_FILE
+    options = COMPACT_NUMBERS | {"maxRecordsPerFile": per_file}
+    staging = Table(series.sparkSession, f"{out}/training_examples", partition_by=["bucket"], write_options=options)
+    return staging.overwrite(series.withColumn("bucket", F.pmod(F.hash("series"), buckets))).read()
 
 
 def _train(staged: DataFrame, run: TrainingRun, out: str, buckets: int, deploy: bool = False) -> DataFrame:
     """One run on staged examples, from wherever it has got to."""
-    spark = staged.sparkSession
+    spark, examples = staged.sparkSession, staged.select(*SERIES_COLUMNS, F.inline("days"))
     record, _ = run_together(
         spark,
-        lambda: _open_run(staged, run, out),
-        lambda: Table(spark, f"{out}/skipped_symbols").overwrite(too_short(staged)),
+        lambda: _open_run(examples, run, out),
+        lambda: Table(spark, f"{out}/skipped_symbols").overwrite(too_short(examples)),
     )
 
     store = ModelStore(spark, f"{out}/models")
     if store.exists():
         staged = _unfinished(staged, store.read(), record)
     parts = (staged.where(F.col("bucket") == number) for number in range(buckets))
-    fitted = (fit_series(part, run.spec, run.seed).withColumn("well_formed", F.isnull("error")) for part in parts)
-    store.save(*map(record.added_to, fitted))
+    fitted = (fit_series(part, run.spec, run.seed, packed=True) for part in parts)
+    store.save(*(record.added_to(part.withColumn("well_formed", F.isnull("error"))) for part in fitted))
 
     fits = store.read().where(F.col("run_id") == record.columns["run_id"])
     errors = phase_metrics(fits.select("run_id", "symbol", F.inline("predictions")), "run_id", "symbol")
@@ -143,7 +149,7 @@ def _train(staged: DataFrame, run: TrainingRun, out: str, buckets: int, deploy:
 
 def _open_run(examples: DataFrame, run: TrainingRun, out: str) -> _Record:
     """Find the run's stamps, or reserve as many as there are series of one name."""
-    row_hash = F.xxhash64(*examples.drop("bucket").columns)
+    row_hash = F.xxhash64(*examples.columns)
     series = examples.groupBy("company", "series").agg(F.count("*").alias("rows"), F.bit_xor(row_hash).alias("hash"))
     series = series.withColumn("delay", F.row_number().over(Window.partitionBy("company").orderBy("series")) - 1)
     *checksum, last_delay = series.agg(F.sum("rows"), F.bit_xor("hash"), F.max("delay")).first()
@@ -162,7 +168,8 @@ def _open_run(examples: DataFrame, run: TrainingRun, out: str) -> _Record:
         "seed": F.lit(run.seed),
         "serving": F.lit(False),
     }
-    return _Record(columns, series.where("delay > 0").select("series", "delay") if last_delay else None)
+    delays = series.where("delay > 0").select("series", "delay")
+    return _Record(columns, broadcast_if_few(delays) if last_delay else None)
 
 
 def _stamp(stamps: Table, run_key: str, run: TrainingRun, seconds: int) -> int:
@@ -183,14 +190,15 @@ def _stamp(stamps: Table, run_key: str, run: TrainingRun, seconds: int) -> int:
     return first
 
 
-def _unfinished(examples: DataFrame, models: DataFrame, record: _Record) -> DataFrame:
-    """The examples of the series that this run has no sound model for yet. Another run's model is never replaced."""
-    series = record.added_to(examples.select("series", "company").distinct())
+def _unfinished(staged: DataFrame, models: DataFrame, record: _Record) -> DataFrame:
+    """The staged series that this run has no sound model for yet. Another run's model is never replaced."""
+    series = record.added_to(staged.select("series", "company").distinct())
     planned = series.select("series", "model_name", F.col("run_id").alias("planned_run"))
     stored = planned.join(models.select("model_name", "run_id", "well_formed"), "model_name")
     if foreign := stored.where("not run_id <=> planned_run").first():
         raise ValueError(f"The store already holds a model named {foreign.model_name!r} that this run did not make")
-    return examples.join(stored.where("well_formed"), "series", "left_anti")
+    finished = stored.where("well_formed").select("series")
+    return staged if finished.isEmpty() else staged.join(broadcast_if_few(finished), "series", "left_anti")
 
 
 def _run_records(fits: DataFrame) -> DataFrame:

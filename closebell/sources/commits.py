@@ -16,6 +16,8 @@ from closebell.sources.folders import child_paths, make_folder, path_exists
 FULL, APPEND, UPSERT, SINCE = "full", "append", "upsert-by-", "--since-"
 # An update, whose kind goes on to name a column and then the key columns, sets that column in the rows of its keys.
 UPDATE = "update-"
+# The name of a commit that holds packed weights ends in this, so that readers know without opening a file.
+PACKED = "--packed"
 
 _NUMBERING = threading.Lock()
 
@@ -37,12 +39,12 @@ def commit_number(folder: str) -> int:
 
 def commit_kind(folder: str) -> str:
     """The kind that a commit's folder is named with."""
-    return folder.rpartition("=")[2].partition("-")[2].partition(SINCE)[0]
+    return folder.removesuffix(PACKED).rpartition("=")[2].partition("-")[2].partition(SINCE)[0]
 
 
 def first_covered(folder: str) -> int:
     """The number of the oldest commit that a commit stands for, which may be its own."""
-    return int(folder.rpartition("=")[2].partition(SINCE)[2] or commit_number(folder))
+    return int(folder.removesuffix(PACKED).rpartition("=")[2].partition(SINCE)[2] or commit_number(folder))
 
 
 def live_commits(spark: SparkSession, path: str) -> list[str]:

@@ -23,6 +23,8 @@ HISTORY_TYPE = "array<struct<phase: string, output_name: string, metric: string,
 
 # Write options for a sorted table of which a few values are read at a time. Parquet skips by the page.
 SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+# Write options for a table of prices and readings. They seldom repeat whole, but their last bytes do.
+COMPACT_NUMBERS = {"compression": "zstd", "parquet.enable.dictionary": False}
 
 SCHEMAS = {
     "symbol_directory": {"symbol": "string", "company": "string"},

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from closebell.session import broadcast_if_few, run_together
 from closebell.sources.commits import (
     APPEND,
     FULL,
+    PACKED,
     SINCE,
     UPDATE,
     UPSERT,
@@ -21,6 +22,7 @@ from closebell.sources.commits import (
     write_commit,
 )
 from closebell.sources.folders import folder_bytes
+from closebell.sources.packed_weights import PACKED_WEIGHTS, with_unpacked_weights
 from closebell.sources.singles import rejoin_singles, split_singles
 
 COMMITS_PER_MERGE = 12
@@ -41,6 +43,7 @@ class Table:
     to name the keys. With ``bucket_by``, rows are stored by a hash of those columns, so that a few can be read alone.
     With ``heavy_rows``, the keys of later changes are sent to the rows, so that reading shuffles none of them.
     The lists in the ``singles`` columns are stored in single precision where that is exact, and read as doubles.
+    Models that come with ``packed_weights`` stay packed in the files, and are read with whole ``layers``.
     """
 
     def __init__(
@@ -67,7 +70,8 @@ class Table:
 
     def declare(self, example: DataFrame) -> "Table":
         """Take the table's columns from a frame instead of from its files. A table in folders has none while empty."""
-        fields = [field for field in split_singles(example, self._singles).schema if field.name not in _BOOKKEEPING]
+        stored = split_singles(example, self._singles).schema
+        fields = [field for field in stored if field.name not in (*_BOOKKEEPING, PACKED_WEIGHTS)]
         self._schema = StructType([*fields, *(StructField(*column) for column in _BOOKKEEPING.items())])
         return self
 
@@ -161,13 +165,13 @@ class Table:
         merged = commits[starts[0] :]
         rows, keyed = self._changed_by(merged, commits).drop("commit"), _upserts(merged) + _updates(merged)
         if merged == commits:
-            self._commit(_visible(rows), FULL)
+            self._commit(_as_stored(rows), FULL)
         elif not keyed:
-            self._commit(_visible(rows), f"{APPEND}{SINCE}{first_covered(merged[0])}")
+            self._commit(_as_stored(rows), f"{APPEND}{SINCE}{first_covered(merged[0])}")
         elif len(keyed) == len(merged):
             self._commit(rows, f"{UPSERT}{'-'.join(_keys(merged[-1]))}{SINCE}{first_covered(merged[0])}")
         else:
-            self.overwrite(self.read())
+            self.overwrite(_as_stored(self._unreplaced(commits)))
 
     def _changed_by(self, newest: list[str], commits: list[str]) -> DataFrame:
         """The current rows and tombstones that the newest of these commits have written or updated."""
@@ -186,6 +190,8 @@ class Table:
 
     def _commit(self, rows: DataFrame, kind: str) -> "Table":
         rows = split_singles(rows, self._singles)
+        if PACKED_WEIGHTS in rows.columns:
+            kind += PACKED
         if self._bucket_by:
             rows = rows.withColumn("hash_bucket", self._hash_bucket()).hint("rebalance", "hash_bucket")
         writer = rows.write.format("parquet").partitionBy(self._partition_by).options(**self._write_options)
@@ -199,7 +205,8 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is None:
             self.declare(reader.parquet(*commits))
-        rows = reader.schema(self._schema).parquet(*commits)
+        packed = [StructField(PACKED_WEIGHTS, BinaryType())] if any(name.endswith(PACKED) for name in commits) else []
+        rows = reader.schema(StructType([*self._schema, *packed])).parquet(*commits)
         return rows.withColumn("commit", F.expr("int(substring_index(commit, '-', 1))"))
 
     def _unreplaced(self, commits: list[str], wanted: Column | str = "true") -> DataFrame:
@@ -223,8 +230,12 @@ class Table:
         return rows.join(self._light(last), keys, "left").withColumn(column, value).select(rows.columns)
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.where("tombstone is null").drop(*_BOOKKEEPING)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
-    return rejoin_singles(rows.where("tombstone is null").drop(*_BOOKKEEPING))
+    return with_unpacked_weights(rejoin_singles(_as_stored(rows)))
 
 
 def _upserts(commits: list[str]) -> list[str]:
