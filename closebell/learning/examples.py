@@ -15,6 +15,7 @@ from closebell.learning.spec import DATE_PARTS, ModelSpec
 from closebell.operators.features import filled_features, with_day_labels
 from closebell.operators.feeds import vendor_days
 from closebell.operators.series import fill_gaps, in_date_order, latest_rows
+from closebell.session import broadcast_if_few
 from closebell.sources.schemas import BAR_FEATURES
 
 # The last day that models learn from, and the seed of everything random.
@@ -104,16 +105,17 @@ def stored_series(features: DataFrame, spec: ModelSpec, cutoff: date = CUTOFF, s
     if "object_key" in features.columns:
         lines = features.where("bar_date is not null")
         lines = lines.select("object_key", "symbol", "bar_date", "line_no", *BAR_FEATURES, "next_close")
-        days = latest_rows(lines, ["object_key", "symbol", "bar_date"], ["line_no"]).withColumns(
+        # One shuffle by file serves both the choice of lines and the split into phases.
+        lines = lines.withColumn("series", F.concat(F.lit("file:"), "object_key")).repartition("series")
+        days = latest_rows(lines, ["series", "object_key", "symbol", "bar_date"], ["line_no"]).withColumns(
             {
-                "series": F.concat(F.lit("file:"), "object_key"),
                 "company": F.regexp_replace("object_key", r"\Adata/|\.csv\z", ""),
                 "data_file": F.col("object_key"),
             }
         )
     else:
         listed = features.where(F.col("company") != UNKNOWN_COMPANY).select("symbol", "company").distinct()
-        days = as_stock_series(features.drop("company"), listed, "published")
+        days = as_stock_series(features.drop("company"), broadcast_if_few(listed), "published")
     label = F.nullif(spec.target, F.lit(0.0)).alias("label")
     bars = fill_gaps(days.select(*SERIES_COLUMNS, "bar_date", *BAR_FEATURES, label), BAR_FEATURES)
     return with_phase(bars, spec, cutoff, seed, "series")

@@ -44,7 +44,8 @@ def filled_features(bars: DataFrame, vendor_indicators: DataFrame) -> DataFrame:
 def vendor_features(vendor_bars: DataFrame, vendor_indicators: DataFrame) -> DataFrame:
     """The production feature table."""
     features = with_next_close(filled_features(vendor_days(vendor_bars), vendor_indicators))
-    return features.select(*BAR_KEY, *FEATURE_COLUMNS)
+    # The day's labels follow from its prices, so deriving them last keeps them out of the shuffle.
+    return with_day_labels(features).select(*BAR_KEY, *FEATURE_COLUMNS)
 
 
 def newest_vendor_features(

@@ -13,12 +13,12 @@ from closebell.operators import feeds, gate
 from closebell.operators.directory import with_company
 from closebell.operators.features import FEATURE_COLUMNS, broker_features, vendor_features
 from closebell.operators.series import latest_rows
-from closebell.session import materialize, output_folder, run_together
+from closebell.session import joining_in_place, materialize, output_folder, run_together
 from closebell.sources.feature_files import write_feature_files
 from closebell.sources.feed_history import FeedHistory
 from closebell.sources.intake import Intake
 from closebell.sources.landed import is_named, read_landed, read_vendor_feeds
-from closebell.sources.schemas import BAR_KEY, PRICES, VENDOR_FEEDS
+from closebell.sources.schemas import BAR_KEY, COMPACT_NUMBERS, PRICES, VENDOR_FEEDS
 from closebell.sources.tables import Table
 from closebell.streaming.replay import arrival_slice
 
@@ -63,7 +63,7 @@ def publish_features(
 ) -> Published:
     """The ingest stage that several jobs share."""
     names = ("stock_verdicts", "features", "newest_features", "rejected_symbols", "quarantined_rows")
-    tables = Published(*(Table(spark, f"{out}/{name}", ["symbol"]) for name in names))
+    tables = Published(*(Table(spark, f"{out}/{name}", ["symbol"], write_options=COMPACT_NUMBERS) for name in names))
     intake = Intake(spark, data_dir, f"{out}/absorbed_feed_files", VENDOR_FEEDS)
     if not intake.only_grew:
         intake.start_over()
@@ -107,10 +107,12 @@ def _publish_changed(accepted: DataFrame, histories: Sequence[FeedHistory], tabl
             return
         bars, indicators = (history.of_stocks(changed) for history in histories)
     else:
-        bars, indicators = (history.read() for history in histories)
+        # A new history holds each day once, so even a much-followed stock is small, and one shuffle serves all steps.
+        bars, indicators = (history.read().repartition("symbol") for history in histories)
     rows = vendor_features(bars, indicators).join(changed, "symbol")
     rows = rows.select("symbol", "company", "bar_date", *FEATURE_COLUMNS)
-    tables.features.upsert(rows.sortWithinPartitions(*BAR_KEY))
+    with joining_in_place(rows.sparkSession):
+        tables.features.upsert(rows.sortWithinPartitions(*BAR_KEY))
     # Closes are filled, so only a stock's newest row lacks a next one.
     newest = tables.features.read_last_write().where("next_close is null")
     tables.newest.upsert(newest.join(changed.drop("company"), "symbol"))

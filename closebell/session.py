@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Split a skewed join partition even where the next step then needs a shuffle of its own.
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 ACTIONS_AT_ONCE = 16
 MAX_BROADCAST_ROWS = 500_000
 
@@ -100,6 +101,19 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if is_allowed and rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+@contextmanager
+def joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """Let a block's joins take both sides as they are dealt out by one of the keys, unless the session has a choice."""
+    is_open = spark.conf.get(JOIN_ON_ALL_KEYS, None) is None
+    if is_open:
+        spark.conf.set(JOIN_ON_ALL_KEYS, "false")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(JOIN_ON_ALL_KEYS)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of a block. Lineage stays whole, so lost partitions are recomputed."""

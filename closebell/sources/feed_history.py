@@ -14,12 +14,14 @@ from closebell.functions.dates import parse_day
 from closebell.session import task_count
 from closebell.sources.intake import Intake
 from closebell.sources.landed import landed_bytes, no_rows
-from closebell.sources.schemas import SCHEMAS, SMALL_PAGES
+from closebell.sources.schemas import COMPACT_NUMBERS, SCHEMAS, SMALL_PAGES
 from closebell.sources.tables import Table
 
 # A feed gets a bucket for about this many landed bytes. The count is a power of two, with an exponent in this range.
 BUCKET_BYTES = 32 << 20
 EXPONENTS = range(3, 17)
+# A bucket's new rows are dealt by day into lanes of about this size, so that a much-followed stock fills no one task.
+ROWS_PER_LANE = 500_000
 
 
 class FeedHistory:
@@ -29,7 +31,7 @@ class FeedHistory:
         self.spark, self.path, self.feed = spark, path, feed
         self.added = no_rows(spark, feed)
         self.undated_rows = 0
-        self._table = Table(spark, path, partition_by=["stock_bucket"], write_options=SMALL_PAGES)
+        self._table = Table(spark, path, partition_by=["stock_bucket"], write_options=SMALL_PAGES | COMPACT_NUMBERS)
         self._table.declare(self.added.withColumn("stock_bucket", F.lit(0)))
 
     def absorb(self, intake: Intake) -> None:
@@ -42,12 +44,12 @@ class FeedHistory:
         values = [name for name, data_type in SCHEMAS[self.feed].items() if data_type != "string"]
         keys = [name for name in SCHEMAS[self.feed] if name not in values]
         newest = (F.max_by(name, "fetched_at").alias(name) for name in values)
-        days = intake.new_rows(self.feed).groupBy(*keys).agg(*newest, F.count("*").alias("rows"))
 
         needed = math.log2(1 + landed_bytes(self.spark, intake.data_dir, self.feed) / BUCKET_BYTES)
         buckets = 2 ** min(max(math.ceil(needed), EXPONENTS[0]), EXPONENTS[-1])
-        placed = days.withColumn("stock_bucket", _bucket(buckets))
-        placed = placed.repartition(max(task_count(self.spark), buckets // 4), "stock_bucket")
+        # All deliveries of a day share a lane, so one shuffle serves both the choice of the newest and the write.
+        dealt = _in_lanes(intake.new_rows(self.feed).withColumn("stock_bucket", _bucket(buckets)), buckets)
+        placed = dealt.groupBy("stock_bucket", "lane", *keys).agg(*newest, F.count("*").alias("rows"))
 
         counts, is_dated = Observation(), parse_day("day_text").isNotNull()
         counted = placed.observe(counts, F.sum(F.when(~is_dated, F.col("rows"))).alias("undated"))
@@ -81,6 +83,16 @@ class FeedHistory:
         return rows.join(wanted, "symbol", "left_semi").select(*SCHEMAS[self.feed])
 
 
+def _in_lanes(rows: DataFrame, buckets: int) -> DataFrame:
+    """Deal rows out by ``stock_bucket`` and ``lane``. Only a count per bucket is fetched to size the lanes."""
+    sizes = dict(rows.groupBy("stock_bucket").count().collect())
+    lanes = [math.ceil(sizes.get(buckets + number, 1) / ROWS_PER_LANE) for number in range(buckets)]
+    own_lanes = F.expr(f"array({', '.join(map(str, lanes))})[stock_bucket - {buckets}]")
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64("day_text"), own_lanes))
+    tasks = max(task_count(rows.sparkSession), buckets // 4, 2 * sum(sizes.values()) // ROWS_PER_LANE)
+    return laned.repartition(tasks, "stock_bucket", "lane")
+
+
 def _bucket(buckets: int) -> Column:
     """A stock's bucket among so many. They are numbered from their count on, so a feed can grow into more of them."""
     return F.expr(f"int({buckets} + pmod(xxhash64(symbol), {buckets}))")

@@ -17,6 +17,12 @@ def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], objec
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
 
 
+def rows_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that all shuffles of an action have written. The log goes to a new ``folder``."""
+    tasks = _task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir(parents=True)
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
